@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import LOGIN
 from hearthroll.functions.sql import derive, literal, summarize
-from hearthroll.scale.joins import lookup_join
+from hearthroll.scale.joins import lookup_join, null_safe_join
 from hearthroll.scale.ranking import number_slices, sort_into_slices
-from hearthroll.scale.scratch import materialize
 
+_SIDES = ["program_name", "is_offer"]
 
-def propose_handovers(survivors: DataFrame, directory: DataFrame, config: ReportConfig) -> DataFrame:
+
+def propose_handovers(survivors: DataFrame, directory: DataFrame, config: ReportConfig, passes: int = 2) -> DataFrame:
     """One row per enrollment that should change hands, with ``from_login``, ``to_login`` and the ``reason``.
 
     Working staff are the people on the roster who hold an enrollment, and the fair load is all enrollments divided
-    among them, rounded up. Enrollments that are 'queued' with a shared login, 'unassigned' or 'orphaned' with a
+    among them, rounded up. Enrollments that are 'queued' with a shared login, 'unassigned', or 'orphaned' with a
     login that is not on the roster are placed first. Then staff who are 'overloaded' pass their newest
-    enrollments above the fair load to colleagues below it, as far as there is room.
+    enrollments above the fair load to colleagues below it. Each further pass uses room that the last one left.
 
     The receiver always serves the program already. ``to_login`` is null only if nobody does.
     """
@@ -30,52 +31,59 @@ def propose_handovers(survivors: DataFrame, directory: DataFrame, config: Report
         WHEN array_contains(CAST({literal(config.shared_logins)} AS array<string>), login_name) THEN 'queued'
         WHEN full_name IS NULL THEN 'orphaned'
     END"""
-    held = lookup_join(derive(survivors, login_name=LOGIN), directory, ["login_name"]).selectExpr(
-        "src_row", "client_id", "program_name", "login_name", "-unix_date(begin_date) AS age", f"{reason} AS reason"
+    known = derive(lookup_join(derive(survivors, login_name=LOGIN), directory, ["login_name"]), reason=reason)
+    files = known.selectExpr(
+        "src_row",
+        "client_id",
+        "program_name",
+        "login_name AS from_login",
+        "IF(reason IS NULL, login_name, NULL) AS to_login",
+        "coalesce(reason, 'overloaded') AS reason",
+        "-unix_date(begin_date) AS age",
     )
-    sliced = sort_into_slices(held, ["login_name"], ["age", "src_row"])
-    total, staff = sliced.selectExpr("count(*)", "count(DISTINCT IF(reason IS NULL, login_name, NULL))").first()
+    for _ in range(passes):
+        files = _hand_over(files)
+    return files.where("to_login IS DISTINCT FROM from_login").drop("age")
+
+
+def _hand_over(files: DataFrame) -> DataFrame:
+    """Improve ``to_login``. An enrollment that is moving anyway moves again before any other is disturbed."""
+    by_holder = sort_into_slices(derive(files, stays="to_login = from_login"), ["to_login"], ["stays", "age", "src_row"])
+    total, staff = by_holder.selectExpr("count(*)", "count(DISTINCT to_login)").first()
     fair_load = -(-total // max(staff, 1))
 
-    files = number_slices(sliced, ["login_name"]).withColumnsRenamed({"row_no": "nth_newest", "group_size": "load"})
-    queues = _offers(files, fair_load).unionByName(_openings(files, fair_load), allowMissingColumns=True)
-    sides = ["program_name", "is_offer"]
-    order = ["tier", "priority", "login_name", "src_row"]
-    return _match(materialize(number_slices(sort_into_slices(queues, sides, order), sides), "queues"))
+    held = number_slices(by_holder, ["to_login"]).withColumnsRenamed({"row_no": "nth", "group_size": "load"})
+    queues = _offers(held, fair_load).unionByName(_openings(held, fair_load), allowMissingColumns=True)
+    moves = _match(sort_into_slices(queues, _SIDES, ["tier", "priority", "to_login", "src_row"]))
+    moved = derive(by_holder.join(moves, "src_row", "left"), to_login="coalesce(receiver, to_login)")
+    return moved.select(*files.columns)
 
 
-def _offers(files: DataFrame, fair_load: int) -> DataFrame:
+def _offers(held: DataFrame, fair_load: int) -> DataFrame:
     """Enrollments to hand over: those without working staff, then the excess of the most loaded."""
-    return files.where(f"reason IS NOT NULL OR nth_newest <= load - {fair_load}").selectExpr(
-        "program_name",
-        "true AS is_offer",
-        "int(reason IS NULL) AS tier",
-        "nth_newest - load AS priority",
-        "login_name",
-        "src_row",
-        "client_id",
-        "coalesce(reason, 'overloaded') AS reason",
+    return held.where(f"to_login IS NULL OR nth <= load - {fair_load}").selectExpr(
+        "program_name", "true AS is_offer", "int(to_login IS NOT NULL) AS tier", "nth - load AS priority", "src_row"
     )
 
 
-def _openings(files: DataFrame, fair_load: int) -> DataFrame:
+def _openings(held: DataFrame, fair_load: int) -> DataFrame:
     """Room for enrollments, least loaded staff first.
 
     Each person's room below the fair load is dealt out over their own enrollments, and so over their programs.
     After that comes one standby place per person and program, for enrollments that must go somewhere.
     """
-    working = files.where("reason IS NULL")
-    with_room = working.where(f"load + nth_newest <= {fair_load}")
-    room = derive(with_room, tier="0", priority=f"explode(sequence(load + nth_newest, {fair_load}, load))")
-    standby = summarize(working, ["program_name", "login_name"], tier="1", priority="min(load)")
+    working = held.where("to_login IS NOT NULL")
+    with_room = working.where(f"load + nth <= {fair_load}")
+    room = derive(with_room, tier="0", priority=f"explode(sequence(load + nth, {fair_load}, load))")
+    standby = summarize(working, ["program_name", "to_login"], tier="1", priority="min(load)")
     return derive(room.select(*standby.columns).unionByName(standby), is_offer="false")
 
 
 def _match(queues: DataFrame) -> DataFrame:
-    openings = queues.where("NOT is_offer")
+    """The ``receiver`` of each offered ``src_row`` that finds one."""
+    offers, openings = queues.where("is_offer"), queues.where("NOT is_offer")
     supply = summarize(openings, ["program_name"], room="count_if(tier = 0)", standby="count_if(tier = 1)")
     opening = "CASE WHEN row_no <= room THEN row_no WHEN tier = 0 THEN room + 1 + (row_no - room - 1) % standby END"
-    offers = derive(lookup_join(queues.where("is_offer"), supply, ["program_name"]), opening=opening)
-    receivers = openings.selectExpr("program_name", "row_no AS opening", "login_name AS to_login")
-    matched = lookup_join(offers.where("tier = 0 OR opening IS NOT NULL"), receivers, ["program_name", "opening"])
-    return matched.selectExpr("src_row", "client_id", "program_name", "login_name AS from_login", "to_login", "reason")
+    placed = derive(lookup_join(number_slices(offers, _SIDES), supply, ["program_name"]), opening=opening)
+    receivers = number_slices(openings, _SIDES).selectExpr("program_name", "row_no AS opening", "to_login AS receiver")
+    return null_safe_join(placed, receivers, ["program_name", "opening"]).select("src_row", "receiver")

@@ -18,6 +18,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on columns of the same names, in which null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = all_of(f"{key} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ("src_row",)
 ) -> DataFrame:
@@ -27,15 +34,10 @@ def lookup_join(
     one narrow pass finds the keys above `HOT_SHARE` of the facts; their rows are salted by a hash of
     ``spread_by``, and only their lookup entries are copied to every salt.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    else:
-        facts, lookup = _salt_hot_keys(facts, lookup, keys, spread_by)
-        keys.append("_salt")
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = all_of(f"{key} <=> {other}" for key, other in renamed.items())
-    return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), "left").drop("_salt", *renamed.values())
+        return null_safe_join(facts, F.broadcast(lookup), keys, "left")
+    facts, lookup = _salt_hot_keys(facts, lookup, keys, spread_by)
+    return null_safe_join(facts, lookup, [*keys, "_salt"], "left").drop("_salt")
 
 
 def _salt_hot_keys(

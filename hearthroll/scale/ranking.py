@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.sql import all_of, derive, over, summarize
+from hearthroll.functions.sql import derive, over, summarize
+from hearthroll.scale.joins import null_safe_join
 from hearthroll.scale.scratch import materialize
 
 
@@ -27,12 +28,12 @@ def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``row_no``, from 1 within each group, and ``group_size`` to whole groups of `sort_into_slices`."""
     keys = [*group, "_slice"]
     spans = summarize(sliced, keys, last_place="max(_place)", row_count="count(*)").selectExpr(
-        *(f"{key} AS _span_{key}" for key in keys),
+        *keys,
         f"sum(row_count) {over(group, '_slice')} - last_place AS _shift",
         f"sum(row_count) {over(group)} AS group_size",
     )
-    joined = sliced.join(spans, F.expr(all_of(f"{key} <=> _span_{key}" for key in keys)), "left")
-    return derive(joined, row_no="_place + _shift").drop("_slice", "_place", "_shift", *(f"_span_{key}" for key in keys))
+    joined = null_safe_join(sliced, spans, keys, "left")
+    return derive(joined, row_no="_place + _shift").drop("_slice", "_place", "_shift")
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

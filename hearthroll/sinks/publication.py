@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from hearthroll.functions.sql import derive, literal
 from hearthroll.scale.parallel import run_together
@@ -93,9 +93,9 @@ class Publication:
     def _path(self, run: str, name: str) -> str:
         return f"{self.folder}/run={run}/dataset={name}"
 
-    def _reader(self, name: str) -> DataFrameReader:
+    def _reader(self, name: str, *outer_partitions: StructField) -> DataFrameReader:
         stored = self._datasets[name]
-        schema = StructType.fromJson(stored["schema"])
+        schema = StructType([*StructType.fromJson(stored["schema"]), *outer_partitions])
         return self.spark.read.format(stored["format"]).options(**stored["options"]).schema(schema)
 
     def _commit(self, datasets: dict, notes: Mapping[str, object]) -> None:
@@ -146,9 +146,9 @@ def published_dates(spark: SparkSession, root: str) -> dict[date, Publication]:
 
 def read_dates(root: str, publications: Mapping[date, Publication], name: str) -> DataFrame:
     """One dataset across one or more `published_dates`, in a single scan, with the date as ``export_date``."""
-    reader = publications[max(publications)]._reader(name).option("basePath", root)
-    rows = reader.load([publication.path(name) for publication in publications.values()])
-    return derive(rows, export_date="CAST(report_date AS DATE)").drop("report_date", "run", "dataset")
+    reader = publications[max(publications)]._reader(name, StructField("report_date", DateType()))
+    rows = reader.option("basePath", root).load([publication.path(name) for publication in publications.values()])
+    return rows.withColumnRenamed("report_date", "export_date").drop("run", "dataset")
 
 
 def _new_run() -> str:

@@ -1,17 +1,17 @@
 """Keeping reports current while export rows arrive in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
-from hearthroll.functions.sql import all_of, summarize
+from hearthroll.functions.sql import summarize
 from hearthroll.operators.archive import rows_of, standing_exports
 from hearthroll.operators.dedup import PRECEDENCE, survivors
 from hearthroll.operators.report import Lookups, build_report, enrich, normalize_reviews, with_contact_gap
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
+from hearthroll.scale.joins import null_safe_join
 from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
@@ -63,8 +63,7 @@ class LiveTabCounts(StreamJob):
             table.upsert(winners, batch_id, counts=self._total(self._counts(winners, "entry", 1)))
             return
 
-        holders = table.read().selectExpr(*(f"{key} AS held_{key}" for key in ENROLLMENT_KEY), "entry AS displaced")
-        contests = winners.join(holders, F.expr(all_of(f"{key} <=> held_{key}" for key in ENROLLMENT_KEY)), "left")
+        contests = null_safe_join(winners, table.read().withColumnRenamed("entry", "displaced"), ENROLLMENT_KEY, "left")
         wins = contests.where("displaced IS NULL OR entry.precedence < displaced.precedence")
         wins = materialize(wins.select(*winners.columns, "displaced"), "wins")
         changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))

@@ -11,10 +11,12 @@ from hearthroll.queries.sql import equivalent_sql
 from hearthroll.sources.tables import TABLE_FIELDS
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = TABLE_FIELDS) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in TABLE_FIELDS:
+    # DuckDB 2.0 now and then fails an internal assertion in this cache.
+    connection.execute("SET enable_caching_operators = false")
+    for table in tables:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
