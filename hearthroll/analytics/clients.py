@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import derive, over, summarize
-from hearthroll.functions.text import fold
+from hearthroll.functions.text import fold, is_word, padded
 from hearthroll.operators.dedup import enrollment_keys
-from hearthroll.operators.referrals import approved_referrals, mark_legal_assistance, triage
+from hearthroll.operators.referrals import (
+    HAS_APPROVED_STATUS,
+    REFERRED_CLIENT,
+    approved_referrals,
+    mark_legal_assistance,
+    triage,
+)
 from hearthroll.operators.report import with_contact_gap, with_housed_status
 from hearthroll.operators.routing import with_site_tabs
 from hearthroll.operators.rules import RuleSet
 from hearthroll.scale.components import label_components
-from hearthroll.scale.joins import lookup_join
+from hearthroll.scale.joins import lookup_join, with_true_size
+
+_LABELLED_ID = r"[A-Za-z]*[-#: ]*(\d{1,18})"
 
 
 def client_summary(survivors: DataFrame, approved: DataFrame, routes: RuleSet, config: ReportConfig) -> DataFrame:
@@ -89,6 +97,26 @@ def referral_reconciliation(enrollments: DataFrame, referrals: DataFrame) -> Dat
     return derive(clients.where("client_id IS NOT NULL"), finding=finding)
 
 
+def missed_approvals(enrollments: DataFrame, referrals: DataFrame) -> DataFrame:
+    """Enrolled clients whom the report shows without legal aid only because of how a referral was typed.
+
+    ``sloppy_status`` counts their approvals with other case or padding, and ``sloppy_id`` those whose id is
+    written like 'ID-104211' or '104,211'. ``first_row`` is the first referral to correct.
+    """
+    digits = f"regexp_extract(replace(client_ref, ',', ''), {padded(_LABELLED_ID)}, 1)"
+    meant = derive(referrals.where(is_word("referral_status", "approved")), exact_id=REFERRED_CLIENT)
+    clients = summarize(
+        derive(meant, client_id=f"coalesce(exact_id, bigint(nullif({digits}, '')))"),
+        ["client_id"],
+        counted=f"bool_or({HAS_APPROVED_STATUS} AND exact_id IS NOT NULL)",
+        sloppy_status=f"count_if(NOT {HAS_APPROVED_STATUS})",
+        sloppy_id="count_if(exact_id IS NULL)",
+        first_row="min(src_row)",
+    )
+    enrolled = enrollments.select("client_id").distinct()
+    return clients.where("NOT counted").drop("counted").join(enrolled, "client_id")
+
+
 def link_duplicate_clients(enrollments: DataFrame) -> DataFrame:
     """Group the client ids of one person: ids with the same names and begin date, through chains of any length.
 
@@ -100,6 +128,6 @@ def link_duplicate_clients(enrollments: DataFrame) -> DataFrame:
     named = derive(known, first_name=fold("first_name"), last_name=fold("last_name"), a="client_id")
     sightings = named.where("first_name != '' AND last_name != '' AND begin_date IS NOT NULL")
     shared = summarize(sightings, identity, b="min(a)", largest="max(a)").where("b < largest").drop("largest")
-    links = lookup_join(sightings, shared, identity).where("a != b")
+    links = lookup_join(sightings, with_true_size(shared), identity).where("a != b")
     ids = known.selectExpr("client_id AS node").distinct()
     return label_components(ids, links).toDF("client_id", "person_id", "person_ids")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import NOTE_TIME
 from hearthroll.functions.sql import derive, labels_where, literal, summarize
-from hearthroll.functions.text import fold, is_blank, strip
-from hearthroll.scale.joins import lookup_join
+from hearthroll.functions.text import clean, fold, is_blank, strip
+from hearthroll.scale.joins import lookup_join, with_true_size
 from hearthroll.schema import ENROLLMENT_FIELDS, Field
 
+_WORDS = r"\p{L}+"
+
 
 def with_rejection_reasons(enrollments: DataFrame, config: ReportConfig) -> DataFrame:
     """Add ``reasons``: everything that a person must correct in the row; empty if it is fit for the report."""
@@ -50,6 +52,24 @@ def column_profile(enrollments: DataFrame) -> DataFrame:
     )
 
 
+def note_formats(enrollments: DataFrame) -> DataFrame:
+    """How case note times are written: the rows of each ``shape``, and how many of them can be read.
+
+    A shape shows every digit as 9 and every word as w, so no wording ends up in the result. Notes without any
+    digit are 'text' or 'blank'.
+    """
+    note = clean("last_note")
+    outline = f"regexp_replace(translate({note}, '012345678', '999999999'), {literal(_WORDS)}, 'w')"
+    shape = f"CASE WHEN last_note RLIKE '[0-9]' THEN {outline} WHEN {note} = '' THEN 'blank' ELSE 'text' END"
+    return summarize(
+        derive(enrollments, shape=shape),
+        ["shape"],
+        row_count="count(*)",
+        readable=f"count({NOTE_TIME})",
+        first_row="min(src_row)",
+    )
+
+
 def program_name_variants(enrollments: DataFrame, min_ratio: int = 10) -> DataFrame:
     """Rare program names within one edit, ignoring case and padding, of a name with ``min_ratio`` times the rows.
 
@@ -57,7 +77,7 @@ def program_name_variants(enrollments: DataFrame, min_ratio: int = 10) -> DataFr
     or one gap filled with, a wildcard; two names share such a key exactly if they are at most one edit apart.
     Only the most common name under a key can be anyone's best match.
     """
-    counted = summarize(enrollments, ["program_name"], variant_rows="count(*)")
+    counted = with_true_size(summarize(enrollments, ["program_name"], variant_rows="count(*)"))
     programs = derive(counted, folded=fold("program_name")).where("folded != ''")
 
     # Slot -1 stands for the name itself, even slots for its gaps and odd slots for its characters.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import LOGIN
 from hearthroll.functions.sql import derive, literal, summarize
-from hearthroll.scale.joins import lookup_join, null_safe_join
+from hearthroll.scale.joins import lookup_join, null_safe_join, with_true_size
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 
 _SIDES = ["program_name", "is_offer"]
@@ -84,6 +84,7 @@ def _match(queues: DataFrame) -> DataFrame:
     offers, openings = queues.where("is_offer"), queues.where("NOT is_offer")
     supply = summarize(openings, ["program_name"], room="count_if(tier = 0)", standby="count_if(tier = 1)")
     opening = "CASE WHEN row_no <= room THEN row_no WHEN tier = 0 THEN room + 1 + (row_no - room - 1) % standby END"
-    placed = derive(lookup_join(number_slices(offers, _SIDES), supply, ["program_name"]), opening=opening)
+    in_line = lookup_join(number_slices(offers, _SIDES), with_true_size(supply), ["program_name"])
+    placed = derive(in_line, opening=opening)
     receivers = number_slices(openings, _SIDES).selectExpr("program_name", "row_no AS opening", "to_login AS receiver")
     return null_safe_join(placed, receivers, ["program_name", "opening"]).select("src_row", "receiver")

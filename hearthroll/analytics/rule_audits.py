@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, over, summarize
+from hearthroll.functions.sql import derive, labels_where, literal, over, summarize
 from hearthroll.functions.text import or_empty
 from hearthroll.operators.masking import EXPORT_FLAGS, FIELDS_BLANKED, FLAGS, program_sizes
 from hearthroll.operators.routing import ROUTING_COLUMNS, survivors_by_place, with_site_tabs
-from hearthroll.operators.rules import RuleSet, meets_attached
+from hearthroll.operators.rules import IGNORE_CASE, RuleSet, meets_attached
+
+_PLAIN_WORDS = r"\A\p{L}+([ -]\p{L}+)*\z"
+_NO_LETTER_BEFORE = r"(?<!\p{L})"
+_NO_LETTER_AFTER = r"(?!\p{L})"
 
 
 def matching_mask_rules(enrollments: DataFrame, masks: RuleSet) -> DataFrame:
@@ -69,3 +73,34 @@ def routing_changes(survivors: DataFrame, before: RuleSet, after: RuleSet) -> Da
     moves = derive(both, tab_name="explode(concat(array_except(tabs_after, tabs_before), array_except(tabs_before, tabs_after)))")
     movement = "IF(array_contains(tabs_after, tab_name), 'gained', 'lost') AS movement"
     return moves.selectExpr("tab_name", "src_row", "client_id", "program_name", movement)
+
+
+def covered_programs(survivors: DataFrame, masks: RuleSet) -> DataFrame:
+    """Each program that a mask rule matches: its survivors, those rules, and the flags that end up saying No."""
+    return summarize(
+        masks.matches(program_sizes(survivors)).where("rule_no IS NOT NULL"),
+        ["program_name", "survivors"],
+        rules="sort_array(collect_list(rule_no))",
+        hidden_flags=labels_where({flag: f"bool_or(NOT {flag})" for flag in FLAGS}),
+    )
+
+
+def pattern_surprises(survivors: DataFrame, masks: RuleSet) -> DataFrame:
+    """Programs that a 'contains' mask rule treats differently than its author probably expects.
+
+    People write words, but the rule is a pattern found anywhere. The ``surprise`` is 'inside_word' if a plain word
+    matches only within a longer one, as 'CES' does in 'Services', and 'literal_missed' if the program holds the
+    very text that the pattern fails to match, as with 'Trust (Trial)'.
+    """
+    programs = program_sizes(survivors)
+    written = f"substr(rule.operand, length({IGNORE_CASE}) + 1)"
+    as_word = f"concat({IGNORE_CASE}, {literal(_NO_LETTER_BEFORE)}, {written}, {literal(_NO_LETTER_AFTER)})"
+    surprise = f"""CASE
+        WHEN rule.test != 'program_pattern' THEN NULL
+        WHEN NOT {meets_attached(programs)}
+            THEN IF(contains(lower(program_name), lower({written})), 'literal_missed', NULL)
+        WHEN {written} RLIKE {literal(_PLAIN_WORDS)} THEN IF(program_name RLIKE {as_word}, NULL, 'inside_word')
+    END"""
+    outcomes = f"inline(transform(rules, rule -> struct(rule.rule_no, {surprise} AS surprise)))"
+    found = masks.attach(programs).selectExpr(outcomes, *programs.columns).where("surprise IS NOT NULL")
+    return found.select("rule_no", "program_name", "surprise", "survivors")

@@ -12,6 +12,7 @@ from hearthroll.operators.rules import RuleSet
 from hearthroll.operators.staff import resolve_staff
 from hearthroll.scale.components import label_components
 from hearthroll.scale.joins import lookup_join
+from hearthroll.scale.scratch import materialize
 
 
 def staff_workload(survivors: DataFrame, directory: DataFrame, config: ReportConfig) -> DataFrame:
@@ -28,7 +29,8 @@ def staff_workload(survivors: DataFrame, directory: DataFrame, config: ReportCon
         overdue=f"count_if({is_overdue(config)})",
     )
     named = loads.join(directory, "login_name", "left")
-    staff = derive(named, staff_name="coalesce(full_name, login_name)", job_type=or_empty("job_type"))
+    named = derive(named, staff_name="coalesce(full_name, login_name)", job_type=or_empty("job_type"))
+    staff = materialize(named, "staff")
     histogram = summarize(staff, ["job_type", "survivors"], logins="count(*)")
     ranks = derive(histogram, load_rank=f"sum(logins) {over(['job_type'], 'survivors DESC')} - logins + 1")
     ranked = lookup_join(staff, ranks, ["job_type", "survivors"], ["login_name"])

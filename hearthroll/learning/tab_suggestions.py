@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive, summarize
 from hearthroll.functions.text import fold, is_blank
-from hearthroll.operators.routing import survivors_by_place, unrouted_programs, with_site_tabs
+from hearthroll.operators.routing import IS_UNROUTED, survivors_by_place, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
 from hearthroll.scale.scratch import materialize
 
@@ -28,12 +28,12 @@ def suggest_tabs(survivors: DataFrame, routes: RuleSet) -> DataFrame:
     places = materialize(with_site_tabs(survivors_by_place(survivors), routes), "places")
     clues = _clues(places)
 
-    routed = clues.where("size(site_tabs) > 0")
+    routed = clues.where(f"NOT {IS_UNROUTED}")
     on_tab = summarize(derive(routed, tab_name="explode(site_tabs)"), ["kind", "clue", "tab_name"], on_tab="sum(survivors)")
     evidence = on_tab.join(summarize(routed, ["kind", "clue"], seen="sum(survivors)"), ["kind", "clue"])
 
     # Votes are added as decimals, whose sum does not depend on the order.
-    ballots = summarize(clues.where("size(site_tabs) = 0"), ["program_name", "kind", "clue", "weight"], voters="sum(survivors)")
+    ballots = summarize(clues.where(IS_UNROUTED), ["program_name", "kind", "clue", "weight"], voters="sum(survivors)")
     vote = "sum(CAST(weight * voters * on_tab / seen AS DECIMAL(28, 9)))"
     votes = summarize(ballots.join(evidence, ["kind", "clue"]), ["program_name", "tab_name"], votes=vote)
     winners = summarize(votes, ["program_name"], suggested_tab="min(struct(-votes, tab_name)).tab_name", votes="max(votes)")

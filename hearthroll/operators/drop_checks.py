@@ -5,11 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, literal, literals, summarize
+from hearthroll.functions.cells import parse_cell
+from hearthroll.functions.sql import derive, labels_where, literal, literals, summarize
 from hearthroll.functions.text import is_blank
 from hearthroll.operators.masking import mask_rule_set
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.operators.rules import HAS_BAD_PATTERN
+from hearthroll.schema import ENROLLMENT_FIELDS
 from hearthroll.sinks.publication import Publication
 from hearthroll.sources.drops import Drops
 from hearthroll.sources.files import ESSENTIAL_FOLDERS, FOLDERS, IS_CANDIDATE, by_folder
@@ -81,6 +83,14 @@ def client_id_findings(drops: Drops) -> DataFrame:
     return _finding(drops.bad_client_ids, "'bad_client_id'", detail, folder="'enrollments'")
 
 
+def unparsed_cells(drops: Drops) -> DataFrame:
+    """Per drop and typed column of its export, the filled ``cells`` that are not a number or date, and the first row."""
+    typed = [field for field in ENROLLMENT_FIELDS if field.type != "string"]
+    lost = {field.header: f"{field.name} IS NOT NULL AND {parse_cell(field)} IS NULL" for field in typed}
+    cells = derive(drops.texts("enrollments"), header=f"explode({labels_where(lost)})")
+    return summarize(cells, ["drop_id", "header"], cells="count(*)", first_row="min(sheet_row)")
+
+
 def _count_findings(files: DataFrame) -> DataFrame:
     counts = {folder: f"count_if(folder = '{folder}' AND {IS_CANDIDATE})" for folder in ESSENTIAL_FOLDERS}
     wrong = summarize(files, ["drop_id"], **counts).unpivot("drop_id", list(counts), "folder", "found").where("found != 1")

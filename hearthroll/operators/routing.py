@@ -21,6 +21,8 @@ MATCH_TYPES = {
 # All that routing looks at. Aggregating by these columns first leaves few rows to route.
 ROUTING_COLUMNS = ("program_name", "office_location")
 
+IS_UNROUTED = "size(site_tabs) = 0"
+
 
 def routing_rule_set(raw: DataFrame) -> RuleSet:
     """Prepare routing rules, taken exactly as written.
@@ -87,12 +89,12 @@ def route(rows: DataFrame, routes: RuleSet) -> DataFrame:
     return fan_out(with_site_tabs(rows, routes)).drop("site_tabs")
 
 
-def unrouted_programs(routed: DataFrame, weight: str = "1L") -> DataFrame:
+def unrouted_programs(routed: DataFrame, weight: str = "1L", is_unrouted: str = IS_UNROUTED) -> DataFrame:
     """Programs with enrollments that no site would see. Each routed row stands for ``weight`` enrollments."""
     counts = summarize(
         routed,
         [*scope_of(routed), "program_name"],
-        unrouted=f"sum(IF(size(site_tabs) = 0, {weight}, 0))",
+        unrouted=f"sum(IF({is_unrouted}, {weight}, 0))",
         survivors=f"sum({weight})",
     )
     return counts.where("unrouted > 0")

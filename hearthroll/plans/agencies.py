@@ -18,6 +18,7 @@ from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
 from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
+from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ALL_TAB, TAB_FIELDS, names
 from hearthroll.sinks.publication import Dataset, Publication
@@ -29,6 +30,11 @@ from hearthroll.sources.tables import Tables
 ExplicitFiles = Mapping[tuple[int, str], str]
 
 
+def _by_drop(rows: DataFrame) -> DataFrame:
+    """Bring each drop's rows together. One such shuffle serves deduplication and line numbering alike."""
+    return rows.repartition(task_count(rows.sparkSession), "drop_id")
+
+
 class AgencyReports:
     """The reports of all drops that can run. Each uses its own roster and rules, or the built-in fallbacks.
 
@@ -52,7 +58,7 @@ class AgencyReports:
         self._referrals, self._routing_rules = drops.referrals, drops.routing_rules
         self.lookups = Lookups.prepare(drops.referrals, drops.roster, of_runnable(drops.mask_rules), config)
         self._routes = routing_rule_set(of_runnable(drops.routing_rules))
-        self.report = build_report(self._enrollments, self.lookups, config)
+        self.report = build_report(_by_drop(self._enrollments), self.lookups, config)
 
     @cached_property
     def routes(self) -> RuleSet:
@@ -98,7 +104,7 @@ def publish_agency_reports(
     reports = AgencyReports(tables, config, explicit_files)
     shown = (f"IF(array_contains(columns, '{name}'), {name}, NULL) AS {name}" for name in names(TAB_FIELDS))
     tabs = reports.lines.selectExpr("drop_id", "tab_name", "tab_order", "row_no", *shown)
-    ordered = tabs.repartition("drop_id").sortWithinPartitions("drop_id", "tab_order", "row_no")
+    ordered = _by_drop(tabs).sortWithinPartitions("drop_id", "tab_order", "row_no")
     survivors = reports.lines.where(f"tab_name = {literal(ALL_TAB)}")
     datasets = {
         "tabs": Dataset(ordered, partition_by=["drop_id"], format="json", options={"ignoreNullFields": "true"}),

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
-from hearthroll.functions.sql import derive, literal, summarize
+from hearthroll.functions.sql import summarize
 from hearthroll.operators.archive import rows_of, standing_exports
 from hearthroll.operators.referrals import RECEIVED
-from hearthroll.operators.tabs import tab_manifest
 from hearthroll.plans.daily import SiteReport
 from hearthroll.sinks.publication import publish_dates, published_dates, read_dates
 from hearthroll.sinks.tabs import read_tabs
@@ -44,7 +43,7 @@ def backfill(tables: Tables, output_dir: str, config: ReportConfig, dates_per_pa
         exports = pending[start : start + dates_per_pass]
         notes = {export.export_date: {"export_no": export.export_no} for export in exports}
         report = SiteReport(rows_of(tables.archive, exports), tables, config, tables.absent_columns("enrollment_archive"))
-        manifest = tab_manifest(derive(report.catalog, export_date=f"explode({literal(list(notes))})"), report.sorted_lines)
+        manifest = report.manifest(list(notes))
         publish_dates(tables.spark, output_dir, {**report.tab_datasets(), "manifest": manifest}, notes)
         log.info("Published the exports from %s to %s", min(notes), max(notes))
     return [export.export_date for export in pending]

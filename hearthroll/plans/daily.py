@@ -1,19 +1,19 @@
 """The daily job: build the report, route it to site tabs, lay them out, publish them and audit the run."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from hearthroll.config import ReportConfig
-from hearthroll.functions.sql import derive, literal
+from hearthroll.functions.sql import derive, literal, literals
 from hearthroll.operators.audit import audit_counts
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
-from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
+from hearthroll.operators.routing import IS_UNROUTED, fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
-from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
 from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset
@@ -52,15 +52,35 @@ class SiteReport:
         return cls(tables.enrollments, tables, config, tables.absent_columns())
 
     @cached_property
-    def sorted_lines(self) -> DataFrame:
-        """The lines in tab order, computed once and stored; every output of the run is read from them."""
-        placed = lookup_join(self.lines, self.catalog.select("tab_name", "sheet_no", "layout", "tab"), ["tab_name"])
-        carried = ["tab_name", "layout", "tab", "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS)]
-        return sort_into_slices(placed.selectExpr(*self._tab_keys, *carried), self._tab_keys, LINE_ORDER)
+    def _tabs(self) -> list[Row]:
+        """The catalog in order. Its size is bounded by the checked limits on standard tabs and rules."""
+        return sorted(self.catalog.select("sheet_no", "tab_name", "layout", "tab").collect())
+
+    @cached_property
+    def _sorted_lines(self) -> DataFrame:
+        """The lines in tab order, computed once and stored. To keep them narrow, a tab is known by its number."""
+        sheet_no = f"int(array_position({literal(tab.tab_name for tab in self._tabs)}, tab_name))"
+        lines = derive(self.lines, sheet_no=sheet_no, is_unrouted=IS_UNROUTED)
+        narrow = lines.selectExpr(*self._tab_keys, "event_key", "is_unrouted", "has_legal_aid", *names(TAB_FIELDS))
+        labels = {name: f"{literal(tab[name] for tab in self._tabs)}[sheet_no - 1]" for name in ("tab_name", "tab")}
+        return derive(sort_into_slices(narrow, self._tab_keys, LINE_ORDER), **labels)
+
+    def _lines_on(self, tabs: Iterable[Row]) -> DataFrame:
+        numbers = literals(tab.sheet_no for tab in tabs)
+        return self._sorted_lines.where(f"sheet_no IN ({numbers})" if numbers else "false")
+
+    def survivors(self) -> DataFrame:
+        """Each report row once."""
+        return self._lines_on(tab for tab in self._tabs if tab.tab_name == ALL_TAB)
 
     def numbered(self, layout: str) -> DataFrame:
         """The lines of one layout's tabs, with their ``row_no``."""
-        return number_slices(self.sorted_lines.where(f"layout = {literal(layout)}"), self._tab_keys)
+        return number_slices(self._lines_on(tab for tab in self._tabs if tab.layout == layout), self._tab_keys)
+
+    def manifest(self, export_dates: Collection[date] = ()) -> DataFrame:
+        """The catalog with each tab's size; for archived exports, once per date."""
+        catalog = derive(self.catalog, export_date=f"explode({literal(export_dates)})") if export_dates else self.catalog
+        return tab_manifest(catalog, self._sorted_lines)
 
     def tab_datasets(self) -> dict[str, Dataset]:
         """The tabs as they are published."""
@@ -86,13 +106,13 @@ def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig)
     fallbacks = report.fallbacks()
     if fallbacks:
         log.warning("Configuration is absent or empty; falling back to %s", ", ".join(fallbacks))
-    survivors = report.sorted_lines.where(f"tab_name = {literal(ALL_TAB)}")
+    survivors = report.survivors()
     datasets = {
         **report.tab_datasets(),
-        "manifest": tab_manifest(report.catalog, report.sorted_lines),
+        "manifest": report.manifest(),
         "audit": audit_counts(tables.enrollments, tables.referrals, tables.routing_rules, report.lookups, survivors),
         "uncovered_programs": uncovered_programs(survivors, report.lookups.supplied_masks, config),
-        "unrouted_programs": unrouted_programs(survivors),
+        "unrouted_programs": unrouted_programs(survivors, is_unrouted="is_unrouted"),
     }
     publication = Publication.of_date(tables.spark, output_dir, config.report_date)
     publication.publish(datasets, fallbacks=fallbacks)
@@ -104,7 +124,7 @@ def publish_csv_tabs(
 ) -> Publication:
     """Publish every tab as CSV under ``<output_dir>/report_date=<date>``, replacing that date whole."""
     report = SiteReport.of_today(tables, config)
-    manifest = tab_manifest(report.catalog, report.sorted_lines)
+    manifest = report.manifest()
     datasets = {
         f"{layout}_csv": csv_dataset(report.numbered(layout), manifest, layout, report.absent, rows_per_page)
         for layout in LAYOUTS

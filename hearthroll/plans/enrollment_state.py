@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import literal, summarize
+from hearthroll.functions.sql import derive, literal, over
 from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.dedup import survivors
 from hearthroll.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, names
@@ -20,22 +20,22 @@ _EXPORT_COLUMNS = ("src_row", *names(ENROLLMENT_FIELDS))
 def merge_state(state: DataFrame | None, new_survivors: DataFrame, latest_date: date | None) -> DataFrame:
     """Fold the survivors of exports that the state has not seen into it.
 
-    Each aggregate is independent of order, so a late export extends an enrollment's history but never overwrites
-    newer values. Enrollments that are not in the latest export stay, inactive.
+    The newest sighting gives the values whatever the order of arrival, so a late export extends an enrollment's
+    history but overwrites nothing. Enrollments that are not in the latest export stay, inactive. An enrollment has
+    one stored row and one per export, which bounds the window.
     """
     sightings = new_survivors.selectExpr(
         *_EXPORT_COLUMNS, "export_date AS first_seen", "export_date AS last_seen", "1L AS exports_seen"
     )
-    merged = summarize(
+    whole_history = over(ENROLLMENT_KEY, "last_seen", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    merged = derive(
         sightings if state is None else sightings.unionByName(state.drop("active")),
-        ENROLLMENT_KEY,
-        latest=f"max_by(struct({', '.join(_EXPORT_COLUMNS)}), last_seen)",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
-        exports_seen="sum(exports_seen)",
+        first_seen=f"min(first_seen) {whole_history}",
+        exports_seen=f"sum(exports_seen) {whole_history}",
+        active=f"last_seen <=> {literal(latest_date)}",
+        is_newest=f"last_seen = max(last_seen) {whole_history}",
     )
-    active = f"last_seen <=> {literal(latest_date)} AS active"
-    return merged.selectExpr("latest.*", "first_seen", "last_seen", "exports_seen", active)
+    return merged.where("is_newest").drop("is_newest")
 
 
 def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:

@@ -38,6 +38,12 @@ def referral_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.referral_reconciliation(tables.enrollments, tables.referrals)
 
 
+def missed_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled clients who would be shown with legal aid if a referral's status or client id were typed cleanly."""
+    tables = Tables(spark, data_dir)
+    return clients.missed_approvals(tables.enrollments, tables.referrals)
+
+
 def link_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client ids that belong to one person, following chains of matches, so that nobody is counted twice."""
     return clients.link_duplicate_clients(Tables(spark, data_dir).enrollments)

@@ -19,6 +19,12 @@ def mask_fields(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPS
     return _masked(with_recert_date(survivors(tables.enrollments), config), tables, config, EXPORT_FLAGS)
 
 
+def mask_default_programs(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+    """The same fields as a run without mask rules shows them: blanked only for the configured unfunded programs."""
+    tables = Tables(spark, data_dir, mask_rules=None)
+    return _masked(with_recert_date(survivors(tables.enrollments), config), tables, config, EXPORT_FLAGS)
+
+
 def mask_derived_fields(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """Every enrollment's legal assistance and housed status, with the optional masking of these two applied."""
     tables = Tables(spark, data_dir)
@@ -32,6 +38,12 @@ def match_mask_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audits.matching_mask_rules(tables.enrollments, mask_rule_set(tables.mask_rules))
 
 
+def covered_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net effect of the mask rules on each program that any of them matches."""
+    tables = Tables(spark, data_dir)
+    return rule_audits.covered_programs(enrollment_keys(tables.enrollments), mask_rule_set(tables.mask_rules))
+
+
 def uncovered_programs(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """Programs with neither a mask rule nor a known funding keyword, which may need a rule."""
     tables = Tables(spark, data_dir)
@@ -50,6 +62,12 @@ def mask_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audits.mask_rule_conflicts(enrollment_keys(tables.enrollments), mask_rule_set(tables.mask_rules))
 
 
+def mask_pattern_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs that a 'contains' rule hits only inside a longer word, or misses although they hold its very text."""
+    tables = Tables(spark, data_dir)
+    return rule_audits.pattern_surprises(enrollment_keys(tables.enrollments), mask_rule_set(tables.mask_rules))
+
+
 def _masked(rows: DataFrame, tables: Tables, config: ReportConfig, flags: tuple[str, ...]) -> DataFrame:
     masks = masking.masks_in_force(mask_rule_set(tables.mask_rules), config)
     governed = (column for flag in flags for column in GOVERNED_COLUMNS[flag])

@@ -39,6 +39,11 @@ def quarantine_enrollments(
     return published.read("rejected").select("src_row", "client_id", "program_name", "reasons")
 
 
+def note_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways case note times are written and how many are readable, to notice a new format before gaps go blank."""
+    return quality.note_formats(Tables(spark, data_dir).enrollments)
+
+
 def program_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare misspellings of common program names, which split enrollments and slip past exact and prefix rules."""
     return quality.program_name_variants(Tables(spark, data_dir).enrollments)

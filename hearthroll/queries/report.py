@@ -45,6 +45,11 @@ def triage_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.triage(Tables(spark, data_dir).referrals).select("src_row", "client_id", "outcome")
 
 
+def distinct_referral_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup of clients with an approved legal referral, enrolled or not."""
+    return referrals.approved_clients(Tables(spark, data_dir).referrals)
+
+
 def join_legal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment, marked if its client has an approved legal referral."""
     tables = Tables(spark, data_dir)

@@ -10,6 +10,7 @@ from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.scratch import fresh_folder
+from hearthroll.schema import ENROLLMENT_KEY
 from hearthroll.sources.tables import Tables
 from hearthroll.streaming.alerts import overdue_alerts
 from hearthroll.streaming.inputs import replay
@@ -29,7 +30,8 @@ def stream_tab_counts(spark: SparkSession, data_dir: str, config: ReportConfig =
     """Live row and overdue counts per tab, corrected whenever a better row displaces an earlier one."""
     tables = Tables(spark, data_dir)
     routes = routing_rule_set(tables.routing_rules)
-    return LiveTabCounts(replay(tables, "enrollments"), routes, config, fresh_folder(spark, "tab-counts")).catch_up()
+    enrollments = replay(tables, "enrollments", LiveTabCounts.COLUMNS)
+    return LiveTabCounts(enrollments, routes, config, fresh_folder(spark, "tab-counts")).catch_up()
 
 
 def stream_dated_reports(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
@@ -60,7 +62,7 @@ def stream_weekly_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_referral_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notice to a program when its client has approved legal aid, whichever record arrives first."""
     tables = Tables(spark, data_dir)
-    enrollments, referrals = replay(tables, "enrollments"), replay(tables, "legal_referrals")
+    enrollments, referrals = replay(tables, "enrollments", ENROLLMENT_KEY), replay(tables, "legal_referrals")
     return referral_notices(enrollments, referrals, fresh_folder(spark, "notices")).catch_up()
 
 

@@ -15,12 +15,19 @@ from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.ranking import number_within
 from hearthroll.sources.tables import Tables
 
+_MEMBERSHIP = ("tab_name", "src_row", "client_id", "program_name", "office_location")
+
 
 def route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrollment on the All tab and on every site tab whose include, exclude and require rules it meets."""
     tables = Tables(spark, data_dir)
-    lines = route(survivors(tables.enrollments), routing_rule_set(tables.routing_rules))
-    return lines.select("tab_name", "src_row", "client_id", "program_name", "office_location")
+    return route(survivors(tables.enrollments), routing_rule_set(tables.routing_rules)).select(*_MEMBERSHIP)
+
+
+def route_by_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrollment on the All tab and on the site tabs that a run without routing rules gives it."""
+    tables = Tables(spark, data_dir)
+    return route(survivors(tables.enrollments), routing_rule_set(tables.default_routes)).select(*_MEMBERSHIP)
 
 
 def tab_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,17 @@ from hearthroll.scale.scratch import fresh_folder, materialize
 from hearthroll.schema import TAB_FIELDS, names
 from hearthroll.sinks.publication import publish
 from hearthroll.sources.drops import Drops
-from hearthroll.sources.files import IS_WORKBOOK, candidate_workbooks, chosen_files, file_manifest
+from hearthroll.sources.files import IS_WORKBOOK, candidate_workbooks, chosen_files, file_manifest, read_drop_folders
 from hearthroll.sources.sheets import decode_files, long_cells
 from hearthroll.sources.tables import Tables
 
 
-def select_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file manifest: which files in each input folder are real exports, and which one a run will read."""
-    return file_manifest(Tables(spark, data_dir).export_files)
+def select_exports(spark: SparkSession, data_dir: str, real_folders: bool = False) -> DataFrame:
+    """The file manifest: which files in each input folder are real exports, and which one a run will read.
+
+    With ``real_folders``, ``data_dir`` holds the files themselves, as ``<drop>/<folder>/<file>``.
+    """
+    return file_manifest(read_drop_folders(spark, data_dir) if real_folders else Tables(spark, data_dir).export_files)
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,6 +48,11 @@ def load_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None
     return published.read("enrollments")
 
 
+def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where enrollment workbooks hold text in number and date columns, which loading turns into blanks."""
+    return drop_checks.unparsed_cells(Drops(Tables(spark, data_dir).export_files, ["enrollments"]))
+
+
 def load_referrals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From all drops' referral workbooks, one marker per client with an approved referral."""
     return approved_clients(_open_folder(spark, data_dir, "referrals", output_dir).referrals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import all_of, derive, literals
 from hearthroll.scale.parallel import task_count
+from hearthroll.scale.scratch import materialize
 
 HOT_SHARE = 0.002
 MAX_SALTS = 512
@@ -18,6 +19,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """For a lookup that is far smaller than its sources, whose size Spark therefore overestimates.
+
+    If the estimate rules out a broadcast, the lookup is stored and judged by its files. That costs little beside
+    shuffling the facts for nothing.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on columns of the same names, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

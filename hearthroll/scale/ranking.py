@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import derive, over, summarize
-from hearthroll.scale.joins import null_safe_join
+from hearthroll.scale.joins import null_safe_join, with_true_size
 from hearthroll.scale.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def number_slices(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
         f"sum(row_count) {over(group, '_slice')} - last_place AS _shift",
         f"sum(row_count) {over(group)} AS group_size",
     )
-    joined = null_safe_join(sliced, spans, keys, "left")
+    joined = null_safe_join(sliced, with_true_size(spans), keys, "left")
     return derive(joined, row_no="_place + _shift").drop("_slice", "_place", "_shift")
 
 

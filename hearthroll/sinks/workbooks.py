@@ -29,8 +29,7 @@ cloudpickle.register_pickle_by_value(xlsx_package)
 
 _WRITTEN = "drop_id bigint, sheet_no bigint, file string, row_count bigint, overdue_cells bigint"
 _FROZEN_HEADER = '<sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" state="frozen"/></sheetView></sheetViews>'
-_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
 def write_workbooks(lines: DataFrame, catalog: DataFrame, folder: str, file_name: str, config: ReportConfig) -> DataFrame:
@@ -125,7 +124,7 @@ def _number_cell(number: str, style: int | str) -> str:
 
 
 def _text_cell(text: str, style: int = 0) -> str:
-    escaped = f"regexp_replace({text}, {literal(_NOT_IN_XML)}, ' ')"
+    escaped = text
     for character, entity in _XML_ESCAPES.items():
         escaped = f"replace({escaped}, {literal(character)}, '{entity}')"
     return f"""concat(' s="{style}" t="inlineStr"><is><t xml:space="preserve">', {escaped}, '</t></is></c>')"""

@@ -14,6 +14,9 @@ _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 MAX_TITLE_LENGTH = 31
 _NOT_IN_TITLES = re.compile(r"[\[\]:*?/\\']|[^ -\ud7ff]")
 
+# Characters that XML cannot hold are written as _xHHHH_, and so is the underscore of text that looks like that.
+_NEEDS_CODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
 # Positions in the cell formats below.
 HEADER_STYLE, DATE_STYLE, OVERDUE_STYLE, CENTERED_STYLE = 1, 2, 3, 4
 
@@ -53,7 +56,7 @@ class WorkbookWriter:
         """Append a sheet from the pieces of its XML. The name is shortened and made unique as the format demands."""
         self._titles.append(self._free_title(name))
         with self._package.open(f"xl/worksheets/sheet{len(self._titles)}.xml", "w") as part:
-            part.writelines(fragment.encode() for fragment in fragments)
+            part.writelines(_escaped(fragment).encode() for fragment in fragments)
 
     def close(self) -> None:
         """Write the parts that tie the sheets together."""
@@ -85,6 +88,10 @@ class WorkbookWriter:
         return title
 
 
+def _escaped(xml: str) -> str:
+    return _NEEDS_CODE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).replace("\r", "&#13;")
+
+
 def _links(targets: list[tuple[str, str]]) -> str:
     entries = "".join(
         f'<Relationship Id="rId{n}" Type="{_DOCUMENT_LINKS}/{kind}" Target="{path}"/>'

@@ -92,5 +92,6 @@ def _read_workbook(content: bytes) -> Sheet:
 
 
 def _read_csv(content: bytes) -> Sheet:
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     records = filter(None, csv.reader(io.StringIO(content.decode("utf-8"), newline="")))
     return next(records, []), dict(enumerate(records, HEADER_ROW + 1))

@@ -13,12 +13,40 @@ from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ENROLLMENT_FIELDS, ROUTE_FIELDS
 from hearthroll.sources.decoding import HEADER_ROW
 from hearthroll.sources.files import FOLDERS, by_folder, chosen_files
-from hearthroll.sources.sheets import IS_FILE_ROW, cell_under, decode_files
-
-
-def _lacking(folder: str, required: bool) -> str:
-    expected = literal(field.header for field in FOLDERS[folder].fields if field.required == required)
-    return f"array_except(CAST({expected} AS array<string>), headers)"
+from hearthroll.sources.sheets import IS_FILE_ROW, decode_files
+from hearthroll.sources.tables import absent_value
+
+
+def _headers(folder: str, required: bool) -> str:
+    return literal(field.header for field in FOLDERS[folder].fields if field.required == required)
+
+
+def _nth_cell(position: int) -> str:
+    """The text under the folder's nth expected header, the leftmost if it is repeated, or that field's default."""
+    fields = {name: folder.fields[position] for name, folder in FOLDERS.items() if position < len(folder.fields)}
+    header = by_folder({name: literal(field.header) for name, field in fields.items()})
+    default = by_folder({name: absent_value(field) for name, field in fields.items()})
+    column_no = f"int(array_position(headers, {header}))"
+    return f"IF({column_no} > 0, get(cells, {column_no} - 1), {default})"
+
+
+def _align(sheets: DataFrame) -> DataFrame:
+    """Put each expected cell in a column of its own, so that readers of the stored rows can skip the others."""
+    required = by_folder({folder: _headers(folder, required=True) for folder in FOLDERS})
+    optional = by_folder({folder: _headers(folder, required=False) for folder in FOLDERS})
+    facts = f"""struct(
+        headers, error, data_rows, candidates_in_folder,
+        array_except({required}, headers) AS missing_required, array_except({optional}, headers) AS missing_optional
+    )"""
+    return sheets.where(f"{IS_FILE_ROW} OR size(array_except({required}, headers)) = 0").selectExpr(
+        "drop_id",
+        "folder",
+        "file_name",
+        "sheet_row",
+        f"IF({IS_FILE_ROW}, {facts}, NULL) AS file",
+        *(f"{_nth_cell(position)} AS cell_{position}" for position in range(len(ENROLLMENT_FIELDS))),
+        f"IF({IS_FILE_ROW}, 'files', folder) AS part",
+    )
 
 
 class Drops:
@@ -32,28 +60,28 @@ class Drops:
 
     def __init__(self, files: DataFrame, folders: Iterable[str] | None = None):
         self.files = files if folders is None else files.where(f"folder IN ({literals(folders)})")
-        decoded = derive(decode_files(chosen_files(self.files)), part=f"IF({IS_FILE_ROW}, 'files', folder)")
-        self._sheets = materialize(decoded, "sheets", partition_by=["part"])
+        self._sheets = materialize(_align(decode_files(chosen_files(self.files))), "sheets", partition_by=["part"])
+
+    def texts(self, folder: str) -> DataFrame:
+        """The data rows of one folder's files, with one text column per expected header."""
+        cells = (f"cell_{position} AS {field.name}" for position, field in enumerate(FOLDERS[folder].fields))
+        return self._sheets.where(f"part = {literal(folder)}").selectExpr("drop_id", "file_name", "sheet_row", *cells)
 
     @cached_property
     def opened(self) -> DataFrame:
         """One row per chosen file: its ``headers``, any ``error``, and the expected headers that it lacks."""
-        return derive(
-            self._sheets.where("part = 'files'").drop("part", "sheet_row", "cells"),
-            missing_required=by_folder({folder: _lacking(folder, required=True) for folder in FOLDERS}),
-            missing_optional=by_folder({folder: _lacking(folder, required=False) for folder in FOLDERS}),
-        )
+        return self._sheets.where("part = 'files'").selectExpr("drop_id", "folder", "file_name", "file.*")
 
     @cached_property
     def bad_client_ids(self) -> DataFrame:
         """The enrollment workbooks with client ids that are not whole numbers: how many, and the first one's row."""
-        bad = self._texts("enrollments").where(f"client_id IS NOT NULL AND {parse_id('client_id')} IS NULL")
+        bad = self.texts("enrollments").where(f"client_id IS NOT NULL AND {parse_id('client_id')} IS NULL")
         return summarize(bad, ["drop_id", "file_name"], bad_rows="count(*)", first_bad_row="min(sheet_row)")
 
     @cached_property
     def unchecked_enrollments(self) -> DataFrame:
         """Typed enrollment rows, including those of workbooks in `bad_client_ids`."""
-        return self._texts("enrollments").selectExpr(
+        return self.texts("enrollments").selectExpr(
             "drop_id",
             "sheet_row AS src_row",
             *(f"{parse_cell(field)} AS {field.name}" for field in ENROLLMENT_FIELDS),
@@ -76,25 +104,20 @@ class Drops:
     @cached_property
     def referrals(self) -> DataFrame:
         """Raw referral rows."""
-        return self._texts("referrals").withColumnRenamed("sheet_row", "src_row")
+        return self.texts("referrals").withColumnRenamed("sheet_row", "src_row")
 
     @cached_property
     def roster(self) -> DataFrame:
         """Raw roster rows."""
-        return self._texts("roster").withColumnRenamed("sheet_row", "src_row")
+        return self.texts("roster").withColumnRenamed("sheet_row", "src_row")
 
     @cached_property
     def mask_rules(self) -> DataFrame:
         """Raw mask rules, numbered by their row on the sheet."""
-        return self._texts("masks").withColumnRenamed("sheet_row", "rule_no")
+        return self.texts("masks").withColumnRenamed("sheet_row", "rule_no")
 
     @cached_property
     def routing_rules(self) -> DataFrame:
         """Routing rules exactly as written, numbered from 1; omitted fields are ''."""
         fields = (f"{or_empty(field.name)} AS {field.name}" for field in ROUTE_FIELDS)
-        return self._texts("routes").selectExpr("drop_id", f"bigint(sheet_row - {HEADER_ROW}) AS rule_no", *fields)
-
-    def _texts(self, folder: str) -> DataFrame:
-        usable = self._sheets.where(f"part = {literal(folder)} AND size({_lacking(folder, required=True)}) = 0")
-        cells = (f"{cell_under(field)} AS {field.name}" for field in FOLDERS[folder].fields)
-        return usable.selectExpr("drop_id", "file_name", "sheet_row", *cells)
+        return self.texts("routes").selectExpr("drop_id", f"bigint(sheet_row - {HEADER_ROW}) AS rule_no", *fields)

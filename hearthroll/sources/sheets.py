@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthroll.functions.sql import literal
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.parallel import task_count
-from hearthroll.schema import Field
 from hearthroll.sources import decoding, xlsx
 from hearthroll.sources.decoding import HEADER_ROW
-from hearthroll.sources.tables import absent_value
 
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(decoding)
@@ -44,12 +41,6 @@ def long_cells(sheets: DataFrame, keep: Sequence[str] = ("file_id",), with_file_
     return cells.where(wanted).selectExpr(*keep, "sheet_row", "position + 1 AS column_no", f"{header} AS header", "cell_text")
 
 
-def cell_under(field: Field) -> str:
-    """The text under the field's header, the leftmost if it is repeated, or the field's default if it is absent."""
-    position = f"int(array_position(headers, {literal(field.header)}))"
-    return f"IF({position} > 0, get(cells, {position} - 1), {absent_value(field)})"
-
-
 def unreadable_files(sheets: DataFrame) -> DataFrame:
     """The files that could not be decoded, with the kind of ``error``."""
     return sheets.where("error IS NOT NULL").select("file_id", "drop_id", "folder", "file_name", "error")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,12 @@ def empty_table(spark: SparkSession, fields: Sequence[Field]) -> DataFrame:
     return spark.range(1).where("false").selectExpr(*(f"CAST(NULL AS {f.type}) AS {f.name}" for f in fields))
 
 
+class _Opened(NamedTuple):
+    stored: DataFrame
+    rows: DataFrame
+    absent: list[str]
+
+
 class Tables:
     """The inputs of a run, each opened on first use.
 
@@ -89,7 +96,7 @@ class Tables:
             raise TypeError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._sources = {table: folder and f"{folder}/{table}.parquet" for table in TABLE_FIELDS} | overrides
-        self._opened: dict[str, tuple[DataFrame, list[str]]] = {}
+        self._opened: dict[str, _Opened] = {}
 
     @property
     def enrollments(self) -> DataFrame:
@@ -138,19 +145,25 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """Any input table by name, with exactly its declared columns."""
-        return self._open(table)[0]
+        return self._open(table).rows
 
     def absent_columns(self, table: str = "enrollments") -> list[str]:
         """The optional columns that the table lacks; tabs leave them out."""
-        return self._open(table)[1]
+        return self._open(table).absent
+
+    def exact_location(self, table: str) -> str | None:
+        """The table's path, if its files hold every column under its declared name and type."""
+        source = self._sources[table]
+        declared = {(field.name, field.type) for field in TABLE_FIELDS[table]}
+        return source if isinstance(source, str) and declared <= set(self._open(table).stored.dtypes) else None
 
-    def _open(self, table: str) -> tuple[DataFrame, list[str]]:
+    def _open(self, table: str) -> _Opened:
         if table not in self._opened:
             source = self._sources[table]
             if source is None:
                 raise FileNotFoundError(f"No location was given for {table}")
-            frame = source if isinstance(source, DataFrame) else self.spark.read.parquet(source)
-            self._opened[table] = conform(frame, TABLE_FIELDS[table], table)
+            stored = source if isinstance(source, DataFrame) else self.spark.read.parquet(source)
+            self._opened[table] = _Opened(stored, *conform(stored, TABLE_FIELDS[table], table))
         return self._opened[table]
 
     def _open_if_present(self, table: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams of input rows: from a landing folder, from watched drop folders, or replayed from a stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.scale.parallel import task_count
@@ -10,7 +12,6 @@ from hearthroll.storage import Location
 
 FILES_PER_BATCH = 1000
 
-_ARRIVAL_ORDER = {"enrollment_archive": ["received_at", "src_row"], "export_files": ["modified_at", "file_id"]}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,18 +27,29 @@ def watch_drop_folders(spark: SparkSession, root: str, files_per_batch: int = FI
     return from_binary_files(reader.options(**_pacing(files_per_batch)).load(root))
 
 
-def replay(tables: Tables, table: str, batches: int = 3) -> DataFrame:
-    """Feed a stored input table to a streaming job in order of arrival, as when starting the job from history."""
+def replay(tables: Tables, table: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+    """Feed columns of a stored input table to a streaming job in several batches, as when starting from history.
+
+    A table of many files is streamed from where it lies. Any other is first copied into pieces.
+    """
     spark = tables.spark
-    folder = f"{temporary_folder(spark, 'replay')}/{table}"
-    arrival = _ARRIVAL_ORDER.get(table, ["src_row"])
-    tables.read(table).repartitionByRange(batches * task_count(spark), *arrival).write.parquet(folder)
-
-    # The file source takes files in order of modification time.
-    files = [name for name in Location(spark, folder).children() if name.startswith("part-")]
-    for position, name in enumerate(files, 1):
-        Location(spark, f"{folder}/{name}").set_modified(seconds=position)
-    return watch_table(spark, table, folder, max(1, -(-len(files) // batches)))
+    stored = tables.read(table)
+    folder, file_count = tables.exact_location(table), len(stored.inputFiles())
+    if folder is None or file_count < batches:
+        folder = f"{temporary_folder(spark, 'replay')}/{table}"
+        file_count = _write_pieces(stored.select(*columns), folder, batches * task_count(spark))
+    return watch_table(spark, table, folder, max(1, -(-file_count // batches))).select(*columns)
+
+
+def _write_pieces(rows: DataFrame, folder: str, pieces: int) -> int:
+    """Write files that the file source will take in order of ``received_at``, if rows have it, and count them."""
+    is_timed = "received_at" in rows.columns
+    (rows.repartitionByRange(pieces, "received_at") if is_timed else rows.repartition(pieces)).write.parquet(folder)
+    files = [name for name in Location(rows.sparkSession, folder).children() if name.startswith("part-")]
+    if is_timed:
+        for position, name in enumerate(files, 1):
+            Location(rows.sparkSession, f"{folder}/{name}").set_modified(seconds=position)
+    return len(files)
 
 
 def _pacing(files_per_batch: int) -> dict[str, str]:

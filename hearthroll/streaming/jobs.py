@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthroll.streaming.upserts import UpsertTable
 
-# State never expires, so it belongs on disk rather than on the heap. A session's own choice is respected.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State never expires, so it belongs on disk rather than on the heap, unless the session has chosen a provider.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -37,7 +38,8 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/_checkpoint")
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in ON_DISK_STATE.items() if self.spark.conf.get(key, None) is None}
+        defaults = unset if STATE_PROVIDER in unset else {}
         for key, value in defaults.items():
             self.spark.conf.set(key, value)
         try:

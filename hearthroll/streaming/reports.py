@@ -11,7 +11,7 @@ from hearthroll.operators.dedup import PRECEDENCE, survivors
 from hearthroll.operators.report import Lookups, build_report, enrich, normalize_reviews, with_contact_gap
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
-from hearthroll.scale.joins import null_safe_join
+from hearthroll.scale.joins import fits_broadcast, null_safe_join
 from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
@@ -26,6 +26,9 @@ def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig,
     best = summarize(rows, ENROLLMENT_KEY, kept=f"min_by(struct({details}), {PRECEDENCE})")
 
     def as_report(changed: DataFrame) -> DataFrame:
+        if not fits_broadcast(lookups.directory):
+            # A salted join reads its facts twice, and the aggregation should run only once per batch.
+            changed = materialize(changed, "changed")
         return enrich(changed.select(*ENROLLMENT_KEY, "kept.*"), lookups, config).selectExpr(*names(REPORT_FIELDS))
 
     return UpsertJob(best, ENROLLMENT_KEY, output_dir, as_report)
@@ -38,8 +41,10 @@ class LiveTabCounts(StreamJob):
     is subtracted from its tabs and the new one added to its own. Rows and counts change in one commit.
     """
 
+    COLUMNS = ("src_row", "event_label", "client_id", "last_note", *ROUTING_COLUMNS)
+
     def __init__(self, enrollments: DataFrame, routes: RuleSet, config: ReportConfig, output_dir: str):
-        super().__init__(enrollments.select("src_row", "event_label", "client_id", "last_note", *ROUTING_COLUMNS), output_dir)
+        super().__init__(enrollments.select(*self.COLUMNS), output_dir)
         self._routes = routes
         self._config = config
 

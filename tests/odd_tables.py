@@ -39,7 +39,10 @@ EXPORT_VALUES = {
     "office_location": [None, "", "Pond", "MILLPOND ", "Hill"],
 }
 
-CLIENT_REFS = [None, "", "1", " 2 ", "3.0", "0004", "5e0", "0.6E+1", "7.5", "1,1", "8d", "-0", "99999", "555", str(2**63 - 1), str(2**63)]
+CLIENT_REFS = [
+    *("1", " 2 ", "3.0", "0004", "5e0", "0.6E+1", "-0", "99999", "555", str(2**63 - 1)),
+    *(None, "", "7.5", "1,1", "8d", "ID-9", str(2**63)),
+]
 
 ROSTER = [
     (1, "kim", "Old", "Name", "Intern"),

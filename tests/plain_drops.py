@@ -214,7 +214,13 @@ def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnectio
     }
     problem = next((name for name, applies in problems.items() if applies), None)
     uses = {"uses_roster": bool(roster), "uses_masks": bool(masks), "uses_routes": bool(routes)}
+    typed = {n: _typed(t) for n, t in texts["enrollments"].items()}
+    lost = {
+        field.header: [n for n, t in texts["enrollments"].items() if t[field.name] and typed[n][field.name] is None]
+        for field in ENROLLMENT_FIELDS
+    }
     results = {
+        "unparsed_cells": [{"header": h, "cells": len(ns), "first_row": min(ns)} for h, ns in lost.items() if ns],
         "load_enrollments": enrollments,
         "load_referrals": [{"client_id": client, "legal_assistance": "Received"} for client in approved],
         "load_roster": roster,
