@@ -38,9 +38,10 @@ def client_summary(survivors: DataFrame, approved: DataFrame, routes: RuleSet, c
         days_no_contact="min(days_no_contact)",
         overdue_everywhere=is_overdue(config, "min(days_no_contact)"),
         housed="bool_or(housed_status = 'Housed')",
-        site_tabs="sort_array(array_distinct(flatten(collect_list(site_tabs))))",
+        site_tabs="sort_array(array_distinct(flatten(collect_set(site_tabs))))",
     )
-    return mark_legal_assistance(clients, approved).selectExpr(*clients.columns[:-1], "has_legal_aid AS legal", "site_tabs")
+    marked = mark_legal_assistance(clients, approved)
+    return marked.selectExpr(*clients.drop("site_tabs").columns, "has_legal_aid AS legal", "site_tabs")
 
 
 def program_transfers(survivors: DataFrame) -> DataFrame:

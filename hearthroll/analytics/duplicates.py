@@ -31,16 +31,20 @@ def duplicate_conflicts(enrollments: DataFrame) -> DataFrame:
 
     Rows disagree if the smallest and largest value differ or only some are null, which needs no list of values.
     """
-    disagrees = (f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) != max({name}))" for name in _DETAIL_COLUMNS)
+
+    def disagrees(name: str) -> str:
+        return f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) != max({name}))"
+
     groups = summarize(
         enrollments,
         ENROLLMENT_KEY,
-        conflicts=f"array({', '.join(disagrees)})",
+        conflicts=f"array({', '.join(map(disagrees, _DETAIL_COLUMNS))})",
         kept_nulls=f"min_by(array({', '.join(f'{name} IS NULL' for name in _DETAIL_COLUMNS)}), {PRECEDENCE})",
     )
     per_column = ", ".join(f"'{name}', conflicts[{i}], kept_nulls[{i}]" for i, name in enumerate(_DETAIL_COLUMNS))
-    cells = groups.selectExpr("program_name", f"stack({len(_DETAIL_COLUMNS)}, {per_column}) AS (column_name, conflict, lost)")
-    return summarize(cells.where("conflict"), ["program_name", "column_name"], conflicting="count(*)", lost_values="count_if(lost)")
+    stacked = f"stack({len(_DETAIL_COLUMNS)}, {per_column}) AS (column_name, conflict, lost)"
+    conflicts = groups.selectExpr("program_name", stacked).where("conflict")
+    return summarize(conflicts, ["program_name", "column_name"], conflicting="count(*)", lost_values="count_if(lost)")
 
 
 def misleading_survivors(enrollments: DataFrame, config: ReportConfig) -> DataFrame:

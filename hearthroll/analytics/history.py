@@ -25,7 +25,11 @@ def export_changes(timeline: Timeline) -> DataFrame:
         stays=f"lead(step) {_IN_DATE_ORDER} <=> step + 1",
         differences=labels_where(differences),
     )
-    on_arrival = "CASE WHEN step = 1 THEN NULL WHEN NOT was_there THEN 'added' WHEN size(differences) > 0 THEN 'changed' END"
+    on_arrival = """CASE
+        WHEN step = 1 THEN NULL
+        WHEN NOT was_there THEN 'added'
+        WHEN size(differences) > 0 THEN 'changed'
+    END"""
     on_leaving = f"IF(stays OR step = {timeline.steps}, NULL, 'removed')"
     events = compared.selectExpr("*", f"posexplode(array({on_arrival}, {on_leaving})) AS (steps_later, movement)")
     return events.where("movement IS NOT NULL").selectExpr(
@@ -37,11 +41,15 @@ def export_changes(timeline: Timeline) -> DataFrame:
 
 
 def assignment_periods(timeline: Timeline) -> DataFrame:
-    """Which login held each enrollment from when until before when, and whether it was 'reassigned' or 'absent' next."""
+    """The periods in which one login held an enrollment, each ended by being 'reassigned' or 'absent', or open."""
     held = derive(timeline.survivors, login_name=LOGIN, stays=f"lead(step) {_IN_DATE_ORDER} <=> step + 1")
     runs = derive(held, run=f"step - row_number() {over([*ENROLLMENT_KEY, 'login_name'], 'step')}")
     periods = summarize(
-        runs, [*ENROLLMENT_KEY, "login_name", "run"], first_step="min(step)", last_step="max(step)", stays="bool_and(stays)"
+        runs,
+        [*ENROLLMENT_KEY, "login_name", "run"],
+        first_step="min(step)",
+        last_step="max(step)",
+        stays="bool_and(stays)",
     )
     return periods.selectExpr(
         *ENROLLMENT_KEY,
@@ -69,7 +77,8 @@ def overdue_streaks(timeline: Timeline, config: ReportConfig, min_exports: int =
 
 def _tab_totals(rows: DataFrame, routes: RuleSet, **counts: str) -> DataFrame:
     places = summarize(rows, ["export_date", "step", *ROUTING_COLUMNS], **counts)
-    return summarize(route(places, routes), ["tab_name", "export_date", "step"], **{name: f"sum({name})" for name in counts})
+    sums = {name: f"sum({name})" for name in counts}
+    return summarize(route(places, routes), ["tab_name", "export_date", "step"], **sums)
 
 
 def overdue_trend(timeline: Timeline, routes: RuleSet, config: ReportConfig, rolling_exports: int = 4) -> DataFrame:
@@ -91,7 +100,8 @@ def volume_alerts(timeline: Timeline, routes: RuleSet, compared_exports: int = 4
     series = summarize(totals, ["tab_name"], sizes="map_from_entries(collect_list(struct(step, survivors)))")
     steps = derive(series, step=f"explode(sequence(1, {timeline.steps}))")
     earlier = over(["tab_name"], "step", f"ROWS BETWEEN {compared_exports:d} PRECEDING AND 1 PRECEDING")
-    compared = derive(derive(steps, survivors="coalesce(sizes[step], 0)"), usual=f"percentile(survivors, 0.5) {earlier}")
+    filled = derive(steps, survivors="coalesce(sizes[step], 0)")
+    compared = derive(filled, usual=f"percentile(survivors, 0.5) {earlier}")
     return compared.selectExpr(
         f"{timeline.date_of('step')} AS export_date",
         "tab_name",

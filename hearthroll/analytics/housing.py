@@ -32,8 +32,13 @@ def time_to_housing(survivors: DataFrame, config: ReportConfig) -> DataFrame:
     """
     today = literal(config.report_date)
     has_begun = f"begin_date <= {today} AND coalesce(move_in_date >= begin_date, true)"
-    waits = derive(survivors.where(IS_RAPID_REHOUSING).where(has_begun), wait_days=f"datediff(least(move_in_date, {today}), begin_date)")
-    days = summarize(waits, ["program_name", "wait_days"], ended="count(*)", housed=f"count_if(move_in_date <= {today})")
+    waits = derive(
+        survivors.where(IS_RAPID_REHOUSING).where(has_begun),
+        wait_days=f"datediff(least(move_in_date, {today}), begin_date)",
+        is_housed=f"move_in_date <= {today}",
+    )
+    days = summarize(waits, ["program_name", "wait_days"], ended="count(*)", housed="count_if(is_housed)")
     steps = derive(days, at_risk=f"sum(ended) {over(['program_name'], 'wait_days DESC')}").where("housed > 0")
-    still_waiting = F.product(F.expr("1 - housed / at_risk")).over(Window.partitionBy("program_name").orderBy("wait_days"))
+    so_far = Window.partitionBy("program_name").orderBy("wait_days")
+    still_waiting = F.product(F.expr("1 - housed / at_risk")).over(so_far)
     return steps.select("program_name", "wait_days", "at_risk", "housed", (1 - still_waiting).alias("housed_share"))

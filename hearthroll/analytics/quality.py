@@ -86,7 +86,8 @@ def program_name_variants(enrollments: DataFrame, min_ratio: int = 10) -> DataFr
     filed = derive(slots, key=f"unhex(sha1(IF(slot < 0, concat(':', folded), {around_wildcard})))")
     leaders = summarize(filed, ["key"], leader="min(struct(-variant_rows AS negated_rows, program_name, folded))")
 
-    offers = lookup_join(filed, leaders, ["key"], ["program_name"]).where(f"-leader.negated_rows >= {min_ratio:d} * variant_rows")
+    is_far_more_common = f"-leader.negated_rows >= {min_ratio:d} * variant_rows"
+    offers = lookup_join(filed, leaders, ["key"], ["program_name"]).where(is_far_more_common)
     best = summarize(offers, counted.columns, best="min(struct(int(leader.folded != folded) AS distance, leader))")
     return best.selectExpr(
         *counted.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import LOGIN
-from hearthroll.functions.sql import derive, literal, summarize
+from hearthroll.functions.sql import derive, literal, summarize, union_all
 from hearthroll.scale.joins import lookup_join, null_safe_join, with_true_size
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 
@@ -48,12 +48,13 @@ def propose_handovers(survivors: DataFrame, directory: DataFrame, config: Report
 
 def _hand_over(files: DataFrame) -> DataFrame:
     """Improve ``to_login``. An enrollment that is moving anyway moves again before any other is disturbed."""
-    by_holder = sort_into_slices(derive(files, stays="to_login = from_login"), ["to_login"], ["stays", "age", "src_row"])
+    marked = derive(files, stays="to_login = from_login")
+    by_holder = sort_into_slices(marked, ["to_login"], ["stays", "age", "src_row"])
     total, staff = by_holder.selectExpr("count(*)", "count(DISTINCT to_login)").first()
     fair_load = -(-total // max(staff, 1))
 
     held = number_slices(by_holder, ["to_login"]).withColumnsRenamed({"row_no": "nth", "group_size": "load"})
-    queues = _offers(held, fair_load).unionByName(_openings(held, fair_load), allowMissingColumns=True)
+    queues = union_all(_offers(held, fair_load), _openings(held, fair_load))
     moves = _match(sort_into_slices(queues, _SIDES, ["tier", "priority", "to_login", "src_row"]))
     moved = derive(by_holder.join(moves, "src_row", "left"), to_login="coalesce(receiver, to_login)")
     return moved.select(*files.columns)

@@ -21,7 +21,8 @@ def matching_mask_rules(enrollments: DataFrame, masks: RuleSet) -> DataFrame:
 
 def mask_rule_impact(survivors: DataFrame, masks: RuleSet) -> DataFrame:
     """Per mask rule, the programs and survivors it matches, the cells it blanks, and those that only it blanks."""
-    sole_fields = " + ".join(f"int(NOT {flag} AND count_if(NOT {flag}) {over(['program_name'])} = 1)" for flag in EXPORT_FLAGS)
+    same_program = over(["program_name"])
+    sole_fields = " + ".join(f"int(NOT {flag} AND count_if(NOT {flag}) {same_program} = 1)" for flag in EXPORT_FLAGS)
     reach = summarize(
         derive(masks.matches(program_sizes(survivors)), sole_fields=sole_fields),
         ["rule_no"],
@@ -63,14 +64,17 @@ def routing_rule_hits(survivors: DataFrame, routes: RuleSet) -> DataFrame:
     same_tab = over([*ROUTING_COLUMNS, "tab_name"])
     counted = derive(voiced, admitting=f"count_if(admits) {same_tab}", blocking=f"count_if(blocks) {same_tab}")
     decides = "(admits AND admitting = 1 AND blocking = 0) OR (blocks AND blocking = 1 AND admitting > 0)"
-    reach = summarize(counted, ["rule_no"], matched="sum(IF(passed, survivors, 0))", decisive=f"sum(IF({decides}, survivors, 0))")
+    reach = summarize(
+        counted, ["rule_no"], matched="sum(IF(passed, survivors, 0))", decisive=f"sum(IF({decides}, survivors, 0))"
+    )
     return routes.frame.select("rule_no", "effect").join(reach, "rule_no", "left").fillna(0)
 
 
 def routing_changes(survivors: DataFrame, before: RuleSet, after: RuleSet) -> DataFrame:
     """Every survivor and tab that a switch of routing rules would connect ('gained') or separate ('lost')."""
     both = with_site_tabs(with_site_tabs(survivors, before, "tabs_before"), after, "tabs_after")
-    moves = derive(both, tab_name="explode(concat(array_except(tabs_after, tabs_before), array_except(tabs_before, tabs_after)))")
+    on_one_side = "concat(array_except(tabs_after, tabs_before), array_except(tabs_before, tabs_after))"
+    moves = derive(both, tab_name=f"explode({on_one_side})")
     movement = "IF(array_contains(tabs_after, tab_name), 'gained', 'lost') AS movement"
     return moves.selectExpr("tab_name", "src_row", "client_id", "program_name", movement)
 

@@ -1,6 +1,7 @@
 """Summaries by site tab, program and office."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
@@ -44,14 +45,15 @@ def tab_overlap(survivors: DataFrame, routes: RuleSet) -> DataFrame:
     """For each two site tabs, the survivors and the clients that they share.
 
     Survivors and clients are first counted per combination of tabs, and only those few combinations are taken
-    apart into pairs. A client has at most one survivor per program, which bounds its list.
+    apart into pairs.
     """
-    clients = summarize(with_site_tabs(survivors, routes), ["client_id"], tab_lists="collect_list(site_tabs)")
-    whole_client = "IF(client_id IS NULL, array(), sort_array(array_distinct(flatten(tab_lists))))"
-    listed = clients.selectExpr(f"posexplode(concat(array({whole_client}), tab_lists)) AS (position, tabs)")
-    combinations = summarize(
-        listed.where("size(tabs) > 1"), ["tabs"], survivors="count_if(position > 0)", clients="count_if(position = 0)"
+    routed = derive(with_site_tabs(survivors, routes), own_tabs="site_tabs")
+    groups = routed.groupingSets([["client_id"], ["own_tabs"]], "client_id", "own_tabs").agg(
+        F.expr("sort_array(array_distinct(flatten(collect_set(site_tabs)))) AS tabs"),
+        F.expr("IF(own_tabs IS NULL, 0, count(*)) AS survivors"),
     )
+    several = groups.where("size(tabs) > 1 AND (survivors > 0 OR client_id IS NOT NULL)")
+    combinations = summarize(several, ["tabs"], survivors="sum(survivors)", clients="count(client_id)")
     pairs = derive(derive(combinations, tab_a="explode(tabs)"), tab_b="explode(filter(tabs, tab -> tab > tab_a))")
     return summarize(pairs, ["tab_a", "tab_b"], shared_survivors="sum(survivors)", shared_clients="sum(clients)")
 

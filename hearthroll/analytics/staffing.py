@@ -66,7 +66,8 @@ def unknown_logins(survivors: DataFrame, directory: DataFrame) -> DataFrame:
     assigned = derive(survivors, login_name=LOGIN).where("login_name != ''")
     logins = summarize(assigned, ["login_name"], survivors="count(*)", programs="count(DISTINCT program_name)")
     unknown = derive(logins.join(directory, "login_name", "left_anti"), lowered="lower(login_name)")
-    spellings = summarize(derive(directory, lowered="lower(login_name)"), ["lowered"], suggested_login="min(login_name)")
+    known = derive(directory, lowered="lower(login_name)")
+    spellings = summarize(known, ["lowered"], suggested_login="min(login_name)")
     return unknown.join(spellings, "lowered", "left").drop("lowered")
 
 
@@ -80,8 +81,10 @@ def staff_teams(
     """
     served = enrollments.selectExpr("client_id", f"{LOGIN} AS node")
     served = served.where(f"node NOT IN ({literals(['', *config.shared_logins])})")
-    counted = derive(served.where("client_id IS NOT NULL").distinct(), nth=f"row_number() {over(['client_id'], 'node')}")
-    clients = summarize(counted.where(f"nth <= {max_staff_per_client + 1:d}"), ["client_id"], staff="collect_list(node)")
+    relations = served.where("client_id IS NOT NULL").distinct()
+    counted = derive(relations, nth=f"row_number() {over(['client_id'], 'node')}")
+    enough_to_tell = counted.where(f"nth <= {max_staff_per_client + 1:d}")
+    clients = summarize(enough_to_tell, ["client_id"], staff="collect_list(node)")
     people = clients.where(f"size(staff) BETWEEN 2 AND {max_staff_per_client:d}")
     colleagues = derive(derive(people, a="explode(staff)"), b="explode(staff)").where("a < b")
     links = summarize(colleagues, ["a", "b"], shared="count(*)").where(f"shared >= {min_shared_clients:d}")

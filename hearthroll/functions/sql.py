@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ def summarize(frame: DataFrame, by: Sequence[str], /, **aggregates: str) -> Data
     return frame.groupBy(*by).agg(*(F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()))
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null on its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {order}' if order else ''} {frame})"

@@ -29,7 +29,8 @@ def contact_lapse_risk(timeline: Timeline, config: ReportConfig, score_from: dat
     The model knows how long the gap is already and who the case manager is. It learns only from outcomes that were
     known on ``score_from``, so no risk depends on a later export. ``lapsed`` is what really happened, if known.
     """
-    then = over(ENROLLMENT_KEY, "unix_date(export_date)", f"RANGE BETWEEN {horizon_days:d} FOLLOWING AND {horizon_days:d} FOLLOWING")
+    at_horizon = f"RANGE BETWEEN {horizon_days:d} FOLLOWING AND {horizon_days:d} FOLLOWING"
+    then = over(ENROLLMENT_KEY, "unix_date(export_date)", at_horizon)
     with_gap = with_contact_gap(timeline.survivors, config)
     examples = derive(with_gap, lapsed=f"max(days_no_contact) {then} > {config.overdue_after_days:d}")
     examples = examples.where("days_no_contact IS NOT NULL")
@@ -37,7 +38,8 @@ def contact_lapse_risk(timeline: Timeline, config: ReportConfig, score_from: dat
     cannot_lapse_yet = f"days_no_contact + {horizon_days:d} <= {config.overdue_after_days:d}"
     features = {"gap": f"IF({cannot_lapse_yet}, -1, floor(log2(greatest(days_no_contact, 0) + 1)))", "login": LOGIN}
     settled = examples.where(f"export_date <= {literal(score_from - timedelta(days=horizon_days))}")
-    scored = Scorecard.fit(settled, features, "lapsed").score(examples.where(f"export_date >= {literal(score_from)}"), "risk")
+    recent = examples.where(f"export_date >= {literal(score_from)}")
+    scored = Scorecard.fit(settled, features, "lapsed").score(recent, "risk")
     return scored.select("export_date", *ENROLLMENT_KEY, "lapsed", "risk")
 
 

@@ -38,7 +38,8 @@ class Scorecard:
         values = (f"CAST({expression} AS STRING) AS {name}" for name, expression in features.items())
         labelled = examples.where(f"{outcome} IS NOT NULL").selectExpr(f"{outcome} AS outcome", *values)
         cells = labelled.unpivot("outcome", list(features), "feature", "value")
-        counts = materialize(summarize(cells, ["feature", "value"], seen="count(*)", hits="count_if(outcome)"), "counts")
+        tallies = summarize(cells, ["feature", "value"], seen="count(*)", hits="count_if(outcome)")
+        counts = materialize(tallies, "counts")
 
         totals = counts.selectExpr("coalesce(sum(hits), 0)", "coalesce(sum(seen), 0)").first()
         hits, seen = (total // len(features) for total in totals)

@@ -29,14 +29,16 @@ def suggest_tabs(survivors: DataFrame, routes: RuleSet) -> DataFrame:
     clues = _clues(places)
 
     routed = clues.where(f"NOT {IS_UNROUTED}")
-    on_tab = summarize(derive(routed, tab_name="explode(site_tabs)"), ["kind", "clue", "tab_name"], on_tab="sum(survivors)")
+    lines = derive(routed, tab_name="explode(site_tabs)")
+    on_tab = summarize(lines, ["kind", "clue", "tab_name"], on_tab="sum(survivors)")
     evidence = on_tab.join(summarize(routed, ["kind", "clue"], seen="sum(survivors)"), ["kind", "clue"])
 
     # Votes are added as decimals, whose sum does not depend on the order.
     ballots = summarize(clues.where(IS_UNROUTED), ["program_name", "kind", "clue", "weight"], voters="sum(survivors)")
     vote = "sum(CAST(weight * voters * on_tab / seen AS DECIMAL(28, 9)))"
     votes = summarize(ballots.join(evidence, ["kind", "clue"]), ["program_name", "tab_name"], votes=vote)
-    winners = summarize(votes, ["program_name"], suggested_tab="min(struct(-votes, tab_name)).tab_name", votes="max(votes)")
+    most_voted = "min(struct(-votes, tab_name)).tab_name"
+    winners = summarize(votes, ["program_name"], suggested_tab=most_voted, votes="max(votes)")
 
     programs = unrouted_programs(places, "survivors").where(f"NOT {is_blank('program_name')}")
     return programs.join(winners, "program_name", "left").selectExpr(

@@ -1,10 +1,8 @@
 """The counts that a run records about itself."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, summarize
+from hearthroll.functions.sql import derive, summarize, union_all
 from hearthroll.functions.text import or_empty
 from hearthroll.operators.masking import FIELDS_BLANKED
 from hearthroll.operators.report import Lookups
@@ -37,28 +35,28 @@ def audit_counts(
     """One row per run, or per drop: rows loaded, duplicates removed, lookups that hit, and the masks' reach.
 
     ``report`` is the result of `build_report` for the same inputs. Built-in fallbacks are never counted as rules.
-    Each source is reduced on its own and the partial counts are added up, so nothing is joined to a total.
+    Every source contributes its own columns to one union, and a single aggregation adds them all up.
     """
     scope = scope_of(enrollments)
-    by_login = summarize(enrollments, [*scope, "assigned_staff"], row_count="count(*)")
+    by_login = summarize(enrollments, [*scope, "assigned_staff"], enrollment_rows="count(*)")
+    counted_whole = {
+        "referral_rows": referrals,
+        "routing_rule_count": routing_rules,
+        "mask_rule_count": lookups.supplied_masks.frame,
+        "approved_clients": lookups.approved,
+        "roster_entries": lookups.directory,
+    }
     parts = [
-        summarize(
+        *(rows.selectExpr(*scope, f"1L AS {name}") for name, rows in counted_whole.items()),
+        derive(
             resolve_staff(by_login, lookups.directory, ["assigned_staff"]),
-            scope,
-            enrollment_rows="sum(row_count)",
-            rows_with_job_type="sum(IF(staff_job_type != '', row_count, 0))",
+            rows_with_job_type="IF(staff_job_type != '', enrollment_rows, 0)",
         ),
-        summarize(referrals, scope, referral_rows="count(*)"),
-        summarize(routing_rules, scope, routing_rule_count="count(*)"),
-        summarize(lookups.supplied_masks.frame, scope, mask_rule_count="count(*)"),
-        summarize(lookups.approved, scope, approved_clients="count(*)"),
-        summarize(lookups.directory, scope, roster_entries="count(*)"),
         _counts_by_program(report, lookups),
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     sums = {name: f"coalesce(sum({name}), 0)" for name, formula in _COUNTS.items() if not formula}
     shown = (f"{formula or name} AS {name}" for name, formula in _COUNTS.items())
-    return summarize(stacked, scope, **sums).selectExpr(*scope, *shown)
+    return summarize(union_all(*parts), scope, **sums).selectExpr(*scope, *shown)
 
 
 def _counts_by_program(report: DataFrame, lookups: Lookups) -> DataFrame:

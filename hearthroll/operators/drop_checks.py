@@ -1,12 +1,11 @@
 """Checking drops before a run. Findings name files, headers and row numbers, never client data."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.cells import parse_cell
-from hearthroll.functions.sql import derive, labels_where, literal, literals, summarize
+from hearthroll.functions.sql import derive, labels_where, literal, literals, summarize, union_all
 from hearthroll.functions.text import is_blank
 from hearthroll.operators.masking import mask_rule_set
 from hearthroll.operators.routing import routing_rule_set
@@ -46,7 +45,9 @@ def header_checks(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _finding(rows: DataFrame, finding: str, detail: str, folder: str = "folder", file_name: str = "file_name") -> DataFrame:
+def _finding(
+    rows: DataFrame, finding: str, detail: str, folder: str = "folder", file_name: str = "file_name"
+) -> DataFrame:
     return rows.selectExpr(
         "drop_id", f"{folder} AS folder", f"{file_name} AS file_name", f"{finding} AS finding", f"{detail} AS detail"
     )
@@ -58,7 +59,7 @@ def unreadable_findings(sheets: DataFrame) -> DataFrame:
 
 
 def file_findings(drops: Drops) -> DataFrame:
-    """What is wrong with each chosen file as a whole: ``drop_id``, ``folder``, ``file_name``, ``finding``, ``detail``."""
+    """What is wrong with each chosen file as a whole: the kind of ``finding``, and a ``detail`` for people."""
 
     def entry(finding: str, detail: str) -> str:
         return f"named_struct('finding', '{finding}', 'detail', {detail})"
@@ -84,7 +85,7 @@ def client_id_findings(drops: Drops) -> DataFrame:
 
 
 def unparsed_cells(drops: Drops) -> DataFrame:
-    """Per drop and typed column of its export, the filled ``cells`` that are not a number or date, and the first row."""
+    """Per drop and typed export column, the filled ``cells`` that are no number or date, and the first one's row."""
     typed = [field for field in ENROLLMENT_FIELDS if field.type != "string"]
     lost = {field.header: f"{field.name} IS NOT NULL AND {parse_cell(field)} IS NULL" for field in typed}
     cells = derive(drops.texts("enrollments"), header=f"explode({labels_where(lost)})")
@@ -93,51 +94,57 @@ def unparsed_cells(drops: Drops) -> DataFrame:
 
 def _count_findings(files: DataFrame) -> DataFrame:
     counts = {folder: f"count_if(folder = '{folder}' AND {IS_CANDIDATE})" for folder in ESSENTIAL_FOLDERS}
-    wrong = summarize(files, ["drop_id"], **counts).unpivot("drop_id", list(counts), "folder", "found").where("found != 1")
+    folders = summarize(files, ["drop_id"], **counts).unpivot("drop_id", list(counts), "folder", "found")
+    wrong = folders.where("found != 1")
     return _finding(wrong, "'file_count'", "concat('needs one workbook but has ', found)", file_name="string(NULL)")
 
 
 def _pattern_findings(rules: DataFrame, folder: str, unit: str) -> DataFrame:
     detail = f"concat('{unit} ', rule_no, ' holds an invalid regular expression')"
-    return _finding(rules.where(HAS_BAD_PATTERN), "'bad_pattern'", detail, literal(folder), literal(FOLDERS[folder].file_name))
+    file_name = literal(FOLDERS[folder].file_name)
+    return _finding(rules.where(HAS_BAD_PATTERN), "'bad_pattern'", detail, literal(folder), file_name)
 
 
-def all_findings(drops: Drops) -> DataFrame:
-    """Every problem and warning of every drop."""
-    parts = [
-        _count_findings(drops.files),
-        file_findings(drops),
-        client_id_findings(drops),
-        _pattern_findings(mask_rule_set(drops.mask_rules).frame, "masks", "row"),
-        _pattern_findings(routing_rule_set(drops.routing_rules).frame, "routes", "rule"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def drop_status(drops: Drops) -> DataFrame:
+    """One row per drop: whether it is ``runnable``, its most basic ``problem``, and the optional inputs it uses.
 
-
-def drop_status(drops: Drops, findings: DataFrame) -> DataFrame:
-    """One row per drop: whether it is ``runnable``, its most basic ``problem``, and the optional inputs it uses."""
+    ``findings`` lists all of the drop's problems and warnings: at most a few per file and one per rule.
+    """
     optional = {
         "uses_roster": drops.roster.where(f"NOT {is_blank('login_name')}"),
         "uses_masks": drops.mask_rules.where(f"NOT {is_blank('program_pattern')}"),
         "uses_routes": drops.routing_rules,
     }
-    facts = [
-        drops.files.selectExpr("drop_id", "'exists' AS fact"),
-        findings.selectExpr("drop_id", "finding AS fact"),
-        *(rows.selectExpr("drop_id", f"'{name}' AS fact") for name, rows in optional.items()),
+    findings = [
+        _count_findings(drops.files),
+        file_findings(drops),
+        client_id_findings(drops),
+        _pattern_findings(mask_rule_set(drops.mask_rules).frame, "masks", "row"),
+        _pattern_findings(routing_rule_set(drops.routing_rules).frame, "routes", "rule"),
     ]
-    problem = "CASE " + " ".join(f"WHEN bool_or(fact = '{name}') THEN '{name}'" for name in PROBLEMS) + " END"
-    uses = {name: f"bool_or(fact = '{name}')" for name in optional}
-    return summarize(reduce(DataFrame.unionByName, facts), ["drop_id"], problem=problem, **uses).selectExpr(
+    facts = union_all(
+        drops.files.select("drop_id"),
+        union_all(*findings).selectExpr("drop_id", "struct(folder, file_name, finding, detail) AS found"),
+        *(rows.selectExpr("drop_id", f"true AS {name}") for name, rows in optional.items()),
+    )
+    uses = {name: f"count({name}) > 0" for name in optional}
+    problem = f"get(array_intersect({literal(PROBLEMS)}, findings.finding), 0)"
+    return derive(summarize(facts, ["drop_id"], findings="collect_list(found)", **uses), problem=problem).selectExpr(
         "drop_id",
         "problem IS NULL AS runnable",
         "problem",
         *(f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in optional),
+        "findings",
     )
 
 
+def findings_of(status: DataFrame) -> DataFrame:
+    """The findings in `drop_status`, one per row."""
+    return status.selectExpr("drop_id", "inline(findings)")
+
+
 def log_findings(publication: Publication) -> None:
     """Warn once per kind of finding in the published ``findings``, with an example and where to read the rest."""
     example = "min(concat_ws(' ', 'drop', drop_id, folder, file_name, detail))"
     for kind in summarize(publication.read("findings"), ["finding"], cases="count(*)", example=example).collect():
-        log.warning("%d x %s, such as: %s. See %s", kind.cases, kind.finding, kind.example, publication.path("findings"))
+        log.warning("%d x %s, as in: %s. See %s", kind.cases, kind.finding, kind.example, publication.path("findings"))

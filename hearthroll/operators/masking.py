@@ -80,7 +80,9 @@ def apply_masks(rows: DataFrame, masks: RuleSet, flags: Sequence[str] = EXPORT_F
         rows = derive(masks.attach(rows), rules=f"filter(rules, rule -> {meets_attached(rows)})")
         says_no = {flag: f"array_contains(rules.{flag}, false)" for flag in flags}
     blanked = {
-        column: f"IF({says_no[flag]}, {_BLANKS[column]}, {column})" for flag in flags for column in GOVERNED_COLUMNS[flag]
+        column: f"IF({says_no[flag]}, {_BLANKS[column]}, {column})"
+        for flag in flags
+        for column in GOVERNED_COLUMNS[flag]
     }
     return derive(rows, **blanked).drop("rules")
 

@@ -14,7 +14,11 @@ RECEIVED = "'Received'"
 
 def triage(referrals: DataFrame) -> DataFrame:
     """Add each referral's ``client_id`` and its ``outcome``: 'bad_id', 'received' or 'not_approved'."""
-    outcome = f"CASE WHEN client_id IS NULL THEN 'bad_id' WHEN {HAS_APPROVED_STATUS} THEN 'received' ELSE 'not_approved' END"
+    outcome = f"""CASE
+        WHEN client_id IS NULL THEN 'bad_id'
+        WHEN {HAS_APPROVED_STATUS} THEN 'received'
+        ELSE 'not_approved'
+    END"""
     return derive(derive(referrals, client_id=REFERRED_CLIENT), outcome=outcome)
 
 

@@ -19,7 +19,8 @@ def staff_directory(roster: DataFrame) -> DataFrame:
     scope = scope_of(roster)
     entries = derive(roster, **{field.name: clean(field.name) for field in ROSTER_FIELDS}).where("login_name != ''")
     full_name = "IF(last_name = '' OR first_name = '', login_name, concat(last_name, ', ', first_name))"
-    last = summarize(entries, [*scope, "login_name"], entry=f"max_by(struct({full_name} AS full_name, job_type), src_row)")
+    last_entry = f"max_by(struct({full_name} AS full_name, job_type), src_row)"
+    last = summarize(entries, [*scope, "login_name"], entry=last_entry)
     return last.selectExpr(*scope, "login_name", "entry.*")
 
 

@@ -42,10 +42,8 @@ def tab_catalog(
     last_order = max((tab.tab_order for tab in standard), default=0)
     named = f"filter(rules.tab_name, name -> NOT {is_blank('name')})"
     extra_names = f"sort_array(array_except({named}, {literal(tab.tab_name for tab in standard)}))"
-    tabs = f"""concat(
-        {literal(tab.asDict() for tab in standard)},
-        transform({extra_names}, (name, i) -> struct(name AS tab_name, {last_order} + i + 1 AS tab_order, 'full' AS layout))
-    )"""
+    extra_tab = f"struct(name AS tab_name, {last_order} + i + 1 AS tab_order, 'full' AS layout)"
+    tabs = f"concat({literal(tab.asDict() for tab in standard)}, transform({extra_names}, (name, i) -> {extra_tab}))"
     present = f"array_except({literal(names(REPORT_FIELDS))}, absent)"
     columns = f"""CASE tab.layout
         WHEN 'location' THEN array_insert({present}, {LOCATION_INDEX + 1}, '{LOCATION_FIELD.name}')

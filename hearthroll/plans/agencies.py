@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.sql import derive, literal, over
 from hearthroll.operators.audit import audit_counts
-from hearthroll.operators.drop_checks import all_findings, drop_status, log_findings
+from hearthroll.operators.drop_checks import drop_status, findings_of, log_findings
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
@@ -39,36 +39,33 @@ class AgencyReports:
     """The reports of all drops that can run. Each uses its own roster and rules, or the built-in fallbacks.
 
     Attributes:
-        findings: Every drop's problems and warnings.
         status: Whether each drop can run, and why not.
+        findings: Every drop's problems and warnings.
+        lookups: Each drop's prepared referrals, roster and mask rules.
+        report: The report rows of the drops that can run.
     """
 
     def __init__(self, tables: Tables, config: ReportConfig, explicit_files: ExplicitFiles | None = None):
         self._tables = tables
-        drops = Drops(with_explicit_files(tables.export_files, explicit_files or {}))
-        self.findings = all_findings(drops)
-        checked = materialize(drop_status(drops, self.findings).join(drops.export_shapes, "drop_id", "left"), "drops")
-        self.status = checked.drop("enrollment_columns", "absent")
+        self._drops = drops = Drops(with_explicit_files(tables.export_files, explicit_files or {}))
+        checked = materialize(drop_status(drops).join(drops.export_shapes, "drop_id", "left"), "status")
+        self.status = checked.drop("findings", "enrollment_columns", "absent")
+        self.findings = findings_of(checked)
         self._runnable = checked.where("runnable")
-
-        def of_runnable(rows: DataFrame) -> DataFrame:
-            return rows.join(self._runnable, "drop_id", "left_semi")
-
-        self._enrollments = of_runnable(drops.unchecked_enrollments)
-        self._referrals, self._routing_rules = drops.referrals, drops.routing_rules
-        self.lookups = Lookups.prepare(drops.referrals, drops.roster, of_runnable(drops.mask_rules), config)
-        self._routes = routing_rule_set(of_runnable(drops.routing_rules))
+        self._enrollments = drops.unchecked_enrollments.join(self._runnable, "drop_id", "left_semi")
+        self.lookups = Lookups.prepare(drops.referrals, drops.roster, drops.mask_rules, config)
         self.report = build_report(_by_drop(self._enrollments), self.lookups, config)
 
     @cached_property
     def routes(self) -> RuleSet:
         """Each drop's routing rules, or the default routes."""
-        return self._routes.or_else(routing_rule_set(self._tables.default_routes))
+        return routing_rule_set(self._drops.routing_rules).or_else(routing_rule_set(self._tables.default_routes))
 
     @cached_property
     def catalog(self) -> DataFrame:
-        """Each drop's tabs."""
-        return tab_catalog(self._tables.report_tabs, self.routes, drops=self._runnable.select("drop_id", "absent"))
+        """Each drop's tabs; computed once and stored."""
+        drops = self._runnable.select("drop_id", "absent")
+        return materialize(tab_catalog(self._tables.report_tabs, self.routes, drops=drops), "catalog")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -81,7 +78,8 @@ class AgencyReports:
 
     def audit(self, survivors: DataFrame) -> DataFrame:
         """Each drop's run log, given its `report` rows."""
-        counts = audit_counts(self._enrollments, self._referrals, self._routing_rules, self.lookups, survivors)
+        drops = self._drops
+        counts = audit_counts(self._enrollments, drops.referrals, drops.routing_rules, self.lookups, survivors)
         return self._runnable.select("drop_id", "enrollment_columns").join(counts, "drop_id", "left").fillna(0)
 
 

@@ -42,7 +42,8 @@ def backfill(tables: Tables, output_dir: str, config: ReportConfig, dates_per_pa
     for start in range(0, len(pending), dates_per_pass):
         exports = pending[start : start + dates_per_pass]
         notes = {export.export_date: {"export_no": export.export_no} for export in exports}
-        report = SiteReport(rows_of(tables.archive, exports), tables, config, tables.absent_columns("enrollment_archive"))
+        absent = tables.absent_columns("enrollment_archive")
+        report = SiteReport(rows_of(tables.archive, exports), tables, config, absent)
         manifest = report.manifest(list(notes))
         publish_dates(tables.spark, output_dir, {**report.tab_datasets(), "manifest": manifest}, notes)
         log.info("Published the exports from %s to %s", min(notes), max(notes))

@@ -79,7 +79,9 @@ class SiteReport:
 
     def manifest(self, export_dates: Collection[date] = ()) -> DataFrame:
         """The catalog with each tab's size; for archived exports, once per date."""
-        catalog = derive(self.catalog, export_date=f"explode({literal(export_dates)})") if export_dates else self.catalog
+        catalog = self.catalog
+        if export_dates:
+            catalog = derive(catalog, export_date=f"explode({literal(export_dates)})")
         return tab_manifest(catalog, self._sorted_lines)
 
     def tab_datasets(self) -> dict[str, Dataset]:

@@ -63,7 +63,9 @@ def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
     return table
 
 
-def _merge_and_commit(table: Publication, archive: DataFrame, exports: Sequence[Export], merged: dict[str, int]) -> None:
+def _merge_and_commit(
+    table: Publication, archive: DataFrame, exports: Sequence[Export], merged: dict[str, int]
+) -> None:
     state = table.read("state") if merged else None
     merged = merged | {export.export_date.isoformat(): export.export_no for export in exports}
     latest_date = max(map(date.fromisoformat, merged), default=None)

@@ -21,7 +21,7 @@ from hearthroll.sources.tables import Tables
 
 
 def enrollment_report(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
-    """One row per client and program, with staff, legal aid, recertification, contact, housing and review indicators."""
+    """One row per client and program, with staff, legal aid, recertification, contact, housing and reviews."""
     tables = Tables(spark, data_dir)
     report = build_report(tables.enrollments, Lookups.of(tables, config), config)
     return report.selectExpr(*names(layout_fields("full", tables.absent_columns())))
@@ -53,7 +53,8 @@ def distinct_referral_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_legal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment, marked if its client has an approved legal referral."""
     tables = Tables(spark, data_dir)
-    marked = referrals.mark_legal_assistance(survivors(tables.enrollments), referrals.approved_clients(tables.referrals))
+    approved = referrals.approved_clients(tables.referrals)
+    marked = referrals.mark_legal_assistance(survivors(tables.enrollments), approved)
     return marked.select("src_row", "client_id", "program_name", "legal_assistance")
 
 

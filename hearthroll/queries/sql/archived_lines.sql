@@ -2,7 +2,7 @@
 WITH tests AS (
     SELECT src_row, tab_name, match_type, coalesce(match_value, '') AS value,
         coalesce(if(match_type = 'location_contains', office_location, program_name), '') AS subject,
-        CASE WHEN match_type LIKE '%contains' THEN regexp_matches(subject, value, 'i') ELSE starts_with(subject, value) END
+        if(match_type LIKE '%contains', regexp_matches(subject, value, 'i'), starts_with(subject, value))
             AS passed
     FROM archived_survivors, routing_rules
     WHERE trim(tab_name, $SPACE) != '' AND tab_name != 'All'

@@ -1,5 +1,6 @@
 WITH clients AS (
-    SELECT client_id, count(*) AS programs, min(begin_date) AS first_begin_date, min(days_no_contact) AS days_no_contact,
+    SELECT client_id, count(*) AS programs, min(begin_date) AS first_begin_date,
+        min(days_no_contact) AS days_no_contact,
         coalesce(min(days_no_contact) > 30, false) AS overdue_everywhere, bool_or(housed_status = 'Housed') AS housed,
         bool_or(legal_assistance = 'Received') AS legal
     FROM report_rows

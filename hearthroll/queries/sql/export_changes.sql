@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT coalesce(new.export_date, old.next_date) AS export_date, coalesce(new.client_id, old.client_id) AS client_id,
         coalesce(new.program_name, old.program_name) AS program_name,
-        CASE WHEN old.src_row IS NULL THEN 'added' WHEN new.src_row IS NULL THEN 'removed' ELSE 'changed' END AS movement,
+        CASE WHEN old.src_row IS NULL THEN 'added' WHEN new.src_row IS NULL THEN 'removed' ELSE 'changed' END
+            AS movement,
         [
             if(old.assigned_staff IS DISTINCT FROM new.assigned_staff, 'assigned_staff', NULL),
             if(old.office_location IS DISTINCT FROM new.office_location, 'office_location', NULL),

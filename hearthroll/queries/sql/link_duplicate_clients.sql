@@ -1,5 +1,6 @@
 WITH RECURSIVE identities AS (
-    SELECT DISTINCT client_id, lower(trim(first_name, $SPACE)) AS given, lower(trim(last_name, $SPACE)) AS family, begin_date
+    SELECT DISTINCT client_id, begin_date,
+        lower(trim(first_name, $SPACE)) AS given, lower(trim(last_name, $SPACE)) AS family
     FROM enrollments
     WHERE client_id IS NOT NULL AND given != '' AND family != ''
 ), links AS (

@@ -4,7 +4,8 @@ WITH marked AS (
     FROM archived_survivors
     WHERE gap > 30
 ), runs AS (
-    SELECT *, max(export_date) FILTER (opens) OVER (PARTITION BY client_id, program_name ORDER BY export_date) AS first_date
+    SELECT *,
+        max(export_date) FILTER (opens) OVER (PARTITION BY client_id, program_name ORDER BY export_date) AS first_date
     FROM marked
 )
 SELECT client_id, program_name, first_date, max(export_date) AS last_date, count(*) AS exports, max(gap) AS longest_gap,

@@ -5,7 +5,8 @@ WITH enrolled AS (
     FROM triage_referrals
     GROUP BY client_id
 )
-SELECT client_id, coalesce(enrolled_in, 0) AS programs, coalesce(made, 0) AS referrals, coalesce(granted, 0) AS approved,
+SELECT client_id,
+    coalesce(enrolled_in, 0) AS programs, coalesce(made, 0) AS referrals, coalesce(granted, 0) AS approved,
     CASE 0 WHEN programs THEN 'not_enrolled' WHEN referrals THEN 'never_referred' WHEN approved THEN 'not_approved'
         ELSE 'received'
     END AS finding

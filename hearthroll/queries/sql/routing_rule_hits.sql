@@ -1,6 +1,7 @@
 WITH outcomes AS (
     SELECT own.rule_no, own.passed,
-        bool_or(o.effect = 'include' AND o.passed) AND bool_and(o.effect = 'include' OR o.passed = (o.effect = 'require'))
+        bool_or(o.effect = 'include' AND o.passed)
+            AND bool_and(o.effect = 'include' OR o.passed = (o.effect = 'require'))
             AS with_rule,
         bool_or(o.rule_no != own.rule_no AND o.effect = 'include' AND o.passed)
             AND bool_and(o.rule_no = own.rule_no OR o.effect = 'include' OR o.passed = (o.effect = 'require'))

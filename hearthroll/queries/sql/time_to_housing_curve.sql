@@ -5,7 +5,8 @@ WITH waits AS (
     WHERE program_name ILIKE '%rrh%' AND begin_date <= DATE '2026-06-01' AND (move_in_date < begin_date) IS NOT TRUE
 ), steps AS (
     SELECT program_name, wait_days, count(*) AS at_risk, count(*) FILTER (is_housed AND duration = wait_days) AS housed
-    FROM (SELECT DISTINCT program_name, duration AS wait_days FROM waits WHERE is_housed) JOIN waits USING (program_name)
+    FROM (SELECT DISTINCT program_name, duration AS wait_days FROM waits WHERE is_housed)
+    JOIN waits USING (program_name)
     WHERE duration >= wait_days
     GROUP BY ALL
 )

@@ -1,7 +1,9 @@
 WITH parsed AS (
     SELECT src_row, referral_status,
         regexp_extract(
-            trim(client_ref, $SPACE), '^([+-]?)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$', ['sign', 'whole', 'part', 'power']
+            trim(client_ref, $SPACE),
+            '^([+-]?)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$',
+            ['sign', 'whole', 'part', 'power']
         ) AS number,
         rtrim(number['whole'] || number['part'], '0') AS digits,
         length(number['whole']) + coalesce(try_cast(number['power'] AS DOUBLE), 0) - length(digits) AS zeros

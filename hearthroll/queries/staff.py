@@ -66,4 +66,5 @@ def rebalance_staff_load(spark: SparkSession, data_dir: str, config: ReportConfi
 
 def segment_staff(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """Case managers in four clusters by contact and review habits, so that coaching can be aimed at groups."""
-    return staff_segments.segment_staff(staff_segments.staff_habits(survivors(Tables(spark, data_dir).enrollments), config))
+    habits = staff_segments.staff_habits(survivors(Tables(spark, data_dir).enrollments), config)
+    return staff_segments.segment_staff(habits)

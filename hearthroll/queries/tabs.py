@@ -51,7 +51,8 @@ def unrouted_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs with enrollments that reach no site tab, so that no site would see them."""
     tables = Tables(spark, data_dir)
     places = survivors_by_place(survivors(tables.enrollments))
-    return routing.unrouted_programs(routing.with_site_tabs(places, routing_rule_set(tables.routing_rules)), "survivors")
+    routed = routing.with_site_tabs(places, routing_rule_set(tables.routing_rules))
+    return routing.unrouted_programs(routed, weight="survivors")
 
 
 def routing_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,16 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen workbook's headers against those expected, and what a missing one leads to."""
-    return drop_checks.header_checks(decode_files(chosen_files(Tables(spark, data_dir).export_files).where(IS_WORKBOOK)))
+    workbooks = chosen_files(Tables(spark, data_dir).export_files).where(IS_WORKBOOK)
+    return drop_checks.header_checks(decode_files(workbooks))
 
 
 def load_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All drops' enrollment workbooks as one published, typed table. ``findings`` explains rejected workbooks."""
     drops = Drops(Tables(spark, data_dir).export_files, ["enrollments"])
     findings = drop_checks.file_findings(drops).unionByName(drop_checks.client_id_findings(drops))
-    published = publish(output_dir, enrollments=drops.enrollments.withColumnRenamed("src_row", "sheet_row"), findings=findings)
+    enrollments = drops.enrollments.withColumnRenamed("src_row", "sheet_row")
+    published = publish(output_dir, enrollments=enrollments, findings=findings)
     log_findings(published)
     return published.read("enrollments")
 
@@ -76,10 +78,9 @@ def load_routing_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def check_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each drop can run, why not, and which optional inputs it uses. Details are published as ``findings``."""
-    drops = Drops(Tables(spark, data_dir).export_files)
-    published = publish(output_dir, findings=drop_checks.all_findings(drops))
-    log_findings(published)
-    return drop_checks.drop_status(drops, published.read("findings"))
+    status = materialize(drop_checks.drop_status(Drops(Tables(spark, data_dir).export_files)), "status")
+    log_findings(publish(output_dir, findings=drop_checks.findings_of(status)))
+    return status.drop("findings")
 
 
 def audit_drops(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:

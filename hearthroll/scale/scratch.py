@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthroll-"))
         folder = context.getCheckpointDir()
@@ -39,7 +40,19 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns, and gives
     the planner its true size.
     """
-    spark = frame.sparkSession
-    path = f"{temporary_folder(spark, label)}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, temporary_folder(frame.sparkSession, label), partition_by)
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block. For streams, which would pile up tables."""
+    folder = temporary_folder(frame.sparkSession, label)
+    try:
+        yield _store(frame, folder)
+    finally:
+        Location(frame.sparkSession, folder).release_temporary_folder()
+
+
+def _store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -5,12 +5,11 @@ written in parallel, and any of them opens in a spreadsheet program.
 """
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.cells import shown_text
-from hearthroll.functions.sql import derive, literal, over
+from hearthroll.functions.sql import derive, literal, over, union_all
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.joins import lookup_join
 from hearthroll.schema import LAYOUTS, layout_fields
@@ -57,9 +56,9 @@ def read_csv_tabs(publication: Publication) -> DataFrame:
     def records(layout: str) -> DataFrame:
         stored = publication.read(f"{layout}_csv")
         cells = ", ".join(map(or_empty, stored.drop("tab", "page").columns))
-        return stored.selectExpr("tab", "page", f"array({cells}) AS cells", "monotonically_increasing_id() AS read_order")
+        return derive(stored, cells=f"array({cells})", read_order="monotonically_increasing_id()")
 
-    lines = reduce(DataFrame.unionByName, map(records, LAYOUTS))
+    lines = union_all(*map(records, LAYOUTS))
     lines = derive(lines, line=f"row_number() {over(['tab', 'page'], 'read_order')} - 1").where("line > 0 OR page = 0")
     named = lookup_join(lines, publication.read("manifest").select("tab", "tab_name"), ["tab"], ["page"])
     return named.selectExpr("tab_name", f"page * {publication.notes['rows_per_page']} + line AS row_no", "cells")

@@ -38,7 +38,8 @@ class Dataset:
 
     def describe(self, run: str) -> dict:
         """What a reader needs to know once the rows are written."""
-        return {"run": run, "format": self.format, "options": dict(self.options), "schema": self.rows.schema.jsonValue()}
+        schema = self.rows.schema.jsonValue()
+        return {"run": run, "format": self.format, "options": dict(self.options), "schema": schema}
 
 
 class Publication:
@@ -85,10 +86,10 @@ class Publication:
         self._commit({name: self._datasets[name] for name in keep} | written, notes)
 
     def superseded_runs(self) -> list[str]:
-        """The run folders that readers no longer follow, for a retention job to expire while nothing is running."""
+        """The folders of earlier runs that readers no longer follow, for a retention job to expire."""
         current = {f"run={dataset['run']}" for dataset in self._datasets.values()}
         runs = (name for name in Location(self.spark, self.folder).children() if name.startswith("run="))
-        return [f"{self.folder}/{name}" for name in runs if name not in current]
+        return [f"{self.folder}/{name}" for name in runs if name not in current and name < max(current, default="")]
 
     def _path(self, run: str, name: str) -> str:
         return f"{self.folder}/run={run}/dataset={name}"
@@ -126,7 +127,8 @@ def publish_dates(
     run = _new_run()
     described = {}
     for name, data in _as_datasets(datasets).items():
-        placed = derive(data.rows, run=literal(run), dataset=literal(name)).withColumnRenamed("export_date", "report_date")
+        dated = data.rows.withColumnRenamed("export_date", "report_date")
+        placed = derive(dated, run=literal(run), dataset=literal(name))
         data.writer(placed, ["report_date", "run", "dataset"]).mode("append").save(root)
         described[name] = data.describe(run) | {"schema": data.rows.drop("export_date").schema.jsonValue()}
 
@@ -152,7 +154,7 @@ def read_dates(root: str, publications: Mapping[date, Publication], name: str) -
 
 
 def _new_run() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _as_datasets(datasets: Mapping[str, Dataset | DataFrame]) -> dict[str, Dataset]:

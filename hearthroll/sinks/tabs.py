@@ -1,10 +1,10 @@
 """Tabs as Parquet: one dataset per layout, with one folder per tab that can be read on its own."""
 
 from collections.abc import Callable, Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from hearthroll.functions.sql import union_all
 from hearthroll.scale.joins import lookup_join
 from hearthroll.schema import LAYOUTS, TAB_FIELDS, layout_fields, names, scope_of
 from hearthroll.sinks.publication import Dataset
@@ -22,8 +22,7 @@ def tab_dataset(numbered: DataFrame, layout: str, absent: Collection[str] = ())
 
 def read_tabs(read: Callable[[str], DataFrame]) -> DataFrame:
     """All published tabs as one table; columns outside a tab's layout are null. ``read`` opens a dataset by name."""
-    layouts = (read(f"{layout}_tabs") for layout in LAYOUTS)
-    lines = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
+    lines = union_all(*(read(f"{layout}_tabs") for layout in LAYOUTS))
     keys = [*scope_of(lines), "tab"]
     named = lookup_join(lines, read("manifest").select(*keys, "tab_name", "tab_order"), keys, ["row_no"])
     cells = (f.name if f.name in lines.columns else f"CAST(NULL AS {f.type}) AS {f.name}" for f in TAB_FIELDS)

@@ -4,89 +4,51 @@ Spark renders every row's XML and sorts the pieces by drop, sheet and line; task
 A drop came from a single sheet, so each of its tabs fits on one.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.cells import shown_text
 from hearthroll.functions.indicators import is_overdue
-from hearthroll.functions.sql import literal
+from hearthroll.functions.sql import derive, literal, union_all
 from hearthroll.operators.tabs import column_widths
 from hearthroll.scale.parallel import task_count
 from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, REPORT_FIELDS, Field
 from hearthroll.sinks import xlsx_package
-from hearthroll.sinks.xlsx_package import CENTERED_STYLE, DATE_STYLE, HEADER_STYLE, OVERDUE_STYLE, WorkbookWriter
+from hearthroll.sinks.xlsx_package import CENTERED_STYLE, DATE_STYLE, HEADER_STYLE, OVERDUE_STYLE
 from hearthroll.storage import Location
 
+# The writer travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx_package)
 
-_WRITTEN = "drop_id bigint, sheet_no bigint, file string, row_count bigint, overdue_cells bigint"
-_FROZEN_HEADER = '<sheetViews><sheetView workbookViewId="0"><pane ySplit="1" topLeftCell="A2" state="frozen"/></sheetView></sheetViews>'
+_WRITTEN = "drop_id bigint, sheet_no bigint, row_count bigint, overdue_cells bigint, file string"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
-def write_workbooks(lines: DataFrame, catalog: DataFrame, folder: str, file_name: str, config: ReportConfig) -> DataFrame:
-    """Plan writing ``<folder>/drop_id=<id>/<file_name>`` for every drop of the catalog; the action is the caller's.
+def write_workbooks(
+    lines: DataFrame, catalog: DataFrame, folder: str, file_name: str, config: ReportConfig
+) -> DataFrame:
+    """One row per written sheet. Computing it writes ``<folder>/drop_id=<id>/<file_name>`` for each drop.
 
-    ``lines`` are numbered and carry their tab's catalog columns. The result has one row per written sheet. A file
-    is completed under a temporary name and then moved into place, so retries and reruns replace it whole.
+    ``lines`` are numbered and carry their tab's catalog columns.
     """
     spark = lines.sparkSession
     uri = Location(spark, folder).uri().replace("s3a://", "s3://")
-
-    def write_sheet(writer: WorkbookWriter, pieces: Iterator[dict]) -> dict:
-        head = next(pieces)
-        tally = {"drop_id": head["drop_id"], "sheet_no": head["sheet_no"], "file": "", "row_count": 0, "overdue_cells": 0}
-
-        def fragments() -> Iterator[str]:
-            yield head["xml"]
-            for line in pieces:
-                tally["row_count"] += 1
-                tally["overdue_cells"] += line["highlighted"]
-                yield line["xml"]
-            yield f'</sheetData><autoFilter ref="A1:{head["last_column"]}{tally["row_count"] + 1}"/></worksheet>'
-
-        writer.add_sheet(head["tab_name"], fragments())
-        return tally
-
-    def write_drops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        for drop_id, of_drop in groupby(pieces, itemgetter("drop_id")):
-            home = f"drop_id={drop_id}"
-            draft = f"{root}/{home}/.{uuid.uuid4().hex}.draft"
-            files.create_dir(f"{root}/{home}")
-            with files.open_output_stream(draft) as output:
-                writer = WorkbookWriter(output)
-                sheets = [write_sheet(writer, of_sheet) for _, of_sheet in groupby(of_drop, itemgetter("sheet_no"))]
-                writer.close()
-            files.move(draft, f"{root}/{home}/{file_name}")
-            yield pa.RecordBatch.from_pylist([sheet | {"file": f"{folder}/{home}/{file_name}"} for sheet in sheets])
-
-    pieces = _sheet_heads(column_widths(catalog, lines)).unionByName(_sheet_rows(lines, config), allowMissingColumns=True)
+    pieces = union_all(_sheet_heads(column_widths(catalog, lines)), _sheet_rows(lines, config))
     ordered = pieces.repartition(task_count(spark), "drop_id").sortWithinPartitions("drop_id", "sheet_no", "row_no")
-    return ordered.mapInArrow(write_drops, _WRITTEN)
+    written = ordered.mapInArrow(partial(xlsx_package.write_files, uri, file_name), _WRITTEN)
+    return derive(written, file=f"concat({literal(folder)}, '/', file)")
 
 
 def _sheet_heads(measured: DataFrame) -> DataFrame:
     column = """format_string('<col min="%d" max="%d" width="%d" customWidth="1"/>', i + 1, i + 1, entry.width)"""
     header_cells = f"transform(headers, header -> {_text_cell('header', HEADER_STYLE)})"
-    xml = f"""concat(
-        '<worksheet xmlns="{xlsx_package.MAIN_NAMESPACE}">{_FROZEN_HEADER}<cols>',
-        array_join(transform(widths, (entry, i) -> {column}), ''),
-        '</cols><sheetData>',
-        {_row(header_cells, "1")}
-    )"""
-    return measured.selectExpr(
-        "drop_id", "sheet_no", "0L AS row_no", f"{xml} AS xml", "tab_name", f"{_letter('size(columns) - 1')} AS last_column"
-    )
+    columns = f"array_join(transform(widths, (entry, i) -> {column}), '')"
+    xml = f"concat('<cols>', {columns}, '</cols><sheetData>', {_row(header_cells, '1')})"
+    last_column = f"{_letter('size(columns) - 1')} AS last_column"
+    return measured.selectExpr("drop_id", "sheet_no", "0L AS row_no", f"{xml} AS xml", "tab_name", last_column)
 
 
 def _sheet_rows(lines: DataFrame, config: ReportConfig) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Packing finished worksheet XML into an XLSX file. This runs inside tasks."""
+"""Packing finished worksheet XML into XLSX files. This runs inside tasks."""
 
 import re
+import uuid
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
 
-MAIN_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _DOCUMENT_LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
@@ -20,7 +26,7 @@ _NEEDS_CODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-F
 # Positions in the cell formats below.
 HEADER_STYLE, DATE_STYLE, OVERDUE_STYLE, CENTERED_STYLE = 1, 2, 3, 4
 
-_STYLES = f"""<styleSheet xmlns="{MAIN_NAMESPACE}">
+_STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <numFmts count="1"><numFmt numFmtId="164" formatCode="mm/dd/yyyy"/></numFmts>
 <fonts count="3">
 <font><sz val="11"/><name val="Calibri"/></font>
@@ -44,41 +50,79 @@ _STYLES = f"""<styleSheet xmlns="{MAIN_NAMESPACE}">
 </cellXfs>
 </styleSheet>"""
 
-
-class WorkbookWriter:
-    """Streams sheets into a workbook one after another, holding none of them in memory."""
+# Every sheet has a frozen header with filters.
+_SHEET_START = f"""<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">
+<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>"""
+_SHEET_END = """</sheetData><autoFilter ref="A1:{last_cell}"/></worksheet>"""
+
+
+def write_files(uri: str, file_name: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one workbook per drop from XML pieces sorted by drop, sheet and line, and describe its sheets.
+
+    A file is completed under a temporary name and then moved into place, so retries and reruns replace it whole.
+    """
+    files, root = FileSystem.from_uri(uri)
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for drop_id, of_drop in groupby(pieces, itemgetter("drop_id")):
+        home = f"drop_id={drop_id}"
+        draft = f"{root}/{home}/.{uuid.uuid4().hex}.draft"
+        files.create_dir(f"{root}/{home}")
+        with files.open_output_stream(draft) as output:
+            workbook = _Workbook(output)
+            sheets = [
+                {"drop_id": drop_id, "sheet_no": number, **workbook.add_sheet(of_sheet), "file": f"{home}/{file_name}"}
+                for number, of_sheet in groupby(of_drop, itemgetter("sheet_no"))
+            ]
+            workbook.close()
+        files.move(draft, f"{root}/{home}/{file_name}")
+        yield pa.RecordBatch.from_pylist(sheets)
+
+
+class _Workbook:
+    """Streams sheets into a file one after another, holding none of them in memory."""
 
     def __init__(self, output: BinaryIO):
         self._package = zipfile.ZipFile(output, "w", zipfile.ZIP_DEFLATED, compresslevel=3)
         self._titles: list[str] = []
 
-    def add_sheet(self, name: str, fragments: Iterable[str]) -> None:
-        """Append a sheet from the pieces of its XML. The name is shortened and made unique as the format demands."""
-        self._titles.append(self._free_title(name))
+    def add_sheet(self, pieces: Iterator[dict]) -> dict[str, int]:
+        """Append a sheet from its head and its lines, and count the lines and highlights written."""
+        head = next(pieces)
+        self._titles.append(self._free_title(head["tab_name"]))
+        row_count = overdue_cells = 0
         with self._package.open(f"xl/worksheets/sheet{len(self._titles)}.xml", "w") as part:
-            part.writelines(_escaped(fragment).encode() for fragment in fragments)
+            part.write((_SHEET_START + head["xml"]).encode())
+            for line in pieces:
+                part.write(_escaped(line["xml"]).encode())
+                row_count += 1
+                overdue_cells += line["highlighted"]
+            part.write(_SHEET_END.format(last_cell=f"{head['last_column']}{row_count + 1}").encode())
+        return {"row_count": row_count, "overdue_cells": overdue_cells}
 
     def close(self) -> None:
         """Write the parts that tie the sheets together."""
         parts = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(self._titles) + 1)]
         parts.append(("styles", "styles.xml"))
-        sheets = "".join(f'<sheet name={quoteattr(t)} sheetId="{n}" r:id="rId{n}"/>' for n, t in enumerate(self._titles, 1))
+        sheets = "".join(
+            f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>' for n, title in enumerate(self._titles, 1)
+        )
         types = "".join(
             f'<Override PartName="/xl/{path}" ContentType="{_MEDIA_TYPE}.{kind}+xml"/>'
             for kind, path in [("sheet.main", "workbook.xml"), *parts]
         )
-        links_type = '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        links = '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         with self._package as package:
-            package.writestr("[Content_Types].xml", f'<Types xmlns="{_PACKAGE}/content-types">{links_type}{types}</Types>')
+            package.writestr("[Content_Types].xml", f'<Types xmlns="{_PACKAGE}/content-types">{links}{types}</Types>')
             package.writestr("_rels/.rels", _links([("officeDocument", "xl/workbook.xml")]))
             package.writestr("xl/_rels/workbook.xml.rels", _links(parts))
             package.writestr("xl/styles.xml", _STYLES)
             package.writestr(
                 "xl/workbook.xml",
-                f'<workbook xmlns="{MAIN_NAMESPACE}" xmlns:r="{_DOCUMENT_LINKS}"><sheets>{sheets}</sheets></workbook>',
+                f'<workbook xmlns="{_MAIN}" xmlns:r="{_DOCUMENT_LINKS}"><sheets>{sheets}</sheets></workbook>',
             )
 
     def _free_title(self, name: str) -> str:
+        """The tab's name, shortened and made unique as the format demands."""
         taken = {title.casefold() for title in self._titles}
         title = stem = _NOT_IN_TITLES.sub("_", name)[:MAX_TITLE_LENGTH]
         copy = 1

@@ -77,7 +77,8 @@ def _decode_file(name: str, content: bytes) -> tuple[dict[int, list], dict[str,
         # Damaged files fail in countless ways. Only the kind is kept, since a message could quote a cell.
         return {HEADER_ROW: []}, {"headers": [], "error": type(error).__name__, "data_rows": None, "cell_count": None}
     cell_count = sum(len(cells) - cells.count(None) for cells in rows.values())
-    return {HEADER_ROW: [], **rows}, {"headers": headers, "error": None, "data_rows": len(rows), "cell_count": cell_count}
+    summary = {"headers": headers, "error": None, "data_rows": len(rows), "cell_count": cell_count}
+    return {HEADER_ROW: [], **rows}, summary
 
 
 def _read_workbook(content: bytes) -> Sheet:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.cells import parse_cell
 from hearthroll.functions.numbers import parse_id
-from hearthroll.functions.sql import derive, labels_where, literal, literals, summarize
+from hearthroll.functions.sql import labels_where, literal, literals, summarize
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ENROLLMENT_FIELDS, ROUTE_FIELDS
@@ -96,7 +96,11 @@ class Drops:
     @cached_property
     def export_shapes(self) -> DataFrame:
         """Per drop, the number of ``enrollment_columns`` and the optional columns that are ``absent``."""
-        optional = {f.name: f"NOT array_contains(headers, {literal(f.header)})" for f in ENROLLMENT_FIELDS if not f.required}
+        optional = {
+            field.name: f"NOT array_contains(headers, {literal(field.header)})"
+            for field in ENROLLMENT_FIELDS
+            if not field.required
+        }
         return self.opened.where("folder = 'enrollments'").selectExpr(
             "drop_id", "size(array_remove(headers, '')) AS enrollment_columns", f"{labels_where(optional)} AS absent"
         )

@@ -51,7 +51,9 @@ def by_folder(values: Mapping[str, str], otherwise: str = "NULL") -> str:
 
 
 def _accepts(folder: Folder) -> str:
-    return f"file_name = {literal(folder.file_name)}" if folder.file_name else f"{IS_WORKBOOK} AND NOT {_IS_LOCK_OR_HIDDEN}"
+    if folder.file_name:
+        return f"file_name = {literal(folder.file_name)}"
+    return f"{IS_WORKBOOK} AND NOT {_IS_LOCK_OR_HIDDEN}"
 
 
 IS_CANDIDATE = by_folder({name: _accepts(folder) for name, folder in FOLDERS.items()}, "false")
@@ -85,12 +87,13 @@ def with_explicit_files(files: DataFrame, paths: Mapping[tuple[int, str], str])
     """Let the file at each path stand in for everything in its ``(drop_id, folder)``, whatever it is called."""
     for (drop_id, folder), path in paths.items():
         explicit = files.sparkSession.read.format("binaryFile").load(path)
+        accepted_name = literal(FOLDERS[folder].file_name or "given.xlsx")
         described = derive(
             from_binary_files(explicit),
             file_id=f"xxhash64(file_id, {drop_id:d}L, {literal(folder)})",
             drop_id=f"{drop_id:d}L",
             folder=literal(folder),
-            file_name=f"IF({_accepts(FOLDERS[folder])}, file_name, {literal(FOLDERS[folder].file_name or 'given.xlsx')})",
+            file_name=f"IF({_accepts(FOLDERS[folder])}, file_name, {accepted_name})",
         )
         files = files.where(f"NOT (drop_id = {drop_id:d}L AND folder = {literal(folder)})").unionByName(described)
     return files

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthroll.functions.sql import derive
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.parallel import task_count
 from hearthroll.sources import decoding, xlsx
@@ -37,8 +38,8 @@ def long_cells(sheets: DataFrame, keep: Sequence[str] = ("file_id",), with_file_
     """One row per cell that has a value, with its ``sheet_row``, ``column_no``, ``header`` and ``cell_text``."""
     cells = sheets.selectExpr(*keep, "sheet_row", "headers", "posexplode_outer(cells) AS (position, cell_text)")
     wanted = f"cell_text IS NOT NULL OR {IS_FILE_ROW}" if with_file_rows else "cell_text IS NOT NULL"
-    header = or_empty("get(headers, position)")
-    return cells.where(wanted).selectExpr(*keep, "sheet_row", "position + 1 AS column_no", f"{header} AS header", "cell_text")
+    placed = derive(cells.where(wanted), column_no="position + 1", header=or_empty("get(headers, position)"))
+    return placed.select(*keep, "sheet_row", "column_no", "header", "cell_text")
 
 
 def unreadable_files(sheets: DataFrame) -> DataFrame:

@@ -60,3 +60,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self.create_folder()
         self._files.deleteOnExit(self._path)
+
+    def release_temporary_folder(self) -> None:
+        """Remove a folder early, but only if this application made it with `create_temporary_folder`."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)

@@ -27,7 +27,8 @@ class WorkbookIntake(AppendJob):
 
     def result(self) -> DataFrame:
         """The intake log: each workbook, whether it was ``readable``, and its numbers of data rows and cells."""
-        return self._files().selectExpr("file_id", "drop_id", "folder", "error IS NULL AS readable", "data_rows", "cell_count")
+        files = derive(self._files(), readable="error IS NULL")
+        return files.select("file_id", "drop_id", "folder", "readable", "data_rows", "cell_count")
 
     def cells(self) -> DataFrame:
         """The decoded cells of all readable workbooks."""

@@ -22,10 +22,12 @@ def live_legal_assistance(referrals: DataFrame, output_dir: str) -> StreamJob:
 
 def live_weekly_referrals(referrals: DataFrame, output_dir: str) -> StreamJob:
     """Referrals and approvals per week and kind of case. Double entries count once; late ones in their own week."""
-    entries = referrals.select("client_ref", "referral_status", "referral_date", "matter").where("referral_date IS NOT NULL")
+    dated = referrals.where("referral_date IS NOT NULL")
+    entries = dated.select("client_ref", "referral_status", "referral_date", "matter")
     weeks = derive(triage(first_sightings(entries)), week_start="trunc(referral_date, 'WEEK')")
     key = ["week_start", "matter"]
-    return UpsertJob(summarize(weeks, key, referrals="count(*)", approved="count_if(outcome = 'received')"), key, output_dir)
+    counts = summarize(weeks, key, referrals="count(*)", approved="count_if(outcome = 'received')")
+    return UpsertJob(counts, key, output_dir)
 
 
 def referral_notices(enrollments: DataFrame, referrals: DataFrame, output_dir: str) -> StreamJob:

@@ -12,7 +12,7 @@ from hearthroll.operators.report import Lookups, build_report, enrich, normalize
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
 from hearthroll.scale.joins import fits_broadcast, null_safe_join
-from hearthroll.scale.scratch import materialize
+from hearthroll.scale.scratch import materialized
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
 from hearthroll.streaming.jobs import StreamJob, UpsertJob
@@ -20,18 +20,15 @@ from hearthroll.streaming.upserts import UpsertTable
 
 
 def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig, output_dir: str) -> StreamJob:
-    """The main report as a stored table. The state holds each enrollment's best row so far, which a better one replaces."""
+    """The main report as a stored table. The state is each enrollment's best row so far; a better one replaces it."""
     rows = normalize_reviews(enrollments)
     details = ", ".join(column for column in rows.columns if column not in ENROLLMENT_KEY)
     best = summarize(rows, ENROLLMENT_KEY, kept=f"min_by(struct({details}), {PRECEDENCE})")
 
     def as_report(changed: DataFrame) -> DataFrame:
-        if not fits_broadcast(lookups.directory):
-            # A salted join reads its facts twice, and the aggregation should run only once per batch.
-            changed = materialize(changed, "changed")
         return enrich(changed.select(*ENROLLMENT_KEY, "kept.*"), lookups, config).selectExpr(*names(REPORT_FIELDS))
 
-    return UpsertJob(best, ENROLLMENT_KEY, output_dir, as_report)
+    return UpsertJob(best, ENROLLMENT_KEY, output_dir, as_report, reads_twice=not fits_broadcast(lookups.directory))
 
 
 class LiveTabCounts(StreamJob):
@@ -69,20 +66,21 @@ class LiveTabCounts(StreamJob):
             return
 
         contests = null_safe_join(winners, table.read().withColumnRenamed("entry", "displaced"), ENROLLMENT_KEY, "left")
-        wins = contests.where("displaced IS NULL OR entry.precedence < displaced.precedence")
-        wins = materialize(wins.select(*winners.columns, "displaced"), "wins")
-        changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
-        counts = self._total(changes.unionByName(table.publication.read("counts")))
-        table.upsert(wins.drop("displaced"), batch_id, counts=counts)
+        with materialized(contests.where("coalesce(entry.precedence < displaced.precedence, true)"), "wins") as wins:
+            changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
+            counts = self._total(changes.unionByName(table.publication.read("counts")))
+            table.upsert(wins.drop("displaced"), batch_id, counts=counts)
 
     def _counts(self, rows: DataFrame, entry: str, sign: int) -> DataFrame:
         entries = rows.where(f"{entry} IS NOT NULL").select("program_name", f"{entry}.*")
-        places = summarize(entries, ROUTING_COLUMNS, survivors=f"{sign} * count(*)", overdue=f"{sign} * count_if(overdue)")
+        counts = {"survivors": f"{sign} * count(*)", "overdue": f"{sign} * count_if(overdue)"}
+        places = summarize(entries, ROUTING_COLUMNS, **counts)
         return route(places, self._routes).select("tab_name", "survivors", "overdue")
 
     @staticmethod
     def _total(counts: DataFrame) -> DataFrame:
-        return summarize(counts, ["tab_name"], survivors="sum(survivors)", overdue="sum(overdue)").where("survivors > 0")
+        totals = summarize(counts, ["tab_name"], survivors="sum(survivors)", overdue="sum(overdue)")
+        return totals.where("survivors > 0")
 
 
 class LiveDatedReports(StreamJob):

@@ -1,11 +1,10 @@
 """A keyed table that takes one batch of changes at a time."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthroll.functions.sql import derive, over
+from hearthroll.functions.sql import derive, over, union_all
 from hearthroll.sinks.publication import Publication
 
 MAX_LAYERS = 8
@@ -51,5 +50,5 @@ class UpsertTable:
     def _flatten(self, layers: Sequence[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
-        stacked = reduce(DataFrame.unionByName, (derive(rows, _age=str(age)) for age, rows in enumerate(reversed(layers))))
+        stacked = union_all(*(derive(rows, _age=str(age)) for age, rows in enumerate(reversed(layers))))
         return derive(stacked, _age=f"row_number() {over(self._key, '_age')}").where("_age = 1").drop("_age")

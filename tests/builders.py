@@ -16,7 +16,13 @@ from hearthroll.sources.tables import TABLE_FIELDS
 
 CONFIG = ReportConfig(report_date=date(2026, 6, 1))
 
-REPORT_TABS = [("All", 1, "full"), ("Ash", 2, "full"), ("Line", 3, "reduced"), ("Pond", 4, "location"), ("Idle", 5, "full")]
+REPORT_TABS = [
+    ("All", 1, "full"),
+    ("Ash", 2, "full"),
+    ("Line", 3, "reduced"),
+    ("Pond", 4, "location"),
+    ("Idle", 5, "full"),
+]
 DEFAULT_ROUTES = [
     (1, "Ash", "prefix", "Ash", True),
     (2, "Ash", "exclude_contains", "Night", True),
@@ -120,7 +126,8 @@ def workbook(*sheet_rows: Sequence, shared: Sequence[str] = (), from_1904: bool
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="2">{cell("A2", 1)}</row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet {_MAIN}><sheetData><row r="2">{cell("A2", 1)}</row></sheetData>'
+        "</worksheet>",
         "xl/worksheets/sheet2.xml": sheet[: len(sheet) - cut],
         "xl/styles.xml": f"<styleSheet {_MAIN}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>",

@@ -8,7 +8,10 @@ from hearthroll.schema import ENROLLMENT_FIELDS
 from tests.builders import EXPORT_HEADERS, REFERRAL_HEADERS, ROSTER_HEADERS, RawCell, drop, workbook, write_tables
 
 ANSWERS = [None, "", " ", "Yes", "no", "\xa0NO\t", "N", "0", 'said "later",\nthen\r\nleft\r', "#1 \\ ñ 😀"]
-DATES = [None, date(1, 1, 1), date(1582, 10, 10), date(2025, 12, 31), date(2026, 3, 8), date(2026, 6, 1), date(2026, 6, 2)]
+DATES = [None, date.min, date(1582, 10, 10), date(2025, 12, 31), date(2026, 3, 8), date(2026, 6, 1), date(2026, 6, 2)]
+
+# The archived exports: their week, their take, and how many days late they came.
+TAKES = [(0, 1, 0), (1, 1, 0), (1, 3, 20), (2, 1, 9), (3, 1, 0), (5, 2, 0), (5, 1, 4), (6, 1, 0)]
 
 EXPORT_VALUES = {
     "event_label": [None, "", "At Entry", "At Entry", "At Exit", "ZAT Exit", "At Exit ", "follow-up", "Évaluation"],
@@ -96,7 +99,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     enrollments += chance.sample(enrollments, 40)
 
     archive = []
-    for week, export_no, days_late in [(0, 1, 0), (1, 1, 0), (1, 3, 20), (2, 1, 9), (3, 1, 0), (5, 2, 0), (5, 1, 4), (6, 1, 0)]:
+    for week, export_no, days_late in TAKES:
         day = datetime(2026, 4, 13) + timedelta(weeks=week)
         export = {"export_date": day.date(), "export_no": export_no, "received_at": day + timedelta(days=days_late)}
         for _ in range(60):
@@ -137,7 +140,8 @@ def _odd_files(chance: random.Random) -> list[dict]:
         data = [[as_cell(chance.choice(EXPORT_VALUES[field.name])) for field in fields] for _ in range(25)]
         return workbook([f" {field.header}\xa0" for field in fields], *data)
 
-    routes = 'match_value,tab_name,match_type\r\n\r\n"Ash, ""A""|\nrrh",NA,contains\r\nAsh,Short\r\n,Pond,prefix,extra\r\n'
+    routes = 'match_value,tab_name,match_type\r\n\r\n"Ash, ""A""|\nrrh",NA,contains\r\nAsh,Short\r\n,Pond,prefix,x\r\n'
+    bad_routes = b"tab_name,match_type,match_value\nAll,contains,(\nAsh,prefix,(\nAsh,require_contains,[\n"
     junk = ["At Entry", "12.0", "Ash RRH", "TBD", " kim ", RawCell('s="1"><v>46000.5</v>'), 7, "stray"]
     changes = [
         {
@@ -161,7 +165,7 @@ def _odd_files(chance: random.Random) -> list[dict]:
         {"enrollments/export.xlsx": export("last_name", "begin_date", "pqi_review"), "routes/rules.csv": b""},
         {"enrollments/export.xlsx": workbook([*EXPORT_HEADERS, "Client ID"], [], junk, ["N/A", "null"], junk)},
         {"enrollments/export.xlsx": workbook(EXPORT_HEADERS), "routes/rules.csv": b"only,a,header\n"},
-        {"roster/users.xlsx": workbook(["Login Name"], ["kim"]), "masks/rules.xlsx": workbook(["Program"], ["Ash RRH"])},
+        {"roster/users.xlsx": workbook(["Login Name"], ["kim"]), "masks/rules.xlsx": workbook(["Program"], ["Ash"])},
         {"enrollments/second.xlsx": workbook(EXPORT_HEADERS), "roster/users.xlsx": b"<html>"},
         {"referrals/legal.xlsx": None},
         {"roster/users.xlsx": workbook(ROSTER_HEADERS, ["kim", "Kim", "Bo"], cut=5)},
@@ -171,7 +175,7 @@ def _odd_files(chance: random.Random) -> list[dict]:
         {"referrals/legal.xlsx": workbook()},
         {"enrollments/export.xlsx": workbook(EXPORT_HEADERS, ["At Entry", 1], ["At Entry", "12.5"], ["At Entry", " "])},
         {"masks/rules.xlsx": workbook(["Program Name", "Match Type"], ["Ash (", "contains"])},
-        {"routes/rules.csv": b"tab_name,match_type,match_value\nAll,contains,(\nAsh,prefix,(\nAsh,require_contains,[\n"},
+        {"routes/rules.csv": bad_routes},
         {"enrollments/export.xlsx": None, "referrals/legal.xlsx": None, "other/notes.txt": b"nothing yet"},
     ]
     return [file for drop_id, files in enumerate(changes, 1) for file in drop(drop_id, files)]

@@ -33,7 +33,8 @@ def read_sheets(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
 
     strings = [text_of(item, "t") for item in find("xl/sharedStrings.xml", "si")]
     codes = {f.getAttribute("numFmtId"): f.getAttribute("formatCode") for f in find("xl/styles.xml", "numFmt")}
-    formats = [style.getAttribute("numFmtId") for style in find("xl/styles.xml", "cellXfs")[0].getElementsByTagName("xf")]
+    styles = find("xl/styles.xml", "cellXfs")[0].getElementsByTagName("xf")
+    formats = [style.getAttribute("numFmtId") for style in styles]
     epoch = datetime(1904, 1, 1) if b'date1904="1"' in package.read("xl/workbook.xml") else datetime(1899, 12, 30)
     parts = {r.getAttribute("Id"): r.getAttribute("Target") for r in find("xl/_rels/workbook.xml.rels", "Relationship")}
 
@@ -71,7 +72,7 @@ class PlainFile:
             else:
                 cells = next(iter(read_sheets(file["file_bytes"]).values()))
                 self.headers = {column: stripped(text) for (row, column), text in cells.items() if row == 1}
-                self.cells = {place: text for place, text in cells.items() if place[0] > 1 and text not in MISSING_TOKENS}
+                self.cells = {at: text for at, text in cells.items() if at[0] > 1 and text not in MISSING_TOKENS}
         except (zipfile.BadZipFile, ExpatError, UnicodeDecodeError):
             self.readable = False
 
@@ -140,7 +141,8 @@ def _choose(files: list[dict], results: dict[str, list]) -> dict[str, PlainFile]
             if_required = "fail" if folder in ("enrollments", "referrals") else "ignore_source"
             results["require_columns"].append(
                 {"drop_id": file["drop_id"], "folder": folder, "header": field.header, "file_id": file_id}
-                | {"present": bool(column), "column_no": column, "if_absent": if_required if field.required else "continue"}
+                | {"present": bool(column), "column_no": column}
+                | {"if_absent": if_required if field.required else "continue"}
             )
     return chosen
 
@@ -171,7 +173,7 @@ def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnectio
     export = chosen.get("enrollments")
     absent = [field.name for field in ENROLLMENT_FIELDS if export and not export.column_of(field.header)]
     no_office = {"office_location": ""} if "office_location" in absent else {}
-    has_bad_id = any(t["client_id"] is not None and whole(t["client_id"]) is None for t in texts["enrollments"].values())
+    has_bad_id = any(t["client_id"] and whole(t["client_id"]) is None for t in texts["enrollments"].values())
     enrollments = [
         {"sheet_row": n, **_typed(t), **no_office, "has_move_in": t["move_in_date"] is not None}
         for n, t in texts["enrollments"].items()

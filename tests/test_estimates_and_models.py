@@ -40,7 +40,8 @@ def reordered_dir(data_dir, tmp_path_factory):
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(table.take(np.arange(len(table))[::-1][part::3]), folder / f"{name}.parquet" / f"{part}.parquet")
+            dealt = table.take(np.arange(len(table))[::-1][part::3])
+            pq.write_table(dealt, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 
@@ -52,7 +53,15 @@ def area_under_roc(scored, outcome, score):
 
 
 @pytest.mark.parametrize(
-    "name", ["peer_review_draw", "rebalance_staff_load", "segment_staff", "suggest_tabs", "predict_move_in", "predict_contact_lapse"]
+    "name",
+    [
+        "peer_review_draw",
+        "rebalance_staff_load",
+        "segment_staff",
+        "suggest_tabs",
+        "predict_move_in",
+        "predict_contact_lapse",
+    ],
 )
 def test_order_and_partitioning_change_nothing(spark, data_dir, reordered_dir, set_conf, name):
     original = rows(QUERIES[name](spark, data_dir))
@@ -72,11 +81,15 @@ def test_client_estimates_are_close(spark, any_dir):
 
 def test_client_sketches_stay_small(spark):
     many = spark.range(600_000).selectExpr(
-        "id % 200000 AS client_id", "'' AS program_name", "'' AS office_location", "date_add('2026-05-01', int(id % 7)) AS export_date"
+        "id % 200000 AS client_id",
+        "'' AS program_name",
+        "'' AS office_location",
+        "date_add('2026-05-01', int(id % 7)) AS export_date",
     )
     sketches = estimates.client_sketches(many, routing_rule_set(frame(spark, "routing_rules", [])))
     assert max(len(row.sketch) for row in sketches.collect()) < 17_000
-    assert [row.clients_estimate for row in estimates.unduplicated_clients(sketches).collect()] == [pytest.approx(200_000, rel=0.03)] * 2
+    month, overall = (row.clients_estimate for row in estimates.unduplicated_clients(sketches).collect())
+    assert month == overall == pytest.approx(200_000, rel=0.03)
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, any_dir):
@@ -117,7 +130,8 @@ def test_the_draw_is_a_tenth_of_each_pool_and_blind_to_position(spark, any_dir):
 
 
 def test_lapse_labels_and_accuracy(spark, any_dir):
-    gaps = {(r["export_date"], r["client_id"], r["program_name"]): r["gap"] for r in expected(any_dir, "archived_survivors")}
+    archive = expected(any_dir, "archived_survivors")
+    gaps = {(row["export_date"], row["client_id"], row["program_name"]): row["gap"] for row in archive}
     wanted = {}
     for (day, *key), gap in gaps.items():
         later = gaps.get((day + timedelta(28), *key))
@@ -158,10 +172,12 @@ def test_misspelled_programs_are_sent_where_their_twins_are(spark, any_dir):
         if line["tab_name"] != "All":
             tabs[stripped(line["program_name"]).lower()].add(line["tab_name"])
     suggestions = QUERIES["suggest_tabs"](spark, any_dir).collect()
-    unrouted = [(r["program_name"], r["unrouted"]) for r in expected(any_dir, "unrouted_programs") if stripped(r["program_name"])]
+    programs = expected(any_dir, "unrouted_programs")
+    unrouted = [(row["program_name"], row["unrouted"]) for row in programs if stripped(row["program_name"])]
     assert sorted(row[:2] for row in suggestions) == sorted(unrouted)
     assert all(0 <= row.confidence <= 1 and row.suggested_tab in set().union(*tabs.values()) for row in suggestions)
-    twins = [row.suggested_tab in tabs[name] for row in suggestions if (name := stripped(row.program_name).lower()) in tabs]
+    folded = ((stripped(row.program_name).lower(), row.suggested_tab) for row in suggestions)
+    twins = [tab in tabs[name] for name, tab in folded if name in tabs]
     assert np.mean(twins) >= 0.95
 
 
@@ -191,7 +207,8 @@ def test_handovers_place_everyone_and_even_out_loads(spark, any_dir):
 
     moves = QUERIES["rebalance_staff_load"](spark, any_dir).collect()
     assert len({move.src_row for move in moves}) == len(moves)
-    assert {m.src_row for m in moves if m.reason != "overloaded"} == {n for n, (login, _) in files.items() if login not in people}
+    without_staff = {src_row for src_row, (login, _) in files.items() if login not in people}
+    assert {move.src_row for move in moves if move.reason != "overloaded"} == without_staff
     after = before.copy()
     for move in moves:
         assert files[move.src_row] == (move.from_login, move.program_name) and move.to_login != move.from_login

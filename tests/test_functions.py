@@ -12,7 +12,13 @@ from hearthroll.functions import indicators, numbers, text, times
 from hearthroll.functions.sql import literal
 from tests import plain_values
 
-few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_large_examples = settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+)
+
+NUMBER_LIKE = r" ?[+-]?[019]{0,20}\.?[005]{0,4}([eE][+-]?[012]{1,2})?[ d]?"
+DATE_LIKE = r"(202[46]-[01][0-3]-[0-3][019]|[01]?[0-3]/[0-3]?[019]/202[46])"
+CLOCK_LIKE = r"([ T][012]?[0-4]:[056]0(:[056]9(\.5)?)?( [AP]M)?)?"
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -30,12 +36,12 @@ def test_ids_are_exact_or_null(spark, set_conf, ansi):
     twelves = ["12", " 12\xa0", "0012", "12.", "12.0", "+12", "1.2E+1", "1200e-2", ".12e2", "0" * 50 + "12." + "0" * 50]
     not_ids = [None, "", ".", "12.5", "0.1", "1,200", "12d", "Infinity", "NaN", "1 2", "١٢", "1e", "1e19", "12\n3"]
     nearly_whole = ["12." + "0" * 60 + "1", "0." + "9" * 40, "1e-999999999", "1e999999999999", str(2**63)]
-    extremes = {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.0": -(2**63), "9007199254740993e0": 9007199254740993, "-0e99999": 0}
+    extremes = {str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.0": -(2**63), f"{2**53 + 1}e0": 2**53 + 1, "-0e99999": 0}
     check(spark, numbers.parse_id("x"), dict.fromkeys(twelves, 12) | dict.fromkeys(not_ids + nearly_whole) | extremes)
 
 
 @few_large_examples
-@given(st.lists(st.from_regex(r" ?[+-]?[019]{0,20}\.?[005]{0,4}([eE][+-]?[012]{1,2})?[ d]?", fullmatch=True), min_size=60))
+@given(st.lists(st.from_regex(NUMBER_LIKE, fullmatch=True), min_size=60))
 def test_numbers_agree_with_exact_arithmetic(spark, texts):
     assert evaluate(spark, numbers.parse_id("x"), texts) == [plain_values.whole(t) for t in texts]
     assert evaluate(spark, numbers.parse_count("x"), texts) == [plain_values.whole(t, 32) for t in texts]
@@ -44,7 +50,8 @@ def test_numbers_agree_with_exact_arithmetic(spark, texts):
 
 
 def test_decimals_are_plain_and_short(spark):
-    cases = {66.0: "66", 100.0: "100", 12.75: "12.75", -0.0: "0", 1e7: "10000000", 1.5e-5: "0.000015", 1e300: "1" + "0" * 300}
+    cases = {66.0: "66", 100.0: "100", 12.75: "12.75", -0.0: "0"}
+    cases |= {1e7: "10000000", 1.5e-5: "0.000015", 1e300: "1" + "0" * 300}
     check(spark, numbers.plain_decimal("x"), cases | dict.fromkeys([None, math.inf, -math.inf, math.nan]), "double")
 
 
@@ -75,15 +82,7 @@ def test_times_of_every_shape(spark, set_conf, ansi):
 
 
 @few_large_examples
-@given(
-    st.lists(
-        st.from_regex(
-            r"(202[46]-[01][0-3]-[0-3][019]|[01]?[0-3]/[0-3]?[019]/202[46])([ T][012]?[0-4]:[056]0(:[056]9(\.5)?)?( [AP]M)?)?",
-            fullmatch=True,
-        ),
-        min_size=60,
-    )
-)
+@given(st.lists(st.from_regex(DATE_LIKE + CLOCK_LIKE, fullmatch=True), min_size=60))
 def test_times_and_gaps_agree_with_python(spark, texts):
     parsed = [plain_values.time(t) for t in texts]
     assert evaluate(spark, times.parse_time("x"), texts) == parsed

@@ -13,6 +13,7 @@ from hearthroll.errors import MissingColumnsError
 from hearthroll.plans.backfill import backfill, published_totals
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
 from hearthroll.plans.enrollment_state import update_enrollment_state
+from hearthroll.queries.quality import quarantine_enrollments
 from hearthroll.sinks.csv_tabs import read_csv_tabs
 from hearthroll.sinks.publication import Publication, publish, published_dates
 from hearthroll.sinks.tabs import read_tabs
@@ -22,8 +23,9 @@ from tests.comparing import assert_same_rows, expected, rows
 
 def test_a_failed_run_leaves_the_previous_one(spark, tmp_path):
     first = publish(str(tmp_path), kept=spark.range(2), other=spark.range(1))
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        publish(str(tmp_path), kept=spark.range(5), other=spark.range(1).selectExpr("int(raise_error('stopped')) AS id"))
+        publish(str(tmp_path), kept=spark.range(5), other=failing)
     assert Publication(spark, str(tmp_path)).read("kept").count() == 2
 
     third = publish(str(tmp_path), kept=spark.range(3))
@@ -57,7 +59,8 @@ def test_a_rerun_replaces_its_date_and_no_other(spark, tmp_path):
     yesterday = replace(CONFIG, report_date=date(2026, 5, 31))
     publish_site_reports(before, str(tmp_path), yesterday)
     publish_site_reports(before, str(tmp_path), CONFIG)
-    rerun = publish_site_reports(tables(spark, enrollments=export, routing_rules=[], mask_rules=[]), str(tmp_path), CONFIG)
+    after = tables(spark, enrollments=export, routing_rules=[], mask_rules=[])
+    rerun = publish_site_reports(after, str(tmp_path), CONFIG)
     assert rerun.notes["fallbacks"] == ["raw_logins", "default_masks", "default_routes"]
     assert tabs_of(CONFIG.report_date) == {"All", "Ash"}
     assert tabs_of(yesterday.report_date) == {"All", "Stale"}
@@ -74,14 +77,31 @@ def test_csv_pages_are_ordered_files_that_any_reader_understands(spark, odd_dir,
     published = publish_csv_tabs(Tables(spark, odd_dir), str(tmp_path), CONFIG, rows_per_page=20)
     wanted = expected(odd_dir, "export_tabs_csv")
     assert_same_rows(read_csv_tabs(published), wanted)
+    wanted.sort(key=lambda record: record["row_no"])
     for tab in published.read("manifest").collect():
-        header, *records = (r["cells"] for r in sorted(wanted, key=lambda r: r["row_no"]) if r["tab_name"] == tab.tab_name)
+        header, *records = (record["cells"] for record in wanted if record["tab_name"] == tab.tab_name)
         for page, start in enumerate(range(0, max(len(records), 1), 20)):
             (file,) = Path(published.path(f"{tab.layout}_csv"), f"tab={tab.tab}", f"page={page}").glob("*.csv")
             with file.open(encoding="utf-8", newline="") as lines:
                 assert list(csv.reader(lines)) == [header, *records[start : start + 20]]
 
 
+def test_tabs_leave_out_columns_that_the_export_lacks(spark, odd_dir, tmp_path):
+    export = Tables(spark, odd_dir).enrollments.drop("first_name", "days_since_recert")
+    published = publish_site_reports(Tables(spark, odd_dir, enrollments=export), str(tmp_path), CONFIG)
+    shown = published.read("location_tabs").drop("tab", "row_no").columns
+    assert len(shown) == 19 and shown[9] == "office_location" and "last_recert_date" in shown
+    assert published.read("manifest").where("layout = 'location'").first().columns == shown
+
+
+def test_quarantine_puts_every_row_in_exactly_one_output(spark, odd_dir, data_dir, tmp_path):
+    quarantine_enrollments(spark, data_dir, str(tmp_path))
+    quarantine_enrollments(spark, odd_dir, str(tmp_path))
+    published = Publication(spark, str(tmp_path))
+    both = published.read("accepted").unionByName(published.read("rejected").drop("reasons"))
+    assert_same_rows(both, Tables(spark, odd_dir).enrollments)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the job fail just before its nth commit, with its data already written."""
@@ -127,8 +147,8 @@ def test_state_survives_a_stop_a_late_export_and_a_retake(spark, tmp_path, stop_
         wanted = expected(write_tables(tmp_path / label, enrollment_archive=archive), "upsert_enrollment_state")
         assert_same_rows(update(archive).read("state"), wanted)
 
-    late = {"received_at": datetime(2026, 5, 30)}
-    archive = [archived(4, 1, 1), archived(18, 1, 1, assigned_staff="new"), archived(11, 1, 1, **late), archived(11, 1, 2, **late)]
+    late = [archived(11, 1, client, received_at=datetime(2026, 5, 30)) for client in (1, 2)]
+    archive = [archived(4, 1, 1), archived(18, 1, 1, assigned_staff="new"), *late]
     stop_at_commit(3)
     with pytest.raises(InterruptedError):
         update(archive)

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, rows
 
 APRIL_FIRST = ReportConfig(report_date=date(2026, 4, 1))
 
-COLUMNS = ("event_label", "client_id", "program_name", "assigned_staff", "move_in_date", "days_since_recert", "last_note")
+COLUMNS = "event_label client_id program_name assigned_staff move_in_date days_since_recert last_note".split()
 EXPORT = [
     ("At Exit", 1, "Ash-SSVF-RRH", "alee", date(2026, 1, 5), 10, "2026-03-30"),
     ("At Entry", 1, "Ash-SSVF-RRH", " alee ", None, 90, "2026-03-01"),
@@ -35,7 +35,7 @@ EXPORT = [
 
 @pytest.fixture(scope="module")
 def worked_case(spark):
-    referrals = [("1", "Approved"), ("1", "Approved"), ("2", "approved"), ("4.0", "Approved"), ("x", "Approved"), ("99", "Approved")]
+    referrals = [("2", "approved"), *((client_ref, "Approved") for client_ref in ("1", "1", "4.0", "x", "99"))]
     return tables(
         spark,
         enrollments=[dict(zip(COLUMNS, row, strict=True), soar_connection="Yes") for row in EXPORT],
@@ -78,7 +78,8 @@ def test_worked_case_audit_counts_before_masking(worked_case, mask_derived):
     config = replace(APRIL_FIRST, mask_derived=mask_derived)
     lookups = Lookups.of(worked_case, config)
     report = build_report(worked_case.enrollments, lookups, config)
-    (counts,) = rows(audit_counts(worked_case.enrollments, worked_case.referrals, worked_case.routing_rules, lookups, report))
+    inputs = (worked_case.enrollments, worked_case.referrals, worked_case.routing_rules)
+    (counts,) = rows(audit_counts(*inputs, lookups, report))
     assert list(counts.values()) == [11, 6, 0, 3, 3, 3, 6, 7, 4, 2, 5, 5, 2, 3, 12]
 
 

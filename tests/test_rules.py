@@ -42,10 +42,12 @@ def test_order_and_repeats_of_rules_do_not_matter(odd):
 
 @pytest.mark.parametrize("count", [rules.MAX_INLINE_RULES, rules.MAX_INLINE_RULES + 1])
 def test_long_rule_lists(spark, odd, count):
-    routes = routing_rule_set(frame(spark, "routing_rules", [(n, f"T{n % 2}", "contains", f"^p{n}$") for n in range(count)]))
+    listed = [(n, f"T{n % 2}", "contains", f"^p{n}$") for n in range(count)]
+    routes = routing_rule_set(frame(spark, "routing_rules", listed))
     export = frame(spark, "enrollments", [enrollment(1, "P7"), enrollment(2, "P")]).repartition(2)
     assert (routes.inline is None) == (count > rules.MAX_INLINE_RULES)
-    assert sorted(route(export, routes).select("client_id", "tab_name").collect()) == [(1, "All"), (1, "T1"), (2, "All")]
+    lines = route(export, routes).select("client_id", "tab_name")
+    assert sorted(lines.collect()) == [(1, "All"), (1, "T1"), (2, "All")]
     assert tab_catalog(odd.report_tabs, routes).count() == odd.report_tabs.count() + 2
 
 

@@ -11,7 +11,8 @@ from hearthroll.queries.index import all_queries
 from hearthroll.scale.components import label_components
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.ranking import number_slices, sort_into_slices
-from hearthroll.scale.scratch import materialize, shared_folder
+from hearthroll.scale.scratch import materialize, materialized, shared_folder
+from hearthroll.storage import Location
 from tests.comparing import assert_same_rows, expected
 
 QUERIES = all_queries()
@@ -52,7 +53,9 @@ def test_row_numbers_are_exact_although_groups_are_cut(skewed, as_on_a_cluster):
     rows = derive(skewed, score="nullif(pmod(hash(src_row), 7), 0)")
     sliced = sort_into_slices(rows, ["key"], ["score", "src_row"])
     by_window = derive(
-        rows, group_size=f"count(*) {over(['key'])}", row_no=f"row_number() {over(['key'], 'score NULLS LAST, src_row')}"
+        rows,
+        group_size=f"count(*) {over(['key'])}",
+        row_no=f"row_number() {over(['key'], 'score NULLS LAST, src_row')}",
     )
     assert_same_rows(number_slices(sliced, ["key"]), by_window)
     assert largest_share(sliced, "_slice") < 0.2
@@ -82,13 +85,14 @@ def test_components_of_chains_hubs_and_loners(spark, as_on_a_cluster, edges_per_
         "referral_attribution",
         "dropped_duplicates",
         "program_name_variants",
+        "stream_enrollment_report",
     ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, data_dir, as_on_a_cluster, name):
     assert_same_rows(QUERIES[name](spark, data_dir), expected(data_dir, name))
 
 
-@pytest.mark.parametrize("name", ["enrollment_report", "route_by_rules", "run_audit", "tab_overlap", "mask_rule_impact"])
+@pytest.mark.parametrize("name", ["enrollment_report", "run_audit", "tab_overlap", "mask_rule_impact", "tab_counts"])
 def test_plans_stay_in_the_jvm_and_join_only_on_keys(spark, data_dir, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dir), capsys)
     assert not [step for step in ("Python", "Arrow", "CartesianProduct", "NestedLoopJoin") if step in plan]
@@ -106,6 +110,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_own_temporary_folders_are_removed(spark, tmp_path):
+    with materialized(spark.range(3), "probe") as stored:
+        file = Location(spark, stored.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    Location(spark, str(tmp_path)).release_temporary_folder()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

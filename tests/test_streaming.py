@@ -12,8 +12,9 @@ from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.sinks.publication import published_dates
 from hearthroll.streaming.alerts import overdue_alerts
-from hearthroll.streaming.inputs import watch_drop_folders, watch_table
+from hearthroll.streaming.inputs import replay, watch_drop_folders, watch_table
 from hearthroll.streaming.intake import WorkbookIntake
+from hearthroll.streaming.jobs import AppendJob
 from hearthroll.streaming.referrals import live_legal_assistance, live_weekly_referrals, referral_notices
 from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts, live_report
 from hearthroll.streaming.upserts import UpsertTable
@@ -127,14 +128,25 @@ def test_intake_decodes_each_file_once_however_old(spark, tmp_path):
 
     job = intake()
     assert sorted(job.result().select("readable", "cell_count").collect()) == [(False, None), (True, 2), (True, 2)]
-    assert sorted(job.cells().select("header", "cell_text").collect()) == [("Client ID", "1")] * 2 + [("Event", "At Entry")] * 2
+    cells = job.cells().select("header", "cell_text")
+    assert sorted(cells.collect()) == [("Client ID", "1")] * 2 + [("Event", "At Entry")] * 2
     assert [row.file_name for row in job.quarantine().collect()] == ["broken.xlsx"]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, odd_dir, tmp_path, files):
+    archive = Tables(spark, odd_dir).archive
+    archive.repartition(files).write.parquet(str(tmp_path / "enrollment_archive.parquet"))
+    job = AppendJob(replay(Tables(spark, str(tmp_path)), "enrollment_archive"), str(tmp_path / "out"))
+    assert_same_rows(job.catch_up(), archive)
+    assert len(list((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
 def test_upsert_layers_are_folded(spark, tmp_path):
     for batch_id in range(5):
         table = UpsertTable(spark, str(tmp_path), ["key"], max_layers=2)
         assert table.has_batch(batch_id - 1) and not table.has_batch(batch_id)
-        table.upsert(spark.range(batch_id, batch_id + 2).selectExpr("nullif(id, 1) AS key", f"{batch_id} AS value"), batch_id)
+        changes = spark.range(batch_id, batch_id + 2).selectExpr("nullif(id, 1) AS key", f"{batch_id} AS value")
+        table.upsert(changes, batch_id)
         assert len(table.publication.names) <= 2
     assert dict(table.read().collect()) == {0: 0, None: 1, 2: 2, 3: 3, 4: 4, 5: 4}

@@ -9,7 +9,7 @@ from zipfile import ZipFile
 import pytest
 
 from hearthroll import Tables
-from hearthroll.operators.drop_checks import all_findings
+from hearthroll.operators.drop_checks import drop_status, findings_of
 from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports
 from hearthroll.schema import TAB_FIELDS
 from hearthroll.sources.drops import Drops
@@ -52,7 +52,7 @@ def test_dates_follow_the_workbook_s_own_system():
 
 
 def test_findings_name_files_headers_and_rows_but_no_values(spark, odd_dir):
-    findings = all_findings(Drops(Tables(spark, odd_dir).export_files)).collect()
+    findings = findings_of(drop_status(Drops(Tables(spark, odd_dir).export_files))).collect()
     details = {(row.drop_id, row.folder, row.finding): f"{row.file_name} {row.detail}" for row in findings}
     assert details[1, "roster", "several_files"] == "B.xlsx is the first by name of 2 files"
     assert details[3, "enrollments", "absent_optional"].endswith("Last Name, Begin Date, PQI Review")
@@ -70,14 +70,18 @@ def test_real_folders_and_explicit_files(spark, odd_dir, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["file_bytes"])
     files = read_drop_folders(spark, str(tmp_path / "in"))
-    listed = file_manifest(files).where("drop_id = 2 AND folder = 'enrollments'").select("file_name", "candidate", "chosen")
-    assert sorted(listed.collect()) == [("copy (2).xlsx", True, False), ("export.xlsx", True, False), ("~$export.xlsx", False, False)]
+    listed = file_manifest(files).where("drop_id = 2 AND folder = 'enrollments'")
+    assert sorted(listed.select("file_name", "candidate", "chosen").collect()) == [
+        ("copy (2).xlsx", True, False),
+        ("export.xlsx", True, False),
+        ("~$export.xlsx", False, False),
+    ]
 
     (tmp_path / "picked.bin").write_bytes(workbook(EXPORT_HEADERS, ["At Entry", 77, "Line"]))
     inputs, explicit = Tables(spark, odd_dir, export_files=files), {(2, "enrollments"): str(tmp_path / "picked.bin")}
     published = publish_agency_reports(inputs, str(tmp_path / "out"), CONFIG, explicit, output_name="weekly")
     assert published.folder == f"{tmp_path}/out/weekly/report_date=2026-06-01"
-    assert sorted(published.read("status").select("drop_id", "problem").collect()) == [(1, None), (2, None), (3, "file_count")]
+    assert dict(published.read("status").select("drop_id", "problem").collect()) == {1: None, 2: None, 3: "file_count"}
     assert sorted(published.read("audit").select("drop_id", "legal_matched").collect()) == [(1, 1), (2, 0)]
     assert published.read("manifest").where("row_count = 0").count() == 6
     (stored,) = Path(published.path("tabs"), "drop_id=2").glob("*.json")
@@ -118,3 +122,11 @@ def test_workbooks_are_formatted_and_replaced_on_a_rerun(spark, tmp_path):
     assert '<col min="1" max="1" width="11"' in sheet and '<col min="2" max="2" width="42"' in sheet
     assert 's="3"><v>61</v>' in sheet and 'state="frozen"' in sheet and '<autoFilter ref="A1:I2"/>' in sheet
     assert 'formatCode="mm/dd/yyyy"' in styles
+
+
+def test_text_that_xml_cannot_hold_survives_a_trip_through_both_directions(spark, tmp_path):
+    awkward = RawCell('t="inlineStr"><is><t>&lt;a&gt; &amp; _x0007__x000D_ _x005F_x000A_</t></is>')
+    export = workbook(EXPORT_HEADERS, ["At Entry", 1, awkward])
+    inputs = tables(spark, export_files=drop(1, {"enrollments/export.xlsx": export}))
+    written = Path(deliver_workbooks(inputs, str(tmp_path), CONFIG).first().file).read_bytes()
+    assert dict(read_first_sheet(written))[2][2] == "<a> & \x07\r _x000A_"
