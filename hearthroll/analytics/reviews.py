@@ -21,13 +21,13 @@ _REVIEW_COUNTS = {
 
 def review_completion(survivors: DataFrame, directory: DataFrame) -> DataFrame:
     """Review counts by program and job type, with subtotals for each and a grand total, told apart by ``grain``."""
-    by_login = summarize(normalize_reviews(survivors), ["program_name", "assigned_staff"], **_REVIEW_COUNTS)
-    cube = resolve_staff(by_login, directory, ["program_name"]).cube("program_name", "staff_job_type")
-    totals = cube.agg(
+    keys = ["program_name", "staff_job_type"]
+    finest = summarize(resolve_staff(normalize_reviews(survivors), directory), keys, **_REVIEW_COUNTS)
+    totals = finest.cube(*keys).agg(
         F.expr("elt(int(grouping_id()) + 1, 'program_job', 'program', 'job', 'total') AS grain"),
         *(F.expr(f"sum({name}) AS {name}") for name in _REVIEW_COUNTS),
     )
-    return totals.select("grain", "program_name", "staff_job_type", *_REVIEW_COUNTS)
+    return totals.select("grain", *keys, *_REVIEW_COUNTS)
 
 
 def peer_review_draw(survivors: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

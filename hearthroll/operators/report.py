@@ -69,9 +69,9 @@ def with_housed_status(rows: DataFrame) -> DataFrame:
     return derive(rows, housed_status=indicators.housed_status(moved_in))
 
 
-def enrich(kept: DataFrame, lookups: Lookups, config: ReportConfig) -> DataFrame:
-    """Add the looked-up and derived columns to deduplicated rows, and mask them. The row count never changes."""
-    rows = mark_legal_assistance(resolve_staff(kept, lookups.directory), lookups.approved)
+def enrich(kept: DataFrame, lookups: Lookups, config: ReportConfig, export: DataFrame | None = None) -> DataFrame:
+    """Add the looked-up and derived columns to an export's survivors, and mask them. No row is added or lost."""
+    rows = mark_legal_assistance(resolve_staff(kept, lookups.directory, export=export), lookups.approved)
     rows = with_housed_status(with_contact_gap(with_recert_date(rows, config), config))
     return apply_masks(rows, lookups.masks, FLAGS if config.mask_derived else EXPORT_FLAGS)
 
@@ -81,4 +81,4 @@ def build_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig)
 
     Reviews can run to thousands of characters, so they are reduced before anything is shuffled.
     """
-    return enrich(survivors(normalize_reviews(enrollments)), lookups, config)
+    return enrich(survivors(normalize_reviews(enrollments)), lookups, config, export=enrollments)

@@ -24,13 +24,18 @@ def staff_directory(roster: DataFrame) -> DataFrame:
     return last.selectExpr(*scope, "login_name", "entry.*")
 
 
-def resolve_staff(rows: DataFrame, directory: DataFrame, spread_by: Sequence[str] = ("src_row",)) -> DataFrame:
+def resolve_staff(
+    rows: DataFrame, directory: DataFrame, spread_by: Sequence[str] = ("src_row",), export: DataFrame | None = None
+) -> DataFrame:
     """Replace known logins in ``assigned_staff`` by names, and add ``staff_job_type`` and ``in_roster``.
 
     Unknown logins stay exactly as typed. The roster grows with the organisation and a shared queue can hold much
-    of the export, hence `lookup_join`.
+    of the export, hence `lookup_join`. Given the raw ``export``, it looks for such logins there, which saves
+    deduplicating twice.
     """
-    joined = lookup_join(derive(rows, login_name=LOGIN), directory, [*scope_of(directory), "login_name"], spread_by)
+    keys = [*scope_of(directory), "login_name"]
+    raw_logins = None if export is None else derive(export, login_name=LOGIN)
+    joined = lookup_join(derive(rows, login_name=LOGIN), directory, keys, spread_by, raw_logins)
     return derive(
         joined,
         assigned_staff="coalesce(full_name, assigned_staff)",

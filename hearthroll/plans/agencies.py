@@ -1,7 +1,7 @@
 """The whole job from raw files, for every agency's drop at once.
 
-There is no loop over drops: ``drop_id`` is part of every key, so thousands of small reports are one Spark job. A
-drop's rows come from a single sheet, which bounds any group keyed by drop to about a million rows.
+There is no loop over drops: ``drop_id`` is part of every key, so thousands of small reports are one Spark job, and
+a large drop is spread over tasks like any other data. Only reading or writing one file takes a single task.
 """
 
 from collections.abc import Mapping
@@ -10,17 +10,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
-from hearthroll.functions.sql import derive, literal, over
+from hearthroll.functions.sql import literal
 from hearthroll.operators.audit import audit_counts
 from hearthroll.operators.drop_checks import drop_status, findings_of, log_findings
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
-from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
+from hearthroll.operators.tabs import LINE_ORDER, column_widths, tab_catalog, tab_manifest
+from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.parallel import task_count
+from hearthroll.scale.ranking import number_slices, sort_into_slices
 from hearthroll.scale.scratch import materialize
-from hearthroll.schema import ALL_TAB, TAB_FIELDS, names
+from hearthroll.schema import ALL_TAB, ENROLLMENT_KEY, TAB_FIELDS, names
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.workbooks import write_workbooks
 from hearthroll.sources.drops import Drops
@@ -29,10 +31,7 @@ from hearthroll.sources.tables import Tables
 
 ExplicitFiles = Mapping[tuple[int, str], str]
 
-
-def _by_drop(rows: DataFrame) -> DataFrame:
-    """Bring each drop's rows together. One such shuffle serves deduplication and line numbering alike."""
-    return rows.repartition(task_count(rows.sparkSession), "drop_id")
+_TAB_KEYS = ["drop_id", "sheet_no"]
 
 
 class AgencyReports:
@@ -54,7 +53,7 @@ class AgencyReports:
         self._runnable = checked.where("runnable")
         self._enrollments = drops.unchecked_enrollments.join(self._runnable, "drop_id", "left_semi")
         self.lookups = Lookups.prepare(drops.referrals, drops.roster, drops.mask_rules, config)
-        self.report = build_report(_by_drop(self._enrollments), self.lookups, config)
+        self.report = build_report(self._enrollments, self.lookups, config)
 
     @cached_property
     def routes(self) -> RuleSet:
@@ -69,12 +68,15 @@ class AgencyReports:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """One row per drop, tab and survivor, with its ``row_no`` and its tab's columns; computed once and stored."""
+        """One row per drop, tab and survivor, in order and with its tab's columns; computed once and stored."""
         routed = with_site_tabs(self.report, self.routes)
         carried = routed.selectExpr("drop_id", "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
-        window = over(["drop_id", "tab_name"], ", ".join(f"{column} NULLS LAST" for column in LINE_ORDER))
-        numbered = derive(fan_out(carried), row_no=f"bigint(row_number() {window})")
-        return materialize(numbered.join(self.catalog.drop("headers"), ["drop_id", "tab_name"]), "lines")
+        placed = lookup_join(fan_out(carried), self.catalog.drop("headers"), ["drop_id", "tab_name"], ENROLLMENT_KEY)
+        return sort_into_slices(placed, _TAB_KEYS, LINE_ORDER, task_count(self._tables.spark))
+
+    def numbered(self) -> DataFrame:
+        """The `lines` with their ``row_no``."""
+        return number_slices(self.lines, _TAB_KEYS)
 
     def audit(self, survivors: DataFrame) -> DataFrame:
         """Each drop's run log, given its `report` rows."""
@@ -101,8 +103,8 @@ def publish_agency_reports(
     """
     reports = AgencyReports(tables, config, explicit_files)
     shown = (f"IF(array_contains(columns, '{name}'), {name}, NULL) AS {name}" for name in names(TAB_FIELDS))
-    tabs = reports.lines.selectExpr("drop_id", "tab_name", "tab_order", "row_no", *shown)
-    ordered = _by_drop(tabs).sortWithinPartitions("drop_id", "tab_order", "row_no")
+    tabs = reports.numbered().selectExpr("drop_id", "tab_name", "tab_order", "row_no", *shown)
+    ordered = tabs.sortWithinPartitions("drop_id", "tab_order", "row_no")
     survivors = reports.lines.where(f"tab_name = {literal(ALL_TAB)}")
     datasets = {
         "tabs": Dataset(ordered, partition_by=["drop_id"], format="json", options={"ignoreNullFields": "true"}),
@@ -128,10 +130,15 @@ def deliver_workbooks(
 ) -> DataFrame:
     """Write ``<output_dir>/drop_id=<id>/<output_name>_<date>.xlsx`` for each drop that can run.
 
-    Returns one row per written sheet, with its file, tab, headers and counts. A rerun replaces that date's files.
+    A rerun replaces that date's files. Returns one row per written sheet, with its file, tab, headers and counts.
+    These ``sheets`` and the ``findings`` about all drops are also published under ``<output_dir>/log``.
     """
     reports = AgencyReports(tables, config, explicit_files)
     file_name = f"{output_name}_{config.report_date.isoformat()}.xlsx"
-    written = write_workbooks(reports.lines, reports.catalog, output_dir, file_name, config)
-    described = reports.catalog.select("drop_id", "sheet_no", "tab_name", "headers")
-    return described.join(materialize(written, "sheets-written"), ["drop_id", "sheet_no"])
+    sheets = column_widths(reports.catalog, reports.lines)
+    written = write_workbooks(reports.numbered(), sheets, output_dir, file_name, config)
+    described = reports.catalog.select(*_TAB_KEYS, "tab_name", "headers").join(written, _TAB_KEYS)
+    record = Publication.of_date(tables.spark, f"{output_dir}/log", config.report_date)
+    record.publish({"sheets": described, "findings": reports.findings})
+    log_findings(record)
+    return record.read("sheets")

@@ -37,7 +37,7 @@ class SiteReport:
 
     def __init__(self, enrollments: DataFrame, tables: Tables, config: ReportConfig, absent: Collection[str] = ()):
         self.absent = absent
-        self.lookups = Lookups.prepare(tables.referrals, tables.roster, tables.mask_rules, config)
+        self.lookups = Lookups.of(tables, config)
         routes = routing_rule_set(tables.routing_rules)
         self._uses_default_routes = routes.is_empty
         if routes.is_empty:

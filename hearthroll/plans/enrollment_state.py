@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from hearthroll.errors import InputError
 from hearthroll.functions.sql import derive, literal, over
 from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.dedup import survivors
@@ -52,7 +53,7 @@ def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
 
     if any(export.export_no > merged[export.export_date.isoformat()] for export in known):
         if len(known) < len(merged):
-            raise ValueError("A merged export was retaken, but the archive no longer holds every merged date")
+            raise InputError("A merged export was retaken, but the archive no longer holds every merged date")
         log.info("A merged export was retaken; recomputing %d dates", len(known))
         _merge_and_commit(table, archive, known, merged={})
     for export in exports:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import all_of, derive, literals
-from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 
 HOT_SHARE = 0.002
@@ -36,28 +35,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ("src_row",)
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = ("src_row",),
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lookup's other columns to each fact, null where it has no entry. Null keys match each other.
 
     The lookup has one row per key. If it is small it is broadcast, and the facts stay where they are. Otherwise
     one narrow pass finds the keys above `HOT_SHARE` of the facts; their rows are salted by a hash of
-    ``spread_by``, and only their lookup entries are copied to every salt.
+    ``spread_by``, and only their lookup entries are copied to every salt. That pass reads ``key_source`` instead
+    if given: a frame with much the same keys that is cheaper to compute. The result never depends on it.
     """
     if fits_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, "left")
-    facts, lookup = _salt_hot_keys(facts, lookup, keys, spread_by)
-    return null_safe_join(facts, lookup, [*keys, "_salt"], "left").drop("_salt")
+    is_hot = _hot_key_test(facts if key_source is None else key_source, keys)
+    salts = min(4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salted = derive(facts, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)")
+    copied = derive(lookup, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    return null_safe_join(salted, copied, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition that holds for every hot key, and for at most ``1 / HOT_SHARE`` key hashes in all."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({literals(hot_hashes)})" if hot_hashes else "false"
-    salts = min(4 * task_count(facts.sparkSession), MAX_SALTS)
-    return (
-        derive(facts, _salt=f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)"),
-        derive(lookup, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"),
-    )
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
+    return f"{key_hash} IN ({literals(hot_hashes)})" if hot_hashes else "false"

@@ -7,9 +7,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its cost lies in computing rather than in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to use where Spark cannot adapt the number to the work.
+
+    On one machine, more tasks than cores only add files and overhead. A cluster may still grow, so there the
+    configured number of shuffle partitions counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

@@ -14,13 +14,16 @@ from hearthroll.scale.joins import null_safe_join, with_true_size
 from hearthroll.scale.scratch import materialize
 
 
-def sort_into_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def sort_into_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None
+) -> DataFrame:
     """Store the rows sorted by group and order, ascending with nulls last, each with its slice and place.
 
     The order must leave no ties. Slice bounds come from a sample, so the result is stored for everyone to see
-    the same ones.
+    the same ones. Spark chooses the number of ``slices`` by size unless it is given.
     """
-    ordered = rows.orderBy(*(F.asc_nulls_last(column) for column in (*group, *order)))
+    keys = [F.asc_nulls_last(column) for column in (*group, *order)]
+    ordered = rows.repartitionByRange(slices, *keys).sortWithinPartitions(*keys) if slices else rows.orderBy(*keys)
     return materialize(derive(ordered, _slice="spark_partition_id()", _place="monotonically_increasing_id()"), "sorted")
 
 

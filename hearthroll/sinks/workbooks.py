@@ -13,7 +13,6 @@ from hearthroll.config import ReportConfig
 from hearthroll.functions.cells import shown_text
 from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import derive, literal, union_all
-from hearthroll.operators.tabs import column_widths
 from hearthroll.scale.parallel import task_count
 from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, REPORT_FIELDS, Field
 from hearthroll.sinks import xlsx_package
@@ -28,15 +27,15 @@ _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
 def write_workbooks(
-    lines: DataFrame, catalog: DataFrame, folder: str, file_name: str, config: ReportConfig
+    lines: DataFrame, sheets: DataFrame, folder: str, file_name: str, config: ReportConfig
 ) -> DataFrame:
     """One row per written sheet. Computing it writes ``<folder>/drop_id=<id>/<file_name>`` for each drop.
 
-    ``lines`` are numbered and carry their tab's catalog columns.
+    ``lines`` are numbered and carry their tab's catalog columns. ``sheets`` is the catalog with `column_widths`.
     """
     spark = lines.sparkSession
     uri = Location(spark, folder).uri().replace("s3a://", "s3://")
-    pieces = union_all(_sheet_heads(column_widths(catalog, lines)), _sheet_rows(lines, config))
+    pieces = union_all(_sheet_heads(sheets), _sheet_rows(lines, config))
     ordered = pieces.repartition(task_count(spark), "drop_id").sortWithinPartitions("drop_id", "sheet_no", "row_no")
     written = ordered.mapInArrow(partial(xlsx_package.write_files, uri, file_name), _WRITTEN)
     return derive(written, file=f"concat({literal(folder)}, '/', file)")

@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialized
 from hearthroll.streaming.upserts import UpsertTable
 
@@ -21,6 +22,23 @@ ON_DISK_STATE = {
 }
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream to copy as it starts. Its state has a fixed number of partitions from then on."""
+    partitions = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(partitions)
+    unset = {key: value for key, value in ON_DISK_STATE.items() if spark.conf.get(key, None) is None}
+    defaults = unset if STATE_PROVIDER in unset else {}
+    for key, value in (defaults | {partitions: min(int(configured), task_count(spark))}).items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(partitions, configured)
+        for key in defaults:
+            spark.conf.unset(key)
+
+
 class StreamJob(ABC):
     """A stream together with the folder that holds its output and its checkpoint."""
 
@@ -40,15 +58,8 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/_checkpoint")
-        unset = {key: value for key, value in ON_DISK_STATE.items() if self.spark.conf.get(key, None) is None}
-        defaults = unset if STATE_PROVIDER in unset else {}
-        for key, value in defaults.items():
-            self.spark.conf.set(key, value)
-        try:
+        with _stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in defaults:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the `result`."""
