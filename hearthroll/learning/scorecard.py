@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive, literal, summarize
-from hearthroll.scale.joins import lookup_join
+from hearthroll.scale.joins import lookup_join, with_true_size
 from hearthroll.scale.scratch import materialize
 
 # Each value starts with this many average examples, which keeps rare values near zero points.
@@ -53,6 +53,7 @@ class Scorecard:
         rows = derive(rows, _total=literal(self.base_points))
         for name, expression in self.features.items():
             points = self.points.where(f"feature = {literal(name)}").selectExpr("value AS _value", "points AS _points")
-            looked_up = lookup_join(derive(rows, _value=f"CAST({expression} AS STRING)"), points, ["_value"])
+            valued = derive(rows, _value=f"CAST({expression} AS STRING)")
+            looked_up = lookup_join(valued, with_true_size(points), ["_value"])
             rows = derive(looked_up, _total="_total + coalesce(_points, 0)").drop("_value", "_points")
         return derive(rows, **{column: "1 / (1 + exp(-_total))"}).drop("_total")

@@ -30,8 +30,9 @@ def label_components(nodes: DataFrame, links: DataFrame, edges_per_chunk: int =
         edges = materialize(_collapse_locally(shortened, edges_per_chunk), "edges")
 
     rooted = nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS root")
-    sizes = summarize(edges.selectExpr("parent AS root"), ["root"], others="count(*)")
-    return lookup_join(rooted, sizes, ["root"], ["node"]).selectExpr("node", "root", "coalesce(others, 0) + 1 AS size")
+    members = edges.selectExpr("parent AS root")
+    sized = lookup_join(rooted, summarize(members, ["root"], others="count(*)"), ["root"], ["node"], key_source=members)
+    return sized.selectExpr("node", "root", "coalesce(others, 0) + 1 AS size")
 
 
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The main report on a case worked out by hand, and its behaviour on incomplete input."""
+"""The main report on a made-up case worked out by hand, and its behaviour on incomplete input."""
 
 import logging
 from dataclasses import replace

@@ -84,8 +84,8 @@ def test_real_folders_and_explicit_files(spark, odd_dir, tmp_path):
     assert dict(published.read("status").select("drop_id", "problem").collect()) == {1: None, 2: None, 3: "file_count"}
     assert sorted(published.read("audit").select("drop_id", "legal_matched").collect()) == [(1, 1), (2, 0)]
     assert published.read("manifest").where("row_count = 0").count() == 6
-    (stored,) = Path(published.path("tabs"), "drop_id=2").glob("*.json")
-    records = [json.loads(line) for line in stored.read_text().splitlines()]
+    stored = sorted(Path(published.path("tabs"), "drop_id=2").glob("*.json"))
+    records = [json.loads(line) for part in stored for line in part.read_text().splitlines()]
     assert [(record["tab_name"], record["client_id"]) for record in records] == [("All", 77), ("Line", 77)]
     assert not {"first_name", "pqi_review"} & records[0].keys()
 
@@ -114,7 +114,7 @@ def test_workbooks_are_formatted_and_replaced_on_a_rerun(spark, tmp_path):
     deliver_workbooks(inputs, str(output), replace(CONFIG, overdue_after_days=90))
     deliver_workbooks(inputs, str(output), CONFIG)
 
-    (file,) = output.glob("*/*")
+    (file,) = output.glob("drop_id=*/*")
     assert file == output / "drop_id=5" / "enrollment_report_2026-06-01.xlsx"
     assert list(read_sheets(file.read_bytes())) == ["All", "Ash", "Line", "Pond", "Idle", "a_b", "ash (2)", "x" * 31]
     with ZipFile(file) as package:
