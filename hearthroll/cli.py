@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from hearthroll.config import ReportConfig
 from hearthroll.errors import InputError
 from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports
@@ -15,8 +17,10 @@ from hearthroll.plans.enrollment_state import update_enrollment_state
 from hearthroll.queries.index import all_queries
 from hearthroll.session import build_session
 from hearthroll.sinks.publication import publish
+from hearthroll.sources.edited_files import EDITED_TABLES, read_edited_file
 from hearthroll.sources.files import FOLDERS, read_drop_folders
 from hearthroll.sources.tables import TABLE_FIELDS, Tables
+from hearthroll.streaming.inputs import LiveFolders
 
 
 def _merge_state(tables: Tables, output_dir: str, _: ReportConfig) -> None:
@@ -57,6 +61,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--file", type=_explicit_file, action="append", metavar="DROP/FOLDER=PATH")
             command.add_argument("--name", help="name of the output")
 
+    streams = [name for name, query in all_queries().items() if _takes(query, "live")]
+    stream = commands.add_parser("stream", parents=[common], help="Bring a streaming job up to date with its input.")
+    stream.set_defaults(run=_run_stream)
+    stream.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))
+    stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")
+    stream.add_argument("--output", required=True, help="folder of the job's output and checkpoint")
+
     query = commands.add_parser("query", parents=[common], help="Show or publish the result of a ready-made query.")
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -91,6 +102,9 @@ def _config(options: argparse.Namespace) -> ReportConfig:
 def _run_job(options: argparse.Namespace) -> None:
     spark = build_session()
     locations = dict(options.table)
+    for table, path in options.table:
+        if table in EDITED_TABLES and path and path.endswith((".xlsx", ".csv")):
+            locations[table] = read_edited_file(spark, table, path)
     if options.drops:
         locations["export_files"] = read_drop_folders(spark, options.drops)
     overrides = {"explicit_files": dict(options.file), "output_name": options.name}
@@ -98,10 +112,23 @@ def _run_job(options: argparse.Namespace) -> None:
     options.job(Tables(spark, options.input, **locations), options.output, _config(options), **given)
 
 
-def _run_query(options: argparse.Namespace) -> None:
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
+
+
+def _call_query(options: argparse.Namespace, **arguments: object) -> DataFrame:
     query = all_queries()[options.name]
-    settings = {"config": _config(options)} if "config" in inspect.signature(query).parameters else {}
-    result = query(build_session(), options.input, **settings)
+    if _takes(query, "config"):
+        arguments["config"] = _config(options)
+    return query(build_session(), options.input, **arguments)
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    _call_query(options, live=LiveFolders(options.landing, options.output))
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    result = _call_query(options)
     if options.output:
         print(publish(options.output, result=result).path("result"))
     else:

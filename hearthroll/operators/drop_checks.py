@@ -1,7 +1,5 @@
 """Checking drops before a run. Findings name files, headers and row numbers, never client data."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.cells import parse_cell
@@ -11,13 +9,10 @@ from hearthroll.operators.masking import mask_rule_set
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.operators.rules import HAS_BAD_PATTERN
 from hearthroll.schema import ENROLLMENT_FIELDS
-from hearthroll.sinks.publication import Publication
 from hearthroll.sources.drops import Drops
 from hearthroll.sources.files import ESSENTIAL_FOLDERS, FOLDERS, IS_CANDIDATE, by_folder
 from hearthroll.sources.sheets import IS_FILE_ROW, unreadable_files
 
-log = logging.getLogger(__name__)
-
 # The findings that stop a drop, most basic first. All others are warnings.
 PROBLEMS = ("file_count", "unreadable", "missing_columns", "bad_client_id", "bad_pattern")
 
@@ -141,10 +136,3 @@ def drop_status(drops: Drops) -> DataFrame:
 def findings_of(status: DataFrame) -> DataFrame:
     """The findings in `drop_status`, one per row."""
     return status.selectExpr("drop_id", "inline(findings)")
-
-
-def log_findings(publication: Publication) -> None:
-    """Warn once per kind of finding in the published ``findings``, with an example and where to read the rest."""
-    example = "min(concat_ws(' ', 'drop', drop_id, folder, file_name, detail))"
-    for kind in summarize(publication.read("findings"), ["finding"], cases="count(*)", example=example).collect():
-        log.warning("%d x %s, as in: %s. See %s", kind.cases, kind.finding, kind.example, publication.path("findings"))

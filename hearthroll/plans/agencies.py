@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.sql import literal
 from hearthroll.operators.audit import audit_counts
-from hearthroll.operators.drop_checks import drop_status, findings_of, log_findings
+from hearthroll.operators.drop_checks import drop_status, findings_of
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
 from hearthroll.operators.tabs import LINE_ORDER, column_widths, tab_catalog, tab_manifest
+from hearthroll.plans.findings import log_findings
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.parallel import task_count
 from hearthroll.scale.ranking import number_slices, sort_into_slices

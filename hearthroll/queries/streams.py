@@ -1,6 +1,7 @@
-"""The streaming jobs, run over the stored tables in several batches until they have caught up.
+"""The streaming jobs, each run until it has caught up with its input.
 
-Each starts from nothing in a new folder. To follow live inputs and resume, use `hearthroll.streaming` directly.
+Given ``live`` folders, a job reads what has landed since its last run and resumes from its checkpoint. Without
+them it starts from nothing and is fed the stored table in several batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,63 +10,69 @@ from hearthroll.config import ReportConfig
 from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.queries import SNAPSHOT
-from hearthroll.scale.scratch import fresh_folder
 from hearthroll.schema import ENROLLMENT_KEY
 from hearthroll.sources.tables import Tables
-from hearthroll.streaming.alerts import overdue_alerts
-from hearthroll.streaming.inputs import replay
+from hearthroll.streaming.alerts import ALERT_COLUMNS, overdue_alerts
+from hearthroll.streaming.inputs import Feed, LiveFolders
 from hearthroll.streaming.intake import WorkbookIntake
 from hearthroll.streaming.referrals import live_legal_assistance, live_weekly_referrals, referral_notices
 from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts, live_report
 
 
-def stream_enrollment_report(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+def stream_enrollment_report(
+    spark: SparkSession, data_dir: str, live: LiveFolders | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
     """The main report, kept current while export rows arrive in pieces."""
-    tables = Tables(spark, data_dir)
-    lookups = Lookups.of(tables, config)
-    return live_report(replay(tables, "enrollments"), lookups, config, fresh_folder(spark, "report")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    return live_report(feed.stream("enrollments"), Lookups.of(feed.tables, config), config, feed.output_dir).catch_up()
 
 
-def stream_tab_counts(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+def stream_tab_counts(
+    spark: SparkSession, data_dir: str, live: LiveFolders | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
     """Live row and overdue counts per tab, corrected whenever a better row displaces an earlier one."""
-    tables = Tables(spark, data_dir)
-    routes = routing_rule_set(tables.routing_rules)
-    enrollments = replay(tables, "enrollments", LiveTabCounts.COLUMNS)
-    return LiveTabCounts(enrollments, routes, config, fresh_folder(spark, "tab-counts")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    routes = routing_rule_set(feed.tables.routing_rules)
+    return LiveTabCounts(feed.stream("enrollments", LiveTabCounts.COLUMNS), routes, config, feed.output_dir).catch_up()
 
 
-def stream_dated_reports(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+def stream_dated_reports(
+    spark: SparkSession, data_dir: str, live: LiveFolders | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
     """Each date's report rows, kept right as exports land late, twice, in pieces or as corrected retakes."""
-    tables = Tables(spark, data_dir)
-    archive = replay(tables, "enrollment_archive")
-    return LiveDatedReports(archive, Lookups.of(tables, config), config, fresh_folder(spark, "dated")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    lookups = Lookups.of(feed.tables, config)
+    return LiveDatedReports(feed.stream("enrollment_archive"), lookups, config, feed.output_dir).catch_up()
 
 
-def stream_overdue_alerts(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+def stream_overdue_alerts(
+    spark: SparkSession, data_dir: str, live: LiveFolders | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
     """One alert per lapse in contact as exports arrive, instead of a repeat in every weekly report."""
-    archive = replay(Tables(spark, data_dir), "enrollment_archive")
-    return overdue_alerts(archive, config, fresh_folder(spark, "alerts")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    return overdue_alerts(feed.stream("enrollment_archive", ALERT_COLUMNS), config, feed.output_dir).catch_up()
 
 
-def stream_legal_assistance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_legal_assistance(spark: SparkSession, data_dir: str, live: LiveFolders | None = None) -> DataFrame:
     """The lookup of clients with approved legal aid, maintained as referrals arrive."""
-    referrals = replay(Tables(spark, data_dir), "legal_referrals")
-    return live_legal_assistance(referrals, fresh_folder(spark, "legal-assistance")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    return live_legal_assistance(feed.stream("legal_referrals"), feed.output_dir).catch_up()
 
 
-def stream_weekly_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_referrals(spark: SparkSession, data_dir: str, live: LiveFolders | None = None) -> DataFrame:
     """Running weekly demand for legal aid by kind of case, counting late entries and ignoring double ones."""
-    referrals = replay(Tables(spark, data_dir), "legal_referrals")
-    return live_weekly_referrals(referrals, fresh_folder(spark, "weekly-referrals")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    return live_weekly_referrals(feed.stream("legal_referrals"), feed.output_dir).catch_up()
 
 
-def stream_referral_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_referral_matches(spark: SparkSession, data_dir: str, live: LiveFolders | None = None) -> DataFrame:
     """One notice to a program when its client has approved legal aid, whichever record arrives first."""
-    tables = Tables(spark, data_dir)
-    enrollments, referrals = replay(tables, "enrollments", ENROLLMENT_KEY), replay(tables, "legal_referrals")
-    return referral_notices(enrollments, referrals, fresh_folder(spark, "notices")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    enrollments, referrals = feed.stream("enrollments", ENROLLMENT_KEY), feed.stream("legal_referrals")
+    return referral_notices(enrollments, referrals, feed.output_dir).catch_up()
 
 
-def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_intake(spark: SparkSession, data_dir: str, live: LiveFolders | None = None) -> DataFrame:
     """The intake log from decoding each newly landed workbook exactly once."""
-    return WorkbookIntake(replay(Tables(spark, data_dir), "export_files"), fresh_folder(spark, "intake")).catch_up()
+    feed = Feed(Tables(spark, data_dir), live)
+    return WorkbookIntake(feed.stream("export_files"), feed.output_dir).catch_up()

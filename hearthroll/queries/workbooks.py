@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
 from hearthroll.operators import drop_checks
-from hearthroll.operators.drop_checks import log_findings
 from hearthroll.operators.masking import FLAGS, normalize_mask_rules
 from hearthroll.operators.referrals import approved_clients
 from hearthroll.operators.staff import staff_directory
 from hearthroll.plans.agencies import AgencyReports, deliver_workbooks, publish_agency_reports
+from hearthroll.plans.findings import log_findings
 from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.scratch import fresh_folder, materialize
 from hearthroll.schema import TAB_FIELDS, names

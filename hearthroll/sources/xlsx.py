@@ -41,17 +41,19 @@ class _Workbook:
         self._strings = [self._joined_runs(item) for item in shared]
 
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
-        row_no = 0
+        row_no, column_numbers = 0, {}
         for row in self._stream(self._sheet_path, "row"):
             row_no = int(row.get("r", row_no + 1))
             column_no, cells = 0, {}
             for cell in row:
-                address = cell.get("r")
-                column_no = _column_number(address) if address else column_no + 1
-                if not (0 < row_no <= MAX_ROWS and 0 < column_no <= MAX_COLUMNS):
-                    raise ValueError("cell outside the sheet")
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in column_numbers:
+                    column_numbers[letters] = _column_number(letters)
+                column_no = column_numbers[letters] or column_no + 1
                 if text := self._text(cell):
                     cells[column_no] = text
+            if not 0 < row_no <= MAX_ROWS or max(cells, default=0) > MAX_COLUMNS:
+                raise ValueError("cell outside the sheet")
             yield row_no, cells
 
     def _links(self, part: str) -> dict[str, str]:
@@ -113,9 +115,9 @@ class _Workbook:
             return _number_text(value)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -9,6 +9,8 @@ from hearthroll.functions.times import next_midnight
 from hearthroll.schema import ENROLLMENT_KEY
 from hearthroll.streaming.jobs import AppendJob, StreamJob, first_sightings
 
+ALERT_COLUMNS = ("export_date", *ENROLLMENT_KEY, "last_note")
+
 
 def overdue_alerts(archive: DataFrame, config: ReportConfig, output_dir: str) -> StreamJob:
     """One alert per enrollment and last note that any export shows overdue, however many exports repeat it."""

@@ -1,11 +1,12 @@
 """Streams of input rows: from a landing folder, from watched drop folders, or replayed from a stored table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.scale.parallel import task_count
-from hearthroll.scale.scratch import temporary_folder
+from hearthroll.scale.scratch import fresh_folder, temporary_folder
 from hearthroll.sources.files import from_binary_files
 from hearthroll.sources.tables import TABLE_FIELDS, Tables
 from hearthroll.storage import Location
@@ -15,6 +16,33 @@ FILES_PER_BATCH = 1000
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class LiveFolders(NamedTuple):
+    """Where a job that is run again and again finds new input and keeps its output and checkpoint.
+
+    Parquet files land in ``<landing_dir>/<table>``, and agencies' raw files in ``<landing_dir>/drops``.
+    """
+
+    landing_dir: str
+    output_dir: str
+
+
+class Feed:
+    """The input and output of one run of a streaming job: live folders, or else a replay into a new folder."""
+
+    def __init__(self, tables: Tables, live: LiveFolders | None):
+        self.tables = tables
+        self.output_dir = live.output_dir if live else fresh_folder(tables.spark, "stream")
+        self._live = live
+
+    def stream(self, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The arriving rows of an input table."""
+        if not self._live:
+            return replay(self.tables, table, columns)
+        if table == "export_files":
+            return watch_drop_folders(self.tables.spark, f"{self._live.landing_dir}/drops").select(*columns)
+        return watch_table(self.tables.spark, table, f"{self._live.landing_dir}/{table}").select(*columns)
+
+
 def watch_table(spark: SparkSession, table: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of Parquet files as they land in a folder, read with the named input table's declared schema."""
     schema = ", ".join(f"{field.name} {field.type}" for field in TABLE_FIELDS[table])

@@ -7,7 +7,8 @@ import pytest
 
 from hearthroll.cli import main
 from hearthroll.sinks.publication import Publication
-from tests.builders import drop, enrollment, write_tables
+from hearthroll.sinks.tabs import read_tabs
+from tests.builders import ROSTER_HEADERS, drop, enrollment, workbook, write_tables
 
 
 def test_a_query_uses_the_given_date(spark, tmp_path, capsys):
@@ -22,6 +23,36 @@ def test_the_daily_job_can_do_without_a_table(spark, odd_dir, tmp_path):
     assert Publication.of_date(spark, str(tmp_path), date(2030, 1, 11)).notes == {"fallbacks": ["default_masks"]}
 
 
+def test_the_daily_job_reads_hand_edited_files(spark, tmp_path):
+    edited = {
+        "staff_roster.xlsx": workbook(ROSTER_HEADERS, ["kim", "Kim", "Bo"]),
+        "mask_rules.xlsx": workbook(["Program Name", "Connection With SOAR"], ["Ash", "No"]),
+        "routing_rules.csv": b"tab_name,match_type,match_value\nTrees,prefix,Ash\n",
+    }
+    folder = write_tables(tmp_path / "in", enrollments=[enrollment(1, "Ash", assigned_staff="kim")])
+    arguments = ["daily", "--input", folder, "--date", "2030-01-11", "--output", str(tmp_path / "out")]
+    for name, content in edited.items():
+        (tmp_path / name).write_bytes(content)
+        arguments += ["--table", f"{name.partition('.')[0]}={tmp_path / name}"]
+    main(arguments)
+    lines = read_tabs(Publication.of_date(spark, str(tmp_path / "out"), date(2030, 1, 11)).read)
+    shown = lines.select("tab_name", "assigned_staff", "soar_connection")
+    assert sorted(shown.collect()) == [("All", "Kim, Bo", ""), ("Trees", "Kim, Bo", "")]
+
+    (tmp_path / "mask_rules.xlsx").write_bytes(b"a made-up file that is no workbook")
+    with pytest.raises(SystemExit, match="mask_rules.xlsx cannot be decoded"):
+        main(arguments)
+
+
+def test_a_stream_picks_up_landed_drops(spark, odd_dir, tmp_path):
+    folder = tmp_path / "drops" / "3" / "roster"
+    folder.mkdir(parents=True)
+    (folder / "users.xlsx").write_bytes(workbook(ROSTER_HEADERS, ["kim"]))
+    places = ["--input", odd_dir, "--landing", str(tmp_path), "--output", str(tmp_path / "out")]
+    main(["stream", "stream_workbook_intake", *places])
+    assert pq.read_table(tmp_path / "out" / "rows" / "part=cells")["cell_text"].to_pylist() == ["kim"]
+
+
 def test_workbooks_from_explicit_files(spark, tmp_path):
     arguments = ["workbooks", "--input", write_tables(tmp_path / "in"), "--date", "2030-01-11", "--name", "weekly"]
     for file in drop(1):

@@ -10,13 +10,12 @@ import pytest
 from hearthroll import Tables
 from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
+from hearthroll.queries.index import all_queries
 from hearthroll.sinks.publication import published_dates
-from hearthroll.streaming.alerts import overdue_alerts
-from hearthroll.streaming.inputs import replay, watch_drop_folders, watch_table
+from hearthroll.streaming.inputs import LiveFolders, replay, watch_drop_folders, watch_table
 from hearthroll.streaming.intake import WorkbookIntake
 from hearthroll.streaming.jobs import AppendJob
-from hearthroll.streaming.referrals import live_legal_assistance, live_weekly_referrals, referral_notices
-from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts, live_report
+from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts
 from hearthroll.streaming.upserts import UpsertTable
 from tests.builders import CONFIG, archived, arrow_table, enrollment, workbook
 from tests.comparing import assert_same_rows, expected
@@ -58,26 +57,15 @@ def forget_last_commit(output: Path) -> None:
         ("stream_referral_matches", ["enrollments", "legal_referrals"]),
     ],
 )
-def test_shuffled_arrivals_with_a_restart(spark, odd_dir, lookups, routes, tmp_path, name, sources):
-    output = str(tmp_path / "out")
-    make_job = {
-        "stream_enrollment_report": lambda rows: live_report(rows, lookups, CONFIG, output),
-        "stream_tab_counts": lambda rows: LiveTabCounts(rows, routes, CONFIG, output),
-        "stream_dated_reports": lambda rows: LiveDatedReports(rows, lookups, CONFIG, output),
-        "stream_overdue_alerts": lambda rows: overdue_alerts(rows, CONFIG, output),
-        "stream_legal_assistance": lambda rows: live_legal_assistance(rows, output),
-        "stream_weekly_referrals": lambda rows: live_weekly_referrals(rows, output),
-        "stream_referral_matches": lambda rows, referrals: referral_notices(rows, referrals, output),
-    }[name]
-
+def test_shuffled_arrivals_with_a_restart(spark, odd_dir, tmp_path, name, sources):
     def run_half(half):
         for source in sources:
             table = pq.read_table(f"{odd_dir}/{source}.parquet")
             land(tmp_path / source, table.take(random.Random(1).sample(range(len(table)), len(table))[half::2]))
-        return make_job(*(watch_table(spark, source, str(tmp_path / source)) for source in sources)).catch_up()
+        return all_queries()[name](spark, odd_dir, LiveFolders(str(tmp_path), str(tmp_path / "out")))
 
     run_half(0)
-    forget_last_commit(Path(output))
+    forget_last_commit(tmp_path / "out")
     assert_same_rows(run_half(1), expected(odd_dir, name))
 
 
