@@ -1,6 +1,6 @@
 """The main report: one row per client and program, with staff, legal aid, contact and housing indicators."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from hearthroll.operators.masking import EXPORT_FLAGS, FLAGS, apply_masks, mask_
 from hearthroll.operators.referrals import approved_clients, mark_legal_assistance
 from hearthroll.operators.rules import RuleSet
 from hearthroll.operators.staff import resolve_staff, staff_directory
+from hearthroll.scale.joins import with_true_size
 from hearthroll.sources.tables import Tables
 
 
@@ -42,6 +43,10 @@ class Lookups:
         """Prepare the lookups from a run's input tables."""
         return cls.prepare(tables.referrals, tables.roster, tables.mask_rules, config)
 
+    def for_reuse(self) -> "Lookups":
+        """The same lookups for a job with many batches: large ones are computed once and stored."""
+        return replace(self, approved=with_true_size(self.approved), directory=with_true_size(self.directory))
+
 
 def report_day(rows: DataFrame, config: ReportConfig) -> str:
     """The day that the rows are reported on: an archived export's own date, else the configured one."""

@@ -10,6 +10,7 @@ from hearthroll.errors import InputError
 from hearthroll.functions.sql import derive, literal, over
 from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.dedup import survivors
+from hearthroll.scale.scratch import materialized
 from hearthroll.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, names
 from hearthroll.sinks.publication import Publication
 
@@ -55,19 +56,20 @@ def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
         if len(known) < len(merged):
             raise InputError("A merged export was retaken, but the archive no longer holds every merged date")
         log.info("A merged export was retaken; recomputing %d dates", len(known))
-        _merge_and_commit(table, archive, known, merged={})
-    for export in exports:
-        if export not in known:
-            _merge_and_commit(table, archive, [export], table.notes.get("merged", {}))
-    if not table.names:
-        _merge_and_commit(table, archive, [], merged={})
+        _merge_and_commit(table, survivors(rows_of(archive, known)), known, merged={})
+
+    # One pass over the archive prepares all pending exports, so that each merge reads only its own.
+    pending = [export for export in exports if export not in known]
+    with materialized(survivors(rows_of(archive, pending)), "pending", partition_by=["export_date"]) as staged:
+        for export in pending:
+            _merge_and_commit(table, rows_of(staged, [export]), [export], table.notes.get("merged", {}))
+        if not table.names:
+            _merge_and_commit(table, staged, [], merged={})
     return table
 
 
-def _merge_and_commit(
-    table: Publication, archive: DataFrame, exports: Sequence[Export], merged: dict[str, int]
-) -> None:
+def _merge_and_commit(table: Publication, kept: DataFrame, exports: Sequence[Export], merged: dict[str, int]) -> None:
     state = table.read("state") if merged else None
     merged = merged | {export.export_date.isoformat(): export.export_no for export in exports}
     latest_date = max(map(date.fromisoformat, merged), default=None)
-    table.publish({"state": merge_state(state, survivors(rows_of(archive, exports)), latest_date)}, merged=merged)
+    table.publish({"state": merge_state(state, kept, latest_date)}, merged=merged)

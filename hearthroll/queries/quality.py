@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.analytics import duplicates, estimates, quality
 from hearthroll.config import ReportConfig
+from hearthroll.functions.sql import derive
 from hearthroll.queries import SNAPSHOT
-from hearthroll.sinks.publication import publish
+from hearthroll.sinks.publication import Dataset, publish
 from hearthroll.sources.tables import Tables
 
 
@@ -32,11 +33,12 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_enrollments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ReportConfig = SNAPSHOT
 ) -> DataFrame:
-    """Publish the export as ``accepted`` rows and ``rejected`` rows with every reason, and list the rejected."""
+    """Publish the export in two tables, ``verdict=accepted`` and ``verdict=rejected``, and list the rejected rows."""
     checked = quality.with_rejection_reasons(Tables(spark, data_dir).enrollments, config)
-    accepted, rejected = checked.where("size(reasons) = 0").drop("reasons"), checked.where("size(reasons) > 0")
-    published = publish(output_dir, accepted=accepted, rejected=rejected)
-    return published.read("rejected").select("src_row", "client_id", "program_name", "reasons")
+    judged = derive(checked, verdict="IF(size(reasons) = 0, 'accepted', 'rejected')")
+    published = publish(output_dir, enrollments=Dataset(judged, partition_by=["verdict"]))
+    rejected = published.read("enrollments").where("verdict = 'rejected'")
+    return rejected.select("src_row", "client_id", "program_name", "reasons")
 
 
 def note_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def label_components(nodes: DataFrame, links: DataFrame, edges_per_chunk: int =
     """
     edges = materialize(_collapse_locally(_edges(links, "a", "b"), edges_per_chunk), "edges")
     while not _is_forest_of_stars(edges):
-        shortened = _small_star(materialize(_large_star(edges), "edges"))
+        # The more edges a task holds, the more it settles, so tasks are filled up to one chunk.
+        tasks = 1 + edges.count() // edges_per_chunk
+        shortened = _small_star(materialize(_large_star(edges), "edges")).coalesce(tasks)
         edges = materialize(_collapse_locally(shortened, edges_per_chunk), "edges")
 
     rooted = nodes.join(edges, "node", "left").selectExpr("node", "coalesce(parent, node) AS root")

@@ -45,11 +45,11 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
 
 
 @contextmanager
-def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block. For streams, which would pile up tables."""
+def materialized(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed after the block. Nothing may read it later."""
     folder = temporary_folder(frame.sparkSession, label)
     try:
-        yield _store(frame, folder)
+        yield _store(frame, folder, partition_by)
     finally:
         Location(frame.sparkSession, folder).release_temporary_folder()
 

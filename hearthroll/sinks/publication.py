@@ -106,9 +106,9 @@ class Publication:
         self._number, self._datasets, self.notes = number, datasets, dict(notes)
 
 
-def publish(folder: str | None, **datasets: DataFrame) -> Publication:
+def publish(folder: str | None, **datasets: Dataset | DataFrame) -> Publication:
     """Replace a folder's contents by these datasets. Without a folder, a new one in the shared folder is used."""
-    spark = next(iter(datasets.values())).sparkSession
+    spark = next(iter(_as_datasets(datasets).values())).rows.sparkSession
     publication = Publication(spark, folder or fresh_folder(spark, "-".join(datasets)))
     publication.publish(datasets)
     return publication

@@ -3,6 +3,7 @@
 import csv
 import io
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 
@@ -36,63 +37,68 @@ MISSING_TOKENS = frozenset(
 HEADER_ROW = 1
 ROWS_PER_BATCH = 10_000
 
-DECODED = pa.schema(
-    {
-        "sheet_row": pa.int32(),
-        "cells": pa.list_(pa.string()),
-        "headers": pa.list_(pa.string()),
-        "error": pa.string(),
-        "data_rows": pa.int64(),
-        "cell_count": pa.int64(),
-    }
+_ROW_COLUMNS = pa.schema({"sheet_row": pa.int32(), "cells": pa.list_(pa.string())})
+_FILE_COLUMNS = pa.schema(
+    {"headers": pa.list_(pa.string()), "error": pa.string(), "data_rows": pa.int64(), "cell_count": pa.int64()}
 )
+DECODED = pa.schema([*_FILE_COLUMNS, *_ROW_COLUMNS])
 
-Sheet = tuple[list[str], dict[int, list[str | None]]]
+Rows = Iterator[tuple[int, list[str | None]]]
 
 
 def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``file_bytes`` by the `DECODED` columns, giving one row per file and one per data row."""
     for batch in batches:
-        origins = batch.drop_columns(["file_bytes"])
-        for index, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"], strict=True)):
-            rows, summary = _decode_file(name.as_py(), content.as_py())
-            numbers = list(rows)
-            for start in range(0, len(numbers), ROWS_PER_BATCH):
-                chunk = numbers[start : start + ROWS_PER_BATCH]
-                columns = {"sheet_row": chunk, "cells": [rows[number] for number in chunk]}
-                for column, value in summary.items():
-                    columns[column] = pa.repeat(pa.scalar(value, DECODED.field(column).type), len(chunk))
-                decoded = pa.RecordBatch.from_pydict(columns, DECODED)
-                origin = origins.take(pa.repeat(index, len(chunk)))
-                yield pa.RecordBatch.from_arrays(origin.columns + decoded.columns, origin.column_names + DECODED.names)
-
-
-def _decode_file(name: str, content: bytes) -> tuple[dict[int, list], dict[str, object]]:
+        for index in range(len(batch)):
+            origin = batch.slice(index, 1)
+            facts, chunks = _decode_file(origin["file_name"][0].as_py(), origin["file_bytes"][0].as_py())
+            file = _side_by_side(origin.drop_columns("file_bytes"), pa.RecordBatch.from_pylist([facts], _FILE_COLUMNS))
+            for chunk in chunks:
+                yield _side_by_side(file.take(pa.repeat(0, len(chunk))), chunk)
+
+
+def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(left.columns + right.columns, left.column_names + right.column_names)
+
+
+def _decode_file(name: str, content: bytes) -> tuple[dict[str, object], list[pa.RecordBatch]]:
     """A file is read to its end before any row is given out, so one that breaks halfway gives none."""
     try:
         headers, rows = _read_csv(content) if name.endswith(".csv") else _read_workbook(content)
+        chunks = _compact(rows)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged files fail in countless ways. Only the kind is kept, since a message could quote a cell.
-        return {HEADER_ROW: []}, {"headers": [], "error": type(error).__name__, "data_rows": None, "cell_count": None}
-    cell_count = sum(len(cells) - cells.count(None) for cells in rows.values())
-    summary = {"headers": headers, "error": None, "data_rows": len(rows), "cell_count": cell_count}
-    return {HEADER_ROW: [], **rows}, summary
+        return {"headers": [], "error": type(error).__name__}, _compact(iter(()))
+    values = [chunk["cells"].flatten() for chunk in chunks]
+    cell_count = sum(len(cells) - cells.null_count for cells in values)
+    return {"headers": headers, "data_rows": sum(map(len, chunks)) - 1, "cell_count": cell_count}, chunks
+
+
+def _compact(data_rows: Rows) -> list[pa.RecordBatch]:
+    """The file's own row and its data rows in Arrow form, which takes a fraction of the memory."""
+    rows, chunks = chain([(HEADER_ROW, [])], data_rows), []
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        chunks.append(pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW_COLUMNS))
+    return chunks
+
 
+def _read_workbook(content: bytes) -> tuple[list[str], Rows]:
+    def in_order(cells: dict[int, str]) -> Iterator[str | None]:
+        return map(cells.get, range(1, max(cells, default=0) + 1))
 
-def _read_workbook(content: bytes) -> Sheet:
-    headers, rows = [], {}
-    for row_no, cells in read_first_sheet(content):
-        texts = [cells.get(column_no) for column_no in range(1, max(cells, default=0) + 1)]
-        if row_no == HEADER_ROW:
-            headers = [(text or "").strip(WHITE_SPACE) for text in texts]
-        elif not MISSING_TOKENS.issuperset(cells.values()):
-            rows[row_no] = [None if text in MISSING_TOKENS else text for text in texts]
-    return headers, rows
+    sheet = read_first_sheet(content)
+    top = dict(islice(sheet, 1))
+    headers = [(text or "").strip(WHITE_SPACE) for text in in_order(top.pop(HEADER_ROW, {}))]
+    return headers, (
+        (row_no, [None if text in MISSING_TOKENS else text for text in in_order(cells)])
+        for row_no, cells in chain(top.items(), sheet)
+        if not MISSING_TOKENS.issuperset(cells.values())
+    )
 
 
-def _read_csv(content: bytes) -> Sheet:
+def _read_csv(content: bytes) -> tuple[list[str], Rows]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     records = filter(None, csv.reader(io.StringIO(content.decode("utf-8"), newline="")))
-    return next(records, []), dict(enumerate(records, HEADER_ROW + 1))
+    return next(records, []), enumerate(records, HEADER_ROW + 1)

@@ -43,7 +43,7 @@ class _Workbook:
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         row_no, column_numbers = 0, {}
         for row in self._stream(self._sheet_path, "row"):
-            row_no = int(row.get("r", row_no + 1))
+            previous, row_no = row_no, int(row.get("r", row_no + 1))
             column_no, cells = 0, {}
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")
@@ -52,8 +52,8 @@ class _Workbook:
                 column_no = column_numbers[letters] or column_no + 1
                 if text := self._text(cell):
                     cells[column_no] = text
-            if not 0 < row_no <= MAX_ROWS or max(cells, default=0) > MAX_COLUMNS:
-                raise ValueError("cell outside the sheet")
+            if not previous < row_no <= MAX_ROWS or max(cells, default=0) > MAX_COLUMNS:
+                raise ValueError("row out of order or cell outside the sheet")
             yield row_no, cells
 
     def _links(self, part: str) -> dict[str, str]:

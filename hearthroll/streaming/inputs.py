@@ -72,7 +72,10 @@ def replay(tables: Tables, table: str, columns: Sequence[str] = ("*",), batches:
 def _write_pieces(rows: DataFrame, folder: str, pieces: int) -> int:
     """Write files that the file source will take in order of ``received_at``, if rows have it, and count them."""
     is_timed = "received_at" in rows.columns
-    (rows.repartitionByRange(pieces, "received_at") if is_timed else rows.repartition(pieces)).write.parquet(folder)
+    if is_timed:
+        rows.repartitionByRange(pieces, "received_at").write.parquet(folder)
+    else:
+        rows.write.option("maxRecordsPerFile", 1 + rows.count() // pieces).parquet(folder)
     files = [name for name in Location(rows.sparkSession, folder).children() if name.startswith("part-")]
     if is_timed:
         for position, name in enumerate(files, 1):

@@ -21,6 +21,7 @@ from hearthroll.streaming.upserts import UpsertTable
 
 def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig, output_dir: str) -> StreamJob:
     """The main report as a stored table. The state is each enrollment's best row so far; a better one replaces it."""
+    lookups = lookups.for_reuse()
     rows = normalize_reviews(enrollments)
     details = ", ".join(column for column in rows.columns if column not in ENROLLMENT_KEY)
     best = summarize(rows, ENROLLMENT_KEY, kept=f"min_by(struct({details}), {PRECEDENCE})")
@@ -92,7 +93,7 @@ class LiveDatedReports(StreamJob):
 
     def __init__(self, archive: DataFrame, lookups: Lookups, config: ReportConfig, output_dir: str):
         super().__init__(archive, output_dir)
-        self._lookups = lookups
+        self._lookups = lookups.for_reuse()
         self._config = config
 
     def _writer(self) -> DataStreamWriter:

@@ -112,6 +112,7 @@ def workbook(*sheet_rows: Sequence, shared: Sequence[str] = (), from_1904: bool
     data = "".join(
         f'<row r="{n}">{"".join(cell(f"{chr(65 + i)}{n}", value) for i, value in enumerate(values))}</row>'
         for n, values in enumerate(sheet_rows, 1)
+        if values
     )
     sheet = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
     formats = "".join(f'<numFmt numFmtId="{n}" formatCode="{code}"/>' for n, code in enumerate(_NUMBER_FORMATS, 164))

@@ -177,5 +177,6 @@ def _odd_files(chance: random.Random) -> list[dict]:
         {"masks/rules.xlsx": workbook(["Program Name", "Match Type"], ["Ash (", "contains"])},
         {"routes/rules.csv": bad_routes},
         {"enrollments/export.xlsx": None, "referrals/legal.xlsx": None, "other/notes.txt": b"nothing yet"},
+        {"referrals/legal.xlsx": workbook([], REFERRAL_HEADERS, [1, "Approved"])},
     ]
     return [file for drop_id, files in enumerate(changes, 1) for file in drop(drop_id, files)]

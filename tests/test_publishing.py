@@ -97,9 +97,10 @@ def test_tabs_leave_out_columns_that_the_export_lacks(spark, odd_dir, tmp_path):
 def test_quarantine_puts_every_row_in_exactly_one_output(spark, odd_dir, data_dir, tmp_path):
     quarantine_enrollments(spark, data_dir, str(tmp_path))
     quarantine_enrollments(spark, odd_dir, str(tmp_path))
-    published = Publication(spark, str(tmp_path))
-    both = published.read("accepted").unionByName(published.read("rejected").drop("reasons"))
-    assert_same_rows(both, Tables(spark, odd_dir).enrollments)
+    folder = Publication(spark, str(tmp_path)).path("enrollments")
+    accepted, rejected = (spark.read.parquet(f"{folder}/verdict={verdict}") for verdict in ("accepted", "rejected"))
+    assert_same_rows(accepted.unionByName(rejected).drop("reasons"), Tables(spark, odd_dir).enrollments)
+    assert rejected.count() == len(expected(odd_dir, "quarantine_enrollments"))
 
 
 @pytest.fixture
