@@ -56,11 +56,12 @@ def with_site_tabs(rows: DataFrame, routes: RuleSet, column: str = "site_tabs")
     """Add the sorted list of site tabs where any include, no exclude and every require matches the row."""
     if routes.inline is not None:
         return derive(rows, **{column: labels_where(_tab_conditions(routes.inline))})
-    speaks = f"{meets_attached(rows)} != (rule.effect = 'require')"
-    speaking = derive(routes.attach(rows), rules=f"filter(rules, rule -> {speaks})")
+    # Includes and excludes take effect when a row passes their test, requires when it fails.
+    takes_effect = f"{meets_attached(rows)} != (rule.effect = 'require')"
+    in_effect = derive(routes.attach(rows), rules=f"filter(rules, rule -> {takes_effect})")
     included = "filter(rules, rule -> rule.effect = 'include').tab_name"
     blocked = "filter(rules, rule -> rule.effect != 'include').tab_name"
-    return derive(speaking, **{column: f"sort_array(array_except({included}, {blocked}))"}).drop("rules")
+    return derive(in_effect, **{column: f"sort_array(array_except({included}, {blocked}))"}).drop("rules")
 
 
 def _tab_conditions(rules: list[Row]) -> dict[str, str]:

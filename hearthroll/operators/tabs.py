@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.errors import InputError
 from hearthroll.functions.cells import shown_length
-from hearthroll.functions.sql import derive, literal, literals, summarize
+from hearthroll.functions.sql import all_of, derive, labels_where, literal, literals, summarize
 from hearthroll.functions.text import is_blank
 from hearthroll.operators.rules import RuleSet
 from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, NOT_IN_REDUCED, REPORT_FIELDS, TAB_FIELDS, names, scope_of
@@ -31,38 +31,49 @@ def tab_catalog(
     """Every tab of a report: the standard ones, then those that only the rules name, so no routed row is lost.
 
     One row per tab, with ``tab_name``, ``tab_order``, ``layout``, its gapless position ``sheet_no``, and the
-    ``columns`` that it shows with their ``headers``. Optional columns listed in ``absent`` are left out. For rules
-    per drop, ``drops`` holds each ``drop_id`` with its own ``absent`` list, and each gets its own catalog.
+    optional columns that are ``absent`` from the export. For rules per drop, ``drops`` holds each ``drop_id`` with
+    its own ``absent`` list, and each gets its own catalog.
     """
     standard = sorted(report_tabs.take(MAX_STANDARD_TABS + 1), key=lambda tab: (tab.tab_order, tab.tab_name))
     if len(standard) > MAX_STANDARD_TABS:
         raise InputError(f"A report can have at most {MAX_STANDARD_TABS} standard tabs")
 
-    reports = drops if drops is not None else report_tabs.sparkSession.sql(f"SELECT {literal(absent)} AS absent")
+    only_report = f"SELECT CAST({literal(absent)} AS array<string>) AS absent"
+    reports = report_tabs.sparkSession.sql(only_report) if drops is None else drops
     last_order = max((tab.tab_order for tab in standard), default=0)
     named = f"filter(rules.tab_name, name -> NOT {is_blank('name')})"
     extra_names = f"sort_array(array_except({named}, {literal(tab.tab_name for tab in standard)}))"
     extra_tab = f"struct(name AS tab_name, {last_order} + i + 1 AS tab_order, 'full' AS layout)"
     tabs = f"concat({literal(tab.asDict() for tab in standard)}, transform({extra_names}, (name, i) -> {extra_tab}))"
-    present = f"array_except({literal(names(REPORT_FIELDS))}, absent)"
-    columns = f"""CASE tab.layout
-        WHEN 'location' THEN array_insert({present}, {LOCATION_INDEX + 1}, '{LOCATION_FIELD.name}')
-        WHEN 'reduced' THEN array_except({present}, {literal(NOT_IN_REDUCED)})
-        ELSE {present}
-    END"""
     listed = routes.attach(reports).selectExpr(*scope_of(reports), "absent", f"posexplode({tabs}) AS (position, tab)")
-    catalog = listed.selectExpr(*scope_of(reports), "tab.*", "position + 1 AS sheet_no", f"{columns} AS columns")
-    return derive(catalog, headers=f"transform(columns, name -> {_HEADERS}[name])")
+    return listed.selectExpr(*scope_of(reports), "tab.*", "position + 1 AS sheet_no", "absent")
+
+
+def is_shown(column: str) -> str:
+    """Whether a tab shows the column, for rows that carry the tab's ``layout`` and ``absent``."""
+    if column == LOCATION_FIELD.name:
+        return "(layout = 'location')"
+    in_layout = ["layout != 'reduced'"] if column in NOT_IN_REDUCED else []
+    return all_of([*in_layout, f"NOT array_contains(absent, {literal(column)})"])
+
+
+def with_shown_columns(catalog: DataFrame) -> DataFrame:
+    """The catalog with the ``columns`` that each tab shows, in order, and their ``headers``."""
+    shown = labels_where({column: is_shown(column) for column in names(REPORT_FIELDS)})
+    with_location = f"array_insert(columns, {LOCATION_INDEX + 1}, {literal(LOCATION_FIELD.name)})"
+    columns = f"IF({is_shown(LOCATION_FIELD.name)}, {with_location}, columns)"
+    laid_out = derive(derive(catalog, columns=shown), columns=columns)
+    return derive(laid_out, headers=f"transform(columns, name -> {_HEADERS}[name])").drop("absent")
 
 
 def tab_manifest(catalog: DataFrame, lines: DataFrame, weight: str = "1L") -> DataFrame:
-    """The catalog with each tab's ``row_count`` and ``column_count``, empty tabs included.
+    """The catalog with each tab's columns, ``row_count`` and ``column_count``, empty tabs included.
 
     Each line stands for ``weight`` rows.
     """
     keys = [*scope_of(catalog), "tab_name"]
     counted = catalog.join(summarize(lines, keys, row_count=f"sum({weight})"), keys, "left")
-    return derive(counted, row_count="coalesce(row_count, 0)", column_count="size(columns)")
+    return derive(with_shown_columns(counted), row_count="coalesce(row_count, 0)", column_count="size(columns)")
 
 
 def column_widths(catalog: DataFrame, lines: DataFrame) -> DataFrame:
@@ -74,4 +85,5 @@ def column_widths(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     width = f"least(greatest({longest}, {floor}) + {WIDTH_PADDING}, {MAX_WIDTH})"
     measured = catalog.join(summarize(lines, keys, lengths=f"map({lengths})"), keys, "left")
     entry = f"named_struct('header', header, 'longest', {longest}, 'width', {width})"
-    return derive(measured, widths=f"zip_with(columns, headers, (name, header) -> {entry})").drop("lengths")
+    widths = f"zip_with(columns, headers, (name, header) -> {entry})"
+    return derive(with_shown_columns(measured), widths=widths).drop("lengths")

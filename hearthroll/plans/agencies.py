@@ -1,7 +1,8 @@
 """The whole job from raw files, for every agency's drop at once.
 
-There is no loop over drops: ``drop_id`` is part of every key, so thousands of small reports are one Spark job, and
-a large drop is spread over tasks like any other data. Only reading or writing one file takes a single task.
+There is no loop over drops: ``drop_id`` is part of every key, so thousands of small reports are one Spark job. A
+large drop is deduplicated, sorted and numbered by many tasks. Its rows meet only where a file is read or written or
+its rules are joined, and the sheet that they came from bounds them to about a million.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,14 @@ from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
-from hearthroll.operators.tabs import LINE_ORDER, column_widths, tab_catalog, tab_manifest
+from hearthroll.operators.tabs import (
+    LINE_ORDER,
+    column_widths,
+    is_shown,
+    tab_catalog,
+    tab_manifest,
+    with_shown_columns,
+)
 from hearthroll.plans.findings import log_findings
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.parallel import task_count
@@ -69,10 +77,10 @@ class AgencyReports:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """One row per drop, tab and survivor, in order and with its tab's columns; computed once and stored."""
+        """One row per drop, tab and survivor, in order and with its tab's layout; computed once and stored."""
         routed = with_site_tabs(self.report, self.routes)
         carried = routed.selectExpr("drop_id", "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
-        placed = lookup_join(fan_out(carried), self.catalog.drop("headers"), ["drop_id", "tab_name"], ENROLLMENT_KEY)
+        placed = lookup_join(fan_out(carried), self.catalog, ["drop_id", "tab_name"], ENROLLMENT_KEY)
         return sort_into_slices(placed, _TAB_KEYS, LINE_ORDER, task_count(self._tables.spark))
 
     def numbered(self) -> DataFrame:
@@ -97,15 +105,16 @@ def publish_agency_reports(
 
     ``explicit_files`` maps a drop id and folder to a file that is read instead of what the folder holds.
 
-    ``tabs`` has one folder per drop, holding its tabs in order as JSON lines: drops differ in the columns that
+    ``tabs`` has one file per drop, holding its tabs in order as JSON lines: drops differ in the columns that
     they have, and a record simply leaves out what its tab does not show. ``manifest``, ``audit``,
     ``uncovered_programs`` and ``unrouted_programs`` have rows per drop. Drops that cannot run are recorded in
     ``status`` and ``findings``, and stop nothing.
     """
     reports = AgencyReports(tables, config, explicit_files)
-    shown = (f"IF(array_contains(columns, '{name}'), {name}, NULL) AS {name}" for name in names(TAB_FIELDS))
+    shown = (f"IF({is_shown(name)}, {name}, NULL) AS {name}" for name in names(TAB_FIELDS))
     tabs = reports.numbered().selectExpr("drop_id", "tab_name", "tab_order", "row_no", *shown)
-    ordered = tabs.sortWithinPartitions("drop_id", "tab_order", "row_no")
+    by_drop = tabs.repartition(task_count(tables.spark), "drop_id")
+    ordered = by_drop.sortWithinPartitions("drop_id", "tab_order", "row_no")
     survivors = reports.lines.where(f"tab_name = {literal(ALL_TAB)}")
     datasets = {
         "tabs": Dataset(ordered, partition_by=["drop_id"], format="json", options={"ignoreNullFields": "true"}),
@@ -138,7 +147,7 @@ def deliver_workbooks(
     file_name = f"{output_name}_{config.report_date.isoformat()}.xlsx"
     sheets = column_widths(reports.catalog, reports.lines)
     written = write_workbooks(reports.numbered(), sheets, output_dir, file_name, config)
-    described = reports.catalog.select(*_TAB_KEYS, "tab_name", "headers").join(written, _TAB_KEYS)
+    described = with_shown_columns(reports.catalog).select(*_TAB_KEYS, "tab_name", "headers").join(written, _TAB_KEYS)
     record = Publication.of_date(tables.spark, f"{output_dir}/log", config.report_date)
     record.publish({"sheets": described, "findings": reports.findings})
     log_findings(record)

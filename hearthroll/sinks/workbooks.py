@@ -13,6 +13,7 @@ from hearthroll.config import ReportConfig
 from hearthroll.functions.cells import shown_text
 from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import derive, literal, union_all
+from hearthroll.operators.tabs import is_shown
 from hearthroll.scale.parallel import task_count
 from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, REPORT_FIELDS, Field
 from hearthroll.sinks import xlsx_package
@@ -52,7 +53,7 @@ def _sheet_heads(measured: DataFrame) -> DataFrame:
 
 def _sheet_rows(lines: DataFrame, config: ReportConfig) -> DataFrame:
     def if_shown(field: Field) -> str:
-        return f"IF(array_contains(columns, '{field.name}'), coalesce({_cell(field, config)}, '/>'), '')"
+        return f"IF({is_shown(field.name)}, coalesce({_cell(field, config)}, '/>'), '')"
 
     report_cells = f"array_remove(array({', '.join(map(if_shown, REPORT_FIELDS))}), '')"
     cells = f"array_insert({report_cells}, {LOCATION_INDEX + 1}, {if_shown(LOCATION_FIELD)})"
