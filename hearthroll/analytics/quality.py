@@ -33,25 +33,34 @@ def column_profile(enrollments: DataFrame) -> DataFrame:
 
     Values are counted first, which spreads a large program over its values and strips each text only once.
     """
-
-    def as_text(field: Field) -> str:
-        without_negative_zero = f"IF({field.name} = 0, 0, {field.name})"
-        return f"CAST({without_negative_zero if field.type == 'double' else field.name} AS STRING)"
-
-    texts = {field.name: as_text(field) for field in ENROLLMENT_FIELDS if field.name != "program_name"}
-    cells = derive(enrollments, **texts).unpivot("program_name", list(texts), "column_name", "value")
-    values = summarize(cells, ["program_name", "column_name", "value"], times="count(*)")
+    fields = [field for field in ENROLLMENT_FIELDS if field.name != "program_name"]
+    stacked = ", ".join(f"{number}, {_as_text_or_number(field)}" for number, field in enumerate(fields))
+    cells = enrollments.selectExpr("program_name", f"stack({len(fields)}, {stacked}) AS (number, value, whole, real)")
+    counted = summarize(cells, cells.columns, times="count(*)")
+    values = derive(
+        counted,
+        column_name=f"{literal(field.name for field in fields)}[number]",
+        is_null="value IS NULL AND whole IS NULL AND real IS NULL",
+        stripped=strip("value"),
+    )
     return summarize(
-        derive(values, stripped=strip("value")),
+        values,
         ["program_name", "column_name"],
         row_count="sum(times)",
-        null_count="sum(IF(value IS NULL, times, 0))",
+        null_count="sum(IF(is_null, times, 0))",
         blank_count="sum(IF(stripped = '', times, 0))",
         padded_count="sum(IF(stripped NOT IN ('', value), times, 0))",
-        distinct_count="count(value)",
+        distinct_count="count_if(NOT is_null)",
     )
 
 
+def _as_text_or_number(field: Field) -> str:
+    """The field as a text, a whole number and a double, of which two are null. That avoids formatting numbers."""
+    text = field.name if field.type == "string" else "string(NULL)"
+    whole = {"int": field.name, "bigint": field.name, "date": f"unix_date({field.name})"}.get(field.type, "NULL")
+    return f"{text}, bigint({whole}), double({field.name if field.type == 'double' else 'NULL'})"
+
+
 def note_formats(enrollments: DataFrame) -> DataFrame:
     """How case note times are written: the rows of each ``shape``, and how many of them can be read.
 

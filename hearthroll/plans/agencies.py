@@ -30,7 +30,7 @@ from hearthroll.plans.findings import log_findings
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.parallel import task_count
 from hearthroll.scale.ranking import number_slices, sort_into_slices
-from hearthroll.scale.scratch import materialize
+from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ALL_TAB, ENROLLMENT_KEY, TAB_FIELDS, names
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.workbooks import write_workbooks
@@ -94,6 +94,7 @@ class AgencyReports:
         return self._runnable.select("drop_id", "enrollment_columns").join(counts, "drop_id", "left").fillna(0)
 
 
+@scratch_scope()
 def publish_agency_reports(
     tables: Tables,
     output_dir: str,
@@ -131,6 +132,7 @@ def publish_agency_reports(
     return publication
 
 
+@scratch_scope()
 def deliver_workbooks(
     tables: Tables,
     output_dir: str,

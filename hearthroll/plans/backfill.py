@@ -1,6 +1,7 @@
 """Rebuilding the dated report for every archived export."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import summarize
-from hearthroll.operators.archive import rows_of, standing_exports
+from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.referrals import RECEIVED
 from hearthroll.plans.daily import SiteReport
+from hearthroll.scale.scratch import scratch_scope
 from hearthroll.sinks.publication import publish_dates, published_dates, read_dates
 from hearthroll.sinks.tabs import read_tabs
 from hearthroll.sources.tables import Tables
@@ -40,16 +42,18 @@ def backfill(tables: Tables, output_dir: str, config: ReportConfig, dates_per_pa
         if finished.get(export.export_date) is None or finished[export.export_date] < export.export_no
     ]
     for start in range(0, len(pending), dates_per_pass):
-        exports = pending[start : start + dates_per_pass]
-        notes = {export.export_date: {"export_no": export.export_no} for export in exports}
-        absent = tables.absent_columns("enrollment_archive")
-        report = SiteReport(rows_of(tables.archive, exports), tables, config, absent)
-        manifest = report.manifest(list(notes))
-        publish_dates(tables.spark, output_dir, {**report.tab_datasets(), "manifest": manifest}, notes)
-        log.info("Published the exports from %s to %s", min(notes), max(notes))
+        _publish_exports(tables, pending[start : start + dates_per_pass], output_dir, config)
     return [export.export_date for export in pending]
 
 
+@scratch_scope()
+def _publish_exports(tables: Tables, exports: Sequence[Export], output_dir: str, config: ReportConfig) -> None:
+    notes = {export.export_date: {"export_no": export.export_no} for export in exports}
+    report = SiteReport(rows_of(tables.archive, exports), tables, config, tables.absent_columns("enrollment_archive"))
+    publish_dates(tables.spark, output_dir, {**report.tab_datasets(), "manifest": report.manifest(list(notes))}, notes)
+    log.info("Published the exports from %s to %s", min(notes), max(notes))
+
+
 def published_totals(spark: SparkSession, output_dir: str, config: ReportConfig) -> DataFrame:
     """Control totals counted from the published files: one row per date and tab, empty tabs included."""
     publications = published_dates(spark, output_dir)

@@ -15,6 +15,7 @@ from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import IS_UNROUTED, fan_out, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
 from hearthroll.scale.ranking import number_slices, sort_into_slices
+from hearthroll.scale.scratch import scratch_scope
 from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
 from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset
 from hearthroll.sinks.publication import Dataset, Publication
@@ -98,6 +99,7 @@ class SiteReport:
         return [name for name, is_used in used.items() if is_used]
 
 
+@scratch_scope()
 def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig) -> Publication:
     """Run the daily job and publish it under ``<output_dir>/report_date=<date>``, replacing that date whole.
 
@@ -121,6 +123,7 @@ def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig)
     return publication
 
 
+@scratch_scope()
 def publish_csv_tabs(
     tables: Tables, output_dir: str, config: ReportConfig, rows_per_page: int = ROWS_PER_PAGE
 ) -> Publication:

@@ -10,7 +10,7 @@ from hearthroll.errors import InputError
 from hearthroll.functions.sql import derive, literal, over
 from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.dedup import survivors
-from hearthroll.scale.scratch import materialized
+from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, names
 from hearthroll.sinks.publication import Publication
 
@@ -40,6 +40,7 @@ def merge_state(state: DataFrame | None, new_survivors: DataFrame, latest_date:
     return merged.where("is_newest").drop("is_newest")
 
 
+@scratch_scope()
 def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
     """Merge the archive's unmerged exports into the published ``state``, one at a time in order of arrival.
 
@@ -60,11 +61,11 @@ def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
 
     # One pass over the archive prepares all pending exports, so that each merge reads only its own.
     pending = [export for export in exports if export not in known]
-    with materialized(survivors(rows_of(archive, pending)), "pending", partition_by=["export_date"]) as staged:
-        for export in pending:
-            _merge_and_commit(table, rows_of(staged, [export]), [export], table.notes.get("merged", {}))
-        if not table.names:
-            _merge_and_commit(table, staged, [], merged={})
+    staged = materialize(survivors(rows_of(archive, pending)), "pending", partition_by=["export_date"])
+    for export in pending:
+        _merge_and_commit(table, rows_of(staged, [export]), [export], table.notes.get("merged", {}))
+    if not table.names:
+        _merge_and_commit(table, staged, [], merged={})
     return table
 
 

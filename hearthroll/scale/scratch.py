@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.scale.parallel import is_single_machine
 from hearthroll.storage import Location
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may do without one."""
@@ -29,31 +32,37 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder that lasts as long as the application."""
+    """A new folder in the shared folder. It lasts until the enclosing `scratch_scope` or the application ends."""
     folder = fresh_folder(spark, label)
-    Location(spark, folder).create_temporary_folder()
+    location = Location(spark, folder)
+    location.create_temporary_folder()
+    _made_in_scope.get([]).append(location)
     return folder
 
 
-def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the frame once into a shared table and read that back.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders made in this block, or decorated function, when it ends.
 
-    Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns, and gives
-    the planner its true size.
+    It suits work that publishes its result: no DataFrame that outlives the block may read those folders.
     """
-    return _store(frame, temporary_folder(frame.sparkSession, label), partition_by)
-
-
-@contextmanager
-def materialized(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block. Nothing may read it later."""
-    folder = temporary_folder(frame.sparkSession, label)
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
     try:
-        yield _store(frame, folder, partition_by)
+        yield
     finally:
-        Location(frame.sparkSession, folder).release_temporary_folder()
+        _made_in_scope.reset(token)
+        for location in made:
+            location.release_temporary_folder()
+
 
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the frame once into a temporary shared table and read that back.
 
-def _store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    frame.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
-    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns, and gives
+    the planner its true size.
+    """
+    spark = frame.sparkSession
+    path = f"{temporary_folder(spark, label)}/rows"
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthroll.scale.parallel import task_count
-from hearthroll.scale.scratch import materialized
+from hearthroll.scale.scratch import scratch_scope
 from hearthroll.streaming.upserts import UpsertTable
 
 # State never expires, so it belongs on disk rather than on the heap, unless the session has chosen a provider.
@@ -87,10 +87,7 @@ class AppendJob(StreamJob):
 
 
 class UpsertJob(StreamJob):
-    """Stores the groups of a streaming aggregation as they change, after passing each batch through ``finish``.
-
-    If that ``reads_twice``, as a salted join does, the batch is stored first so that the aggregation runs once.
-    """
+    """Stores the groups of a streaming aggregation as they change, after passing each batch through ``finish``."""
 
     def __init__(
         self,
@@ -98,23 +95,21 @@ class UpsertJob(StreamJob):
         key: Sequence[str],
         output_dir: str,
         finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-        reads_twice: bool = False,
     ):
         super().__init__(aggregation, output_dir)
         self._key = key
         self._finish = finish
-        self._reads_twice = reads_twice
 
     def _writer(self) -> DataStreamWriter:
         table = UpsertTable(self.spark, self.output_dir, self._key)
 
+        @scratch_scope()
         def store(changed: DataFrame, batch_id: int) -> None:
             if table.has_batch(batch_id):
                 # The aggregation's state advances only if its batch is run.
                 changed.write.format("noop").mode("append").save()
-                return
-            with materialized(changed, "changed") if self._reads_twice else nullcontext(changed) as rows:
-                table.upsert(self._finish(rows), batch_id)
+            else:
+                table.upsert(self._finish(changed), batch_id)
 
         return self.stream.writeStream.outputMode("update").foreachBatch(store)
 

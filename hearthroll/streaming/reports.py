@@ -12,7 +12,7 @@ from hearthroll.operators.report import Lookups, build_report, enrich, normalize
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
 from hearthroll.scale.joins import fits_broadcast, null_safe_join
-from hearthroll.scale.scratch import materialized
+from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
 from hearthroll.streaming.jobs import StreamJob, UpsertJob
@@ -27,9 +27,12 @@ def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig,
     best = summarize(rows, ENROLLMENT_KEY, kept=f"min_by(struct({details}), {PRECEDENCE})")
 
     def as_report(changed: DataFrame) -> DataFrame:
+        if not fits_broadcast(lookups.directory):
+            # A salted join reads its facts twice, and the aggregation should run only once per batch.
+            changed = materialize(changed, "changed")
         return enrich(changed.select(*ENROLLMENT_KEY, "kept.*"), lookups, config).selectExpr(*names(REPORT_FIELDS))
 
-    return UpsertJob(best, ENROLLMENT_KEY, output_dir, as_report, reads_twice=not fits_broadcast(lookups.directory))
+    return UpsertJob(best, ENROLLMENT_KEY, output_dir, as_report)
 
 
 class LiveTabCounts(StreamJob):
@@ -57,6 +60,7 @@ class LiveTabCounts(StreamJob):
             return self.spark.createDataFrame([], "tab_name string, survivors bigint, overdue bigint")
         return publication.read("counts")
 
+    @scratch_scope()
     def _store(self, table: UpsertTable, batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
@@ -67,10 +71,10 @@ class LiveTabCounts(StreamJob):
             return
 
         contests = null_safe_join(winners, table.read().withColumnRenamed("entry", "displaced"), ENROLLMENT_KEY, "left")
-        with materialized(contests.where("coalesce(entry.precedence < displaced.precedence, true)"), "wins") as wins:
-            changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
-            counts = self._total(changes.unionByName(table.publication.read("counts")))
-            table.upsert(wins.drop("displaced"), batch_id, counts=counts)
+        wins = materialize(contests.where("displaced IS NULL OR entry.precedence < displaced.precedence"), "wins")
+        changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
+        counts = self._total(changes.unionByName(table.publication.read("counts")))
+        table.upsert(wins.drop("displaced"), batch_id, counts=counts)
 
     def _counts(self, rows: DataFrame, entry: str, sign: int) -> DataFrame:
         entries = rows.where(f"{entry} IS NOT NULL").select("program_name", f"{entry}.*")

@@ -11,7 +11,7 @@ from hearthroll.queries.index import all_queries
 from hearthroll.scale.components import label_components
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.ranking import number_slices, sort_into_slices
-from hearthroll.scale.scratch import materialize, materialized, shared_folder
+from hearthroll.scale.scratch import materialize, scratch_scope, shared_folder
 from hearthroll.storage import Location
 from tests.comparing import assert_same_rows, expected
 
@@ -111,10 +111,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_only_own_temporary_folders_are_removed(spark, tmp_path):
-    with materialized(spark.range(3), "probe") as stored:
-        file = Location(spark, stored.inputFiles()[0])
+    earlier = materialize(spark.range(3), "probe")
+    with scratch_scope():
+        file = Location(spark, materialize(earlier, "probe").inputFiles()[0])
         assert file.exists()
-    assert not file.exists()
+    assert not file.exists() and earlier.count() == 3
     Location(spark, str(tmp_path)).release_temporary_folder()
     assert tmp_path.exists()
 
