@@ -61,7 +61,7 @@ def file_findings(drops: Drops) -> DataFrame:
 
     lacks = "concat('lacks the required headers ', array_join(missing_required, ', '))"
     lacks_optional = "concat('lacks the optional headers ', array_join(missing_optional, ', '))"
-    verdict = f"""CASE
+    outcome = f"""CASE
         WHEN error IS NOT NULL THEN {entry("unreadable", _CANNOT_DECODE)}
         WHEN folder = 'routes' THEN IF(data_rows > 0 AND size(missing_required) > 0, {entry("unreadable", lacks)}, NULL)
         WHEN size(missing_required) > 0 AND {_IS_ESSENTIAL} THEN {entry("missing_columns", lacks)}
@@ -69,7 +69,7 @@ def file_findings(drops: Drops) -> DataFrame:
         WHEN size(missing_optional) > 0 THEN {entry("absent_optional", lacks_optional)}
     END"""
     several = entry("several_files", "concat('is the first by name of ', candidates_in_folder, ' files')")
-    found = derive(drops.opened, found=f"explode(array({verdict}, IF(candidates_in_folder > 1, {several}, NULL)))")
+    found = derive(drops.opened, found=f"explode(array({outcome}, IF(candidates_in_folder > 1, {several}, NULL)))")
     return _finding(found.where("found IS NOT NULL"), "found.finding", "found.detail")
 
 

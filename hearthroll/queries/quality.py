@@ -33,11 +33,11 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_enrollments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ReportConfig = SNAPSHOT
 ) -> DataFrame:
-    """Publish the export in two tables, ``verdict=accepted`` and ``verdict=rejected``, and list the rejected rows."""
+    """Publish the export in two tables, ``outcome=accepted`` and ``outcome=rejected``, and list the rejected rows."""
     checked = quality.with_rejection_reasons(Tables(spark, data_dir).enrollments, config)
-    judged = derive(checked, verdict="IF(size(reasons) = 0, 'accepted', 'rejected')")
-    published = publish(output_dir, enrollments=Dataset(judged, partition_by=["verdict"]))
-    rejected = published.read("enrollments").where("verdict = 'rejected'")
+    sorted_out = derive(checked, outcome="IF(size(reasons) = 0, 'accepted', 'rejected')")
+    published = publish(output_dir, enrollments=Dataset(sorted_out, partition_by=["outcome"]))
+    rejected = published.read("enrollments").where("outcome = 'rejected'")
     return rejected.select("src_row", "client_id", "program_name", "reasons")
 
 

@@ -16,7 +16,7 @@ from hearthroll.operators.report import (
     with_recert_date,
 )
 from hearthroll.queries import SNAPSHOT
-from hearthroll.schema import layout_fields, names
+from hearthroll.schema import REPORT_FIELDS, with_nulls_for
 from hearthroll.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def enrollment_report(spark: SparkSession, data_dir: str, config: ReportConfig =
     """One row per client and program, with staff, legal aid, recertification, contact, housing and reviews."""
     tables = Tables(spark, data_dir)
     report = build_report(tables.enrollments, Lookups.of(tables, config), config)
-    return report.selectExpr(*names(layout_fields("full", tables.absent_columns())))
+    return report.selectExpr(*with_nulls_for(REPORT_FIELDS, tables.absent_columns()))
 
 
 def run_audit(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:

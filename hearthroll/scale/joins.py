@@ -21,7 +21,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def with_true_size(lookup: DataFrame) -> DataFrame:
     """For a lookup that is far smaller than its sources, whose size Spark therefore overestimates.
 
-    If the estimate rules out a broadcast, the lookup is stored and judged by its files. That costs little beside
+    If the estimate rules out a broadcast, the lookup is stored and measured by its files. That costs little beside
     shuffling the facts for nothing.
     """
     return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")

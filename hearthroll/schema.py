@@ -134,6 +134,11 @@ def names(fields: Iterable[Field]) -> list[str]:
     return [field.name for field in fields]
 
 
+def with_nulls_for(fields: Iterable[Field], absent: Collection[str]) -> list[str]:
+    """Expressions that select the fields, with a null of the right type for each absent one."""
+    return [f"CAST(NULL AS {field.type}) AS {field.name}" if field.name in absent else field.name for field in fields]
+
+
 def scope_of(frame: DataFrame) -> list[str]:
     """The columns that divide a table into independent reports.
 

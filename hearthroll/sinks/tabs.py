@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import union_all
 from hearthroll.scale.joins import lookup_join
-from hearthroll.schema import LAYOUTS, TAB_FIELDS, layout_fields, names, scope_of
+from hearthroll.schema import LAYOUTS, TAB_FIELDS, layout_fields, names, scope_of, with_nulls_for
 from hearthroll.sinks.publication import Dataset
 
 # A tab's folder name. Its position keeps it unique; the rest is a hint that is safe on any file system.
@@ -25,5 +25,5 @@ def read_tabs(read: Callable[[str], DataFrame]) -> DataFrame:
     lines = union_all(*(read(f"{layout}_tabs") for layout in LAYOUTS))
     keys = [*scope_of(lines), "tab"]
     named = lookup_join(lines, read("manifest").select(*keys, "tab_name", "tab_order"), keys, ["row_no"])
-    cells = (f.name if f.name in lines.columns else f"CAST(NULL AS {f.type}) AS {f.name}" for f in TAB_FIELDS)
+    cells = with_nulls_for(TAB_FIELDS, set(names(TAB_FIELDS)) - set(lines.columns))
     return named.selectExpr(*scope_of(lines), "tab_name", "tab_order", "row_no", *cells)

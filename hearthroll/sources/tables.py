@@ -73,7 +73,7 @@ def absent_value(field: Field) -> str:
 
 def empty_table(spark: SparkSession, fields: Sequence[Field]) -> DataFrame:
     """A table with these columns and no rows."""
-    return spark.range(1).where("false").selectExpr(*(f"CAST(NULL AS {f.type}) AS {f.name}" for f in fields))
+    return spark.range(1).where("false").selectExpr(*schema.with_nulls_for(fields, schema.names(fields)))
 
 
 class _Opened(NamedTuple):

@@ -98,7 +98,7 @@ def test_quarantine_puts_every_row_in_exactly_one_output(spark, odd_dir, data_di
     quarantine_enrollments(spark, data_dir, str(tmp_path))
     quarantine_enrollments(spark, odd_dir, str(tmp_path))
     folder = Publication(spark, str(tmp_path)).path("enrollments")
-    accepted, rejected = (spark.read.parquet(f"{folder}/verdict={verdict}") for verdict in ("accepted", "rejected"))
+    accepted, rejected = (spark.read.parquet(f"{folder}/outcome={outcome}") for outcome in ("accepted", "rejected"))
     assert_same_rows(accepted.unionByName(rejected).drop("reasons"), Tables(spark, odd_dir).enrollments)
     assert rejected.count() == len(expected(odd_dir, "quarantine_enrollments"))
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthroll import ReportConfig, Tables
@@ -11,8 +12,9 @@ from hearthroll.errors import MissingColumnsError
 from hearthroll.operators.audit import audit_counts
 from hearthroll.operators.dedup import survivors
 from hearthroll.operators.report import Lookups, build_report
+from hearthroll.queries.report import enrollment_report
 from hearthroll.schema import ENROLLMENT_FIELDS
-from tests.builders import CONFIG, enrollment, frame, tables
+from tests.builders import CONFIG, arrow_table, enrollment, frame, tables, write_tables
 from tests.comparing import assert_same_rows, rows
 
 APRIL_FIRST = ReportConfig(report_date=date(2026, 4, 1))
@@ -109,6 +111,14 @@ def test_absent_optional_columns_get_defaults_and_a_warning(spark, caplog):
     assert "lacks optional columns: first_name, office_location" in caplog.text
 
 
+def test_the_report_keeps_its_shape_and_masks_nothing_that_is_absent(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    export = arrow_table("enrollments", [enrollment(1, "Alderwyn-Levy-RRH 4725")]).drop_columns("soar_connection")
+    pq.write_table(export, tmp_path / "enrollments.parquet")
+    (row,) = rows(enrollment_report(spark, folder))
+    assert len(row) == 20 and (row["soar_connection"], row["shallow_subsidy"]) == (None, "")
+
+
 def test_columns_may_have_padded_spreadsheet_headers(spark, odd_dir):
     export = Tables(spark, odd_dir).enrollments
     with_headers = export.withColumnsRenamed({field.name: f" {field.header}\xa0" for field in ENROLLMENT_FIELDS})
