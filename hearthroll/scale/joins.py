@@ -28,7 +28,7 @@ def with_true_size(lookup: DataFrame) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same names, in which null matches null."""
+    """An inner, left or left semi join on columns of the same names, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

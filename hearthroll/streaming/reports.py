@@ -70,7 +70,8 @@ class LiveTabCounts(StreamJob):
             table.upsert(winners, batch_id, counts=self._total(self._counts(winners, "entry", 1)))
             return
 
-        contests = null_safe_join(winners, table.read().withColumnRenamed("entry", "displaced"), ENROLLMENT_KEY, "left")
+        holders = table.read(keys_of=batch).withColumnRenamed("entry", "displaced")
+        contests = null_safe_join(winners, holders, ENROLLMENT_KEY, "left")
         wins = materialize(contests.where("displaced IS NULL OR entry.precedence < displaced.precedence"), "wins")
         changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
         counts = self._total(changes.unionByName(table.publication.read("counts")))

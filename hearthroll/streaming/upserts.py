@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.functions.sql import derive, over, union_all
+from hearthroll.scale.joins import null_safe_join
 from hearthroll.sinks.publication import Publication
 
 MAX_LAYERS = 8
@@ -35,9 +36,12 @@ class UpsertTable:
         """Whether this batch was stored before, as happens when a stream stops just after storing it."""
         return batch_id <= self.publication.notes.get("batch_id", -1)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key. The table must not be empty."""
-        return self._flatten([self.publication.read(layer) for layer in self._layers])
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table that is not empty, one per key.
+
+        With ``keys_of``, only that frame's keys are read. If it is small, the table is scanned but not shuffled.
+        """
+        return self._flatten([self.publication.read(layer) for layer in self._layers], keys_of)
 
     def upsert(self, rows: DataFrame, batch_id: int, **beside: DataFrame) -> None:
         """Store a batch with one row per key. Datasets given ``beside`` it are replaced in the same commit."""
@@ -47,8 +51,10 @@ class UpsertTable:
         name = f"batch-{batch_id}"
         self.publication.publish({name: rows, **beside}, keep=layers, layers=[*layers, name], batch_id=batch_id)
 
-    def _flatten(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        stacked = union_all(*(derive(rows, _age=str(age)) for age, rows in enumerate(reversed(layers))))
-        return derive(stacked, _age=f"row_number() {over(self._key, '_age')}").where("_age = 1").drop("_age")
+    def _flatten(self, layers: Sequence[DataFrame], keys_of: DataFrame | None = None) -> DataFrame:
+        rows = union_all(*(derive(layer, _age=str(age)) for age, layer in enumerate(reversed(layers))))
+        if keys_of is not None:
+            rows = null_safe_join(rows, keys_of.select(*self._key).distinct(), self._key, "left_semi")
+        if len(layers) > 1:
+            rows = derive(rows, _age=f"row_number() {over(self._key, '_age')}").where("_age = 1")
+        return rows.drop("_age")
