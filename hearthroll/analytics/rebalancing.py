@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import LOGIN
 from hearthroll.functions.sql import derive, literal, summarize, union_all
-from hearthroll.scale.joins import lookup_join, null_safe_join, with_true_size
+from hearthroll.scale.joins import lookup_join, with_true_size
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 
 _SIDES = ["program_name", "is_offer"]
 
+# Places are listed in blocks, so that no array grows with the fair load.
+_PLACES_PER_BLOCK = 10_000
+
 
 def propose_handovers(survivors: DataFrame, directory: DataFrame, config: ReportConfig, passes: int = 2) -> DataFrame:
     """One row per enrollment that should change hands, with ``from_login``, ``to_login`` and the ``reason``.
@@ -75,7 +78,9 @@ def _openings(held: DataFrame, fair_load: int) -> DataFrame:
     """
     working = held.where("to_login IS NOT NULL")
     with_room = working.where(f"load + nth <= {fair_load}")
-    room = derive(with_room, tier="0", priority=f"explode(sequence(load + nth, {fair_load}, load))")
+    blocks = derive(with_room, start=f"explode(sequence(load + nth, {fair_load}, load * {_PLACES_PER_BLOCK}))")
+    end = f"least(start + load * {_PLACES_PER_BLOCK - 1}, {fair_load})"
+    room = derive(blocks, tier="0", priority=f"explode(sequence(start, {end}, load))")
     standby = summarize(working, ["program_name", "to_login"], tier="1", priority="min(load)")
     return derive(room.select(*standby.columns).unionByName(standby), is_offer="false")
 
@@ -86,6 +91,6 @@ def _match(queues: DataFrame) -> DataFrame:
     supply = summarize(openings, ["program_name"], room="count_if(tier = 0)", standby="count_if(tier = 1)")
     opening = "CASE WHEN row_no <= room THEN row_no WHEN tier = 0 THEN room + 1 + (row_no - room - 1) % standby END"
     in_line = lookup_join(number_slices(offers, _SIDES), with_true_size(supply), ["program_name"])
-    placed = derive(in_line, opening=opening)
+    placed = derive(in_line, opening=opening).where("opening IS NOT NULL")
     receivers = number_slices(openings, _SIDES).selectExpr("program_name", "row_no AS opening", "to_login AS receiver")
-    return null_safe_join(placed, receivers, ["program_name", "opening"]).select("src_row", "receiver")
+    return lookup_join(placed, with_true_size(receivers), ["program_name", "opening"]).select("src_row", "receiver")

@@ -9,7 +9,16 @@ from hearthroll.functions.cells import shown_length
 from hearthroll.functions.sql import all_of, derive, labels_where, literal, literals, summarize
 from hearthroll.functions.text import is_blank
 from hearthroll.operators.rules import RuleSet
-from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, NOT_IN_REDUCED, REPORT_FIELDS, TAB_FIELDS, names, scope_of
+from hearthroll.schema import (
+    ALL_TAB,
+    LOCATION_FIELD,
+    LOCATION_INDEX,
+    NOT_IN_REDUCED,
+    REPORT_FIELDS,
+    TAB_FIELDS,
+    names,
+    scope_of,
+)
 
 MAX_STANDARD_TABS = 1000
 
@@ -37,6 +46,8 @@ def tab_catalog(
     standard = sorted(report_tabs.take(MAX_STANDARD_TABS + 1), key=lambda tab: (tab.tab_order, tab.tab_name))
     if len(standard) > MAX_STANDARD_TABS:
         raise InputError(f"A report can have at most {MAX_STANDARD_TABS} standard tabs")
+    if ALL_TAB not in (tab.tab_name for tab in standard):
+        raise InputError(f"The standard tabs must include {ALL_TAB}")
 
     only_report = f"SELECT CAST({literal(absent)} AS array<string>) AS absent"
     reports = report_tabs.sparkSession.sql(only_report) if drops is None else drops

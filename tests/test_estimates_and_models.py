@@ -229,3 +229,16 @@ def test_the_newest_enrollments_move_and_only_as_many_as_needed(spark):
     directory = staff_directory(frame(spark, "staff_roster", [(1, "kim"), (2, "lee")]))
     moves = propose_handovers(export, directory, CONFIG).select("client_id", "to_login")
     assert sorted(moves.collect()) == [(4, "lee"), (5, "lee")]
+
+
+def test_one_huge_load_is_split_evenly(spark):
+    export = spark.range(50_000).selectExpr(
+        "id AS src_row",
+        "id AS client_id",
+        "'Ash' AS program_name",
+        "IF(id = 0, 'lee', 'kim') AS assigned_staff",
+        "DATE '2026-01-01' AS begin_date",
+    )
+    directory = staff_directory(frame(spark, "staff_roster", [(1, "kim"), (2, "lee")]))
+    moves = propose_handovers(export, directory, CONFIG, passes=1)
+    assert moves.groupBy("from_login", "to_login").count().collect() == [("kim", "lee", 24_999)]

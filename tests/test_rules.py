@@ -63,3 +63,8 @@ def test_invalid_patterns_name_their_rule(spark):
     routing = [(1, "Ash", "prefix", "["), (2, "All", "contains", "["), (3, "Ash", "require_contains", "[")]
     with pytest.raises(InvalidPatternError, match="routing rule 3$"):
         routing_rule_set(frame(spark, "routing_rules", routing))
+
+
+def test_a_catalog_without_the_all_tab_is_refused(odd):
+    with pytest.raises(InputError, match="must include All"):
+        tab_catalog(odd.report_tabs.where("tab_name != 'All'"), routing_rule_set(odd.routing_rules))
