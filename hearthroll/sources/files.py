@@ -1,7 +1,7 @@
 """Finding the files that a run should read.
 
 A drop is one agency's input for one run: five folders of hand-placed files, with the lock files, copies and
-strays that come with that. Everything here looks at names only; no file content is shuffled.
+strays that come with that. The choice is made from names alone.
 """
 
 from collections.abc import Mapping
