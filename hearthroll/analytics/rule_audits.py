@@ -89,6 +89,20 @@ def covered_programs(survivors: DataFrame, masks: RuleSet) -> DataFrame:
     )
 
 
+def mask_changes(survivors: DataFrame, before: RuleSet, after: RuleSet) -> DataFrame:
+    """Each program and flag whose field a switch of mask rules would 'hide' or 'reveal', with its survivors."""
+    programs = program_sizes(survivors)
+
+    def hides(rules: str, flag: str) -> str:
+        return f"exists({rules}, rule -> NOT rule.{flag} AND {meets_attached(programs)})"
+
+    flags = (f"struct('{flag}', {hides('old_rules', flag)}, {hides('new_rules', flag)})" for flag in EXPORT_FLAGS)
+    both = after.attach(before.attach(programs, "old_rules"), "new_rules")
+    compared = both.selectExpr(*programs.columns, f"inline(array({', '.join(flags)})) AS (flag_name, hid, hides)")
+    changed = derive(compared.where("hid != hides"), movement="IF(hides, 'hide', 'reveal')")
+    return changed.select("program_name", "flag_name", "movement", "survivors")
+
+
 def pattern_surprises(survivors: DataFrame, masks: RuleSet) -> DataFrame:
     """Programs that a 'contains' mask rule treats differently than its author probably expects.
 

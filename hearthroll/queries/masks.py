@@ -62,6 +62,13 @@ def mask_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audits.mask_rule_conflicts(enrollment_keys(tables.enrollments), mask_rule_set(tables.mask_rules))
 
 
+def mask_change_impact(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+    """The fields that each program would lose or regain on switching from the built-in masks to the rule table."""
+    tables = Tables(spark, data_dir)
+    before, after = masking.default_masks(spark, config), mask_rule_set(tables.mask_rules)
+    return rule_audits.mask_changes(enrollment_keys(tables.enrollments), before, after.or_else(before))
+
+
 def mask_pattern_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that a 'contains' rule hits only inside a longer word, or misses although they hold its very text."""
     tables = Tables(spark, data_dir)
