@@ -11,12 +11,12 @@ from hearthroll import Tables
 from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.queries.index import all_queries
-from hearthroll.sinks.publication import published_dates
+from hearthroll.sinks.publication import Publication, published_dates
 from hearthroll.streaming.inputs import LiveFolders, replay, watch_drop_folders, watch_table
 from hearthroll.streaming.intake import WorkbookIntake
 from hearthroll.streaming.jobs import AppendJob
-from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts
-from hearthroll.streaming.upserts import UpsertTable
+from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts, live_report
+from hearthroll.streaming.upserts import MAX_LAYERS, UpsertTable
 from tests.builders import CONFIG, archived, arrow_table, enrollment, workbook
 from tests.comparing import assert_same_rows, expected
 
@@ -130,6 +130,13 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, odd_dir, tmp
     assert len(list((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]"))) == 3
 
 
+def test_a_long_stream_stays_right_when_its_layers_are_folded(spark, odd_dir, lookups, tmp_path):
+    arriving = replay(Tables(spark, odd_dir), "enrollments", batches=MAX_LAYERS + 3)
+    job = live_report(arriving, lookups, CONFIG, str(tmp_path))
+    assert_same_rows(job.catch_up(), expected(odd_dir, "enrollment_report"))
+    assert len(Publication(spark, str(tmp_path)).superseded_runs()) == MAX_LAYERS
+
+
 def test_upsert_layers_are_folded(spark, tmp_path):
     for batch_id in range(5):
         table = UpsertTable(spark, str(tmp_path), ["key"], max_layers=2)
