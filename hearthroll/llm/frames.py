@@ -1,11 +1,16 @@
 """How the operators name documents, keep their intermediate results, and bring findings back to the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthroll.functions.sql import summarize
+from hearthroll.llm.arrays import Batches, numbers
 from hearthroll.scale.joins import null_safe_join
 from hearthroll.scale.scratch import scratch_scope, temporary_folder
 
@@ -47,27 +52,47 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return with_findings(docs, rejected.select(*DOCUMENT).distinct(), "left_anti").select("doc.*")
 
 
+def tally(rows: DataFrame, count: Callable[[Batches], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """The sum of all the arrays of ``size`` counts that ``count`` yields over the partitions of the rows."""
+
+    def filled_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
+        counts = sum(count(batches), np.zeros(size, np.int64)).astype(np.int64)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts != 0]})
+
+    summed = summarize(rows.mapInArrow(filled_cells, "cell long, n long"), ["cell"], n="sum(n)")
+    return np.bincount(*numbers(summed.toArrow(), "cell", "n"), minlength=size).astype(float)
+
+
+@contextmanager
+def lean_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a job of many steps use the disk of its largest step, not of all together.
+
+    Within the block, a step's shuffle files go as soon as the step is stored. The stored steps go when it ends.
+    """
+    before = {key: spark.conf.get(key) for key in LEAN_DISK}
+    try:
+        for key, value in LEAN_DISK.items():
+            spark.conf.set(key, value)
+        with scratch_scope():
+            yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def distilled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function that boils a large frame down to a small one.
 
-    The result is computed at once and stored in the shared checkpoint folder. Each step's shuffle files go as soon
-    as the step is stored, and the stored steps go at the end, so disk use peaks at one step and not at their sum.
+    It runs at once, with `lean_disk`, and only its result stays in the shared checkpoint folder.
     """
 
     @wraps(build)
     def run(frame: DataFrame, *args, **options) -> DataFrame:
         spark = frame.sparkSession
         path = f"{temporary_folder(spark, build.__name__.strip('_'))}/rows"
-        before = {key: spark.conf.get(key) for key in LEAN_DISK}
-        try:
-            for key, value in LEAN_DISK.items():
-                spark.conf.set(key, value)
-            with scratch_scope():
-                result = build(frame, *args, **options)
-                result.write.parquet(path)
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+        with lean_disk(spark):
+            result = build(frame, *args, **options)
+            result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run
