@@ -6,15 +6,32 @@ and models themselves.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthroll.functions.sql import derive
+from hearthroll.llm.class_model import fit_class_model, score_documents
 from hearthroll.llm.decontamination import contamination
+from hearthroll.llm.license_rules import Priority, Rule, default_rules
+from hearthroll.llm.licenses import scan_licenses
 from hearthroll.llm.mixing import count_copies, plan_mix
+from hearthroll.llm.neighbours import build_index, search
+from hearthroll.llm.paragraph_dedup import remove_repeated_paragraphs
 from hearthroll.llm.simhash import simhash_groups
 from hearthroll.llm.suffix_dedup import remove_repeated_bytes
+from hearthroll.llm.token_counts import count_tokens
+from hearthroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 REPEATED_BYTES = 50
 BENCHMARK_WINDOW = 10
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.3
+# Notices that the license report always counts, whatever other signature contains them.
+BASE_NOTICES = [
+    Rule("mit", Priority.NAME, "under the <mit> license"),
+    Rule("apache-2", Priority.NAME, "<apache> license version 2"),
+    Rule("cc-by-nc", Priority.NAME, "<cc> by nc"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +39,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> str:
+    """Whether a row's ``doc_id`` falls in a fold that is held out. A null id falls in none."""
+    return f"(crc32(string(doc_id)) % {folds} <=> {fold})"
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the corpus's labels, with a quarter of them held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {in_fold(2, 4)}")
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -55,3 +83,61 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, whether they overflow the model's context, and how many characters fit in it."""
+    return count_tokens(read_table(spark, data_dir, "documents"), TOKENIZER, CONTEXT_TOKENS).selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit", "fit_chars"
+    )
+
+
+def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the paragraphs and passages that occur earlier, and how many bytes went."""
+    return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "kept_text AS text", "n_removed", "spans AS removed_spans", "n_removed > 0 AS has_duplicates"
+    )
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a class trigram model of four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_class_model(docs.where(f"NOT {in_fold(1, 5)}"))
+    return score_documents(docs, model).selectExpr(
+        "doc_id",
+        f"{in_fold(1, 5)} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the model."""
+    return score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).selectExpr(
+        "doc_id", f"{in_fold(2, 4)} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted", "n_clauses"
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and where the three commonest notices stand in it."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), [*BASE_NOTICES, *default_rules()])
+    return derive(scanned, base=f"filter(detections, found -> found.rule < {len(BASE_NOTICES)})").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )

@@ -24,7 +24,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (901, ""),
         (902, " \t\r\n\x0b\x0c"),
         (903, "One"),
-        (904, "ÉCOLE école K İ \x00 日本語 😀😀 end"),
+        (904, "ÉCOLE école\u00a0K İ \x00 日本語 😀😀 end"),
         (905, prose(905, 30_000)),
         (906, "x" * 20_000),
         (907, prose(907, 70)),
