@@ -72,19 +72,30 @@ def masks_in_force(supplied: RuleSet, config: ReportConfig) -> RuleSet:
     return supplied.or_else(default_masks(supplied.frame.sparkSession, config)) if supplied.needs_fallback else supplied
 
 
-def apply_masks(rows: DataFrame, masks: RuleSet, flags: Sequence[str] = EXPORT_FLAGS) -> DataFrame:
-    """Blank each governed column where any matching rule says No. A Yes never restores it, so order is irrelevant."""
-    if masks.inline is not None:
-        says_no = {flag: meets_any(rule for rule in masks.inline if not rule[flag]) for flag in flags}
+def apply_masks(
+    rows: DataFrame, masks: RuleSet, flags: Sequence[str] = EXPORT_FLAGS, export: DataFrame | None = None
+) -> DataFrame:
+    """Blank each governed column where any matching rule says No. A Yes never restores it, so order is irrelevant.
+
+    ``export`` is what the rows were made from, if that is cheaper to compute than they are.
+    """
+    says_no = {flag: f"_not_{flag}" for flag in flags}
+    answers = list(says_no.values())
+
+    def flags_of(programs: DataFrame) -> DataFrame:
+        matching = derive(programs, rules=f"filter(rules, rule -> {meets_attached(programs)})")
+        return derive(matching, **{says_no[flag]: f"array_contains(rules.{flag}, false)" for flag in flags})
+
+    if masks.inline is None:
+        rows = masks.decide(rows, ["program_name"], flags_of, export)
     else:
-        rows = derive(masks.attach(rows), rules=f"filter(rules, rule -> {meets_attached(rows)})")
-        says_no = {flag: f"array_contains(rules.{flag}, false)" for flag in flags}
+        says_no = {flag: meets_any(rule for rule in masks.inline if not rule[flag]) for flag in flags}
     blanked = {
         column: f"IF({says_no[flag]}, {_BLANKS[column]}, {column})"
         for flag in flags
         for column in GOVERNED_COLUMNS[flag]
     }
-    return derive(rows, **blanked).drop("rules")
+    return derive(rows, **blanked).drop(*answers)
 
 
 def program_sizes(survivors: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def enrich(kept: DataFrame, lookups: Lookups, config: ReportConfig, export: Data
     """Add the looked-up and derived columns to an export's survivors, and mask them. No row is added or lost."""
     rows = mark_legal_assistance(resolve_staff(kept, lookups.directory, export=export), lookups.approved)
     rows = with_housed_status(with_contact_gap(with_recert_date(rows, config), config))
-    return apply_masks(rows, lookups.masks, FLAGS if config.mask_derived else EXPORT_FLAGS)
+    return apply_masks(rows, lookups.masks, FLAGS if config.mask_derived else EXPORT_FLAGS, export)
 
 
 def build_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig) -> DataFrame:

@@ -22,6 +22,7 @@ MATCH_TYPES = {
 ROUTING_COLUMNS = ("program_name", "office_location")
 
 IS_UNROUTED = "size(site_tabs) = 0"
+TAB_ENTRY = "struct(tab_name, tab_order, layout, sheet_no)"
 
 
 def routing_rule_set(raw: DataFrame) -> RuleSet:
@@ -52,16 +53,25 @@ def survivors_by_place(survivors: DataFrame) -> DataFrame:
     return summarize(survivors, ROUTING_COLUMNS, survivors="count(*)")
 
 
-def with_site_tabs(rows: DataFrame, routes: RuleSet, column: str = "site_tabs") -> DataFrame:
-    """Add the sorted list of site tabs where any include, no exclude and every require matches the row."""
+def with_site_tabs(
+    rows: DataFrame, routes: RuleSet, column: str = "site_tabs", export: DataFrame | None = None
+) -> DataFrame:
+    """Add the sorted list of site tabs where any include, no exclude and every require matches the row.
+
+    ``export`` is what the rows were made from, if that is cheaper to compute than they are.
+    """
     if routes.inline is not None:
         return derive(rows, **{column: labels_where(_tab_conditions(routes.inline))})
-    # Includes and excludes take effect when a row passes their test, requires when it fails.
-    takes_effect = f"{meets_attached(rows)} != (rule.effect = 'require')"
-    in_effect = derive(routes.attach(rows), rules=f"filter(rules, rule -> {takes_effect})")
-    included = "filter(rules, rule -> rule.effect = 'include').tab_name"
-    blocked = "filter(rules, rule -> rule.effect != 'include').tab_name"
-    return derive(in_effect, **{column: f"sort_array(array_except({included}, {blocked}))"}).drop("rules")
+
+    def tabs_of(places: DataFrame) -> DataFrame:
+        # Includes and excludes take effect when a row passes their test, requires when it fails.
+        takes_effect = f"{meets_attached(places)} != (rule.effect = 'require')"
+        in_effect = derive(places, rules=f"filter(rules, rule -> {takes_effect})")
+        included = "filter(rules, rule -> rule.effect = 'include').tab_name"
+        blocked = "filter(rules, rule -> rule.effect != 'include').tab_name"
+        return derive(in_effect, **{column: f"sort_array(array_except({included}, {blocked}))"})
+
+    return routes.decide(rows, ROUTING_COLUMNS, tabs_of, export)
 
 
 def _tab_conditions(rules: list[Row]) -> dict[str, str]:
@@ -80,6 +90,18 @@ def _tab_conditions(rules: list[Row]) -> dict[str, str]:
     }
 
 
+def on_tabs(routed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give each row of `with_site_tabs` its drop's ``absent`` columns, and the catalog entries of its ``tabs``."""
+    entries = summarize(catalog, ["drop_id", "absent"], tabs=f"collect_list({TAB_ENTRY})")
+    is_on = f"tab.tab_name = {literal(ALL_TAB)} OR array_contains(site_tabs, tab.tab_name)"
+    return derive(routed.join(entries, "drop_id"), tabs=f"filter(tabs, tab -> {is_on})")
+
+
+def lines_of(placed: DataFrame) -> DataFrame:
+    """Repeat each row of `on_tabs` once per tab, with that tab's catalog columns."""
+    return placed.selectExpr("*", "inline(tabs)").drop("tabs")
+
+
 def fan_out(routed: DataFrame) -> DataFrame:
     """Repeat each row of `with_site_tabs` once per ``tab_name`` it appears on, the All tab included."""
     return derive(routed, tab_name=f"explode(concat(array({literal(ALL_TAB)}), site_tabs))")

@@ -1,22 +1,22 @@
 """Testing hand-written rules against program names and offices.
 
 A short rule list that holds for every row becomes part of the plan: no join, no shuffle, generated code, and each
-pattern compiled once per task. Other rules travel as data: each drop's rule file is one array, joined to that
-drop's rows. Both ways give the same answers.
+pattern compiled once per task. Longer lists and each drop's own rules travel as data. They are tested once per
+distinct program and office, and the answers are joined back. Both ways give the same answers.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
-from hearthroll.errors import InputError, InvalidPatternError
+from hearthroll.errors import InvalidPatternError
 from hearthroll.functions.sql import any_of, derive, literal, literals, summarize
 from hearthroll.functions.text import or_empty
+from hearthroll.scale.joins import lookup_join, null_safe_join, with_true_size
 from hearthroll.schema import scope_of
 
 MAX_INLINE_RULES = 200
-MAX_SHARED_RULES = 50_000
 IGNORE_CASE = "'(?iu)'"
 
 # What each kind of test asks of a row: the column that it reads and its condition.
@@ -73,19 +73,20 @@ class RuleSet:
 
     @classmethod
     def load(cls, frame: DataFrame, kind: str) -> "RuleSet":
-        """Check the size and the patterns of a shared rule list.
+        """Check the patterns of a shared rule list.
 
         Rules per drop are not checked here: a bad pattern disqualifies its own drop, not the run.
         """
         if scope_of(frame):
             return cls(frame)
-        rules = derive(frame, bad_pattern=HAS_BAD_PATTERN).take(MAX_SHARED_RULES + 1)
-        if len(rules) > MAX_SHARED_RULES:
-            raise InputError(f"Every row is tested against every {kind} rule; the limit is {MAX_SHARED_RULES} rules")
-        bad = sorted(rule.rule_no for rule in rules if rule.bad_pattern)
+        checked = derive(frame, bad_pattern=HAS_BAD_PATTERN)
+        rules = checked.take(MAX_INLINE_RULES + 1)
+        is_short = len(rules) <= MAX_INLINE_RULES
+        suspects = rules if is_short else checked.where("bad_pattern").orderBy("rule_no").take(MAX_INLINE_RULES)
+        bad = sorted(rule.rule_no for rule in suspects if rule.bad_pattern)
         if bad:
             raise InvalidPatternError(f"Invalid regular expression in {kind} rule {', '.join(map(str, bad))}")
-        return cls(frame, rules if len(rules) <= MAX_INLINE_RULES else None)
+        return cls(frame, rules if is_short else None)
 
     @property
     def scope(self) -> list[str]:
@@ -121,6 +122,24 @@ class RuleSet:
         joined = self.fallback.attach(joined, "_fallback") if self.fallback else derive(joined, _fallback="array()")
         return derive(joined, **{column: "coalesce(_own, _fallback)"}).drop("_own", "_fallback")
 
+    def decide(
+        self,
+        rows: DataFrame,
+        subjects: Sequence[str],
+        answer: Callable[[DataFrame], DataFrame],
+        export: DataFrame | None,
+    ) -> DataFrame:
+        """Add the columns that ``answer`` derives from the attached rules, once per distinct value of the subjects.
+
+        The values are taken from ``export`` if it is given: a frame that has them all and is cheaper to compute.
+        A drop's rows are bounded by its sheet, so only shared rules need a join that withstands a popular program.
+        """
+        keys = [*self.scope, *subjects]
+        answers = answer(self.attach((rows if export is None else export).select(*keys).distinct())).drop("rules")
+        if self.scope:
+            return null_safe_join(rows, answers, keys, "left")
+        return lookup_join(rows, with_true_size(answers), keys, rows.columns, export)
+
     def matches(self, programs: DataFrame) -> DataFrame:
         """Each program with each rule whose test it passes, or once with nulls if it passes none.
 

@@ -12,7 +12,7 @@ from hearthroll.operators.routing import route, routing_rule_set, survivors_by_p
 from hearthroll.operators.tabs import LINE_ORDER, column_widths, tab_catalog, tab_manifest
 from hearthroll.plans.daily import SiteReport
 from hearthroll.queries import SNAPSHOT
-from hearthroll.scale.ranking import number_within
+from hearthroll.scale.ranking import number_slices, sort_into_slices
 from hearthroll.sources.tables import Tables
 
 _MEMBERSHIP = ("tab_name", "src_row", "client_id", "program_name", "office_location")
@@ -42,9 +42,10 @@ def tab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_within_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment's line number on each of its tabs, by program, event and client."""
     tables = Tables(spark, data_dir)
-    lines = route(survivors(tables.enrollments), routing_rule_set(tables.routing_rules))
-    numbered = number_within(lines.select("tab_name", "src_row", *LINE_ORDER), ["tab_name"], LINE_ORDER)
-    return numbered.select("tab_name", "row_no", "src_row", *LINE_ORDER)
+    routed = routing.with_site_tabs(survivors(tables.enrollments), routing_rule_set(tables.routing_rules))
+    narrow = routed.select("site_tabs", "src_row", *LINE_ORDER)
+    lines = sort_into_slices(narrow, ["tab_name"], LINE_ORDER, fan_out=routing.fan_out)
+    return number_slices(lines, ["tab_name"]).select("tab_name", "row_no", "src_row", *LINE_ORDER)
 
 
 def unrouted_programs(spark: SparkSession, data_dir: str) -> DataFrame:

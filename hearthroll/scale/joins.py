@@ -12,10 +12,15 @@ HOT_SHARE = 0.002
 MAX_SALTS = 512
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a stored table is that of its files. Runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def with_true_size(lookup: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A window would send each group to one task. Here the rows are range-sorted inste
 evenly sized slices; only the slices' row counts are then added up per group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,23 @@ from hearthroll.scale.scratch import materialize
 
 
 def sort_into_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    slices: int | None = None,
+    fan_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Store the rows sorted by group and order, ascending with nulls last, each with its slice and place.
 
     The order must leave no ties. Slice bounds come from a sample, so the result is stored for everyone to see
     the same ones. Spark chooses the number of ``slices`` by size unless it is given.
+
+    A row that belongs to several groups is shuffled only once if ``fan_out`` repeats it and adds the group's columns.
     """
-    keys = [F.asc_nulls_last(column) for column in (*group, *order)]
-    ordered = rows.repartitionByRange(slices, *keys).sortWithinPartitions(*keys) if slices else rows.orderBy(*keys)
+    keys = {column: F.asc_nulls_last(column) for column in (*group, *order)}
+    known = [key for column, key in keys.items() if column in rows.columns]
+    dealt = rows.repartitionByRange(slices, *known) if slices else rows.repartitionByRange(*known)
+    ordered = fan_out(dealt).sortWithinPartitions(*keys.values())
     return materialize(derive(ordered, _slice="spark_partition_id()", _place="monotonically_increasing_id()"), "sorted")
 
 

@@ -51,10 +51,24 @@ def test_long_rule_lists(spark, odd, count):
     assert tab_catalog(odd.report_tabs, routes).count() == odd.report_tabs.count() + 2
 
 
-def test_a_table_that_is_no_rule_list_is_refused(odd, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_SHARED_RULES", 3)
-    with pytest.raises(InputError, match="the limit is 3 rules"):
-        routing_rule_set(odd.routing_rules)
+def test_a_list_of_any_length_is_checked_to_its_end(spark):
+    listed = spark.range(60_000).selectExpr("id AS rule_no", "'Ash' AS tab_name", "'contains' AS match_type")
+    assert routing_rule_set(derive(listed, match_value="string(rule_no)")).inline is None
+    with pytest.raises(InvalidPatternError, match="routing rule 59999$"):
+        routing_rule_set(derive(listed, match_value="IF(rule_no = 59999, '[', 'a')"))
+
+
+def test_rules_as_data_are_tested_once_per_distinct_place(odd):
+    tested = []
+
+    def answer(places):
+        tested.append(places.count())
+        return derive(places, rule_count="size(rules)")
+
+    routes = replace(routing_rule_set(odd.routing_rules), inline=None)
+    answered = routes.decide(odd.enrollments, ["program_name"], answer, None)
+    assert tested == [odd.enrollments.select("program_name").distinct().count()]
+    assert answered.where("rule_count > 0").count() == odd.enrollments.count()
 
 
 def test_invalid_patterns_name_their_rule(spark):
