@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import LOGIN
-from hearthroll.functions.sql import derive, literal, summarize, union_all
+from hearthroll.functions.sql import derive, literal, over, summarize, union_all
 from hearthroll.scale.joins import lookup_join, with_true_size
-from hearthroll.scale.ranking import number_slices, sort_into_slices
+from hearthroll.scale.ranking import number_slices, number_within, sort_into_slices
+from hearthroll.scale.scratch import materialize
 
 _SIDES = ["program_name", "is_offer"]
 
@@ -19,13 +20,14 @@ _SIDES = ["program_name", "is_offer"]
 _PLACES_PER_BLOCK = 10_000
 
 
-def propose_handovers(survivors: DataFrame, directory: DataFrame, config: ReportConfig, passes: int = 2) -> DataFrame:
+def propose_handovers(survivors: DataFrame, directory: DataFrame, config: ReportConfig) -> DataFrame:
     """One row per enrollment that should change hands, with ``from_login``, ``to_login`` and the ``reason``.
 
     Working staff are the people on the roster who hold an enrollment, and the fair load is all enrollments divided
     among them, rounded up. Enrollments that are 'queued' with a shared login, 'unassigned', or 'orphaned' with a
     login that is not on the roster are placed first. Then staff who are 'overloaded' pass their newest
-    enrollments above the fair load to colleagues below it. Each further pass uses room that the last one left.
+    enrollments above the fair load to colleagues below it. This goes on until nobody above the fair load
+    shares a program with someone below it.
 
     The receiver always serves the program already. ``to_login`` is null only if nobody does.
     """
@@ -44,44 +46,56 @@ def propose_handovers(survivors: DataFrame, directory: DataFrame, config: Report
         "coalesce(reason, 'overloaded') AS reason",
         "-unix_date(begin_date) AS age",
     )
-    for _ in range(passes):
-        files = _hand_over(files)
+    files = materialize(files, "files")
+    total, staff = files.selectExpr("count(*)", "count(DISTINCT to_login)").first()
+    # Every move places an enrollment or takes one off someone's excess, so the passes come to an end.
+    while not (moves := _next_moves(files, fair_load=-(-total // max(staff, 1)))).isEmpty():
+        moved = derive(files.join(moves, "src_row", "left"), to_login="coalesce(receiver, to_login)")
+        files = materialize(moved.drop("receiver"), "files")
     return files.where("to_login IS DISTINCT FROM from_login").drop("age")
 
 
-def _hand_over(files: DataFrame) -> DataFrame:
-    """Improve ``to_login``. An enrollment that is moving anyway moves again before any other is disturbed."""
-    marked = derive(files, stays="to_login = from_login")
-    by_holder = sort_into_slices(marked, ["to_login"], ["stays", "age", "src_row"])
-    total, staff = by_holder.selectExpr("count(*)", "count(DISTINCT to_login)").first()
-    fair_load = -(-total // max(staff, 1))
+def _next_moves(files: DataFrame, fair_load: int) -> DataFrame:
+    shares = summarize(files.where("to_login IS NOT NULL"), ["program_name", "to_login"], load="count(*)")
+    serving = materialize(derive(shares, load=f"sum(load) {over(['to_login'])}"), "loads")
+    offers = _offers(files, serving, fair_load)
+    queues = union_all(offers, _openings(serving, offers, fair_load))
+    return materialize(_match(sort_into_slices(queues, _SIDES, ["tier", "priority", "to_login", "src_row"])), "moves")
 
-    held = number_slices(by_holder, ["to_login"]).withColumnsRenamed({"row_no": "nth", "group_size": "load"})
-    queues = union_all(_offers(held, fair_load), _openings(held, fair_load))
-    moves = _match(sort_into_slices(queues, _SIDES, ["tier", "priority", "to_login", "src_row"]))
-    moved = derive(by_holder.join(moves, "src_row", "left"), to_login="coalesce(receiver, to_login)")
-    return moved.select(*files.columns)
 
+def _offers(files: DataFrame, serving: DataFrame, fair_load: int) -> DataFrame:
+    """Enrollments to hand over: those without working staff, then the excess of the most loaded.
 
-def _offers(held: DataFrame, fair_load: int) -> DataFrame:
-    """Enrollments to hand over: those without working staff, then the excess of the most loaded."""
-    return held.where(f"to_login IS NULL OR nth <= load - {fair_load}").selectExpr(
-        "program_name", "true AS is_offer", "int(to_login IS NOT NULL) AS tier", "nth - load AS priority", "src_row"
-    )
+    The excess is taken from programs in which someone has room. An enrollment that is moving anyway moves again
+    before any other is disturbed.
+    """
+    lightest = summarize(serving, ["program_name"], lightest="min(load)")
+    givers = lookup_join(serving.where(f"load > {fair_load}"), lightest, ["program_name"], ["to_login"])
+    givers = with_true_size(givers.where(f"lightest < {fair_load}"))
+    movable = lookup_join(files, givers, ["program_name", "to_login"]).where("load IS NOT NULL")
+    ranked = number_within(derive(movable, stays="to_login = from_login"), ["to_login"], ["stays", "age", "src_row"])
+    excess = derive(ranked.where(f"row_no <= load - {fair_load}"), tier="1", priority="row_no - load")
+    offers = union_all(derive(files.where("to_login IS NULL"), tier="0"), excess)
+    return offers.selectExpr("program_name", "true AS is_offer", "tier", "priority", "src_row")
 
 
-def _openings(held: DataFrame, fair_load: int) -> DataFrame:
+def _openings(serving: DataFrame, offers: DataFrame, fair_load: int) -> DataFrame:
     """Room for enrollments, least loaded staff first.
 
-    Each person's room below the fair load is dealt out over their own enrollments, and so over their programs.
-    After that comes one standby place per person and program, for enrollments that must go somewhere.
+    Each person's room below the fair load is dealt out over those of their programs that have offers, the busiest
+    first. After that comes one standby place per person and program, for enrollments that must go somewhere.
     """
-    working = held.where("to_login IS NOT NULL")
-    with_room = working.where(f"load + nth <= {fair_load}")
-    blocks = derive(with_room, start=f"explode(sequence(load + nth, {fair_load}, load * {_PLACES_PER_BLOCK}))")
-    end = f"least(start + load * {_PLACES_PER_BLOCK - 1}, {fair_load})"
-    room = derive(blocks, tier="0", priority=f"explode(sequence(start, {end}, load))")
-    standby = summarize(working, ["program_name", "to_login"], tier="1", priority="min(load)")
+    demand = with_true_size(summarize(offers, ["program_name"], demand="count(*)"))
+    wanted = lookup_join(serving, demand, ["program_name"], ["to_login"]).where("demand > 0")
+    with_room = derive(
+        wanted.where(f"load < {fair_load}"),
+        nth=f"row_number() {over(['to_login'], 'demand DESC, program_name')}",
+        programs=f"count(*) {over(['to_login'])}",
+    ).where(f"load + nth <= {fair_load}")
+    blocks = derive(with_room, start=f"explode(sequence(load + nth, {fair_load}, programs * {_PLACES_PER_BLOCK}))")
+    end = f"least(start + programs * {_PLACES_PER_BLOCK - 1}, {fair_load})"
+    room = derive(blocks, tier="0", priority=f"explode(sequence(start, {end}, programs))")
+    standby = wanted.selectExpr("program_name", "to_login", "1 AS tier", "load AS priority")
     return derive(room.select(*standby.columns).unionByName(standby), is_offer="false")
 
 

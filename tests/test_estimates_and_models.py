@@ -210,6 +210,7 @@ def test_handovers_place_everyone_and_even_out_loads(spark, any_dir):
     without_staff = {src_row for src_row, (login, _) in files.items() if login not in people}
     assert {move.src_row for move in moves if move.reason != "overloaded"} == without_staff
     after = before.copy()
+    givers = {move.from_login for move in moves if move.reason == "overloaded"}
     for move in moves:
         assert files[move.src_row] == (move.from_login, move.program_name) and move.to_login != move.from_login
         if move.to_login is None:
@@ -218,9 +219,24 @@ def test_handovers_place_everyone_and_even_out_loads(spark, any_dir):
         assert (move.to_login, move.program_name) in serves
         after[move.to_login] += 1
         if move.reason == "overloaded":
-            assert before[move.to_login] < fair_load < before[move.from_login]
+            assert before[move.to_login] < fair_load
             after[move.from_login] -= 1
+    # Someone can also become overloaded by taking in enrollments that had nobody. No giver ends up short.
+    assert all(after[login] >= fair_load for login in givers)
+    assert {login for login in givers if before[login] <= fair_load} <= {move.to_login for move in moves}
     assert pstdev(after.values()) < 0.6 * pstdev(before.values())
+    receivers = {move.src_row: move.to_login for move in moves}
+    held = [(receivers.get(src_row, login), program) for src_row, (login, program) in files.items()]
+    crowded = {program for login, program in held if after[login] > fair_load}
+    assert not crowded & {program for login, program in serves if after[login] < fair_load}
+
+
+def test_room_goes_to_the_program_that_needs_it(spark):
+    held = [("kim", "Ash")] * 29 + [("lee", "Ash")] + [("lee", f"Solo {number}") for number in range(10)]
+    files = [enrollment(n, program, assigned_staff=login) for n, (login, program) in enumerate(held[::-1])]
+    export = frame(spark, "enrollments", files)
+    directory = staff_directory(frame(spark, "staff_roster", [(1, "kim"), (2, "lee")]))
+    assert propose_handovers(export, directory, CONFIG).groupBy("to_login").count().collect() == [("lee", 9)]
 
 
 def test_the_newest_enrollments_move_and_only_as_many_as_needed(spark):
