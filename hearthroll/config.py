@@ -9,6 +9,52 @@ UNFUNDED_PROGRAMS = ("All-District-Crisis-Line 4410", "Alderwyn-Levy-RRH 4725",
 # Funding streams as they appear in program names; such programs need no mask rule.
 FUNDING_KEYWORDS = ("SSVF", "EHA", "GPD", "HCHV", "HUD-CoC", "CoC", "ESG", "PSH")
 
+# The standard tabs in order, for runs without a table of them. All but those in TAB_LAYOUTS have the full layout.
+STANDARD_TABS = (
+    "All",
+    "Alderwyn",
+    "Alderwyn Shelter",
+    "Brackmoor",
+    "Bridge",
+    "Corvane",
+    "CRISIS",
+    "Dunmarrow",
+    "Eskerly",
+    "Fennhollow",
+    "Gallowmere",
+    "HighMarsh",
+    "Mere",
+    "Puerto Añil",
+    "PSH",
+    "Quince",
+    "Tamberlow",
+)
+TAB_LAYOUTS = {"CRISIS": "reduced", "Mere": "location", "Quince": "location"}
+
+# The routes for runs without a table of them: tab, match type, value, and whether case matters.
+DEFAULT_ROUTES = (
+    ("Alderwyn", "prefix", "Alderwyn", True),
+    ("Alderwyn", "exclude_contains", "Night Haven", True),
+    ("Alderwyn Shelter", "prefix", "Alderwyn", True),
+    ("Alderwyn Shelter", "require_contains", "Night Haven", True),
+    ("Bridge", "prefix", "Bridge-Beds", True),
+    ("Bridge", "prefix", "Aftercare", True),
+    ("CRISIS", "prefix", "All-District-Crisis", True),
+    ("CRISIS", "prefix", "Wickglow Fund", True),
+    ("Mere", "location_contains", "Mere", False),
+    ("Quince", "location_contains", "Quince", False),
+    ("PSH", "contains", "-PSH", False),
+    ("Brackmoor", "prefix", "Brackmoor", True),
+    ("Corvane", "prefix", "Corvane", True),
+    ("Dunmarrow", "prefix", "Dunmarrow", True),
+    ("Eskerly", "prefix", "Eskerly", True),
+    ("Fennhollow", "prefix", "Fennhollow", True),
+    ("Gallowmere", "prefix", "Gallowmere", True),
+    ("HighMarsh", "prefix", "HighMarsh", True),
+    ("Puerto Añil", "prefix", "Puerto Añil", True),
+    ("Tamberlow", "prefix", "Tamberlow", True),
+)
+
 
 @dataclass(frozen=True)
 class ReportConfig:

@@ -35,7 +35,7 @@ def header_checks(sheets: DataFrame) -> DataFrame:
         "header",
         "file_id",
         "array_contains(headers, header) AS present",
-        "int(nullif(array_position(headers, header), 0)) AS column_no",
+        "get(header_columns, int(array_position(headers, header)) - 1) AS column_no",
         "if_absent",
     )
 
@@ -79,11 +79,22 @@ def client_id_findings(drops: Drops) -> DataFrame:
     return _finding(drops.bad_client_ids, "'bad_client_id'", detail, folder="'enrollments'")
 
 
+def stale_findings(workbooks: DataFrame, status: DataFrame) -> DataFrame:
+    """Those of the listed report workbooks whose drop cannot run now, so that they show an earlier run."""
+    owned = derive(workbooks, drop_id="try_cast(regexp_extract(top, '^drop_id=(.+)') AS BIGINT)")
+    left = owned.where("drop_id IS NOT NULL AND folder = ''").join(status.where("runnable"), "drop_id", "left_anti")
+    return _finding(left, "'stale_workbook'", "'is left from an earlier run; this run could not replace it'", "top")
+
+
 def unparsed_cells(drops: Drops) -> DataFrame:
-    """Per drop and typed export column, the filled ``cells`` that are no number or date, and the first one's row."""
+    """Per drop and typed export column, the filled ``cells`` that are no number or date, and the first one's row.
+
+    A workbook with a bad client id is left out, since none of its cells load.
+    """
+    loaded = drops.texts("enrollments").join(drops.bad_client_ids, "drop_id", "left_anti")
     typed = [field for field in ENROLLMENT_FIELDS if field.type != "string"]
     lost = {field.header: f"{field.name} IS NOT NULL AND {parse_cell(field)} IS NULL" for field in typed}
-    cells = derive(drops.texts("enrollments"), header=f"explode({labels_where(lost)})")
+    cells = derive(loaded, header=f"explode({labels_where(lost)})")
     return summarize(cells, ["drop_id", "header"], cells="count(*)", first_row="min(sheet_row)")
 
 

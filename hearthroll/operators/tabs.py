@@ -94,7 +94,7 @@ def column_widths(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     longest = "greatest(length(header), lengths[name])"
     floor = f"IF(name = 'program_name', {MIN_PROGRAM_WIDTH}, {MIN_WIDTH})"
     width = f"least(greatest({longest}, {floor}) + {WIDTH_PADDING}, {MAX_WIDTH})"
-    measured = catalog.join(summarize(lines, keys, lengths=f"map({lengths})"), keys, "left")
+    measured = catalog.join(summarize(lines, keys, lengths=f"map({lengths})", row_count="count(*)"), keys, "left")
     entry = f"named_struct('header', header, 'longest', {longest}, 'width', {width})"
     widths = f"zip_with(columns, headers, (name, header) -> {entry})"
     return derive(with_shown_columns(measured), widths=widths).drop("lengths")

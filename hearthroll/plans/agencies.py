@@ -1,45 +1,42 @@
 """The whole job from raw files, for every agency's drop at once.
 
 There is no loop over drops: ``drop_id`` is part of every key, so thousands of small reports are one Spark job. A
-large drop is deduplicated, sorted and numbered by many tasks. Its rows meet only where a file is read or written or
-its rules are joined, and the sheet that they came from bounds them to about a million.
+large drop is deduplicated, sorted and numbered by many tasks. Its rows meet only where a workbook is read or
+written, and the sheet that they came from bounds them to about a million.
 """
 
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
-from hearthroll.functions.sql import literal
+from hearthroll.errors import InputError
+from hearthroll.functions.sql import derive, literal, literals, summarize
 from hearthroll.operators.audit import audit_counts
-from hearthroll.operators.drop_checks import drop_status, findings_of
+from hearthroll.operators.drop_checks import PROBLEMS, drop_status, findings_of, stale_findings
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
-from hearthroll.operators.routing import fan_out, routing_rule_set, unrouted_programs, with_site_tabs
+from hearthroll.operators.routing import lines_of, on_tabs, routing_rule_set, unrouted_programs, with_site_tabs
 from hearthroll.operators.rules import RuleSet
-from hearthroll.operators.tabs import (
-    LINE_ORDER,
-    column_widths,
-    is_shown,
-    tab_catalog,
-    tab_manifest,
-    with_shown_columns,
-)
-from hearthroll.plans.findings import log_findings
-from hearthroll.scale.joins import lookup_join
-from hearthroll.scale.parallel import task_count
+from hearthroll.operators.run_log import input_messages, report_messages
+from hearthroll.operators.tabs import LINE_ORDER, is_shown, tab_catalog, tab_manifest, with_shown_columns
+from hearthroll.plans.findings import log_findings, log_messages
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 from hearthroll.scale.scratch import materialize, scratch_scope
-from hearthroll.schema import ALL_TAB, ENROLLMENT_KEY, TAB_FIELDS, names
+from hearthroll.schema import ALL_TAB, TAB_FIELDS, names
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.workbooks import write_workbooks
 from hearthroll.sources.drops import Drops
 from hearthroll.sources.files import with_explicit_files
+from hearthroll.sources.listing import list_files
 from hearthroll.sources.tables import Tables
+from hearthroll.storage import Location
 
 ExplicitFiles = Mapping[tuple[int, str], str]
 
+WORKBOOK_NAME = "enrollment_report"
+
 _TAB_KEYS = ["drop_id", "sheet_no"]
 
 
@@ -55,7 +52,9 @@ class AgencyReports:
 
     def __init__(self, tables: Tables, config: ReportConfig, explicit_files: ExplicitFiles | None = None):
         self._tables = tables
-        self._drops = drops = Drops(with_explicit_files(tables.export_files, explicit_files or {}))
+        self._config = config
+        files = tables.read_if_present("export_files") if explicit_files else tables.export_files
+        self._drops = drops = Drops(with_explicit_files(files, explicit_files or {}))
         checked = materialize(drop_status(drops).join(drops.export_shapes, "drop_id", "left"), "status")
         self.status = checked.drop("findings", "enrollment_columns", "absent")
         self.findings = findings_of(checked)
@@ -76,16 +75,25 @@ class AgencyReports:
         return materialize(tab_catalog(self._tables.report_tabs, self.routes, drops=drops), "catalog")
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """One row per drop, tab and survivor, in order and with its tab's layout; computed once and stored."""
-        routed = with_site_tabs(self.report, self.routes)
-        carried = routed.selectExpr("drop_id", "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
-        placed = lookup_join(fan_out(carried), self.catalog, ["drop_id", "tab_name"], ENROLLMENT_KEY)
-        return sort_into_slices(placed, _TAB_KEYS, LINE_ORDER, task_count(self._tables.spark))
-
-    def numbered(self) -> DataFrame:
-        """The `lines` with their ``row_no``."""
-        return number_slices(self.lines, _TAB_KEYS)
+    def placed(self) -> DataFrame:
+        """Each report row once, with the catalog entries of the ``tabs`` that it is on."""
+        routed = with_site_tabs(self.report, self.routes, export=self._enrollments)
+        narrow = routed.select("drop_id", "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
+        return on_tabs(narrow, self.catalog)
+
+    def summaries(self, lines: DataFrame) -> dict[str, DataFrame]:
+        """Each drop's ``manifest``, ``uncovered_programs`` and ``unrouted_programs``, given the lines of its tabs."""
+        survivors = lines.where(f"tab_name = {literal(ALL_TAB)}")
+        return {
+            "manifest": tab_manifest(self.catalog, lines),
+            "uncovered_programs": uncovered_programs(survivors, self.lookups.supplied_masks, self._config),
+            "unrouted_programs": unrouted_programs(survivors),
+        }
+
+    def messages(self, lines: DataFrame) -> DataFrame:
+        """What each drop's operator should know, given the lines of its tabs."""
+        about_inputs = input_messages(self.status, self._drops.opened)
+        return about_inputs.unionByName(report_messages(*self.summaries(lines).values()))
 
     def audit(self, survivors: DataFrame) -> DataFrame:
         """Each drop's run log, given its `report` rows."""
@@ -106,23 +114,23 @@ def publish_agency_reports(
 
     ``explicit_files`` maps a drop id and folder to a file that is read instead of what the folder holds.
 
-    ``tabs`` has one file per drop, holding its tabs in order as JSON lines: drops differ in the columns that
-    they have, and a record simply leaves out what its tab does not show. ``manifest``, ``audit``,
-    ``uncovered_programs`` and ``unrouted_programs`` have rows per drop. Drops that cannot run are recorded in
-    ``status`` and ``findings``, and stop nothing.
+    ``tabs`` is Parquet in order of drop, tab and line, cut by size into folders ``part=<n>``. ``manifest`` gives each
+    tab's ``parts`` and ``columns``; a column that a tab leaves out holds nothing, and `read_drop_tab` omits it.
+    ``audit``, ``uncovered_programs``, ``unrouted_programs`` and the JSON lines of ``log`` have rows per drop. Drops
+    that cannot run are recorded in ``status`` and ``findings``, and stop nothing.
     """
     reports = AgencyReports(tables, config, explicit_files)
+    lines = derive(sort_into_slices(reports.placed, _TAB_KEYS, LINE_ORDER, fan_out=lines_of), part="_slice")
     shown = (f"IF({is_shown(name)}, {name}, NULL) AS {name}" for name in names(TAB_FIELDS))
-    tabs = reports.numbered().selectExpr("drop_id", "tab_name", "tab_order", "row_no", *shown)
-    by_drop = tabs.repartition(task_count(tables.spark), "drop_id")
-    ordered = by_drop.sortWithinPartitions("drop_id", "tab_order", "row_no")
-    survivors = reports.lines.where(f"tab_name = {literal(ALL_TAB)}")
+    tabs = number_slices(lines, _TAB_KEYS).selectExpr("part", "drop_id", "tab_name", "tab_order", "row_no", *shown)
+    summaries = reports.summaries(lines)
+    parts = summarize(lines, ["drop_id", "tab_name"], parts="sort_array(collect_set(part))")
     datasets = {
-        "tabs": Dataset(ordered, partition_by=["drop_id"], format="json", options={"ignoreNullFields": "true"}),
-        "manifest": tab_manifest(reports.catalog, reports.lines),
-        "audit": reports.audit(survivors),
-        "uncovered_programs": uncovered_programs(survivors, reports.lookups.supplied_masks, config),
-        "unrouted_programs": unrouted_programs(survivors),
+        "tabs": Dataset(tabs.sortWithinPartitions("part", "drop_id", "tab_order", "row_no"), partition_by=["part"]),
+        **summaries,
+        "manifest": summaries["manifest"].join(parts, ["drop_id", "tab_name"], "left"),
+        "audit": reports.audit(lines.where(f"tab_name = {literal(ALL_TAB)}")),
+        "log": log_dataset(reports.messages(lines)),
         "status": reports.status,
         "findings": reports.findings,
     }
@@ -132,25 +140,70 @@ def publish_agency_reports(
     return publication
 
 
+def log_dataset(messages: DataFrame) -> Dataset:
+    """Messages as JSON lines that start with their drop's id, with each drop's together."""
+    return Dataset(messages.repartition("drop_id").sortWithinPartitions("drop_id", "kind", "subject"), format="json")
+
+
+def read_drop_tab(publication: Publication, drop_id: int, tab_name: str) -> DataFrame:
+    """One published tab, with ``row_no`` and just the columns that it shows. Only the parts that hold it are read."""
+    is_wanted = f"drop_id = {drop_id:d}L AND tab_name = {literal(tab_name)}"
+    tab = publication.read("manifest").where(is_wanted).first()
+    if tab is None:
+        raise InputError(f"Drop {drop_id} has no tab {tab_name}")
+    in_parts = f"part IN ({literals(tab.parts)})" if tab.parts else "false"
+    return publication.read("tabs").where(f"{in_parts} AND {is_wanted}").select("row_no", *tab.columns)
+
+
 @scratch_scope()
 def deliver_workbooks(
     tables: Tables,
     output_dir: str,
     config: ReportConfig,
     explicit_files: ExplicitFiles | None = None,
-    output_name: str = "enrollment_report",
+    output_name: str = WORKBOOK_NAME,
 ) -> DataFrame:
     """Write ``<output_dir>/drop_id=<id>/<output_name>_<date>.xlsx`` for each drop that can run.
 
-    A rerun replaces that date's files. Returns one row per written sheet, with its file, tab, headers and counts.
-    These ``sheets`` and the ``findings`` about all drops are also published under ``<output_dir>/log``.
+    A rerun replaces that date's files. One that it cannot replace, because its drop no longer runs, is reported as a
+    ``stale_workbook``. Returns one row per written sheet, with its file, tab, headers and counts. These ``sheets``
+    and the ``findings`` about all drops are also published under ``<output_dir>/log``.
     """
     reports = AgencyReports(tables, config, explicit_files)
     file_name = f"{output_name}_{config.report_date.isoformat()}.xlsx"
-    sheets = column_widths(reports.catalog, reports.lines)
-    written = write_workbooks(reports.numbered(), sheets, output_dir, file_name, config)
+    findings = reports.findings
+    if Location(tables.spark, output_dir).exists():
+        earlier = list_files(tables.spark, output_dir).where(f"file_name = {literal(file_name)}")
+        findings = findings.unionByName(stale_findings(materialize(earlier, "earlier"), reports.status))
+    written = write_workbooks(materialize(reports.placed, "placed"), reports.catalog, output_dir, file_name, config)
     described = with_shown_columns(reports.catalog).select(*_TAB_KEYS, "tab_name", "headers").join(written, _TAB_KEYS)
     record = Publication.of_date(tables.spark, f"{output_dir}/log", config.report_date)
-    record.publish({"sheets": described, "findings": reports.findings})
+    record.publish({"sheets": described, "findings": findings})
     log_findings(record)
     return record.read("sheets")
+
+
+@scratch_scope()
+def report_from_workbooks(
+    spark: SparkSession,
+    enrollments: str,
+    referrals: str,
+    output_dir: str,
+    config: ReportConfig,
+    file_name: str | None = None,
+) -> str:
+    """Turn an enrollment and a referral workbook into the report workbook, and return its path.
+
+    No table is needed: the built-in tabs, routes and masks apply. The file is named with the report date unless a
+    name is given, and a rerun replaces it. A pair that cannot run raises `InputError` before anything is written.
+    """
+    paths = {"enrollments": enrollments, "referrals": referrals}
+    reports = AgencyReports(Tables(spark), config, {(0, folder): path for folder, path in paths.items()})
+    faults = reports.findings.where(f"finding IN ({literals(PROBLEMS)})").collect()
+    if faults:
+        raise InputError("; ".join(sorted(f"{paths[fault.folder]}: {fault.detail}" for fault in faults)))
+    placed = materialize(reports.placed, "placed")
+    file_name = file_name or f"{WORKBOOK_NAME}_{config.report_date.isoformat()}.xlsx"
+    sheets = write_workbooks(placed, reports.catalog, output_dir, file_name, config, folder_per_drop=False).collect()
+    log_messages(reports.messages(lines_of(placed)))
+    return sheets[0].file

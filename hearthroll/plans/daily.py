@@ -13,7 +13,9 @@ from hearthroll.operators.audit import audit_counts
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
 from hearthroll.operators.routing import IS_UNROUTED, fan_out, routing_rule_set, unrouted_programs, with_site_tabs
+from hearthroll.operators.run_log import report_messages
 from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
+from hearthroll.plans.findings import log_messages
 from hearthroll.scale.ranking import number_slices, sort_into_slices
 from hearthroll.scale.scratch import scratch_scope
 from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
@@ -44,7 +46,8 @@ class SiteReport:
         if routes.is_empty:
             routes = routing_rule_set(tables.default_routes)
         self.catalog = derive(tab_catalog(tables.report_tabs, routes, absent), tab=TAB_FOLDER)
-        self.lines = fan_out(with_site_tabs(build_report(enrollments, self.lookups, config), routes))
+        self._routed = with_site_tabs(build_report(enrollments, self.lookups, config), routes, export=enrollments)
+        self.lines = fan_out(self._routed)
         self._tab_keys = [*scope_of(enrollments), "sheet_no"]
 
     @classmethod
@@ -54,17 +57,24 @@ class SiteReport:
 
     @cached_property
     def _tabs(self) -> list[Row]:
-        """The catalog in order. Its size is bounded by the checked limits on standard tabs and rules."""
+        """The catalog in order. It is configuration: its size follows the rule file, not the export."""
         return sorted(self.catalog.select("sheet_no", "tab_name", "layout", "tab").collect())
 
     @cached_property
     def _sorted_lines(self) -> DataFrame:
-        """The lines in tab order, computed once and stored. To keep them narrow, a tab is known by its number."""
+        """The lines in order, computed once and stored. To keep them narrow, a tab is known by its number.
+
+        Survivors have the same order on every tab, so each is shuffled once and only then copied to its tabs.
+        """
         sheet_no = f"int(array_position({literal(tab.tab_name for tab in self._tabs)}, tab_name))"
-        lines = derive(self.lines, sheet_no=sheet_no, is_unrouted=IS_UNROUTED)
-        narrow = lines.selectExpr(*self._tab_keys, "event_key", "is_unrouted", "has_legal_aid", *names(TAB_FIELDS))
+
+        def copy_to_tabs(routed: DataFrame) -> DataFrame:
+            return derive(fan_out(routed), sheet_no=sheet_no, is_unrouted=IS_UNROUTED).drop("site_tabs", "tab_name")
+
+        carried = [*scope_of(self._routed), "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS)]
+        narrow = self._routed.select(*carried)
         labels = {name: f"{literal(tab[name] for tab in self._tabs)}[sheet_no - 1]" for name in ("tab_name", "tab")}
-        return derive(sort_into_slices(narrow, self._tab_keys, LINE_ORDER), **labels)
+        return derive(sort_into_slices(narrow, self._tab_keys, LINE_ORDER, fan_out=copy_to_tabs), **labels)
 
     def _lines_on(self, tabs: Iterable[Row]) -> DataFrame:
         numbers = literals(tab.sheet_no for tab in tabs)
@@ -104,7 +114,8 @@ def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig)
     """Run the daily job and publish it under ``<output_dir>/report_date=<date>``, replacing that date whole.
 
     The datasets are the tabs by layout, their ``manifest``, the ``audit`` counts, ``uncovered_programs`` and
-    ``unrouted_programs``. The publication's notes list the ``fallbacks`` that were used.
+    ``unrouted_programs``. The publication's notes list the ``fallbacks`` that were used. Tab sizes and both kinds of
+    program are also logged.
     """
     report = SiteReport.of_today(tables, config)
     fallbacks = report.fallbacks()
@@ -120,6 +131,7 @@ def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig)
     }
     publication = Publication.of_date(tables.spark, output_dir, config.report_date)
     publication.publish(datasets, fallbacks=fallbacks)
+    log_messages(report_messages(*map(publication.read, ("manifest", "uncovered_programs", "unrouted_programs"))))
     return publication
 
 

@@ -1,7 +1,9 @@
-"""Telling people what a job found wrong with their files."""
+"""Telling people what a job produced, and what it found wrong with their files."""
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from hearthroll.functions.sql import summarize
 from hearthroll.sinks.publication import Publication
 
@@ -13,3 +15,10 @@ def log_findings(publication: Publication) -> None:
     example = "min(concat_ws(' ', 'drop', drop_id, folder, file_name, detail))"
     for kind in summarize(publication.read("findings"), ["finding"], cases="count(*)", example=example).collect():
         log.warning("%d x %s, as in: %s. See %s", kind.cases, kind.finding, kind.example, publication.path("findings"))
+
+
+def log_messages(messages: DataFrame) -> None:
+    """Show one run's messages in the operator's log, the largest cases of each kind first."""
+    ordered = messages.coalesce(1).sortWithinPartitions("kind", messages.row_count.desc(), "subject")
+    for entry in ordered.select("level", "message").toLocalIterator():
+        log.log(logging.getLevelNamesMapping()[entry.level.upper()], "%s", entry.message)

@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
+from hearthroll.functions.sql import literals
 from hearthroll.operators import drop_checks
 from hearthroll.operators.masking import FLAGS, normalize_mask_rules
 from hearthroll.operators.referrals import approved_clients
+from hearthroll.operators.routing import lines_of
 from hearthroll.operators.staff import staff_directory
-from hearthroll.plans.agencies import AgencyReports, deliver_workbooks, publish_agency_reports
+from hearthroll.plans.agencies import AgencyReports, deliver_workbooks, log_dataset, publish_agency_reports
 from hearthroll.plans.findings import log_findings
 from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.scratch import fresh_folder, materialize
 from hearthroll.schema import TAB_FIELDS, names
 from hearthroll.sinks.publication import publish
+from hearthroll.sinks.workbooks import read_workbooks
 from hearthroll.sources.drops import Drops
-from hearthroll.sources.files import IS_WORKBOOK, candidate_workbooks, chosen_files, file_manifest, read_drop_folders
-from hearthroll.sources.sheets import decode_files, long_cells
+from hearthroll.sources.files import (
+    ESSENTIAL_FOLDERS,
+    IS_WORKBOOK,
+    candidate_workbooks,
+    chosen_files,
+    file_manifest,
+    read_drop_folders,
+)
+from hearthroll.sources.sheets import decode_cells, decode_headers, long_cells
 from hearthroll.sources.tables import Tables
 
 
@@ -29,7 +39,7 @@ def select_exports(spark: SparkSession, data_dir: str, real_folders: bool = Fals
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every workbook's first sheet as one table of text cells. Unreadable workbooks are published as ``findings``."""
-    sheets = materialize(decode_files(candidate_workbooks(Tables(spark, data_dir).export_files)), "sheets")
+    sheets = materialize(decode_cells(candidate_workbooks(Tables(spark, data_dir).export_files)), "sheets")
     log_findings(publish(output_dir, findings=drop_checks.unreadable_findings(sheets)))
     return long_cells(sheets)
 
@@ -37,7 +47,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen workbook's headers against those expected, and what a missing one leads to."""
     workbooks = chosen_files(Tables(spark, data_dir).export_files).where(IS_WORKBOOK)
-    return drop_checks.header_checks(decode_files(workbooks))
+    return drop_checks.header_checks(decode_headers(workbooks))
 
 
 def load_enrollments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,6 +115,25 @@ def write_report_workbooks(
     return sheets.drop("file")
 
 
+def report_from_two_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
+    """Turn each agency's two exports alone into its report workbook, and return what the workbooks hold."""
+    output_dir = output_dir or fresh_folder(spark, "workbooks")
+    pairs = Tables(spark, data_dir).export_files.where(f"folder IN ({literals(ESSENTIAL_FOLDERS)})")
+    sheets = deliver_workbooks(Tables(spark, data_dir, export_files=pairs), output_dir, config)
+    return read_workbooks(sheets, output_dir)
+
+
+def run_warnings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
+    """The published ``log`` of every agency's run: tab sizes, programs without rules, and gaps in its input."""
+    reports = AgencyReports(Tables(spark, data_dir), config)
+    placed = materialize(reports.placed.select("drop_id", "program_name", "site_tabs", "tabs"), "placed")
+    return publish(output_dir, log=log_dataset(reports.messages(lines_of(placed)))).read("log")
+
+
 def _open_folder(spark: SparkSession, data_dir: str, folder: str, output_dir: str | None) -> Drops:
     """Decode one folder of every drop, and publish and log the ``findings`` about its files."""
     drops = Drops(Tables(spark, data_dir).export_files, [folder])

@@ -4,42 +4,91 @@ Spark renders every row's XML and sorts the pieces by drop, sheet and line; task
 A drop came from a single sheet, so each of its tabs fits on one.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.cells import shown_text
 from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import derive, literal, union_all
-from hearthroll.operators.tabs import is_shown
+from hearthroll.operators.routing import TAB_ENTRY, lines_of
+from hearthroll.operators.tabs import LINE_ORDER, column_widths, is_shown
 from hearthroll.scale.parallel import task_count
 from hearthroll.schema import LOCATION_FIELD, LOCATION_INDEX, REPORT_FIELDS, Field
 from hearthroll.sinks import xlsx_package
 from hearthroll.sinks.xlsx_package import CENTERED_STYLE, DATE_STYLE, HEADER_STYLE, OVERDUE_STYLE
+from hearthroll.sources import decoding, xlsx
+from hearthroll.sources.decoding import FileReader
+from hearthroll.sources.xlsx import read_sheets
 from hearthroll.storage import Location
 
-# The writer travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(xlsx_package)
+# The writer and the reader travel with each task, so executors need no copy of this package.
+for module in (xlsx_package, decoding, xlsx):
+    cloudpickle.register_pickle_by_value(module)
 
 _WRITTEN = "drop_id bigint, sheet_no bigint, row_count bigint, overdue_cells bigint, file string"
+_READ_BACK = pa.schema({"drop_id": "int64", "sheet_no": "int32", "row_no": "int64", "cells": pa.list_(pa.string())})
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
 def write_workbooks(
-    lines: DataFrame, sheets: DataFrame, folder: str, file_name: str, config: ReportConfig
+    placed: DataFrame,
+    catalog: DataFrame,
+    folder: str,
+    file_name: str,
+    config: ReportConfig,
+    folder_per_drop: bool = True,
 ) -> DataFrame:
     """One row per written sheet. Computing it writes ``<folder>/drop_id=<id>/<file_name>`` for each drop.
 
-    ``lines`` are numbered and carry their tab's catalog columns. ``sheets`` is the catalog with `column_widths`.
+    ``placed`` are the rows of `on_tabs`. They are read twice, to measure the columns and to fill them, and shuffled
+    once. A single drop can do without its own folder.
     """
-    spark = lines.sparkSession
-    uri = Location(spark, folder).uri().replace("s3a://", "s3://")
-    pieces = union_all(_sheet_heads(sheets), _sheet_rows(lines, config))
-    ordered = pieces.repartition(task_count(spark), "drop_id").sortWithinPartitions("drop_id", "sheet_no", "row_no")
-    written = ordered.mapInArrow(partial(xlsx_package.write_files, uri, file_name), _WRITTEN)
-    return derive(written, file=f"concat({literal(folder)}, '/', file)")
+    spark = placed.sparkSession
+    heads = _sheet_heads(column_widths(catalog, lines_of(placed)))
+    by_drop = union_all(heads, placed).repartition(task_count(spark), "drop_id")
+    pieces = derive(lines_of(by_drop), is_line="head IS NULL")
+    sheet, order = ["drop_id", "sheet_no"], [F.asc_nulls_last(column) for column in ("is_line", *LINE_ORDER)]
+    numbered = pieces.withColumn("sheet_row", F.row_number().over(Window.partitionBy(*sheet).orderBy(*order)))
+    rendered = numbered.sortWithinPartitions(*sheet, *order).selectExpr(
+        *sheet, "head", f"IF(is_line, {_line(config)}, NULL) AS xml", f"{is_overdue(config)} AS highlighted"
+    )
+    write = partial(xlsx_package.write_files, Location(spark, folder).uri(), file_name, folder_per_drop)
+    return derive(rendered.mapInArrow(write, _WRITTEN), file=f"concat({literal(folder)}, '/', file)")
+
+
+def read_workbooks(sheets: DataFrame, folder: str) -> DataFrame:
+    """What the workbooks written to a folder hold: each of their ``sheets`` row by row, as the ``cells`` are shown.
+
+    ``row_no`` 0 is the header. An empty cell is ''.
+    """
+    spark = sheets.sparkSession
+    uri = Location(spark, folder).uri()
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = FileReader()
+        for drop_id, path in (file.values() for batch in batches for file in batch.to_pylist()):
+            content = reader.read(uri + quote(path.removeprefix(folder)))
+            rows = (
+                (drop_id, sheet_no, sheet_row - 1, [cells.get(place + 1, "") for place in range(max(cells, default=0))])
+                for sheet_no, sheet in enumerate(read_sheets(content, lambda day: f"{day:%m/%d}/{day.year:04d}"), 1)
+                for sheet_row, cells in sheet
+            )
+            while chunk := list(islice(rows, 2000)):
+                yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_READ_BACK)
+
+    files = sheets.where("sheet_no = 1").select("drop_id", "file").repartition(task_count(spark), "drop_id")
+    rows = files.mapInArrow(read, from_arrow_schema(_READ_BACK)).join(sheets, ["drop_id", "sheet_no"])
+    padded = "concat(cells, array_repeat('', size(headers) - size(cells))) AS cells"
+    return rows.selectExpr("drop_id", "sheet_no", "tab_name", "row_no", padded)
 
 
 def _sheet_heads(measured: DataFrame) -> DataFrame:
@@ -47,18 +96,20 @@ def _sheet_heads(measured: DataFrame) -> DataFrame:
     header_cells = f"transform(headers, header -> {_text_cell('header', HEADER_STYLE)})"
     columns = f"array_join(transform(widths, (entry, i) -> {column}), '')"
     xml = f"concat('<cols>', {columns}, '</cols><sheetData>', {_row(header_cells, '1')})"
-    last_column = f"{_letter('size(columns) - 1')} AS last_column"
-    return measured.selectExpr("drop_id", "sheet_no", "0L AS row_no", f"{xml} AS xml", "tab_name", last_column)
+    # An escaped character takes up to 7 bytes, and a cell's markup up to 100.
+    row_bytes = "aggregate(widths, 0L, (total, entry) -> total + 7L * entry.longest + 100)"
+    most_bytes = f"(coalesce(row_count, 0) + 1) * {row_bytes}"
+    head = f"struct(tab_name, {xml} AS xml, {_letter('size(columns) - 1')} AS last_column, {most_bytes} AS most_bytes)"
+    return measured.selectExpr("drop_id", f"array({TAB_ENTRY}) AS tabs", f"{head} AS head")
 
 
-def _sheet_rows(lines: DataFrame, config: ReportConfig) -> DataFrame:
+def _line(config: ReportConfig) -> str:
     def if_shown(field: Field) -> str:
         return f"IF({is_shown(field.name)}, coalesce({_cell(field, config)}, '/>'), '')"
 
     report_cells = f"array_remove(array({', '.join(map(if_shown, REPORT_FIELDS))}), '')"
     cells = f"array_insert({report_cells}, {LOCATION_INDEX + 1}, {if_shown(LOCATION_FIELD)})"
-    xml = _row(f"filter({cells}, cell -> cell != '')", "row_no + 1")
-    return lines.selectExpr("drop_id", "sheet_no", "row_no", f"{xml} AS xml", f"{is_overdue(config)} AS highlighted")
+    return _row(f"filter({cells}, cell -> cell != '')", "sheet_row")
 
 
 def _letter(index: str) -> str:

@@ -56,7 +56,9 @@ _SHEET_START = f"""<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookVie
 _SHEET_END = """</sheetData><autoFilter ref="A1:{last_cell}"/></worksheet>"""
 
 
-def write_files(uri: str, file_name: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_files(
+    uri: str, file_name: str, folder_per_drop: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write one workbook per drop from XML pieces sorted by drop, sheet and line, and describe its sheets.
 
     A file is completed under a temporary name and then moved into place, so retries and reruns replace it whole.
@@ -64,17 +66,17 @@ def write_files(uri: str, file_name: str, batches: Iterable[pa.RecordBatch]) ->
     files, root = FileSystem.from_uri(uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for drop_id, of_drop in groupby(pieces, itemgetter("drop_id")):
-        home = f"drop_id={drop_id}"
-        draft = f"{root}/{home}/.{uuid.uuid4().hex}.draft"
+        home = f"drop_id={drop_id}/" if folder_per_drop else ""
+        draft = f"{root}/{home}.{uuid.uuid4().hex}.draft"
         files.create_dir(f"{root}/{home}")
         with files.open_output_stream(draft) as output:
             workbook = _Workbook(output)
             sheets = [
-                {"drop_id": drop_id, "sheet_no": number, **workbook.add_sheet(of_sheet), "file": f"{home}/{file_name}"}
+                {"drop_id": drop_id, "sheet_no": number, **workbook.add_sheet(of_sheet), "file": f"{home}{file_name}"}
                 for number, of_sheet in groupby(of_drop, itemgetter("sheet_no"))
             ]
             workbook.close()
-        files.move(draft, f"{root}/{home}/{file_name}")
+        files.move(draft, f"{root}/{home}{file_name}")
         yield pa.RecordBatch.from_pylist(sheets)
 
 
@@ -87,10 +89,12 @@ class _Workbook:
 
     def add_sheet(self, pieces: Iterator[dict]) -> dict[str, int]:
         """Append a sheet from its head and its lines, and count the lines and highlights written."""
-        head = next(pieces)
+        head = next(pieces)["head"]
         self._titles.append(self._free_title(head["tab_name"]))
         row_count = overdue_cells = 0
-        with self._package.open(f"xl/worksheets/sheet{len(self._titles)}.xml", "w") as part:
+        # Some spreadsheet programs reject 64-bit entries, so only sheets that may need one get one.
+        may_be_huge = head["most_bytes"] > zipfile.ZIP64_LIMIT
+        with self._package.open(f"xl/worksheets/sheet{len(self._titles)}.xml", "w", force_zip64=may_be_huge) as part:
             part.write((_SHEET_START + head["xml"]).encode())
             for line in pieces:
                 part.write(_escaped(line["xml"]).encode())

@@ -1,11 +1,19 @@
-"""Turning the bytes of input files into Arrow rows of text cells. This runs inside tasks."""
+"""Turning input files into Arrow rows of text cells. This runs inside tasks.
+
+A decoded file takes room in proportion to its filled cells and its distinct texts, wherever on the sheet they lie,
+and its rows leave in batches of bounded size.
+"""
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 from hearthroll.functions.text import WHITE_SPACE
 from hearthroll.sources.xlsx import read_first_sheet
@@ -35,70 +43,144 @@ MISSING_TOKENS = frozenset(
 )
 
 HEADER_ROW = 1
-ROWS_PER_BATCH = 10_000
+BATCH_BYTES = 4 << 20
 
-_ROW_COLUMNS = pa.schema({"sheet_row": pa.int32(), "cells": pa.list_(pa.string())})
-_FILE_COLUMNS = pa.schema(
-    {"headers": pa.list_(pa.string()), "error": pa.string(), "data_rows": pa.int64(), "cell_count": pa.int64()}
+FILE_FACTS = pa.schema(
+    {
+        "headers": pa.list_(pa.string()),
+        "header_columns": pa.list_(pa.int32()),
+        "error": pa.string(),
+        "data_rows": pa.int64(),
+        "cell_count": pa.int64(),
+        "sheet_row": pa.int32(),
+    }
 )
-DECODED = pa.schema([*_FILE_COLUMNS, *_ROW_COLUMNS])
-
-Rows = Iterator[tuple[int, list[str | None]]]
-
 
-def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``file_bytes`` by the `DECODED` columns, giving one row per file and one per data row."""
-    for batch in batches:
-        for index in range(len(batch)):
-            origin = batch.slice(index, 1)
-            facts, chunks = _decode_file(origin["file_name"][0].as_py(), origin["file_bytes"][0].as_py())
-            file = _side_by_side(origin.drop_columns("file_bytes"), pa.RecordBatch.from_pylist([facts], _FILE_COLUMNS))
-            for chunk in chunks:
-                yield _side_by_side(file.take(pa.repeat(0, len(chunk))), chunk)
-
-
-def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(left.columns + right.columns, left.column_names + right.column_names)
-
-
-def _decode_file(name: str, content: bytes) -> tuple[dict[str, object], list[pa.RecordBatch]]:
-    """A file is read to its end before any row is given out, so one that breaks halfway gives none."""
+Columns = Iterator[dict[str, pa.Array]]
+
+
+class Sheet:
+    """A file's headers by column, and the row, column and text number of each cell below them."""
+
+    def __init__(self, name: str, content: bytes):
+        is_csv = name.endswith(".csv")
+        missing, numbers, places = frozenset() if is_csv else MISSING_TOKENS, {}, array("i")
+        self.headers: dict[int, str] = {}
+        for row_no, cells in _read_csv(content) if is_csv else read_first_sheet(content):
+            for column_no, text in cells.items():
+                if row_no != HEADER_ROW and text not in missing:
+                    places.extend((row_no, column_no, numbers.setdefault(text, len(numbers))))
+                elif row_no == HEADER_ROW and (header := text if is_csv else text.strip(WHITE_SPACE)):
+                    self.headers[column_no] = header
+        self.headers = dict(sorted(self.headers.items()))
+        self._cells = np.frombuffer(places, np.int32).reshape(-1, 3)
+        self._texts = pa.array(list(numbers), pa.large_string())
+        self._lengths = np.fromiter(map(len, numbers), np.int64)
+
+    def facts(self) -> dict[str, object]:
+        """The `FILE_FACTS` of a readable file."""
+        counts = {"data_rows": len(np.unique(self._cells[:, 0])), "cell_count": len(self._cells)}
+        return {"headers": list(self.headers.values()), "header_columns": list(self.headers), **counts}
+
+    def cells(self) -> Columns:
+        """One row per cell: ``sheet_row``, ``column_no``, ``header`` and ``cell_text``."""
+        used, header_no = np.unique(self._cells[:, 1], return_inverse=True)
+        headers = [self.headers.get(column_no, "") for column_no in used.tolist()]
+        sizes = self._lengths[self._cells[:, 2]] + np.fromiter(map(len, headers), np.int64)[header_no]
+        for part in _batches(sizes):
+            rows, columns, numbers = map(pa.array, self._cells[part].T)
+            header = pa.array(headers, pa.large_string()).take(header_no[part])
+            yield {"sheet_row": rows, "column_no": columns, "header": header, "cell_text": self._texts.take(numbers)}
+
+    def records(self, defaults: Mapping[str, str | None]) -> Columns:
+        """One row per data row, in which ``cell_<n>`` is the text under the nth of the given headers.
+
+        Of repeated headers the leftmost counts. An absent one gives its default in every row.
+        """
+        leftmost = {header: column_no for column_no, header in reversed(self.headers.items())}
+        rows, row_of_cell = np.unique(self._cells[:, 0], return_inverse=True)
+        texts = pa.concat_arrays([self._texts, pa.array([*defaults.values(), None], pa.large_string())])
+        numbers = np.full((len(defaults), len(rows)), len(texts) - 1, np.int32)
+        for position, header in enumerate(defaults):
+            if header in leftmost:
+                in_column = self._cells[:, 1] == leftmost[header]
+                numbers[position, row_of_cell[in_column]] = self._cells[in_column, 2]
+            else:
+                numbers[position] = len(self._texts) + position
+        lengths = np.pad(self._lengths, (0, len(defaults) + 1))
+        for part in _batches(sum(lengths[column] for column in numbers)):
+            cells = {f"cell_{position}": texts.take(column[part]) for position, column in enumerate(numbers)}
+            yield {"sheet_row": pa.array(rows[part]), **cells}
+
+
+def _batches(sizes: np.ndarray) -> Iterator[slice]:
+    batch_no = np.cumsum(sizes + 100) // BATCH_BYTES
+    bounds = np.flatnonzero(np.diff(batch_no, prepend=-1, append=-1))
+    return (slice(start, end) for start, end in pairwise(bounds))
+
+
+def _read_csv(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    records = filter(None, csv.reader(io.StringIO(content.decode("utf-8"), newline="")))
+    return enumerate((dict(enumerate(record, 1)) for record in records), HEADER_ROW)
+
+
+class FileReader:
+    """Reads whole files by their URI, connecting to each file system once."""
+
+    def __init__(self):
+        self._systems: dict[str, tuple[FileSystem, str]] = {}
+
+    def read(self, uri: str) -> bytes:
+        """The file's bytes; none if it has gone since it was listed."""
+        scheme, authority, path, *_ = urlsplit(uri)
+        if (system := f"{scheme}://{authority}/") not in self._systems:
+            self._systems[system] = FileSystem.from_uri(system)
+        files, root = self._systems[system]
+        try:
+            with files.open_input_file(root.rstrip("/") + unquote(path)) as source:
+                return source.readall()
+        except FileNotFoundError:
+            return b""
+
+
+def decode_batches(
+    schema: pa.Schema, body: Callable[[Sheet, str], Columns], repeated: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each file, one row with its own columns and its `FILE_FACTS`, then the rows of ``body(sheet, folder)``.
+
+    Those carry only the file's ``repeated`` columns. A file is read to its end before any row is given out, so one
+    that breaks halfway gives none.
+    """
+    reader, held, size = FileReader(), [], 0
+    for file in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
+        content = reader.read(file["file_uri"]) if file.get("file_uri") else file["file_bytes"]
+        for rows in _decode_file(file, content, schema, body, repeated):
+            held.append(rows)
+            size += rows.get_total_buffer_size()
+            if size >= BATCH_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _decode_file(
+    file: dict, content: bytes, schema: pa.Schema, body: Callable[[Sheet, str], Columns], repeated: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     try:
-        headers, rows = _read_csv(content) if name.endswith(".csv") else _read_workbook(content)
-        chunks = _compact(rows)
+        sheet = Sheet(file["file_name"], content)
+        facts, parts = sheet.facts(), body(sheet, file["folder"])
     except MemoryError:
         raise
     except Exception as error:
         # Damaged files fail in countless ways. Only the kind is kept, since a message could quote a cell.
-        return {"headers": [], "error": type(error).__name__}, _compact(iter(()))
-    values = [chunk["cells"].flatten() for chunk in chunks]
-    cell_count = sum(len(cells) - cells.null_count for cells in values)
-    return {"headers": headers, "data_rows": sum(map(len, chunks)) - 1, "cell_count": cell_count}, chunks
-
-
-def _compact(data_rows: Rows) -> list[pa.RecordBatch]:
-    """The file's own row and its data rows in Arrow form, which takes a fraction of the memory."""
-    rows, chunks = chain([(HEADER_ROW, [])], data_rows), []
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        chunks.append(pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW_COLUMNS))
-    return chunks
-
-
-def _read_workbook(content: bytes) -> tuple[list[str], Rows]:
-    def in_order(cells: dict[int, str]) -> Iterator[str | None]:
-        return map(cells.get, range(1, max(cells, default=0) + 1))
-
-    sheet = read_first_sheet(content)
-    top = dict(islice(sheet, 1))
-    headers = [(text or "").strip(WHITE_SPACE) for text in in_order(top.pop(HEADER_ROW, {}))]
-    return headers, (
-        (row_no, [None if text in MISSING_TOKENS else text for text in in_order(cells)])
-        for row_no, cells in chain(top.items(), sheet)
-        if not MISSING_TOKENS.issuperset(cells.values())
-    )
-
-
-def _read_csv(content: bytes) -> tuple[list[str], Rows]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    records = filter(None, csv.reader(io.StringIO(content.decode("utf-8"), newline="")))
-    return next(records, []), enumerate(records, HEADER_ROW + 1)
+        facts, parts = {"headers": [], "header_columns": [], "error": type(error).__name__}, ()
+    own_values = {**file, **facts, "sheet_row": HEADER_ROW}
+    own_row = pa.RecordBatch.from_struct_array(pa.array([own_values], pa.struct(schema)))
+    yield own_row
+    for columns in parts:
+        count = len(columns["sheet_row"])
+        columns |= {name: pa.repeat(own_row[name][0], count) for name in repeated}
+        filled = [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(count, f.type) for f in schema]
+        yield pa.RecordBatch.from_arrays(filled, schema=schema)

@@ -13,38 +13,34 @@ from hearthroll.scale.scratch import materialize
 from hearthroll.schema import ENROLLMENT_FIELDS, ROUTE_FIELDS
 from hearthroll.sources.decoding import HEADER_ROW
 from hearthroll.sources.files import FOLDERS, by_folder, chosen_files
-from hearthroll.sources.sheets import IS_FILE_ROW, decode_files
+from hearthroll.sources.sheets import IS_FILE_ROW, decode_records
 from hearthroll.sources.tables import absent_value
 
 
-def _headers(folder: str, required: bool) -> str:
-    return literal(field.header for field in FOLDERS[folder].fields if field.required == required)
+def _headers(folder: str, required: bool) -> list[str]:
+    return [field.header for field in FOLDERS[folder].fields if field.required == required]
 
 
-def _nth_cell(position: int) -> str:
-    """The text under the folder's nth expected header, the leftmost if it is repeated, or that field's default."""
-    fields = {name: folder.fields[position] for name, folder in FOLDERS.items() if position < len(folder.fields)}
-    header = by_folder({name: literal(field.header) for name, field in fields.items()})
-    default = by_folder({name: absent_value(field) for name, field in fields.items()})
-    column_no = f"int(array_position(headers, {header}))"
-    return f"IF({column_no} > 0, get(cells, {column_no} - 1), {default})"
-
-
-def _align(sheets: DataFrame) -> DataFrame:
+def _decode(files: DataFrame) -> DataFrame:
     """Put each expected cell in a column of its own, so that readers of the stored rows can skip the others."""
-    required = by_folder({folder: _headers(folder, required=True) for folder in FOLDERS})
-    optional = by_folder({folder: _headers(folder, required=False) for folder in FOLDERS})
+    sheets = decode_records(
+        files,
+        {name: {field.header: absent_value(field) for field in folder.fields} for name, folder in FOLDERS.items()},
+        {name: set(_headers(name, required=True)) for name in FOLDERS},
+    )
+    required = by_folder({folder: literal(_headers(folder, required=True)) for folder in FOLDERS})
+    optional = by_folder({folder: literal(_headers(folder, required=False)) for folder in FOLDERS})
     facts = f"""struct(
         headers, error, data_rows, candidates_in_folder,
         array_except({required}, headers) AS missing_required, array_except({optional}, headers) AS missing_optional
     )"""
-    return sheets.where(f"{IS_FILE_ROW} OR size(array_except({required}, headers)) = 0").selectExpr(
+    return sheets.selectExpr(
         "drop_id",
         "folder",
         "file_name",
         "sheet_row",
         f"IF({IS_FILE_ROW}, {facts}, NULL) AS file",
-        *(f"{_nth_cell(position)} AS cell_{position}" for position in range(len(ENROLLMENT_FIELDS))),
+        *(f"cell_{position}" for position in range(len(ENROLLMENT_FIELDS))),
         f"IF({IS_FILE_ROW}, 'files', folder) AS part",
     )
 
@@ -60,7 +56,7 @@ class Drops:
 
     def __init__(self, files: DataFrame, folders: Iterable[str] | None = None):
         self.files = files if folders is None else files.where(f"folder IN ({literals(folders)})")
-        self._sheets = materialize(_align(decode_files(chosen_files(self.files))), "sheets", partition_by=["part"])
+        self._sheets = materialize(_decode(chosen_files(self.files)), "sheets", partition_by=["part"])
 
     def texts(self, folder: str) -> DataFrame:
         """The data rows of one folder's files, with one text column per expected header."""
@@ -102,7 +98,7 @@ class Drops:
             if not field.required
         }
         return self.opened.where("folder = 'enrollments'").selectExpr(
-            "drop_id", "size(array_remove(headers, '')) AS enrollment_columns", f"{labels_where(optional)} AS absent"
+            "drop_id", "size(headers) AS enrollment_columns", f"{labels_where(optional)} AS absent"
         )
 
     @cached_property

@@ -1,4 +1,4 @@
-"""Hand-edited configuration files as input tables for the jobs over typed exports."""
+"""Single workbooks and hand-edited files as input tables for the jobs over typed exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,29 @@ from hearthroll.sources.drops import Drops
 from hearthroll.sources.files import FOLDERS, with_explicit_files
 from hearthroll.sources.tables import TABLE_FIELDS, empty_table
 
-# The tables that people maintain by hand, and the drop folder whose file has the same form.
-EDITED_TABLES = {"staff_roster": "roster", "mask_rules": "masks", "routing_rules": "routes"}
+# The tables that can be given as a workbook or CSV file, and the drop folder whose file has the same form.
+EDITED_TABLES = {
+    "enrollments": "enrollments",
+    "legal_referrals": "referrals",
+    "staff_roster": "roster",
+    "mask_rules": "masks",
+    "routing_rules": "routes",
+}
 
 
 def read_edited_file(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """A roster or mask workbook, or a routing CSV, in the form that `Tables` takes as an override.
+    """An export, roster or mask workbook, or a routing CSV, in the form that `Tables` takes as an override.
 
-    Columns whose header is missing are left out, so `Tables` treats them as it does for any other source.
+    Cells stay text, and columns whose header is missing are left out, so `Tables` treats both as for any other source.
     """
     folder = EDITED_TABLES[table]
     drops = Drops(with_explicit_files(empty_table(spark, TABLE_FIELDS["export_files"]), {(0, folder): path}))
     file = drops.opened.first()
-    if file is None or file.data_rows == 0:
+    if file.data_rows == 0:
         return empty_table(spark, TABLE_FIELDS[table])
     if file.error:
         raise InputError(f"{path} cannot be decoded: {file.error}")
-    rows = {"roster": drops.roster, "masks": drops.mask_rules, "routes": drops.routing_rules}[folder]
+    position = TABLE_FIELDS[table][0].name
+    rows = drops.routing_rules if folder == "routes" else drops.texts(folder).withColumnRenamed("sheet_row", position)
     absent = [field.name for field in FOLDERS[folder].fields if field.header not in file.headers]
     return rows.drop("drop_id", "file_name", *absent)

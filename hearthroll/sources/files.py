@@ -10,9 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll import schema
-from hearthroll.functions.sql import derive, literal, literals, summarize
-from hearthroll.scale.joins import lookup_join
+from hearthroll.errors import InputError
+from hearthroll.functions.sql import derive, literal, literals, summarize, union_all
+from hearthroll.scale.joins import fits_broadcast, lookup_join
+from hearthroll.scale.parallel import task_count
+from hearthroll.scale.scratch import materialize
 from hearthroll.schema import Field
+from hearthroll.sources.listing import list_files
+from hearthroll.storage import Location
 
 
 class Folder(NamedTuple):
@@ -59,43 +64,47 @@ def _accepts(folder: Folder) -> str:
 IS_CANDIDATE = by_folder({name: _accepts(folder) for name, folder in FOLDERS.items()}, "false")
 
 
-def from_binary_files(found: DataFrame) -> DataFrame:
-    """Describe files that Spark's ``binaryFile`` source found, in batch or streaming, at ``<drop>/<folder>/<file>``.
+def list_drop_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The table of files for real folders, ``<root>/<drop>/<folder>/<file>``, listed anew whenever it is computed.
 
-    A drop folder named by a number has that id; any other name is hashed.
+    Instead of its bytes, each file has a ``file_uri`` and its ``size_bytes``. A drop folder named by a number has that
+    id; any other name is hashed. A file that is replaced gets a new ``file_id``.
     """
-    drop_name = "element_at(parts, -3)"
-    return derive(found, parts="split(path, '/')").selectExpr(
-        "xxhash64(path) AS file_id",
-        f"IF({drop_name} RLIKE '^(0|[1-9][0-9]{{0,17}})$', bigint({drop_name}), xxhash64({drop_name})) AS drop_id",
-        "element_at(parts, -2) AS folder",
-        "element_at(parts, -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content AS file_bytes",
+    return list_files(spark, root).selectExpr(
+        "xxhash64(top, folder, file_name, size_bytes, modified_at) AS file_id",
+        "IF(top RLIKE '^(0|[1-9][0-9]{0,17})$', bigint(top), xxhash64(top)) AS drop_id",
+        "folder",
+        "file_name",
+        "modified_at",
+        "binary(NULL) AS file_bytes",
+        "size_bytes",
+        "file_uri",
     )
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The table of files for real folders, ``<root>/<drop>/<folder>/<file>``.
-
-    Spark's listing passes over empty files and names that start with '.' or '_'.
-    """
-    return from_binary_files(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
+    """The table of `list_drop_folders` as it is now, so that all steps of a run see the same files."""
+    return materialize(list_drop_folders(spark, root), "listing")
 
 
 def with_explicit_files(files: DataFrame, paths: Mapping[tuple[int, str], str]) -> DataFrame:
     """Let the file at each path stand in for everything in its ``(drop_id, folder)``, whatever it is called."""
     for (drop_id, folder), path in paths.items():
-        explicit = files.sparkSession.read.format("binaryFile").load(path)
-        accepted_name = literal(FOLDERS[folder].file_name or "given.xlsx")
+        location = Location(files.sparkSession, path)
+        if not location.exists():
+            raise InputError(f"There is no file {path}")
+        explicit = files.sparkSession.range(1, numPartitions=1).selectExpr(
+            f"{drop_id:d}L AS drop_id",
+            f"{literal(folder)} AS folder",
+            f"{literal(path.rpartition('/')[2])} AS file_name",
+            f"{literal(location.uri())} AS file_uri",
+        )
         described = derive(
-            from_binary_files(explicit),
-            file_id=f"xxhash64(file_id, {drop_id:d}L, {literal(folder)})",
-            drop_id=f"{drop_id:d}L",
-            folder=literal(folder),
-            file_name=f"IF({_accepts(FOLDERS[folder])}, file_name, {accepted_name})",
+            explicit,
+            file_id="xxhash64(file_uri, drop_id, folder)",
+            file_name=f"IF({IS_CANDIDATE}, file_name, {literal(FOLDERS[folder].file_name or 'given.xlsx')})",
         )
-        files = files.where(f"NOT (drop_id = {drop_id:d}L AND folder = {literal(folder)})").unionByName(described)
+        files = union_all(files.where(f"NOT (drop_id = {drop_id:d}L AND folder = {literal(folder)})"), described)
     return files
 
 
@@ -115,7 +124,8 @@ def file_manifest(files: DataFrame) -> DataFrame:
     Of several rosters the first by name is chosen. Elsewhere a candidate must be alone: guessing between two
     exports could report last week's clients.
     """
-    listed = files.selectExpr("file_id", "drop_id", "folder", "file_name", "bigint(length(file_bytes)) AS size_bytes")
+    size = "size_bytes" if "size_bytes" in files.columns else "bigint(length(file_bytes)) AS size_bytes"
+    listed = files.selectExpr("file_id", "drop_id", "folder", "file_name", size)
     return lookup_join(listed, _choices(files), ["drop_id", "folder"], ["file_id"]).selectExpr(
         *listed.columns,
         f"{IS_CANDIDATE} AS candidate",
@@ -125,11 +135,20 @@ def file_manifest(files: DataFrame) -> DataFrame:
 
 
 def candidate_workbooks(files: DataFrame) -> DataFrame:
-    """The files that look like real workbooks, chosen or not."""
-    return files.where(f"{IS_CANDIDATE} AND {IS_WORKBOOK}")
+    """The files that look like real workbooks, chosen or not, spread for decoding."""
+    return _spread(files.where(f"{IS_CANDIDATE} AND {IS_WORKBOOK}"))
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
-    """The files that a run reads, each with the number of ``candidates_in_folder``."""
-    chosen = _choices(files).selectExpr("chosen_id AS file_id", "candidates_in_folder")
-    return files.where(IS_CANDIDATE).join(chosen, "file_id")
+    """The files that a run reads, each with the number of ``candidates_in_folder``, spread for decoding.
+
+    The choices go to where the files already are, so their bytes move only once and are never sorted.
+    """
+    chosen = _choices(files).selectExpr("chosen_id AS file_id", "candidates_in_folder").where("file_id IS NOT NULL")
+    placed = chosen.hint("broadcast") if fits_broadcast(chosen) else _spread(chosen).hint("shuffle_hash")
+    return _spread(files.where(IS_CANDIDATE)).join(placed, "file_id")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Decoding costs far more than moving the compressed bytes, so files are dealt out over all cores."""
+    return files.repartition(task_count(files.sparkSession), "file_id")

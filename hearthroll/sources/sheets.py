@@ -1,45 +1,69 @@
-"""Decoding many workbooks and CSV files in parallel into rows of text cells."""
+"""Decoding many workbooks and CSV files in parallel, in batch or streaming.
 
-from collections.abc import Sequence
+Every file gives one row with ``sheet_row`` 1. It has the file's own columns, its stripped non-blank ``headers`` with
+their ``header_columns``, its counts, and an ``error`` if it is unreadable. What other rows follow depends on the
+function. A workbook cannot be split, but its format bounds it to about a million rows.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from hearthroll.functions.sql import derive
-from hearthroll.functions.text import or_empty
-from hearthroll.scale.parallel import task_count
 from hearthroll.sources import decoding, xlsx
-from hearthroll.sources.decoding import HEADER_ROW
+from hearthroll.sources.decoding import HEADER_ROW, Columns, Sheet
 
 # The decoder travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(xlsx)
 
 IS_FILE_ROW = f"sheet_row = {HEADER_ROW}"
+CELL_COLUMNS = ("file_id", "sheet_row", "column_no", "header", "cell_text")
+
+
+def decode_headers(files: DataFrame) -> DataFrame:
+    """Only the files' own rows. Each file is still read to its end, so a damaged one shows."""
+    return _decode(files, lambda sheet, folder: (), [], [])
+
 
+def decode_cells(files: DataFrame) -> DataFrame:
+    """The files' own rows, and one row of `CELL_COLUMNS` for each cell that has a value."""
+    types = {"column_no": IntegerType(), "header": StringType(), "cell_text": StringType()}
+    added = [StructField(name, kind) for name, kind in types.items()]
+    return _decode(files, lambda sheet, folder: sheet.cells(), added, ["file_id"])
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode each file once, in batch or streaming. The file's other columns are repeated on its rows.
 
-    Every file gives a row with ``sheet_row`` 1, which has an ``error`` if the file is unreadable, and one row per
-    data row with any value. ``cells`` lines up with the stripped ``headers`` and is null where a value is missing.
+def decode_records(
+    files: DataFrame, expected: Mapping[str, Mapping[str, str | None]], required: Mapping[str, set[str]]
+) -> DataFrame:
+    """The files' own rows, and their data rows with one column ``cell_<n>`` per header expected in their folder.
 
-    Decoding costs far more than moving the compressed bytes, so files are first spread over all cores. A workbook
-    cannot be split, but its format bounds it to about a million rows.
+    ``expected`` gives each header the value that stands in if it is absent. A file that lacks a ``required`` header
+    gives no data rows.
     """
-    kept = files.drop("modified_at")
-    schema = StructType([*kept.drop("file_bytes").schema, *from_arrow_schema(decoding.DECODED)])
-    return kept.repartition(task_count(files.sparkSession), "file_id").mapInArrow(decoding.decode_batches, schema)
+
+    def records(sheet: Sheet, folder: str) -> Columns:
+        return sheet.records(expected[folder]) if required[folder].issubset(sheet.headers.values()) else ()
+
+    cells = [StructField(f"cell_{position}", StringType()) for position in range(max(map(len, expected.values())))]
+    return _decode(files, records, cells, ["drop_id", "folder", "file_name"])
+
+
+def _decode(
+    files: DataFrame, body: Callable[[Sheet, str], Columns], added: Sequence[StructField], repeated: Sequence[str]
+) -> DataFrame:
+    kept = files.drop("modified_at", "size_bytes")
+    own = kept.drop("file_bytes", "file_uri").schema
+    schema = StructType([*own, *from_arrow_schema(decoding.FILE_FACTS), *added]).toNullable()
+    return kept.mapInArrow(partial(decoding.decode_batches, to_arrow_schema(schema), body, repeated), schema)
 
 
-def long_cells(sheets: DataFrame, keep: Sequence[str] = ("file_id",), with_file_rows: bool = False) -> DataFrame:
-    """One row per cell that has a value, with its ``sheet_row``, ``column_no``, ``header`` and ``cell_text``."""
-    cells = sheets.selectExpr(*keep, "sheet_row", "headers", "posexplode_outer(cells) AS (position, cell_text)")
-    wanted = f"cell_text IS NOT NULL OR {IS_FILE_ROW}" if with_file_rows else "cell_text IS NOT NULL"
-    placed = derive(cells.where(wanted), column_no="position + 1", header=or_empty("get(headers, position)"))
-    return placed.select(*keep, "sheet_row", "column_no", "header", "cell_text")
+def long_cells(sheets: DataFrame) -> DataFrame:
+    """The cells among the rows of `decode_cells`."""
+    return sheets.where(f"NOT {IS_FILE_ROW}").select(*CELL_COLUMNS)
 
 
 def unreadable_files(sheets: DataFrame) -> DataFrame:

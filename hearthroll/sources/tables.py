@@ -8,9 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll import schema
-from hearthroll.errors import MissingColumnsError
+from hearthroll.config import DEFAULT_ROUTES, STANDARD_TABS, TAB_LAYOUTS
+from hearthroll.errors import InputError, MissingColumnsError
+from hearthroll.functions.cells import parse_cell
+from hearthroll.functions.numbers import parse_id
+from hearthroll.functions.sql import derive, literal, literals
 from hearthroll.functions.text import WHITE_SPACE
 from hearthroll.schema import RULE_NO, SOURCE_ROW, Field
+from hearthroll.sources.decoding import MISSING_TOKENS
 from hearthroll.storage import Location
 
 log = logging.getLogger(__name__)
@@ -44,12 +49,18 @@ TABLE_FIELDS = {
     ),
 }
 
+# Columns that loaders add beside the declared ones: any entry under Move-In Date, and where a listed file lies.
+CARRIED_COLUMNS = ("has_move_in", "size_bytes", "file_uri")
+
 
 def conform(frame: DataFrame, fields: Sequence[Field], table: str) -> tuple[DataFrame, list[str]]:
     """Give a table exactly the declared columns, and list the optional ones that it lacks.
 
     A column is found under its name or its spreadsheet header, padded or not. Absent optional columns are filled
     with a default and logged; absent required ones raise `MissingColumnsError`.
+
+    A column of another type is parsed from its text, and what does not fit becomes null. An id that is not a whole
+    number raises `InputError` instead, since blanking it would merge clients.
     """
     found = {column.strip(WHITE_SPACE): column for column in reversed(frame.columns)}
     sources = {field: found.get(field.name) or found.get(field.header or field.name) for field in fields}
@@ -61,14 +72,36 @@ def conform(frame: DataFrame, fields: Sequence[Field], table: str) -> tuple[Data
         log.warning("%s lacks optional columns: %s", table, ", ".join(absent))
 
     def value(field: Field) -> str:
-        return f"`{sources[field].replace('`', '``')}`" if sources[field] else absent_value(field)
-
-    return frame.selectExpr(*(f"CAST({value(field)} AS {field.type}) AS {field.name}" for field in fields)), absent
-
-
-def absent_value(field: Field) -> str:
+        default = f"CAST({literal(absent_value(field))} AS {field.type})"
+        return f"`{sources[field].replace('`', '``')}`" if sources[field] else default
+
+    carried = [column for column in CARRIED_COLUMNS if column in frame.columns]
+    named = frame.selectExpr(*(f"{value(field)} AS {field.name}" for field in fields), *carried)
+    stored = dict(named.dtypes)
+    mistyped = [field for field in fields if stored[field.name] != field.type]
+    return _parse(named, mistyped, table) if mistyped else named, absent
+
+
+def _parse(rows: DataFrame, fields: Sequence[Field], table: str) -> DataFrame:
+    """Read columns as the cells of a workbook are read. A cast would round ids, or fail on junk and quote it."""
+    texts = derive(rows, **{field.name: f"CAST({field.name} AS STRING)" for field in fields})
+    missing = literals(["", *sorted(MISSING_TOKENS)])
+    typed = [field for field in fields if field.type != "string"]
+    texts = derive(texts, **{field.name: f"IF({field.name} IN ({missing}), NULL, {field.name})" for field in typed})
+    for field in (field for field in typed if field.type == "bigint"):
+        bad = texts.where(f"{field.name} IS NOT NULL AND {parse_cell(field)} IS NULL")
+        count, first_row = bad.selectExpr("count(*)", f"min({parse_id(f'string({rows.columns[0]})')})").first()
+        if count:
+            raise InputError(f"{table}: {field.name} is not a whole number in {count} rows, first in row {first_row}")
+    parsed = {field.name: f"try_cast({parse_cell(field)} AS {field.type})" for field in typed}
+    if "move_in_date" in parsed:
+        parsed["has_move_in"] = "move_in_date IS NOT NULL"
+    return derive(texts, **parsed)
+
+
+def absent_value(field: Field) -> str | None:
     """What stands in for an optional column that an input lacks: '' for the office, else null."""
-    return "''" if field.name == "office_location" else "NULL"
+    return "" if field.name == "office_location" else None
 
 
 def empty_table(spark: SparkSession, fields: Sequence[Field]) -> DataFrame:
@@ -88,6 +121,7 @@ class Tables:
     A table is read from ``<folder>/<table>.parquet``, a file or a folder of files. A keyword argument named after
     the table overrides that with another path or a DataFrame, or with None for "not supplied". The roster and
     the two rule tables are optional: absent or unusable ones read as empty, which selects the built-in fallback.
+    The standard tabs and default routes are built in as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **overrides: str | DataFrame | None):
@@ -126,17 +160,19 @@ class Tables:
     @cached_property
     def routing_rules(self) -> DataFrame:
         """The raw rules on which rows go to which tab."""
-        return self._open_if_present("routing_rules")
+        return self.read_if_present("routing_rules")
 
     @property
     def default_routes(self) -> DataFrame:
         """The routing that applies when no rules are supplied."""
-        return self.read("default_routes")
+        built_in = [(number, *route) for number, route in enumerate(DEFAULT_ROUTES, 1)]
+        return self.read_if_present("default_routes", built_in)
 
     @property
     def report_tabs(self) -> DataFrame:
         """The standard tabs, with their order and layout."""
-        return self.read("report_tabs")
+        built_in = [(tab, number, TAB_LAYOUTS.get(tab, "full")) for number, tab in enumerate(STANDARD_TABS, 1)]
+        return self.read_if_present("report_tabs", built_in)
 
     @property
     def export_files(self) -> DataFrame:
@@ -147,6 +183,20 @@ class Tables:
         """Any input table by name, with exactly its declared columns."""
         return self._open(table).rows
 
+    def read_if_present(self, table: str, otherwise: Sequence[tuple] = ()) -> DataFrame:
+        """An input table, or the given rows if it was not supplied."""
+        source, fields = self._sources[table], TABLE_FIELDS[table]
+        if isinstance(source, DataFrame) or (source and Location(self.spark, source).exists()):
+            return self.read(table)
+        if not otherwise:
+            return empty_table(self.spark, fields)
+        columns = ", ".join(f"CAST(col{n} AS {field.type}) AS {field.name}" for n, field in enumerate(fields, 1))
+        return self.spark.sql(f"SELECT {columns} FROM VALUES {', '.join(f'({literals(row)})' for row in otherwise)}")
+
+    def as_stored(self, table: str) -> DataFrame:
+        """An input table with all its columns, declared or not, as they are."""
+        return self._open(table).stored
+
     def absent_columns(self, table: str = "enrollments") -> list[str]:
         """The optional columns that the table lacks; tabs leave them out."""
         return self._open(table).absent
@@ -161,20 +211,14 @@ class Tables:
         if table not in self._opened:
             source = self._sources[table]
             if source is None:
-                raise FileNotFoundError(f"No location was given for {table}")
+                raise InputError(f"No location was given for {table}")
             stored = source if isinstance(source, DataFrame) else self.spark.read.parquet(source)
             self._opened[table] = _Opened(stored, *conform(stored, TABLE_FIELDS[table], table))
         return self._opened[table]
 
-    def _open_if_present(self, table: str) -> DataFrame:
-        source = self._sources[table]
-        if source is None or (isinstance(source, str) and not Location(self.spark, source).exists()):
-            return empty_table(self.spark, TABLE_FIELDS[table])
-        return self.read(table)
-
     def _open_if_usable(self, table: str) -> DataFrame:
         try:
-            return self._open_if_present(table)
+            return self.read_if_present(table)
         except MissingColumnsError as error:
             log.warning("%s; it is ignored", error)
             return empty_table(self.spark, TABLE_FIELDS[table])

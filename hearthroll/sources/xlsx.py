@@ -1,10 +1,10 @@
-"""Reading the first sheet of an XLSX file as text. This runs inside tasks, one file at a time."""
+"""Reading the sheets of an XLSX file as text. This runs inside tasks, one file at a time."""
 
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -18,31 +18,45 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+Rows = Iterator[tuple[int, dict[int, str]]]
 
-def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+
+def read_first_sheet(content: bytes) -> Rows:
     """Each row's number with its non-empty cells by column number, both from 1. Error cells count as empty."""
+    for sheet in read_sheets(content, lambda time: time.isoformat(" ", "seconds")):
+        yield from sheet
+        return
+    raise ValueError("no sheet")
+
+
+def read_sheets(content: bytes, show_time: Callable[[datetime], str]) -> Iterator[Rows]:
+    """The rows of every sheet in workbook order, with date cells shown as ``show_time`` says."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        yield from _Workbook(package).rows()
+        yield from _Workbook(package, show_time).sheets()
 
 
 class _Workbook:
-    def __init__(self, package: zipfile.ZipFile):
+    def __init__(self, package: zipfile.ZipFile, show_time: Callable[[datetime], str]):
         self._package = package
+        self._show_time = show_time
         path = self._links("")["officeDocument"]
         root = fromstring(package.read(path))
         links = self._links(path)
-        first_sheet = root.find("{*}sheets/{*}sheet")
-        (link_id,) = (value for name, value in first_sheet.items() if name.endswith("}id"))
-        self._sheet_path = links[link_id]
+        sheets = root.iterfind("{*}sheets/{*}sheet")
+        link_ids = (value for sheet in sheets for name, value in sheet.items() if name.endswith("}id"))
+        self._sheet_paths = [links.get(link_id) for link_id in link_ids]
         self._namespace = root.tag.removesuffix("workbook")
         self._counts_from_1904 = any(p.get("date1904") in ("1", "true") for p in root.iterfind("{*}workbookPr"))
         self._date_styles = self._read_date_styles(links["styles"]) if "styles" in links else set()
         shared = self._stream(links["sharedStrings"], "si") if "sharedStrings" in links else ()
         self._strings = [self._joined_runs(item) for item in shared]
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+    def sheets(self) -> Iterator[Rows]:
+        return map(self._rows, self._sheet_paths)
+
+    def _rows(self, sheet_path: str) -> Rows:
         row_no, column_numbers = 0, {}
-        for row in self._stream(self._sheet_path, "row"):
+        for row in self._stream(sheet_path, "row"):
             previous, row_no = row_no, int(row.get("r", row_no + 1))
             column_no, cells = 0, {}
             for cell in row:
@@ -100,7 +114,7 @@ class _Workbook:
             return self._serial_text(value) if cell.get("s", "0") in self._date_styles else _number_text(value)
         if kind == "b":
             return str(value in ("1", "true"))
-        return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds") if kind == "d" else value
+        return self._show_time(datetime.fromisoformat(value).replace(tzinfo=None)) if kind == "d" else value
 
     def _serial_text(self, value: str) -> str:
         try:
@@ -110,7 +124,7 @@ class _Workbook:
             else:
                 # The 1900 system counts a 29 February that never was, as day 60.
                 epoch = datetime(1899, 12, 31 if 1 <= days < 60 else 30)
-            return (epoch + timedelta(seconds=round(days * 86_400))).isoformat(" ")
+            return self._show_time(epoch + timedelta(seconds=round(days * 86_400)))
         except (OverflowError, ValueError):
             return _number_text(value)
 

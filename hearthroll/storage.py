@@ -18,8 +18,8 @@ class Location:
         return self._files.exists(self._path)
 
     def uri(self) -> str:
-        """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute path with its scheme, which means the same on every machine, as Arrow spells it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://")
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

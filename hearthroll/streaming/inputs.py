@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import fresh_folder, temporary_folder
-from hearthroll.sources.files import from_binary_files
+from hearthroll.sources.files import list_drop_folders
 from hearthroll.sources.tables import TABLE_FIELDS, Tables
 from hearthroll.storage import Location
 
 FILES_PER_BATCH = 1000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class LiveFolders(NamedTuple):
     """Where a job that is run again and again finds new input and keeps its output and checkpoint.
@@ -39,7 +37,8 @@ class Feed:
         if not self._live:
             return replay(self.tables, table, columns)
         if table == "export_files":
-            return watch_drop_folders(self.tables.spark, f"{self._live.landing_dir}/drops").select(*columns)
+            root, journal_dir = f"{self._live.landing_dir}/drops", f"{self.output_dir}/arrivals"
+            return watch_drop_folders(self.tables.spark, root, journal_dir).select(*columns)
         return watch_table(self.tables.spark, table, f"{self._live.landing_dir}/{table}").select(*columns)
 
 
@@ -49,10 +48,24 @@ def watch_table(spark: SparkSession, table: str, folder: str, files_per_batch: i
     return spark.readStream.schema(schema).options(**_pacing(files_per_batch)).parquet(folder)
 
 
-def watch_drop_folders(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The table of files, as files land in ``<root>/<drop>/<folder>/``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
-    return from_binary_files(reader.options(**_pacing(files_per_batch)).load(root))
+def watch_drop_folders(
+    spark: SparkSession, root: str, journal_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The table of files that have landed in ``<root>/<drop>/<folder>/``, streamed from a journal of arrivals.
+
+    The journal is brought up to date now. To feed a stream that keeps running, call `note_arrivals` on a schedule.
+    """
+    schema = note_arrivals(spark, root, journal_dir).schema
+    return spark.readStream.schema(schema).options(**_pacing(files_per_batch)).parquet(journal_dir)
+
+
+def note_arrivals(spark: SparkSession, root: str, journal_dir: str) -> DataFrame:
+    """Add the files that are not yet in the journal to it, however old, empty or oddly named, and return it."""
+    Location(spark, journal_dir).create_folder()
+    listed = list_drop_folders(spark, root)
+    known = spark.read.schema(listed.schema).parquet(journal_dir)
+    listed.join(known, "file_id", "left_anti").hint("rebalance").write.mode("append").parquet(journal_dir)
+    return spark.read.schema(listed.schema).parquet(journal_dir)
 
 
 def replay(tables: Tables, table: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
@@ -66,7 +79,8 @@ def replay(tables: Tables, table: str, columns: Sequence[str] = ("*",), batches:
     if folder is None or file_count < batches:
         folder = f"{temporary_folder(spark, 'replay')}/{table}"
         file_count = _write_pieces(stored.select(*columns), folder, batches * task_count(spark))
-    return watch_table(spark, table, folder, max(1, -(-file_count // batches))).select(*columns)
+    pacing = _pacing(max(1, -(-file_count // batches)))
+    return spark.readStream.schema(stored.schema).options(**pacing).parquet(folder).select(*columns)
 
 
 def _write_pieces(rows: DataFrame, folder: str, pieces: int) -> int:

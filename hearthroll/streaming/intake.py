@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive
 from hearthroll.sources.files import candidate_workbooks
-from hearthroll.sources.sheets import IS_FILE_ROW, decode_files, long_cells, unreadable_files
+from hearthroll.sources.sheets import IS_FILE_ROW, decode_cells, long_cells, unreadable_files
 from hearthroll.streaming.jobs import AppendJob
 
-_FILE_FACTS = "struct(drop_id, folder, file_name, error, data_rows, cell_count)"
-
 
 class WorkbookIntake(AppendJob):
     """Decodes each newly landed workbook exactly once.
@@ -18,12 +16,8 @@ class WorkbookIntake(AppendJob):
     """
 
     def __init__(self, files: DataFrame, output_dir: str):
-        sheets = derive(
-            decode_files(candidate_workbooks(files)),
-            part=f"CASE WHEN error IS NOT NULL THEN 'quarantine' WHEN {IS_FILE_ROW} THEN 'log' ELSE 'cells' END",
-            file=f"IF({IS_FILE_ROW}, {_FILE_FACTS}, NULL)",
-        )
-        super().__init__(long_cells(sheets, ["part", "file_id", "file"], with_file_rows=True), output_dir, ["part"])
+        part = f"CASE WHEN error IS NOT NULL THEN 'quarantine' WHEN {IS_FILE_ROW} THEN 'log' ELSE 'cells' END"
+        super().__init__(derive(decode_cells(candidate_workbooks(files)), part=part), output_dir, ["part"])
 
     def result(self) -> DataFrame:
         """The intake log: each workbook, whether it was ``readable``, and its numbers of data rows and cells."""
@@ -32,11 +26,11 @@ class WorkbookIntake(AppendJob):
 
     def cells(self) -> DataFrame:
         """The decoded cells of all readable workbooks."""
-        return super().result().where("part = 'cells'").drop("part", "file")
+        return long_cells(super().result().where("part = 'cells'"))
 
     def quarantine(self) -> DataFrame:
         """The workbooks that could not be decoded."""
         return unreadable_files(self._files())
 
     def _files(self) -> DataFrame:
-        return super().result().where("part != 'cells'").select("file_id", "file.*")
+        return super().result().where("part != 'cells'")

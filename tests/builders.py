@@ -105,12 +105,15 @@ def workbook(*sheet_rows: Sequence, shared: Sequence[str] = (), from_1904: bool
             return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
+    def letters(index: int) -> str:
+        return (letters(index // 26 - 1) if index >= 26 else "") + chr(65 + index % 26)
+
     def links(*targets: tuple[str, str]) -> str:
         entries = (f'<Relationship Id="r{n}" Type="{_LINKS}/{k}" Target="{t}"/>' for n, (k, t) in enumerate(targets))
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     data = "".join(
-        f'<row r="{n}">{"".join(cell(f"{chr(65 + i)}{n}", value) for i, value in enumerate(values))}</row>'
+        f'<row r="{n}">{"".join(cell(f"{letters(i)}{n}", value) for i, value in enumerate(values))}</row>'
         for n, values in enumerate(sheet_rows, 1)
         if values
     )

@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

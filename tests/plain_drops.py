@@ -4,8 +4,9 @@ import csv
 import io
 import re
 import zipfile
-from collections import defaultdict
-from datetime import datetime, timedelta
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -13,13 +14,13 @@ import duckdb
 import pyarrow.parquet as pq
 
 from hearthroll.queries.sql import equivalent_sql
-from hearthroll.schema import ENROLLMENT_FIELDS, layout_fields
-from hearthroll.sources.decoding import MISSING_TOKENS
-from hearthroll.sources.files import FOLDERS
 from tests.builders import arrow_table
 from tests.comparing import connect
+from tests.plain_layouts import FILE_COLUMNS, MISSING_TOKENS, shown_columns
 from tests.plain_values import number, stripped, time, whole
 
+ENROLLMENT_FIELDS = FILE_COLUMNS["enrollments"]
+
 
 def read_sheets(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
     """The non-empty cells of every sheet, by title and then by row and column."""
@@ -61,7 +62,8 @@ class PlainFile:
     """One input file, decoded."""
 
     def __init__(self, file: dict):
-        self.fields = FOLDERS[file["folder"]].fields
+        self.fields = FILE_COLUMNS[file["folder"]]
+        self.name, self.has_rivals = file["file_name"], False
         self.readable, self.headers, self.cells = True, {}, {}
         try:
             if file["folder"] == "routes":
@@ -97,8 +99,12 @@ def expected_from_files(data_dir: str) -> dict[str, list[dict]]:
     for drop_id, files in drops.items():
         chosen = _choose(files, results)
         with connect(data_dir, ["default_routes", "report_tabs"]) as connection:
-            for name, records in _run_drop(chosen, connection).items():
-                results[name] += [{"drop_id": drop_id, **record} for record in records]
+            of_drop = _run_drop(chosen, connection)
+        pair = {folder: file for folder, file in chosen.items() if folder in ("enrollments", "referrals")}
+        with connect(data_dir, ["default_routes", "report_tabs"]) as connection:
+            of_pair = of_drop if pair == chosen else _run_drop(pair, connection)
+        for name, records in (of_drop | {"report_from_two_workbooks": of_pair.get("sheet_rows", [])}).items():
+            results[name] += [{"drop_id": drop_id, **record} for record in records]
     return results
 
 
@@ -125,7 +131,7 @@ def _choose(files: list[dict], results: dict[str, list]) -> dict[str, PlainFile]
             continue
         opened = PlainFile(file)
         if is_chosen:
-            chosen[folder] = opened
+            chosen[folder], opened.has_rivals = opened, len(rivals) > 1
         if folder == "routes":
             continue
         results["scan_workbooks"] += [
@@ -165,11 +171,24 @@ def _is_pattern(text: str) -> bool:
         return False
 
 
+def _message(kind: str, subject: str | None, level="warning", rows=None, columns=None) -> dict:
+    counts = {"row_count": rows, "column_count": columns}
+    return {"kind": kind, "subject": subject, "level": level, **counts, "message": True}
+
+
+def _as_shown(value: object) -> str:
+    if isinstance(value, date):
+        return f"{value:%m/%d}/{value.year:04d}"
+    if isinstance(value, float):
+        return f"{Decimal(repr(value + 0.0)).normalize():f}"
+    return "" if value is None else str(value)
+
+
 def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnection) -> dict[str, list[dict]]:
     def query(name: str) -> list[dict]:
         return connection.sql(equivalent_sql(name)).to_arrow_table().to_pylist()
 
-    texts = {folder: chosen[folder].rows if folder in chosen else {} for folder in FOLDERS}
+    texts = {folder: chosen[folder].rows if folder in chosen else {} for folder in FILE_COLUMNS}
     export = chosen.get("enrollments")
     absent = [field.name for field in ENROLLMENT_FIELDS if export and not export.column_of(field.header)]
     no_office = {"office_location": ""} if "office_location" in absent else {}
@@ -220,6 +239,7 @@ def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnectio
     lost = {
         field.header: [n for n, t in texts["enrollments"].items() if t[field.name] and typed[n][field.name] is None]
         for field in ENROLLMENT_FIELDS
+        if not has_bad_id
     }
     results = {
         "unparsed_cells": [{"header": h, "cells": len(ns), "first_row": min(ns)} for h, ns in lost.items() if ns],
@@ -231,7 +251,7 @@ def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnectio
         "check_drops": [{"runnable": not problem, "problem": problem, **(dict.fromkeys(uses) if problem else uses)}],
     }
     if problem:
-        return results
+        return results | {"run_warnings": [_message("refused", problem, "error")]}
 
     # Rows are numbered by position here; a survivor's junk move-in entry shows only in its loaded row.
     kept = {(r["client_id"], r["program_name"]): enrollments[r["src_row"] - 1] for r in query("dedup_enrollments")}
@@ -240,13 +260,28 @@ def _run_drop(chosen: dict[str, PlainFile], connection: duckdb.DuckDBPyConnectio
         line.update(dict.fromkeys(set(absent) - {"office_location"}))
         if line["housed_status"] and kept[line["client_id"], line["program_name"]]["has_move_in"]:
             line["housed_status"] = "Housed"
-    sheets = []
+    sheets, sheet_rows = [], []
     for sheet_no, tab in enumerate(sorted(query("tab_catalog"), key=lambda tab: tab["tab_order"]), 1):
-        gaps = [line["days_no_contact"] or 0 for line in lines if line["tab_name"] == tab["tab_name"]]
-        headers = [field.header for field in layout_fields(tab["layout"], absent)]
-        sheets.append(
-            {"sheet_no": sheet_no, "tab_name": tab["tab_name"], "headers": headers}
-            | {"row_count": len(gaps), "overdue_cells": sum(gap > 30 for gap in gaps)}
-        )
-    audit = {"enrollment_columns": sum(map(bool, export.headers.values())), **query("run_audit")[0]}
-    return results | {"site_reports_from_workbooks": lines, "write_report_workbooks": sheets, "audit_drops": [audit]}
+        own = [line for line in lines if line["tab_name"] == tab["tab_name"]]
+        sheet, shown = {"sheet_no": sheet_no, "tab_name": tab["tab_name"]}, shown_columns(tab["layout"], absent)
+        overdue = sum((line["days_no_contact"] or 0) > 30 for line in own)
+        sheets.append(sheet | {"headers": list(shown.values()), "row_count": len(own), "overdue_cells": overdue})
+        for line in [shown | {"row_no": 0}, *own]:
+            sheet_rows.append(sheet | {"row_no": line["row_no"], "cells": [_as_shown(line[name]) for name in shown]})
+    tabs_of = Counter((line["client_id"], line["program_name"]) for line in lines)
+    unrouted = Counter(program for (_, program), count in tabs_of.items() if count == 1)
+    messages = [
+        *(_message("tab_size", tab["tab_name"], "info", tab["row_count"], len(tab["headers"])) for tab in sheets),
+        *(_message("uncovered_program", p["program_name"], rows=p["survivors"]) for p in query("uncovered_programs")),
+        *(_message("unrouted_program", program, rows=count) for program, count in unrouted.items()),
+        *(_message("absent_column", field.header) for field in ENROLLMENT_FIELDS if field.name in absent),
+        *(_message("several_rosters", file.name) for file in chosen.values() if file.has_rivals),
+        *(_message("ignored_source", key) for key, file in chosen.items() if key != "routes" and not file.is_complete),
+    ]
+    return results | {
+        "site_reports_from_workbooks": lines,
+        "write_report_workbooks": sheets,
+        "sheet_rows": sheet_rows,
+        "run_warnings": messages,
+        "audit_drops": [{"enrollment_columns": sum(map(bool, export.headers.values())), **query("run_audit")[0]}],
+    }

@@ -46,7 +46,10 @@ def test_matches_its_sql(results, folders, name, tables):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", OVER_FILES)
 def test_matches_brute_force(results, folders, name, tables):
-    assert_same_rows(results[name, tables].result(), brute_force(folders[tables])[name])
+    # Messages are worded freely, but must say something.
+    found = results[name, tables].result()
+    found = [row | {"message": bool(row["message"])} if "message" in row else row for row in found]
+    assert_same_rows(found, brute_force(folders[tables])[name])
 
 
 @pytest.mark.parametrize("tables", ["empty"])

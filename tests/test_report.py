@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthroll import ReportConfig, Tables
-from hearthroll.errors import MissingColumnsError
+from hearthroll.errors import InputError, MissingColumnsError
+from hearthroll.functions.sql import derive
 from hearthroll.operators.audit import audit_counts
 from hearthroll.operators.dedup import survivors
 from hearthroll.operators.report import Lookups, build_report
@@ -125,6 +126,25 @@ def test_columns_may_have_padded_spreadsheet_headers(spark, odd_dir):
     assert_same_rows(Tables(spark, enrollments=with_headers).enrollments, export)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_columns_of_other_types_are_parsed_and_ids_never_rounded(spark, set_conf, ansi):
+    set_conf("spark.sql.ansi.enabled", ansi)
+    export = frame(spark, "enrollments", [enrollment(1, "Ash RRH"), enrollment(2, "Ash RRH"), enrollment(3, "Ash RRH")])
+    texts = derive(
+        export,
+        client_id="elt(int(src_row), '104211.0', ' 7 ', 'N/A')",
+        move_in_date="elt(int(src_row), 'TBD', '1/5/2026', '')",
+    )
+    inputs = Tables(spark, enrollments=texts, legal_referrals=frame(spark, "legal_referrals", []))
+    assert report_of(inputs, CONFIG, "client_id", "move_in_date", "housed_status") == {
+        1: (104211, None, "Housed"),
+        2: (7, date(2026, 1, 5), "Housed"),
+        3: (None, None, "Not Housed"),
+    }
+    with pytest.raises(InputError, match="^enrollments: client_id is not a whole number in 1 rows, first in row 2$"):
+        Tables(spark, enrollments=derive(export, client_id="IF(src_row = 2, 12.5D, 12D)")).read("enrollments")
+
+
 def test_unusable_roster_and_mask_rules_are_ignored(spark, worked_case):
     export = [enrollment(1, "Alderwyn-Levy-RRH 4725", assigned_staff=" alee"), enrollment(1, "Line")]
     inputs = Tables(

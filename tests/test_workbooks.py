@@ -1,21 +1,24 @@
 """Reading and writing spreadsheets. All files here are made up, and some are damaged on purpose."""
 
-import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pytest
 
 from hearthroll import Tables
-from hearthroll.operators.drop_checks import drop_status, findings_of
-from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports
+from hearthroll.operators.drop_checks import drop_status, findings_of, unparsed_cells
+from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports, read_drop_tab
 from hearthroll.schema import TAB_FIELDS
+from hearthroll.sinks.publication import Publication
+from hearthroll.sinks.xlsx_package import write_files
 from hearthroll.sources.drops import Drops
-from hearthroll.sources.files import file_manifest, read_drop_folders
+from hearthroll.sources.files import candidate_workbooks, chosen_files, file_manifest, read_drop_folders
+from hearthroll.sources.sheets import decode_cells, decode_headers
 from hearthroll.sources.xlsx import read_first_sheet
-from tests.builders import CONFIG, EXPORT_HEADERS, RawCell, drop, tables, workbook
+from tests.builders import CONFIG, EXPORT_HEADERS, RawCell, drop, frame, tables, workbook
 from tests.plain_drops import expected_from_files, read_sheets
 
 
@@ -84,10 +87,60 @@ def test_real_folders_and_explicit_files(spark, odd_dir, tmp_path):
     assert dict(published.read("status").select("drop_id", "problem").collect()) == {1: None, 2: None, 3: "file_count"}
     assert sorted(published.read("audit").select("drop_id", "legal_matched").collect()) == [(1, 1), (2, 0)]
     assert published.read("manifest").where("row_count = 0").count() == 6
-    (stored,) = Path(published.path("tabs"), "drop_id=2").glob("*.json")
-    records = [json.loads(line) for line in stored.read_text().splitlines()]
-    assert [(record["tab_name"], record["client_id"]) for record in records] == [("All", 77), ("Line", 77)]
-    assert not {"first_name", "pqi_review"} & records[0].keys()
+    line = read_drop_tab(published, 2, "Line")
+    assert [(row.row_no, row.client_id) for row in line.collect()] == [(1, 77)]
+    assert not {"first_name", "pqi_review", "housed_status"} & set(line.columns)
+    assert [folder.name for folder in Path(published.path("tabs")).glob("*=*")] == ["part=0"]
+    assert published.read("log").where("level = 'error'").select("drop_id", "subject").collect() == [(3, "file_count")]
+
+
+def test_decoded_size_follows_the_filled_cells(spark):
+    records = [["At Entry", number, "Ash"] for number in range(10_000)]
+    far_cell = workbook([*EXPORT_HEADERS, *[None] * 16_377, "stray"], *records)
+    long_headers = workbook([*EXPORT_HEADERS, *(letter * 32_000 for letter in "abcdefg")], *records)
+    name = "enrollments/export.xlsx"
+    contents = [drop(1, {name: far_cell}), drop(2, {name: long_headers}), drop(3)]
+    files = frame(spark, "export_files", [file for own in contents for file in own])
+    assert dict(Drops(files).enrollments.groupBy("drop_id").count().collect()) == {1: 10_000, 2: 10_000, 3: 1}
+    assert decode_cells(candidate_workbooks(files)).toArrow().nbytes < 10_000_000
+    assert decode_headers(chosen_files(files)).count() == 6
+
+
+def test_file_bytes_are_shuffled_once_and_never_sorted(spark, odd_dir, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "37")
+    plan = decode_headers(chosen_files(Tables(spark, odd_dir).export_files))._jdf.queryExecution().executedPlan()
+    steps, carriers = [plan], []
+    for step in steps:
+        steps += [step.children().apply(index) for index in range(step.children().size())]
+        carriers += [step.nodeName()] * ("file_bytes" in step.output().toString())
+    assert carriers.count("Exchange") == 1 and "Sort" not in carriers
+
+
+def test_a_workbook_that_a_rerun_cannot_replace_is_reported(spark, tmp_path):
+    deliver_workbooks(tables(spark, export_files=drop(1) + drop(2)), str(tmp_path), CONFIG)
+    incomplete = drop(2, {"referrals/legal.xlsx": None})
+    deliver_workbooks(tables(spark, export_files=drop(1) + incomplete), str(tmp_path), CONFIG)
+    findings = Publication.of_date(spark, f"{tmp_path}/log", CONFIG.report_date).read("findings")
+    stale = findings.where("finding = 'stale_workbook'").select("drop_id", "folder", "file_name")
+    assert stale.collect() == [(2, "drop_id=2", "enrollment_report_2026-06-01.xlsx")]
+
+
+def test_a_sheet_may_pass_the_limit_of_plain_zip_entries(tmp_path, monkeypatch):
+    monkeypatch.setattr("zipfile.ZIP64_LIMIT", 20_000)
+    head = {"tab_name": "All", "xml": "<sheetData>", "last_column": "A", "most_bytes": 100_000}
+    piece = {"drop_id": 1, "sheet_no": 1, "head": head, "xml": "<row><c><v>1</v></c></row>", "highlighted": False}
+    list(write_files(tmp_path.as_uri(), "big.xlsx", False, [pa.RecordBatch.from_pylist([piece] * 2001)]))
+    assert len(list(read_first_sheet((tmp_path / "big.xlsx").read_bytes()))) == 2000
+
+
+def test_unparsed_cells_leave_out_rejected_workbooks(spark):
+    def export(client_id):
+        return {"enrollments/export.xlsx": workbook(EXPORT_HEADERS, ["At Entry", client_id, "Ash", "TBD"])}
+
+    drops = Drops(frame(spark, "export_files", drop(1, export(12)) + drop(2, export(12.5))))
+    assert unparsed_cells(drops).collect() == [(1, "Move-In Date", 1, 2)]
 
 
 def test_written_workbooks_hold_the_report_cell_by_cell(spark, odd_dir, tmp_path):
