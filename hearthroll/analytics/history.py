@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
-from hearthroll.functions.indicators import LOGIN, is_overdue
-from hearthroll.functions.sql import derive, labels_where, over, summarize
-from hearthroll.operators.archive import Timeline
+from hearthroll.functions.indicators import EXIT_EVENT, LOGIN, is_overdue
+from hearthroll.functions.sql import derive, labels_where, literal, over, summarize
+from hearthroll.operators.archive import Timeline, rows_of, standing_exports
 from hearthroll.operators.report import with_contact_gap
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
+from hearthroll.scale.joins import lookup_join
 from hearthroll.schema import ENROLLMENT_KEY
 
 WATCHED_COLUMNS = ("assigned_staff", "office_location", "move_in_date", "pqi_review", "peer_review")
@@ -109,3 +110,33 @@ def volume_alerts(timeline: Timeline, routes: RuleSet, compared_exports: int = 4
         "usual",
         f"coalesce(usual >= {min_usual:d} AND survivors < usual / 2, false) AS alert",
     )
+
+
+def exit_outcomes(archive: DataFrame, enrollments: DataFrame, config: ReportConfig) -> DataFrame:
+    """Per program and month: the ``exits``, how many had moved in, their median stay, and how many have returned.
+
+    An enrollment exits in the first export that has an exit row for it. Exits in the very first export may be older
+    and are left out. A client has returned if any of their enrollments began after the exit and by the report date.
+    """
+    exports = standing_exports(archive)
+    rows = rows_of(archive, exports).where(f"event_label = {EXIT_EVENT} AND client_id IS NOT NULL")
+    ranked = derive(rows, nth=f"row_number() {over(ENROLLMENT_KEY, 'export_date, src_row')}")
+    exits = ranked.where(f"nth = 1 AND export_date > {literal(exports[0].export_date if exports else None)}")
+    begun = enrollments.where(f"begin_date <= {literal(config.report_date)}")
+    last_begins = summarize(begun, ["client_id"], last_begin="max(begin_date)")
+    followed = lookup_join(exits, last_begins, ["client_id"], key_source=rows)
+    stays = summarize(
+        derive(followed, exit_month="trunc(export_date, 'month')", days="IF(days_enrolled >= 0, days_enrolled, NULL)"),
+        ["program_name", "exit_month", "days"],
+        cases="count(*)",
+        housed="count(move_in_date)",
+        back="count_if(last_begin > export_date)",
+    )
+    return summarize(
+        stays,
+        ["program_name", "exit_month"],
+        exits="sum(cases)",
+        moved_in="sum(housed)",
+        median_days_enrolled="percentile(days, 0.5, cases)",
+        returned="sum(back)",
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
 from hearthroll.errors import InputError
-from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports
+from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports, report_from_workbooks
 from hearthroll.plans.backfill import backfill
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
 from hearthroll.plans.enrollment_state import update_enrollment_state
+from hearthroll.plans.retention import purge_departed
 from hearthroll.queries.index import all_queries
 from hearthroll.session import build_session
 from hearthroll.sinks.publication import publish
@@ -21,6 +22,7 @@ from hearthroll.sources.edited_files import EDITED_TABLES, read_edited_file
 from hearthroll.sources.files import FOLDERS, read_drop_folders
 from hearthroll.sources.tables import TABLE_FIELDS, Tables
 from hearthroll.streaming.inputs import LiveFolders
+from hearthroll.streaming.reports import stored_report_date
 
 
 def _merge_state(tables: Tables, output_dir: str, _: ReportConfig) -> None:
@@ -45,8 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder of the input tables")
-    common.add_argument("--date", type=date.fromisoformat, default=date.today(), help="report date (default: today)")
+    common.add_argument("--input", help="folder of the input tables")
+    common.add_argument("--date", type=date.fromisoformat, help="report date (default: today, or a stream's own)")
     common.add_argument("--mask-derived", action="store_true", help="let rules blank legal aid and housed status too")
 
     parser = argparse.ArgumentParser(prog="hearthroll", description=__doc__)
@@ -61,6 +63,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--file", type=_explicit_file, action="append", metavar="DROP/FOLDER=PATH")
             command.add_argument("--name", help="name of the output")
 
+    report = commands.add_parser("report", parents=[common], help="Turn two exports into the report workbook.")
+    report.set_defaults(run=_run_report)
+    report.add_argument("enrollments", help="the enrollment workbook")
+    report.add_argument("referrals", help="the referral workbook")
+    report.add_argument("--output", default=".", help="folder to write to (default: the current one)")
+    report.add_argument("--name", help="name of the file (default: one with the report date)")
+
+    purge = commands.add_parser("purge", parents=[common], help="Store the history without departed clients.")
+    purge.set_defaults(run=_run_purge)
+    purge.add_argument("--cutoff", required=True, type=date.fromisoformat, help="clients not seen from this day on go")
+    purge.add_argument("--output", required=True, help="folder of the store")
+
     streams = [name for name, query in all_queries().items() if _takes(query, "live")]
     stream = commands.add_parser("stream", parents=[common], help="Bring a streaming job up to date with its input.")
     stream.set_defaults(run=_run_stream)
@@ -96,7 +110,7 @@ def _summary(function: Callable) -> str:
 
 
 def _config(options: argparse.Namespace) -> ReportConfig:
-    return ReportConfig(report_date=options.date, mask_derived=options.mask_derived)
+    return ReportConfig(report_date=options.date or date.today(), mask_derived=options.mask_derived)
 
 
 def _run_job(options: argparse.Namespace) -> None:
@@ -112,6 +126,15 @@ def _run_job(options: argparse.Namespace) -> None:
     options.job(Tables(spark, options.input, **locations), options.output, _config(options), **given)
 
 
+def _run_report(options: argparse.Namespace) -> None:
+    paths = (options.enrollments, options.referrals, options.output)
+    print(report_from_workbooks(build_session(), *paths, _config(options), options.name))
+
+
+def _run_purge(options: argparse.Namespace) -> None:
+    purge_departed(Tables(build_session(), options.input), options.output, options.cutoff).read("removed").show()
+
+
 def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 
@@ -124,6 +147,7 @@ def _call_query(options: argparse.Namespace, **arguments: object) -> DataFrame:
 
 
 def _run_stream(options: argparse.Namespace) -> None:
+    options.date = options.date or stored_report_date(build_session(), options.output)
     _call_query(options, live=LiveFolders(options.landing, options.output))
 
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.errors import InputError
 from hearthroll.functions.sql import derive, literal, over
@@ -12,65 +12,77 @@ from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.dedup import survivors
 from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, names
-from hearthroll.sinks.publication import Publication
+from hearthroll.streaming.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
 _EXPORT_COLUMNS = ("src_row", *names(ENROLLMENT_FIELDS))
 
 
-def merge_state(state: DataFrame | None, new_survivors: DataFrame, latest_date: date | None) -> DataFrame:
-    """Fold the survivors of exports that the state has not seen into it.
+class EnrollmentState:
+    """The table in a folder. A merge stores only its export's own enrollments; their histories meet on reading."""
 
-    The newest sighting gives the values whatever the order of arrival, so a late export extends an enrollment's
-    history but overwrites nothing. Enrollments that are not in the latest export stay, inactive. An enrollment has
-    one stored row and one per export, which bounds the window.
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = UpsertTable(spark, folder, ENROLLMENT_KEY, merge=_join_histories)
+
+    @property
+    def merged(self) -> dict[str, int]:
+        """The take of each export date that the table holds."""
+        return self._table.publication.notes.get("merged", {})
+
+    def read(self) -> DataFrame:
+        """One row per enrollment ever merged. Those that are not in the latest export stay, but are not ``active``."""
+        latest_date = max(map(date.fromisoformat, self.merged), default=None)
+        return derive(self._table.read(), active=f"last_seen <=> {literal(latest_date)}")
+
+    def merge(self, kept: DataFrame, exports: Sequence[Export], replace: bool = False) -> None:
+        """Commit the survivors of exports that the table does not hold, or let them replace it."""
+        history = ("export_date AS first_seen", "export_date AS last_seen", "1L AS exports_seen")
+        seen = kept.selectExpr(*_EXPORT_COLUMNS, *history)
+        takes = {export.export_date.isoformat(): export.export_no for export in exports}
+        merged = takes if replace else self.merged | takes
+        rows = _join_histories(seen) if len(exports) > 1 else seen
+        self._table.upsert(rows, self._table.last_batch + 1, replace, merged=merged)
+
+
+def _join_histories(sightings: DataFrame) -> DataFrame:
+    """One row per enrollment. The newest sighting gives the values, so a late export overwrites nothing.
+
+    An enrollment has at most one row per export, which bounds the window.
     """
-    sightings = new_survivors.selectExpr(
-        *_EXPORT_COLUMNS, "export_date AS first_seen", "export_date AS last_seen", "1L AS exports_seen"
-    )
-    whole_history = over(ENROLLMENT_KEY, "last_seen", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    whole_history = over(ENROLLMENT_KEY)
     merged = derive(
-        sightings if state is None else sightings.unionByName(state.drop("active")),
+        sightings,
         first_seen=f"min(first_seen) {whole_history}",
         exports_seen=f"sum(exports_seen) {whole_history}",
-        active=f"last_seen <=> {literal(latest_date)}",
         is_newest=f"last_seen = max(last_seen) {whole_history}",
     )
     return merged.where("is_newest").drop("is_newest")
 
 
 @scratch_scope()
-def update_enrollment_state(archive: DataFrame, output_dir: str) -> Publication:
-    """Merge the archive's unmerged exports into the published ``state``, one at a time in order of arrival.
+def update_enrollment_state(archive: DataFrame, output_dir: str) -> EnrollmentState:
+    """Merge the archive's unmerged exports into the stored table, one at a time in order of arrival.
 
-    Each merge is committed together with the list of ``merged`` exports, so a stop leaves the previous table
-    readable and a restart goes on with the next export. A merged take cannot be taken out again: when a retake
-    replaces one, the merged dates are recomputed from the archive in one step.
+    Each merge is committed together with the list of merged exports, so a stop leaves the previous table readable
+    and a restart goes on with the next export. A merged take cannot be taken out again: when a retake replaces one,
+    the merged dates are recomputed from the archive in one step.
     """
-    table = Publication(archive.sparkSession, output_dir)
+    state = EnrollmentState(archive.sparkSession, output_dir)
     exports = sorted(standing_exports(archive), key=lambda export: (export.received_at, export.export_date))
-    merged = table.notes.get("merged", {})
-    known = [export for export in exports if export.export_date.isoformat() in merged]
+    known = [export for export in exports if export.export_date.isoformat() in state.merged]
 
-    if any(export.export_no > merged[export.export_date.isoformat()] for export in known):
-        if len(known) < len(merged):
+    if any(export.export_no > state.merged[export.export_date.isoformat()] for export in known):
+        if len(known) < len(state.merged):
             raise InputError("A merged export was retaken, but the archive no longer holds every merged date")
         log.info("A merged export was retaken; recomputing %d dates", len(known))
-        _merge_and_commit(table, survivors(rows_of(archive, known)), known, merged={})
+        state.merge(survivors(rows_of(archive, known)), known, replace=True)
 
     # One pass over the archive prepares all pending exports, so that each merge reads only its own.
     pending = [export for export in exports if export not in known]
     staged = materialize(survivors(rows_of(archive, pending)), "pending", partition_by=["export_date"])
     for export in pending:
-        _merge_and_commit(table, rows_of(staged, [export]), [export], table.notes.get("merged", {}))
-    if not table.names:
-        _merge_and_commit(table, staged, [], merged={})
-    return table
-
-
-def _merge_and_commit(table: Publication, kept: DataFrame, exports: Sequence[Export], merged: dict[str, int]) -> None:
-    state = table.read("state") if merged else None
-    merged = merged | {export.export_date.isoformat(): export.export_no for export in exports}
-    latest_date = max(map(date.fromisoformat, merged), default=None)
-    table.publish({"state": merge_state(state, kept, latest_date)}, merged=merged)
+        state.merge(rows_of(staged, [export]), [export])
+    if not state.merged:
+        state.merge(staged, [], replace=True)
+    return state

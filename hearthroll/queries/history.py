@@ -10,6 +10,7 @@ from hearthroll.learning.forecasts import contact_lapse_risk
 from hearthroll.operators.archive import Timeline
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.plans.enrollment_state import update_enrollment_state
+from hearthroll.plans.retention import inventory, purge_departed
 from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.scratch import fresh_folder
 from hearthroll.sinks.publication import publish
@@ -24,7 +25,7 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_enrollment_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored table of every enrollment's latest known state, after merging the exports as they arrived."""
     output_dir = output_dir or fresh_folder(spark, "enrollment-state")
-    return update_enrollment_state(Tables(spark, data_dir).archive, output_dir).read("state")
+    return update_enrollment_state(Tables(spark, data_dir).archive, output_dir).read()
 
 
 def staff_assignment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,3 +63,16 @@ def predict_contact_lapse(
 ) -> DataFrame:
     """For recent exports, each enrollment's risk of being overdue four weeks later, learned from earlier exports."""
     return contact_lapse_risk(Timeline(Tables(spark, data_dir).archive), config, score_from)
+
+
+def exit_outcomes(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
+    """The exits that deduplication hides, per program and month: length of stay, move-ins and returns."""
+    tables = Tables(spark, data_dir)
+    return history.exit_outcomes(tables.archive, tables.enrollments, config)
+
+
+def purge_departed_clients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2026, 5, 4)
+) -> DataFrame:
+    """Store the archive and the referrals without the clients who left before the cutoff, and list what stays."""
+    return inventory(purge_departed(Tables(spark, data_dir), output_dir or fresh_folder(spark, "store"), cutoff))

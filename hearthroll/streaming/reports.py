@@ -1,34 +1,54 @@
 """Keeping reports current while export rows arrive in any order."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthroll.config import ReportConfig
+from hearthroll.errors import InputError
 from hearthroll.functions.indicators import is_overdue
-from hearthroll.functions.sql import summarize
+from hearthroll.functions.sql import derive, summarize
 from hearthroll.operators.archive import rows_of, standing_exports
 from hearthroll.operators.dedup import PRECEDENCE, survivors
 from hearthroll.operators.report import Lookups, build_report, enrich, normalize_reviews, with_contact_gap
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
-from hearthroll.scale.joins import fits_broadcast, null_safe_join
+from hearthroll.scale.joins import fits_broadcast
 from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
+from hearthroll.storage import Location
+from hearthroll.streaming.displacement import survivor_changes
 from hearthroll.streaming.jobs import StreamJob, UpsertJob
-from hearthroll.streaming.upserts import UpsertTable
+
+
+def stored_report_date(spark: SparkSession, output_dir: str) -> date | None:
+    """The report date of the stream that keeps its output in this folder, if it has one."""
+    file = Location(spark, f"{output_dir}/_report_date")
+    return date.fromisoformat(file.read_text()) if file.exists() else None
+
+
+def _hold_report_date(spark: SparkSession, output_dir: str, config: ReportConfig) -> None:
+    """Stored rows keep the gaps that they were given, so all of an output must count from the same day."""
+    stored = stored_report_date(spark, output_dir)
+    if stored is None:
+        Location(spark, f"{output_dir}/_report_date").create_text(config.report_date.isoformat())
+    elif stored != config.report_date:
+        raise InputError(f"{output_dir} reports on {stored}; use a new output folder for {config.report_date}")
 
 
 def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig, output_dir: str) -> StreamJob:
     """The main report as a stored table. The state is each enrollment's best row so far; a better one replaces it."""
+    _hold_report_date(enrollments.sparkSession, output_dir, config)
     lookups = lookups.for_reuse()
     rows = normalize_reviews(enrollments)
     details = ", ".join(column for column in rows.columns if column not in ENROLLMENT_KEY)
     best = summarize(rows, ENROLLMENT_KEY, kept=f"min_by(struct({details}), {PRECEDENCE})")
 
     def as_report(changed: DataFrame) -> DataFrame:
-        if not fits_broadcast(lookups.directory):
-            # A salted join reads its facts twice, and the aggregation should run only once per batch.
+        if lookups.masks.inline is None or not fits_broadcast(lookups.directory):
+            # These joins read their facts twice, and the aggregation should run only once per batch.
             changed = materialize(changed, "changed")
         return enrich(changed.select(*ENROLLMENT_KEY, "kept.*"), lookups, config).selectExpr(*names(REPORT_FIELDS))
 
@@ -38,55 +58,38 @@ def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig,
 class LiveTabCounts(StreamJob):
     """Rows and overdue rows per tab, published after each batch.
 
-    The job stores a few columns of each enrollment's best row so far. When a batch brings a better one, the old row
-    is subtracted from its tabs and the new one added to its own. Rows and counts change in one commit.
+    When a batch brings an enrollment a better row, the old one is subtracted from its tabs and the new one added to
+    its own. A batch reads nothing but its own rows, their clients' state and the last counts.
     """
 
     COLUMNS = ("src_row", "event_label", "client_id", "last_note", *ROUTING_COLUMNS)
 
     def __init__(self, enrollments: DataFrame, routes: RuleSet, config: ReportConfig, output_dir: str):
-        super().__init__(enrollments.select(*self.COLUMNS), output_dir)
+        _hold_report_date(enrollments.sparkSession, output_dir, config)
+        rows = derive(with_contact_gap(enrollments.select(*self.COLUMNS), config), is_overdue=is_overdue(config))
+        super().__init__(survivor_changes(rows, [*ROUTING_COLUMNS, "is_overdue"]), output_dir)
         self._routes = routes
-        self._config = config
 
     def _writer(self) -> DataStreamWriter:
-        table = UpsertTable(self.spark, self.output_dir, ENROLLMENT_KEY)
-        return self.stream.writeStream.foreachBatch(lambda batch, batch_id: self._store(table, batch, batch_id))
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         """The latest counts: ``tab_name``, ``survivors`` and ``overdue``."""
         publication = Publication(self.spark, self.output_dir)
         if not publication.names:
-            return self.spark.createDataFrame([], "tab_name string, survivors bigint, overdue bigint")
+            return self.spark.sql("SELECT '' AS tab_name, 0L AS survivors, 0L AS overdue WHERE false")
         return publication.read("counts")
 
     @scratch_scope()
-    def _store(self, table: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        entry = f"struct({PRECEDENCE} AS precedence, office_location, {is_overdue(self._config)} AS overdue) AS entry"
-        winners = with_contact_gap(survivors(batch), self._config).selectExpr(*ENROLLMENT_KEY, entry)
-        if table.is_empty:
-            table.upsert(winners, batch_id, counts=self._total(self._counts(winners, "entry", 1)))
-            return
-
-        holders = table.read(keys_of=batch).withColumnRenamed("entry", "displaced")
-        contests = null_safe_join(winners, holders, ENROLLMENT_KEY, "left")
-        wins = materialize(contests.where("displaced IS NULL OR entry.precedence < displaced.precedence"), "wins")
-        changes = self._counts(wins, "entry", 1).unionByName(self._counts(wins, "displaced", -1))
-        counts = self._total(changes.unionByName(table.publication.read("counts")))
-        table.upsert(wins.drop("displaced"), batch_id, counts=counts)
-
-    def _counts(self, rows: DataFrame, entry: str, sign: int) -> DataFrame:
-        entries = rows.where(f"{entry} IS NOT NULL").select("program_name", f"{entry}.*")
-        counts = {"survivors": f"{sign} * count(*)", "overdue": f"{sign} * count_if(overdue)"}
-        places = summarize(entries, ROUTING_COLUMNS, **counts)
-        return route(places, self._routes).select("tab_name", "survivors", "overdue")
-
-    @staticmethod
-    def _total(counts: DataFrame) -> DataFrame:
-        totals = summarize(counts, ["tab_name"], survivors="sum(survivors)", overdue="sum(overdue)")
-        return totals.where("survivors > 0")
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        # The state advances only if its batch is run, so even a batch that was counted before is computed.
+        places = summarize(changes, ROUTING_COLUMNS, survivors="sum(change)", overdue="sum(IF(is_overdue, change, 0))")
+        places = materialize(places, "changes")
+        publication = Publication(self.spark, self.output_dir)
+        if batch_id > publication.notes.get("batch_id", -1):
+            counts = route(places, self._routes).select("tab_name", "survivors", "overdue").unionByName(self.result())
+            totals = summarize(counts, ["tab_name"], survivors="sum(survivors)", overdue="sum(overdue)")
+            publication.publish({"counts": totals.where("survivors > 0")}, batch_id=batch_id)
 
 
 class LiveDatedReports(StreamJob):

@@ -1,27 +1,36 @@
 """A keyed table that takes one batch of changes at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.functions.sql import derive, over, union_all
-from hearthroll.scale.joins import null_safe_join
+from hearthroll.scale.joins import estimated_bytes
 from hearthroll.sinks.publication import Publication
 
 MAX_LAYERS = 8
 
 
 class UpsertTable:
-    """A published table in which a key's row from the latest batch stands.
+    """A published table with one row per key: that of the latest batch, or whatever ``merge`` makes of them all.
 
     A batch is stored as a layer that holds only its own rows, so its cost does not grow with the table. When there
-    are ``max_layers``, the next batch folds them into one.
+    are ``max_layers``, the next batch folds the newest ones. An older layer is rewritten only once those after it
+    have reached half its size, so small batches leave a large table alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_layers: int = MAX_LAYERS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        max_layers: int = MAX_LAYERS,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.publication = Publication(spark, folder)
         self._key = key
         self._max_layers = max_layers
+        self._merge = merge or self._latest
 
     @property
     def _layers(self) -> list[str]:
@@ -32,29 +41,33 @@ class UpsertTable:
         """Whether no batch has been stored yet."""
         return not self._layers
 
+    @property
+    def last_batch(self) -> int:
+        """The id of the last batch that was stored, or -1."""
+        return self.publication.notes.get("batch_id", -1)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch was stored before, as happens when a stream stops just after storing it."""
-        return batch_id <= self.publication.notes.get("batch_id", -1)
+        return batch_id <= self.last_batch
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table that is not empty, one per key.
+    def read(self) -> DataFrame:
+        """The current rows of a table that is not empty, one per key."""
+        return self._flatten([self.publication.read(layer) for layer in self._layers])
 
-        With ``keys_of``, only that frame's keys are read. If it is small, the table is scanned but not shuffled.
-        """
-        return self._flatten([self.publication.read(layer) for layer in self._layers], keys_of)
-
-    def upsert(self, rows: DataFrame, batch_id: int, **beside: DataFrame) -> None:
-        """Store a batch with one row per key. Datasets given ``beside`` it are replaced in the same commit."""
-        layers = self._layers
+    def upsert(self, rows: DataFrame, batch_id: int, replace: bool = False, **notes: object) -> None:
+        """Store a batch with one row per key, beside the earlier ones or in place of them, and commit the notes too."""
+        layers, stored = [] if replace else list(self._layers), self.publication.read
         if len(layers) >= self._max_layers:
-            rows, layers = self._flatten([*map(self.publication.read, layers), rows]), []
+            folded = [stored(layers.pop())]
+            while layers and estimated_bytes(stored(layers[-1])) <= 2 * sum(map(estimated_bytes, folded)):
+                folded.insert(0, stored(layers.pop()))
+            rows = self._flatten([*folded, rows])
         name = f"batch-{batch_id}"
-        self.publication.publish({name: rows, **beside}, keep=layers, layers=[*layers, name], batch_id=batch_id)
+        self.publication.publish({name: rows}, keep=layers, layers=[*layers, name], batch_id=batch_id, **notes)
 
-    def _flatten(self, layers: Sequence[DataFrame], keys_of: DataFrame | None = None) -> DataFrame:
+    def _flatten(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows = union_all(*(derive(layer, _age=str(age)) for age, layer in enumerate(reversed(layers))))
-        if keys_of is not None:
-            rows = null_safe_join(rows, keys_of.select(*self._key).distinct(), self._key, "left_semi")
-        if len(layers) > 1:
-            rows = derive(rows, _age=f"row_number() {over(self._key, '_age')}").where("_age = 1")
-        return rows.drop("_age")
+        return (self._merge(rows) if len(layers) > 1 else rows).drop("_age")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, _age=f"row_number() {over(self._key, '_age')}").where("_age = 1")

@@ -8,7 +8,8 @@ import pytest
 from hearthroll.cli import main
 from hearthroll.sinks.publication import Publication
 from hearthroll.sinks.tabs import read_tabs
-from tests.builders import ROSTER_HEADERS, drop, enrollment, workbook, write_tables
+from hearthroll.streaming.upserts import UpsertTable
+from tests.builders import ROSTER_HEADERS, arrow_table, drop, enrollment, workbook, write_tables
 
 
 def test_a_query_uses_the_given_date(spark, tmp_path, capsys):
@@ -53,6 +54,20 @@ def test_a_stream_picks_up_landed_drops(spark, odd_dir, tmp_path):
     assert pq.read_table(tmp_path / "out" / "rows" / "part=cells")["cell_text"].to_pylist() == ["kim"]
 
 
+def test_a_resumed_stream_keeps_its_report_date(spark, odd_dir, tmp_path):
+    (tmp_path / "enrollments").mkdir()
+    command = ["stream", "stream_enrollment_report", "--input", odd_dir, "--landing", str(tmp_path)]
+    command += ["--output", str(tmp_path / "out")]
+    for client_id, options in enumerate([["--date", "2020-01-11"], []]):
+        export = arrow_table("enrollments", [enrollment(client_id, "Ash", last_note="2020-01-01")])
+        pq.write_table(export, tmp_path / "enrollments" / f"{client_id}.parquet")
+        main([*command, *options])
+    stored = UpsertTable(spark, str(tmp_path / "out"), ["client_id"]).read()
+    assert [row.days_no_contact for row in stored.collect()] == [10, 10]
+    with pytest.raises(SystemExit, match="reports on 2020-01-11"):
+        main([*command, "--date", "2020-01-30"])
+
+
 def test_workbooks_from_explicit_files(spark, tmp_path):
     arguments = ["workbooks", "--input", write_tables(tmp_path / "in"), "--date", "2030-01-11", "--name", "weekly"]
     for file in drop(1):

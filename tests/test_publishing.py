@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and how they behave when rerun or stopped."""
 
 import csv
+import logging
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -9,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthroll import Tables
-from hearthroll.errors import MissingColumnsError
+from hearthroll.errors import InputError, MissingColumnsError
 from hearthroll.plans.backfill import backfill, published_totals
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
-from hearthroll.plans.enrollment_state import update_enrollment_state
+from hearthroll.plans.enrollment_state import EnrollmentState, update_enrollment_state
+from hearthroll.plans.retention import purge_departed, stored_tables
 from hearthroll.queries.quality import quarantine_enrollments
 from hearthroll.sinks.csv_tabs import read_csv_tabs
 from hearthroll.sinks.publication import Publication, publish, published_dates
@@ -146,17 +148,59 @@ def test_state_survives_a_stop_a_late_export_and_a_retake(spark, tmp_path, stop_
 
     def check(archive, label):
         wanted = expected(write_tables(tmp_path / label, enrollment_archive=archive), "upsert_enrollment_state")
-        assert_same_rows(update(archive).read("state"), wanted)
+        assert_same_rows(update(archive).read(), wanted)
 
     late = [archived(11, 1, client, received_at=datetime(2026, 5, 30)) for client in (1, 2)]
     archive = [archived(4, 1, 1), archived(18, 1, 1, assigned_staff="new"), *late]
     stop_at_commit(3)
     with pytest.raises(InterruptedError):
         update(archive)
-    stopped = Publication(spark, str(tmp_path / "state"))
-    assert list(stopped.notes["merged"]) == ["2026-05-04", "2026-05-18"]
-    assert [row["exports_seen"] for row in rows(stopped.read("state"))] == [2]
+    stopped = EnrollmentState(spark, str(tmp_path / "state"))
+    assert list(stopped.merged) == ["2026-05-04", "2026-05-18"]
+    assert [row["exports_seen"] for row in rows(stopped.read())] == [2]
 
     check(archive, "resumed")
     check(archive, "repeated")
     check([*archive, archived(11, 2, 3), archived(25, 1, None)], "retaken")
+
+
+def test_a_merge_writes_only_its_own_enrollments(spark, tmp_path):
+    archive = [archived(4, 1, client) for client in range(50)] + [archived(11, 1, 1), archived(18, 1, 2)]
+    state = update_enrollment_state(frame(spark, "enrollment_archive", archive), str(tmp_path))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 52
+    assert [row.client_id for row in state.read().where("active").collect()] == [2]
+
+
+def test_the_daily_job_logs_tab_sizes_and_programs_without_rules(spark, tmp_path, caplog):
+    export = [enrollment(71234, "Ash SSVF"), enrollment(71235, "Pilot")]
+    with caplog.at_level(logging.INFO, "hearthroll"):
+        publish_site_reports(tables(spark, enrollments=export, mask_rules=[(1, "Ash SSVF")]), str(tmp_path), CONFIG)
+    assert 'Tab "Line" has 0 rows and 13 columns' in caplog.messages and "7123" not in caplog.text
+    assert [record.message for record in caplog.records if record.levelname == "WARNING"][1:] == [
+        'No mask rule covers "Pilot" (1 rows)',
+        '"Pilot" has 1 rows on no site tab',
+    ]
+
+
+def test_no_file_of_a_purged_store_holds_a_departed_client(spark, tmp_path, stop_at_commit):
+    archive = [archived(4, 1, client) for client in (1, 1, 2, 3, None)] + [archived(11, 1, 2)]
+    referrals = frame(spark, "legal_referrals", [(1, "1.0"), (2, "1.5"), (3, "9")]).selectExpr("*", "'' AS remarks")
+    given = {"enrollment_archive": frame(spark, "enrollment_archive", archive), "legal_referrals": referrals}
+    today = frame(spark, "enrollments", [enrollment(3, "Ash")])
+
+    def purge(sources, store, day):
+        return purge_departed(Tables(spark, enrollments=today, **sources), str(tmp_path / store), date(2026, 5, day))
+
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        purge(given, "store", 11)
+    purge(given, "store", 11)
+    store = purge(given, "store", 11)
+    assert sorted(store.read("removed").collect()) == [("enrollment_archive", 2, 1), ("legal_referrals", 1, 1)]
+    assert_same_rows(store.read("legal_referrals"), referrals.where("src_row > 1"))
+    on_disk = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert not [row for row in on_disk if row.get("client_id") == 1 or row.get("client_ref") == "1.0"]
+
+    with pytest.raises(InputError, match="into a new store"):
+        purge(given, "store", 18)
+    assert purge(stored_tables(store), "later", 18).read("enrollment_archive").count() == 2

@@ -101,7 +101,8 @@ def test_intake_decodes_each_file_once_however_old(spark, tmp_path):
     folder.mkdir(parents=True)
 
     def intake():
-        job = WorkbookIntake(watch_drop_folders(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+        files = watch_drop_folders(spark, str(tmp_path / "in"), str(tmp_path / "arrivals"))
+        job = WorkbookIntake(files, str(tmp_path / "out"))
         job.catch_up()
         return job
 
@@ -145,3 +146,11 @@ def test_upsert_layers_are_folded(spark, tmp_path):
         table.upsert(changes, batch_id)
         assert len(table.publication.names) <= 2
     assert dict(table.read().collect()) == {0: 0, None: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+
+
+def test_small_batches_leave_a_large_layer_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_layers=2)
+    for batch_id, size in enumerate([50_000, 1, 2, 3]):
+        table.upsert(spark.range(size, numPartitions=1).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert table.publication.names == ["batch-0", "batch-3"]
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 49_997, 3: 3}
