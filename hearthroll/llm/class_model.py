@@ -49,7 +49,8 @@ class Numbering:
     def of(self, words: pa.Array) -> np.ndarray:
         """The number of each word."""
         data, offsets = byte_view(words)
-        ending = sum(data[np.maximum(offsets[1:] - back, offsets[:-1])].astype(np.int64) << 8 * back for back in (1, 2, 3))
+        last_bytes = data[np.maximum(offsets[1:, None] - [1, 2, 3], offsets[:-1, None])]
+        ending = last_bytes @ [1 << 8, 1 << 16, 1 << 24]
         rank = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         return 1 + np.where(rank >= 0, rank, len(self.words) + ending % ENDINGS)
 
@@ -84,10 +85,16 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, order: int = 3, common_words: int = 30_000, min_count: int = 20, passes: int = 3
+    docs: DataFrame,
+    n_classes: int = 64,
+    order: int = 3,
+    common_words: int = 30_000,
+    min_count: int = 20,
+    passes: int = 3,
 ) -> ClassModel:
     """Learn from every token of the documents. Up to ``common_words`` words of ``min_count`` or more are common."""
-    if min(n_classes - 1, order, passes) < 1 or n_classes**order > MAX_TRANSITIONS or common_words + ENDINGS >= MAX_WORDS:
+    fits_memory = n_classes**order <= MAX_TRANSITIONS and common_words + ENDINGS < MAX_WORDS
+    if min(n_classes - 1, order, passes) < 1 or not fits_memory:
         raise ValueError("A model needs two classes and a pass, and its tables must fit in memory")
     texts = texts_of(docs).select("text")
     counted = _count_tokens(texts)
@@ -134,7 +141,8 @@ def score_documents(docs: DataFrame, model: ClassModel, broadcast_words: int = 4
     rare = summarize(rare, ["row_no"], rare_known="count(n)", by_rare=f"sum(log10(coalesce(n, 0) + {PSEUDO_COUNT}D))")
     by_end = literal(math.log10(model.n_texts + PSEUDO_COUNT))
     unigram_mass = literal(math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)))
-    summed = derive(rows.drop("rare").join(rare, "row_no", "left"), by_count=f"by_count + coalesce(by_rare, 0) + {by_end}")
+    joined = rows.drop("rare").join(rare, "row_no", "left")
+    summed = derive(joined, by_count=f"by_count + coalesce(by_rare, 0) + {by_end}")
     return summed.selectExpr(
         "doc_id",
         "n_tokens",
@@ -159,7 +167,8 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _commonest(vocabulary: DataFrame, count: int) -> pa.Table:
-    return vocabulary.where(f"length(word) <= {LONGEST_COMMON_WORD}").orderBy(F.desc("n"), "word").limit(count).toArrow()
+    short = vocabulary.where(f"length(word) <= {LONGEST_COMMON_WORD}")
+    return short.orderBy(F.desc("n"), "word").limit(count).toArrow()
 
 
 def _ngram_cells(classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:

@@ -77,7 +77,8 @@ def find_matches(
     found = []
     for items in _blocks(benchmark, block_bytes):
         windows = spark.sparkContext.broadcast(_Windows.of(items, window))
-        terms = spark.createDataFrame(pa.table({"term": pa.concat_arrays([windows.value.terms, pa.nulls(1, "binary")])}))
+        wanted = pa.concat_arrays([windows.value.terms, pa.nulls(1, pa.binary())])
+        terms = spark.createDataFrame(pa.table({"term": wanted}))
         segments = null_safe_join(index, F.broadcast(terms), ["term"], "left_semi").groupBy("segment")
         found.append(materialize(segments.applyInArrow(_searcher(windows, slop), schema), "matches"))
         windows.destroy()
@@ -93,7 +94,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     items = summarize(items, DOCUMENT, item_ids="sort_array(collect_set(item_id))")
     hits = null_safe_join(merge_spans(matches), items, DOCUMENT, "left")
     rows = null_safe_join(index.selectExpr("inline(documents)"), hits, DOCUMENT, "left")
-    return derive(rows, n_hit=covered("spans"), spans="coalesce(spans, array())", item_ids="coalesce(item_ids, array())")
+    filled = {column: f"coalesce({column}, array())" for column in ("spans", "item_ids")}
+    return derive(rows, n_hit=covered("spans"), **filled)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:

@@ -40,7 +40,8 @@ def count_contexts(texts: DataFrame, sequences: Callable[[Batches], Iterator[np.
             yield pa.record_batch({"shard": keys[bounds[:-1]] >> 41, **packed})
 
     dealt = texts.mapInArrow(deal, "shard long, keys binary, counts binary")
-    return materialize(dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(_add_up, _CONTEXTS), "bigrams")
+    gathered = dealt.repartition("shard").sortWithinPartitions("shard")
+    return materialize(gathered.mapInArrow(_add_up, _CONTEXTS), "bigrams")
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,8 @@ def cluster_words(contexts: DataFrame, n_words: int, n_classes: int, seed_words:
     classes[: seed_words + 1] = _seed_classes(contexts, n_classes, seed_words)
     matrix, likelihood = _class_bigrams(contexts, classes, n_classes), -np.inf
     for _ in range(passes):
-        moves = contexts.mapInArrow(partial(_propose, classes=classes, matrix=matrix), "word long, class long").toArrow()
+        propose = partial(_propose, classes=classes, matrix=matrix)
+        moves = contexts.mapInArrow(propose, "word long, class long").toArrow()
         moved = np.where(classes == unplaced, 1, classes)
         moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
         matrix = _class_bigrams(contexts, moved, n_classes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import summarize
 from hearthroll.llm.arrays import Batches, numbers
-from hearthroll.scale.joins import null_safe_join
+from hearthroll.scale.joins import estimated_bytes, null_safe_join
 from hearthroll.scale.scratch import scratch_scope, temporary_folder
 
 # Ids may be null or repeat, so findings are filed under the id together with a hash of id and text.
@@ -31,8 +31,7 @@ def _identity() -> list[Column]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is one modest file, which would otherwise keep a single core busy."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size in WORTH_SPREADING_BYTES and len(rows.inputFiles()) == 1:
+    if estimated_bytes(rows) in WORTH_SPREADING_BYTES and len(rows.inputFiles()) == 1:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows
 

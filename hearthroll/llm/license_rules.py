@@ -99,9 +99,9 @@ _WORDINGS = [
     ("apache-2", "licensed to the <apache> software foundation asf under one or more contributor license agreements"),
     ("apache-2", "terms and conditions for use <reproduction> and distribution"),
     ("bsd", "<redistribution> and use in source and binary forms with or without modification are permitted"),
-    ("bsd-2-clause", "<redistribution> and use in source and binary forms(?: \\S+){30,90}? distribution this software is"),
+    ("bsd-2-clause", "<redistribution> and use in source(?: \\S+){30,90}? distribution this software is"),
     ("bsd-3-clause", "<redistribution> and use in source and binary forms(?: \\S+){30,110}? to endorse or promote"),
-    ("bsd-4-clause", "<redistribution> and use in(?: \\S+){30,90}? advertising materials(?: \\S+){9,70}? or promote products"),
+    ("bsd-4-clause", "<redistribution> and use in source(?: \\S+){30,90}? advertising(?: \\S+){9,70}? products"),
     ("bsd-3-clause", "be used to <endorse> or promote products derived from this software"),
     ("bsd-4-clause", "all <advertising> materials mentioning features or use of this software must display"),
     ("isc", "for any purpose with or without fee is <hereby> granted provided that the above copyright notice"),
@@ -288,7 +288,8 @@ def _in_both_spellings(pattern: str) -> str:
 
 def default_rules() -> list[Rule]:
     """All signatures in order. Of two that match the very same words with equal priority, the earlier one counts."""
-    families = [*_GNU.items(), *((family, f"(?:gnu )?<{family}>") for family in _GNU), *(entry[:2] for entry in _VERSIONED)]
+    families = [*_GNU.items(), *((family, name) for family, name, _ in _VERSIONED)]
+    families += [(family, f"(?:gnu )?<{family}>") for family in _GNU]
     signatures = {
         Priority.DECLARATION: [*((None, pattern) for pattern in _DISCLAIMERS), *_spdx_tags()],
         Priority.WORDING: _WORDINGS,

@@ -21,7 +21,7 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
-    """Each row's ``n_words``, its ``detections``, the sorted ``labels`` that stand, and their best confidence ``score``.
+    """Each row's ``n_words``, its ``detections``, the sorted ``labels`` that stand, and their best ``score``.
 
     A detection has its ``start`` and ``end`` in words from 0, the place of its ``rule`` in the list, its ``label``,
     and ``is_hidden``. It is hidden if it lies within another of at least its priority; of two with the same words
@@ -57,10 +57,11 @@ def _match(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     split = derive(texts, words=f"regexp_extract_all(lower(text), {literal(f'[^{_SEPARATORS}]+')}, 0)")
     keyed = derive(split, n_words="bigint(size(words))", keywords=f"array_intersect(words, {literal(list(gated))})")
     candidates = f"array_distinct(flatten(transform(keywords, keyword -> {rules_of}[keyword])))"
+    regexes = literal([rule.regex for rule in rules])
     prepared = derive(
         keyed,
         line=f"IF(size(keywords) = 0, '', regexp_replace(concat(' ', text, ' '), {literal(f'[{_SEPARATORS}]+')}, ' '))",
-        tried=f"transform({candidates}, rule -> struct(rule, {literal([rule.regex for rule in rules])}[rule] AS regex))",
+        tried=f"transform({candidates}, rule -> struct(rule, {regexes}[rule] AS regex))",
     )
 
     def word_counts(pieces: str) -> str:
@@ -91,6 +92,7 @@ def _hide_contained(detections: DataFrame) -> DataFrame:
 
     It is therefore enough to track, for each priority, the furthest end so far among detections of at least that.
     """
-    earlier = over(["row_no"], "start, end DESC, priority DESC, rule", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    order = "start, end DESC, priority DESC, rule"
+    earlier = over(["row_no"], order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     reaches = ", ".join(f"max(IF(priority >= {int(priority)}, end, NULL)) {earlier}" for priority in Priority)
     return derive(detections, is_hidden=f"coalesce(array({reaches})[priority] >= end, false)")

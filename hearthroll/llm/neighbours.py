@@ -20,10 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import derive, over, summarize, union_all
-from hearthroll.llm.arrays import Batches, list_array, numbers, offsets_of, opens_run, owners, ranges, run_bounds
+from hearthroll.llm.arrays import Batches, list_array, numbers, offsets_of, owners, ranges, run_bounds
 from hearthroll.llm.centroids import CentroidGraph, lift, nearest
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
@@ -147,11 +146,12 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     """The k best distinct rows per query. Spark trims each task's share before the shuffle."""
-    return derive(found, place=f"dense_rank() {over(['query_no'], 'score DESC, vec_id, vector_key')}").where(F.col("place") <= k)
+    ranked = derive(found, place=f"dense_rank() {over(['query_no'], 'score DESC, vec_id, vector_key')}")
+    return ranked.where(f"place <= {k}")
 
 
 def _tune_ratio(layout: _Layout, rows: DataFrame, sample: np.ndarray, k: int, needed: int, recall: float) -> float:
-    """Find the sample's true neighbours in one scan, then widen the ratio until enough of them are in selected lists."""
+    """Find the sample's true neighbours in one scan, then widen the ratio until enough are in selected lists."""
 
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +168,8 @@ def _tune_ratio(layout: _Layout, rows: DataFrame, sample: np.ndarray, k: int, ne
     query, first = np.repeat(truth["query_no"].to_numpy(), lengths), offsets_of(lengths)[:-1]
     points = np.pad(sample / np.linalg.norm(sample, axis=1, keepdims=True), ((0, 0), (0, 1)))
     closest = np.maximum(nearest(points, layout.graph.centroids, 1)[1].ravel(), 1e-6)
-    ratios = np.minimum.reduceat(np.linalg.norm(points[query] - layout.graph.centroids[lists], axis=1) / closest[query], first)
+    distances = np.linalg.norm(points[query] - layout.graph.centroids[lists], axis=1)
+    ratios = np.minimum.reduceat(distances / closest[query], first)
 
     for ratio in np.quantile(ratios, np.linspace(recall, 1, 5), method="higher") * 1.0001:
         is_selected = np.zeros((len(sample), len(layout.sizes)), bool)
@@ -179,7 +180,13 @@ def _tune_ratio(layout: _Layout, rows: DataFrame, sample: np.ndarray, k: int, ne
     return np.inf
 
 
-def _visits(batch: pa.RecordBatch, number: str, row: np.ndarray, shard: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
+def _slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
+
+
+def _visits(
+    batch: pa.RecordBatch, number: str, row: np.ndarray, shard: np.ndarray, lists: np.ndarray
+) -> pa.RecordBatch:
     """Each row once per shard that it goes to, with its lists there."""
     order = np.lexsort([shard, row])
     bounds = run_bounds(row[order], shard[order])
@@ -202,7 +209,7 @@ def _route_queries(batches: Batches, layout: Broadcast, ratio: float, needed: in
     starts = offsets_of(sizes)
     first_shard = starts[:-1] // shard_size
     shards = np.where(sizes > 0, (starts[1:] - 1) // shard_size - first_shard + 1, 0)
-    for batch in (batch.slice(first, 64) for batch in batches for first in range(0, len(batch), 64)):
+    for batch in _slices(batches, QUERIES_AT_ONCE):
         selected = [
             graph.select_lists(query, ratio, sizes, needed) if query.any() else np.arange(len(sizes))
             for query in _matrix(batch["vector"], graph.centroids.shape[1] - 1)
@@ -216,8 +223,8 @@ def _scan_shards(batches: Batches, dimension: int, k: int) -> Iterator[pa.Record
     """Hold one shard's rows at a time, and stream its queries past them."""
     pieces = (
         (batch["shard"][first].as_py(), batch["is_query"][first].as_py(), batch[first:end])
-        for batch in batches
-        for first, end in pairwise(run_bounds(*numbers(batch, "shard", "is_query"), np.arange(len(batch)) // QUERIES_AT_ONCE))
+        for batch in _slices(batches, QUERIES_AT_ONCE)
+        for first, end in pairwise(run_bounds(*numbers(batch, "shard", "is_query")))
     )
     for _, shard in groupby(pieces, itemgetter(0)):
         members = {}
@@ -254,7 +261,8 @@ def _top_rows(
     longest, kth = np.linalg.norm(vectors, axis=1).max(), max(len(vectors) - k, 0)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for number, (query, rough) in enumerate(zip(queries, scores)):
-        rows = np.flatnonzero((rough >= np.partition(rough, kth)[kth] - 1e-12 * longest * np.linalg.norm(query)) & (rough > -np.inf))
+        bar = np.partition(rough, kth)[kth] - 1e-12 * longest * np.linalg.norm(query)
+        rows = np.flatnonzero((rough >= bar) & (rough > -np.inf))
         exact = (vectors[rows] * query).sum(axis=1)
         best = np.lexsort([ids[rows], -exact])[:k]
         found.append((np.full(len(best), number), rows[best], exact[best]))

@@ -47,7 +47,8 @@ class _Merges(dict):
     def __init__(self, model: dict):
         suffix = model.get("end_of_word_suffix") or ""
         self._word_end = 256 if suffix else 0
-        number = {symbol + end: byte + 256 * bool(end) for byte, symbol in enumerate(_byte_symbols()) for end in ("", suffix)}
+        number = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        number |= {symbol + suffix: byte + self._word_end for symbol, byte in number.items()}
         self._rules, self._right_part, self._length = {}, [None] * 512, [1] * 512
         for token, rule in enumerate(model["merges"], 512):
             left, right = rule.split(" ") if isinstance(rule, str) else rule

@@ -53,10 +53,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     distinct = materialize(summarize(rows, ["fingerprint"], first=earliest, copies="count(*)"), "prints")
 
     links = _link(distinct.select("fingerprint"), max_distance, max(cell_size, 2**max_distance))
-    roots = label_components(distinct.selectExpr("fingerprint AS node"), links).selectExpr("node AS fingerprint", "root")
+    components = label_components(distinct.selectExpr("fingerprint AS node"), links)
+    roots = components.selectExpr("node AS fingerprint", "root")
     rooted = materialize(distinct.join(roots, "fingerprint"), "roots")
     groups = summarize(rooted, ["root"], first="min(first)", group_size="sum(copies)").where("group_size > 1")
-    grouped = lookup_join(rooted.select("fingerprint", "root"), materialize(groups, "groups"), ["root"], ["fingerprint"])
+    groups = materialize(groups, "groups")
+    grouped = lookup_join(rooted.select("fingerprint", "root"), groups, ["root"], ["fingerprint"])
     grouped = materialize(grouped.where("group_size > 1"), "groups")
     return lookup_join(rows, grouped, ["fingerprint"], ["doc_key"]).selectExpr(
         *DOCUMENT,
@@ -104,14 +106,15 @@ def _link(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     they still meet. This repeats until no cell is crowded, which also breaks up any huge family of near copies.
     """
     sets = max_distance + 1
+    varying = "bit_or(fingerprint) ^ bit_and(fingerprint)"
     varying_bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
     masks = f"""transform(sequence(0, {max_distance}), part -> aggregate(
         filter({varying_bits}, (bit, i) -> i % {sets} = part), ~varying, (mask, bit) -> mask | shiftleft(1L, bit)))"""
     members, cells = prints.selectExpr("fingerprint", "0L AS mask"), []
     while True:
         members = derive(members, shared="fingerprint & mask")
-        sizes = summarize(members, ["mask", "shared"], n="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)")
-        crowded = materialize(sizes.where(f"n > {cell_size}").selectExpr("mask", "shared", f"{masks} AS masks"), "cells")
+        sizes = summarize(members, ["mask", "shared"], n="count(*)", varying=varying).where(f"n > {cell_size}")
+        crowded = materialize(sizes.selectExpr("mask", "shared", f"{masks} AS masks"), "cells")
         if crowded.isEmpty():
             break
         marked = lookup_join(members, crowded, ["mask", "shared"], ["fingerprint"])

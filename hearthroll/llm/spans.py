@@ -26,7 +26,8 @@ def merge_spans(spans: DataFrame, by: Sequence[str] = tuple(DOCUMENT)) -> DataFr
     Rows are merged as they stream past, so a task holds no more than one document's disjoint spans.
     """
     ordered = spans.select(*by, "start", "end").repartition("doc_key").sortWithinPartitions("doc_key", *by, "start")
-    return ordered.mapInArrow(partial(_merge_sorted, by=list(by)), ", ".join([*map("{} long".format, by), f"spans {SPANS}"]))
+    schema = ", ".join([*(f"{column} long" for column in by), f"spans {SPANS}"])
+    return ordered.mapInArrow(partial(_merge_sorted, by=list(by)), schema)
 
 
 def _merge_sorted(batches: Batches, by: list[str]) -> Iterator[pa.RecordBatch]:

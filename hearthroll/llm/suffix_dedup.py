@@ -73,7 +73,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, piece_bytes: int = PIE
     shared = materialize(_shared_stretches(texts, min_length), "stretches")
     stretches = texts.join(shared, "doc_key").selectExpr(*DOCUMENT, "binary(text) AS bytes", "spans")
     cut = "span -> struct(span.start, substring(bytes, span.start + 1, span.end - span.start) AS text)"
-    stretches = stretches.selectExpr(*DOCUMENT, f"inline(transform(filter(spans, s -> s.start < length(bytes)), {cut}))")
+    own_spans = "filter(spans, span -> span.start < length(bytes))"
+    stretches = stretches.selectExpr(*DOCUMENT, f"inline(transform({own_spans}, {cut}))")
     segments = materialize(stretches.mapInArrow(partial(_cut_segments, depth=min_length), _STRETCH), "segments")
 
     ordered = segments.where("bytes IS NOT NULL").orderBy("anchor", "doc_key", "start")

@@ -35,7 +35,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048, keep_
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     PrefixCounter.check(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    schema = "doc_id long, n_bytes long, n_tokens long, fit_chars long" + keep_table * ", text string, prefix_tokens array<int>"
+    schema = "doc_id long, n_bytes long, n_tokens long, fit_chars long"
+    if keep_table:
+        schema += ", text string, prefix_tokens array<int>"
     count = partial(_count, definition=shared, budget=budget, keep_table=keep_table)
     return texts_of(docs).drop("doc_key").mapInArrow(count, schema)
 

@@ -72,7 +72,9 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([score, clauses], ["score", "n_clauses"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 100_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 100_000
+) -> ToxicityModel:
     """Learn from the documents of at most ``max_examples`` ids that ``labels`` marks as ``toxic`` 1 or 0.
 
     Near copies count as one example. Candidates for the lexicon are the ``max_terms`` commonest terms of the toxic
@@ -89,12 +91,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000,
         seen = examples.where("toxic = 1 AND is_missed").mapInArrow(_list_terms, "term string, n long")
         common = summarize(seen, ["term"], n="sum(n)").where("n > 1").orderBy(F.desc("n"), "term").limit(max_terms)
         terms = common.toArrow()["term"].combine_chunks()
-        counts = tally(examples.where("toxic = 0 OR is_missed"), partial(_count_terms, terms=terms), 2 * FOLDS * (len(terms) + 1))
+        telling = examples.where("toxic = 0 OR is_missed")
+        counts = tally(telling, partial(_count_terms, terms=terms), 2 * FOLDS * (len(terms) + 1))
         counts = counts.reshape(FOLDS, 2, -1)
 
         blind = [_with_lexicon(model, terms, counts.sum(axis=0) - own) for own in counts]
         measured = examples.mapInArrow(partial(_measure, models=blind), "toxic int, total double, length long")
-        measured = summarize(measured, ["toxic", "total", "length"], n="count(*)").orderBy(F.xxhash64("total", "length", "toxic"))
+        outcome = measured.columns
+        measured = summarize(measured, outcome, n="count(*)").orderBy(F.xxhash64(*outcome))
         toxic, total, length, repeats = numbers(measured.limit(max_examples).toArrow(), "toxic", "total", "length", "n")
     coefficients = _calibrate(_features(total, length), toxic, repeats)
     return replace(_with_lexicon(model, terms, counts.sum(axis=0)), coefficients=coefficients)
@@ -106,7 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("score double, n_clauses long")
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.judge(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
+        pieces = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([shared.value.judge(piece["text"]) for piece in pieces])
 
     judged = spread(docs).select(F.struct("*").alias("doc"), judge(F.col("text").cast("string")).alias("verdict"))
     return judged.select("doc", "doc.doc_id", "verdict.*")

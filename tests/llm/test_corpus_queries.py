@@ -51,7 +51,8 @@ def test_the_license_report_keeps_base_notices_that_are_hidden(spark, corpus):
 
 def test_the_overlap_digest_sorts_items_as_strings(spark, corpus):
     found = bag(queries.benchmark_overlap(spark, corpus), "n_hit", "n_items", "items_sha256", "contaminated")
-    assert found == {(12, 2, hashlib.sha256(b"10,9").hexdigest(), True): 1, (0, 0, hashlib.sha256().hexdigest(), False): 11}
+    both, none = hashlib.sha256(b"10,9").hexdigest(), hashlib.sha256().hexdigest()
+    assert found == {(12, 2, both, True): 1, (0, 0, none, False): 11}
 
 
 def test_toxicity_is_found_in_held_out_sample_documents(spark, data_dir):

@@ -62,7 +62,8 @@ def test_every_rule_compiles_and_many_matches_stay_cheap(spark):
     keywords = " x ".join(keyword for rule in rules for keyword in rule.keywords)
     scanned = scan_licenses(documents(spark, [(1, keywords), (2, "CC BY-NC " * 20_000)]))
     assert len(rules) > 300
-    assert bag(scanned, "doc_id", "size(detections)") == {(1, len(every_rule_everywhere(keywords, rules))): 1, (2, 40_000): 1}
+    counts = dict(scanned.selectExpr("doc_id", "size(detections)").collect())
+    assert counts == {1: len(every_rule_everywhere(keywords, rules)), 2: 40_000}
 
 
 def test_no_documents_give_no_rows_and_a_rule_needs_a_keyword(spark):

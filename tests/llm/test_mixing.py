@@ -22,7 +22,8 @@ def test_targets_follow_the_weights_and_reshare_the_excess(spark, budget_share):
     order = ["", "B", "a", "wordless", "é", "～", "😀", None]
     sources = [source for source in order if source != "wordless"]
     rows = [(*row, sources[place % 7]) for place, row in enumerate(odd_documents())]
-    rows += [(number, prose(number, 400 * number), sources[number % 7]) for number in range(14)] + [(20, " ", "wordless")]
+    rows += [(number, prose(number, 400 * number), sources[number % 7]) for number in range(14)]
+    rows += [(20, " ", "wordless")]
     sizes = {source: sum(len(spaced_words(text)) for _, text, own in rows if own == source) for source in order}
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
     targets = reshared_targets(sizes, weights, budget_share * sum(sizes.values()), 2)

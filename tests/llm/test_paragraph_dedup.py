@@ -10,7 +10,11 @@ from tests.llm.corpus import bag, components, documents, odd_documents, prose, s
 def all_pairs_cleaning(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.splitlines(keepends=True)]
     shingles = [set(zip(*(spaced_words(line)[shift:] for shift in range(5)))) for _, line in lines]
-    labels = components(len(lines), lambda a, b: 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b]) > 0)
+
+    def are_similar(one: int, other: int) -> bool:
+        return 5 * len(shingles[one] & shingles[other]) >= 4 * len(shingles[one] | shingles[other]) > 0
+
+    labels = components(len(lines), are_similar)
     kept = [line for place, line in enumerate(lines) if labels.index(labels[place]) == place]
     return [(doc_id, "".join(line for own, line in kept if own == doc_id)) for doc_id, _ in rows]
 

@@ -30,7 +30,7 @@ def by_dictionary(rows: list[tuple], length: int) -> list[tuple]:
 
 def overlapping_documents() -> list[tuple]:
     passage, letters = prose(0, 40), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    rows = [(number, f"{prose(number, number % 7)} {passage[number:]} {prose(-number, 9)}") for number in range(10, 200)]
+    rows = [(cut, f"{prose(cut, cut % 7)} {passage[cut:]} {prose(-cut, 9)}") for cut in range(10, 200)]
     return rows + [
         (1, letters[:50]),
         (2, f"<{letters[:49]}>"),
@@ -75,7 +75,8 @@ def test_remaining_documents_hold_only_whole_characters(spark):
     docs = documents(spark, rows).selectExpr("*", "-1L AS n_chars")
     left = remaining_documents(remove_repeated_bytes(docs))
     assert left.dtypes == docs.dtypes
-    assert bag(left, "doc_id", "text", "n_chars") == Counter([(*rows[0], -1), (2, "az", 2), (4, None, -1), (5, " ", -1)])
+    expected = [(*rows[0], -1), (2, "az", 2), (4, None, -1), (5, " ", -1)]
+    assert bag(left, "doc_id", "text", "n_chars") == Counter(expected)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -79,4 +79,5 @@ def test_without_labels_the_built_in_model_applies(spark):
     docs = documents(spark, rows)
     scored = score_toxicity(docs, fit_toxicity(docs, labels(spark, [])))
     assert bag(scored, "doc_id", "score") == Counter((doc_id, score(text or "")) for doc_id, text in rows)
-    assert score_toxicity(documents(spark, []), fit_toxicity(documents(spark, []), labels(spark, [(1, 1)]))).count() == 0
+    empty = documents(spark, [])
+    assert score_toxicity(empty, fit_toxicity(empty, labels(spark, [(1, 1)]))).count() == 0
