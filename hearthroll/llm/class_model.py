@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.sql import derive, literal, summarize
 from hearthroll.llm.arrays import Batches, byte_view, chunks, list_array, offsets_of, owners
 from hearthroll.llm.exchange import MAX_WORDS, cluster_words, count_contexts
-from hearthroll.llm.frames import distilled, lean_disk, tally, texts_of
+from hearthroll.llm.frames import distilled, lean_disk, share, tally, texts_of
 from hearthroll.llm.words import Words
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.parallel import task_count
@@ -131,7 +131,7 @@ def score_documents(docs: DataFrame, model: ClassModel, broadcast_words: int = 4
     """
     common = _commonest(model.vocabulary, broadcast_words).combine_chunks()
     tables = (common, model.numbering, model.classes, model.class_mass, model.log_transitions)
-    score = partial(_score_locally, tables=docs.sparkSession.sparkContext.broadcast(tables))
+    score = partial(_score_locally, tables=share(docs.sparkSession, tables))
     schema = "doc_id long, n_tokens long, n_known long, by_class double, by_count double, rare array<binary>"
     rows = texts_of(docs).drop("doc_key").mapInArrow(score, schema)
     rows = materialize(derive(rows, row_no="monotonically_increasing_id()"), "scores")

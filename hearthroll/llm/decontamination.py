@@ -33,7 +33,7 @@ from hearthroll.llm.arrays import (
     portions,
     ranges,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, texts_of, without
+from hearthroll.llm.frames import DOCUMENT, distilled, share, texts_of, without
 from hearthroll.llm.spans import covered, merge_spans
 from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
 from hearthroll.scale.joins import null_safe_join
@@ -76,7 +76,7 @@ def find_matches(
     spark, schema = index.sparkSession, from_arrow_schema(MATCHES)
     found = []
     for items in _blocks(benchmark, block_bytes):
-        windows = spark.sparkContext.broadcast(_Windows.of(items, window))
+        windows = share(spark, _Windows.of(items, window))
         wanted = pa.concat_arrays([windows.value.terms, pa.nulls(1, pa.binary())])
         terms = spark.createDataFrame(pa.table({"term": wanted}))
         segments = null_safe_join(index, F.broadcast(terms), ["term"], "left_semi").groupBy("segment")

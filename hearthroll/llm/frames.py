@@ -1,11 +1,13 @@
 """How the operators name documents, keep their intermediate results, and bring findings back to the rows."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return with_findings(docs, rejected.select(*DOCUMENT).distinct(), "left_anti").select("doc.*")
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with the code of its classes, which executors may not have."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def tally(rows: DataFrame, count: Callable[[Batches], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """The sum of all the arrays of ``size`` counts that ``count`` yields over the partitions of the rows."""
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from hearthroll.functions.sql import derive, over, summarize, union_all
 from hearthroll.llm.arrays import Batches, list_array, numbers, offsets_of, owners, ranges, run_bounds
 from hearthroll.llm.centroids import CentroidGraph, lift, nearest
+from hearthroll.llm.frames import share
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
 
@@ -62,7 +63,7 @@ def build_index(
     sample = _sample(rows, count, sample_size)
     points = lift(_matrix(sample["vector"], dimension), longest) if count else np.zeros((1, 2), np.float32)
     graph = CentroidGraph.fit(points, max(min(count // list_size, max_lists, len(points)), 1))
-    centroids = embeddings.sparkSession.sparkContext.broadcast(graph.centroids)
+    centroids = share(embeddings.sparkSession, graph.centroids)
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +100,7 @@ def search(
     sample = _matrix(_sample(distinct, distinct.count(), tuning_queries)["vector"], index.dimension)
     ratio = _tune_ratio(layout, rows, sample, k + 1, (k + 1) * index.replicas, recall)
 
-    shared = rows.sparkSession.sparkContext.broadcast(layout)
+    shared = share(rows.sparkSession, layout)
     schema = "shard long, is_query boolean, number long, vector_key long, vector array<double>, lists array<long>"
     route = partial(_route_queries, layout=shared, ratio=ratio, needed=(k + 1) * index.replicas)
     visits = union_all(rows.mapInArrow(partial(_route_rows, layout=shared), schema), distinct.mapInArrow(route, schema))
@@ -130,8 +131,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
     """At most ``size`` of about ``count`` distinct vectors, the same ones in every run."""
-    share = min(1.0, (1.2 * size + 100) / max(count, 1))
-    drawn = rows.where(f"pmod(vector_key, {2**40}) < {int(share * 2**40)}").select("vector_key", "vector").distinct()
+    fraction = min(1.0, (1.2 * size + 100) / max(count, 1))
+    drawn = rows.where(f"pmod(vector_key, {2**40}) < {int(fraction * 2**40)}").select("vector_key", "vector").distinct()
     return drawn.toArrow().sort_by("vector_key").slice(0, size)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.sql import derive, over, summarize
 from hearthroll.llm.arrays import Batches, chunks, numbers, opens_run, run_bounds, sliding_hash
 from hearthroll.llm.clause_grammar import INSULT, OTHER, VIOLENCE, WORDS, Transducer, clause_grammar
-from hearthroll.llm.frames import lean_disk, spread, tally, texts_of
+from hearthroll.llm.frames import lean_disk, share, spread, tally, texts_of
 from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
 from hearthroll.scale.scratch import materialize
 
@@ -106,7 +106,7 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each input row as ``doc``, with its ``doc_id``, its ``score`` from 0 to 1, and ``n_clauses`` that matched."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("score double, n_clauses long")
     def judge(texts: pa.Array) -> pa.Array:
