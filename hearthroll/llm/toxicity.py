@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import derive, over, summarize
-from hearthroll.llm.arrays import Batches, chunks, numbers, opens_run, run_bounds, sliding_hash
+from hearthroll.llm.arrays import Batches, chunks, numbers, run_bounds, sliding_hash
 from hearthroll.llm.clause_grammar import INSULT, OTHER, VIOLENCE, WORDS, Transducer, clause_grammar
 from hearthroll.llm.frames import lean_disk, share, spread, tally, texts_of
 from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
@@ -28,6 +28,8 @@ from hearthroll.scale.scratch import materialize
 
 # A term is the first so many characters of a word with a space after it, so the longest are whole words.
 TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
+# Further uses of a term in the same example say little more about it.
+TELLING_REPEATS = 3
 FOLDS = 5
 PRIOR = (-3.5, 2.0, 1.0)
 
@@ -138,12 +140,14 @@ def _terms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text number and a term number, and the terms."""
+    """Pairs of a text number and a term number, one per occurrence up to `TELLING_REPEATS`, and the terms."""
     words, codes, distinct = _tokenize(texts)
     terms = pa.concat_arrays(list(_terms(distinct))).dictionary_encode()
     term_of_word = terms.indices.to_numpy().reshape(len(TERM_LENGTHS), -1)
-    pairs = np.sort(words.text_numbers() << 32 | term_of_word.take(codes, axis=1), axis=None)
-    pairs = pairs[opens_run(pairs)]
+    is_longer = np.diff(term_of_word, axis=0, prepend=-1) != 0
+    pairs = np.sort((words.text_numbers() << 32 | term_of_word.take(codes, axis=1))[is_longer.take(codes, axis=1)])
+    bounds = run_bounds(pairs)
+    pairs = np.repeat(pairs[bounds[:-1]], np.minimum(np.diff(bounds), TELLING_REPEATS))
     return pairs >> 32, pairs & 0xFFFFFFFF, terms.dictionary
 
 
@@ -164,7 +168,7 @@ def _list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _count_terms(batches: Batches, terms: pa.Array) -> Iterator[np.ndarray]:
-    """The examples that hold each term, by fold and label. One more count stands for all other terms."""
+    """The uses of each term, by fold and label. One more count stands for all other terms."""
     size = len(terms) + 1
     for chunk in chunks(batches):
         text, term, own_terms = _terms_by_text(chunk["text"])
@@ -177,12 +181,12 @@ def _with_lexicon(model: ToxicityModel, terms: pa.Array, counts: np.ndarray) ->
     """Weigh each term by the posterior probability that it is an insult.
 
     An insult is taken to fall in toxic examples 19 times in 20, and any other term as often as terms do on average.
-    One term in 3,000 is an insult beforehand.
+    One term in 30,000 is an insult beforehand.
     """
     share = min((counts[1].sum() + 1) / (counts.sum() + 2), 0.95)
     clean, toxic = counts[:, :-1]
-    weights = _sigmoid(toxic * np.log(0.95 / share) + clean * np.log(0.05 / (1 - share)) - np.log(3000))
-    return replace(model, terms=terms.filter(weights > 0.2), weights=weights[weights > 0.2])
+    weights = _sigmoid(toxic * np.log(0.95 / share) + clean * np.log(0.05 / (1 - share)) - np.log(30_000))
+    return replace(model, terms=terms.filter(weights > 0.1), weights=weights[weights > 0.1])
 
 
 def _measure(batches: Batches, models: list[ToxicityModel]) -> Iterator[pa.RecordBatch]:
