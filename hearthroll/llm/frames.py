@@ -43,6 +43,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(docs).select(*_identity(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def in_stable_order(texts: DataFrame) -> DataFrame:
+    """Fix the order within each partition, for a step that combines neighbouring rows before a shuffle.
+
+    A task that is run again after an executor is lost then sends every reducer just what it sent the first time.
+    """
+    return texts.sortWithinPartitions("doc_key")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings to their documents. Each input row is packed into the struct ``doc``, so no name can clash."""
     return null_safe_join(docs.select(F.struct("*").alias("doc"), *_identity()), findings, DOCUMENT, how)

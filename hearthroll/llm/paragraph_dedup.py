@@ -39,7 +39,7 @@ from hearthroll.llm.arrays import (
     unrepeated,
     whole_groups,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, texts_of
+from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.llm.words import Words
 from hearthroll.scale.components import label_components
@@ -84,7 +84,7 @@ def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = Paragrap
 def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """The maximal byte ``spans`` to remove from each document that has any."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    units = texts.mapInArrow(partial(_cut_units, rules=rules, banding=rules.banding()), _UNIT)
+    units = in_stable_order(texts).mapInArrow(partial(_cut_units, rules=rules, banding=rules.banding()), _UNIT)
     ranked = derive(units, is_copy=f"is_copy OR rank() {over(['digest', 'check'], 'doc_id, doc_key, start')} > 1")
     needed = ranked.where("is_copy OR size(bands) > 0").drop("digest", "check")
     units = materialize(derive(needed, node="monotonically_increasing_id()"), "paragraphs")

@@ -122,7 +122,7 @@ def _link(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
         members = materialize(marked.selectExpr("fingerprint", "explode(masks) AS mask").distinct(), "cells")
     placed = union_all(members, *cells).selectExpr("xxhash64(mask, shared) AS cell", "fingerprint")
     search = partial(_search_cells, max_distance=max_distance)
-    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long")
+    return placed.repartition("cell").sortWithinPartitions("cell", "fingerprint").mapInArrow(search, "a long, b long")
 
 
 def _search_cells(batches: Batches, max_distance: int) -> Iterator[pa.RecordBatch]:

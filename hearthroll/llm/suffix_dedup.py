@@ -39,7 +39,7 @@ from hearthroll.llm.arrays import (
     unrepeated,
     whole_groups,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, texts_of
+from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
@@ -155,7 +155,8 @@ def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
     size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     buckets = max(size // TEXT_BYTES_PER_BUCKET, task_count(texts.sparkSession))
     deal = partial(_deal_sightings, depth=depth, buckets=buckets)
-    dealt = texts.mapInArrow(deal, "bucket long, sightings binary").repartition("bucket").sortWithinPartitions("bucket")
+    dealt = in_stable_order(texts).mapInArrow(deal, "bucket long, sightings binary")
+    dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
     shared = dealt.mapInArrow(partial(_shared_sightings, depth=depth), "doc_key long, start int, end int")
     return merge_spans(shared, ["doc_key"])
 
