@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from hearthroll.llm import queries
-from tests.llm.corpus import bag, prose
+from hearthroll.scale.scratch import materialize
+from tests.llm.corpus import bag, documents, odd_documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
     assert all((row.text, row.n_chars) == (expected[row.doc_id], len(expected[row.doc_id])) for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("toxicity", []),
+        ("simhash_near_dedup", [1, 2, 8, 10, 12, 14]),
+        ("suffix_array_dedup", [14]),
+        ("benchmark_decontamination", []),
+        ("source_mixing", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, stage, dropped):
+    apply, docs = dict(corpus_pipeline.STAGES)[stage], documents(spark, odd_documents())
+    kept = materialize(apply(spark, docs, corpus), "kept")
+    if stage == "source_mixing":
+        kept = kept.where("copy_no = 1").drop("copy_no")
+    assert kept.dtypes == docs.dtypes
+    expected = [row for place, row in enumerate(odd_documents()) if place not in dropped]
+    assert bag(kept, "doc_id", "text") == Counter(expected)
+    assert apply(spark, documents(spark, []), corpus).isEmpty()
+
+
 def test_the_license_report_keeps_base_notices_that_are_hidden(spark, corpus):
     [row] = queries.license_report(spark, corpus).where("labels != ''").collect()
     assert row[:6] == (7, 18, 2, 2, 11, "cc-by-nc,mit")
