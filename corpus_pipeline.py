@@ -1,6 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents table.
+Each stage takes what the one before it kept. All but the last return the columns of the documents table, extra
+columns of any name included, and an empty table stays empty. Texts of any length are judged whole. A null text is
+empty, a null id ranks after all others, and a null source is a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +27,36 @@ from hearthroll.scale.scratch import materialize
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels finds toxic."""
+    """Drop the documents that a model of the corpus's labels finds toxic. Null and empty texts stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the row with the smallest id of each group of near duplicates, or one of several that tie.
+
+    Repeated rows form a group, and so do all texts without words.
+    """
     return drop_near_duplicates(docs, **SIMHASH)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document holds, and drop documents of which nothing is left."""
+    """Cut out the passages that an earlier document holds, and drop documents of which nothing is left.
+
+    Rows of equal or null id take nothing from each other. A text that was null or empty to begin with stays.
+    """
     return remaining_documents(remove_repeated_bytes(docs, REPEATED_BYTES))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item, with all their repeats. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), BENCHMARK_WINDOW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents so that each source has its weight; ``copy_no`` numbers the repeats."""
+    """Repeat and sample documents so that each source has its weight; ``copy_no`` numbers the repeats.
+
+    Repeated rows get the same number of copies. A source without words gives none.
+    """
     return mix_sources(docs, plan_mix(docs, **MIX))
 
 
