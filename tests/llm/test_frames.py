@@ -12,9 +12,9 @@ from tests.llm.corpus import bag
 
 
 def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path):
-    shared = share(spark, ToxicityModel())
+    sent = Path(share(spark, ToxicityModel())._path).read_bytes()
     script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer).judge(pyarrow.array(['some text']))"
-    subprocess.run([sys.executable, "-I", "-c", script], input=Path(shared._path).read_bytes(), cwd=tmp_path, check=True)
+    subprocess.run([sys.executable, "-I", "-c", script], input=sent, cwd=tmp_path, check=True)
 
 
 def test_only_the_result_of_a_distilled_job_stays_and_settings_are_restored(spark):
