@@ -19,6 +19,9 @@ from hearthroll.scale.scratch import scratch_scope, temporary_folder
 # Ids may be null or repeat, so findings are filed under the id together with a hash of id and text.
 DOCUMENT = ["doc_id", "doc_key"]
 
+# For steps that work on characters. Spark lets a string hold any bytes.
+VALID_TEXT = "make_valid_utf8(string(text))"
+
 LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",

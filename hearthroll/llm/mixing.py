@@ -27,7 +27,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: float = 4.0) -> DataFrame:
     """One row per ``source`` with its ``source_size``, ``weight``, ``target`` size and repetition ``rate``.
 
-    ``weights`` maps sources to weights, with 0 for any other source, or is a sequence that is dealt round the sources
+    ``weights`` maps sources to weights, with 0 for any other source, or is a sequence that repeats over the sources
     in code point order, null last. The sources share ``budget_share`` times the corpus size by weight. No target
     exceeds ``max_epochs`` times its source's size; what a source cannot take is shared among the others.
     """

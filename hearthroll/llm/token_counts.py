@@ -1,8 +1,8 @@
 """Token counts at every prefix of every document, which answer budget questions without encoding again.
 
 Counts equal those of the ``tokenizers`` library with no added special tokens, truncation or padding; the text of a
-special token counts as that token. A null text is empty. Each input row gives one row, whatever its id, and no
-documents give no rows.
+special token counts as that token. A null text is empty, and bytes that are not UTF-8 count as the replacement
+character. Each input row gives one row, whatever its id, and no documents give no rows.
 """
 
 import os
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive
 from hearthroll.llm.arrays import Batches, chunks, list_array, offsets_of
-from hearthroll.llm.frames import texts_of
+from hearthroll.llm.frames import VALID_TEXT, texts_of
 from hearthroll.llm.prefix_bpe import PrefixCounter
 
 
@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048, keep_
     if keep_table:
         schema += ", text string, prefix_tokens array<int>"
     count = partial(_count, definition=shared, budget=budget, keep_table=keep_table)
-    return texts_of(docs).drop("doc_key").mapInArrow(count, schema)
+    return derive(texts_of(docs), text=VALID_TEXT).drop("doc_key").mapInArrow(count, schema)
 
 
 def truncate(tables: DataFrame, budget: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.sql import derive, over, summarize
 from hearthroll.llm.arrays import Batches, chunks, numbers, run_bounds, sliding_hash
 from hearthroll.llm.clause_grammar import INSULT, OTHER, VIOLENCE, WORDS, Transducer, clause_grammar
-from hearthroll.llm.frames import lean_disk, share, spread, tally, texts_of
+from hearthroll.llm.frames import VALID_TEXT, lean_disk, share, spread, tally, texts_of
 from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
 from hearthroll.scale.scratch import materialize
 
@@ -67,7 +67,7 @@ class ToxicityModel:
         lengths = words.counts - np.diff(np.searchsorted(ends, words.bounds))
         return np.bincount(text, scores, len(texts)), np.bincount(text[scores > 0], minlength=len(texts)), lengths
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``score`` from 0 to 1, and its number of matched clauses."""
         total, clauses, lengths = self.evidence(texts)
         score = _sigmoid((_features(total, lengths) * self.coefficients).sum(axis=1))
@@ -86,7 +86,8 @@ def fit_toxicity(
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
     chosen = summarize(known, ["doc_id"], toxic="int(max(toxic) > 0)").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     schema = "text string, toxic int, family long, is_missed boolean"
-    described = texts_of(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(partial(_describe, model=model), schema)
+    labelled = derive(texts_of(docs).join(F.broadcast(chosen), "doc_id"), text=VALID_TEXT)
+    described = labelled.mapInArrow(partial(_describe, model=model), schema)
     ranked = derive(described, n=f"row_number() {over(['family', 'toxic'], 'text')}", fold=f"pmod(family, {FOLDS})")
     with lean_disk(docs.sparkSession):
         examples = materialize(ranked.where("n = 1"), "examples")
@@ -111,12 +112,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("score double, n_clauses long")
-    def judge(texts: pa.Array) -> pa.Array:
+    def assess(texts: pa.Array) -> pa.Array:
         pieces = chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([shared.value.judge(piece["text"]) for piece in pieces])
+        return pa.concat_arrays([shared.value.assess(piece["text"]) for piece in pieces])
 
-    judged = spread(docs).select(F.struct("*").alias("doc"), judge(F.col("text").cast("string")).alias("verdict"))
-    return judged.select("doc", "doc.doc_id", "verdict.*")
+    assessed = spread(docs).select(F.struct("*").alias("doc"), assess(F.expr(VALID_TEXT)).alias("assessment"))
+    return assessed.select("doc", "doc.doc_id", "assessment.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

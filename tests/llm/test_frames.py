@@ -13,7 +13,7 @@ from tests.llm.corpus import bag
 
 def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path):
     sent = Path(share(spark, ToxicityModel())._path).read_bytes()
-    script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer).judge(pyarrow.array(['some text']))"
+    script = "import pickle, sys, pyarrow; pickle.load(sys.stdin.buffer).assess(pyarrow.array(['some text']))"
     subprocess.run([sys.executable, "-I", "-c", script], input=sent, cwd=tmp_path, check=True)
 
 

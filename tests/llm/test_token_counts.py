@@ -56,6 +56,12 @@ def test_each_row_gets_the_count_of_its_whole_text(spark):
     assert count_tokens(documents(spark, []), FILES[0]).count() == 0
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('a', string(X'FF'), 'b') AS text")
+    assert count_tokens(docs, FILES[0]).first().n_tokens == encoded_length(FILES[0], "a\ufffdb")
+
+
 def test_truncation_keeps_the_longest_prefix_that_fits(spark):
     texts = ["", "An unbelievably long international negotiation", "We're café-goers 😀😀", "short"]
     tables = count_tokens(documents(spark, list(enumerate(texts)), 1), FILES[0], budget=4, keep_table=True)

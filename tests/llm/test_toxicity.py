@@ -20,7 +20,7 @@ def labels(spark, rows):
 
 
 def score(text: str) -> float:
-    return BUILT_IN.judge(pa.array([text])).field("score")[0].as_py()
+    return BUILT_IN.assess(pa.array([text])).field("score")[0].as_py()
 
 
 @given(st.lists(st.sampled_from(SYMBOLS), max_size=15))
@@ -81,3 +81,9 @@ def test_without_labels_the_built_in_model_applies(spark):
     assert bag(scored, "doc_id", "score") == Counter((doc_id, score(text or "")) for doc_id, text in rows)
     empty = documents(spark, [])
     assert score_toxicity(empty, fit_toxicity(empty, labels(spark, [(1, 1)]))).count() == 0
+
+
+def test_text_that_is_not_utf8_is_still_scored(spark):
+    # The broken bytes are made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, concat(string(X'FFC3'), ' you idiot') AS text")
+    assert score_toxicity(docs, BUILT_IN).first().score > 0.5
