@@ -38,8 +38,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
     mixed = corpus_pipeline.run(spark, corpus)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy_no"]
     rows = mixed.collect()
-    assert Counter(row.doc_id for row in rows if row.source == "web") == dict.fromkeys([0, 2, 4, 8, 10], 2)
-    assert {row.doc_id for row in rows if row.source is None} <= {5, 7, 9, 11}
+    # The sources' rates come to 1.66 and 1.22, so every document that is left appears once or twice.
+    copies = Counter(row.doc_id for row in rows)
+    assert set(copies) == {0, 2, 4, 5, 7, 8, 9, 10, 11} and set(copies.values()) == {1, 2}
     expected = originals | {5: f"{prose(50, 100)}||{prose(51, 100)}"}
     assert all((row.text, row.n_chars) == (expected[row.doc_id], len(expected[row.doc_id])) for row in rows)
 
