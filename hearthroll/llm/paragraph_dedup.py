@@ -141,7 +141,8 @@ def _passages(shingles: np.ndarray, text_of: np.ndarray, rules: ParagraphRules)
     if not rules.passage_words or not rules.shingle_words <= rules.passage_words <= len(text_of):
         return np.empty((2, 0), np.int64)
     length, windows = max(2 * rules.passage_words // 3, rules.shingle_words), len(text_of) - rules.passage_words + 1
-    least = sliding_min(shingles.view(np.int64) >> 32 << 32 | np.arange(len(shingles)), rules.passage_words - length + 1)
+    hash_and_place = shingles.view(np.int64) >> 32 << 32 | np.arange(len(shingles))
+    least = sliding_min(hash_and_place, rules.passage_words - length + 1)
     first = least[:windows][text_of[:windows] == text_of[-windows:]] & 0xFFFFFFFF
     return first[opens_run(first)] + np.array([[0], [length]])
 
@@ -161,14 +162,25 @@ def _bands(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, bands: i
 
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:
-    """The members of each ``band`` bucket that has several. Buckets with the same members are kept once."""
+    """The members of each ``band`` bucket that has several. Buckets with the same members are kept once.
+
+    Nearly all buckets have one member. A single range sort, which also spreads any huge bucket, weeds those out.
+    """
     banded = paragraphs.selectExpr("node", "1 + (end - start) DIV 1024 AS load", "explode(bands) AS band")
-    buckets = summarize(banded, ["band"], n="count(*)", one="min(node)", all="bit_xor(xxhash64(node))", total="sum(load)")
-    buckets = summarize(buckets.where("n > 1"), ["one", "all", "total"], band="min(band)").select("band", "total")
-    members = lookup_join(banded, materialize(buckets, "buckets"), ["band"], ["node"], banded.sample(0.01, seed=0))
+    banded = materialize(banded.orderBy("band", "node").mapInArrow(_without_loners, banded.schema), "bands")
+    facts = {"n": "count(*)", "one": "min(node)", "all": "bit_xor(xxhash64(node))", "total": "sum(load)"}
+    buckets = summarize(summarize(banded, ["band"], **facts).where("n > 1"), ["one", "all", "total"], band="min(band)")
+    members = lookup_join(banded, materialize(buckets.select("band", "total"), "buckets"), ["band"], ["node"])
     return materialize(members.where("total IS NOT NULL"), "members")
 
 
+def _without_loners(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The sorted rows that share a neighbour's band, or whose neighbour is in another batch."""
+    for batch in filter(len, batches):
+        continues = np.pad(np.diff(batch["band"].to_numpy()) == 0, 1, constant_values=True)
+        yield batch.filter(continues[:-1] | continues[1:])
+
+
 def _with_text(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = summarize(paragraphs, DOCUMENT, spans="collect_list(struct(node, start, end))")
     cut = "s -> struct(s.node, s.start, s.end, substring(bytes, s.start + 1, s.end - s.start) AS text)"
@@ -197,7 +209,8 @@ def _components(members: DataFrame, candidates: DataFrame, rules: ParagraphRules
 
     company = crowded.join(summarize(crowded, ["node"], company="sum(total)"), "node")
     leaders = summarize(company, ["band", "total"], node="max_by(node, struct(company, node))")
-    leaders = derive(leaders, cell=f"explode(transform(sequence(0, {tiles('total')} - 1), tile -> xxhash64(band, tile)))")
+    every_tile = f"transform(sequence(0, {tiles('total')} - 1), tile -> xxhash64(band, tile))"
+    leaders = derive(leaders, cell=f"explode({every_tile})")
     links = links_within(union_all(cells, leaders))
     components = materialize(label_components(nodes, links), "components")
 
