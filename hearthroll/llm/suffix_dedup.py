@@ -41,12 +41,12 @@ from hearthroll.llm.arrays import (
 )
 from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
 from hearthroll.llm.spans import cut_out, merge_spans
-from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 
 SUFFIXES_PER_SEGMENT = 255
 HASHED_AT_ONCE = 1 << 15
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
+BUCKETS_PER_PARTITION = 8
 PIECE_BYTES = 1 << 19
 
 # A segment as step 1 shuffles it. It has no suffixes once the sending task has reported it as shared.
@@ -153,7 +153,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.nda
 def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
     """Per ``doc_key``, the spans that hold all its suffixes whose anchor another document has too."""
     size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    buckets = max(size // TEXT_BYTES_PER_BUCKET, task_count(texts.sparkSession))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(size // TEXT_BYTES_PER_BUCKET, BUCKETS_PER_PARTITION * partitions)
     deal = partial(_deal_sightings, depth=depth, buckets=buckets)
     dealt = in_stable_order(texts).mapInArrow(deal, "bucket long, sightings binary")
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
@@ -173,7 +174,7 @@ def _deal_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.R
 
     The sightings of such anchors are known to be shared. They pass through under a negative bucket number.
     """
-    for chunk in chunks(batches, limit=8 << 20):
+    for chunk in chunks(batches, limit=TEXT_BYTES_PER_BUCKET):
         chunk = unrepeated(chunk, *DOCUMENT)
         data, offsets = byte_view(chunk["text"])
         text, places, suffixes, anchors = _segments(data, offsets, depth)
