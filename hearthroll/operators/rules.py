@@ -14,6 +14,7 @@ from hearthroll.errors import InvalidPatternError
 from hearthroll.functions.sql import any_of, derive, literal, literals, summarize
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.joins import lookup_join, null_safe_join, with_true_size
+from hearthroll.scale.parallel import task_count
 from hearthroll.schema import scope_of
 
 MAX_INLINE_RULES = 200
@@ -135,7 +136,9 @@ class RuleSet:
         A drop's rows are bounded by its sheet, so only shared rules need a join that withstands a popular program.
         """
         keys = [*self.scope, *subjects]
-        answers = answer(self.attach((rows if export is None else export).select(*keys).distinct())).drop("rules")
+        values = (rows if export is None else export).select(*keys).distinct()
+        # The values are few bytes but much work, so Spark would leave them all to one task.
+        answers = answer(self.attach(values.repartition(task_count(rows.sparkSession)))).drop("rules")
         if self.scope:
             return null_safe_join(rows, answers, keys, "left")
         return lookup_join(rows, with_true_size(answers), keys, rows.columns, export)

@@ -90,10 +90,10 @@ class AgencyReports:
             "unrouted_programs": unrouted_programs(survivors),
         }
 
-    def messages(self, lines: DataFrame) -> DataFrame:
-        """What each drop's operator should know, given the lines of its tabs."""
+    def messages(self, summaries: Mapping[str, DataFrame]) -> DataFrame:
+        """What each drop's operator should know, given its `summaries`."""
         about_inputs = input_messages(self.status, self._drops.opened)
-        return about_inputs.unionByName(report_messages(*self.summaries(lines).values()))
+        return about_inputs.unionByName(report_messages(*summaries.values()))
 
     def audit(self, survivors: DataFrame) -> DataFrame:
         """Each drop's run log, given its `report` rows."""
@@ -130,7 +130,7 @@ def publish_agency_reports(
         **summaries,
         "manifest": summaries["manifest"].join(parts, ["drop_id", "tab_name"], "left"),
         "audit": reports.audit(lines.where(f"tab_name = {literal(ALL_TAB)}")),
-        "log": log_dataset(reports.messages(lines)),
+        "log": log_dataset(reports.messages(summaries)),
         "status": reports.status,
         "findings": reports.findings,
     }
@@ -205,5 +205,5 @@ def report_from_workbooks(
     placed = materialize(reports.placed, "placed")
     file_name = file_name or f"{WORKBOOK_NAME}_{config.report_date.isoformat()}.xlsx"
     sheets = write_workbooks(placed, reports.catalog, output_dir, file_name, config, folder_per_drop=False).collect()
-    log_messages(reports.messages(lines_of(placed)))
+    log_messages(reports.messages(reports.summaries(lines_of(placed))))
     return sheets[0].file

@@ -39,7 +39,8 @@ def select_exports(spark: SparkSession, data_dir: str, real_folders: bool = Fals
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every workbook's first sheet as one table of text cells. Unreadable workbooks are published as ``findings``."""
-    sheets = materialize(decode_cells(candidate_workbooks(Tables(spark, data_dir).export_files)), "sheets")
+    decoded = decode_cells(candidate_workbooks(Tables(spark, data_dir).export_files))
+    sheets = materialize(decoded.drop("headers", "header_columns", "data_rows", "cell_count"), "sheets")
     log_findings(publish(output_dir, findings=drop_checks.unreadable_findings(sheets)))
     return long_cells(sheets)
 
@@ -131,7 +132,8 @@ def run_warnings(
     """The published ``log`` of every agency's run: tab sizes, programs without rules, and gaps in its input."""
     reports = AgencyReports(Tables(spark, data_dir), config)
     placed = materialize(reports.placed.select("drop_id", "program_name", "site_tabs", "tabs"), "placed")
-    return publish(output_dir, log=log_dataset(reports.messages(lines_of(placed)))).read("log")
+    messages = reports.messages(reports.summaries(lines_of(placed)))
+    return publish(output_dir, log=log_dataset(messages)).read("log")
 
 
 def _open_folder(spark: SparkSession, data_dir: str, folder: str, output_dir: str | None) -> Drops:
