@@ -256,5 +256,5 @@ def test_one_huge_load_is_split_evenly(spark):
         "DATE '2026-01-01' AS begin_date",
     )
     directory = staff_directory(frame(spark, "staff_roster", [(1, "kim"), (2, "lee")]))
-    moves = propose_handovers(export, directory, CONFIG, passes=1)
+    moves = propose_handovers(export, directory, CONFIG)
     assert moves.groupBy("from_login", "to_login").count().collect() == [("kim", "lee", 24_999)]
