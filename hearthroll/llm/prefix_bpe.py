@@ -24,9 +24,10 @@ REMEMBERED = 400_000
 LONGEST_RECOUNT = 256
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-# A run is white space and the word after it. No token spans two runs, wherever the text is cut.
-_RUN = re.compile(f"[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[ .,])|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
-_PLAIN_WORD = re.compile(f" [{_LATIN}]+")
+# A run is white space and the word after it, or a line break, word or punctuation mark that can safely stand alone.
+# No token spans two runs, wherever the text is cut.
+_RUN = re.compile(f"\n(?=[{_LATIN}])|[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[ .,])|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 # Text that ends here splits differently once it goes on: within 're, 've or 'll, or after several spaces.
 _UNSETTLED = re.compile(f"'[rvl]|[{WHITE_SPACE}]{{2}}(?![{WHITE_SPACE}])")
 _PROBE = "unbelievably we're  sure\n\nthey'll PAY 12345, café or cafe\u0301...\t it's 日本 😀!? "
@@ -109,7 +110,7 @@ class PrefixCounter:
         self._split = stages.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._latin_forms = [self._normal(chr(code)) for code in range(256)]
-        self._dropped_spaces = self._split(" a")[0][1][0]
+        self._drops_spaces = self._split(" a")[0][1] == (1, 2)
         self._steps: dict[str, bytes] = {}
 
     @classmethod
@@ -140,8 +141,8 @@ class PrefixCounter:
 
     def _run_counts(self, run: str) -> list[int]:
         if _PLAIN_WORD.fullmatch(run):
-            word = run[self._dropped_spaces :].translate(self._latin_forms)
-            return [0] * self._dropped_spaces + self._merges.counts(word)
+            dropped = self._drops_spaces and run[0] == " "
+            return [0] * dropped + self._merges.counts(run[dropped:].translate(self._latin_forms))
         counts = [0]
         for special in [*self._special.finditer(run), None]:
             # Until its last character arrives, a special token's text is ordinary text.
