@@ -20,13 +20,13 @@ from tokenizers import Tokenizer
 
 from hearthroll.functions.text import WHITE_SPACE
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 LONGEST_RECOUNT = 256
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A run is white space and the word after it, or a line break, word or punctuation mark that can safely stand alone.
 # No token spans two runs, wherever the text is cut.
-_RUN = re.compile(f"\n(?=[{_LATIN}])|[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[ .,])|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
+_RUN = re.compile(f"\n(?=[{_LATIN}])|[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[ -~])|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
 _PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 # Text that ends here splits differently once it goes on: within 're, 've or 'll, or after several spaces.
 _UNSETTLED = re.compile(f"'[rvl]|[{WHITE_SPACE}]{{2}}(?![{WHITE_SPACE}])")
@@ -102,8 +102,9 @@ class PrefixCounter:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         specials = [token["content"] for token in spec["added_tokens"]]
-        if spec["model"]["type"] != "BPE" or not spec["pre_tokenizer"] or re.search(r"[\s.,]", "".join(specials)):
-            raise ValueError("Only byte-level BPE tokenizers whose special tokens are single words are supported")
+        stay_whole = all(re.fullmatch(rf"[^\s{_LATIN}]\S*", special) for special in specials)
+        if spec["model"]["type"] != "BPE" or not spec["pre_tokenizer"] or not stay_whole:
+            raise ValueError("Only byte-level BPE tokenizers with special tokens like <|end|> are supported")
         self._merges = _Merges(spec["model"])
         stages = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {"vocab": {}, "merges": []}}))
         self._normal = lru_cache(1 << 16)(stages.normalizer.normalize_str if stages.normalizer else str)
