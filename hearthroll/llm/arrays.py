@@ -127,6 +127,14 @@ def sliding_hash(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(combined)
 
 
+def range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A signed, order-dependent hash of ``hashes[first:end]`` for each pair, the same wherever the range lies."""
+    base = 0x9E3779B97F4A7C15
+    powers, inverses = (np.full(len(hashes), factor, np.uint64).cumprod() for factor in (base, pow(base, -1, 1 << 64)))
+    totals = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return scramble((totals[end] - totals[first]) * inverses[first]).view(np.int64)
+
+
 def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """At most one link ``a``, ``b`` per node, connecting just what the pairs ``nodes[left]``, ``nodes[right]`` do."""
     root = np.arange(len(nodes))

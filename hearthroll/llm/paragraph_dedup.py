@@ -2,8 +2,8 @@
 
 A paragraph is a line with at least one shingle of words. Paragraphs that collide in a band have their exact Jaccard
 similarity computed, similar ones are linked, and of each connected component only the earliest stays. Text that is
-pasted into the middle of a line would escape that, so content-defined *passages* are tracked too: any
-``passage_words`` words hold a whole passage, wherever they stand, and its later copies go.
+pasted into the middle of a line would escape that, so any ``passage_words`` consecutive words that also start at an
+earlier place go too, wherever they stand.
 
 Words are split at ASCII white space, with A-Z in lower case. Earliest means the smallest id, then a hash of the text
 if ids tie, then the place in the text, so repeats within a document go as well. A null text is empty. A row with a
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, over, summarize, union_all
+from hearthroll.functions.sql import derive, summarize, union_all
 from hearthroll.llm.arrays import (
     Batches,
     byte_view,
@@ -30,24 +30,24 @@ from hearthroll.llm.arrays import (
     offsets_of,
     opens_run,
     owners,
+    range_hashes,
     ranges,
     run_bounds,
     scramble,
     sliding_hash,
-    sliding_min,
     spanning_links,
     unrepeated,
     whole_groups,
 )
 from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
+from hearthroll.llm.passages import PLACE, SIGHTING, mark_copies, repeated_windows, sightings, winnow
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.llm.words import Words
 from hearthroll.scale.components import label_components
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
 
-_UNIT = "doc_id long, doc_key long, start int, end int, digest long, check long, is_copy boolean, bands array<long>"
-_PLACE = "struct(doc_id, doc_key, start)"
+_UNIT = f"{SIGHTING}, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -85,47 +85,45 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
     """The maximal byte ``spans`` to remove from each document that has any."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     units = in_stable_order(texts).mapInArrow(partial(_cut_units, rules=rules, banding=rules.banding()), _UNIT)
-    ranked = derive(units, is_copy=f"is_copy OR rank() {over(['digest', 'check'], 'doc_id, doc_key, start')} > 1")
-    needed = ranked.where("is_copy OR size(bands) > 0").drop("digest", "check")
+    needed = mark_copies(units).where("is_copy OR is_frayed OR size(bands) > 0")
     units = materialize(derive(needed, node="monotonically_increasing_id()"), "paragraphs")
 
-    paragraphs = units.where("NOT is_copy")
+    paragraphs = units.where("NOT is_copy AND size(bands) > 0")
     members = _colliding(paragraphs)
-    candidates = _with_text(paragraphs.drop("bands").join(members.select("node"), "node", "left_semi"), texts)
+    colliding = units.drop("bands").join(members.select("node"), "node", "left_semi")
+    frayed = merge_spans(units.where("is_frayed")).selectExpr(*DOCUMENT, "inline(spans)")
+    pieces = _with_text(union_all(colliding, frayed), texts)
+
+    candidates = pieces.where("node IS NOT NULL")
     linked = candidates.drop("text").join(_components(members, candidates.select("node", "text"), rules), "node")
     linked = materialize(linked.where("size > 1"), "linked")
-    later = lookup_join(linked, summarize(linked, ["root"], first=f"min({_PLACE})"), ["root"], ["node"])
-    return merge_spans(union_all(units.where("is_copy"), later.where(f"{_PLACE} != first")))
+    later = lookup_join(linked, summarize(linked, ["root"], first=f"min({PLACE})"), ["root"], ["node"])
+    copies = [units.where("is_copy"), later.where(f"{PLACE} != first")]
+    if rules.passage_words:
+        copies.append(repeated_windows(pieces.where("node IS NULL"), rules.passage_words))
+    return merge_spans(union_all(*copies))
 
 
 def _cut_units(batches: Batches, rules: ParagraphRules, banding: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    """Paragraphs, with their bands, and passages, each with a 128-bit digest of its shingles.
-
-    A copy of an earlier unit of the same chunk is marked here, and its digest is salted so that a hot one spreads.
-    """
+    """The sightings of paragraphs, with their bands, and those of passages. A paragraph is its own core and reach."""
     for chunk in chunks(batches):
         chunk = unrepeated(chunk, *DOCUMENT)
         words = Words.of(chunk["text"])
-        shingles, text_of = sliding_hash(words.hashes(), rules.shingle_words), words.text_numbers()
-        lines, passages = _lines(chunk["text"], words, rules), _passages(shingles, text_of, rules)
-        first, end = np.hstack([lines, passages])
-        text, is_line = text_of[first], np.arange(len(first)) < lines.shape[1]
-
-        sums = (np.append(0, np.cumsum(values.view(np.int64))) for values in (shingles, scramble(shingles)))
-        digest, check = (total[end - rules.shingle_words + 1] - total[first] + is_line for total in sums)
+        hashes = words.hashes()
+        shingles, lines = sliding_hash(hashes, rules.shingle_words), _lines(chunk["text"], words, rules)
+        cores, reaches = winnow(words, shingles, rules.shingle_words, rules.passage_words)
+        first, end = np.hstack([lines, reaches])
+        text, is_line = np.searchsorted(words.bounds, first, "right") - 1, np.arange(len(first)) < lines.shape[1]
+
+        digest = range_hashes(hashes, *np.hstack([lines, cores])) + is_line
+        check = range_hashes(scramble(hashes), first, end)
         next_word = np.minimum(np.append(words.starts, len(words.data))[end], words.text_starts[text + 1] - 1)
-        span = np.array([words.starts[first], np.where(is_line, next_word, words.ends[end - 1])])
-        start, stop = (span - words.text_starts[text]).astype(np.int32)
+        spans = np.array([words.starts[first], np.where(is_line, next_word, words.ends[end - 1])])
+        units = sightings(chunk.select(DOCUMENT).take(text), spans - words.text_starts[text], digest, check)
 
-        ids, keys = (column[text] for column in numbers(chunk, *DOCUMENT))
-        order, is_copy = np.lexsort([start, keys, ids, digest]), np.empty(len(first), bool)
-        is_copy[order] = ~opens_run(digest[order], check[order])
-        banded = is_line & ~is_copy
+        banded = is_line & ~units["is_copy"].to_numpy(zero_copy_only=False)
         bands = _bands(shingles, first[banded], (end - first)[banded] - rules.shingle_words + 1, *banding)
-        yield pa.record_batch(
-            [ids, keys, start, stop, digest + is_copy * (keys + start), check, is_copy],
-            [*DOCUMENT, "start", "end", "digest", "check", "is_copy"],
-        ).append_column("bands", list_array(bands, offsets_of(banded * banding[0])))
+        yield units.append_column("bands", list_array(bands, offsets_of(banded * banding[0])))
 
 
 def _lines(texts: pa.Array, words: Words, rules: ParagraphRules) -> np.ndarray:
@@ -136,17 +134,6 @@ def _lines(texts: pa.Array, words: Words, rules: ParagraphRules) -> np.ndarray:
     return np.array([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= rules.shingle_words]
 
 
-def _passages(shingles: np.ndarray, text_of: np.ndarray, rules: ParagraphRules) -> np.ndarray:
-    """Winnowing: within any ``passage_words`` words, a passage of two thirds of them starts at the least shingle."""
-    if not rules.passage_words or not rules.shingle_words <= rules.passage_words <= len(text_of):
-        return np.empty((2, 0), np.int64)
-    length, windows = max(2 * rules.passage_words // 3, rules.shingle_words), len(text_of) - rules.passage_words + 1
-    hash_and_place = shingles.view(np.int64) >> 32 << 32 | np.arange(len(shingles))
-    least = sliding_min(hash_and_place, rules.passage_words - length + 1)
-    first = least[:windows][text_of[:windows] == text_of[-windows:]] & 0xFFFFFFFF
-    return first[opens_run(first)] + np.array([[0], [length]])
-
-
 def _bands(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """The hash of each band of each paragraph's MinHash signature, paragraph after paragraph."""
     values, starts = shingles[ranges(first, counts)].astype(np.uint32), offsets_of(counts)[:-1]
@@ -181,11 +168,11 @@ def _without_loners(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.filter(continues[:-1] | continues[1:])
 
 
-def _with_text(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = summarize(paragraphs, DOCUMENT, spans="collect_list(struct(node, start, end))")
+def _with_text(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = summarize(pieces, DOCUMENT, spans="collect_list(struct(node, start, end))")
     cut = "s -> struct(s.node, s.start, s.end, substring(bytes, s.start + 1, s.end - s.start) AS text)"
     found = texts.join(materialize(wanted, "wanted"), DOCUMENT).selectExpr(*DOCUMENT, "binary(text) AS bytes", "spans")
-    return materialize(found.selectExpr(*DOCUMENT, f"inline(transform(spans, {cut}))"), "candidates")
+    return materialize(found.selectExpr(*DOCUMENT, f"inline(transform(spans, {cut}))"), "pieces")
 
 
 def _components(members: DataFrame, candidates: DataFrame, rules: ParagraphRules) -> DataFrame:

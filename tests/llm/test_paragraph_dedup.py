@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -47,12 +48,39 @@ def test_passages_within_lines_go_and_odd_rows_are_left_alone(spark):
         if row.doc_id in range(2, 20):
             [(start, end)] = row.spans
             removed = row.doc.text.encode()[start:end].decode()
-            assert removed in passage and len(removed.split()) >= 33
+            assert removed == passage
         else:
             assert row.kept_text == ("" if row.doc_id == 2**63 - 1 else row.doc.text or "")
     assert len(cut) == len(hosts + odd_documents())
 
 
+def all_windows_cleaning(rows: list[tuple[int, str]], width: int) -> list[tuple[int, str]]:
+    seen, cleaned = set(), {}
+    for doc_id, text in sorted(set(rows)):
+        words, removed = list(re.finditer(r"\S+", text)), set()
+        for window in zip(*(words[shift:] for shift in range(width))):
+            content = tuple(word[0] for word in window)
+            if content in seen:
+                removed.update(range(window[0].start(), window[-1].end()))
+            seen.add(content)
+        cleaned[doc_id] = "".join(letter for place, letter in enumerate(text) if place not in removed)
+    return [(doc_id, cleaned[doc_id]) for doc_id, _ in rows]
+
+
+@pytest.mark.parametrize(("width", "partitions"), [(50, 1), (50, 8), (12, 3)])
+def test_passages_go_to_their_last_word_as_when_comparing_all_windows(spark, width, partitions):
+    chance, source, rows = random.Random(width), prose(-3, 4 * width).split(), []
+    for number in range(60):
+        # Overlapping excerpts on both sides of the width, in lines that are too unlike to be near copies.
+        cuts = [(chance.randrange(2 * width), chance.choice([width - 1, width, width + 1, 2 * width])) for _ in "ab"]
+        parts = [" ".join(source[first : first + length]) for first, length in cuts]
+        parts += [prose(number, 12 * width), " ".join(["tick", "tock"] * chance.randrange(1, width))]
+        rows.append(((number * 7) % 60, " ".join(chance.sample(parts, 4))))
+    rows += rows[:5]
+    cut = remove_repeated_paragraphs(documents(spark, rows, partitions), ParagraphRules(passage_words=width))
+    assert bag(cut, "doc_id", "kept_text") == Counter(all_windows_cleaning(rows, width))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
 def test_bands_reach_the_recall_at_the_threshold(threshold):
     bands, rows = ParagraphRules(threshold=threshold).banding()
