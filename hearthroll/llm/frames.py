@@ -27,6 +27,7 @@ LEAN_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 WORTH_SPREADING_BYTES = range(1 << 20, 256 << 20)
+BUCKETS_PER_PARTITION = 8
 
 
 def _identity() -> list[Column]:
@@ -54,6 +55,13 @@ def in_stable_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_key")
 
 
+def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
+    """Enough buckets that each stands for at most so many bytes of ``text``, and that all partitions get several."""
+    size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // bytes_per_bucket, BUCKETS_PER_PARTITION * partitions)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join findings to their documents. Each input row is packed into the struct ``doc``, so no name can clash."""
     return null_safe_join(docs.select(F.struct("*").alias("doc"), *_identity()), findings, DOCUMENT, how)

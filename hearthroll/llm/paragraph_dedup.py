@@ -39,15 +39,17 @@ from hearthroll.llm.arrays import (
     unrepeated,
     whole_groups,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
-from hearthroll.llm.passages import PLACE, SIGHTING, mark_copies, repeated_windows, sightings, winnow
+from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
+from hearthroll.llm.passages import PACKED, deal, mark_copies, repeated_windows, sight, winnow
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.llm.words import Words
 from hearthroll.scale.components import label_components
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
 
-_UNIT = f"{SIGHTING}, bands array<long>"
+TEXT_BYTES_PER_BUCKET = 8 << 20
+
+_PLACE = "struct(doc_id, doc_key, start)"
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,9 @@ def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = Paragrap
 def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """The maximal byte ``spans`` to remove from each document that has any."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    units = in_stable_order(texts).mapInArrow(partial(_cut_units, rules=rules, banding=rules.banding()), _UNIT)
-    needed = mark_copies(units).where("is_copy OR is_frayed OR size(bands) > 0")
-    units = materialize(derive(needed, node="monotonically_increasing_id()"), "paragraphs")
+    cut = partial(_cut_units, rules=rules, banding=rules.banding(), buckets=bucket_count(texts, TEXT_BYTES_PER_BUCKET))
+    units = mark_copies(in_stable_order(texts).mapInArrow(cut, PACKED))
+    units = materialize(derive(units, node="monotonically_increasing_id()"), "paragraphs")
 
     paragraphs = units.where("NOT is_copy AND size(bands) > 0")
     members = _colliding(paragraphs)
@@ -97,14 +99,16 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
     candidates = pieces.where("node IS NOT NULL")
     linked = candidates.drop("text").join(_components(members, candidates.select("node", "text"), rules), "node")
     linked = materialize(linked.where("size > 1"), "linked")
-    later = lookup_join(linked, summarize(linked, ["root"], first=f"min({PLACE})"), ["root"], ["node"])
-    copies = [units.where("is_copy"), later.where(f"{PLACE} != first")]
+    later = lookup_join(linked, summarize(linked, ["root"], first=f"min({_PLACE})"), ["root"], ["node"])
+    copies = [units.where("is_copy"), later.where(f"{_PLACE} != first")]
     if rules.passage_words:
         copies.append(repeated_windows(pieces.where("node IS NULL"), rules.passage_words))
     return merge_spans(union_all(*copies))
 
 
-def _cut_units(batches: Batches, rules: ParagraphRules, banding: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _cut_units(
+    batches: Batches, rules: ParagraphRules, banding: tuple[int, int], buckets: int
+) -> Iterator[pa.RecordBatch]:
     """The sightings of paragraphs, with their bands, and those of passages. A paragraph is its own core and reach."""
     for chunk in chunks(batches):
         chunk = unrepeated(chunk, *DOCUMENT)
@@ -115,15 +119,16 @@ def _cut_units(batches: Batches, rules: ParagraphRules, banding: tuple[int, int]
         first, end = np.hstack([lines, reaches])
         text, is_line = np.searchsorted(words.bounds, first, "right") - 1, np.arange(len(first)) < lines.shape[1]
 
-        digest = range_hashes(hashes, *np.hstack([lines, cores])) + is_line
-        check = range_hashes(scramble(hashes), first, end)
+        digest, check = range_hashes(hashes, *np.hstack([lines, cores])), range_hashes(scramble(hashes), first, end)
         next_word = np.minimum(np.append(words.starts, len(words.data))[end], words.text_starts[text + 1] - 1)
-        spans = np.array([words.starts[first], np.where(is_line, next_word, words.ends[end - 1])])
-        units = sightings(chunk.select(DOCUMENT).take(text), spans - words.text_starts[text], digest, check)
-
-        banded = is_line & ~units["is_copy"].to_numpy(zero_copy_only=False)
-        bands = _bands(shingles, first[banded], (end - first)[banded] - rules.shingle_words + 1, *banding)
-        yield units.append_column("bands", list_array(bands, offsets_of(banded * banding[0])))
+        spans = [words.starts[first], np.where(is_line, next_word, words.ends[end - 1])] - words.text_starts[text]
+        paragraphs, passages = (
+            sight(chunk.select(DOCUMENT).take(text[own]), spans[:, own], digest[own], check[own], n_bands)
+            for own, n_bands in ((is_line, banding[0]), (~is_line, 0))
+        )
+        paragraphs["bands"] = _bands(shingles, lines[0], lines[1] - lines[0] - rules.shingle_words + 1, *banding)
+        yield deal(paragraphs, buckets)
+        yield deal(passages, buckets)
 
 
 def _lines(texts: pa.Array, words: Words, rules: ParagraphRules) -> np.ndarray:
@@ -135,7 +140,7 @@ def _lines(texts: pa.Array, words: Words, rules: ParagraphRules) -> np.ndarray:
 
 
 def _bands(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """The hash of each band of each paragraph's MinHash signature, paragraph after paragraph."""
+    """The hash of each band of each paragraph's MinHash signature, one row per paragraph."""
     values, starts = shingles[ranges(first, counts)].astype(np.uint32), offsets_of(counts)[:-1]
     seeds = scramble(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)).astype(np.uint32).reshape(bands, rows, 2)
     hashes, permuted = np.empty((len(first), bands), np.uint64), np.empty_like(values)
@@ -145,7 +150,7 @@ def _bands(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, bands: i
             np.multiply(np.bitwise_xor(values, mask, out=permuted), factor | 1, out=permuted)
             combined = scramble(combined + np.minimum.reduceat(permuted, starts))
         hashes[:, band] = combined
-    return hashes.ravel().view(np.int64)
+    return hashes.view(np.int64)
 
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:

@@ -10,16 +10,20 @@ a passage ends, or was edited, nearby. Only there is each window compared, so pa
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, over
 from hearthroll.llm.arrays import (
     Batches,
+    binary_array,
+    byte_view,
     chunks,
+    list_array,
     numbers,
+    offsets_of,
     opens_run,
     owners,
     range_hashes,
@@ -28,13 +32,18 @@ from hearthroll.llm.arrays import (
     scramble,
     sliding_min,
     unrepeated,
+    whole_groups,
 )
-from hearthroll.llm.frames import DOCUMENT
+from hearthroll.llm.frames import DOCUMENT, bucket_count
 from hearthroll.llm.words import Words
 
-# Bytes of a document, with a ``digest`` of their core and a ``check`` of all their words.
-SIGHTING = "doc_id long, doc_key long, start int, end int, digest long, check long, is_copy boolean, is_frayed boolean"
-PLACE = "struct(doc_id, doc_key, start)"
+# Sightings are small and many, so they are shuffled as one packed row per chunk and bucket.
+PACKED = "bucket long, n_bands int, sightings binary"
+WINDOW_BYTES_PER_BUCKET = 1 << 20
+
+_PLACE = [("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4"), ("end", "<i4")]
+_MARKS = [("is_copy", "?"), ("is_frayed", "?")]
+_MARKED = "doc_id long, doc_key long, start int, end int, is_copy boolean, is_frayed boolean, bands array<long>"
 
 
 def winnow(words: Words, shingles: np.ndarray, shingle_words: int, width: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -52,45 +61,70 @@ def winnow(words: Words, shingles: np.ndarray, shingle_words: int, width: int |
     return np.array([first, first + length]), reaches
 
 
-def sightings(documents: pa.RecordBatch, spans: np.ndarray, digest: np.ndarray, check: np.ndarray) -> pa.RecordBatch:
-    """A chunk's rows of `SIGHTING`, marked as far as the chunk alone can tell.
+def sight(
+    documents: pa.RecordBatch, spans: np.ndarray, digest: np.ndarray, check: np.ndarray, n_bands: int = 0
+) -> np.ndarray:
+    """Sightings: byte spans of documents with a ``digest`` of their core, a ``check`` of all, and room for bands."""
+    sightings = np.zeros(len(documents), _layout(n_bands))
+    for name, values in zip(sightings.dtype.names, [*numbers(documents, *DOCUMENT), *spans, digest, check]):
+        sightings[name] = values
+    return sightings
+
+
+def deal(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A chunk's sightings as rows of `PACKED`, marked as far as the chunk alone can tell.
 
     One sighting of each digest speaks for the chunk. The others have their digest salted, so that a hot one spreads.
     """
-    (ids, keys), (start, end) = numbers(documents, *DOCUMENT), spans.astype(np.int32)
-    order = np.lexsort([start, keys, ids, check, digest])
-    digests, checks = digest[order], check[order]
-    bounds = run_bounds(digests)
-    is_salted, is_copy, is_frayed = np.empty((3, len(order)), bool)
-    is_salted[order] = ~opens_run(digests)
-    is_copy[order] = ~opens_run(digests, checks)
-    is_frayed[order] = np.repeat(checks[bounds[:-1]] != checks[bounds[1:] - 1], np.diff(bounds))
-    return pa.record_batch(
-        [ids, keys, start, end, digest + is_salted * (keys + start), check, is_copy, is_frayed],
-        [*DOCUMENT, "start", "end", "digest", "check", "is_copy", "is_frayed"],
-    )
-
-
-def mark_copies(sighted: DataFrame) -> DataFrame:
-    """Complete the marks of `sightings` across chunks, and drop the hashes. A copy is never frayed."""
-    order = "check, doc_id, doc_key, start"
-    before = over(["digest"], order)
-    whole = over(["digest"], order, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    marked = derive(
-        sighted,
-        is_copy=f"is_copy OR (lag(check) {before} <=> check AND lag({PLACE}) {before} != {PLACE})",
-        is_frayed=f"max(is_frayed) {whole} OR min(check) {whole} != max(check) {whole}",
-    )
-    return derive(marked, is_frayed="is_frayed AND NOT is_copy").drop("digest", "check")
+    sightings, n_bands = _mark(sightings), sightings["bands"].shape[1]
+    sightings["digest"] += ~opens_run(sightings["digest"]) * (sightings["doc_key"] + sightings["start"])
+    bucket = n_bands * buckets + sightings["digest"] % buckets
+    order = np.argsort(bucket)
+    bounds = run_bounds(bucket[order])
+    labels = {"bucket": bucket[order[bounds[:-1]]], "n_bands": np.full(len(bounds) - 1, n_bands, np.int32)}
+    return pa.record_batch({**labels, "sightings": binary_array(sightings.take(order), bounds)})
+
+
+def mark_copies(dealt: DataFrame) -> DataFrame:
+    """Complete the marks across chunks: a row for each sighting that ``is_copy``, ``is_frayed`` or has ``bands``."""
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_mark_buckets, _MARKED)
 
 
 def repeated_windows(stretches: DataFrame, width: int) -> DataFrame:
     """The spans of all but the earliest of equal windows of words, in pieces of ``text`` that begin at ``start``."""
-    return mark_copies(stretches.mapInArrow(partial(_cut_windows, width=width), SIGHTING)).where("is_copy")
+    cut = partial(_cut_windows, width=width, buckets=bucket_count(stretches, WINDOW_BYTES_PER_BUCKET))
+    return mark_copies(stretches.mapInArrow(cut, PACKED)).where("is_copy")
+
+
+def _layout(n_bands: int) -> np.dtype:
+    return np.dtype([*_PLACE, ("digest", "<i8"), ("check", "<i8"), *_MARKS, ("bands", "<i8", (n_bands,))])
+
+
+def _mark(sightings: np.ndarray) -> np.ndarray:
+    """The distinct sightings in order of digest, marked against each other. A copy is not frayed, and has no bands."""
+    keys = ["digest", "check", *DOCUMENT, "start"]
+    sightings = sightings.take(np.lexsort([sightings[key] for key in reversed(keys)]))
+    opens_digest, is_new = opens_run(sightings["digest"]), opens_run(sightings["digest"], sightings["check"])
+    group = np.cumsum(opens_digest)
+    varies = np.bincount(group, sightings["is_frayed"] | (is_new & ~opens_digest)) > 0
+    sightings["is_copy"] |= ~is_new
+    sightings["is_frayed"] = varies[group] & ~sightings["is_copy"]
+    sightings["bands"][sightings["is_copy"]] = 0
+    return sightings.compress(opens_run(*(sightings[key] for key in keys)))
+
+
+def _mark_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(chunks(batches, "sightings"), "bucket"):
+        for first, end in pairwise(run_bounds(batch["bucket"].to_numpy())):
+            n_bands = batch["n_bands"][first].as_py()
+            marked = _mark(byte_view(batch["sightings"][first:end])[0].view(_layout(n_bands)))
+            marked = marked.compress(marked["is_copy"] | marked["is_frayed"] | (n_bands > 0))
+            bands = list_array(marked["bands"][~marked["is_copy"]].ravel(), offsets_of(~marked["is_copy"] * n_bands))
+            yield pa.record_batch({name: marked[name].copy() for name, _ in _PLACE + _MARKS} | {"bands": bands})
 
 
-def _cut_windows(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+def _cut_windows(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, limit=WINDOW_BYTES_PER_BUCKET):
         chunk = unrepeated(chunk, *DOCUMENT, "start")
         words = Words.of(chunk["text"])
         hashes, counts = words.hashes(), np.maximum(words.counts - width + 1, 0)
@@ -98,4 +132,4 @@ def _cut_windows(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
         shift = chunk["start"].to_numpy() - words.text_starts[:-1]
         spans = np.array([words.starts[first], words.ends[first + width - 1]]) + shift[text]
         digest, check = (range_hashes(values, first, first + width) for values in (hashes, scramble(hashes)))
-        yield sightings(chunk.select(DOCUMENT).take(text), spans, digest, check)
+        yield deal(sight(chunk.select(DOCUMENT).take(text), spans, digest, check), buckets)

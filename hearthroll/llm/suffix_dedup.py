@@ -39,14 +39,13 @@ from hearthroll.llm.arrays import (
     unrepeated,
     whole_groups,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, in_stable_order, texts_of
+from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.scale.scratch import materialize
 
 SUFFIXES_PER_SEGMENT = 255
 HASHED_AT_ONCE = 1 << 15
 TEXT_BYTES_PER_BUCKET = 4 << 20
-BUCKETS_PER_PARTITION = 8
 PIECE_BYTES = 1 << 19
 
 # A segment as step 1 shuffles it. It has no suffixes once the sending task has reported it as shared.
@@ -152,10 +151,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.nda
 
 def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
     """Per ``doc_key``, the spans that hold all its suffixes whose anchor another document has too."""
-    size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(size // TEXT_BYTES_PER_BUCKET, BUCKETS_PER_PARTITION * partitions)
-    deal = partial(_deal_sightings, depth=depth, buckets=buckets)
+    deal = partial(_deal_sightings, depth=depth, buckets=bucket_count(texts, TEXT_BYTES_PER_BUCKET))
     dealt = in_stable_order(texts).mapInArrow(deal, "bucket long, sightings binary")
     dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
     shared = dealt.mapInArrow(partial(_shared_sightings, depth=depth), "doc_key long, start int, end int")
