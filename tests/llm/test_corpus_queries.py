@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from hearthroll.llm import queries
+from hearthroll.llm import queries, sql
 from hearthroll.scale.scratch import materialize
+from tests.comparing import assert_same_rows, connect
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 
@@ -78,6 +79,16 @@ def test_the_overlap_digest_sorts_items_as_strings(spark, corpus):
     assert found == {(12, 2, both, True): 1, (0, 0, none, False): 11}
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.repeated_bytes, sql.REPEATED_BYTES), (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP)],
+    ids=["repeated_bytes", "benchmark_overlap"],
+)
+def test_a_query_equals_its_sql_on_the_sample_documents(spark, data_dir, query, statement):
+    with connect(data_dir, ["documents", "benchmark"]) as connection:
+        assert_same_rows(query(spark, data_dir), connection.sql(statement).to_arrow_table().to_pylist())
+
+
 def test_toxicity_is_found_in_held_out_sample_documents(spark, data_dir):
     folder = data_dir.replace("sf0.01", "sf0.1")
     scores = queries.toxicity_scores(spark, folder).toPandas()
