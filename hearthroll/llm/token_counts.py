@@ -7,6 +7,7 @@ character. Each input row gives one row, whatever its id, and no documents give
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive
 from hearthroll.llm.arrays import Batches, chunks, list_array, offsets_of
-from hearthroll.llm.frames import VALID_TEXT, texts_of
+from hearthroll.llm.frames import VALID_TEXT, share, texts_of
 from hearthroll.llm.prefix_bpe import PrefixCounter
 
 
@@ -34,11 +35,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048, keep_
         raise ValueError("The budget cannot be negative, and the tokenizer must be a .json file")
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     PrefixCounter.check(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = share(docs.sparkSession, _Vocabulary(definition))
     schema = "doc_id long, n_bytes long, n_tokens long, fit_chars long"
     if keep_table:
         schema += ", text string, prefix_tokens array<int>"
-    count = partial(_count, definition=shared, budget=budget, keep_table=keep_table)
+    count = partial(_count, vocabulary=shared, budget=budget, keep_table=keep_table)
     return derive(texts_of(docs), text=VALID_TEXT).drop("doc_key").mapInArrow(count, schema)
 
 
@@ -52,11 +53,21 @@ def truncate(tables: DataFrame, budget: int) -> DataFrame:
     return cut.selectExpr("doc_id", "left(text, chars) AS text", "bigint(prefix_tokens[chars]) AS n_tokens")
 
 
-def _count(batches: Batches, definition: Broadcast, budget: int, keep_table: bool) -> Iterator[pa.RecordBatch]:
-    counter = None
+@dataclass
+class _Vocabulary:
+    """A tokenizer's definition. A worker keeps a broadcast between tasks, and with it the words it has counted."""
+
+    definition: str
+    _counter: PrefixCounter | None = None
+
+    def counter(self) -> PrefixCounter:
+        self._counter = self._counter or PrefixCounter(self.definition)
+        return self._counter
+
+
+def _count(batches: Batches, vocabulary: Broadcast, budget: int, keep_table: bool) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        counter = counter or PrefixCounter(definition.value)
-        tables = list(counter.tables(chunk["text"].to_numpy(zero_copy_only=False)))
+        tables = list(vocabulary.value.counter().tables(chunk["text"].to_numpy(zero_copy_only=False)))
         columns = {
             "doc_id": chunk["doc_id"],
             "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
