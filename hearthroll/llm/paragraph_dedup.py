@@ -25,7 +25,6 @@ from hearthroll.llm.arrays import (
     Batches,
     byte_view,
     chunks,
-    list_array,
     numbers,
     offsets_of,
     opens_run,
@@ -40,7 +39,8 @@ from hearthroll.llm.arrays import (
     whole_groups,
 )
 from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
-from hearthroll.llm.passages import PACKED, deal, mark_copies, repeated_windows, sight, winnow
+from hearthroll.llm.packing import PACKED, by_bucket, deal_by_hash, shared_records
+from hearthroll.llm.passages import deal, mark_copies, repeated_windows, sight, winnow
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.llm.words import Words
 from hearthroll.scale.components import label_components
@@ -50,6 +50,8 @@ from hearthroll.scale.scratch import materialize
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _PLACE = "struct(doc_id, doc_key, start)"
+# One band of a paragraph: its hash, the paragraph's node, and the load of verifying the paragraph.
+_BAND = np.dtype([("tag", "<i8"), ("owner", "<i8"), ("weight", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,13 @@ def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = Paragrap
 def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """The maximal byte ``spans`` to remove from each document that has any."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    cut = partial(_cut_units, rules=rules, banding=rules.banding(), buckets=bucket_count(texts, TEXT_BYTES_PER_BUCKET))
+    buckets = bucket_count(texts, TEXT_BYTES_PER_BUCKET)
+    cut = partial(_cut_units, rules=rules, banding=rules.banding(), buckets=buckets)
     units = mark_copies(in_stable_order(texts).mapInArrow(cut, PACKED))
     units = materialize(derive(units, node="monotonically_increasing_id()"), "paragraphs")
 
     paragraphs = units.where("NOT is_copy AND size(bands) > 0")
-    members = _colliding(paragraphs)
+    members = _colliding(paragraphs, buckets)
     colliding = units.drop("bands").join(members.select("node"), "node", "left_semi")
     frayed = merge_spans(units.where("is_frayed")).selectExpr(*DOCUMENT, "inline(spans)")
     pieces = _with_text(union_all(colliding, frayed), texts)
@@ -153,24 +156,30 @@ def _bands(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray, bands: i
     return hashes.view(np.int64)
 
 
-def _colliding(paragraphs: DataFrame) -> DataFrame:
+def _colliding(paragraphs: DataFrame, piles: int) -> DataFrame:
     """The members of each ``band`` bucket that has several. Buckets with the same members are kept once.
 
-    Nearly all buckets have one member. A single range sort, which also spreads any huge bucket, weeds those out.
+    Nearly all buckets have one member. One packed shuffle into so many ``piles`` weeds those out.
     """
-    banded = paragraphs.selectExpr("node", "1 + (end - start) DIV 1024 AS load", "explode(bands) AS band")
-    banded = materialize(banded.orderBy("band", "node").mapInArrow(_without_loners, banded.schema), "bands")
+    loaded = paragraphs.selectExpr("node", "1 + (end - start) DIV 1024 AS load", "bands")
+    dealt = by_bucket(loaded.mapInArrow(partial(_deal_bands, piles=piles), PACKED))
+    banded = materialize(dealt.mapInArrow(_shared_bands, "band long, node long, load long"), "bands")
     facts = {"n": "count(*)", "one": "min(node)", "all": "bit_xor(xxhash64(node))", "total": "sum(load)"}
     buckets = summarize(summarize(banded, ["band"], **facts).where("n > 1"), ["one", "all", "total"], band="min(band)")
     members = lookup_join(banded, materialize(buckets.select("band", "total"), "buckets"), ["band"], ["node"])
     return materialize(members.where("total IS NOT NULL"), "members")
 
 
-def _without_loners(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The sorted rows that share a neighbour's band, or whose neighbour is in another batch."""
+def _deal_bands(batches: Batches, piles: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        continues = np.pad(np.diff(batch["band"].to_numpy()) == 0, 1, constant_values=True)
-        yield batch.filter(continues[:-1] | continues[1:])
+        bands, counts = batch["bands"].flatten().to_numpy(), batch["bands"].value_lengths().to_numpy()
+        members = (np.repeat(column, counts) for column in numbers(batch, "node", "load"))
+        yield from deal_by_hash(np.rec.fromarrays([bands, *members], dtype=_BAND), bands.view(np.uint64), piles)
+
+
+def _shared_bands(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for found in shared_records(batches, _BAND):
+        yield pa.record_batch([found[name].astype(np.int64) for name in _BAND.names], ["band", "node", "load"])
 
 
 def _with_text(pieces: DataFrame, texts: DataFrame) -> DataFrame:

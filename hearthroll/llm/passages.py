@@ -10,7 +10,6 @@ a passage ends, or was edited, nearby. Only there is each window compared, so pa
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,6 @@ from pyspark.sql import DataFrame
 
 from hearthroll.llm.arrays import (
     Batches,
-    binary_array,
-    byte_view,
     chunks,
     list_array,
     numbers,
@@ -28,17 +25,14 @@ from hearthroll.llm.arrays import (
     owners,
     range_hashes,
     ranges,
-    run_bounds,
     scramble,
     sliding_min,
     unrepeated,
-    whole_groups,
 )
 from hearthroll.llm.frames import DOCUMENT, bucket_count
+from hearthroll.llm.packing import PACKED, by_bucket, fold, pack, unpack
 from hearthroll.llm.words import Words
 
-# Sightings are small and many, so they are shuffled as one packed row per chunk and bucket.
-PACKED = "bucket long, n_bands int, sightings binary"
 WINDOW_BYTES_PER_BUCKET = 1 << 20
 
 _PLACE = [("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4"), ("end", "<i4")]
@@ -78,16 +72,12 @@ def deal(sightings: np.ndarray, buckets: int) -> pa.RecordBatch:
     """
     sightings, n_bands = _mark(sightings), sightings["bands"].shape[1]
     sightings["digest"] += ~opens_run(sightings["digest"]) * (sightings["doc_key"] + sightings["start"])
-    bucket = n_bands * buckets + sightings["digest"] % buckets
-    order = np.argsort(bucket)
-    bounds = run_bounds(bucket[order])
-    labels = {"bucket": bucket[order[bounds[:-1]]], "n_bands": np.full(len(bounds) - 1, n_bands, np.int32)}
-    return pa.record_batch({**labels, "sightings": binary_array(sightings.take(order), bounds)})
+    return pack(sightings, n_bands << 32 | sightings["digest"] % buckets)
 
 
 def mark_copies(dealt: DataFrame) -> DataFrame:
     """Complete the marks across chunks: a row for each sighting that ``is_copy``, ``is_frayed`` or has ``bands``."""
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_mark_buckets, _MARKED)
+    return by_bucket(dealt).mapInArrow(_mark_buckets, _MARKED)
 
 
 def repeated_windows(stretches: DataFrame, width: int) -> DataFrame:
@@ -114,10 +104,14 @@ def _mark(sightings: np.ndarray) -> np.ndarray:
 
 
 def _mark_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(chunks(batches, "sightings"), "bucket"):
-        for first, end in pairwise(run_bounds(batch["bucket"].to_numpy())):
-            n_bands = batch["n_bands"][first].as_py()
-            marked = _mark(byte_view(batch["sightings"][first:end])[0].view(_layout(n_bands)))
+    def settle(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sightings = _mark(sightings)
+        speaks = opens_run(sightings["digest"])
+        return sightings.compress(~speaks), sightings.compress(speaks)
+
+    for bucket, pieces in unpack(batches):
+        n_bands = bucket >> 32
+        for marked in fold(pieces, _layout(n_bands), settle):
             marked = marked.compress(marked["is_copy"] | marked["is_frayed"] | (n_bands > 0))
             bands = list_array(marked["bands"][~marked["is_copy"]].ravel(), offsets_of(~marked["is_copy"] * n_bands))
             yield pa.record_batch({name: marked[name].copy() for name, _ in _PLACE + _MARKS} | {"bands": bands})
