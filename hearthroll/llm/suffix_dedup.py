@@ -40,7 +40,8 @@ from hearthroll.llm.arrays import (
     whole_groups,
 )
 from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
-from hearthroll.llm.spans import cut_out, merge_spans
+from hearthroll.llm.packing import PACKED, by_bucket, deal_by_hash, shared_records
+from hearthroll.llm.spans import cut_out, merge_packed_spans, merge_spans, pack_spans
 from hearthroll.scale.scratch import materialize
 
 SUFFIXES_PER_SEGMENT = 255
@@ -48,8 +49,8 @@ HASHED_AT_ONCE = 1 << 15
 TEXT_BYTES_PER_BUCKET = 4 << 20
 PIECE_BYTES = 1 << 19
 
-# A segment as step 1 shuffles it. It has no suffixes once the sending task has reported it as shared.
-_SIGHTING = np.dtype([("tag", "<u4"), ("doc_key", "<i8"), ("start", "<i4"), ("suffixes", "u1")])
+# A segment as step 1 shuffles it: part of its anchor, its ``doc_key``, its start and its number of suffixes.
+_SIGHTING = np.dtype([("tag", "<u4"), ("owner", "<i8"), ("start", "<i4"), ("weight", "u1")])
 # A stretch of a document. With ``bytes`` its suffixes are still to be judged; without, it is to be removed.
 _STRETCH = "doc_id long, doc_key long, start int, end int, anchor long, bytes binary"
 
@@ -76,7 +77,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, piece_bytes: int = PIE
     stretches = stretches.selectExpr(*DOCUMENT, f"inline(transform({own_spans}, {cut}))")
     segments = materialize(stretches.mapInArrow(partial(_cut_segments, depth=min_length), _STRETCH), "segments")
 
-    ordered = segments.where("bytes IS NOT NULL").orderBy("anchor", "doc_key", "start")
+    ordered = segments.where("bytes IS NOT NULL").repartitionByRange("anchor", "doc_key", "start")
+    ordered = ordered.sortWithinPartitions("anchor")
     judge = partial(_judge_pieces, depth=min_length, piece_bytes=piece_bytes)
     judged = materialize(ordered.mapInArrow(judge, _STRETCH), "judged")
     survivors = derive(judged.where("bytes IS NOT NULL"), anchor="xxhash64(bytes)")
@@ -151,57 +153,25 @@ def _segments(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.nda
 
 def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
     """Per ``doc_key``, the spans that hold all its suffixes whose anchor another document has too."""
-    deal = partial(_deal_sightings, depth=depth, buckets=bucket_count(texts, TEXT_BYTES_PER_BUCKET))
-    dealt = in_stable_order(texts).mapInArrow(deal, "bucket long, sightings binary")
-    dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    shared = dealt.mapInArrow(partial(_shared_sightings, depth=depth), "doc_key long, start int, end int")
-    return merge_spans(shared, ["doc_key"])
-
-
-def _in_several_documents(sightings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether the run that each sighting is in has more than one document."""
-    keys = sightings["doc_key"]
-    changes = offsets_of(keys[1:] != keys[:-1])
-    return np.repeat(changes[bounds[1:] - 1] > changes[bounds[:-1]], np.diff(bounds))
+    buckets = bucket_count(texts, TEXT_BYTES_PER_BUCKET)
+    dealt = in_stable_order(texts).mapInArrow(partial(_deal_sightings, depth=depth, buckets=buckets), PACKED)
+    shared = by_bucket(dealt).mapInArrow(partial(_shared_sightings, depth=depth, buckets=buckets), PACKED)
+    return merge_packed_spans(shared)
 
 
 def _deal_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Pack sightings by bucket. An anchor that several documents of a chunk share sends its bucket only one.
-
-    The sightings of such anchors are known to be shared. They pass through under a negative bucket number.
-    """
     for chunk in chunks(batches, limit=TEXT_BYTES_PER_BUCKET):
         chunk = unrepeated(chunk, *DOCUMENT)
         data, offsets = byte_view(chunk["text"])
         text, places, suffixes, anchors = _segments(data, offsets, depth)
         keys = chunk["doc_key"].to_numpy()
         sightings = np.rec.fromarrays([anchors, keys[text], places - offsets[text], suffixes], dtype=_SIGHTING)
-        routes = ((anchors >> 32) % np.uint64(buckets)) << 32 | sightings["tag"]
-        order = np.argsort(routes)
-        routes, sightings = routes[order], sightings.take(order)
-
-        bounds = run_bounds(routes)
-        is_shared = _in_several_documents(sightings, bounds)
-        yield pa.record_batch({"bucket": keys[:1] | (-1 << 63), "sightings": [sightings.compress(is_shared).tobytes()]})
-        sightings["suffixes"][is_shared] = 0
-        is_shared[bounds[:-1]] = False
-        bucket, sightings = (routes[~is_shared] >> 32).astype(np.int64), sightings.compress(~is_shared)
-        bounds = run_bounds(bucket)
-        yield pa.record_batch({"bucket": bucket[bounds[:-1]], "sightings": binary_array(sightings, bounds)})
-
-
-def _shared_sightings(batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(chunks(batches, "sightings"), "bucket"):
-        data, offsets = byte_view(batch["sightings"])
-        sightings = data.view(_SIGHTING)
-        bucket = np.repeat(batch["bucket"].to_numpy(), np.diff(offsets) // _SIGHTING.itemsize)
-        routes = np.where(bucket < 0, -1, bucket << 32 | sightings["tag"])
-        order = np.argsort(routes)
-        routes, sightings = routes[order], sightings.take(order)
-        is_shared = (routes < 0) | _in_several_documents(sightings, run_bounds(routes))
-        found = sightings.compress(is_shared & (sightings["suffixes"] > 0))
-        keys, starts = found["doc_key"].copy(), found["start"].copy()
-        yield pa.record_batch({"doc_key": keys, "start": starts, "end": starts + found["suffixes"] + (depth - 1)})
+        yield from deal_by_hash(sightings, anchors, buckets)
+
+
+def _shared_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for found in shared_records(batches, _SIGHTING):
+        yield pack_spans(found["owner"], found["start"], found["start"] + found["weight"] + (depth - 1), buckets)
 
 
 def _stretches(
