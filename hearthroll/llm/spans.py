@@ -1,6 +1,7 @@
 """Stretches of documents, from ``start`` up to but not including ``end``: merging them and cutting them out."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,35 +11,23 @@ from pyspark.sql import functions as F
 from hearthroll.functions.sql import derive
 from hearthroll.llm.arrays import Batches, list_array, numbers, opens_run, run_bounds
 from hearthroll.llm.frames import DOCUMENT, with_findings
-from hearthroll.llm.packing import by_bucket, fold, pack, unpack
 
 SPANS = "array<struct<start: int, end: int>>"
 
-_SPAN = np.dtype([("doc_key", "<i8"), ("start", "<i4"), ("end", "<i4")])
-
 
 def covered(spans: str) -> str:
     """The total length of an array of disjoint spans; 0 for null."""
     return f"coalesce(aggregate({spans}, 0L, (total, span) -> total + span.end - span.start), 0L)"
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
+def merge_spans(spans: DataFrame, by: Sequence[str] = tuple(DOCUMENT)) -> DataFrame:
     """One row per document, whose ``spans`` are the maximal runs that its rows cover, in order.
 
     Rows are merged as they stream past, so a task holds no more than one document's disjoint spans.
     """
-    grouped = spans.select(*DOCUMENT, "start", "end").repartition("doc_key").sortWithinPartitions("doc_key")
-    return grouped.mapInArrow(_merge_grouped, f"doc_id long, doc_key long, spans {SPANS}")
-
-
-def pack_spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Spans of the documents with the given ``doc_key`` values, packed for `merge_packed_spans`."""
-    return pack(np.rec.fromarrays([keys, starts, ends], dtype=_SPAN), keys % buckets)
-
-
-def merge_packed_spans(packed: DataFrame) -> DataFrame:
-    """As `merge_spans`, per ``doc_key``, for spans that are too many to shuffle as a row each."""
-    return by_bucket(packed).mapInArrow(_merge_buckets, f"doc_key long, spans {SPANS}")
+    grouped = spans.select(*by, "start", "end").repartition("doc_key").sortWithinPartitions("doc_key")
+    schema = ", ".join([*(f"{column} long" for column in by), f"spans {SPANS}"])
+    return grouped.mapInArrow(partial(_merge_grouped, by=list(by)), schema)
 
 
 def _maximal_runs(document: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +39,9 @@ def _maximal_runs(document: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return order[first], np.maximum.reduceat(ends[order], first)
 
 
-def _span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return list_array(pa.StructArray.from_arrays([starts.copy(), ends.copy()], ["start", "end"]), bounds)
-
-
-def _merge_grouped(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _merge_grouped(batches: Batches, by: list[str]) -> Iterator[pa.RecordBatch]:
     def keys(rows: pa.RecordBatch) -> list[np.ndarray]:
-        return [rows[column].fill_null(0).to_numpy() for column in DOCUMENT]
+        return [rows[column].fill_null(0).to_numpy() for column in by]
 
     def merged(rows: pa.RecordBatch) -> pa.RecordBatch:
         rows = rows.take(np.lexsort(keys(rows)))
@@ -65,8 +50,8 @@ def _merge_grouped(batches: Batches) -> Iterator[pa.RecordBatch]:
 
     def listed(rows: pa.RecordBatch) -> pa.RecordBatch:
         bounds = run_bounds(*keys(rows))
-        lists = _span_lists(*numbers(rows, "start", "end"), bounds)
-        return rows.select(DOCUMENT).take(bounds[:-1]).append_column("spans", lists)
+        lists = list_array(pa.StructArray.from_arrays([rows["start"], rows["end"]], ["start", "end"]), bounds)
+        return rows.select(by).take(bounds[:-1]).append_column("spans", lists)
 
     unfinished = []
     for batch in filter(len, batches):
@@ -77,21 +62,6 @@ def _merge_grouped(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from map(listed, unfinished)
 
 
-def _merge_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
-    def settle(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        document = np.unique(spans["doc_key"], return_inverse=True)[1]
-        first, ends = _maximal_runs(document, spans["start"], spans["end"])
-        runs = spans.take(first)
-        runs["end"] = ends
-        return runs[:0], runs
-
-    for _, pieces in unpack(batches):
-        for runs in filter(len, fold(pieces, _SPAN, settle)):
-            bounds = run_bounds(runs["doc_key"])
-            lists = _span_lists(runs["start"], runs["end"], bounds)
-            yield pa.record_batch({"doc_key": runs["doc_key"][bounds[:-1]], "spans": lists})
-
-
 def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply merged byte spans to the documents, giving one row per input row.
 

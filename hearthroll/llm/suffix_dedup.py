@@ -41,7 +41,7 @@ from hearthroll.llm.arrays import (
 )
 from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
 from hearthroll.llm.packing import PACKED, by_bucket, deal_by_hash, shared_records
-from hearthroll.llm.spans import cut_out, merge_packed_spans, merge_spans, pack_spans
+from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.scale.scratch import materialize
 
 SUFFIXES_PER_SEGMENT = 255
@@ -155,8 +155,8 @@ def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
     """Per ``doc_key``, the spans that hold all its suffixes whose anchor another document has too."""
     buckets = bucket_count(texts, TEXT_BYTES_PER_BUCKET)
     dealt = in_stable_order(texts).mapInArrow(partial(_deal_sightings, depth=depth, buckets=buckets), PACKED)
-    shared = by_bucket(dealt).mapInArrow(partial(_shared_sightings, depth=depth, buckets=buckets), PACKED)
-    return merge_packed_spans(shared)
+    shared = by_bucket(dealt).mapInArrow(partial(_shared_sightings, depth=depth), "doc_key long, start int, end int")
+    return merge_spans(shared, ["doc_key"])
 
 
 def _deal_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -169,9 +169,10 @@ def _deal_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.R
         yield from deal_by_hash(sightings, anchors, buckets)
 
 
-def _shared_sightings(batches: Batches, depth: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _shared_sightings(batches: Batches, depth: int) -> Iterator[pa.RecordBatch]:
     for found in shared_records(batches, _SIGHTING):
-        yield pack_spans(found["owner"], found["start"], found["start"] + found["weight"] + (depth - 1), buckets)
+        keys, starts = found["owner"].copy(), found["start"].copy()
+        yield pa.record_batch({"doc_key": keys, "start": starts, "end": starts + found["weight"] + (depth - 1)})
 
 
 def _stretches(
