@@ -100,6 +100,16 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """Lists of numbers as rows, cut or filled with zeros to one length."""
+    values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
+    if (lengths == dimension).all():
+        return values.reshape(len(lengths), dimension)
+    rows, columns = np.zeros((len(lengths), dimension)), ranges(0, lengths)
+    rows[owners(lengths)[columns < dimension], columns[columns < dimension]] = values[columns < dimension]
+    return rows
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, in which every bit depends on all others (SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

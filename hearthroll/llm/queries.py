@@ -4,9 +4,13 @@ The queries return digests that are easy to compare between runs. The operators
 and models themselves.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthroll.functions.sql import derive
+from hearthroll.functions.sql import derive, literal
 from hearthroll.llm.class_model import fit_class_model, score_documents
 from hearthroll.llm.decontamination import contamination
 from hearthroll.llm.license_rules import Priority, Rule, default_rules
@@ -14,10 +18,13 @@ from hearthroll.llm.licenses import scan_licenses
 from hearthroll.llm.mixing import count_copies, plan_mix
 from hearthroll.llm.neighbours import build_index, search
 from hearthroll.llm.paragraph_dedup import remove_repeated_paragraphs
+from hearthroll.llm.pieces import PieceModel, decode, encode
 from hearthroll.llm.simhash import simhash_groups
 from hearthroll.llm.suffix_dedup import remove_repeated_bytes
 from hearthroll.llm.token_counts import count_tokens
 from hearthroll.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from hearthroll.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from hearthroll.scale.scratch import materialize
 
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
@@ -25,6 +32,8 @@ REPEATED_BYTES = 50
 BENCHMARK_WINDOW = 10
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+PIECE_MODEL = "piece_bpe_32k.model"
+WHITENING = {"components": 8, "grid": Grid(scale=1024, offset=100_000)}
 TOXIC_FROM = 0.3
 # Notices that the license report always counts, whatever other signature contains them.
 BASE_NOTICES = [
@@ -141,3 +150,36 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
         "score",
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, a digest of them, and a digest of the text that they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(False)], pa.string())
+
+    model = PieceModel.load(PIECE_MODEL)
+    encoded = encode(read_table(spark, data_dir, "documents"), model, add_bos=True, add_eos=True)
+    digested = decode(encoded, model).withColumn("ids_sha256", digest("ids"))
+    return digested.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinates on the eight leading axes, with how much they explain and how white they are."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, **WHITENING)
+    whitened = materialize(whiten(embeddings, model), "whitened")
+    coordinates = whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, whitened)")
+    return coordinates.selectExpr(
+        "vec_id",
+        "axis + 1 AS component",
+        f"{model.n}L AS n",
+        "try_cast(deviation AS bigint) AS deviation",
+        "whitened",
+        f"CAST({literal(model.explained.tolist())} AS array<double>)[axis] AS explained",
+        f"{literal(identity_error(whitened))} AS identity_error",
+        "deviation AS wide_deviation",
+    )
