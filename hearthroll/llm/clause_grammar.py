@@ -1,16 +1,18 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Five small transducers read a clause's words as categories, each rewriting what the one before it wrote. They are
-composed into one machine. A word that it writes as an insult or a threat adds its weight to the clause, multiplied by
-the weights of all five arcs, and the sum is multiplied by the machine's final weight.
+composed into one machine. A word that it writes as abuse adds its weight to the clause, multiplied by the weights of
+all five arcs. The machine's final weight multiplies the sum, and is above one if the clause is aimed at someone.
 """
 
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-SYMBOLS = range(11)
-OTHER, INSULT, THREAT, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATOR, CONTRAST, REPORTING, QUOTE = SYMBOLS
+SYMBOLS = range(13)
+OTHER, INSULT, LEARNED, THREAT, INTENSIFIER, INTENT, VIOLENCE = SYMBOLS[:7]
+TARGET, NEGATOR, BELIEF, CONTRAST, REPORTING, QUOTE = SYMBOLS[7:]
 
 # English words of each category, in lower case. Apostrophes split words, so "won't" ends in "t" and "I'll" in "ll".
 WORDS = {
@@ -22,6 +24,7 @@ WORDS = {
     VIOLENCE: "butcher choke hurt kill lynch murder punch shoot slaughter stab strangle torture",
     TARGET: "he her him she them they u ur you your yourself yourselves",
     NEGATOR: "cannot hardly neither never no nobody nor not t",
+    BELIEF: "believe believes consider feel mean say saying suppose think thinks thought",
     CONTRAST: "although but however yet",
     REPORTING: "alleged called claimed claims quoted reported said says shouted testified wrote",
     QUOTE: '"',
@@ -30,6 +33,15 @@ WORDS = {
 Arc = tuple[Hashable, int, float]
 
 
+class Abuse(NamedTuple):
+    """The weight of insults that are aimed at someone, of threats, and of unaimed built-in and learned insults."""
+
+    aimed: float
+    threats: float
+    lone: float
+    learned: float
+
+
 @dataclass(frozen=True)
 class Transducer:
     """A deterministic machine that starts in state 0. ``arcs[state][symbol]`` is the next state, output and weight."""
@@ -40,11 +52,13 @@ class Transducer:
     @classmethod
     def explore(cls, start: Hashable, step: Callable[..., Arc], final: Callable = lambda state: 1.0) -> "Transducer":
         """Tabulate the states that ``step(state, symbol)`` can reach."""
-        states, arcs = [start], []
+        states, numbers, arcs = [start], {start: 0}, []
         for state in states:
             row = [step(state, symbol) for symbol in SYMBOLS]
-            states += [reached for reached in dict.fromkeys(arc[0] for arc in row) if reached not in states]
-            arcs.append([(states.index(reached), output, weight) for reached, output, weight in row])
+            for reached, _, _ in row:
+                if numbers.setdefault(reached, len(states)) == len(states):
+                    states.append(reached)
+            arcs.append([(numbers[reached], output, weight) for reached, output, weight in row])
         return cls(arcs, [final(state) for state in states])
 
     def compose(self, second: "Transducer") -> "Transducer":
@@ -57,19 +71,22 @@ class Transducer:
 
         return self.explore((0, 0), step, lambda state: self.final[state[0]] * second.final[state[1]])
 
-    def score(self, symbols: Iterable[int], weights: Iterable[float]) -> float:
-        """The score of one clause, given each word's category and its weight in the lexicon."""
-        state, total = 0, 0.0
+    def weigh(self, symbols: Iterable[int], weights: Iterable[float]) -> Abuse:
+        """The abuse in one clause, given each word's category and its weight in the lexicon."""
+        state, written = 0, [0.0] * len(SYMBOLS)
         for symbol, weight in zip(symbols, weights):
             state, output, factor = self.arcs[state][symbol]
-            if output in (INSULT, THREAT):
-                total += weight * factor
-        return total * self.final[state]
+            written[output] += weight * factor
+        built_in, learned, threats = (self.final[state] * written[output] for output in (INSULT, LEARNED, THREAT))
+        if self.final[state] > 1:
+            return Abuse(built_in + learned, threats, 0.0, 0.0)
+        return Abuse(0.0, threats, built_in, learned)
 
 
 def _insult(is_heated: bool, symbol: int) -> Arc:
     """An insult weighs more straight after an intensifier or another insult."""
-    return symbol in (INTENSIFIER, INSULT), symbol, 1.5 if is_heated and symbol == INSULT else 1.0
+    is_insult = symbol in (INSULT, LEARNED)
+    return is_insult or symbol == INTENSIFIER, symbol, 1.5 if is_heated and is_insult else 1.0
 
 
 def _threat(state: tuple[int, int], symbol: int) -> Arc:
@@ -85,9 +102,20 @@ def _target(is_aimed: bool, symbol: int) -> Arc:
     return is_aimed or symbol in (TARGET, THREAT), symbol, 1.0
 
 
-def _negation(scope: int, symbol: int) -> Arc:
-    """A negator all but cancels abuse in the next four words, unless a contrast or a new target comes first."""
-    following = 4 if symbol == NEGATOR else 0 if symbol in (CONTRAST, TARGET) else max(scope - 1, 0)
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """A negator all but cancels abuse in the next four words, unless a contrast or a new target comes first.
+
+    A negated belief hands the negation on to the target that it is about, as in "I do not think you are".
+    """
+    scope, is_handed_on = state
+    if symbol == NEGATOR or (scope and is_handed_on and symbol == TARGET):
+        following = 4, False
+    elif scope and symbol == BELIEF:
+        following = 4, True
+    elif scope <= 1 or symbol in (CONTRAST, TARGET):
+        following = 0, False
+    else:
+        following = scope - 1, is_handed_on
     return following, symbol, 0.1 if scope else 1.0
 
 
@@ -104,7 +132,7 @@ def grammar_parts() -> list[Transducer]:
         Transducer.explore(False, _insult),
         Transducer.explore((0, 0), _threat),
         Transducer.explore(False, _target, lambda is_aimed: 2.0 if is_aimed else 1.0),
-        Transducer.explore(0, _negation),
+        Transducer.explore((0, False), _negation),
         Transducer.explore((False, False), _reported_speech),
     ]
 

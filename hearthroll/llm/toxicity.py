@@ -1,219 +1,211 @@
 """Toxicity scores from the clauses that a finite-state grammar matches.
 
 The grammar is fixed. Labelled documents add insulting words and word stems to its lexicon, in any language, and
-calibrate the map from a document's clause scores to a probability. A score depends on the text alone.
-
-A null or empty text matches nothing and gets the lowest score. Each input row gives one row, whatever its id. Null
-labels and labels without an id are ignored, and an id with conflicting labels is toxic. Without labels, the built-in
-English lexicon and calibration apply. No documents give no rows.
+calibrate how much each kind of abuse counts: aimed insults, threats, and built-in and learned insults that are aimed at
+nobody. Most built-in words have a harmless sense, so one of them alone is no evidence. A score depends on the text
+alone.
+
+A text without a matched clause, such as a null or empty one, gets the same low score whatever the labels were. Each
+input row gives one row, whatever its id. A text of any length is read whole by one task, in memory proportional to it.
+Null labels and labels without an id are ignored, and an id with conflicting labels is toxic. Without labels, the
+built-in English lexicon and calibration apply. No documents give no rows.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.sql import derive, over, summarize
-from hearthroll.llm.arrays import Batches, chunks, numbers, run_bounds, sliding_hash
-from hearthroll.llm.clause_grammar import INSULT, OTHER, VIOLENCE, WORDS, Transducer, clause_grammar
-from hearthroll.llm.frames import VALID_TEXT, lean_disk, share, spread, tally, texts_of
-from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
+from hearthroll.functions.sql import derive, literal, over, summarize
+from hearthroll.llm.arrays import Batches, chunks, numbers, sliding_hash
+from hearthroll.llm.clause_grammar import Abuse, Transducer, clause_grammar
+from hearthroll.llm.clauses import LEXICON, term_uses, weigh_texts
+from hearthroll.llm.frames import VALID_TEXT, distilled, share, spread, texts_of
+from hearthroll.llm.words import Words
+from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
 
-# A term is the first so many characters of a word with a space after it, so the longest are whole words.
-TERM_LENGTHS = (4, 5, 6, 7, 8, 40)
 # Further uses of a term in the same example say little more about it.
 TELLING_REPEATS = 3
 FOLDS = 5
-PRIOR = (-3.5, 2.0, 1.0)
+# An insult is taken to fall in toxic examples this often, and one term in so many is an insult beforehand.
+INSULT_SHARE, TERMS_PER_INSULT = 0.95, 30_000
+LEAST_WEIGHT = 0.1
+# The log odds of a text without abuse, and the slopes before calibration for the amount and density of each kind.
+CLEAN_ODDS = -3.5
+PRIOR = (2.0,) * len(Abuse._fields) + (1.0,) * len(Abuse._fields)
+BROADCAST_TERMS = 200_000
 
-_SPLIT = bytes(byte if byte in b'"\x01' else kept for byte, kept in enumerate(SPLIT_AT_PUNCTUATION))
-_CLAUSE_END = "\x01"
-_CATEGORY = {word: symbol for symbol, words in WORDS.items() for word in words.split()} | {_CLAUSE_END: OTHER}
+_ASSESSMENT = ", ".join(["score double", *(f"{kind} double" for kind in Abuse._fields), "n_clauses long, n_words long"])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The grammar, the learned insult ``terms`` and their ``weights``, and the logistic calibration."""
+    """The grammar, the logistic calibration, and the stored ``lexicon`` of learned terms, if there is one."""
 
     grammar: Transducer = field(default_factory=clause_grammar)
-    terms: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
-    weights: np.ndarray = field(default_factory=lambda: np.empty(0))
     coefficients: tuple[float, ...] = PRIOR
+    lexicon: DataFrame | None = None
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text: the sum of its clause scores, the number of matched clauses, and the number of words."""
-        words, codes, distinct = _tokenize(texts)
-        known = pc.index_in(distinct, pa.array(list(_CATEGORY))).fill_null(-1).to_numpy()
-        learned, weights = np.zeros(len(distinct)), np.append(self.weights, 0)
-        for terms in _terms(distinct) if len(self.terms) else ():
-            learned = np.maximum(learned, weights[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()])
-        symbols = np.where(known >= 0, np.array(list(_CATEGORY.values()))[known], np.where(learned > 0, INSULT, OTHER))
-        weights = np.where(known >= 0, 1.0, learned)
-
-        ends = np.flatnonzero(codes == pc.index(distinct, _CLAUSE_END).as_py())
-        bounds = np.sort(np.append(words.bounds, ends))
-        triggers = np.flatnonzero(np.isin(symbols, (INSULT, VIOLENCE))[codes])
-        clauses = np.unique(np.searchsorted(bounds, triggers, "right") - 1)
-        clause_words = (codes[first:end] for first, end in zip(bounds[clauses], bounds[clauses + 1]))
-        scores = np.array([self.grammar.score(symbols[own].tolist(), weights[own].tolist()) for own in clause_words])
-        text = np.searchsorted(words.bounds, bounds[clauses], "right") - 1
-        lengths = words.counts - np.diff(np.searchsorted(ends, words.bounds))
-        return np.bincount(text, scores, len(texts)), np.bincount(text[scores > 0], minlength=len(texts)), lengths
-
-    def assess(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``score`` from 0 to 1, and its number of matched clauses."""
-        total, clauses, lengths = self.evidence(texts)
-        score = _sigmoid((_features(total, lengths) * self.coefficients).sum(axis=1))
-        return pa.StructArray.from_arrays([score, clauses], ["score", "n_clauses"])
+    def assess(self, texts: pa.Array, terms: pa.Table | None = None, versions: np.ndarray | int = 0) -> pa.StructArray:
+        """Each text's ``score`` from 0 to 1 and what `weigh_texts` found, given the lexicon's terms that they hold."""
+        terms = LEXICON.empty_table() if terms is None else terms
+        found = weigh_texts(texts, self.grammar, terms, np.broadcast_to(versions, len(texts)))
+        score = _sigmoid(CLEAN_ODDS + (_features(found) * self.coefficients).sum(axis=1))
+        return pa.StructArray.from_arrays([score, *found.values()], ["score", *found])
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, broadcast_terms: int = BROADCAST_TERMS
 ) -> ToxicityModel:
     """Learn from the documents of at most ``max_examples`` ids that ``labels`` marks as ``toxic`` 1 or 0.
 
-    Near copies count as one example. Candidates for the lexicon are the ``max_terms`` commonest terms of the toxic
-    examples that the built-in lexicon misses. The calibration sees each example through a lexicon learned without it.
+    Near copies count as one example. Every term of the toxic examples that the built-in lexicon misses is weighed
+    against the clean ones, however rare it is. The calibration sees each example through a lexicon learned without it.
     """
     model = ToxicityModel()
-    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
-    chosen = summarize(known, ["doc_id"], toxic="int(max(toxic) > 0)").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    schema = "text string, toxic int, family long, is_missed boolean"
-    labelled = derive(texts_of(docs).join(F.broadcast(chosen), "doc_id"), text=VALID_TEXT)
-    described = labelled.mapInArrow(partial(_describe, model=model), schema)
-    ranked = derive(described, n=f"row_number() {over(['family', 'toxic'], 'text')}", fold=f"pmod(family, {FOLDS})")
-    with lean_disk(docs.sparkSession):
-        examples = materialize(ranked.where("n = 1"), "examples")
-        seen = examples.where("toxic = 1 AND is_missed").mapInArrow(_list_terms, "term string, n long")
-        common = summarize(seen, ["term"], n="sum(n)").where("n > 1").orderBy(F.desc("n"), "term").limit(max_terms)
-        terms = common.toArrow()["term"].combine_chunks()
-        telling = examples.where("toxic = 0 OR is_missed")
-        counts = tally(telling, partial(_count_terms, terms=terms), 2 * FOLDS * (len(terms) + 1))
-        counts = counts.reshape(FOLDS, 2, -1)
-
-        blind = [_with_lexicon(model, terms, counts.sum(axis=0) - own) for own in counts]
-        measured = examples.mapInArrow(partial(_measure, models=blind), "toxic int, total double, length long")
-        outcome = measured.columns
-        measured = summarize(measured, outcome, n="count(*)").orderBy(F.xxhash64(*outcome))
-        toxic, total, length, repeats = numbers(measured.limit(max_examples).toArrow(), "toxic", "total", "length", "n")
-    coefficients = _calibrate(_features(total, length), toxic, repeats)
-    return replace(_with_lexicon(model, terms, counts.sum(axis=0)), coefficients=coefficients)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each input row as ``doc``, with its ``doc_id``, its ``score`` from 0 to 1, and ``n_clauses`` that matched."""
-    shared = share(docs.sparkSession, model)
-
-    @F.arrow_udf("score double, n_clauses long")
-    def assess(texts: pa.Array) -> pa.Array:
-        pieces = chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([shared.value.assess(piece["text"]) for piece in pieces])
-
-    assessed = spread(docs).select(F.struct("*").alias("doc"), assess(F.expr(VALID_TEXT)).alias("assessment"))
+    examples = _examples(docs, labels, model, max_examples)
+    lexicon = _learn_terms(examples)
+    blind = replace(model, lexicon=lexicon.selectExpr("term", "blind AS weights"))
+    measured = _assessed(examples, VALID_TEXT, "fold", blind, broadcast_terms).select("toxic", "assessment.*")
+    outcome = ["toxic", *Abuse._fields, "n_words"]
+    cases = summarize(measured.where("n_clauses > 0"), outcome, n="count(*)").orderBy(F.xxhash64(*outcome))
+    coefficients = _calibrate(dict(zip(cases.columns, numbers(cases.limit(max_examples).toArrow(), *cases.columns))))
+    learned = lexicon.where("weight > 0").selectExpr("term", "array(weight) AS weights")
+    return replace(model, coefficients=coefficients, lexicon=learned)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
+    """Each input row as ``doc``, with its ``doc_id``, ``score`` from 0 to 1, abuse of each kind and ``n_clauses``.
+
+    A lexicon of up to ``broadcast_terms`` terms goes to every task. A larger one is joined, with the same result.
+    """
+    rows = spread(docs).select(F.struct("*").alias("doc"))
+    assessed = _assessed(rows, "make_valid_utf8(string(doc.text))", "0L", model, broadcast_terms)
     return assessed.select("doc", "doc.doc_id", "assessment.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The input rows, unchanged, that score below the threshold."""
-    return score_toxicity(docs, model).where(F.col("score") < threshold).select("doc.*")
+    """The input rows, unchanged, that score below the threshold or have no matched clause."""
+    return score_toxicity(docs, model).where(f"score < {literal(float(threshold))} OR n_clauses = 0").select("doc.*")
+
+
+def _assessed(rows: DataFrame, text: str, version: str, model: ToxicityModel, broadcast_terms: int) -> DataFrame:
+    """Add each row's ``assessment`` of the given text, under the given version of the lexicon's weights."""
+    terms, entries = LEXICON.empty_table(), []
+    if model.lexicon is not None and model.lexicon.count() > broadcast_terms:
+        rows, entries = _with_entries(rows, text, model.lexicon), ["entries"]
+    elif model.lexicon is not None:
+        terms = model.lexicon.toArrow().combine_chunks()
+    shared = share(rows.sparkSession, (replace(model, lexicon=None), terms))
 
+    @F.arrow_udf(_ASSESSMENT)
+    def assess(*columns: pa.Array) -> pa.Array:
+        (scorer, known), assessed = shared.value, []
+        for piece in chunks([pa.record_batch(list(columns), ["text", "version", *entries])]):
+            held = pa.Table.from_struct_array(piece["entries"].flatten()) if entries else known
+            assessed.append(scorer.assess(piece["text"], held, piece["version"].to_numpy()))
+        return pa.concat_arrays(assessed)
 
-def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
-    """Words, in which quotation marks and clause ends count too, their codes, and the lower-case word for each code."""
-    texts = pc.replace_substring_regex(texts, '["“”„«»]', ' " ')
-    texts = pc.replace_substring_regex(texts, "[.!?;\n…。！？]+", f" {_CLAUSE_END} ")
-    texts = pc.replace_substring_regex(texts, "[\u00a0-¿\u2000-\u206f\u3000-\u303f]+", " ")
-    words = Words.of(texts, _SPLIT)
-    codes, distinct = words.encode()
-    return words, codes, pc.utf8_lower(distinct.cast(pa.string()))
+    # Marked so, the function is run once per row even if a filter on its result follows.
+    return rows.withColumn("assessment", assess.asNondeterministic()(F.expr(text), F.expr(version), *entries))
 
 
-def _terms(words: pa.Array) -> Iterator[pa.Array]:
-    ended = pc.binary_join_element_wise(words, "", " ")
-    return (pc.utf8_slice_codeunits(ended, 0, length) for length in TERM_LENGTHS)
+def _with_entries(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Add the ``entries`` of the lexicon whose terms each row holds."""
 
+    def list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            row, term, _, terms = term_uses(chunk["text"])
+            yield pa.record_batch({"row_no": chunk["row_no"].take(row), "term": terms.take(term)})
 
-def _terms_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Pairs of a text number and a term number, one per occurrence up to `TELLING_REPEATS`, and the terms."""
-    words, codes, distinct = _tokenize(texts)
-    terms = pa.concat_arrays(list(_terms(distinct))).dictionary_encode()
-    term_of_word = terms.indices.to_numpy().reshape(len(TERM_LENGTHS), -1)
-    is_longer = np.diff(term_of_word, axis=0, prepend=-1) != 0
-    pairs = np.sort((words.text_numbers() << 32 | term_of_word.take(codes, axis=1))[is_longer.take(codes, axis=1)])
-    bounds = run_bounds(pairs)
-    pairs = np.repeat(pairs[bounds[:-1]], np.minimum(np.diff(bounds), TELLING_REPEATS))
-    return pairs >> 32, pairs & 0xFFFFFFFF, terms.dictionary
+    rows = materialize(derive(rows, row_no="monotonically_increasing_id()"), "numbered")
+    held = rows.selectExpr("row_no", f"{text} AS text").mapInArrow(list_terms, "row_no long, term string")
+    found = lookup_join(held, lexicon, ["term"], ["row_no"]).where("weights IS NOT NULL")
+    return rows.join(summarize(found, ["row_no"], entries="collect_list(struct(term, weights))"), "row_no", "left")
+
+
+@distilled
+def _examples(docs: DataFrame, labels: DataFrame, model: ToxicityModel, max_examples: int) -> DataFrame:
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
+    chosen = summarize(known, ["doc_id"], toxic="int(max(toxic) > 0)").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    schema = "text string, toxic int, family long, is_missed boolean"
+    labelled = derive(texts_of(docs).join(F.broadcast(chosen), "doc_id"), text=VALID_TEXT)
+    described = labelled.mapInArrow(partial(_describe, model=model), schema)
+    ranked = derive(described, n=f"row_number() {over(['family', 'toxic'], 'text')}", fold=f"pmod(family, {FOLDS})")
+    return ranked.where("n = 1")
 
 
 def _describe(batches: Batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     """Near copies mostly share their ``family``, the least hash of their five-word shingles."""
     for chunk in chunks(batches):
-        words = Words.of(chunk["text"])
+        words, found = Words.of(chunk["text"]), model.assess(chunk["text"])
         own_hashes = np.split(words.hashes(), words.bounds[1:-1])
         family = [sliding_hash(own, min(len(own), 5)).view(np.int64).min() if len(own) else 0 for own in own_hashes]
-        columns = {"family": np.array(family, np.int64), "is_missed": model.evidence(chunk["text"])[0] < 1}
+        is_missed = sum(found.field(kind).to_numpy() for kind in Abuse._fields) < 1
+        columns = {"family": np.array(family, np.int64), "is_missed": is_missed}
         yield pa.record_batch({"text": chunk["text"], "toxic": chunk["toxic"], **columns})
 
 
-def _list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        _, term, terms = _terms_by_text(chunk["text"])
-        yield pa.record_batch({"term": terms, "n": np.bincount(term)})
-
-
-def _count_terms(batches: Batches, terms: pa.Array) -> Iterator[np.ndarray]:
-    """The uses of each term, by fold and label. One more count stands for all other terms."""
-    size = len(terms) + 1
-    for chunk in chunks(batches):
-        text, term, own_terms = _terms_by_text(chunk["text"])
-        fold, toxic = numbers(chunk, "fold", "toxic")
-        number = pc.index_in(own_terms, terms).fill_null(len(terms)).to_numpy()
-        yield np.bincount(((2 * fold + toxic) * size)[text] + number[term], minlength=2 * FOLDS * size)
-
-
-def _with_lexicon(model: ToxicityModel, terms: pa.Array, counts: np.ndarray) -> ToxicityModel:
-    """Weigh each term by the posterior probability that it is an insult.
-
-    An insult is taken to fall in toxic examples 19 times in 20, and any other term as often as terms do on average.
-    One term in 30,000 is an insult beforehand.
-    """
-    share = min((counts[1].sum() + 1) / (counts.sum() + 2), 0.95)
-    clean, toxic = counts[:, :-1]
-    weights = _sigmoid(toxic * np.log(0.95 / share) + clean * np.log(0.05 / (1 - share)) - np.log(30_000))
-    return replace(model, terms=terms.filter(weights > 0.1), weights=weights[weights > 0.1])
-
-
-def _measure(batches: Batches, models: list[ToxicityModel]) -> Iterator[pa.RecordBatch]:
+@distilled
+def _learn_terms(examples: DataFrame) -> DataFrame:
+    """Each likely insult's ``term``, its ``weight``, and the ``blind`` weights that it has without each fold."""
+    cells = {f"uses_{cell}": f"sum(IF(cell = {cell}, n, 0))" for cell in range(2 * FOLDS)}
+    uses = examples.where("toxic = 0 OR is_missed").mapInArrow(_count_terms, "term string, cell long, n long")
+    in_toxic = f"{' + '.join(list(cells)[1::2])} > 0"
+    counts = materialize(summarize(uses, ["term"], **cells).where(f"term IS NULL OR {in_toxic}"), "terms")
+    totals = counts.where("term IS NULL").first() or dict.fromkeys(cells, 0)
+
+    def weight(left_out: int | None) -> str:
+        """The posterior probability of being an insult. Other terms fall in toxic examples as terms do on average."""
+        clean, toxic = ([f"uses_{2 * fold + label}" for fold in range(FOLDS) if fold != left_out] for label in (0, 1))
+        usual = (sum(totals[cell] for cell in toxic) + 1) / (sum(totals[cell] for cell in clean + toxic) + 2)
+        usual = min(usual, INSULT_SHARE)
+        against = f"""{literal(math.log(TERMS_PER_INSULT))}
+            - ({' + '.join(toxic)}) * {literal(math.log(INSULT_SHARE / usual))}
+            - ({' + '.join(clean)}) * {literal(math.log((1 - INSULT_SHARE) / (1 - usual)))}"""
+        return f"IF({against} < {literal(math.log(1 / LEAST_WEIGHT - 1))}, 1 / (1 + exp({against})), 0D)"
+
+    blind = f"array({', '.join(map(weight, range(FOLDS)))})"
+    weighed = counts.where("term IS NOT NULL").selectExpr("term", f"{weight(None)} AS weight", f"{blind} AS blind")
+    return weighed.where("weight + array_max(blind) > 0")
+
+
+def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The uses of each term in each ``cell``, which is twice the fold plus the label. A null term stands for all."""
     for chunk in chunks(batches, limit=4 << 20):
-        chunk = chunk.sort_by("fold")
-        folds = chunk["fold"].to_numpy()
-        for first, end in pairwise(run_bounds(folds)):
-            total, _, length = models[folds[first]].evidence(chunk["text"][first:end])
-            yield pa.record_batch({"toxic": chunk["toxic"][first:end], "total": total.astype(float), "length": length})
+        text, term, repeats, terms = term_uses(chunk["text"])
+        fold, toxic = numbers(chunk, "fold", "toxic")
+        places = term * 2 * FOLDS + (2 * fold + toxic)[text]
+        uses = np.bincount(places, np.minimum(repeats, TELLING_REPEATS), (len(terms) + 1) * 2 * FOLDS)
+        uses = uses.reshape(-1, 2 * FOLDS).astype(np.int64)
+        uses[-1] = uses.sum(axis=0)
+        term, cell = np.nonzero(uses)
+        names = pa.concat_arrays([terms, pa.nulls(1, pa.string())]).take(term)
+        yield pa.record_batch({"term": names, "cell": cell, "n": uses[term, cell]})
 
 
-def _features(total: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """A constant, how much abuse a text holds, and how dense it is."""
-    return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(100 * total / (length + 50))])
+def _features(found: Mapping[str, np.ndarray]) -> np.ndarray:
+    """How much abuse of each kind a text holds, and how dense it is. Lone built-in words count from the second on."""
+    amounts = np.column_stack([np.maximum(found[kind] - (kind == "lone"), 0) for kind in Abuse._fields])
+    return np.log1p(np.hstack([amounts, 100 * amounts / (found["n_words"][:, None] + 50)]))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _calibrate(features: np.ndarray, toxic: np.ndarray, repeats: np.ndarray) -> tuple[float, ...]:
+def _calibrate(cases: Mapping[str, np.ndarray]) -> tuple[float, ...]:
     """Logistic regression by coordinate steps, drawn towards `PRIOR`. More abuse is never allowed to score lower."""
-    coefficients, lowest = np.array(PRIOR), (-np.inf, 0, 0)
-    for place in [0, 1, 2] * 200:
-        chance, feature = _sigmoid(features @ coefficients), features[:, place]
-        slope = (repeats * (toxic - chance)) @ feature - (coefficients[place] - PRIOR[place])
+    features, coefficients, repeats = _features(cases), np.array(PRIOR), cases["n"]
+    for place in [*range(len(PRIOR))] * 200:
+        chance, feature = _sigmoid(CLEAN_ODDS + features @ coefficients), features[:, place]
+        slope = (repeats * (cases["toxic"] - chance)) @ feature - (coefficients[place] - PRIOR[place])
         step = slope / ((repeats * chance * (1 - chance)) @ feature**2 + 1)
-        coefficients[place] = max(coefficients[place] + np.clip(step, -1, 1), lowest[place])
+        coefficients[place] = max(coefficients[place] + np.clip(step, -1, 1), 0)
     return tuple(coefficients.tolist())

@@ -1,18 +1,36 @@
 import math
 import random
+import re
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthroll.llm.clause_grammar import INSULT, SYMBOLS, THREAT, grammar_parts
-from hearthroll.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from hearthroll.llm import queries
+from hearthroll.llm.clause_grammar import INSULT, LEARNED, OTHER, QUOTE, SYMBOLS, THREAT, WORDS, grammar_parts
+from hearthroll.llm.toxicity import CLEAN_ODDS, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 # All abusive sentences and words here are made up for the tests.
 BUILT_IN, PARTS = ToxicityModel(), grammar_parts()
+ABUSIVE_AND_HARMLESS = [
+    ("You are an IDIOT", "You are not an idiot"),
+    ("You’re stupid", "You aren’t stupid"),
+    ("You are trash", "Take out the trash"),
+    ("I will kill you", "I will kill the process"),
+    ("I'll hurt you", "I will never hurt you"),
+    ("You worthless clown", "The witness said you worthless clown"),
+    ("What a loser you are", "The note read “what a loser you are”"),
+    ("It is not. You moron", "You are not a moron"),
+    ("You are not tall but stupid", "Kill it. You can then restart"),
+    ("Pathetic, stupid clown.", "The clown made the children laugh."),
+    ("I think you are stupid", "I do not think you are stupid"),
+    ('Take your 5" disk. You are a loser.', 'The note read "Go home. You are a loser."'),
+]
 
 
 def labels(spark, rows):
@@ -23,37 +41,85 @@ def score(text: str) -> float:
     return BUILT_IN.assess(pa.array([text])).field("score")[0].as_py()
 
 
-@given(st.lists(st.sampled_from(SYMBOLS), max_size=15))
-def test_the_composed_machine_equals_its_parts_run_in_turn(clause):
-    symbols, weights, final = list(clause), [1.0] * len(clause), 1.0
+def run_parts_in_turn(clause: list[int], weights: list[float]) -> tuple[float, ...]:
+    symbols, weights, final = list(clause), list(weights), 1.0
     for part in PARTS:
         state = 0
         for place, symbol in enumerate(symbols):
             state, symbols[place], factor = part.arcs[state][symbol]
             weights[place] *= factor
         final *= part.final[state]
-    expected = final * sum(weight for symbol, weight in zip(symbols, weights) if symbol in (INSULT, THREAT))
-    assert math.isclose(BUILT_IN.grammar.score(clause, [1.0] * len(clause)), expected)
-
-
-@pytest.mark.parametrize(
-    ("abusive", "harmless"),
-    [
-        ("You are an IDIOT", "You are not an idiot"),
-        ("You’re stupid", "You aren’t stupid"),
-        ("You are trash", "Take out the trash"),
-        ("I will kill you", "I will kill the process"),
-        ("I'll hurt you", "I will never hurt you"),
-        ("You worthless clown", "The witness said you worthless clown"),
-        ("What a loser you are", "The note read “what a loser you are”"),
-        ("It is not. You moron", "You are not a moron"),
-        ("You are not tall but stupid", "Kill it. You can then restart"),
-    ],
-)
+    lone, learned, threats = (final * np.dot(np.equal(symbols, kind), weights) for kind in (INSULT, LEARNED, THREAT))
+    return (lone + learned, threats, 0, 0) if final > 1 else (0, threats, lone, learned)
+
+
+def plain_score(text: str, terms: dict[str, float], coefficients: tuple[float, ...]) -> float:
+    """Every word of every clause, read one at a time."""
+    category, amounts, length = {word: kind for kind, words in WORDS.items() for word in words.split()}, np.zeros(4), 0
+    for line in text.lower().split("\n"):
+        paired, seen = line.count('"') // 2 * 2, 0
+        for clause in re.split("[.!?;]", line):
+            read = [(QUOTE, 1.0)] * (min(seen, paired) % 2)
+            for word in re.findall(r'"|\w+', clause):
+                seen, length = seen + (word == '"'), length + 1
+                weight = max((own for term, own in terms.items() if f"{word} ".startswith(term)), default=0)
+                if word in category and (word != '"' or seen <= paired):
+                    read.append((category[word], 1.0))
+                else:
+                    read.append((LEARNED if weight else OTHER, weight))
+            amounts += run_parts_in_turn(*zip(*read)) if read else 0
+    amounts[2] = max(amounts[2] - 1, 0)
+    odds = CLEAN_ODDS + np.dot(np.log1p([*amounts, *(100 * amounts / (length + 50))]), coefficients)
+    return 1 / (1 + math.exp(-odds))
+
+
+@given(st.lists(st.sampled_from(SYMBOLS), max_size=15))
+def test_the_composed_machine_equals_its_parts_run_in_turn(clause):
+    weights = [1.0] * len(clause)
+    assert BUILT_IN.grammar.weigh(clause, weights) == pytest.approx(run_parts_in_turn(clause, weights))
+
+
+PIECES = [*'"".;\n,', *"You IDIOT trash so will kill not don't think but said Grömfen zorp zorpal table".split()]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map(" ".join), min_size=1, max_size=3))
+def test_scores_equal_those_of_reading_word_by_word(texts):
+    terms, model = {"gröm": 0.9, "grömfe": 0.4, "zorp ": 0.7}, replace(BUILT_IN, coefficients=tuple(np.arange(8) / 9))
+    lexicon = pa.table({"term": list(terms), "weights": [[weight] for weight in terms.values()]})
+    scores = model.assess(pa.array(texts), lexicon).field("score").to_pylist()
+    assert scores == pytest.approx([plain_score(text, terms, model.coefficients) for text in texts])
+
+
+@pytest.mark.parametrize(("abusive", "harmless"), ABUSIVE_AND_HARMLESS)
 def test_the_clause_decides_and_not_the_word(abusive, harmless):
     assert score(abusive) >= 0.5 and score(harmless) < 0.3
 
 
+def test_the_clause_still_decides_in_a_model_of_the_sample_labels(spark, data_dir):
+    model = queries.toxicity_model(spark, data_dir.replace("sf0.01", "sf0.1"))
+    texts = documents(spark, [(0, text) for pair in ABUSIVE_AND_HARMLESS for text in pair])
+    scores = dict(score_toxicity(texts, model).select("doc.text", "score").collect())
+    assert [pair for pair in ABUSIVE_AND_HARMLESS if scores[pair[0]] < 0.5 or scores[pair[1]] >= 0.3] == []
+
+
+def test_rare_insults_are_learned_among_many_commoner_terms(spark):
+    # Toxic documents use each of 150 insults 20 times, and each of 30,000 ordinary words, with 170,000 terms, 27 times.
+    thrice = "repeat(concat(left(md5(string((id DIV 2 * 90 + n) % 30000)), 9), ' '), 3)"
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"transform(sequence(1, 90), n -> {thrice}) AS words")
+    insult = "IF(doc_id % 2 = 1, concat('zz', left(md5(string(doc_id DIV 2 % 150)), 7)), '')"
+    docs = docs.selectExpr("doc_id", f"concat(array_join(words, concat(doc_id, ' ')), {insult}) AS text")
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    assert bag(model.lexicon.where("endswith(term, ' ')"), "left(term, 2)") == {("zz",): 150}
+
+
+def test_labels_that_no_clause_explains_make_no_text_toxic(spark):
+    rows = [(number, prose(number, 30, vocabulary=50)) for number in range(600)] + [(600, None), (601, "")]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels(spark, [(number, int(number % 5 < 2)) for number in range(600)]))
+    assert drop_toxic(docs, model).count() == drop_toxic(docs, model, threshold=0).count() == 602
+
+
 def test_new_insults_are_learned_and_copies_teach_nothing(spark):
     chance, rows = random.Random(2), []
     for number in range(600):
@@ -71,7 +137,9 @@ def test_new_insults_are_learned_and_copies_teach_nothing(spark):
     assert kept.columns == docs.columns
     clean = [row for row in rows if row[0] % 7] + odd_documents() + [(2000, prose(-1, 200))]
     assert bag(kept, "doc_id", "text") == Counter(clean)
-    assert fit_toxicity(docs.repartition(5), labels(spark, marks)).coefficients == model.coefficients
+    joined = fit_toxicity(docs.repartition(5), labels(spark, marks), broadcast_terms=0)
+    assert joined.coefficients == model.coefficients
+    assert bag(score_toxicity(docs, joined, broadcast_terms=0), "*") == bag(score_toxicity(docs, model), "*")
 
 
 def test_without_labels_the_built_in_model_applies(spark):
