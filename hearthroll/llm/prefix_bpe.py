@@ -9,7 +9,7 @@ import json
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from operator import sub
@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from hearthroll.functions.text import WHITE_SPACE
 
 REMEMBERED = 800_000
-LONGEST_RECOUNT = 256
+# Within a word, so many characters decide how the text after them is split.
+CONTEXT = 4
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A run is white space and the word after it, or a line break, word or punctuation mark that can safely stand alone.
@@ -30,6 +31,10 @@ _RUN = re.compile(f"\n(?=[{_LATIN}])|[{WHITE_SPACE}]*+(?:[{_LATIN}]++(?=[ -~])|[
 _PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
 # Text that ends here splits differently once it goes on: within 're, 've or 'll, or after several spaces.
 _UNSETTLED = re.compile(f"'[rvl]|[{WHITE_SPACE}]{{2}}(?![{WHITE_SPACE}])")
+# A character, and all that normalisation may join to it or put in another order after it.
+_LETTER = regex.compile(r"(?s).[\P{ccc=0}\p{NFC_QC=M}\u0f73\u0f75\u0f81\uff9e\uff9f]*")
+# The mark that normalisation puts after all others.
+_LAST_MARK = "\u0345"
 _PROBE = "unbelievably we're  sure\n\nthey'll PAY 12345, café or cafe\u0301...\t it's 日本 😀!? "
 
 
@@ -50,15 +55,16 @@ class _Merges(dict):
         self._word_end = 256 if suffix else 0
         number = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
         number |= {symbol + suffix: byte + self._word_end for symbol, byte in number.items()}
-        self._rules, self._right_part, self._length = {}, [None] * 512, [1] * 512
+        self._rules, self._right_part, self._length, self._borders = {}, [None] * 512, [1] * 512, set()
         for token, rule in enumerate(model["merges"], 512):
             left, right = rule.split(" ") if isinstance(rule, str) else rule
             if left not in number or right not in number or left + right in number:
                 raise ValueError("Every token must come from exactly one merge of earlier tokens")
             number[left + right] = self._rules[number[left] << 20 | number[right]] = token
             self._right_part.append(number[right])
+            self._borders.add((number[left[-1]] % 256, number[right[0]] % 256))
             self._length.append(self._length[number[left]] + self._length[number[right]])
-        self._word, self._last, self._open, self._closed = b"", [0], [0], [0]
+        self._word, self._table = b"", ([0], [0], [0])
 
     def __missing__(self, pair: int) -> int:
         left, right = divmod(pair, 1 << 20)
@@ -80,10 +86,19 @@ class _Merges(dict):
         data, shared = word.encode(), self._word[:16]
         while not data.startswith(shared):
             shared = shared[:-1]
-        self._word, end = data, len(shared)
-        last, opened, closed, length = self._last, self._open, self._closed, self._length
+        self._word, closed = data, self.branch(self._table, len(shared), data[len(shared) :])
+        if len(data) == len(word):
+            return closed[:]
+        return [count for count, following in zip(closed, data + b" ") if following & 0xC0 != 0x80]
+
+    def branch(self, table: tuple[list[int], ...], end: int, data: bytes) -> list[int]:
+        """Keep a table up to byte ``end``, let other bytes follow, and return the count for a word that ends at each.
+
+        A table has, for each prefix, its last token and its counts as the start of a word and as a whole word.
+        """
+        (last, opened, closed), length = table, self._length
         del last[end + 1 :], opened[end + 1 :], closed[end + 1 :]
-        for byte in data[end:]:
+        for byte in data:
             for token, counts in ((byte + self._word_end, closed), (byte, opened)):
                 start = end
                 while start and (merged := self[last[start] << 20 | token]):
@@ -91,9 +106,11 @@ class _Merges(dict):
                 counts.append(opened[start] + 1)
             last.append(token)
             end += 1
-        if len(data) == len(word):
-            return closed[:]
-        return [count for count, following in zip(closed, data + b" ") if following & 0xC0 != 0x80]
+        return closed
+
+    def may_join(self, left: str, right: str) -> bool:
+        """Whether any rule merges across the border between two characters. If not, each side is encoded on its own."""
+        return (left.encode()[-1], right.encode()[0]) in self._borders
 
 
 class PrefixCounter:
@@ -154,29 +171,80 @@ class PrefixCounter:
         return counts
 
     def _ordinary_counts(self, text: str) -> Iterator[int]:
-        """The count after each character. The few prefixes that split unlike the whole have their end recounted."""
-        letters = regex.findall(r"\X", text)
+        """The count after each character. A prefix that normalises or splits unlike the whole branches off from it."""
+        letters = _LETTER.findall(text)
         normal = "".join(map(self._normal, letters))
-        table, word_starts = [0], [0, 0]
+        table, words = [0], [(0, 0), (0, 0)]
         for _, (start, end) in self._split(normal):
             table += table[-1:] * (start + 1 - len(table))
             table[start:] = [table[start] + count for count in self._merges.counts(normal[start:end])]
-            word_starts.append(start)
+            words.append((start, end))
         table += table[-1:] * (len(normal) + 1 - len(table))
 
-        place = 0
+        place, branch = 0, self._brancher(normal, table, words)
         for letter in letters:
-            form = self._normal(letter)
-            settled = word_starts[bisect_left(word_starts, place, 2) - 2]
-            for size in range(1, len(letter) + 1):
-                if form == letter:
-                    part = letter[:size]
+            form, part, count = self._normal(letter), "", 0
+            for size, character in enumerate(letter, 1):
+                if form != letter and size > CONTEXT and (inserted := self._with_mark(part, character)):
+                    part, count = inserted[0], count + inserted[1]
                 else:
-                    part = form if place - settled + len(letter) > LONGEST_RECOUNT else self._normal(letter[:size])
-                end = place + len(part)
-                if form.startswith(part) and not (end > 1 and _UNSETTLED.match(normal, end - 2)):
-                    yield table[end]
-                else:
-                    tail = normal[settled:place] + part
-                    yield table[settled] + sum(self._merges.counts(tail[a:b])[-1] for _, (a, b) in self._split(tail))
+                    part = letter[:size] if form == letter else self._normal(letter[:size])
+                    end = place + len(part)
+                    is_settled = form.startswith(part) and not (end > 1 and _UNSETTLED.match(normal, end - 2))
+                    count = table[end] if is_settled else branch(place, part)
+                yield count
             place += len(form)
+
+    def _brancher(self, normal: str, table: list[int], words: list[tuple[int, int]]) -> Callable[[int, str], int]:
+        """A function for the tokens of ``normal[:place] + ending``, for places that never fall.
+
+        Within a long word, it goes on from the state of the dynamic program just before the place.
+        """
+        state, done, done_bytes = ([0], [0], [0]), 0, 0
+
+        def pieces(text: str) -> list[str]:
+            return [text[start:end] for _, (start, end) in self._split(text)]
+
+        def count(place: int, ending: str) -> int:
+            nonlocal done, done_bytes
+            word = bisect_left(words, (place,), 2) - 1
+            (settled, _), (start, end) = words[word - 1 : word + 1]
+            if not start + 2 * CONTEXT < place <= end:
+                return table[settled] + sum(map(self._word_count, pieces(normal[settled:place] + ending)))
+            if done <= start:
+                done, done_bytes = start, 0
+            passed = normal[done : place - CONTEXT].encode()
+            rest, *others = pieces(normal[place - CONTEXT : place] + ending)
+            own = self._merges.branch(state, done_bytes, passed + rest.encode())[-1]
+            done, done_bytes = place - CONTEXT, done_bytes + len(passed)
+            return table[start] + own + sum(map(self._word_count, others))
+
+        return count
+
+    def _word_count(self, word: str) -> int:
+        return self._merges.counts(word)[-1]
+
+    def _with_mark(self, letter: str, mark: str) -> tuple[str, int] | None:
+        """A normalised letter with one more of a mark that it has already, and the change in tokens; else None.
+
+        Such a mark cannot be joined to the letter, and is only sorted in among the others. Just the marks around it are
+        counted again, as far as a token could reach.
+        """
+        since = set(letter[letter.rfind(mark) :])
+        if mark not in since or any(self._normal(_LAST_MARK + other) != other + _LAST_MARK for other in since):
+            return None
+        passed = "".join(other for other in since - {mark} if self._normal(other + mark) == mark + other)
+        sorted_from = len(letter.rstrip(passed))
+        first, end = sorted_from - 1, sorted_from
+        while first > 0 and self._merges.may_join(letter[first - 1], letter[first]):
+            first -= 1
+        # The last token of a word counts differently, so the stretch takes in a second border.
+        for _ in range(2):
+            end += 1
+            while end < len(letter) and self._merges.may_join(letter[end - 1], letter[end]):
+                end += 1
+        before, after = letter[first:sorted_from], letter[sorted_from:end]
+        if first <= 0 or not regex.fullmatch(r"\p{M}+", before + after):
+            return None
+        change = self._word_count(before + mark + after) - self._word_count(before + after)
+        return letter[:sorted_from] + mark + letter[sorted_from:], change

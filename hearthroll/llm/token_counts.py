@@ -2,7 +2,8 @@
 
 Counts equal those of the ``tokenizers`` library with no added special tokens, truncation or padding; the text of a
 special token counts as that token. A null text is empty, and bytes that are not UTF-8 count as the replacement
-character. Each input row gives one row, whatever its id, and no documents give no rows.
+character. Each input row gives one row, whatever its id, and no documents give no rows. A text of any length is counted
+whole by one task, in memory proportional to it.
 """
 
 import os
@@ -13,7 +14,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -28,8 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048, keep_
 
     ``tokenizer_file`` is a byte-level BPE file on the submitting machine; a relative path is taken from the folder
     ``$TOKENIZER_DIR``. With ``keep_table`` the rows also have their ``text`` and ``prefix_tokens``, whose element i is
-    the number of tokens in the first i characters. There is one exception, in words of hundreds of characters: a cut
-    between a letter and an accent that normalisation joins to it counts as a cut after both.
+    the number of tokens in the first i characters. ``n_bytes`` counts the text as it is stored.
     """
     if budget < 0 or not tokenizer_file.endswith(".json"):
         raise ValueError("The budget cannot be negative, and the tokenizer must be a .json file")
@@ -40,7 +39,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048, keep_
     if keep_table:
         schema += ", text string, prefix_tokens array<int>"
     count = partial(_count, vocabulary=shared, budget=budget, keep_table=keep_table)
-    return derive(texts_of(docs), text=VALID_TEXT).drop("doc_key").mapInArrow(count, schema)
+    texts = texts_of(docs).selectExpr("doc_id", "bigint(octet_length(text)) AS n_bytes", f"{VALID_TEXT} AS text")
+    return texts.mapInArrow(count, schema)
 
 
 def truncate(tables: DataFrame, budget: int) -> DataFrame:
@@ -70,7 +70,7 @@ def _count(batches: Batches, vocabulary: Broadcast, budget: int, keep_table: boo
         tables = list(vocabulary.value.counter().tables(chunk["text"].to_numpy(zero_copy_only=False)))
         columns = {
             "doc_id": chunk["doc_id"],
-            "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
+            "n_bytes": chunk["n_bytes"],
             "n_tokens": np.array([table[-1] for table in tables], np.int64),
             "fit_chars": np.array([np.flatnonzero(table <= budget)[-1] for table in tables], np.int64),
         }

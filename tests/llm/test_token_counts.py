@@ -18,6 +18,7 @@ PIECES = [
     *"aeénrstlvAÉİΣß019.,!'<|> \t\r\n\x00\x1c\x85\xa0\u2003\u0301\u0323\u0338\u200d\u1100\u1161\u11a8日😀",
     *["'re", "'ll", " the", "ing", "aaaa", "====", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
+MARKS = "\u0301\u0300\u0323\u0338\u0344\u0345\u093c\u094d\u0e48\u0e38\u064e\u0651\u0cc2\ufe0f"
 
 
 def definition(name: str) -> str:
@@ -49,6 +50,23 @@ def test_very_long_words_have_the_right_total(name, unit):
     assert (len(table), table[-1]) == (len(text) + 1, encoded_length(name, text))
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("unit", ["e\u0301", "E\u0323\u0302n", "\u0301\u0316\u0300", "\u1100\u1161\u11a8"])
+def test_every_prefix_of_a_long_accented_word_is_exact(name, unit):
+    text = f"so E{unit * 400}!'s"
+    [table] = loaded(name)[0].tables([text])
+    assert table.tolist() == [encoded_length(name, text[:end]) for end in range(len(text) + 1)]
+
+
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.sampled_from([*PIECES, *MARKS * 3]), max_size=3), st.integers(1, 9)), max_size=5))
+def test_every_prefix_of_repetitive_text_is_exact(name, runs):
+    text = "".join("".join(unit) * repeats for unit, repeats in runs)
+    [table] = loaded(name)[0].tables([text])
+    assert table.tolist() == [encoded_length(name, text[:end]) for end in range(len(text) + 1)]
+
+
 def test_each_row_gets_the_count_of_its_whole_text(spark):
     rows = odd_documents()
     expected = [(doc_id, len((text or "").encode()), encoded_length(FILES[0], text)) for doc_id, text in rows]
@@ -59,7 +77,7 @@ def test_each_row_gets_the_count_of_its_whole_text(spark):
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
     # The broken byte is made up for the test.
     docs = spark.sql("SELECT 1L AS doc_id, concat('a', string(X'FF'), 'b') AS text")
-    assert count_tokens(docs, FILES[0]).first().n_tokens == encoded_length(FILES[0], "a\ufffdb")
+    assert count_tokens(docs, FILES[0]).first()[1:3] == (3, encoded_length(FILES[0], "a\ufffdb"))
 
 
 def test_truncation_keeps_the_longest_prefix_that_fits(spark):
