@@ -6,18 +6,21 @@ even the commonest word has no long list, and each segment is searched on its ow
 Words are split at ASCII white space and punctuation, with A-Z in lower case. A null or wordless document matches
 nothing, and neither does such an item. Every input row gets a result, whether its id is null or the row repeats. An
 item id counts once however often it repeats. An item without an id marks words, but is not listed. An empty benchmark
-leaves all documents clean, and no documents give no rows.
+leaves all documents clean, and no documents give no rows. A text of any length lies whole in one segment, which takes
+memory in proportion to it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,15 +34,19 @@ from hearthroll.llm.arrays import (
     offsets_of,
     owners,
     portions,
+    range_hashes,
     ranges,
+    run_bounds,
 )
-from hearthroll.llm.frames import DOCUMENT, distilled, share, texts_of, without
+from hearthroll.llm.frames import DOCUMENT, distilled, texts_of, without
 from hearthroll.llm.spans import covered, merge_spans
 from hearthroll.llm.words import SPLIT_AT_PUNCTUATION, Words
-from hearthroll.scale.joins import null_safe_join
+from hearthroll.scale.joins import estimated_bytes, lookup_join, null_safe_join
+from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 
 SEGMENT_BYTES = 6 << 20
+INDEX_BYTES_PER_SHARD = 32 << 20
 BLOCK_BYTES = 2 << 20
 CANDIDATES_AT_ONCE = 1 << 19
 
@@ -47,7 +54,7 @@ _NAME = [("doc_id", pa.int64()), ("doc_key", pa.int64())]
 _DOCUMENTS = pa.list_(pa.struct([*_NAME, ("n_words", pa.int64())]))
 INDEX = pa.schema({"segment": pa.int64(), "term": pa.binary(), "positions": pa.binary(), "documents": _DOCUMENTS})
 MATCHES = pa.schema(
-    [*_NAME, ("item_ids", pa.list_(pa.string())), ("start", pa.int32()), ("end", pa.int32()), ("is_exact", pa.bool_())]
+    [*_NAME, ("window_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("is_exact", pa.bool_())]
 )
 
 
@@ -61,28 +68,40 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     return materialize(texts_of(docs).mapInArrow(invert, from_arrow_schema(INDEX)), "postings")
 
 
+def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """A row of ``item_id``, as a string, and ``window_id`` for each window of each item. Equal windows share an id."""
+
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            item, _, ids = _cut_windows(Words.of(chunk["text"], SPLIT_AT_PUNCTUATION), window)
+            yield pa.record_batch({"item_id": chunk["item_id"].take(item), "window_id": ids})
+
+    return _items(benchmark).mapInArrow(cut, "item_id string, window_id long")
+
+
 def find_matches(
     index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per occurrence of ``window`` consecutive words of an item; a shorter item is one window.
 
-    The benchmark has ``item_id`` and ``text``. A row has the document, the ``item_ids`` (as strings) that hold the
-    window, and the words from ``start`` to ``end`` that it covers. With ``slop``, up to that many other words may lie
+    The benchmark has ``item_id`` and ``text``. A row has the document, the ``window_id`` that `benchmark_windows` ties
+    to items, and the words from ``start`` to ``end`` that it covers. With ``slop``, up to that many other words may lie
     between those of the window; such a match ends as early as it can, and ``is_exact`` tells the two kinds apart.
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which reads the index once.
+
+    The stored index is read and shuffled once, however large the benchmark is. Each task holds a shard of its segments,
+    and the whole benchmark streams past them in blocks of about ``block_bytes``.
     """
     if window < 1 or slop < 0:
         raise ValueError("A window needs a word, and the slop cannot be negative")
-    spark, schema = index.sparkSession, from_arrow_schema(MATCHES)
-    found = []
-    for items in _blocks(benchmark, block_bytes):
-        windows = share(spark, _Windows.of(items, window))
-        wanted = pa.concat_arrays([windows.value.terms, pa.nulls(1, pa.binary())])
-        terms = spark.createDataFrame(pa.table({"term": wanted}))
-        segments = null_safe_join(index, F.broadcast(terms), ["term"], "left_semi").groupBy("segment")
-        found.append(materialize(segments.applyInArrow(_searcher(windows, slop), schema), "matches"))
-        windows.destroy()
-    return union_all(*found) if found else spark.createDataFrame([], schema)
+    texts = _items(benchmark).select("text")
+    terms = materialize(texts.mapInArrow(_list_terms, "term binary").distinct(), "terms")
+    shards = max(estimated_bytes(index) // INDEX_BYTES_PER_SHARD, task_count(index.sparkSession))
+    postings = derive(null_safe_join(index, terms, ["term"], "left_semi"), shard=f"pmod(hash(segment), {shards})")
+    blocks = texts.mapInArrow(partial(_pack_blocks, block_bytes=block_bytes), "texts array<string>")
+    together = union_all(postings, derive(blocks, shard=f"explode(sequence(0, {shards - 1}))"))
+    together = together.repartitionById(shards, "shard").sortWithinPartitions(F.asc_nulls_last("segment"))
+    found = together.mapInArrow(partial(_search_shard, width=window, slop=slop), from_arrow_schema(MATCHES))
+    return materialize(found.distinct(), "matches")
 
 
 @distilled
@@ -90,8 +109,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     """Each row's ``n_words``, the ``spans`` of words inside matches, their total ``n_hit``, and sorted ``item_ids``."""
     index = build_index(docs)
     matches = find_matches(index, benchmark, window, slop)
-    items = matches.select(*DOCUMENT, "item_ids").distinct().selectExpr(*DOCUMENT, "explode(item_ids) AS item_id")
-    items = summarize(items, DOCUMENT, item_ids="sort_array(collect_set(item_id))")
+    items = _quoted_items(matches, benchmark_windows(benchmark, window))
     hits = null_safe_join(merge_spans(matches), items, DOCUMENT, "left")
     rows = null_safe_join(index.selectExpr("inline(documents)"), hits, DOCUMENT, "left")
     filled = {column: f"coalesce({column}, array())" for column in ("spans", "item_ids")}
@@ -115,60 +133,85 @@ def _invert(batches: Batches, segment_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([np.full(len(terms), segment), terms, lists, pa.nulls(len(terms), _DOCUMENTS)], INDEX)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    size = "octet_length(concat_ws(' ', string(item_id), string(text))) AS size"
-    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text", size).where("text != ''")
-    block, total = [], 0
-    for item in items.toLocalIterator():
-        block.append(item)
-        total += item.size
-        if total >= block_bytes:
-            yield block
-            block, total = [], 0
-    if block:
-        yield block
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
+
+
+def _quoted_items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document's ``item_ids``. The windows of a prompt that many items share lead to one list, fetched once."""
+    matched = windows.join(matches.select("window_id").distinct(), "window_id", "left_semi")
+    lists = summarize(matched, ["window_id"], item_ids="sort_array(collect_set(item_id))")
+    lists = materialize(derive(lists, list_id="xxhash64(item_ids)"), "item_lists")
+    quoted = lookup_join(matches, lists.drop("item_ids"), ["window_id"], ["doc_key"]).select(*DOCUMENT, "list_id")
+    distinct_lists = lists.drop("window_id").dropDuplicates(["list_id"])
+    items = lookup_join(quoted.distinct(), distinct_lists, ["list_id"], ["doc_key"])
+    items = items.selectExpr(*DOCUMENT, "explode(item_ids) AS item_id")
+    return summarize(items, DOCUMENT, item_ids="sort_array(collect_set(item_id))")
+
+
+def _list_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The terms that the search needs, and the null term, under which a segment lists its documents."""
+    for chunk in chunks(batches):
+        _, terms = Words.of(chunk["text"], SPLIT_AT_PUNCTUATION).encode()
+        yield pa.record_batch({"term": pa.concat_arrays([terms, pa.nulls(1, pa.binary())])})
+
+
+def _pack_blocks(batches: Batches, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, limit=block_bytes):
+        yield pa.record_batch({"texts": list_array(chunk["text"], np.array([0, len(chunk)]))})
+
+
+def _cut_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, the first word and the id of every window."""
+    counts = np.maximum(words.counts - width + 1, words.counts > 0)
+    item, first = owners(counts), ranges(words.bounds[:-1], counts)
+    return item, first, range_hashes(words.hashes(), first, np.minimum(first + width, words.bounds[item + 1]))
 
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct windows of some items. Each row of ``words`` numbers ``terms``, with -1 after a short item's end."""
+    """The distinct windows of a block. Each row of ``words`` numbers ``terms``, with -1 after a short item's end."""
 
     terms: pa.Array
     words: np.ndarray
-    item_ids: pa.Array
+    ids: np.ndarray
 
     @classmethod
-    def of(cls, items: list[Row], width: int) -> "_Windows":
-        words = Words.of(pa.array([item.text for item in items]), SPLIT_AT_PUNCTUATION)
-        codes, terms = words.encode()
-        counts = np.maximum(words.counts - width + 1, words.counts > 0)
-        item, places = owners(counts), ranges(words.bounds[:-1], counts)[:, None] + np.arange(width)
-        padded = np.where(places < words.bounds[item + 1, None], codes.take(places, mode="clip"), -1)
-        distinct, window = np.unique(padded, axis=0, return_inverse=True)
-        window, item = np.divmod(np.unique(window * len(items) + item), len(items))
-        ids = pa.array([entry.item_id for entry in items], pa.string()).take(item)
-        return cls(terms, distinct, list_array(ids, offsets_of(np.bincount(window, minlength=len(distinct)))))
-
-
-def _searcher(windows: Broadcast, slop: int):
-    def search(segment: pa.Table) -> pa.Table:
-        documents = pa.RecordBatch.from_struct_array(pc.list_flatten(segment["documents"]).combine_chunks())
-        bounds = offsets_of(documents["n_words"].to_numpy())
-        lists = segment.filter(segment["term"].is_valid())
-        data, offsets = byte_view(lists["positions"].combine_chunks())
-        terms = pc.index_in(lists["term"], windows.value.terms).to_numpy().astype(np.int64)
-        postings = np.sort(np.repeat(terms << 32, np.diff(offsets) // 4) | data.view("<i4"))
-
-        found = []
-        for window, start, end in _intersect(postings, windows.value.words, len(windows.value.terms), slop):
-            document = np.searchsorted(bounds, start, "right") - 1
-            is_exact = end - start == (windows.value.words[window] >= 0).sum(axis=1)
-            places = [(place - bounds[document]).astype(np.int32) for place in (start, end)]
-            columns = [*documents.select(DOCUMENT).take(document).columns, windows.value.item_ids.take(window)]
-            found.append(pa.record_batch([*columns, *places, is_exact], MATCHES).filter(end <= bounds[document + 1]))
-        return pa.Table.from_batches(found, MATCHES)
-
-    return search
+    def of(cls, texts: pa.Array, width: int) -> "_Windows":
+        words = Words.of(texts, SPLIT_AT_PUNCTUATION)
+        (codes, terms), (item, first, ids) = words.encode(), _cut_windows(words, width)
+        ids, distinct = np.unique(ids, return_index=True)
+        places, ends = first[distinct, None] + np.arange(width), words.bounds[item[distinct, None] + 1]
+        return cls(terms, np.where(places < ends, codes.take(places, mode="clip"), -1), ids)
+
+
+def _search_shard(batches: Batches, width: int, slop: int) -> Iterator[pa.RecordBatch]:
+    """The postings come first, in order of segment, and then the blocks."""
+    segments = defaultdict(list)
+    for batch in batches:
+        postings = batch[: batch["texts"].null_count]
+        for first, end in pairwise(run_bounds(postings["segment"].to_numpy())):
+            segments[postings["segment"][first].as_py()].append(postings[first:end])
+        for texts in batch["texts"].drop_null():
+            windows = _Windows.of(texts.values, width)
+            for pieces in segments.values():
+                yield from _search_segment(pa.Table.from_batches(pieces), windows, slop)
+
+
+def _search_segment(segment: pa.Table, windows: _Windows, slop: int) -> Iterator[pa.RecordBatch]:
+    documents = pa.RecordBatch.from_struct_array(pc.list_flatten(segment["documents"]).combine_chunks())
+    bounds = offsets_of(documents["n_words"].to_numpy())
+    terms = pc.index_in(segment["term"], windows.terms)
+    data, offsets = byte_view(segment["positions"].filter(terms.is_valid()).combine_chunks())
+    terms = terms.drop_null().to_numpy().astype(np.int64)
+    postings = np.sort(np.repeat(terms << 32, np.diff(offsets) // 4) | data.view("<i4"))
+
+    for window, start, end in _intersect(postings, windows.words, len(windows.terms), slop):
+        document = np.searchsorted(bounds, start, "right") - 1
+        is_exact = end - start == (windows.words[window] >= 0).sum(axis=1)
+        places = [(place - bounds[document]).astype(np.int32) for place in (start, end)]
+        columns = [*documents.select(DOCUMENT).take(document).columns, windows.ids[window]]
+        yield pa.record_batch([*columns, *places, is_exact], MATCHES).filter(end <= bounds[document + 1])
 
 
 def _intersect(postings: np.ndarray, words: np.ndarray, n_terms: int, slop: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -2,7 +2,13 @@ from collections import Counter
 
 import pytest
 
-from hearthroll.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
+from hearthroll.llm.decontamination import (
+    benchmark_windows,
+    build_index,
+    contamination,
+    drop_contaminated,
+    find_matches,
+)
 from tests.llm.corpus import bag, documents, odd_documents, plain_words, prose
 
 QUESTION = "Which of the following best explains why the sky looks blue at noon, but red at dusk?"
@@ -66,7 +72,29 @@ def test_matches_among_frequent_words_do_not_depend_on_segments_or_blocks(spark,
     index = build_index(documents(spark, rows), segment_bytes=300)
     matches = find_matches(index, benchmark(spark, items), window=5, slop=slop, block_bytes=90)
     expected = Counter((doc_id, *match) for doc_id, text in rows for match in scan(text, items, 5, slop))
-    assert bag(matches, "doc_id", "explode(item_ids)", "start", "end", "is_exact") == expected
+    named = matches.join(benchmark_windows(benchmark(spark, items), window=5).distinct(), "window_id")
+    assert bag(named, "doc_id", "item_id", "start", "end", "is_exact") == expected
+
+
+def test_the_index_is_read_once_however_many_blocks_there_are(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(number, prose(number, 10)) for number in range(200)]
+    index = build_index(documents(spark, items[::10]))
+    matches = find_matches(index.mapInArrow(counted, index.schema), benchmark(spark, items), block_bytes=100)
+    assert matches.count() == 20 and rows_read.value == index.count()
+
+
+def test_a_window_that_ten_thousand_items_share_is_one_match(spark):
+    items = benchmark(spark, [(number, f"{QUESTION} {number}") for number in range(10_000)])
+    docs = documents(spark, [(1, f"{QUESTION} or " * 50), (2, "Clean")])
+    assert find_matches(build_index(docs), items, block_bytes=100_000).count() == 50 * 8
+    assert bag(contamination(docs, items), "n_hit", "size(item_ids)") == {(50 * 17, 10_000): 1, (0, 0): 1}
 
 
 def test_empty_tables(spark):
