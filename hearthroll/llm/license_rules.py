@@ -2,7 +2,8 @@
 
 A pattern is a regular expression over a text's words, in any case, with one space between them and no punctuation, so
 "Apache-2.0" reads ``apache 2 0``. One whole word of each pattern is marked as its keyword, with any alternatives, as in
-``<gpl|gplv3>``. The pattern is tried only on texts that hold the keyword.
+``<gpl|gplv3>``. The pattern is tried only on texts that hold the keyword. The plus sign that stands for "or
+later" is kept as part of its word, so "GPL-2.0+" reads ``gpl 2 0plus``.
 """
 
 import re
@@ -22,7 +23,7 @@ class Priority(IntEnum):
 
 CONFIDENCE = dict(zip(Priority, (0.3, 0.6, 0.85, 0.95, 1.0)))
 
-_KEYWORD = re.compile(r"(?:^|(?<= )|(?<= \)\?))<([a-z0-9|]+)>(?= |\(\?: |$)")
+_KEYWORD = re.compile(r"(?:^|(?<= )|(?<= \)\?))<([a-z0-9|]+)>(?= |\(\?: |\(\?<=|$)")
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,9 @@ def _version(major: int, minor: int = 0) -> str:
     return f"(?:version |ver |v ?)?{major}" + (f" {minor}" if minor else "(?: 0|(?! [1-9] ))")
 
 
+# An abbreviation with a number may be a league's score or a web server. It names a license only near such a word.
+_LICENSING = "(?:licen[cs]|lizenz|spdx|(?:released|distributed|available|published) under|terms of)"
+_IN_LICENSING_CONTEXT = f"(?:(?<= {_LICENSING}.{{1,60}})|(?=(?: \\S+){{0,3}} {_LICENSING}))"
 _LATER = "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 _FSF = "as published by the free software foundation (?:either )?"
 _GNU = {
@@ -224,8 +228,9 @@ _HINTS = [
 
 # Mentions that grant nothing: a denial or a comparison, up to the end of the license's name and version.
 _SOME_LICENSE = "(?: \\S+){0,6}? (?:license|[al]?gpl(?:v\\d)?|mit|bsd|cc)(?: (?:license|by|nc|nd|sa|version|v?\\d))*"
+_NOT = "(?:not|never|no longer|cannot|(?:is|are|was|were|has|have|ca|wo)n[ ’]t)"
 _DISCLAIMERS = [
-    f"(?:not|never|no longer) <licensed|released|distributed> under{_SOME_LICENSE}",
+    f"{_NOT} (?:(?:be|been) )?<licensed|released|distributed> under{_SOME_LICENSE}",
     f"<compatible|incompatible> with(?= (?:the )?(?:gnu|[al]?gpl|mit|bsd|apache|mozilla)){_SOME_LICENSE}",
     "is not in the public <domain>",
 ]
@@ -245,15 +250,20 @@ def _gnu_names() -> list[tuple[str, str]]:
             ]
             names += [(f"{family}-{number}-or-later", f"{spelling} {_LATER}") for spelling in spellings]
             names += [(f"{family}-{number}", spelling) for spelling in spellings]
+            joined = f"{family}v{major}|{family}{major}"
+            with_plus = [f"<{family}> v?{major} {minor or 0}plus", f"<{joined}> {minor or 0}plus"]
+            if not minor:
+                with_plus += [f"<{family}> v?{major}plus", f"<{joined}|{joined.replace('|', 'plus|')}plus>(?<=plus)"]
+            names += [(f"{family}-{number}-or-later", f"(?:gnu )?{spelling}") for spelling in with_plus]
     return names
 
 
 def _versioned_names() -> list[tuple[str, str]]:
     return [
-        (f"{family}-{number}", f"{spelling} {_version(*map(int, number.split('.')))}")
+        (f"{family}-{number}", f"{spelling} {_version(*map(int, number.split('.')))}{context}")
         for family, name, versions in _VERSIONED
         for number in versions
-        for spelling in (f"{name}(?: {family})?", f"<{family}>")
+        for spelling, context in ((f"{name}(?: {family})?", ""), (f"<{family}>", _IN_LICENSING_CONTEXT))
     ]
 
 
@@ -270,13 +280,14 @@ def _creative_commons_names() -> list[tuple[str, str]]:
 
 
 def _spdx_tags() -> list[tuple[str, str]]:
+    """Each identifier of an expression is a detection of its own: the first, and any that follows an OR or an AND."""
     plain = "mit mit-0 isc zlib 0bsd unlicense bsd-2-clause bsd-3-clause bsd-4-clause postgresql ms-pl ms-rl".split()
     versioned = "apache-2 mpl-2 epl-1 epl-2 bsl-1 gpl-2 gpl-3 lgpl-2.1 lgpl-3 agpl-3".split()
     tags = [(label, label.replace("-", " ")) for label in plain]
     for label in versioned:
         words = re.sub("[-.]", " ", label if "." in label else f"{label}.0")
-        tags += [(label, words), *[(f"{label}-or-later", f"{words} or later")] * ("gpl" in label)]
-    return [(label, f"<spdx> license identifier {words}") for label, words in tags]
+        tags += [(label, words), *[(f"{label}-or-later", f"{words}(?: or later|plus)")] * ("gpl" in label)]
+    return [(label, f"{tag}(?<= <spdx> license identifier (?:.{{1,120}} (?:or|and) )?{tag})") for label, tag in tags]
 
 
 def _in_both_spellings(pattern: str) -> str:

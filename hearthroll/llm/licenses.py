@@ -4,7 +4,7 @@ Words are split at ASCII white space and punctuation, and A-Z match in either ca
 among the rules' keywords once, and only the rules whose keyword it holds are run on it.
 
 A null or empty text has no words, no detections and a score of 0. Each input row gives one row, whatever its id, and
-no documents give no rows.
+no documents give no rows. A text of any length is scanned whole by one task, in memory proportional to it.
 """
 
 from collections import defaultdict
@@ -18,6 +18,7 @@ from hearthroll.llm.license_rules import CONFIDENCE, Priority, Rule, default_rul
 from hearthroll.scale.scratch import materialize
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_OR_LATER_SIGN = rf"\+(?<=(?i:gpl[- ]?v?)\d(?:\.\d)?\+)(?=[{_SEPARATORS}])"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -58,9 +59,11 @@ def _match(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     keyed = derive(split, n_words="bigint(size(words))", keywords=f"array_intersect(words, {literal(list(gated))})")
     candidates = f"array_distinct(flatten(transform(keywords, keyword -> {rules_of}[keyword])))"
     regexes = literal([rule.regex for rule in rules])
+    padded = f"regexp_replace(concat(' ', text, ' '), {literal(_OR_LATER_SIGN)}, 'plus')"
+    padded = f"IF(contains(text, '+'), {padded}, concat(' ', text, ' '))"
     prepared = derive(
         keyed,
-        line=f"IF(size(keywords) = 0, '', regexp_replace(concat(' ', text, ' '), {literal(f'[{_SEPARATORS}]+')}, ' '))",
+        line=f"IF(size(keywords) = 0, '', regexp_replace({padded}, {literal(f'[{_SEPARATORS}]+')}, ' '))",
         tried=f"transform({candidates}, rule -> struct(rule, {regexes}[rule] AS regex))",
     )
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 
 from hearthroll.llm.license_rules import Priority, Rule, default_rules
 from hearthroll.llm.licenses import scan_licenses
@@ -22,17 +23,26 @@ NOTICES = {
     "This is not licensed under the GPL. It uses the ISC license.": ("isc",),
     "It is compatible with the Apache License 2.0": (),
     "She studied at MIT and has a driving license": (),
+    "Arsenal lead the EPL 2 points clear": (),
+    "Install Apache 2 on Ubuntu": (),
+    "License: MPL 2.0 or Apache-2.0": ("apache-2", "mpl-2"),
+    "An EPL 2.0 open source licence": ("epl-2",),
+    "SPDX-License-Identifier: GPL-2.0-only OR MIT": ("gpl-2", "mit"),
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND (ISC OR Zlib)": ("gpl-2-or-later", "isc", "zlib"),
+    "Code: GPLv3+, library: LGPL-2.1+": ("gpl-3-or-later", "lgpl-2.1-or-later"),
+    "This isn't licensed under the MIT license, and wasn’t released under the GPL": (),
     "under the MİT license, émit license": (),
 }
 
 
 def every_rule_everywhere(text: str | None, rules: list[Rule]) -> tuple:
     """All detections, without the keyword filter, each compared with every other."""
+    text = re.sub(r"(?i)(gpl[- ]?v?\d(?:\.\d)?)\+(?![0-9a-z]|[^\x00-\x7f])", r"\1plus", text or "")
     line = " " + b"".join(word + b" " for word in plain_words(text)).decode()
     found = [
         (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()), number)
         for number, rule in enumerate(rules)
-        for match in re.finditer(rule.regex, line, re.ASCII)
+        for match in regex.finditer(rule.regex, line, regex.ASCII)
     ]
 
     def hides(outer: tuple, inner: tuple) -> bool:
