@@ -12,7 +12,7 @@ which takes about twenty times its size in memory.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -28,14 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hearthroll.functions.sql import derive
-from hearthroll.llm.arrays import Batches, binary_array, byte_view, chunks, list_array, offsets_of, run_bounds
+from hearthroll.functions.sql import derive, union_all
+from hearthroll.llm.arrays import Batches, binary_array, byte_view, chunks, list_array, offsets_of, portions, run_bounds
+from hearthroll.llm.compression import squeeze, unsqueeze
 from hearthroll.llm.frames import VALID_TEXT, in_stable_order, share, texts_of
 from hearthroll.scale.parallel import task_count
 
 MARKER = "▁"
 BLOCK_BYTES = 12 << 20
 TEXT_BYTES_PER_SHARD = 32 << 20
+CHUNKS_AT_ONCE = 1 << 17
 
 # Serialized normalizer settings, which override a model's own when they are appended to it. Both map no characters and
 # keep all white space. The first puts a marker before the text, and the second does not.
@@ -88,6 +90,15 @@ class PieceModel:
         edges = np.flatnonzero(opens)
         return binary_array(data, edges), np.diff(np.searchsorted(edges, starts))
 
+    def texts_of(self, lists: pa.Array) -> pa.Array:
+        """What each list of ids decodes to; null if the list is null or not all its numbers are ids."""
+
+        def text(ids: np.ndarray | None) -> str | None:
+            is_known = ids is not None and ((ids >= 0) & (ids < self.processor.vocab_size())).all()
+            return self.processor.decode(ids.astype(np.int32)) if is_known else None
+
+        return pa.array(map(text, lists.to_numpy(zero_copy_only=False)), pa.string())
+
 
 def encode(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, with the model's begin and end ids if asked.
@@ -95,6 +106,38 @@ def encode(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: b
     The documents are read three times, so that only the chunks' numbers are shuffled and never the texts. Pass a
     stored table: one that changes between the readings is an error.
     """
+    return _encoded(docs, model, add_bos, add_eos, lambda _, lists: {"ids": lists}, "ids array<int>")
+
+
+def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
+    """Set each row's ``text`` to what its ``ids`` stand for, or to null if they are null or not all the model's."""
+    shared = share(encoded.sparkSession, model)
+
+    @F.arrow_udf("string")
+    def text_of(lists: pa.Array) -> pa.Array:
+        return shared.value.texts_of(lists)
+
+    return encoded.withColumn("text", text_of("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: bool = False) -> DataFrame:
+    """`encode` and `decode` in one step, to see what a model would be trained on.
+
+    Each row has its ``doc_id``, its ``packed_ids`` as little-endian unsigned 32-bit numbers, which is how training
+    loaders read them, and the ``text`` that they decode to.
+    """
+
+    def both_ways(loaded: PieceModel, lists: pa.Array) -> dict[str, pa.Array]:
+        packed = binary_array(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
+        return {"packed_ids": packed, "text": loaded.texts_of(lists)}
+
+    return _encoded(docs, model, add_bos, add_eos, both_ways, "packed_ids binary, text string")
+
+
+def _encoded(
+    docs: DataFrame, model: PieceModel, add_bos: bool, add_eos: bool, finish: Callable[..., dict], schema: str
+) -> DataFrame:
+    """Each row's ``doc_id``, with the columns that ``finish`` makes of the model and the lists of ids."""
     first, last = [model.processor.bos_id()] * add_bos, [model.processor.eos_id()] * add_eos
     if -1 in first + last:
         raise ValueError("The model has no begin or end id")
@@ -108,28 +151,12 @@ def encode(docs: DataFrame, model: PieceModel, add_bos: bool = False, add_eos: b
     answers = requests.mapInArrow(partial(_segment_once, model=shared), "block binary, shard int, ids binary")
     positions = rows.mapInArrow(lay_out, "block binary, doc_ids array<long>, counts array<long>, slots binary")
 
-    def join_back(block: pa.Table, answered: pa.Table) -> pa.Table:
-        return _join_back(block, answered, shared.value.end_of_ids, first, last)
-
-    paired = positions.groupBy("block").cogroup(answers.groupBy("block"))
-    return paired.applyInArrow(join_back, "doc_id long, ids array<int>")
-
-
-def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Set each row's ``text`` to what its ``ids`` stand for, or to null if they are null or not all the model's."""
-    shared = share(encoded.sparkSession, model)
-
-    @F.arrow_udf("string")
-    def text_of(lists: pa.Array) -> pa.Array:
-        processor = shared.value.processor
+    def join_back(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, lists in _join_back(pa.Table.from_batches(block), shared.value.end_of_ids, first, last):
+            yield pa.record_batch({"doc_id": doc_ids, **finish(shared.value, lists)})
 
-        def text(ids: np.ndarray | None) -> str | None:
-            is_known = ids is not None and ((ids >= 0) & (ids < processor.vocab_size())).all()
-            return processor.decode(ids.astype(np.int32)) if is_known else None
-
-        return pa.array(map(text, lists.to_numpy(zero_copy_only=False)), pa.string())
-
-    return encoded.withColumn("text", text_of("ids"))
+    gathered = union_all(positions, answers).repartition(shards, "block").groupBy("block")
+    return gathered.applyInArrow(join_back, f"doc_id long, {schema}")
 
 
 class _Block(NamedTuple):
@@ -164,9 +191,8 @@ def _requests(batches: Batches, model: Broadcast, shards: int) -> Iterator[pa.Re
 
 
 def _positions(batches: Batches, model: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    """The slots are the bulk of the shuffle. They shrink by half when bytes of equal weight are compressed together."""
     for block in _blocks(batches, model.value, shards):
-        slots = pa.compress(block.slots.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+        slots = squeeze(block.slots)
         doc_ids, counts = (list_array(values, np.array([0, len(values)])) for values in (block.doc_ids, block.counts))
         yield pa.record_batch({"block": [block.key], "doc_ids": doc_ids, "counts": counts, "slots": [slots]})
 
@@ -188,20 +214,23 @@ def _segment_once(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch
     yield requests.drop_columns("chunks").append_column("ids", answers)
 
 
-def _join_back(block: pa.Table, answers: pa.Table, end: np.integer, first: list[int], last: list[int]) -> pa.Table:
-    counts = pc.list_flatten(block["counts"]).to_numpy()
+def _join_back(rows: pa.Table, end: np.integer, first: list[int], last: list[int]) -> Iterator[tuple[pa.Array, ...]]:
+    """The ids of one block's documents, a few documents at a time, from its row of positions and its answers."""
+    block, answers = rows.filter(rows["shard"].is_null()), rows.filter(rows["shard"].is_valid()).sort_by("shard")
+    doc_ids, counts = pc.list_flatten(block["doc_ids"]).combine_chunks(), pc.list_flatten(block["counts"]).to_numpy()
     if len(block) != 1 or counts.any() != bool(len(answers)):
         raise ValueError("The documents changed while they were encoded; store them first")
-    planes = pa.decompress(block["slots"][0].as_buffer(), 4 * int(counts.sum()), "zstd")
-    slots = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
     # The begin and end ids are two more entries of the table, which every document gets around its own slots.
-    answered = byte_view(answers.sort_by("shard")["ids"].combine_chunks())[0].view(end.dtype)
-    ids = np.append(answered, [*first, end, *last, end]).astype(np.int32)
+    answered = byte_view(answers["ids"].combine_chunks())[0].view(end.dtype)
+    ids = np.concatenate([answered, [*first, end, *last, end]], dtype=np.int32)
     ends = np.flatnonzero(ids == end)
     table = binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    slots = unsqueeze(block["slots"][0].as_buffer(), counts.sum())
     slots = np.insert(slots, offsets_of(counts).repeat(2)[1:-1], np.tile([len(table) - 2, len(table) - 1], len(counts)))
 
-    data, offsets = byte_view(table.take(slots))
-    lists = list_array(data.view(np.int32), offsets[offsets_of(counts + 2)] // 4)
-    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": lists})
+    starts = offsets_of(counts + 2)
+    for part in portions(counts + 2, CHUNKS_AT_ONCE):
+        bounds = starts[part.start : part.stop + 1]
+        data, offsets = byte_view(table.take(slots[bounds[0] : bounds[-1]]))
+        yield doc_ids[part], list_array(data.view(np.int32), offsets[bounds - bounds[0]] // 4)

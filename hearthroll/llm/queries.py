@@ -4,11 +4,7 @@ The queries return digests that are easy to compare between runs. The operators
 and models themselves.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearthroll.functions.sql import derive, literal
 from hearthroll.llm.class_model import fit_class_model, score_documents
@@ -18,7 +14,7 @@ from hearthroll.llm.licenses import scan_licenses
 from hearthroll.llm.mixing import count_copies, plan_mix
 from hearthroll.llm.neighbours import build_index, search
 from hearthroll.llm.paragraph_dedup import remove_repeated_paragraphs
-from hearthroll.llm.pieces import PieceModel, decode, encode
+from hearthroll.llm.pieces import PieceModel, round_trip
 from hearthroll.llm.simhash import simhash_groups
 from hearthroll.llm.suffix_dedup import remove_repeated_bytes
 from hearthroll.llm.token_counts import count_tokens
@@ -154,16 +150,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, a digest of them, and a digest of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists.to_numpy(False)], pa.string())
-
-    model = PieceModel.load(PIECE_MODEL)
-    encoded = encode(read_table(spark, data_dir, "documents"), model, add_bos=True, add_eos=True)
-    digested = decode(encoded, model).withColumn("ids_sha256", digest("ids"))
-    return digested.selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    docs, model = read_table(spark, data_dir, "documents"), PieceModel.load(PIECE_MODEL)
+    return round_trip(docs, model, add_bos=True, add_eos=True).selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
 
 
