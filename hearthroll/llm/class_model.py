@@ -1,11 +1,12 @@
 """A class-based n-gram language model (Brown et al., 1992): P(word | past) = P(class | past classes) P(word | class).
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Common words are
-clustered one by one. A rare word has too few contexts for that, so it is clustered with all rare words of its ending,
-and an unseen word takes the class of its ending too. Every word keeps its own exact count in a distributed table.
+Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Every word keeps its own
+count and class in a distributed table, and there is no limit on how many are clustered. A word that training did not
+see takes the class of its ending.
 
-A null or empty text is just the end token. Repeated rows count in training as often as they occur. Each scored row
-gives one row, whatever its id. A model of no documents still gives finite scores, and no documents give no rows.
+A null or empty text is just the end token. A text of any length is read whole by one task, in memory proportional to
+it. Repeated rows count in training as often as they occur. Each scored row gives one row, whatever its id. A model of
+no documents still gives finite scores, and no documents give no rows.
 """
 
 import math
@@ -15,56 +16,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthroll.functions.sql import derive, literal, summarize
-from hearthroll.llm.arrays import Batches, byte_view, chunks, list_array, offsets_of, owners
-from hearthroll.llm.exchange import MAX_WORDS, cluster_words, count_contexts
-from hearthroll.llm.frames import distilled, lean_disk, share, tally, texts_of
-from hearthroll.llm.words import Words
-from hearthroll.scale.joins import lookup_join
-from hearthroll.scale.parallel import task_count
-from hearthroll.scale.scratch import materialize
+from hearthroll.functions.sql import summarize
+from hearthroll.llm.arrays import Batches, numbers, owners
+from hearthroll.llm.exchange import Clustering, endings_of, log_likelihood, ngram_cells, seed_classes
+from hearthroll.llm.frames import distilled, lean_disk, share, texts_of
+from hearthroll.llm.word_blocks import ABSENT, BROADCAST_BYTES, read_alone, read_beside, store_blocks
+from hearthroll.scale.scratch import materialize, temporary_folder
 
 PSEUDO_COUNT = 0.5
-ENDINGS = 2039
-SEED_WORDS = 500
-TOKENS_PER_SHARD = 100_000
-LONGEST_COMMON_WORD = 64
+# The words that start the clustering. Their number and length bound what the driver holds.
+SEED_WORDS, SEED_BYTES = 500, 1000
 MAX_TRANSITIONS = 1 << 24
 
 
-@dataclass(frozen=True)
-class Numbering:
-    """The numbers that are clustered: 0 for the end of a text, then the common ``words``, then the endings."""
-
-    words: pa.Array
-
-    def __len__(self) -> int:
-        return 1 + len(self.words) + ENDINGS
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The number of each word."""
-        data, offsets = byte_view(words)
-        last_bytes = data[np.maximum(offsets[1:, None] - [1, 2, 3], offsets[:-1, None])]
-        ending = last_bytes @ [1 << 8, 1 << 16, 1 << 24]
-        rank = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return 1 + np.where(rank >= 0, rank, len(self.words) + ending % ENDINGS)
-
-    def sequences(self, batches: Batches) -> Iterator[np.ndarray]:
-        """The tokens of each chunk of texts."""
-        for chunk in chunks(batches, limit=4 << 20):
-            words = Words.of(chunk["text"])
-            codes, distinct = words.encode()
-            yield np.insert(self.of(distinct)[codes], words.bounds[1:], 0)
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Only ``vocabulary``, the table of each ``word`` and its count ``n``, grows with the corpus.
+    """A fitted model. Only ``vocabulary``, the table of ``word``, count ``n`` and ``class``, grows with the corpus.
 
     ``log_transitions[..., a, b]`` is log10 P(b | ..., a) for classes. A word's emission probability is its count
     plus `PSEUDO_COUNT`, over the ``class_mass`` of its class, which sets aside one unseen word for each ending.
@@ -74,111 +44,114 @@ class ClassModel:
     n_texts: int
     n_tokens: int
     n_distinct: int
-    numbering: Numbering
-    classes: np.ndarray
+    ending_classes: np.ndarray
     class_mass: np.ndarray
     log_transitions: np.ndarray
 
-    def classes_of(self, words: list[bytes]) -> np.ndarray:
-        """The class of each word."""
-        return self.classes[self.numbering.of(pa.array(words, pa.binary()))]
-
 
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
     order: int = 3,
-    common_words: int = 30_000,
     min_count: int = 20,
     passes: int = 3,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> ClassModel:
-    """Learn from every token of the documents. Up to ``common_words`` words of ``min_count`` or more are common."""
-    fits_memory = n_classes**order <= MAX_TRANSITIONS and common_words + ENDINGS < MAX_WORDS
-    if min(n_classes - 1, order, passes) < 1 or not fits_memory:
-        raise ValueError("A model needs two classes and a pass, and its tables must fit in memory")
-    texts = texts_of(docs).select("text")
-    counted = _count_tokens(texts)
-    n_texts, n_tokens, n_distinct = counted.selectExpr("sum(IF(word = X'', n, 0))", "sum(n)", "count(*)").first()
-    vocabulary = counted.where("word != X''")
-    numbering = Numbering(_commonest(vocabulary.where(f"n >= {min_count}"), common_words)["word"].combine_chunks())
-
-    shards = min(max((n_tokens or 0) // TOKENS_PER_SHARD, 8 * task_count(docs.sparkSession)), len(numbering))
-    with lean_disk(docs.sparkSession):
-        contexts = count_contexts(texts, numbering.sequences, shards)
-        classes = cluster_words(contexts, len(numbering), n_classes, min(SEED_WORDS, len(numbering.words)), passes)
-
-    def count_ngrams(batches: Batches) -> Iterator[np.ndarray]:
-        for tokens in numbering.sequences(batches):
-            yield np.bincount(_ngram_cells(classes[tokens], n_classes, order), minlength=n_classes**order)
-
-    def count_members(batches: Batches) -> Iterator[np.ndarray]:
-        return (np.bincount(classes[numbering.of(batch["word"])], minlength=n_classes) for batch in batches)
-
-    ngrams = tally(texts, count_ngrams, n_classes**order).reshape([n_classes] * order)
-    members = tally(vocabulary, count_members, n_classes) + np.bincount([0, *classes[-ENDINGS:]], minlength=n_classes)
-    mass = ngrams.reshape(-1, n_classes).sum(axis=0) + PSEUDO_COUNT * members
+    """Learn from every token of the documents.
+
+    Each word of ``min_count`` uses or more is exchanged on its own. A rarer one would only memorise its few contexts,
+    so it moves together with the other rare words of its ending; ``min_count=1`` exchanges every word on its own. A
+    table of up to ``broadcast_bytes`` goes to every task. A larger one is joined, with the same result.
+    """
+    if min(n_classes - 1, order, passes) < 1 or n_classes ** max(order, 2) > MAX_TRANSITIONS:
+        raise ValueError("A model needs two classes and a pass, and its transitions must fit in memory")
+    spark = docs.sparkSession
+    path = f"{temporary_folder(spark, 'vocabulary')}/rows"
+    with lean_disk(spark):
+        blocks = store_blocks(texts_of(docs))
+        counts = _count_words(blocks)
+        exchanged = counts.where(f"n >= {min_count}")
+        clustering, ngrams = _cluster(blocks, exchanged, n_classes, max(order, 2), passes, broadcast_bytes)
+        fill = partial(_with_ending_classes, ending_classes=clustering.ending_classes)
+        classed = counts.join(clustering.table, "word", "left").mapInArrow(fill, "word binary, n long, class long")
+        classed.write.parquet(path)
+    vocabulary = spark.read.schema(classed.schema).parquet(path)
+
+    words = np.bincount(*numbers(summarize(vocabulary, ["class"], n="count(*)").toArrow(), "class", "n"), n_classes)
+    tokens = ngrams.reshape(-1, n_classes).sum(axis=0)
+    mass = tokens + PSEUDO_COUNT * (words + np.bincount([0, *clustering.ending_classes], minlength=n_classes))
     with np.errstate(divide="ignore"):
-        log_transitions = np.log10(_witten_bell(ngrams, mass / mass.sum()))
-    return ClassModel(vocabulary, n_texts or 0, n_tokens or 0, n_distinct, numbering, classes, mass, log_transitions)
+        log_transitions = np.log10(_witten_bell(ngrams if order > 1 else tokens, mass / mass.sum()))
+    sizes = int(tokens[0]), int(tokens.sum()), int(words.sum() + (tokens[0] > 0))
+    return ClassModel(vocabulary, *sizes, clustering.ending_classes, mass, log_transitions)
 
 
 @distilled
-def score_documents(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_000) -> DataFrame:
+def score_documents(docs: DataFrame, model: ClassModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Each row's log10 probability ``score`` and ``perplexity``, its ``n_tokens``, and the ``n_known`` among them.
 
-    ``base_score`` is the log10 probability under a unigram model with the same pseudo-count, as a yardstick. The counts
-    of the ``broadcast_words`` commonest words go to every task. The rest are joined, and the result is the same.
+    ``base_score`` is the log10 probability under a unigram model with the same pseudo-count, as a yardstick.
     """
-    common = _commonest(model.vocabulary, broadcast_words).combine_chunks()
-    tables = (common, model.numbering, model.classes, model.class_mass, model.log_transitions)
-    score = partial(_score_locally, tables=share(docs.sparkSession, tables))
-    schema = "doc_id long, n_tokens long, n_known long, by_class double, by_count double, rare array<binary>"
-    rows = texts_of(docs).drop("doc_key").mapInArrow(score, schema)
-    rows = materialize(derive(rows, row_no="monotonically_increasing_id()"), "scores")
-
-    rare = rows.selectExpr("row_no", "explode(rare) AS word")
-    rare = lookup_join(rare, model.vocabulary, ["word"], ["row_no"], rare.sample(0.01, seed=0))
-    rare = summarize(rare, ["row_no"], rare_known="count(n)", by_rare=f"sum(log10(coalesce(n, 0) + {PSEUDO_COUNT}D))")
-    by_end = literal(math.log10(model.n_texts + PSEUDO_COUNT))
-    unigram_mass = literal(math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)))
-    joined = rows.drop("rare").join(rare, "row_no", "left")
-    summed = derive(joined, by_count=f"by_count + coalesce(by_rare, 0) + {by_end}")
-    return summed.selectExpr(
-        "doc_id",
-        "n_tokens",
-        f"n_known + coalesce(rare_known, 0) + {int(model.n_texts > 0)} AS n_known",
-        f"by_count - n_tokens * {unigram_mass} AS base_score",
-        "by_count + by_class AS score",
-        "pow(10, -(by_count + by_class) / n_tokens) AS perplexity",
-    )
-
-
-@distilled
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    """The count ``n`` of each ``word``; the empty word is the end token."""
+    n_classes, n_texts = len(model.class_mass), model.n_texts
+    entries = model.vocabulary.selectExpr("word", f"n * {n_classes} + class AS value")
+    rows, blocks = read_beside(store_blocks(texts_of(docs)), entries, broadcast_bytes)
+    log_mass = np.log10(np.maximum(model.class_mass, PSEUDO_COUNT))
+    log_unigram_mass = math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1))
+    shared = share(docs.sparkSession, (model.ending_classes, model.log_transitions - log_mass))
+
+    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
+        ending_classes, log_shares = shared.value
+        for block in blocks(batches):
+            values = np.where(block.values == ABSENT, ending_classes[endings_of(block.words)], block.values)
+            counts, classes = np.divmod(values, n_classes)
+            cells = ngram_cells(block.sequence(classes, 0), n_classes, log_shares.ndim)
+            n_tokens, counts = block.lengths + 1, block.sequence(counts, n_texts)
+            per_text = partial(np.bincount, owners(n_tokens))
+            by_count = per_text(np.log10(counts + PSEUDO_COUNT))
+            total = by_count + per_text(log_shares.take(cells))
+            sizes = {"doc_id": block.doc_ids, "n_tokens": n_tokens, "n_known": per_text(counts > 0).astype(np.int64)}
+            scores = {"base_score": by_count - n_tokens * log_unigram_mass, "score": total}
+            yield pa.record_batch({**sizes, **scores, "perplexity": 10 ** (-total / n_tokens)})
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
+    return rows.mapInArrow(score, schema)
+
+
+def _count_words(blocks: DataFrame) -> DataFrame:
+    unpacked = read_alone(blocks).blocks
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=8 << 20):
-            codes, distinct = Words.of(chunk["text"]).encode()
-            counts = np.append(np.bincount(codes), len(chunk))
-            yield pa.record_batch({"word": pa.concat_arrays([distinct, pa.array([b""])]), "n": counts})
-
-    return summarize(texts.mapInArrow(count, "word binary, n long"), ["word"], n="sum(n)")
-
-
-def _commonest(vocabulary: DataFrame, count: int) -> pa.Table:
-    short = vocabulary.where(f"length(word) <= {LONGEST_COMMON_WORD}")
-    return short.orderBy(F.desc("n"), "word").limit(count).toArrow()
-
-
-def _ngram_cells(classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
-    """The flat index of each token's class n-gram. Before a text's start, every class is the boundary."""
-    cells, earlier, in_text = classes.astype(np.int64), classes.astype(np.int64), True
-    for distance in range(1, order):
-        earlier = np.roll(earlier, 1)
-        in_text = in_text & (earlier != 0)
-        cells += earlier * in_text * n_classes**distance
-    return cells
+        return (pa.record_batch({"word": block.words, "n": np.bincount(block.slots)}) for block in unpacked(batches))
+
+    return materialize(summarize(blocks.mapInArrow(count, "word binary, n long"), ["word"], n="sum(n)"), "counts")
+
+
+def _cluster(
+    blocks: DataFrame, words: DataFrame, n_classes: int, order: int, passes: int, broadcast_bytes: int
+) -> tuple[Clustering, np.ndarray]:
+    """The words' classes and their n-gram counts. A parallel pass is kept only if it raises the likelihood."""
+    commonest = words.where(f"length(word) <= {SEED_BYTES}").orderBy(F.desc("n"), "word").limit(SEED_WORDS)
+    seeds = seed_classes(blocks, commonest.toArrow()["word"].combine_chunks(), n_classes)
+    seeded = words.join(F.broadcast(seeds), "word", "left").selectExpr("word", f"coalesce(value, {n_classes}) AS value")
+    _, table = Clustering(blocks, seeded, n_classes, n_classes, broadcast_bytes).exchange()
+    best, highest = None, -np.inf
+    for passes_left in reversed(range(passes)):
+        clustering = Clustering(blocks, table, n_classes, 1, broadcast_bytes)
+        if passes_left:
+            likelihood, table = clustering.exchange()
+        else:
+            ngrams = clustering.count_ngrams(order)
+            likelihood = log_likelihood(ngrams.reshape(-1, n_classes, n_classes).sum(axis=0))
+        if likelihood <= highest:
+            return best, best.count_ngrams(order)
+        best, highest = clustering, likelihood
+    return best, ngrams
+
+
+def _with_ending_classes(batches: Batches, ending_classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        classes = batch["value"].fill_null(pa.array(ending_classes[endings_of(batch["word"])]))
+        yield pa.record_batch({"word": batch["word"], "n": batch["n"], "class": classes})
 
 
 def _witten_bell(counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
@@ -187,28 +160,3 @@ def _witten_bell(counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
         return unigram
     kinds = np.maximum((counts > 0).sum(axis=-1, keepdims=True), 1)
     return (counts + kinds * _witten_bell(counts.sum(axis=0), unigram)) / (counts.sum(axis=-1, keepdims=True) + kinds)
-
-
-def _score_locally(batches: Batches, tables: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The sums over a text that need only classes, those over its common words' counts, and its other words."""
-    common, numbering, classes, class_mass, log_transitions = tables.value
-    log_counts = np.append(np.log10(common["n"].to_numpy() + PSEUDO_COUNT), 0)
-    log_mass = np.log10(np.maximum(class_mass, PSEUDO_COUNT))
-    for chunk in chunks(batches, limit=4 << 20):
-        words = Words.of(chunk["text"])
-        codes, distinct = words.encode()
-        sequence = np.insert(classes[numbering.of(distinct)][codes], words.bounds[1:], 0)
-        cells = _ngram_cells(sequence, len(class_mass), log_transitions.ndim)
-        rank = pc.index_in(distinct, common["word"]).fill_null(-1).to_numpy()[codes]
-        text = words.text_numbers()
-        n_rare = np.bincount(text[rank < 0], minlength=len(chunk))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": words.counts + 1,
-                "n_known": words.counts - n_rare,
-                "by_class": np.bincount(owners(words.counts + 1), log_transitions.take(cells) - log_mass[sequence]),
-                "by_count": np.bincount(text, log_counts[rank], len(chunk)).astype(float),
-                "rare": list_array(distinct.take(codes[rank < 0]), offsets_of(n_rare)),
-            }
-        )

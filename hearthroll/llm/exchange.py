@@ -2,97 +2,123 @@
 
 The commonest words are exchanged one at a time (Martin, Liermann and Ney, 1998), since each of their moves changes
 the picture. Then all words are exchanged in parallel passes against the class counts of the whole corpus (Uszkoreit
-and Brants, 2008). Words are numbers below 2**20 here. Word 0 is the text boundary, and class 0 holds it alone.
+and Brants, 2008). Classes live in a distributed table of ``word`` and ``value``, so any number of words can take part.
+
+A word that the table lacks stands for its ending, which is exchanged like a word. Class 0 is the text boundary's alone.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthroll.llm.arrays import Batches, binary_array, numbers, run_bounds
+from hearthroll.llm.arrays import Batches, binary_array, byte_view, opens_run, portions, run_bounds
 from hearthroll.llm.frames import tally
+from hearthroll.llm.word_blocks import ABSENT, Block, read_beside
+from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 
-MAX_WORDS = 1 << 20
-PAIRS_AT_ONCE = 2_000_000
+ENDINGS = 2039
 SEED_SWEEPS = 4
+NUMBERS_AT_ONCE = 1 << 20
 
-# A word's neighbours are packed 32-bit numbers, with MAX_WORDS added to those that follow it, and 64-bit counts.
-_CONTEXTS = "word long, neighbours binary, counts binary"
-Context = tuple[int, np.ndarray, np.ndarray]
-
-
-def count_contexts(texts: DataFrame, sequences: Callable[[Batches], Iterator[np.ndarray]], shards: int) -> DataFrame:
-    """Store one row per word with all its bigram counts. ``sequences`` yields words with a 0 after each text."""
-
-    def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for following in sequences(batches):
-            leading = np.roll(following, 1)
-            word, neighbour = np.append(following, leading), np.append(leading, following + MAX_WORDS)
-            keys, counts = np.unique((word % shards) << 41 | word << 21 | neighbour, return_counts=True)
-            bounds = run_bounds(keys >> 41)
-            packed = {"keys": binary_array(keys, bounds), "counts": binary_array(counts.astype("<i4"), bounds)}
-            yield pa.record_batch({"shard": keys[bounds[:-1]] >> 41, **packed})
+# A word's profile counts the classes before it, those after it, and last how often it follows itself. The counts that
+# are not zero are packed as ``count << _CELL_BITS | cell``.
+_CELL_BITS = 14
+_PROFILES = "word binary, value long, profile binary"
 
-    dealt = texts.mapInArrow(deal, "shard long, keys binary, counts binary")
-    gathered = dealt.repartition("shard").sortWithinPartitions("shard")
-    return materialize(gathered.mapInArrow(_add_up, _CONTEXTS), "bigrams")
 
+def endings_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's last three bytes, below `ENDINGS`."""
+    data, offsets = byte_view(words)
+    return data[np.maximum(offsets[1:, None] - [1, 2, 3], offsets[:-1, None])] @ [1 << 8, 1 << 16, 1 << 24] % ENDINGS
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    first = run_bounds(keys[order])[:-1]
-    return keys[order[first]], np.add.reduceat(counts[order], first, dtype=np.int64)
 
+class Clustering:
+    """The training text under one assignment of words to classes. Class ``n_classes`` means none yet.
 
-def _add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Counts are folded as they arrive, so a shard takes the room of its distinct pairs however common they are."""
-    rows = (row for batch in batches for row in zip(*numbers(batch, "shard", "keys", "counts")))
-    for _, shard in groupby(rows, itemgetter(0)):
-        parts, waiting = [], 0
-        for _, keys, counts in shard:
-            parts.append((np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<i4")))
-            waiting += len(parts[-1][0])
-            if waiting > PAIRS_AT_ONCE:
-                parts, waiting = [_summed(parts)], 0
-        keys, counts = _summed(parts)
-        bounds = run_bounds(keys >> 21)
-        neighbours = binary_array((keys % (2 * MAX_WORDS)).astype("<i4"), bounds)
-        word = (keys[bounds[:-1]] >> 21) % MAX_WORDS
-        yield pa.record_batch({"word": word, "neighbours": neighbours, "counts": binary_array(counts, bounds)})
+    Attributes:
+        table: Each word's class. An ending is entered under its number after a tab, which no word holds.
+        ending_classes: The class of each ending, or ``default`` for one that is not in the table.
+    """
 
+    def __init__(self, blocks: DataFrame, table: DataFrame, n_classes: int, default: int, broadcast_bytes: int):
+        self.table = materialize(table, "classes")
+        self.ending_classes = np.full(ENDINGS, default)
+        for ending in self.table.where("startswith(word, X'09')").collect():
+            self.ending_classes[int(ending.word)] = ending.value
+        self._n_classes, self._reading = n_classes, read_beside(blocks, self.table, broadcast_bytes)
+
+    def count_ngrams(self, order: int) -> np.ndarray:
+        """How often each sequence of classes occurs. All words must have a class."""
+        (rows, blocks), endings, n_classes = self._reading, self.ending_classes, self._n_classes
+
+        def count(batches: Batches) -> Iterator[np.ndarray]:
+            for block in blocks(batches):
+                classes = np.where(block.values == ABSENT, endings[endings_of(block.words)], block.values)
+                yield np.bincount(ngram_cells(block.sequence(classes, 0), n_classes, order), minlength=n_classes**order)
+
+        return tally(rows, count, n_classes**order).reshape([n_classes] * order)
+
+    def exchange(self) -> tuple[float, DataFrame]:
+        """The `log_likelihood` of these classes, and the table in which every word has moved to its best class."""
+        (rows, blocks), endings, size = self._reading, self.ending_classes, self._n_classes + 1
+        parts = rows.mapInArrow(lambda batches: (_profiles(own, endings, size) for own in blocks(batches)), _PROFILES)
+        gathered = parts.repartition(max(task_count(rows.sparkSession), len(rows.inputFiles())), "word")
+        summed = gathered.sortWithinPartitions("word").mapInArrow(partial(_add_up, size=size), _PROFILES)
+        profiles = materialize(summed, "profiles")
+        matrix = tally(profiles, partial(_class_bigrams, size=size), size * size).reshape(size, size)
+        movable = profiles.where("word != X''").repartition(task_count(rows.sparkSession), "word")
+        return log_likelihood(matrix), movable.mapInArrow(partial(_propose, matrix=matrix), "word binary, value long")
+
+
+def seed_classes(blocks: DataFrame, words: pa.Array, n_classes: int) -> DataFrame:
+    """Exchange a few ``words``, commonest first, on the bigrams among themselves."""
+    spark, size = blocks.sparkSession, len(words) + 1
+    rows, read = read_beside(blocks, spark.createDataFrame(pa.table({"word": words, "value": np.arange(1, size)})))
 
-def _unpack(batches: Batches) -> Iterator[Context]:
-    for batch in batches:
-        for word, neighbours, counts in zip(*numbers(batch, "word", "neighbours", "counts")):
-            yield word, np.frombuffer(neighbours, "<i4"), np.frombuffer(counts, "<i8")
+    def count(batches: Batches) -> Iterator[np.ndarray]:
+        for block in read(batches):
+            yield np.bincount(ngram_cells(block.sequence(block.values % (size + 1), 0), size + 1, 2), minlength=cells)
+
+    cells = (size + 1) ** 2
+    bigrams = tally(rows, count, cells).reshape(size + 1, -1)[:-1, :-1]
+    classes = np.append(0, 1 + np.arange(len(words)) % (n_classes - 1))
+    membership, apart = np.eye(n_classes + 1)[classes], bigrams - np.diag(bigrams.diagonal())
+    matrix = membership.T @ bigrams @ membership
+    for word in [*range(1, size)] * SEED_SWEEPS:
+        before, after = (np.bincount(classes, counts, len(matrix)) for counts in (apart[:, word], apart[word]))
+        [best] = best_classes(matrix, classes[[word]], np.hstack([before, after, bigrams[word, word]])[None])
+        for target, sign in ((classes[word], -1), (best, 1)):
+            matrix[:, target] += sign * before
+            matrix[target] += sign * after
+            matrix[target, target] += sign * bigrams[word, word]
+        classes[word] = best
+    return spark.createDataFrame(pa.table({"word": words, "value": classes[1:]}))
 
 
-def cluster_words(contexts: DataFrame, n_words: int, n_classes: int, seed_words: int, passes: int) -> np.ndarray:
-    """The class of each word. Words from 1 to ``seed_words`` should be the commonest.
+def best_classes(matrix: np.ndarray, current: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """For each word, the class that gives the highest `log_likelihood` if that word alone moves there.
 
-    A parallel pass is kept only if it raises the likelihood. Words that never occur go to class 1.
+    The first class is the boundary's and the last stands for none, so neither is chosen.
     """
-    unplaced = n_classes
-    classes = np.full(n_words, unplaced, np.int16)
-    classes[: seed_words + 1] = _seed_classes(contexts, n_classes, seed_words)
-    matrix, likelihood = _class_bigrams(contexts, classes, n_classes), -np.inf
-    for _ in range(passes):
-        propose = partial(_propose, classes=classes, matrix=matrix)
-        moves = contexts.mapInArrow(propose, "word long, class long").toArrow()
-        moved = np.where(classes == unplaced, 1, classes)
-        moved[moves["word"].to_numpy()] = moves["class"].to_numpy()
-        matrix = _class_bigrams(contexts, moved, n_classes)
-        if log_likelihood(matrix) <= likelihood:
-            break
-        classes, likelihood = moved, log_likelihood(matrix)
-    return classes
+    before, after, loops = np.split(profiles, [len(matrix), -1], axis=1)
+    is_current = np.eye(len(matrix))[current]
+    own = matrix.diagonal() - is_current * (before + after + loops)
+    gain = _xlogx(own + before + after + loops) - _xlogx(own + before) - _xlogx(own + after) + _xlogx(own)
+    for counts, added, opposite in ((matrix, before, after), (matrix.T, after, before)):
+        word, other = np.nonzero(added)
+        amount, inside = added[word, other, None], other == current[word]
+        without = counts[other] - is_current[word] * amount
+        without[inside] -= (opposite + is_current * loops)[word[inside]]
+        first = run_bounds(word)[:-1]
+        gain[word[first]] += np.add.reduceat(_xlogx(without + amount) - _xlogx(without), first)
+        uses = added.sum(axis=1, keepdims=True) + loops
+        totals = counts.sum(axis=0) - is_current * uses
+        gain -= _xlogx(totals + uses) - _xlogx(totals)
+    return 1 + gain[:, 1:-1].argmax(axis=1)
 
 
 def log_likelihood(matrix: np.ndarray) -> float:
@@ -100,79 +126,77 @@ def log_likelihood(matrix: np.ndarray) -> float:
     return _xlogx(matrix).sum() - _xlogx(matrix.sum(axis=0)).sum() - _xlogx(matrix.sum(axis=1)).sum()
 
 
-def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
+def ngram_cells(classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
+    """The flat index of each token's class n-gram. Before a text's start, every class is the boundary."""
+    cells, earlier, in_text = classes.astype(np.int32), classes.astype(np.int32), True
+    for distance in range(1, order):
+        earlier = np.roll(earlier, 1)
+        in_text = in_text & (earlier != 0)
+        cells += earlier * in_text * n_classes**distance
+    return cells
 
-def _seed_classes(contexts: DataFrame, n_classes: int, seed_words: int) -> np.ndarray:
-    """Exchange the commonest words on the bigrams among themselves, a table of fixed size."""
-    size = seed_words + 1
-
-    def count(batches: Batches) -> Iterator[np.ndarray]:
-        table = np.zeros((size, size), np.int64)
-        for word, neighbours, counts in _unpack(batches):
-            follows = (neighbours >= MAX_WORDS) & (neighbours < MAX_WORDS + size)
-            table[word, neighbours[follows] - MAX_WORDS] = counts[follows]
-        yield table.ravel()
-
-    bigrams = tally(contexts.where(f"word < {size}"), count, size * size).reshape(size, size)
-    classes = np.append(0, 1 + np.arange(seed_words) % (n_classes - 1))
-    membership = np.eye(n_classes + 1)[classes]
-    matrix, neighbours = membership.T @ bigrams @ membership, np.append(np.arange(size), MAX_WORDS + np.arange(size))
-    for word in [*range(1, size)] * SEED_SWEEPS:
-        profile = _profile((word, neighbours, np.append(bigrams[:, word], bigrams[word])), classes, len(matrix))
-        _place(matrix, classes[word], profile, -1)
-        classes[word] = _best_class(matrix, *profile)
-        _place(matrix, classes[word], profile, 1)
-    return classes
 
-
-def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Class bigram counts, with a last row and column for the words that have no class yet."""
-    size = n_classes + 1
-
-    def count(batches: Batches) -> Iterator[np.ndarray]:
-        matrix = np.zeros((size, size))
-        for word, neighbours, counts in _unpack(batches):
-            first = np.searchsorted(neighbours, MAX_WORDS)
-            matrix[classes[word]] += np.bincount(classes[neighbours[first:] - MAX_WORDS], counts[first:], size)
-        yield matrix.ravel()
-
-    return tally(contexts, count, size * size).reshape(size, size)
-
-
-def _propose(batches: Batches, classes: np.ndarray, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    words, chosen = [], []
-    for context in _unpack(batches):
-        if word := context[0]:
-            others, profile = matrix.copy(), _profile(context, classes, len(matrix))
-            _place(others, classes[word], profile, -1)
-            words.append(word)
-            chosen.append(_best_class(others, *profile))
-    yield pa.record_batch({"word": np.array(words, np.int64), "class": np.array(chosen, np.int64)})
-
-
-def _profile(context: Context, classes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """How often each class comes before and after the word, apart from the word itself, and how often that does."""
-    word, neighbours, counts = context
-    follows, others = np.divmod(neighbours, MAX_WORDS)
-    totals = np.bincount(np.where(others == word, 2 * size, follows * size + classes[others]), counts, 2 * size + 1)
-    return totals[:size], totals[size:-1], totals[-1] / 2
-
-
-def _place(matrix: np.ndarray, target: int, profile: tuple[np.ndarray, np.ndarray, float], sign: int) -> None:
-    before, after, loops = profile
-    matrix[:, target] += sign * before
-    matrix[target] += sign * after
-    matrix[target, target] += sign * loops
+def _xlogx(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
 
 
-def _best_class(matrix: np.ndarray, before: np.ndarray, after: np.ndarray, loops: float) -> int:
-    """The class that gains the most likelihood from a word which the matrix does not count."""
-    own = matrix.diagonal()
-    gain = _xlogx(own + before + after + loops) - _xlogx(own + before) - _xlogx(own + after) + _xlogx(own)
-    for counts, added in ((matrix, before), (matrix.T, after)):
-        touched, totals = counts[added > 0], counts.sum(axis=0)
-        gain += (_xlogx(touched + added[added > 0, None]) - _xlogx(touched)).sum(axis=0)
-        gain -= _xlogx(totals + (added.sum() + loops)) - _xlogx(totals)
-    return 1 + int(gain[1:-1].argmax())
+def _profiles(block: Block, ending_classes: np.ndarray, size: int) -> pa.RecordBatch:
+    """The profiles of the words and endings within one block, and that of the boundary as the empty word."""
+    names = pa.concat_arrays([block.words, pa.array([*(b"\t%d" % ending for ending in range(ENDINGS)), b""])])
+    classes, own = np.concatenate([block.values, ending_classes, [0]]), np.arange(len(block.words))
+    stands_for = np.where(block.values == ABSENT, len(own) + endings_of(block.words), own)
+    following = block.sequence(stands_for, len(names) - 1)
+    leading = np.roll(following, 1)
+    apart = leading != following
+    sightings = [
+        following << _CELL_BITS | np.where(apart, classes[leading], 2 * size),
+        (leading << _CELL_BITS | size + classes[following])[apart],
+    ]
+    keys, counts = np.unique(np.concatenate(sightings), return_counts=True)
+    return _packed(pa.record_batch({"word": names, "value": classes}), *np.divmod(keys, 1 << _CELL_BITS), counts)
+
+
+def _packed(words: pa.RecordBatch, word: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    bounds = run_bounds(word)
+    packed = binary_array(counts.astype(np.int64) << _CELL_BITS | cells, bounds)
+    return words.select(["word", "value"]).take(word[bounds[:-1]]).append_column("profile", packed)
+
+
+def _summed(rows: pa.RecordBatch, size: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The first row of each run of equal words, and the sum of the run's profiles."""
+    word, width = rows["word"].dictionary_encode().indices.to_numpy().astype(np.int64), 2 * size + 1
+    data, offsets = byte_view(rows["profile"])
+    packed = data.view(np.int64)
+    cells = np.repeat(word * width, np.diff(offsets) // 8) + (packed & (1 << _CELL_BITS) - 1)
+    totals = np.bincount(cells, packed >> _CELL_BITS, (word[-1] + 1) * width)
+    return rows.filter(opens_run(word)), totals.reshape(-1, width)
+
+
+def _in_portions(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    rows = max(NUMBERS_AT_ONCE // size, 1)
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
+def _add_up(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Profiles are folded as they arrive, so a word takes the same room however many blocks hold it."""
+    unfinished = []
+    for rows in _in_portions(batches, size):
+        words, totals = _summed(pa.concat_batches([*unfinished, rows]), size)
+        packed = _packed(words, *np.nonzero(totals), totals[totals > 0])
+        unfinished = [packed[-1:]]
+        yield packed[:-1]
+    yield from unfinished
+
+
+def _class_bigrams(batches: Batches, size: int) -> Iterator[np.ndarray]:
+    for rows in _in_portions(batches, size):
+        membership, profiles = np.eye(size)[rows["value"].to_numpy()], _summed(rows, size)[1]
+        yield (membership.T @ profiles[:, size:-1] + np.diag(membership.T @ profiles[:, -1])).ravel()
+
+
+def _propose(batches: Batches, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for rows in _in_portions(batches, len(matrix)):
+        current, profiles = rows["value"].to_numpy(), _summed(rows, len(matrix))[1]
+        parts = portions(np.count_nonzero(profiles, axis=1) * len(matrix), NUMBERS_AT_ONCE // 8)
+        best = np.concatenate([best_classes(matrix, current[part], profiles[part]) for part in parts])
+        yield pa.record_batch({"word": rows["word"], "value": best})

@@ -3,9 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hearthroll.llm.class_model import ENDINGS, fit_class_model, score_documents
+from hearthroll.llm.class_model import ClassModel, fit_class_model, score_documents
+from hearthroll.llm.exchange import Clustering, best_classes, endings_of, log_likelihood
+from hearthroll.llm.word_blocks import store_blocks
 from tests.llm.corpus import documents, odd_documents, spaced_words
 
 PARTS = [[f"{part}{number}" for number in range(size)] for part, size in (("the", 3), ("noun", 300), ("verb", 300))]
@@ -27,21 +30,84 @@ def model(spark, training):
     return fit_class_model(documents(spark, training), n_classes=8, min_count=5)
 
 
+def classifier(model: ClassModel):
+    known = dict(model.vocabulary.select("word", "class").collect())
+
+    def classes_of(words: list[bytes]) -> list[int]:
+        by_ending = model.ending_classes[endings_of(pa.array(words, pa.binary()))].tolist()
+        return list(map(known.get, words, by_ending))
+
+    return classes_of
+
+
+def class_bigrams(tokens: list[int], classes: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((6, 6))
+    np.add.at(matrix, (np.roll(classes[tokens], 1), classes[tokens]), 1)
+    return matrix
+
+
+def assert_best_move(tokens: list[int], classes: np.ndarray, word: int, chosen: int) -> None:
+    moved = (np.where(np.arange(len(classes)) == word, target, classes) for target in range(1, 5))
+    likelihoods = [log_likelihood(class_bigrams(tokens, own)) for own in moved]
+    assert likelihoods[chosen - 1] == pytest.approx(max(likelihoods), abs=1e-9)
+
+
+def random_corpus(seed: int) -> tuple[list[int], np.ndarray]:
+    """Tokens of twelve words and the boundary 0, and their classes, of which 5 is none yet."""
+    chance = np.random.default_rng(seed)
+    return [*chance.zipf(1.3, 200) % 13, *range(13), 0], np.append(0, chance.integers(1, 6, 12))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_best_class_is_that_of_recomputing_the_likelihood(seed):
+    (tokens, classes), profiles = random_corpus(seed), np.zeros((13, 13))
+    for leading, following in zip(np.roll(tokens, 1), tokens):
+        profiles[following, 12 if leading == following else classes[leading]] += 1
+        profiles[leading, 6 + classes[following]] += leading != following
+    for word, chosen in enumerate(best_classes(class_bigrams(tokens, classes), classes[1:], profiles[1:]), 1):
+        assert_best_move(tokens, classes, word, chosen)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_distributed_pass_makes_each_best_move(spark, set_conf, broadcast_bytes):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    tokens, classes = random_corpus(0)
+    texts = "".join(f"w{token} " if token else "|" for token in tokens).split("|")[:-1]
+    table = pa.table({"word": [b"w%d" % word for word in range(1, 13)], "value": classes[1:]})
+    blocks = store_blocks(documents(spark, list(enumerate(texts))).select("doc_id", "text"))
+    likelihood, moved = Clustering(blocks, spark.createDataFrame(table), 5, 1, broadcast_bytes).exchange()
+    moves = moved.collect()
+    assert len(moves) == 12 and likelihood == pytest.approx(log_likelihood(class_bigrams(tokens, classes)))
+    for word, chosen in moves:
+        assert_best_move(tokens, classes, int(word[1:]), chosen)
+
+
+def test_each_of_forty_thousand_frequent_words_of_one_ending_gets_the_class_of_its_contexts(spark):
+    phrase = "concat('the n', id, 'ing is we v', id, 'ing it ')"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"repeat({phrase}, 20) AS text")
+    words = fit_class_model(docs, n_classes=8, passes=2).vocabulary.where("endswith(string(word), 'ing')")
+    [(_, nouns), (_, verbs)] = words.selectExpr("left(word, 1)", "class").distinct().collect()
+    assert nouns != verbs
+
+
 def test_clustering_keeps_parts_of_speech_apart(model):
-    found = [set(model.classes_of([word.encode() for word in part])) for part in PARTS]
+    classes_of = classifier(model)
+    found = [set(classes_of([word.encode() for word in part])) for part in PARTS]
     assert sum(map(len, found)) == len(set.union(*found)) and 0 not in set.union(*found)
 
 
-@pytest.mark.parametrize("broadcast_words", [5, 100_000])
-def test_scores_equal_those_counted_token_by_token(spark, training, model, broadcast_words):
+@pytest.mark.parametrize("broadcast_bytes", [5, 10_000_000])
+def test_scores_equal_those_counted_token_by_token(spark, training, model, broadcast_bytes):
+    classes_of = classifier(model)
+
     def tokens(text: str | None) -> list[tuple[bytes, tuple[int, ...]]]:
-        classes = [0, 0, *model.classes_of(spaced_words(text)).tolist(), 0]
+        classes = [0, 0, *classes_of(spaced_words(text)), 0]
         return list(zip([*spaced_words(text), END], zip(classes, classes[1:], classes[2:])))
 
     seen = [token for _, text in training for token in tokens(text)]
     counts = Counter(word for word, _ in seen)
     grams = Counter(gram[start:] for _, gram in seen for start in range(3))
-    members = Counter([*{word: gram[-1] for word, gram in seen}.values(), *model.classes[-ENDINGS:].tolist()])
+    members = Counter([*{word: gram[-1] for word, gram in seen}.values(), *model.ending_classes.tolist()])
     mass = {kind: grams[kind,] + members[kind] / 2 for kind in members}
 
     def chance(gram: tuple[int, ...]) -> float:
@@ -58,7 +124,7 @@ def test_scores_equal_those_counted_token_by_token(spark, training, model, broad
         return len(own), sum(word in counts for word, _ in own), base, score
 
     rows = odd_documents() + [(1, sentences(-1, 20).upper()), (2, "never seen words")]
-    scored = score_documents(documents(spark, rows), model, broadcast_words).drop("perplexity").collect()
+    scored = score_documents(documents(spark, rows), model, broadcast_bytes).drop("perplexity").collect()
     wanted = sorted((str(doc_id), *expected(text)) for doc_id, text in rows)
     assert sorted((str(row[0]), *row[1:]) for row in scored) == [pytest.approx(row) for row in wanted]
     assert np.allclose((10**model.log_transitions).sum(axis=-1), 1)
