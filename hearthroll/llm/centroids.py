@@ -1,7 +1,7 @@
 """The in-memory half of the vector index: balanced centroids, and a graph to find those near a query.
 
 Largest inner product is turned into smallest distance by giving all stored vectors the same length, through one more
-component that is zero in queries (Bachrach et al., 2014).
+component that is zero in queries (Bachrach et al., 2014). Points and centroids all lie on the unit sphere.
 """
 
 import math
@@ -11,73 +11,115 @@ import numpy as np
 
 GRAPH_DEGREE = 16
 BEAM = 16
-MIN_LISTS = 4
-REFINEMENTS = 2
+REFINEMENTS = 6
+SHADOW = 0.5
 
 
 def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Stored vectors as points on the unit sphere, given the greatest length among them."""
+    """Stored vectors as points, given the greatest length among them."""
     scaled = vectors / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]).astype(np.float32)
 
 
-def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, its ``count`` nearest centroids in no particular order, and the distances to them."""
-    count, lengths, found, distances = min(count, len(centroids)), (centroids**2).sum(axis=1), [], []
-    for block in np.array_split(points, 1 + len(points) * len(centroids) // 2_000_000):
-        squares = (block**2).sum(axis=1)[:, None] - 2 * block @ centroids.T + lengths
-        found.append(np.argpartition(squares, count - 1, axis=1)[:, :count].copy())
-        distances.append(np.sqrt(np.maximum(np.take_along_axis(squares, found[-1], axis=1), 0)))
-    return np.vstack(found), np.vstack(distances)
+def aim(queries: np.ndarray) -> np.ndarray:
+    """Queries as points."""
+    return np.pad(_unit(queries), ((0, 0), (0, 1)))
 
 
-def _balanced_centroids(points: np.ndarray, count: int, chance: np.random.Generator) -> list[np.ndarray]:
-    """Hierarchical two-means in which each side gets points in proportion to its centroids."""
-    if count == 1:
-        return [points.mean(axis=0)]
-    cut, direction = len(points) * (count // 2) // count, chance.standard_normal(points.shape[1], np.float32)
-    for _ in range(5):
-        lower, upper = np.split(points[np.argpartition(points @ direction, cut)], [cut])
-        direction = upper.mean(axis=0) - lower.mean(axis=0)
-    return _balanced_centroids(lower, count // 2, chance) + _balanced_centroids(upper, count - count // 2, chance)
+def distances_between(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The distance within each pair. It is never quite zero, so that ratios of distances exist."""
+    return np.sqrt(np.maximum(2 - 2 * np.einsum("...d,...d->...", points, centroids), 1e-6))
+
+
+def nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
+    """For each point its ``count`` nearest centroids, nearest first."""
+    count, found = min(count, len(centroids)), []
+    for block in np.array_split(points, 1 + len(points) * len(centroids) // 2_000_000):
+        farness = -block @ centroids.T
+        best = farness.argmin(axis=1)[:, None] if count == 1 else np.argpartition(farness, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(best, np.take_along_axis(farness, best, axis=1).argsort(axis=1), axis=1))
+    return np.vstack(found)
 
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """One centroid per posting list, linked to its nearest and, so that all can be reached, to some far ones."""
+    """Centroids, each linked to its nearest and, so that all can be reached, to some far ones."""
 
     centroids: np.ndarray
     links: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, count: int) -> "CentroidGraph":
-        """Cluster lifted sample points into ``count`` lists of about equal size."""
-        centroids = np.array(_balanced_centroids(points, count, np.random.default_rng(0)))
+        """Cluster points into up to ``count`` groups of about equal size."""
+        count = max(min(count, len(points)), 1)
+        centroids = _unit(np.array(_balanced_centroids(points, count, np.random.default_rng(0))))
         for _ in range(REFINEMENTS):
-            home = nearest(points, centroids, 1)[0].ravel()
-            sums = np.array([np.bincount(home, component, count) for component in points.T]).T
-            centroids = ((sums + centroids) / (np.bincount(home, minlength=count)[:, None] + 1)).astype(np.float32)
-        far = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
-        return cls(centroids, np.hstack([nearest(centroids, centroids, GRAPH_DEGREE + 1)[0], far]))
+            home = nearest(points, centroids).ravel()
+            centroids = _unit(centroids + np.array([np.bincount(home, entries, count) for entries in points.T]).T)
+        return cls.of(centroids)
+
+    @classmethod
+    def of(cls, centroids: np.ndarray) -> "CentroidGraph":
+        """Link the given centroids."""
+        far = (np.arange(len(centroids))[:, None] + 2 ** np.arange(len(centroids).bit_length())) % len(centroids)
+        return cls(centroids, np.hstack([nearest(centroids, centroids, GRAPH_DEGREE + 1), far]))
 
-    def select_lists(self, query: np.ndarray, ratio: float, sizes: np.ndarray, needed: int) -> np.ndarray:
-        """The lists whose centroids are at most ``ratio`` times as far from the query as the nearest one.
+    def post(self, points: np.ndarray, replicas: int, boundary: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids that each point is posted to, end to end, and how many each has.
 
-        The walk spreads from the best centroids seen and from all that are selected so far. Further lists are added,
-        nearest first, until there are `MIN_LISTS` and their ``sizes`` add up to ``needed``.
+        Beside its nearest, a point joins those at most ``boundary`` times as far away. By the relative neighbourhood
+        rule it skips one that is within `SHADOW` times its distance of a centroid that it has joined, since queries
+        select those two together.
         """
-        point = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
-        seen, distances, expanded = np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, bool)
-        reached = np.arange(0, len(self.centroids), math.isqrt(len(self.centroids)))
+        choices = nearest(points, self.centroids, replicas)
+        centroids = [self.centroids[choice] for choice in choices.T]
+        distances = np.column_stack([distances_between(points, own) for own in centroids])
+        joins = distances <= max(boundary, 1) * distances[:, :1]
+        for later, own in enumerate(centroids):
+            for earlier in range(later):
+                is_shadowed = distances_between(centroids[earlier], own) <= SHADOW * distances[:, later]
+                joins[:, later] &= ~(joins[:, earlier] & is_shadowed)
+        return choices[joins], joins.sum(axis=1)
+
+    def select(
+        self, points: np.ndarray, ratio: float, sizes: np.ndarray, needed: np.ndarray, known: np.ndarray
+    ) -> np.ndarray:
+        """Each point's distance to each centroid that it selects, and infinity for the others.
+
+        A point selects the centroids at most ``ratio`` times as far away as its nearest, or as a distance ``known``
+        from elsewhere if that is less. More are added, nearest first, until their ``sizes`` reach what is ``needed``.
+        All points walk the graph together, spreading from what they have selected and from the next best seen.
+        """
+        count = len(self.centroids)
+        distances = np.full((len(points), count), np.inf, np.float32)
+        reached, expanded = np.zeros((2, *distances.shape), bool)
+        reached[:, :: math.isqrt(count)] = True
         while True:
-            distances = np.append(distances, np.linalg.norm(self.centroids[reached] - point, axis=1))
-            order = np.argsort(distances, kind="stable")
-            seen, distances = np.append(seen, reached)[order], distances[order]
-            expanded = np.append(expanded, np.zeros(len(reached), bool))[order]
-            within_ratio = np.searchsorted(distances, ratio * max(distances[0], 1e-6), "right")
-            selected = max(within_ratio, np.searchsorted(np.cumsum(sizes[seen]), needed) + 1, MIN_LISTS)
-            frontier = np.flatnonzero(~expanded[: selected + BEAM])
-            if not len(frontier):
-                return seen[:selected]
-            expanded[frontier] = True
-            reached = np.setdiff1d(self.links[seen[frontier]], seen)
+            point, centroid = np.nonzero(reached & np.isinf(distances))
+            distances[point, centroid] = distances_between(points[point], self.centroids[centroid])
+            order = distances.argsort(axis=1)
+            ranked = np.take_along_axis(distances, order, axis=1)
+            within = (ranked <= ratio * np.minimum(ranked[:, 0], known)[:, None]).sum(axis=1)
+            wanted = np.maximum(within, (sizes[order].cumsum(axis=1) - sizes[order] < needed[:, None]).sum(axis=1))
+            place = np.empty_like(order)
+            np.put_along_axis(place, order, np.arange(count), axis=1)
+            point, centroid = np.nonzero(reached & ~expanded & (place < wanted[:, None] + BEAM))
+            if not len(point):
+                return np.where(place < wanted[:, None], distances, np.inf)
+            expanded[point, centroid] = reached[point[:, None], self.links[centroid]] = True
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
+
+
+def _balanced_centroids(points: np.ndarray, count: int, chance: np.random.Generator) -> list[np.ndarray]:
+    """Hierarchical two-means in which each side gets points in proportion to its centroids."""
+    if count == 1:
+        return [points.mean(axis=0)]
+    cut, direction = len(points) * (count // 2) // count, chance.standard_normal(points.shape[1], np.float32)
+    for _ in range(5):
+        lower, upper = np.split(points[np.argpartition(points @ direction, cut)], [cut])
+        direction = upper.mean(axis=0) - lower.mean(axis=0)
+    return _balanced_centroids(lower, count // 2, chance) + _balanced_centroids(upper, count - count // 2, chance)

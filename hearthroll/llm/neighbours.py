@@ -1,78 +1,116 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists (Chen et al., "SPANN", 2021).
 
-Every vector is posted to its nearest centroid, and to others that are nearly as near. The lists are laid end to end
-and cut into shards of equal size, so a huge list spans many. A query visits only the lists that the centroid graph
-selects for it. How far that selection reaches is tuned against an exact search for a sample of the queries.
+Centroids come in two levels. The upper one, fitted on a sample, divides the vectors into regions, and a region is
+hashed into shards that fit a task. Each shard fits its own posting lists, so their size does not depend on the table's.
+A vector is posted to its nearest list, and to others that are nearly as near. On both levels a query walks a graph of
+the centroids and selects those within a ratio of its nearest. The ratios are tuned against an exact search for a sample
+of the queries.
 
 Tables have an integer ``vec_id`` and an array ``embedding``. A row takes no part if its id is null, or if its vector is
 null, zero, or holds a null or non-finite number. Missing components of a short vector are zero. A repeated row counts
 once; different vectors under one id are different rows. Ties go to the smaller id. Empty tables give no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame
 
-from hearthroll.functions.sql import derive, over, summarize, union_all
-from hearthroll.llm.arrays import Batches, list_array, numbers, offsets_of, owners, ranges, run_bounds
-from hearthroll.llm.centroids import CentroidGraph, lift, nearest
+from hearthroll.functions.sql import derive, literal, over, summarize, union_all
+from hearthroll.llm.arrays import Batches, list_array, matrix, numbers, offsets_of, ranges, run_bounds
+from hearthroll.llm.centroids import CentroidGraph, aim, distances_between, lift, nearest
 from hearthroll.llm.frames import share
+from hearthroll.llm.posting_lists import PostingLists
 from hearthroll.scale.joins import lookup_join
 from hearthroll.scale.scratch import materialize
 
-QUERIES_AT_ONCE = 256
-NUMBERS_PER_SHARD = 1 << 21
+QUERIES_AT_ONCE = 512
+NUMBERS_PER_SHARD = 1 << 20
+SAMPLES_PER_REGION = 16
 
 _FOUND = "query_no long, vec_id long, vector_key long, score double"
+_VISIT = "shard int, query_no long, vector array<double>, needed long, closest double"
+_CENTROIDS, _ROWS, _VISITS = range(3)
+
+
+class Regions(NamedTuple):
+    """The upper level, which the sample bounds. Region i has the shards from ``shards[i]`` to ``shards[i + 1]``."""
+
+    graph: CentroidGraph
+    sizes: np.ndarray
+    shards: np.ndarray
+
+    @property
+    def dimension(self) -> int:
+        """The length of the longest vector."""
+        return self.graph.centroids.shape[1] - 1
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid graph, and a stored table of every row with its ``vector`` and the ``lists`` it is posted to."""
+    """The regions, and stored tables of each row's ``shard`` and ``lists`` and of each shard's list ``centroids``."""
 
-    graph: CentroidGraph
+    regions: Regions
     rows: DataFrame
-    dimension: int
+    centroids: DataFrame
     replicas: int
 
 
 def build_index(
     embeddings: DataFrame,
-    list_size: int = 64,
+    list_size: int = 32,
     replicas: int = 4,
-    boundary: float = 1.1,
-    max_lists: int = 8192,
+    boundary: float = 1.02,
     sample_size: int = 65_536,
+    shard_size: int | None = None,
 ) -> VectorIndex:
-    """Fit centroids on at most ``sample_size`` distinct vectors, one per ``list_size`` in all, and post every row.
+    """Fit the regions on at most ``sample_size`` distinct vectors, and post every row to lists of about ``list_size``.
 
-    A vector joins up to ``replicas`` lists: those at most ``boundary`` times as far away as its nearest.
+    A vector joins up to ``replicas`` lists, of those at most ``boundary`` times as far away as its nearest.
     """
     rows = _usable(embeddings)
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
-    summary = rows.selectExpr("approx_count_distinct(vector_key)", "coalesce(max(size(vector)), 1)", f"max({length})")
-    count, dimension, longest = summary.first()
-    sample = _sample(rows, count, sample_size)
-    points = lift(_matrix(sample["vector"], dimension), longest) if count else np.zeros((1, 2), np.float32)
-    graph = CentroidGraph.fit(points, max(min(count // list_size, max_lists, len(points)), 1))
-    centroids = share(embeddings.sparkSession, graph.centroids)
-
-    def post(batches: Batches) -> Iterator[pa.RecordBatch]:
+    count, dimension, longest = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)", f"max({length})").first()
+    shard_size = shard_size or max(NUMBERS_PER_SHARD // max(dimension, 64), list_size)
+    n_regions = max(min(2 * count // shard_size, sample_size // SAMPLES_PER_REGION), 1)
+    sample = matrix(_sample(rows, count, min(sample_size, 1000 * n_regions))["vector"], dimension)
+    graph = CentroidGraph.fit(lift(sample, longest) if len(sample) else aim(np.ones((1, dimension))), n_regions)
+    upper = share(embeddings.sparkSession, graph.centroids)
+
+    def place(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, distances = nearest(lift(_matrix(batch["vector"], dimension), longest), centroids.value, replicas)
-            joins = distances <= max(boundary, 1) * distances.min(axis=1, keepdims=True)
-            yield batch.append_column("lists", list_array(lists[joins], offsets_of(joins.sum(axis=1))))
-
-    posted = rows.mapInArrow(post, "vec_id long, vector array<double>, vector_key long, lists array<long>")
-    return VectorIndex(graph, materialize(posted, "vectors"), dimension, replicas)
+            region = nearest(lift(matrix(batch["vector"], dimension), longest), upper.value).ravel()
+            yield batch.append_column("region", pa.array(region))
+
+    def post(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("vector_key", "ascending"), ("vec_id", "ascending")])
+        points = lift(matrix(shard["vector"], dimension), longest)
+        distinct = points[run_bounds(shard["vector_key"].to_numpy())[:-1]]
+        lower = CentroidGraph.fit(distinct, len(distinct) // list_size)
+        lists, counts = lower.post(points, replicas, boundary)
+        on_first_row = pa.array([lower.centroids.tobytes()] + [None] * (len(shard) - 1))
+        posted = shard.append_column("lists", list_array(lists, offsets_of(counts)))
+        return posted.append_column("centroids", on_first_row)
+
+    schema = "vec_id long, vector array<double>, vector_key long, region long"
+    placed = materialize(rows.distinct().mapInArrow(place, schema), "regions")
+    counted = summarize(placed, ["region"], n="count(*)").toArrow()
+    sizes = np.bincount(*numbers(counted, "region", "n"), minlength=len(graph.centroids)).astype(np.int64)
+    regions = Regions(graph, sizes, offsets_of(-(-sizes // shard_size)))
+    first, end = (f"{literal(regions.shards.tolist())}[int(region) + {step}]" for step in (0, 1))
+    dealt = derive(placed, shard=f"int({first} + pmod(xxhash64(vec_id, vector_key), {end} - {first}))")
+    schema += ", shard int, lists array<long>, centroids binary"
+    stored = materialize(_by_shard(dealt, regions).groupBy("shard").applyInArrow(post, schema), "index")
+    centroids = stored.where("centroids IS NOT NULL").select("shard", "centroids")
+    return VectorIndex(regions, stored.drop("centroids"), centroids, replicas)
 
 
 def search(
@@ -81,47 +119,39 @@ def search(
     k: int = 20,
     recall: float = 0.96,
     tuning_queries: int = 200,
-    shard_size: int | None = None,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best rows but its own: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    The distance ratio is the smallest tried at which ``tuning_queries`` of the queries reach the ``recall``.
+    The distance ratios are the smallest at which ``tuning_queries`` of the queries reach the ``recall``. The number of
+    vectors that the queries are scored against is added to ``scored``.
     """
     asked = _usable(queries).distinct()
     # Identical queries are searched once, and among identical rows only the smallest ids can ever be in an answer.
-    distinct = derive(asked.drop("vec_id").distinct(), query_no="monotonically_increasing_id()")
-    distinct = materialize(distinct, "queries")
-    ranked = derive(index.rows, copy_no=f"dense_rank() {over(['vector_key', 'vector'], 'vec_id')}")
-    rows = materialize(ranked.where(f"copy_no <= {k + 1}").drop("copy_no").distinct(), "postings")
-
-    counted = summarize(rows.selectExpr("explode(lists) AS list"), ["list"], n="count(*)").toArrow()
-    sizes = np.bincount(*numbers(counted, "list", "n"), minlength=len(index.graph.centroids)).astype(np.int64)
-    layout = _Layout(index.graph, sizes, shard_size or max(NUMBERS_PER_SHARD // max(index.dimension, 64), 1))
-    sample = _matrix(_sample(distinct, distinct.count(), tuning_queries)["vector"], index.dimension)
-    ratio = _tune_ratio(layout, rows, sample, k + 1, (k + 1) * index.replicas, recall)
-
-    shared = share(rows.sparkSession, layout)
-    schema = "shard long, is_query boolean, number long, vector_key long, vector array<double>, lists array<long>"
-    route = partial(_route_queries, layout=shared, ratio=ratio, needed=(k + 1) * index.replicas)
-    visits = union_all(rows.mapInArrow(partial(_route_rows, layout=shared), schema), distinct.mapInArrow(route, schema))
-    visits = visits.repartition("shard").sortWithinPartitions("shard", "is_query")
-    found = visits.mapInArrow(partial(_scan_shards, dimension=index.dimension, k=k + 1), _FOUND)
+    distinct = materialize(derive(asked.drop("vec_id").distinct(), query_no="monotonically_increasing_id()"), "queries")
+    ranked = derive(index.rows, copy_no=f"row_number() {over(['vector_key', 'vector'], 'vec_id')}")
+    rows = materialize(ranked.where(f"copy_no <= {k + 1}").drop("copy_no"), "postings")
+
+    route = partial(_route, regions=share(rows.sparkSession, index.regions))
+    at_home = derive(distinct, closest="double('inf')").mapInArrow(partial(route, ratio=0, needed=1), _VISIT)
+    closest = _meet(index, rows.limit(0), at_home, _closest_list, "query_no long, closest double")
+    closest = summarize(closest, ["query_no"], closest="min(closest)")
+    distinct = materialize(distinct.join(closest, "query_no"), "queries")
+    sample = _sample(distinct, distinct.count(), tuning_queries)
+    region_ratio, list_ratio = _tune_ratios(index, rows, sample, k + 1, recall)
+
+    visits = distinct.mapInArrow(partial(route, ratio=region_ratio, needed=k + 1), _VISIT)
+    scan = partial(_scan_lists, ratio=list_ratio, k=k + 1, replicas=index.replicas, scored=scored)
+    found = _best(_meet(index, rows, visits, scan, _FOUND), k + 1)
 
     answer = "array_sort(collect_set(struct(-score AS cost, vec_id, vector_key)))"
-    answers = distinct.join(summarize(_best(found, k + 1), ["query_no"], answer=answer), "query_no")
+    answers = distinct.join(summarize(found, ["query_no"], answer=answer), "query_no")
     answered = lookup_join(asked, materialize(answers, "answers"), ["vector_key", "vector"], ["vec_id"])
     others = f"slice(filter(answer, hit -> hit.vec_id != vec_id OR hit.vector_key != vector_key), 1, {k})"
     hits = answered.selectExpr("vec_id AS query_id", f"posexplode({others}) AS (place, hit)")
     return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0 - hit.cost AS score")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    graph: CentroidGraph
-    sizes: np.ndarray
-    shard_size: int
-
-
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     is_finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
@@ -130,141 +160,131 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """At most ``size`` of about ``count`` distinct vectors, the same ones in every run."""
+    """At most ``size`` distinct vectors of ``count`` rows, the same ones in every run."""
     fraction = min(1.0, (1.2 * size + 100) / max(count, 1))
-    drawn = rows.where(f"pmod(vector_key, {2**40}) < {int(fraction * 2**40)}").select("vector_key", "vector").distinct()
+    drawn = rows.where(f"pmod(vector_key, {2**40}) < {int(fraction * 2**40)}").drop("vec_id").distinct()
     return drawn.toArrow().sort_by("vector_key").slice(0, size)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    values, lengths = pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
-    if (lengths == dimension).all():
-        return values.reshape(-1, dimension)
-    matrix, columns = np.zeros((len(lengths), dimension)), ranges(0, lengths)
-    matrix[owners(lengths)[columns < dimension], columns[columns < dimension]] = values[columns < dimension]
-    return matrix
+def _by_shard(rows: DataFrame, regions: Regions) -> DataFrame:
+    return rows.repartitionById(max(int(regions.shards[-1]), 1), "shard")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    """The k best distinct rows per query. Spark trims each task's share before the shuffle."""
-    ranked = derive(found, place=f"dense_rank() {over(['query_no'], 'score DESC, vec_id, vector_key')}")
+    """The k best rows per query. Spark trims each task's share before the shuffle."""
+    ranked = derive(found, place=f"row_number() {over(['query_no'], 'score DESC, vec_id, vector_key')}")
     return ranked.where(f"place <= {k}")
 
 
-def _tune_ratio(layout: _Layout, rows: DataFrame, sample: np.ndarray, k: int, needed: int, recall: float) -> float:
-    """Find the sample's true neighbours in one scan, then widen the ratio until enough are in selected lists."""
+def _tune_ratios(index: VectorIndex, rows: DataFrame, sample: pa.Table, k: int, recall: float) -> tuple[float, float]:
+    """Find the sample's true neighbours in one scan, and the ratios that reach their regions and lists.
 
-    def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _matrix(batch["vector"], sample.shape[1])
-            query, row, score = _top_rows(sample @ vectors.T, sample, vectors, batch["vec_id"].to_numpy(), k)
-            best = batch.select(["vec_id", "vector_key", "lists"]).take(row)
-            yield best.add_column(0, "query_no", pa.array(query)).add_column(3, "score", pa.array(score))
+    The regions may cause a quarter of the misses that the recall allows, and the lists the rest.
+    """
+    dimension, upper = index.regions.dimension, index.regions.graph.centroids
+    queries = matrix(sample["vector"], dimension)
+    points = aim(queries)
 
-    sample = sample[sample.any(axis=1)]
-    truth = _best(rows.mapInArrow(scan, f"{_FOUND}, lists array<long>"), k).toArrow()
+    def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbered = np.arange(len(batch) + 1)
+            in_turn = batch.select(["vec_id", "vector"]).append_column("lists", list_array(numbered // 256, numbered))
+            everything = PostingLists(in_turn, dimension, 1)
+            query, row, score = everything.best(queries, np.ones((len(queries), len(everything.sizes)), bool), k)
+            yield batch.take(row).append_column("query_no", pa.array(query)).append_column("score", pa.array(score))
+
+    def measure(graph: CentroidGraph, _: None, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hits in visits:
+            lists, counts = hits["lists"].flatten().to_numpy(), pc.list_value_length(hits["lists"]).to_numpy()
+            away = distances_between(points[np.repeat(hits["query_no"].to_numpy(), counts)], graph.centroids[lists])
+            least = np.minimum.reduceat(away, offsets_of(counts)[:-1])
+            yield hits.select(["query_no", "region"]).append_column("distance", pa.array(least))
+
+    truth = _best(rows.mapInArrow(scan, derive(rows, query_no="0L", score="0D").schema.toNullable()), k)
+    truth = truth.select("shard", "query_no", "region", "lists")
+    truth = _meet(index, rows.limit(0), truth, measure, "query_no long, region long, distance float").toArrow()
     if not len(truth):
-        return np.inf
-    lists, lengths = pc.list_flatten(truth["lists"]).to_numpy(), pc.list_value_length(truth["lists"]).to_numpy()
-    query, first = np.repeat(truth["query_no"].to_numpy(), lengths), offsets_of(lengths)[:-1]
-    points = np.pad(sample / np.linalg.norm(sample, axis=1, keepdims=True), ((0, 0), (0, 1)))
-    closest = np.maximum(nearest(points, layout.graph.centroids, 1)[1].ravel(), 1e-6)
-    distances = np.linalg.norm(points[query] - layout.graph.centroids[lists], axis=1)
-    ratios = np.minimum.reduceat(distances / closest[query], first)
-
-    for ratio in np.quantile(ratios, np.linspace(recall, 1, 5), method="higher") * 1.0001:
-        is_selected = np.zeros((len(sample), len(layout.sizes)), bool)
-        for selected, vector in zip(is_selected, sample):
-            selected[layout.graph.select_lists(vector, ratio, layout.sizes, needed)] = True
-        if np.logical_or.reduceat(is_selected[query, lists], first).mean() >= recall:
-            return float(ratio)
-    return np.inf
+        return np.inf, np.inf
+    query, region, distance = numbers(truth, "query_no", "region", "distance")
+    to_home = distances_between(points, upper[nearest(points, upper).ravel()])
+    by_region = distances_between(points[query], upper[region]) / to_home[query]
+    region_ratio = np.quantile(by_region, 1 - (1 - recall) / 4, method="higher")
+    by_list = np.where(by_region <= region_ratio, distance / sample["closest"].to_numpy()[query], np.inf)
+    return float(region_ratio) * 1.0001, float(np.quantile(by_list, recall, method="higher")) * 1.0001
 
 
 def _slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
 
 
-def _visits(
-    batch: pa.RecordBatch, number: str, row: np.ndarray, shard: np.ndarray, lists: np.ndarray
-) -> pa.RecordBatch:
-    """Each row once per shard that it goes to, with its lists there."""
-    order = np.lexsort([shard, row])
-    bounds = run_bounds(row[order], shard[order])
-    first = order[bounds[:-1]]
-    sent = batch.select([number, "vector_key", "vector"]).take(row[first])
-    columns = [shard[first], np.full(len(first), number == "query_no"), *sent.columns, list_array(lists[order], bounds)]
-    return pa.record_batch(columns, ["shard", "is_query", "number", "vector_key", "vector", "lists"])
-
-
-def _route_rows(batches: Batches, layout: Broadcast) -> Iterator[pa.RecordBatch]:
-    sizes, starts = layout.value.sizes, offsets_of(layout.value.sizes)
-    for batch in batches:
-        row, lists = pc.list_parent_indices(batch["lists"]).to_numpy(), batch["lists"].flatten().to_numpy()
-        place = starts[lists] + batch["vector_key"].to_numpy()[row] % sizes[lists]
-        yield _visits(batch, "vec_id", row, place // layout.value.shard_size, lists)
-
-
-def _route_queries(batches: Batches, layout: Broadcast, ratio: float, needed: int) -> Iterator[pa.RecordBatch]:
-    graph, sizes, shard_size = layout.value.graph, layout.value.sizes, layout.value.shard_size
-    starts = offsets_of(sizes)
-    first_shard = starts[:-1] // shard_size
-    shards = np.where(sizes > 0, (starts[1:] - 1) // shard_size - first_shard + 1, 0)
+def _route(batches: Batches, regions: Broadcast, ratio: float, needed: int) -> Iterator[pa.RecordBatch]:
+    """Each query once for every shard of the regions that it selects, with the rows still ``needed`` from there."""
+    graph, sizes, shards = regions.value
     for batch in _slices(batches, QUERIES_AT_ONCE):
-        selected = [
-            graph.select_lists(query, ratio, sizes, needed) if query.any() else np.arange(len(sizes))
-            for query in _matrix(batch["vector"], graph.centroids.shape[1] - 1)
-        ]
-        row, lists = owners([len(own) for own in selected]), np.concatenate(selected)
-        part = owners(shards[lists])
-        yield _visits(batch, "query_no", row[part], ranges(first_shard[lists], shards[lists]), lists[part])
-
-
-def _scan_shards(batches: Batches, dimension: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Hold one shard's rows at a time, and stream its queries past them."""
-    pieces = (
-        (batch["shard"][first].as_py(), batch["is_query"][first].as_py(), batch[first:end])
-        for batch in _slices(batches, QUERIES_AT_ONCE)
-        for first, end in pairwise(run_bounds(*numbers(batch, "shard", "is_query")))
-    )
-    for _, shard in groupby(pieces, itemgetter(0)):
-        members = {}
-        for is_query, group in groupby(shard, itemgetter(1)):
-            if not is_query:
-                rows = pa.concat_batches([piece for *_, piece in group])
-                vectors, members = _matrix(rows["vector"], dimension), _by_list(rows)
-                ids, keys = numbers(rows, "number", "vector_key")
-                continue
-            for *_, piece in group if members else ():
-                queries, scores = _matrix(piece["vector"], dimension), np.full((len(piece), len(ids)), -np.inf)
-                for number, visitors in _by_list(piece).items():
-                    if number in members:
-                        scores[np.ix_(visitors, members[number])] = queries[visitors] @ vectors[members[number]].T
-                query, row, score = _top_rows(scores, queries, vectors, ids, k)
-                columns = [piece["number"].take(query), ids[row], keys[row], score]
-                yield pa.record_batch(columns, ["query_no", "vec_id", "vector_key", "score"])
-
-
-def _by_list(visits: pa.RecordBatch) -> dict[int, np.ndarray]:
-    row, lists = owners(pc.list_value_length(visits["lists"]).to_numpy()), visits["lists"].flatten().to_numpy()
-    order = np.argsort(lists)
-    return {lists[order[first]]: row[order[first:end]] for first, end in pairwise(run_bounds(lists[order]))}
-
-
-def _top_rows(
-    scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """The query, row and score of the k best finite scores of each query.
-
-    A matrix product rounds differently from place to place. Whatever is within rounding of the best k is therefore
-    scored again in one fixed order, so that equal vectors tie exactly in every task.
-    """
-    longest, kth = np.linalg.norm(vectors, axis=1).max(), max(len(vectors) - k, 0)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for number, (query, rough) in enumerate(zip(queries, scores)):
-        bar = np.partition(rough, kth)[kth] - 1e-12 * longest * np.linalg.norm(query)
-        rows = np.flatnonzero((rough >= bar) & (rough > -np.inf))
-        exact = (vectors[rows] * query).sum(axis=1)
-        best = np.lexsort([ids[rows], -exact])[:k]
-        found.append((np.full(len(best), number), rows[best], exact[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+        points = aim(matrix(batch["vector"], regions.value.dimension))
+        distances = graph.select(points, ratio, sizes, np.full(len(batch), needed), np.full(len(batch), np.inf))
+        query, region = np.nonzero(np.isfinite(distances))
+        region = region[np.lexsort([distances[query, region], query])]
+        nearer = offsets_of(sizes[region])[:-1]
+        lacking = np.maximum(needed - (nearer - nearer[np.searchsorted(query, query)]), 0)
+        counts = np.diff(shards)[region]
+        sent = batch.take(np.repeat(query, counts))
+        columns = [ranges(shards[region], counts).astype(np.int32), sent["query_no"], sent["vector"]]
+        names = ["shard", "query_no", "vector", "needed", "closest"]
+        yield pa.record_batch([*columns, np.repeat(lacking, counts), sent["closest"]], names)
+
+
+def _meet(index: VectorIndex, rows: DataFrame, visits: DataFrame, receive: Callable, schema: str) -> DataFrame:
+    """Hold one shard's centroid graph and rows at a time, and have ``receive`` stream its visits past them."""
+
+    def in_each_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            (batch["shard"][first].as_py(), batch["kind"][first].as_py(), batch[first:end])
+            for batch in _slices(batches, QUERIES_AT_ONCE)
+            for first, end in pairwise(run_bounds(*numbers(batch, "shard", "kind")))
+        )
+        for (_, kind), group in groupby(pieces, itemgetter(0, 1)):
+            own = map(itemgetter(2), group)
+            if kind == _CENTROIDS:
+                centroids = np.frombuffer(next(own)["centroids"][0].as_py(), np.float32)
+                graph, held = CentroidGraph.of(centroids.reshape(-1, dimension + 1)), None
+            elif kind == _ROWS:
+                held = pa.concat_batches(list(own))
+            else:
+                yield from receive(graph, held, own)
+
+    dimension = index.regions.dimension
+    kinds = {_CENTROIDS: index.centroids, _ROWS: rows, _VISITS: visits}
+    together = union_all(*(derive(frame, kind=str(kind)) for kind, frame in kinds.items()))
+    return _by_shard(together, index.regions).sortWithinPartitions("shard", "kind").mapInArrow(in_each_shard, schema)
+
+
+def _closest_list(graph: CentroidGraph, _: None, visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distance to a query's nearest list in its own region, from which all shards measure their ratio."""
+    for batch in visits:
+        points, ones = aim(matrix(batch["vector"], graph.centroids.shape[1] - 1)), np.ones(len(graph.centroids))
+        distances = graph.select(points, 1, ones, *numbers(batch, "needed", "closest"))
+        yield pa.record_batch({"query_no": batch["query_no"], "closest": distances.min(axis=1).astype(float)})
+
+
+def _scan_lists(
+    graph: CentroidGraph,
+    rows: pa.RecordBatch | None,
+    visits: Iterator[pa.RecordBatch],
+    ratio: float,
+    k: int,
+    replicas: int,
+    scored: Accumulator | None,
+) -> Iterator[pa.RecordBatch]:
+    if rows is None:
+        return
+    dimension = graph.centroids.shape[1] - 1
+    lists = PostingLists(rows, dimension, len(graph.centroids))
+    for batch in visits:
+        queries, (needed, closest) = matrix(batch["vector"], dimension), numbers(batch, "needed", "closest")
+        selected = np.isfinite(graph.select(aim(queries), ratio, lists.sizes, needed * replicas, closest))
+        if scored is not None:
+            scored.add(int(selected.sum(axis=0) @ lists.sizes))
+        query, row, score = lists.best(queries, selected, k)
+        columns = [batch["query_no"].take(query), *rows.select(["vec_id", "vector_key"]).take(row).columns, score]
+        yield pa.record_batch(columns, ["query_no", "vec_id", "vector_key", "score"])

@@ -24,8 +24,8 @@ def made_up_vectors(kind: str) -> np.ndarray:
 def test_recall_against_brute_force(spark, kind):
     vectors = made_up_vectors(kind)
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    index = build_index(table, list_size=32)
-    found = search(index, table.where("vec_id % 10 = 0"), k=10, tuning_queries=80, shard_size=500).toPandas()
+    index, scored = build_index(table, list_size=32, boundary=1.1, shard_size=800), spark.sparkContext.accumulator(0)
+    found = search(index, table.where("vec_id % 10 = 0"), k=10, tuning_queries=80, scored=scored).toPandas()
 
     hits = 0
     for query, answer in found.sort_values("rank").groupby("query_id"):
@@ -36,10 +36,15 @@ def test_recall_against_brute_force(spark, kind):
         hits += len(set(answer.vec_id) & set(order[:10]))
     assert len(found) == 3000 and hits >= 0.9 * 3000
     assert index.rows.count() == 3000 and index.rows.where("size(lists) > 1").count() > 100
+    assert 0 < scored.value < (0.1 if kind == "clustered" else 0.6) * 300 * 3000
+    assert index.rows.groupBy("shard").count().selectExpr("max(count)").first()[0] < 1.2 * 800
 
-    if kind == "clustered":
-        sizes = np.full(len(index.graph.centroids), 32)
-        assert len(index.graph.select_lists(vectors[0], 1.05, sizes, 11)) < len(sizes) / 4
+
+def test_lists_keep_their_size_when_the_table_outgrows_the_sample(spark):
+    table = spark.range(20_000).selectExpr("id AS vec_id", "transform(sequence(1, 8), d -> hash(id, d)) AS embedding")
+    index = build_index(table, list_size=32, sample_size=32, shard_size=2000)
+    sizes = index.rows.selectExpr("shard", "explode(lists) AS list").toPandas().value_counts()
+    assert len(index.regions.sizes) == 2 and 32 <= sizes.mean() < 40 and sizes.max() < 3 * 32
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
