@@ -7,7 +7,8 @@ earlier place go too, wherever they stand.
 
 Words are split at ASCII white space, with A-Z in lower case. Earliest means the smallest id, then a hash of the text
 if ids tie, then the place in the text, so repeats within a document go as well. A null text is empty. A row with a
-null id neither loses nor takes text. Repeated rows get the same result, and no documents give no rows.
+null id neither loses nor takes text. Repeated rows get the same result, and no documents give no rows. A text of any
+length is read whole by one task, in memory proportional to it.
 """
 
 import math
@@ -41,6 +42,7 @@ from hearthroll.llm.arrays import (
 from hearthroll.llm.frames import DOCUMENT, bucket_count, distilled, in_stable_order, texts_of
 from hearthroll.llm.packing import PACKED
 from hearthroll.llm.passages import deal, mark_copies, repeated_windows, sight, winnow
+from hearthroll.llm.prefix_filter import linkable
 from hearthroll.llm.spans import cut_out, merge_spans
 from hearthroll.llm.words import Words
 from hearthroll.scale.components import label_components
@@ -78,13 +80,19 @@ class ParagraphRules:
 
 
 def remove_repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
-    """Cut out all later copies. The result is that of `cut_out`, from which `remaining_documents` gives the corpus."""
+    """Cut out all later copies. The result is that of `cut_out`, from which `remaining_documents` gives the corpus.
+
+    It also has the ``findings`` of `repeated_paragraphs`, which are null for a document that loses nothing.
+    """
     return cut_out(docs, repeated_paragraphs(docs, rules))
 
 
 @distilled
 def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
-    """The maximal byte ``spans`` to remove from each document that has any."""
+    """The maximal byte ``spans`` to remove from each document that has any, and the ``findings`` that they unite.
+
+    A finding is a span with the ``method`` that found it, 'paragraph' or 'passage'. Those of two methods may overlap.
+    """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     cut = partial(_cut_units, rules=rules, banding=rules.banding(), buckets=bucket_count(texts, TEXT_BYTES_PER_BUCKET))
     units = mark_copies(in_stable_order(texts).mapInArrow(cut, PACKED))
@@ -100,10 +108,14 @@ def repeated_paragraphs(docs: DataFrame, rules: ParagraphRules = ParagraphRules(
     linked = candidates.drop("text").join(_components(members, candidates.select("node", "text"), rules), "node")
     linked = materialize(linked.where("size > 1"), "linked")
     later = lookup_join(linked, summarize(linked, ["root"], first=f"min({_PLACE})"), ["root"], ["node"])
-    copies = [units.where("is_copy"), later.where(f"{_PLACE} != first")]
+    copies = [units.where("is_copy"), derive(later.where(f"{_PLACE} != first"), is_passage="0L")]
     if rules.passage_words:
         copies.append(repeated_windows(pieces.where("node IS NULL"), rules.passage_words))
-    return merge_spans(union_all(*copies))
+    found = merge_spans(union_all(*copies), [*DOCUMENT, "is_passage"])
+    found = found.selectExpr(*DOCUMENT, "IF(is_passage = 1, 'passage', 'paragraph') AS method", "inline(spans)")
+    found = materialize(found, "findings")
+    findings = summarize(found, DOCUMENT, findings="sort_array(collect_list(struct(start, end, method)))")
+    return merge_spans(found).join(findings, DOCUMENT)
 
 
 def _cut_units(
@@ -184,7 +196,8 @@ def _components(members: DataFrame, candidates: DataFrame, rules: ParagraphRules
     """The components of all colliding pairs that reach the threshold.
 
     A crowded bucket is dealt into tiles, each with the bucket's most typical member, which connects a family of near
-    copies in linear work. Only members still outside the bucket's largest component then meet all the others.
+    copies in linear work. If the bucket is still not connected, an exact filter sets aside the members that can have no
+    further link, and only what is left meets tile against tile.
     """
 
     def links_within(cells: DataFrame) -> DataFrame:
@@ -207,24 +220,61 @@ def _components(members: DataFrame, candidates: DataFrame, rules: ParagraphRules
     components = materialize(label_components(nodes, links), "components")
 
     rooted = materialize(crowded.join(components.drop("size"), "node"), "members")
-    shares = summarize(rooted, ["band", "total", "root"], load="sum(load)")
-    split = {"outer": tiles("(total - max(load))"), "inner": tiles("max(load)")}
-    cores = summarize(shares, ["band", "total"], core="max_by(root, struct(load, root))", **split)
-    cores = materialize(cores.where("outer > 0").drop("total"), "cores")
-    if cores.isEmpty():
+    unsettled = summarize(rooted, ["band"], is_mixed="min(root) != max(root)").where("is_mixed")
+    unsettled = materialize(unsettled, "unsettled")
+    if unsettled.isEmpty():
+        return components
+    rooted = lookup_join(rooted, unsettled, ["band"], ["node"]).where("is_mixed")
+    texts = rooted.select("node", "root").distinct().join(candidates, "node")
+    sets = texts.mapInArrow(partial(_shingle_sets, rules=rules), "node long, root long, size long, member long")
+    hopeful = materialize(rooted.join(linkable(materialize(sets, "shingles"), rules.threshold), "node"), "members")
+    if hopeful.isEmpty():
         return components
-    tile = "IF(root = core, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
-    dealt = derive(lookup_join(rooted, cores, ["band"], ["node"]).where("outer > 0"), tile=tile)
-    paired = derive(dealt, other="explode(sequence(0, IF(root = core, outer, outer + inner) - 1))")
-    more = links_within(derive(paired, cell="xxhash64(band, least(tile, other), greatest(tile, other))"))
-    return label_components(nodes, links.union(more))
+    return label_components(nodes, links.union(links_within(_paired_tiles(hopeful, rules.tile_size))))
+
+
+def _paired_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Each member once for every ``cell`` in which it must meet others of its bucket.
+
+    A missing link has an end outside the bucket's largest component, and an end that can be the smaller of a pair.
+    Whichever of those two kinds is rarer is active: its tiles meet all tiles, and the rest need not meet each other.
+    """
+    shares = summarize(members, ["band", "root"], load="sum(load)", smaller="sum(IF(can_be_smaller, load, 0))")
+    loads = {"total": "sum(load)", "outside": "sum(load) - max(load)", "smaller": "sum(smaller)"}
+    plans = summarize(shares, ["band"], core="max_by(root, struct(load, root))", **loads).selectExpr(
+        "band",
+        "IF(outside <= smaller, core, NULL) AS core",
+        f"ceil(least(outside, smaller) / {tile_size}) AS active",
+        f"ceil((total - least(outside, smaller)) / {tile_size}) AS passive",
+    )
+    planned = lookup_join(members, materialize(plans.where("active > 0"), "plans"), ["band"], ["node"])
+    dealt = derive(planned.where("active > 0"), is_active="coalesce(root != core, can_be_smaller)")
+    dealt = derive(dealt, tile="IF(is_active, pmod(xxhash64(node), active), active + pmod(xxhash64(node), passive))")
+    paired = derive(dealt, other="explode(sequence(0, IF(is_active, active + passive, active) - 1))")
+    return derive(paired, cell="xxhash64(band, least(tile, other), greatest(tile, other))")
+
+
+def _shingles(texts: pa.Array, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all paragraphs' shingles end to end, and how many each has."""
+    words = Words.of(texts)
+    counts = words.counts - rules.shingle_words + 1
+    return sliding_hash(words.hashes(), rules.shingle_words)[ranges(words.bounds[:-1], counts)], counts
+
+
+def _shingle_sets(batches: Batches, rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        shingles, counts = _shingles(chunk["text"], rules)
+        row = owners(counts)
+        shingles = shingles[np.lexsort([shingles, row])].view(np.int64)
+        is_new = opens_run(row, shingles)
+        row, (node, root) = row[is_new], numbers(chunk, "node", "root")
+        sets = {"node": node[row], "root": root[row], "size": np.bincount(row)[row]}
+        yield pa.record_batch({**sets, "member": shingles[is_new]})
 
 
 def _verify(batches: Batches, rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(chunks(batches), "cell"):
-        words, (cells, nodes) = Words.of(batch["text"]), numbers(batch, "cell", "node")
-        counts = words.counts - rules.shingle_words + 1
-        shingles = sliding_hash(words.hashes(), rules.shingle_words)[ranges(words.bounds[:-1], counts)]
+        (shingles, counts), (cells, nodes) = _shingles(batch["text"], rules), numbers(batch, "cell", "node")
         offsets, links = offsets_of(counts), []
         for first, end in pairwise(run_bounds(cells)):
             similar = _jaccard(shingles[offsets[first] : offsets[end]], counts[first:end]) >= rules.threshold

@@ -37,7 +37,8 @@ WINDOW_BYTES_PER_BUCKET = 1 << 20
 
 _PLACE = [("doc_id", "<i8"), ("doc_key", "<i8"), ("start", "<i4"), ("end", "<i4")]
 _MARKS = [("is_copy", "?"), ("is_frayed", "?")]
-_MARKED = "doc_id long, doc_key long, start int, end int, is_copy boolean, is_frayed boolean, bands array<long>"
+_MARKED = """doc_id long, doc_key long, start int, end int, is_copy boolean, is_frayed boolean, bands array<long>,
+    is_passage long"""
 
 
 def winnow(words: Words, shingles: np.ndarray, shingle_words: int, width: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +115,8 @@ def _mark_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for marked in fold(pieces, _layout(n_bands), settle):
             marked = marked.compress(marked["is_copy"] | marked["is_frayed"] | (n_bands > 0))
             bands = list_array(marked["bands"][~marked["is_copy"]].ravel(), offsets_of(~marked["is_copy"] * n_bands))
-            yield pa.record_batch({name: marked[name].copy() for name, _ in _PLACE + _MARKS} | {"bands": bands})
+            kind = {"bands": bands, "is_passage": np.full(len(marked), int(n_bands == 0))}
+            yield pa.record_batch({name: marked[name].copy() for name, _ in _PLACE + _MARKS} | kind)
 
 
 def _cut_windows(batches: Batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:

@@ -100,7 +100,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the paragraphs and passages that occur earlier, and how many bytes went."""
     return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "kept_text AS text", "n_removed", "spans AS removed_spans", "n_removed > 0 AS has_duplicates"
+        "doc_id",
+        "kept_text AS text",
+        "n_removed",
+        "coalesce(findings, array()) AS removed_spans",
+        "n_removed > 0 AS has_duplicates",
     )
 
 

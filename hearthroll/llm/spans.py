@@ -66,7 +66,8 @@ def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply merged byte spans to the documents, giving one row per input row.
 
     It has the input row as ``doc``, ``doc_id``, the removed ``spans``, ``n_bytes``, ``n_removed``, the remaining
-    bytes as ``kept``, and ``kept_text``, which also lacks any character that lost some of its bytes.
+    bytes as ``kept``, and ``kept_text``, which also lacks any character that lost some of its bytes. Further columns of
+    the removals follow.
     """
     rows = derive(
         with_findings(docs, removals),
@@ -92,6 +93,7 @@ def cut_out(docs: DataFrame, removals: DataFrame) -> DataFrame:
         f"{covered('spans')} AS n_removed",
         f"binary({joined('gap.start', 'gap.end')}) AS kept",
         f"{joined(character_edge('gap.start', 1), character_edge('gap.end', -1))} AS kept_text",
+        *removals.drop(*DOCUMENT, "spans").columns,
     )
 
 

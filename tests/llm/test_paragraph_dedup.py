@@ -1,10 +1,13 @@
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import pytest
 
+from hearthroll.llm import paragraph_dedup
 from hearthroll.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
+from hearthroll.llm.prefix_filter import linkable
 from tests.llm.corpus import bag, components, documents, odd_documents, prose, spaced_words
 
 
@@ -40,6 +43,36 @@ def test_removals_equal_those_of_comparing_all_paragraphs(spark, tile_size):
     assert bag(cut, "doc_id", "kept_text") == Counter(all_pairs_cleaning(rows))
 
 
+def test_lines_that_fill_in_a_template_are_verified_in_linear_work(spark, monkeypatch):
+    verified, verify = spark.sparkContext.accumulator(0), paragraph_dedup._verify
+
+    def counting(batches, rules):
+        return verify((verified.add(len(batch)) or batch for batch in batches), rules)
+
+    # Any two of the lines have a similarity of 0.75, but the last has the first four of its own words from the first.
+    rows = [(number, f"{prose(-1, 34)} {prose(number + 2, 5, vocabulary=10**9)}") for number in range(3000)]
+    rows.append((3000, rows[0][1] + "x"))
+    monkeypatch.setattr(paragraph_dedup, "_verify", counting)
+    rules = ParagraphRules(passage_words=None, tile_size=32)
+    cut = remove_repeated_paragraphs(documents(spark, rows), rules)
+    assert bag(cut.where("n_removed > 0"), "doc_id", "kept_text", "findings.method") == {(3000, "", ("paragraph",)): 1}
+    assert len(rows) < verified.value < rules.banding()[0] * len(rows)
+
+
+def test_the_prefix_filter_keeps_both_ends_of_every_link(spark):
+    chance = random.Random(8)
+    sets = [
+        {*chance.sample(range(10), chance.randint(8, 10)), *chance.sample(range(10, 900), chance.randrange(6))}
+        for _ in range(150)
+    ]
+    rows = [(node, node // 2, len(own), member) for node, own in enumerate(sets) for member in own]
+    kept = dict(linkable(spark.createDataFrame(rows, "node long, root long, size long, member long"), 0.8).collect())
+    for (node, own), (partner, other) in permutations(enumerate(sets), 2):
+        if node // 2 != partner // 2 and 5 * len(own & other) >= 4 * len(own | other):
+            assert kept[node] or len(own) > len(other)
+    assert len(kept) < 0.8 * len(sets) and not all(kept.values())
+
+
 def test_passages_within_lines_go_and_odd_rows_are_left_alone(spark):
     passage = prose(0, 50)
     hosts = [(number, f"{prose(number, 100 + number)} {passage} {prose(number + 50, 90)}") for number in range(1, 20)]
@@ -48,7 +81,7 @@ def test_passages_within_lines_go_and_odd_rows_are_left_alone(spark):
         if row.doc_id in range(2, 20):
             [(start, end)] = row.spans
             removed = row.doc.text.encode()[start:end].decode()
-            assert removed == passage
+            assert removed == passage and row.findings == [(start, end, "passage")]
         else:
             assert row.kept_text == ("" if row.doc_id == 2**63 - 1 else row.doc.text or "")
     assert len(cut) == len(hosts + odd_documents())
