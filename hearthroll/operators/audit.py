@@ -1,5 +1,7 @@
 """The counts that a run records about itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.sql import derive, summarize, union_all
@@ -28,14 +30,27 @@ _COUNTS = {
     "masked_cells": None,
 }
 
+# What one report row adds to each count of a census.
+_ROW_COUNTS = {
+    "survivors": "1L",
+    "legal_matched": "bigint(has_legal_aid)",
+    "notes_present": "bigint(days_no_contact IS NOT NULL)",
+}
+
+
+def census(report: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``survivors`` of each group, and how many have legal aid and a case note, from rows or a finer census."""
+    counted = report if "survivors" in report.columns else derive(report, **_ROW_COUNTS)
+    return summarize(counted, [*scope_of(report), *by], **{name: f"sum({name})" for name in _ROW_COUNTS})
+
 
 def audit_counts(
     enrollments: DataFrame, referrals: DataFrame, routing_rules: DataFrame, lookups: Lookups, report: DataFrame
 ) -> DataFrame:
     """One row per run, or per drop: rows loaded, duplicates removed, lookups that hit, and the masks' reach.
 
-    ``report`` is the result of `build_report` for the same inputs. Built-in fallbacks are never counted as rules.
-    Every source contributes its own columns to one union, and a single aggregation adds them all up.
+    ``report`` is the result of `build_report` for the same inputs, or its `census` by program. Built-in fallbacks are
+    never counted as rules. Every source contributes its own columns to one union, and one aggregation adds them up.
     """
     scope = scope_of(enrollments)
     by_login = summarize(enrollments, [*scope, "assigned_staff"], enrollment_rows="count(*)")
@@ -60,13 +75,7 @@ def audit_counts(
 
 
 def _counts_by_program(report: DataFrame, lookups: Lookups) -> DataFrame:
-    programs = summarize(
-        derive(report, program_name=or_empty("program_name")),
-        [*scope_of(report), "program_name"],
-        survivors="count(*)",
-        legal_matched="count_if(has_legal_aid)",
-        notes_present="count(days_no_contact)",
-    )
+    programs = census(derive(report, program_name=or_empty("program_name")), ["program_name"])
     return summarize(
         lookups.supplied_masks.matches(programs),
         programs.columns,

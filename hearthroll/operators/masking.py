@@ -98,18 +98,19 @@ def apply_masks(
     return derive(rows, **blanked).drop(*answers)
 
 
-def program_sizes(survivors: DataFrame) -> DataFrame:
+def program_sizes(survivors: DataFrame, weight: str = "1L") -> DataFrame:
     """The number of ``survivors`` per program as mask rules see it, with a null program read as ''."""
     named = derive(survivors, program_name=or_empty("program_name"))
-    return summarize(named, [*scope_of(survivors), "program_name"], survivors="count(*)")
+    return summarize(named, [*scope_of(survivors), "program_name"], survivors=f"sum({weight})")
 
 
-def uncovered_programs(survivors: DataFrame, masks: RuleSet, config: ReportConfig) -> DataFrame:
+def uncovered_programs(survivors: DataFrame, masks: RuleSet, config: ReportConfig, weight: str = "1L") -> DataFrame:
     """Programs that no supplied rule matches and that name no known funding; someone should decide on a rule.
 
-    Where no rules were supplied there is nothing to keep complete, and nothing is listed.
+    Where no rules were supplied there is nothing to keep complete, and nothing is listed. Each row stands for
+    ``weight`` enrollments.
     """
     funded = any_of(f"contains(program_name, {literal(keyword)})" for keyword in config.funding_keywords)
-    programs = program_sizes(survivors).where(f"NOT {funded}")
+    programs = program_sizes(survivors, weight).where(f"NOT {funded}")
     is_uncovered = f"size(rules) > 0 AND NOT exists(rules, rule -> {meets_attached(programs)})"
     return masks.attach(programs).where(is_uncovered).drop("rules")

@@ -22,6 +22,7 @@ MATCH_TYPES = {
 ROUTING_COLUMNS = ("program_name", "office_location")
 
 IS_UNROUTED = "size(site_tabs) = 0"
+ALL_TABS = f"concat(array({literal(ALL_TAB)}), site_tabs)"
 TAB_ENTRY = "struct(tab_name, tab_order, layout, sheet_no)"
 
 
@@ -104,7 +105,7 @@ def lines_of(placed: DataFrame) -> DataFrame:
 
 def fan_out(routed: DataFrame) -> DataFrame:
     """Repeat each row of `with_site_tabs` once per ``tab_name`` it appears on, the All tab included."""
-    return derive(routed, tab_name=f"explode(concat(array({literal(ALL_TAB)}), site_tabs))")
+    return derive(routed, tab_name=f"explode({ALL_TABS})")
 
 
 def route(rows: DataFrame, routes: RuleSet) -> DataFrame:
@@ -112,12 +113,12 @@ def route(rows: DataFrame, routes: RuleSet) -> DataFrame:
     return fan_out(with_site_tabs(rows, routes)).drop("site_tabs")
 
 
-def unrouted_programs(routed: DataFrame, weight: str = "1L", is_unrouted: str = IS_UNROUTED) -> DataFrame:
+def unrouted_programs(routed: DataFrame, weight: str = "1L") -> DataFrame:
     """Programs with enrollments that no site would see. Each routed row stands for ``weight`` enrollments."""
     counts = summarize(
         routed,
         [*scope_of(routed), "program_name"],
-        unrouted=f"sum(IF({is_unrouted}, {weight}, 0))",
+        unrouted=f"sum(IF({IS_UNROUTED}, {weight}, 0))",
         survivors=f"sum({weight})",
     )
     return counts.where("unrouted > 0")

@@ -205,5 +205,5 @@ def report_from_workbooks(
     placed = materialize(reports.placed, "placed")
     file_name = file_name or f"{WORKBOOK_NAME}_{config.report_date.isoformat()}.xlsx"
     sheets = write_workbooks(placed, reports.catalog, output_dir, file_name, config, folder_per_drop=False).collect()
-    log_messages(reports.messages(reports.summaries(lines_of(placed))))
+    log_messages(materialize(reports.messages(reports.summaries(lines_of(placed))), "messages"))
     return sheets[0].file

@@ -12,7 +12,7 @@ from hearthroll.functions.indicators import is_overdue
 from hearthroll.functions.sql import summarize
 from hearthroll.operators.archive import Export, rows_of, standing_exports
 from hearthroll.operators.referrals import RECEIVED
-from hearthroll.plans.daily import SiteReport
+from hearthroll.plans.daily import SiteReport, StoredReport
 from hearthroll.scale.scratch import scratch_scope
 from hearthroll.sinks.publication import publish_dates, published_dates, read_dates
 from hearthroll.sinks.tabs import read_tabs
@@ -50,7 +50,8 @@ def backfill(tables: Tables, output_dir: str, config: ReportConfig, dates_per_pa
 def _publish_exports(tables: Tables, exports: Sequence[Export], output_dir: str, config: ReportConfig) -> None:
     notes = {export.export_date: {"export_no": export.export_no} for export in exports}
     report = SiteReport(rows_of(tables.archive, exports), tables, config, tables.absent_columns("enrollment_archive"))
-    publish_dates(tables.spark, output_dir, {**report.tab_datasets(), "manifest": report.manifest(list(notes))}, notes)
+    stored = StoredReport(report)
+    publish_dates(tables.spark, output_dir, stored.datasets(manifest=partial(stored.manifest, list(notes))), notes)
     log.info("Published the exports from %s to %s", min(notes), max(notes))
 
 

@@ -1,24 +1,30 @@
-"""The daily job: build the report, route it to site tabs, lay them out, publish them and audit the run."""
+"""The daily job: build the report, route it to site tabs, lay them out, publish them and audit the run.
+
+Each report row is computed once and stored, and each line of a tab is written once, straight into its file. All counts
+and warnings come from one small census of the stored rows.
+"""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.sql import derive, literal, literals
-from hearthroll.operators.audit import audit_counts
+from hearthroll.operators.audit import audit_counts, census
 from hearthroll.operators.masking import uncovered_programs
 from hearthroll.operators.report import Lookups, build_report
-from hearthroll.operators.routing import IS_UNROUTED, fan_out, routing_rule_set, unrouted_programs, with_site_tabs
+from hearthroll.operators.routing import ALL_TABS, fan_out, routing_rule_set, unrouted_programs, with_site_tabs
+from hearthroll.operators.rules import RuleSet
 from hearthroll.operators.run_log import report_messages
 from hearthroll.operators.tabs import LINE_ORDER, tab_catalog, tab_manifest
 from hearthroll.plans.findings import log_messages
-from hearthroll.scale.ranking import number_slices, sort_into_slices
-from hearthroll.scale.scratch import scratch_scope
-from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
+from hearthroll.scale.parallel import run_together
+from hearthroll.scale.scratch import materialize, scratch_scope
+from hearthroll.scale.slices import SLICE_BYTES, Slices
+from hearthroll.schema import LAYOUTS, TAB_FIELDS, names, scope_of
 from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.tabs import TAB_FOLDER, tab_dataset
@@ -35,100 +41,107 @@ class SiteReport:
     Attributes:
         lookups: The prepared referrals, roster and mask rules.
         catalog: The report's tabs, each with its folder name as ``tab``.
-        lines: One row per survivor and tab that it is on.
+        routed: One row per survivor, with its ``site_tabs``.
     """
 
     def __init__(self, enrollments: DataFrame, tables: Tables, config: ReportConfig, absent: Collection[str] = ()):
+        def open_routes() -> tuple[bool, RuleSet, DataFrame]:
+            supplied = routing_rule_set(tables.routing_rules)
+            routes = routing_rule_set(tables.default_routes) if supplied.is_empty else supplied
+            return supplied.is_empty, routes, derive(tab_catalog(tables.report_tabs, routes, absent), tab=TAB_FOLDER)
+
         self.absent = absent
-        self.lookups = Lookups.of(tables, config)
-        routes = routing_rule_set(tables.routing_rules)
-        self._uses_default_routes = routes.is_empty
-        if routes.is_empty:
-            routes = routing_rule_set(tables.default_routes)
-        self.catalog = derive(tab_catalog(tables.report_tabs, routes, absent), tab=TAB_FOLDER)
-        self._routed = with_site_tabs(build_report(enrollments, self.lookups, config), routes, export=enrollments)
-        self.lines = fan_out(self._routed)
-        self._tab_keys = [*scope_of(enrollments), "sheet_no"]
+        self.lookups, routing = run_together(tables.spark, [partial(Lookups.of, tables, config), open_routes])
+        self._uses_default_routes, routes, self.catalog = routing
+        self.routed = with_site_tabs(build_report(enrollments, self.lookups, config), routes, export=enrollments)
 
     @classmethod
     def of_today(cls, tables: Tables, config: ReportConfig) -> "SiteReport":
         """The report of the current export."""
         return cls(tables.enrollments, tables, config, tables.absent_columns())
 
-    @cached_property
-    def _tabs(self) -> list[Row]:
-        """The catalog in order. It is configuration: its size follows the rule file, not the export."""
-        return sorted(self.catalog.select("sheet_no", "tab_name", "layout", "tab").collect())
+    @property
+    def lines(self) -> DataFrame:
+        """One row per survivor and tab that it is on."""
+        return fan_out(self.routed)
 
-    @cached_property
-    def _sorted_lines(self) -> DataFrame:
-        """The lines in order, computed once and stored. To keep them narrow, a tab is known by its number.
+    def fallbacks(self) -> list[str]:
+        """The built-in behaviours that stand in for absent or empty configuration."""
+        used = {
+            "raw_logins": self.lookups.directory.isEmpty(),
+            "default_masks": self.lookups.supplied_masks.is_empty,
+            "default_routes": self._uses_default_routes,
+        }
+        return [name for name, is_used in used.items() if is_used]
 
-        Survivors have the same order on every tab, so each is shuffled once and only then copied to its tabs.
-        """
-        sheet_no = f"int(array_position({literal(tab.tab_name for tab in self._tabs)}, tab_name))"
 
-        def copy_to_tabs(routed: DataFrame) -> DataFrame:
-            return derive(fan_out(routed), sheet_no=sheet_no, is_unrouted=IS_UNROUTED).drop("site_tabs", "tab_name")
+class StoredReport:
+    """A report that has been computed and stored, ready to be written in any form.
 
-        carried = [*scope_of(self._routed), "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS)]
-        narrow = self._routed.select(*carried)
-        labels = {name: f"{literal(tab[name] for tab in self._tabs)}[sheet_no - 1]" for name in ("tab_name", "tab")}
-        return derive(sort_into_slices(narrow, self._tab_keys, LINE_ORDER, fan_out=copy_to_tabs), **labels)
+    A tab gets one file for each slice of the report that it has lines in. A slice is at most about ``slice_bytes`` of
+    Parquet, so a modest report has one file per tab.
 
-    def _lines_on(self, tabs: Iterable[Row]) -> DataFrame:
-        numbers = literals(tab.sheet_no for tab in tabs)
-        return self._sorted_lines.where(f"sheet_no IN ({numbers})" if numbers else "false")
+    Attributes:
+        census: The numbers of survivors per slice, program and set of site tabs.
+    """
 
-    def survivors(self) -> DataFrame:
-        """Each report row once."""
-        return self._lines_on(tab for tab in self._tabs if tab.tab_name == ALL_TAB)
+    def __init__(self, report: SiteReport, slice_bytes: int = SLICE_BYTES):
+        scope = scope_of(report.routed)
+        narrow = report.routed.select(*scope, "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
+        # The catalog is configuration: its size follows the rule file, not the export.
+        steps = [partial(materialize, narrow, "report"), report.catalog.select("tab_name", "layout", "tab").collect]
+        stored, tabs = run_together(narrow.sparkSession, steps)
+        self._report = report
+        self._tabs: list[Row] = tabs
+        self._slices = Slices(stored, scope, LINE_ORDER, slice_bytes)
+        self.census = materialize(census(self._slices.rows, ["_slice", "program_name", "site_tabs"]), "census")
 
     def numbered(self, layout: str) -> DataFrame:
-        """The lines of one layout's tabs, with their ``row_no``."""
-        return number_slices(self._lines_on(tab for tab in self._tabs if tab.layout == layout), self._tab_keys)
+        """The lines of one layout's tabs, with their ``tab`` and ``row_no``."""
+        shown = [tab.tab for tab in self._tabs if tab.layout == layout]
+        folders = f"map({literals(part for tab in self._tabs for part in (tab.tab_name, tab.tab))})"
+        groups = f"array_intersect(transform({ALL_TABS}, name -> {folders}[name]), {literal(shown)})"
+        counted = derive(self.census, groups=groups, size="survivors")
+        return self._slices.numbered(counted, ["site_tabs"], shown).withColumnRenamed("group", "tab")
 
     def manifest(self, export_dates: Collection[date] = ()) -> DataFrame:
         """The catalog with each tab's size; for archived exports, once per date."""
-        catalog = self.catalog
+        catalog = self._report.catalog
         if export_dates:
             catalog = derive(catalog, export_date=f"explode({literal(export_dates)})")
-        return tab_manifest(catalog, self._sorted_lines)
+        return tab_manifest(catalog, fan_out(self.census), weight="survivors")
 
-    def tab_datasets(self) -> dict[str, Dataset]:
-        """The tabs as they are published."""
-        return {f"{layout}_tabs": tab_dataset(self.numbered(layout), layout, self.absent) for layout in LAYOUTS}
+    def datasets(self, **others: Callable[[], DataFrame]) -> dict[str, Dataset | DataFrame]:
+        """The tabs as they are published, and whatever the other functions build."""
 
-    def fallbacks(self) -> list[str]:
-        """The built-in behaviours that stand in for absent or empty configuration."""
-        used = {
-            "raw_logins": self.lookups.directory.isEmpty(),
-            "default_masks": self.lookups.supplied_masks.is_empty,
-            "default_routes": self._uses_default_routes,
-        }
-        return [name for name, is_used in used.items() if is_used]
+        def tabs(layout: str) -> Dataset:
+            return tab_dataset(self.numbered(layout), layout, self._report.absent)
+
+        builders = {f"{layout}_tabs": partial(tabs, layout) for layout in LAYOUTS}
+        return _build_together(self.census.sparkSession, builders | others)
 
 
 @scratch_scope()
-def publish_site_reports(tables: Tables, output_dir: str, config: ReportConfig) -> Publication:
+def publish_site_reports(
+    tables: Tables, output_dir: str, config: ReportConfig, slice_bytes: int = SLICE_BYTES
+) -> Publication:
     """Run the daily job and publish it under ``<output_dir>/report_date=<date>``, replacing that date whole.
 
     The datasets are the tabs by layout, their ``manifest``, the ``audit`` counts, ``uncovered_programs`` and
     ``unrouted_programs``. The publication's notes list the ``fallbacks`` that were used. Tab sizes and both kinds of
-    program are also logged.
+    program are also logged. ``slice_bytes`` is about the size of the largest files.
     """
     report = SiteReport.of_today(tables, config)
-    fallbacks = report.fallbacks()
+    stored, fallbacks = run_together(tables.spark, [partial(StoredReport, report, slice_bytes), report.fallbacks])
     if fallbacks:
         log.warning("Configuration is absent or empty; falling back to %s", ", ".join(fallbacks))
-    survivors = report.survivors()
-    datasets = {
-        **report.tab_datasets(),
-        "manifest": report.manifest(),
-        "audit": audit_counts(tables.enrollments, tables.referrals, tables.routing_rules, report.lookups, survivors),
-        "uncovered_programs": uncovered_programs(survivors, report.lookups.supplied_masks, config),
-        "unrouted_programs": unrouted_programs(survivors, is_unrouted="is_unrouted"),
-    }
+    sources, masks = (tables.enrollments, tables.referrals, tables.routing_rules), report.lookups.supplied_masks
+    datasets = stored.datasets(
+        manifest=stored.manifest,
+        audit=partial(audit_counts, *sources, report.lookups, stored.census),
+        uncovered_programs=partial(uncovered_programs, stored.census, masks, config, weight="survivors"),
+        unrouted_programs=partial(unrouted_programs, stored.census, weight="survivors"),
+    )
     publication = Publication.of_date(tables.spark, output_dir, config.report_date)
     publication.publish(datasets, fallbacks=fallbacks)
     log_messages(report_messages(*map(publication.read, ("manifest", "uncovered_programs", "unrouted_programs"))))
@@ -141,11 +154,18 @@ def publish_csv_tabs(
 ) -> Publication:
     """Publish every tab as CSV under ``<output_dir>/report_date=<date>``, replacing that date whole."""
     report = SiteReport.of_today(tables, config)
-    manifest = report.manifest()
-    datasets = {
-        f"{layout}_csv": csv_dataset(report.numbered(layout), manifest, layout, report.absent, rows_per_page)
-        for layout in LAYOUTS
-    }
+    stored = StoredReport(report)
+    manifest = stored.manifest()
+
+    def pages(layout: str) -> Dataset:
+        return csv_dataset(stored.numbered(layout), manifest, layout, report.absent, rows_per_page)
+
+    datasets = _build_together(tables.spark, {f"{layout}_csv": partial(pages, layout) for layout in LAYOUTS})
     publication = Publication.of_date(tables.spark, output_dir, config.report_date)
     publication.publish({**datasets, "manifest": manifest}, rows_per_page=rows_per_page)
     return publication
+
+
+def _build_together(spark: SparkSession, builders: Mapping[str, Callable]) -> dict[str, Dataset | DataFrame]:
+    """The cluster stands idle while plans are analysed, so independent ones are built side by side."""
+    return dict(zip(builders, run_together(spark, list(builders.values())), strict=True))

@@ -18,7 +18,10 @@ def log_findings(publication: Publication) -> None:
 
 
 def log_messages(messages: DataFrame) -> None:
-    """Show one run's messages in the operator's log, the largest cases of each kind first."""
-    ordered = messages.coalesce(1).sortWithinPartitions("kind", messages.row_count.desc(), "subject")
+    """Show one run's messages in the operator's log, the largest cases of each kind first.
+
+    They are sorted by range across the cluster and fetched one partition at a time, so no task or list holds them all.
+    """
+    ordered = messages.orderBy("kind", messages.row_count.desc(), "subject")
     for entry in ordered.select("level", "message").toLocalIterator():
         log.log(logging.getLevelNamesMapping()[entry.level.upper()], "%s", entry.message)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,9 +24,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
-    """Submit independent Spark actions at once and wait for all. The first failure is raised."""
+    """Submit independent Spark actions at once, in the caller's context, and wait. The first failure is raised."""
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
