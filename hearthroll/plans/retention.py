@@ -2,16 +2,17 @@
 
 A client has departed if the archive knows them, but neither today's export nor any export from the cutoff on does.
 
-Hearthroll never deletes files that an earlier run made. A store is therefore written once, with only the rows that
-may stay, so no removed row is ever in it. To purge with a later cutoff, take `stored_tables` as the input of a new
-store, and let your retention job expire the old one.
+The first purge fills the store with only the rows that may stay. Each later one reads the store itself, and commits
+what still stays as its next run. Hearthroll never deletes files that an earlier run made: the folders of the runs
+before hold the removed rows until your retention job expires them. `folders_to_expire` lists them, and every purge
+warns of them until they are gone.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthroll.errors import InputError
 from hearthroll.functions.sql import derive, literal, summarize, union_all
 from hearthroll.operators.referrals import REFERRED_CLIENT
 from hearthroll.scale.joins import lookup_join
@@ -19,38 +20,43 @@ from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.sinks.publication import Publication
 from hearthroll.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # The tables that hold personal data, and the client that a row of each belongs to.
 CLIENT_OF = {"enrollment_archive": "client_id", "legal_referrals": REFERRED_CLIENT}
 
 
 @scratch_scope()
 def purge_departed(tables: Tables, store_dir: str, cutoff: date) -> Publication:
-    """Store both tables, with all their columns, without the departed clients' rows, and count what was ``removed``.
+    """Take the departed clients' rows out of both stored tables; a new store is filled from ``tables``.
 
-    The tables are committed together, so a restart after a stop neither loses nor doubles a row. A finished store is
-    checked and left as it is.
+    The tables keep all their columns. ``removed`` counts the rows and clients that went, and ``ledger`` keeps those
+    counts for every purge, by ``purge_no`` and ``cutoff``. All are committed together, so a restart after a stop
+    neither loses nor doubles a row. A store that holds no departed client is left as it is.
     """
     store = Publication(tables.spark, store_dir)
     sources = stored_tables(store) if store.names else {name: tables.as_stored(name) for name in CLIENT_OF}
+    departed = materialize(departed_clients(sources["enrollment_archive"], tables.enrollments, cutoff), "departed")
+    if not store.names or not departed.isEmpty():
+        _publish_without(store, sources, departed, cutoff)
+    for folder in folders_to_expire(store):
+        log.warning("%s is superseded, but may hold personal data of departed clients until it is expired", folder)
+    return store
+
+
+def departed_clients(archive: DataFrame, enrollments: DataFrame, cutoff: date) -> DataFrame:
+    """The ``client_id`` of everyone whom only exports from before the cutoff show. Superseded takes count."""
     sightings = union_all(
-        sources["enrollment_archive"].selectExpr("client_id", f"export_date >= {literal(cutoff)} AS is_recent"),
-        tables.enrollments.selectExpr("client_id", "true AS is_recent"),
+        archive.selectExpr("client_id", f"export_date >= {literal(cutoff)} AS is_recent"),
+        enrollments.selectExpr("client_id", "true AS is_recent"),
     )
-    clients = summarize(sightings, ["client_id"], _departed="count_if(is_recent) = 0")
-    departed = clients.where("_departed AND client_id IS NOT NULL").withColumnRenamed("client_id", "_client")
-    departed = materialize(departed, "departed")
-    if store.names:
-        if not departed.isEmpty():
-            raise InputError(f"{store_dir} holds clients who have departed since; purge from it into a new store")
-        return store
+    clients = summarize(sightings.where("client_id IS NOT NULL"), ["client_id"], is_recent="bool_or(is_recent)")
+    return clients.where("NOT is_recent").select("client_id")
 
-    keyed = {name: derive(rows, _client=CLIENT_OF[name]) for name, rows in sources.items()}
-    marked = {name: lookup_join(rows, departed, ["_client"]) for name, rows in keyed.items()}
-    counts = ("count(*) AS removed_rows", "count(DISTINCT _client) AS removed_clients")
-    removed = (rows.where("_departed").selectExpr(f"'{name}' AS table_name", *counts) for name, rows in marked.items())
-    kept = {name: rows.where("_departed IS NULL").drop("_client", "_departed") for name, rows in marked.items()}
-    store.publish({**kept, "removed": union_all(*removed)}, cutoff=cutoff.isoformat())
-    return store
+
+def folders_to_expire(store: Publication) -> list[str]:
+    """The store's folders that readers no longer follow. Once they are gone, no file holds a removed row."""
+    return store.superseded_runs()
 
 
 def stored_tables(store: Publication) -> dict[str, DataFrame]:
@@ -65,3 +71,18 @@ def inventory(store: Publication) -> DataFrame:
         for name, table in stored_tables(store).items()
     )
     return summarize(union_all(*rows), ["table_name", "src_row", "client_id"], copies="count(*)")
+
+
+def _publish_without(store: Publication, sources: dict[str, DataFrame], departed: DataFrame, cutoff: date) -> None:
+    flags = departed.selectExpr("client_id AS _client", "true AS _departed")
+    keyed = {name: derive(rows, _client=CLIENT_OF[name]) for name, rows in sources.items()}
+    marked = {name: lookup_join(rows, flags, ["_client"]) for name, rows in keyed.items()}
+    kept = {name: rows.where("_departed IS NULL").drop("_client", "_departed") for name, rows in marked.items()}
+
+    counts = ("count(*) AS removed_rows", "count(DISTINCT _client) AS removed_clients")
+    gone = (rows.where("_departed").selectExpr(f"'{name}' AS table_name", *counts) for name, rows in marked.items())
+    removed, purge_no = materialize(union_all(*gone), "removed"), store.notes.get("purge_no", 0) + 1
+    ledger = removed.selectExpr(f"{purge_no} AS purge_no", f"{literal(cutoff)} AS cutoff", "*")
+    if "ledger" in store.names:
+        ledger = store.read("ledger").unionByName(ledger)
+    store.publish({**kept, "removed": removed, "ledger": ledger}, cutoff=cutoff.isoformat(), purge_no=purge_no)

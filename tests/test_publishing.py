@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthroll import Tables
-from hearthroll.errors import InputError, MissingColumnsError
+from hearthroll.errors import MissingColumnsError
 from hearthroll.plans.backfill import backfill, published_totals
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
 from hearthroll.plans.enrollment_state import EnrollmentState, update_enrollment_state
-from hearthroll.plans.retention import purge_departed, stored_tables
+from hearthroll.plans.retention import folders_to_expire, inventory, purge_departed, stored_tables
 from hearthroll.queries.quality import quarantine_enrollments
 from hearthroll.sinks.csv_tabs import read_csv_tabs
 from hearthroll.sinks.publication import Publication, publish, published_dates
@@ -201,6 +201,25 @@ def test_no_file_of_a_purged_store_holds_a_departed_client(spark, tmp_path, stop
     on_disk = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
     assert not [row for row in on_disk if row.get("client_id") == 1 or row.get("client_ref") == "1.0"]
 
-    with pytest.raises(InputError, match="into a new store"):
-        purge(given, "store", 18)
     assert purge(stored_tables(store), "later", 18).read("enrollment_archive").count() == 2
+
+
+def test_a_later_cutoff_purges_the_same_store(spark, data_dir, tmp_path, stop_at_commit, caplog):
+    first = purge_departed(Tables(spark, data_dir), str(tmp_path), date(2026, 4, 1))
+    old_run = str(Path(first.path("removed")).parent)
+    today = Tables(spark, enrollments=f"{data_dir}/enrollments.parquet")
+    stop_at_commit(1)
+    with pytest.raises(InterruptedError):
+        purge_departed(today, str(tmp_path), date(2026, 5, 4))
+    assert Publication(spark, str(tmp_path)).notes == first.notes
+
+    store = purge_departed(today, str(tmp_path), date(2026, 5, 4))
+    assert_same_rows(inventory(store), expected(data_dir, "purge_departed_clients"))
+    ledger = rows(store.read("ledger"))
+    assert {(entry["purge_no"], entry["cutoff"].month) for entry in ledger if entry["removed_rows"]} == {(1, 4), (2, 5)}
+    for name, kept in stored_tables(store).items():
+        removed = sum(entry["removed_rows"] for entry in ledger if entry["table_name"] == name)
+        assert kept.count() + removed == pq.read_metadata(f"{data_dir}/{name}.parquet").num_rows
+
+    others = {str(run) for run in tmp_path.glob("run=*")} - {str(Path(store.path("removed")).parent)}
+    assert set(folders_to_expire(store)) == others and old_run in others and old_run in caplog.text
