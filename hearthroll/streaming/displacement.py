@@ -1,69 +1,81 @@
-"""Turning a stream of export rows into the changes that they make to the set of survivors."""
+"""Turning a stream of export rows into the changes that they make to the set of survivors.
+
+Enrollments are hashed into buckets. A bucket's state is an Arrow table of its enrollments' best rows so far, and a
+batch is compared with it by one sort, so the cost in Python is per bucket and not per row, however the ids are spread.
+"""
 
-import json
 import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hearthroll.functions.indicators import EVENT_KEY
+from hearthroll.functions.sql import derive
 from hearthroll.functions.text import or_empty
-from hearthroll.schema import ENROLLMENT_KEY
 
 # The state logic travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Neighbouring ids share a state entry, which spreads the cost of a call into Python and keeps entries small.
-CLIENTS_PER_ENTRY = 256
-
-_PRECEDENCE = ["unlabelled", "event_key", "src_row"]
-_CHANGE = "entry string, change long"
+# Ids are text here, because pandas would round a column of integers that has nulls.
+_ENROLLMENT = {"client": "string(client_id)", "program_name": "program_name"}
+_PRECEDENCE = {"unlabelled": "event_label IS NULL", "event_key": or_empty(EVENT_KEY), "src_row": "src_row"}
 
 
-def survivor_changes(enrollments: DataFrame, columns: Sequence[str]) -> DataFrame:
+def survivor_changes(enrollments: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
     """The given columns with a ``change``: +1 for each new survivor, and -1 for each that a better row displaces.
 
-    Each enrollment's best row so far lives in Spark's state store, so a batch touches only its own clients.
+    A batch reads and rewrites only the buckets that it has rows for. Their number must not change between runs.
     """
-    contenders = enrollments.selectExpr(
-        f"client_id DIV {CLIENTS_PER_ENTRY} AS clients",
-        f"to_json(struct({', '.join(ENROLLMENT_KEY)})) AS enrollment",
-        "event_label IS NULL AS unlabelled",
-        f"{or_empty(EVENT_KEY)} AS event_key",
-        "src_row",
-        f"to_json(struct({', '.join(columns)})) AS entry",
-    )
-    changes = (
-        contenders.mapInArrow(_best_of_each_batch, contenders.schema.toNullable())
-        .groupBy("clients")
-        .applyInPandasWithState(_displace, _CHANGE, "best string", "update", GroupStateTimeout.NoTimeout)
-    )
-    entry = F.from_json("entry", enrollments.select(*columns).schema)
-    return changes.select(entry.alias("entry"), "change").select("entry.*", "change")
+    rows = derive(enrollments, **_ENROLLMENT, **_PRECEDENCE)
+    rows = rows.select(*dict.fromkeys([*_ENROLLMENT, *_PRECEDENCE, *columns]))
+    schema, changed = to_arrow_schema(rows.schema.toNullable()), [*columns, "change"]
+
+    def displace(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = before = pa.ipc.open_stream(bytes(state.get[0])).read_all() if state.exists else schema.empty_table()
+        for frame in frames:
+            best, changes = contest(held, pa.Table.from_pandas(frame, schema, preserve_index=False))
+            if len(changes):
+                held = best
+                yield changes.select(changed).to_pandas()
+        if held is not before:
+            state.update((_serialized(held),))
+
+    contenders = rows.mapInArrow(_best_of_each_batch, rows.schema.toNullable())
+    dealt = derive(contenders, bucket=f"pmod(xxhash64({', '.join(_ENROLLMENT)}), {buckets:d})").groupBy("bucket")
+    output = derive(rows, change="0L").select(changed).schema.toNullable()
+    return dealt.applyInPandasWithState(displace, output, "best binary", "update", GroupStateTimeout.NoTimeout)
+
+
+def contest(held: pa.Table, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Each enrollment's best row of both tables, and the rows that gain or lose that place, with their ``change``."""
+    rows = pa.concat_tables([held, arrived])
+    is_best = _is_best(rows)
+    change = is_best.astype(np.int64) - (np.arange(len(rows)) < len(held))
+    return rows.filter(is_best), rows.append_column("change", pa.array(change)).filter(change != 0)
+
+
+def _is_best(rows: pa.Table) -> np.ndarray:
+    """Whether each row is its enrollment's first in order of precedence. Of equal rows, the earlier one wins."""
+    numbered = rows.select([*_ENROLLMENT, *_PRECEDENCE]).append_column("number", pa.array(np.arange(len(rows))))
+    ranked = numbered.sort_by([(column, "ascending") for column in _PRECEDENCE])
+    winners = ranked.group_by(list(_ENROLLMENT), use_threads=False).aggregate([("number", "first")])
+    return np.bincount(winners["number_first"].to_numpy(), minlength=len(rows)) > 0
 
 
 def _best_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stateful steps have no map side, so a much-repeated enrollment is trimmed here, before the shuffle."""
     for batch in batches:
-        ranked = batch.sort_by([(column, "ascending") for column in _PRECEDENCE])
-        yield ranked.filter(~ranked["enrollment"].to_pandas().duplicated().to_numpy())
-
-
-def _displace(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best, changes = json.loads(state.get[0]) if state.exists else {}, Counter()
-    for frame in frames:
-        for enrollment, *row in zip(*(frame[column].tolist() for column in ("enrollment", *_PRECEDENCE, "entry"))):
-            holder = best.get(enrollment)
-            if holder is None or row < holder:
-                best[enrollment] = row
-                changes[row[-1]] += 1
-                changes.subtract(holder[-1:] if holder else ())
-    if changes:
-        state.update((json.dumps(best),))
-        yield pd.DataFrame({"entry": list(changes), "change": list(changes.values())})
+        yield batch.filter(_is_best(pa.table(batch)))
+
+
+def _serialized(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows.combine_chunks())
+    return sink.getvalue().to_pybytes()

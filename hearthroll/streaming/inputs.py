@@ -53,7 +53,7 @@ def watch_drop_folders(
 ) -> DataFrame:
     """The table of files that have landed in ``<root>/<drop>/<folder>/``, streamed from a journal of arrivals.
 
-    The journal is brought up to date now. To feed a stream that keeps running, call `note_arrivals` on a schedule.
+    The journal is brought up to date now. `FolderIntake` also keeps it so while its stream runs.
     """
     schema = note_arrivals(spark, root, journal_dir).schema
     return spark.readStream.schema(schema).options(**_pacing(files_per_batch)).parquet(journal_dir)

@@ -1,12 +1,25 @@
 """Decoding workbooks as they land."""
 
-from pyspark.sql import DataFrame
+import logging
+import threading
+from contextlib import suppress
+
+from pyspark import inheritable_thread_target
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hearthroll.functions.sql import derive
+from hearthroll.scale.scratch import scratch_scope
 from hearthroll.sources.files import candidate_workbooks
 from hearthroll.sources.sheets import IS_FILE_ROW, decode_cells, long_cells, unreadable_files
+from hearthroll.streaming.inputs import note_arrivals, watch_drop_folders
 from hearthroll.streaming.jobs import AppendJob
 
+log = logging.getLogger(__name__)
+
+LIST_EVERY_SECONDS = 60
+
 
 class WorkbookIntake(AppendJob):
     """Decodes each newly landed workbook exactly once.
@@ -34,3 +47,29 @@ class WorkbookIntake(AppendJob):
 
     def _files(self) -> DataFrame:
         return super().result().where("part != 'cells'")
+
+
+class FolderIntake(WorkbookIntake):
+    """The intake of ``<root>/<drop>/<folder>/``. For as long as it runs, it lists those folders for new files."""
+
+    def __init__(self, spark: SparkSession, root: str, output_dir: str, every_seconds: float = LIST_EVERY_SECONDS):
+        self._root, self._journal_dir, self._every_seconds = root, f"{output_dir}/arrivals", every_seconds
+        super().__init__(watch_drop_folders(spark, root, self._journal_dir), output_dir)
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start or resume the stream. Its listing ends with it."""
+        query = super().start(**trigger)
+        if "availableNow" not in trigger:
+            follow = inheritable_thread_target(self.spark)(self._follow)
+            threading.Thread(target=follow, args=[query], name=f"arrivals-{query.runId}", daemon=True).start()
+        return query
+
+    def _follow(self, query: StreamingQuery) -> None:
+        # A failure of the stream itself is reported to whoever holds the query.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(self._every_seconds):
+                try:
+                    with scratch_scope():
+                        note_arrivals(self.spark, self._root, self._journal_dir)
+                except Exception:
+                    log.exception("Could not list %s; the next listing will pick up what it missed", self._root)

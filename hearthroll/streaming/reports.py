@@ -15,6 +15,7 @@ from hearthroll.operators.report import Lookups, build_report, enrich, normalize
 from hearthroll.operators.routing import ROUTING_COLUMNS, route
 from hearthroll.operators.rules import RuleSet
 from hearthroll.scale.joins import fits_broadcast
+from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.schema import ENROLLMENT_KEY, REPORT_FIELDS, names
 from hearthroll.sinks.publication import Publication, publish_dates, published_dates, read_dates
@@ -22,6 +23,8 @@ from hearthroll.storage import Location
 from hearthroll.streaming.displacement import survivor_changes
 from hearthroll.streaming.jobs import StreamJob, UpsertJob
 
+BUCKETS_PER_TASK = 32
+
 
 def stored_report_date(spark: SparkSession, output_dir: str) -> date | None:
     """The report date of the stream that keeps its output in this folder, if it has one."""
@@ -38,6 +41,19 @@ def _hold_report_date(spark: SparkSession, output_dir: str, config: ReportConfig
         raise InputError(f"{output_dir} reports on {stored}; use a new output folder for {config.report_date}")
 
 
+def _hold_bucket_count(spark: SparkSession, output_dir: str, wanted: int | None) -> int:
+    """State is filed by bucket, so an output keeps the number that it started with, whatever cluster resumes it."""
+    file = Location(spark, f"{output_dir}/_state_buckets")
+    if not file.exists():
+        if Location(spark, f"{output_dir}/_checkpoint").exists():
+            raise InputError(f"{output_dir} holds state of another layout; use a new output folder")
+        file.create_text(str(wanted or BUCKETS_PER_TASK * task_count(spark)))
+    held = int(file.read_text())
+    if wanted not in (None, held):
+        raise InputError(f"{output_dir} keeps its state in {held} buckets; use a new output folder for {wanted}")
+    return held
+
+
 def live_report(enrollments: DataFrame, lookups: Lookups, config: ReportConfig, output_dir: str) -> StreamJob:
     """The main report as a stored table. The state is each enrollment's best row so far; a better one replaces it."""
     _hold_report_date(enrollments.sparkSession, output_dir, config)
@@ -59,15 +75,19 @@ class LiveTabCounts(StreamJob):
     """Rows and overdue rows per tab, published after each batch.
 
     When a batch brings an enrollment a better row, the old one is subtracted from its tabs and the new one added to
-    its own. A batch reads nothing but its own rows, their clients' state and the last counts.
+    its own. A batch reads nothing but its own rows, the state of their buckets and the last counts. For a large export,
+    start with one of the ``buckets`` for every few thousand enrollments that you expect.
     """
 
     COLUMNS = ("src_row", "event_label", "client_id", "last_note", *ROUTING_COLUMNS)
 
-    def __init__(self, enrollments: DataFrame, routes: RuleSet, config: ReportConfig, output_dir: str):
+    def __init__(
+        self, enrollments: DataFrame, routes: RuleSet, config: ReportConfig, output_dir: str, buckets: int | None = None
+    ):
         _hold_report_date(enrollments.sparkSession, output_dir, config)
+        buckets = _hold_bucket_count(enrollments.sparkSession, output_dir, buckets)
         rows = derive(with_contact_gap(enrollments.select(*self.COLUMNS), config), is_overdue=is_overdue(config))
-        super().__init__(survivor_changes(rows, [*ROUTING_COLUMNS, "is_overdue"]), output_dir)
+        super().__init__(survivor_changes(rows, [*ROUTING_COLUMNS, "is_overdue"], buckets), output_dir)
         self._routes = routes
 
     def _writer(self) -> DataStreamWriter:

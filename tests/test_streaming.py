@@ -2,18 +2,26 @@
 
 import os
 import random
+import threading
+import time
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hearthroll import Tables
+from hearthroll.errors import InputError
 from hearthroll.operators.report import Lookups
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.queries.index import all_queries
 from hearthroll.sinks.publication import Publication, published_dates
+from hearthroll.streaming.displacement import contest
 from hearthroll.streaming.inputs import LiveFolders, replay, watch_drop_folders, watch_table
-from hearthroll.streaming.intake import WorkbookIntake
+from hearthroll.streaming.intake import FolderIntake, WorkbookIntake
 from hearthroll.streaming.jobs import AppendJob
 from hearthroll.streaming.reports import LiveDatedReports, LiveTabCounts, live_report
 from hearthroll.streaming.upserts import MAX_LAYERS, UpsertTable
@@ -80,6 +88,52 @@ def test_a_displaced_row_leaves_its_tabs(spark, routes, tmp_path):
     assert counts_after(enrollment(None, None, "At Entry", src_row=2)) == [("All", 1, 0)]
 
 
+CONTENDERS = pa.schema(
+    {"client": "string", "program_name": "string", "unlabelled": "bool", "event_key": "string", "src_row": "int64"}
+)
+keys = st.sampled_from([None, "", "1"])
+contenders = st.tuples(keys, keys, st.booleans(), st.sampled_from("Aaé"), st.integers(0, 3))
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(contenders, max_size=8), max_size=4))
+def test_the_changes_of_all_batches_add_up_to_the_survivors(batches):
+    held, totals = CONTENDERS.empty_table(), Counter()
+    for batch in batches:
+        held, changes = contest(held, pa.Table.from_struct_array(pa.array(batch, pa.struct(CONTENDERS))))
+        for *row, change in zip(*changes.to_pydict().values()):
+            totals[tuple(row)] += change
+    worst_first = sorted((row for batch in batches for row in batch), key=lambda row: row[2:], reverse=True)
+    assert totals == Counter({row[:2]: row for row in worst_first}.values())
+
+
+def test_huge_ids_stay_apart_and_the_buckets_cannot_change(spark, routes, tmp_path):
+    land(tmp_path / "in", arrow_table("enrollments", [enrollment(client, "x") for client in (2**62, 2**62 + 1, None)]))
+    stream = watch_table(spark, "enrollments", str(tmp_path / "in"))
+    assert LiveTabCounts(stream, routes, CONFIG, str(tmp_path / "out"), 1).catch_up().collect() == [("All", 3, 0)]
+    with pytest.raises(InputError, match="in 1 buckets"):
+        LiveTabCounts(stream, routes, CONFIG, str(tmp_path / "out"), 2)
+
+
+def test_a_running_intake_sees_a_file_that_lands_later(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "8" / "referrals").mkdir(parents=True)
+    (tmp_path / "8" / "referrals" / "late.xlsx").write_bytes(workbook(["Event"], ["At Entry"]))
+    job = FolderIntake(spark, str(tmp_path / "in"), str(tmp_path / "out"), every_seconds=0.5)
+    query = job.start(processingTime="1 second")
+    [listing] = [thread for thread in threading.enumerate() if thread.name == f"arrivals-{query.runId}"]
+    try:
+        (tmp_path / "8").rename(tmp_path / "in" / "8")
+        deadline = time.monotonic() + 120
+        while job.result().isEmpty() and time.monotonic() < deadline:
+            time.sleep(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    listing.join(120)
+    assert job.result().select("drop_id", "cell_count").collect() == [(8, 1)] and not listing.is_alive()
+
+
 def test_a_batch_republishes_only_its_own_dates(spark, lookups, tmp_path):
     output = str(tmp_path / "out")
 
