@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from hearthroll.plans.agencies import deliver_workbooks, publish_agency_reports,
 from hearthroll.plans.backfill import backfill
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
 from hearthroll.plans.enrollment_state import update_enrollment_state
+from hearthroll.plans.extract import MIN_CLIENTS, publish_extract
 from hearthroll.plans.retention import purge_departed
 from hearthroll.queries.index import all_queries
 from hearthroll.session import build_session
@@ -22,6 +24,7 @@ from hearthroll.sources.edited_files import EDITED_TABLES, read_edited_file
 from hearthroll.sources.files import FOLDERS, read_drop_folders
 from hearthroll.sources.tables import TABLE_FIELDS, Tables
 from hearthroll.streaming.inputs import LiveFolders
+from hearthroll.streaming.intake import LIST_EVERY_SECONDS, FolderIntake
 from hearthroll.streaming.reports import stored_report_date
 
 
@@ -70,11 +73,23 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", default=".", help="folder to write to (default: the current one)")
     report.add_argument("--name", help="name of the file (default: one with the report date)")
 
-    purge = commands.add_parser("purge", parents=[common], help="Store the history without departed clients.")
+    purge = commands.add_parser("purge", parents=[common], help="Take departed clients out of the stored history.")
     purge.set_defaults(run=_run_purge)
     purge.add_argument("--cutoff", required=True, type=date.fromisoformat, help="clients not seen from this day on go")
     purge.add_argument("--output", required=True, help="folder of the store")
 
+    extract = commands.add_parser("extract", parents=[common], help="Publish the report for outside analysts.")
+    extract.set_defaults(run=_run_extract)
+    extract.add_argument("--secret-file", required=True, type=Path, help="file whose bytes key the client tokens")
+    extract.add_argument("--min-clients", type=int, default=MIN_CLIENTS, help="fewest clients that may share traits")
+    extract.add_argument("--output", required=True, help="folder to publish to")
+
+    intake = commands.add_parser("intake", help="Keep decoding the workbooks that land in the agencies' folders.")
+    intake.set_defaults(run=_run_intake)
+    intake.add_argument("--drops", required=True, help="folder of real files, <drop>/<folder>/<file>")
+    intake.add_argument("--every", type=float, default=LIST_EVERY_SECONDS, help="seconds between listings")
+    intake.add_argument("--output", required=True, help="folder of the job's output and checkpoint")
+
     streams = [name for name, query in all_queries().items() if _takes(query, "live")]
     stream = commands.add_parser("stream", parents=[common], help="Bring a streaming job up to date with its input.")
     stream.set_defaults(run=_run_stream)
@@ -135,6 +150,16 @@ def _run_purge(options: argparse.Namespace) -> None:
     purge_departed(Tables(build_session(), options.input), options.output, options.cutoff).read("removed").show()
 
 
+def _run_extract(options: argparse.Namespace) -> None:
+    tables, secret = Tables(build_session(), options.input), options.secret_file.read_bytes()
+    print(publish_extract(tables, options.output, _config(options), secret, options.min_clients).path("extract"))
+
+
+def _run_intake(options: argparse.Namespace) -> None:
+    job = FolderIntake(build_session(), options.drops, options.output, options.every)
+    job.start(processingTime=f"{options.every} seconds").awaitTermination()
+
+
 def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 

@@ -67,6 +67,7 @@ class ReportConfig:
         unfunded_programs: Programs masked when there is no mask rule at all.
         funding_keywords: Literal words that excuse a program from having a mask rule.
         shared_logins: Logins that are queues rather than people.
+        recert_period_days: Eligibility must be certified again within this many days.
     """
 
     report_date: date = field(default_factory=date.today)
@@ -75,3 +76,4 @@ class ReportConfig:
     unfunded_programs: tuple[str, ...] = UNFUNDED_PROGRAMS
     funding_keywords: tuple[str, ...] = FUNDING_KEYWORDS
     shared_logins: tuple[str, ...] = ("intake_queue",)
+    recert_period_days: int = 90

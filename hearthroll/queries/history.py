@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.analytics import estimates, history
+from hearthroll.analytics.service_history import service_events
 from hearthroll.config import ReportConfig
 from hearthroll.learning.forecasts import contact_lapse_risk
 from hearthroll.operators.archive import Timeline
+from hearthroll.operators.masking import mask_rule_set, masks_in_force
 from hearthroll.operators.routing import routing_rule_set
 from hearthroll.plans.enrollment_state import update_enrollment_state
 from hearthroll.plans.retention import inventory, purge_departed
@@ -34,6 +36,15 @@ def staff_assignment_history(spark: SparkSession, data_dir: str, output_dir: str
     return publish(output_dir, periods=periods).read("periods")
 
 
+def rebuild_service_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: ReportConfig = SNAPSHOT
+) -> DataFrame:
+    """The published history of the contacts and recertifications that each export overwrites, and which were late."""
+    tables = Tables(spark, data_dir)
+    events = service_events(tables.archive, masks_in_force(mask_rule_set(tables.mask_rules), config), config)
+    return publish(output_dir, events=events).read("events")
+
+
 def overdue_trend(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """Each tab's share of overdue contacts from export to export."""
     tables = Tables(spark, data_dir)
@@ -74,5 +85,5 @@ def exit_outcomes(spark: SparkSession, data_dir: str, config: ReportConfig = SNA
 def purge_departed_clients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2026, 5, 4)
 ) -> DataFrame:
-    """Store the archive and the referrals without the clients who left before the cutoff, and list what stays."""
+    """Take the clients who left before the cutoff out of the stored archive and referrals, and list what stays."""
     return inventory(purge_departed(Tables(spark, data_dir), output_dir or fresh_folder(spark, "store"), cutoff))

@@ -1,10 +1,13 @@
 """The publishing jobs, each returning what it published."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
 from hearthroll.plans.backfill import backfill, published_totals
 from hearthroll.plans.daily import publish_csv_tabs, publish_site_reports
+from hearthroll.plans.extract import MIN_CLIENTS, publish_extract
 from hearthroll.queries import SNAPSHOT
 from hearthroll.scale.scratch import fresh_folder
 from hearthroll.sinks.csv_tabs import read_csv_tabs
@@ -43,3 +46,20 @@ def backfill_dated_reports(
     output_dir = output_dir or fresh_folder(spark, "backfill")
     backfill(Tables(spark, data_dir), output_dir, config)
     return published_totals(spark, output_dir, config)
+
+
+def pseudonymous_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ReportConfig = SNAPSHOT,
+    secret: bytes | None = None,
+    min_clients: int = MIN_CLIENTS,
+) -> DataFrame:
+    """The report for outside analysts, with tokens for ids and with rare traits hidden.
+
+    Without a secret, a random one is used and forgotten, so the tokens can be linked to no other extract.
+    """
+    output_dir = output_dir or fresh_folder(spark, "extract")
+    secret = secrets.token_bytes() if secret is None else secret
+    return publish_extract(Tables(spark, data_dir), output_dir, config, secret, min_clients).read("extract")
