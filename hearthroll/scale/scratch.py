@@ -12,6 +12,7 @@ from hearthroll.scale.parallel import is_single_machine
 from hearthroll.storage import Location
 
 _made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+_compression: ContextVar[str | None] = ContextVar("compression", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,17 +42,19 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(compression: str | None = None) -> Iterator[None]:
     """Remove the temporary folders made in this block, or decorated function, when it ends.
 
-    It suits work that publishes its result: no DataFrame that outlives the block may read those folders.
+    It suits work that publishes its result: no DataFrame that outlives the block may read those folders. Tables
+    stored within it use the given ``compression``, or else that of the enclosing scope or the session.
     """
     made: list[Location] = []
-    token = _made_in_scope.set(made)
+    token, compression_token = _made_in_scope.set(made), _compression.set(compression or _compression.get())
     try:
         yield
     finally:
         _made_in_scope.reset(token)
+        _compression.reset(compression_token)
         for location in made:
             location.release_temporary_folder()
 
@@ -64,5 +67,5 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     """
     spark = frame.sparkSession
     path = f"{temporary_folder(spark, label)}/rows"
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path, compression=_compression.get())
     return spark.read.schema(frame.schema).parquet(path)
