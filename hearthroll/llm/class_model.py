@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hearthroll.functions.sql import summarize
 from hearthroll.llm.arrays import Batches, numbers, owners
 from hearthroll.llm.exchange import Clustering, endings_of, log_likelihood, ngram_cells, seed_classes
-from hearthroll.llm.frames import distilled, lean_disk, share, texts_of
+from hearthroll.llm.frames import COMPRESSION, distilled, lean_disk, share, texts_of
 from hearthroll.llm.word_blocks import ABSENT, BROADCAST_BYTES, read_alone, read_beside, store_blocks
 from hearthroll.scale.scratch import materialize, temporary_folder
 
@@ -74,7 +74,7 @@ def fit_class_model(
         clustering, ngrams = _cluster(blocks, exchanged, n_classes, max(order, 2), passes, broadcast_bytes)
         fill = partial(_with_ending_classes, ending_classes=clustering.ending_classes)
         classed = counts.join(clustering.table, "word", "left").mapInArrow(fill, "word binary, n long, class long")
-        classed.write.parquet(path)
+        classed.write.parquet(path, compression=COMPRESSION)
     vocabulary = spark.read.schema(classed.schema).parquet(path)
 
     words = np.bincount(*numbers(summarize(vocabulary, ["class"], n="count(*)").toArrow(), "class", "n"), n_classes)

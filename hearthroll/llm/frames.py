@@ -22,10 +22,8 @@ DOCUMENT = ["doc_id", "doc_key"]
 # For steps that work on characters. Spark lets a string hold any bytes.
 VALID_TEXT = "make_valid_utf8(string(text))"
 
-LEAN_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+LEAN_DISK = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+COMPRESSION = "zstd"
 WORTH_SPREADING_BYTES = range(1 << 20, 256 << 20)
 BUCKETS_PER_PARTITION = 8
 
@@ -103,7 +101,7 @@ def lean_disk(spark: SparkSession) -> Iterator[None]:
     try:
         for key, value in LEAN_DISK.items():
             spark.conf.set(key, value)
-        with scratch_scope():
+        with scratch_scope(COMPRESSION):
             yield
     finally:
         for key, value in before.items():
@@ -122,7 +120,7 @@ def distilled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = f"{temporary_folder(spark, build.__name__.strip('_'))}/rows"
         with lean_disk(spark):
             result = build(frame, *args, **options)
-            result.write.parquet(path)
+            result.write.parquet(path, compression=COMPRESSION)
         return spark.read.schema(result.schema).parquet(path)
 
     return run

@@ -3,7 +3,7 @@
 A document's size is its number of words between ASCII white space; a null or empty text has none. The null source is
 a source like any other. A source without words or weight gives nothing. The draw for a document's last copy depends
 only on the seed, its id (null or not) and its text, so reruns agree and repeated rows are treated alike. No
-documents give no rows.
+documents give no rows. A text of any length is read whole by one task, in memory proportional to it.
 """
 
 import math

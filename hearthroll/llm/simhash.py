@@ -3,7 +3,8 @@
 Words are split at ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle. A null or
 wordless text has the fingerprint zero and is linked like any other. A tied bit is 0. Every input row gets a result, so
 repeated rows repeat. A null id is never the smallest of a group, and a group of only null ids has a null
-``component_id``. No documents give no rows.
+``component_id``. No documents give no rows. A text of any length is read whole by one task, in memory proportional
+to it.
 """
 
 from collections.abc import Iterator

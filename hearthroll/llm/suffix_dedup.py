@@ -13,6 +13,7 @@ array falls into independent parts, and neighbouring suffixes mostly share their
 Hashes only route; bytes are compared before any is removed. A null text is empty. Repeats within one document, or
 between rows of equal id, stay. A row with a null id neither loses nor takes bytes. Repeated rows get the same result,
 and no documents give no rows.
+A text of any length is read whole by one task, in memory proportional to it.
 """
 
 from collections.abc import Iterator

@@ -8,9 +8,12 @@ import pytest
 
 import corpus_pipeline
 from hearthroll.llm import queries, sql
+from hearthroll.llm.arrays import CHUNK_BYTES
+from hearthroll.llm.toxicity import ToxicityModel, score_toxicity
 from hearthroll.scale.scratch import materialize
 from tests.comparing import assert_same_rows, connect
-from tests.llm.corpus import bag, documents, odd_documents, prose
+from tests.llm.corpus import bag, documents, odd_documents, prose, spaced_words
+from tests.llm.test_simhash import all_pairs_groups
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,54 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, stage, droppe
     assert apply(spark, documents(spark, []), corpus).isEmpty()
 
 
+def test_the_mix_takes_whole_copies_near_each_target(spark, data_dir):
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    mix = queries.source_mix(spark, data_dir).toPandas()
+    assert sorted(zip(mix.doc_id, mix["size"])) == sorted((key, len(spaced_words(text))) for key, text in texts.items())
+    assert ((mix.taken == 0) | (mix.taken == mix["size"]) | (mix.taken == 2 * mix["size"])).all()
+    sources = [rows for _, rows in mix.groupby("source", dropna=False)]
+    assert sum(rows.target.iloc[0] for rows in sources) == pytest.approx(1.5 * mix["size"].sum())
+    for rows in sources:
+        assert set(rows.source_size) == {rows["size"].sum()} and rows.target.max() <= 2 * rows["size"].sum() + 1e-6
+        assert abs(rows.taken.sum() - rows.target.iloc[0]) <= 2 * np.linalg.norm(rows["size"])
+
+
+def test_fingerprints_are_sixteen_hex_digits_and_copies_share_a_component(spark, data_dir):
+    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()]
+    wanted = [(doc_id, digits.lower().zfill(16), first) for doc_id, digits, first, _ in all_pairs_groups(rows, 3, 3)]
+    assert bag(queries.simhash_components(spark, data_dir), "doc_id", "fingerprint", "component_id") == Counter(wanted)
+
+
+def test_only_texts_beyond_the_context_are_over_the_limit(spark, tmp_path):
+    rows = [(1, "é " * 2048), (2, "é " * 2049), (3, None)]
+    documents(spark, rows, 1).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = bag(queries.token_counts(spark, str(tmp_path)), "doc_id", "n_bytes", "n_tokens", "over_limit")
+    assert found == Counter([(1, 6144, 2048, False), (2, 6147, 2049, True), (3, 0, 0, False)])
+
+
+def test_each_removed_span_names_its_method(spark, corpus):
+    found = {row.doc_id: row for row in queries.deduplicated_paragraphs(spark, corpus).collect()}
+    methods = {doc_id: {span.method for span in row.removed_spans} for doc_id, row in found.items()}
+    assert methods == dict.fromkeys(range(12), set()) | {3: {"paragraph", "passage"}, 5: {"passage"}}
+    assert found[3].text == "" and [doc_id for doc_id in range(12) if found[doc_id].has_duplicates] == [3, 5]
+
+
+def test_a_text_of_several_chunks_is_judged_to_its_last_word(spark, corpus):
+    long = prose(-7, 700_000)
+    rows = [(1, prose(70, 20)), (2, f"{long} {prose(70, 20)}"), (3, f"{long[::-1]} {prose(60, 12)}. You idiot scum!")]
+    docs, stages = materialize(documents(spark, rows), "long"), dict(corpus_pipeline.STAGES)
+    assert len(long) > 2 * CHUNK_BYTES
+    assert bag(score_toxicity(docs, ToxicityModel()), "doc_id", "n_clauses") == Counter([(1, 0), (2, 0), (3, 1)])
+    clean = materialize(stages["benchmark_decontamination"](spark, docs, corpus), "clean")
+    assert bag(stages["suffix_array_dedup"](spark, clean, corpus), "text") == Counter([(prose(70, 20),), (f"{long} ",)])
+
+
+def test_the_mixing_stage_numbers_copies_anew(spark, corpus):
+    docs = documents(spark, [(1, "two words", "web"), (2, "two more", "web")]).selectExpr("*", "'old' AS copy_no")
+    mixed = corpus_pipeline.mix(spark, docs, corpus)
+    assert mixed.columns == docs.columns and {(1,)} <= set(bag(mixed, "copy_no")) <= {(1,), (2,)}
+
+
 def test_the_license_report_keeps_base_notices_that_are_hidden(spark, corpus):
     [row] = queries.license_report(spark, corpus).where("labels != ''").collect()
     assert row[:6] == (7, 18, 2, 2, 11, "cc-by-nc,mit")

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from hearthroll.llm.frames import LEAN_DISK, distilled, share
+from hearthroll.llm.frames import LEAN_DISK, distilled, lean_disk, share
 from hearthroll.llm.spans import merge_spans
 from hearthroll.llm.toxicity import ToxicityModel
 from hearthroll.scale.scratch import materialize
@@ -30,6 +30,13 @@ def test_only_the_result_of_a_distilled_job_stays_and_settings_are_restored(spar
     assert [spark.conf.get(key) for key in LEAN_DISK] == before
 
 
+def test_only_the_tables_of_the_job_itself_get_its_compression(spark, tmp_path):
+    with lean_disk(spark):
+        assert materialize(spark.range(1), "own").inputFiles()[0].endswith(".zstd.parquet")
+        spark.range(1).write.parquet(str(tmp_path / "other"))
+    assert list(tmp_path.glob("other/*.snappy.parquet"))
+
+
 def test_spans_merge_across_batches(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     rows = [(1, 7, 0, 10), (1, 7, 2, 3), (1, 7, 4, 5), (1, 7, 10, 12), (1, 7, 13, 14), (None, 8, 0, 1), (None, 8, 0, 1)]
