@@ -243,14 +243,15 @@ def _meet(index: VectorIndex, rows: DataFrame, visits: DataFrame, receive: Calla
             for batch in _slices(batches, QUERIES_AT_ONCE)
             for first, end in pairwise(run_bounds(*numbers(batch, "shard", "kind")))
         )
-        for (_, kind), group in groupby(pieces, itemgetter(0, 1)):
+        opened = None
+        for (shard, kind), group in groupby(pieces, itemgetter(0, 1)):
             own = map(itemgetter(2), group)
             if kind == _CENTROIDS:
                 centroids = np.frombuffer(next(own)["centroids"][0].as_py(), np.float32)
-                graph, held = CentroidGraph.of(centroids.reshape(-1, dimension + 1)), None
+                opened, graph, held = shard, CentroidGraph.of(centroids.reshape(-1, dimension + 1)), None
             elif kind == _ROWS:
                 held = pa.concat_batches(list(own))
-            else:
+            elif shard == opened:
                 yield from receive(graph, held, own)
 
     dimension = index.regions.dimension

@@ -155,7 +155,9 @@ def _encoded(
         for doc_ids, lists in _join_back(pa.Table.from_batches(block), shared.value.end_of_ids, first, last):
             yield pa.record_batch({"doc_id": doc_ids, **finish(shared.value, lists)})
 
-    gathered = union_all(positions, answers).repartition(shards, "block").groupBy("block")
+    # With a shuffle of their own, the positions are planned at the same moment as the requests, so both readings split
+    # the files alike even if executors come or go while the job runs.
+    gathered = union_all(*(side.repartition(shards, "block") for side in (positions, answers))).groupBy("block")
     return gathered.applyInArrow(join_back, f"doc_id long, {schema}")
 
 

@@ -25,6 +25,7 @@ from hearthroll.scale.parallel import task_count
 from hearthroll.scale.scratch import materialize
 
 LATIN_LETTERS = "A-Za-zÀ-ÿ"
+ALPHABET, CROWD = 4, 16
 
 _ASCII_LOWER = """IF(length(word) = octet_length(word), lower(word),
     translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))"""
@@ -48,7 +49,8 @@ def group_spellings(occurrences: DataFrame, min_length: int = 7, min_count: int
         raise ValueError("A form must be more common than its variants")
     spelled = occurrences.selectExpr("make_valid_utf8(word) AS word").where(f"length(word) >= {max(min_length, 1)}")
     vocabulary = materialize(summarize(spelled, ["word"], n="count(*)").where(f"n >= {min_count}"), "vocabulary")
-    both_ways = near_pairs(vocabulary).selectExpr("stack(2, word, other, other, word) AS (word, other)")
+    pairs = _pairs_by_passes(vocabulary.select("word"), ALPHABET, CROWD)
+    both_ways = pairs.selectExpr("stack(2, word, other, other, word) AS (word, other)")
     rivals = both_ways.join(vocabulary.toDF("other", "other_n"), "other")
     near = summarize(rivals, ["word"], n_near="count(*)", best="min(struct(-other_n AS rarity, other))")
     words = derive(vocabulary.join(near, "word", "left"), best=f"IF(-best.rarity >= {dominance} * n, best, NULL)")
@@ -57,8 +59,8 @@ def group_spellings(occurrences: DataFrame, min_length: int = 7, min_count: int
     return rooted.selectExpr("word", "form", "root", "n", "coalesce(n_near, 0) AS n_near", "form_n")
 
 
-def near_pairs(vocabulary: DataFrame, alphabet: int = 4, crowd: int = 16) -> DataFrame:
-    """Each pair of near words once, as ``word`` and a later ``other``, given one row per non-empty word.
+def near_pairs(words: DataFrame, alphabet: int = ALPHABET, crowd: int = CROWD) -> DataFrame:
+    """Each pair of near words once, as ``word`` and a later ``other``, among the values of a column ``word``.
 
     A reduced word that stands for over ``crowd`` words is crowded. Its words are not compared with each other or with
     another crowd's; they meet in a further pass with twice the symbols. So no pair is lost, and a word meets at most
@@ -66,7 +68,12 @@ def near_pairs(vocabulary: DataFrame, alphabet: int = 4, crowd: int = 16) -> Dat
     """
     if alphabet < 2 or crowd < 1:
         raise ValueError("The alphabet needs two symbols, and a reduced word room for one word")
-    words, found = vocabulary.select("word"), []
+    distinct = words.selectExpr("make_valid_utf8(word) AS word").where("word != ''").distinct()
+    return _pairs_by_passes(distinct, alphabet, crowd)
+
+
+def _pairs_by_passes(words: DataFrame, alphabet: int, crowd: int) -> DataFrame:
+    found = []
     while True:
         keyed = words.mapInArrow(partial(_reduce, alphabet=alphabet), "word string, reduced binary, key long")
         keyed = materialize(keyed, "reduced")

@@ -60,6 +60,14 @@ def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark, tmp_path):
     assert sorted(calls.read_text().split()) == sorted(["the", *(f"word{number}" for number in range(50))])
 
 
+def test_both_readings_start_together_and_nothing_is_shuffled_twice(spark):
+    docs = spark.range(5000).groupBy(F.expr("id % 999 AS doc_id")).agg(F.expr("string(sum(id)) AS text"))
+    encoded = encode(docs, MODEL)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Union")] and plan.count("Exchange hashpartitioning(block") == 2
+    assert len(encoded.collect()) == 999
+
+
 def test_a_model_that_squeezes_white_space_is_normalised_first(spark, tmp_path):
     # The sample model, with its normalizer told to remove extra white space.
     (tmp_path / "squeezing.model").write_bytes(FILE.read_bytes() + b"\x1a\x02\x20\x01")

@@ -60,7 +60,8 @@ def test_near_pairs_equal_all_pairs_however_crowded(spark, set_conf, alphabet, c
     symbols = ReducedWords.of(pa.array([letters]), alphabet).symbols
     alike = [letter for letter, symbol in zip(letters, symbols) if symbol == np.bincount(symbols).argmax()]
     words |= {"".join(chance.choices(alike[:5], k=4)) for _ in range(700)}
-    found = near_pairs(spark.createDataFrame([(word,) for word in words], "word string"), alphabet, crowd)
+    rows = [(word,) for word in [*words, *[min(words), "", None] * 20]]
+    found = near_pairs(spark.createDataFrame(rows, "word string"), alphabet, crowd)
     assert bag(found, "word", "other") == Counter(pair for pair in combinations(sorted(words), 2) if are_near(*pair))
 
 
