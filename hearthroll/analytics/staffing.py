@@ -50,12 +50,11 @@ def recerts_due(
     directory: DataFrame,
     masks: RuleSet,
     config: ReportConfig,
-    valid_days: int = 90,
     notice_days: int = 14,
 ) -> DataFrame:
     """Enrollments whose recertification is late or due within the notice; masked programs need none."""
     dated = apply_masks(with_recert_date(survivors, config), masks, ["show_recert"])
-    due_date = f"date_add(last_recert_date, {valid_days:d})"
+    due_date = f"date_add(last_recert_date, {config.recert_period_days:d})"
     due = derive(dated, due_date=due_date, days_left=f"datediff({due_date}, {literal(config.report_date)})")
     named = resolve_staff(due.where(f"days_left <= {notice_days:d}"), directory)
     return named.select("client_id", "program_name", "assigned_staff", "last_recert_date", "due_date", "days_left")

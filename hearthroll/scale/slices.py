@@ -78,10 +78,15 @@ class Slices:
         keyed = derive(stored, _key=f"struct({', '.join(f'{name} IS NULL, {name}' for name in columns)})", _slice="0")
         one_in = -(-max(stored.count(), 1) // (SAMPLES_PER_SLICE * max(self.count, 500)))
         sample = keyed.where(f"pmod(xxhash64(_key), {one_in}) = 0").selectExpr("sort_array(collect_list(_key)) AS keys")
-        spaced = f"transform(sequence(1L, {self.count - 1}), n -> get(keys, int(n * size(keys) DIV {self.count})))"
-        bounds = materialize(sample.selectExpr(f"{spaced} AS bounds"), "bounds").scalar()
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = F.col("_slice") + (1 << power)
-            is_reached = F.get(bounds, further - 1) <= F.col("_key")
-            keyed = keyed.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+        # Each step of the search gets just the bounds that it can look at, so that a task holds every bound once.
+        steps = [1 << power for power in reversed(range((self.count - 1).bit_length()))]
+        bound = f"get(keys, int(bigint(n) * size(keys) DIV {self.count}))"
+        levels = derive(sample, step=f"explode({literal(steps)})").selectExpr(
+            "step", f"transform(sequence(step, {self.count - 1}, 2 * step), n -> {bound}) AS bounds"
+        )
+        levels = materialize(levels, "bounds")
+        for step in steps:
+            bounds = levels.where(f"step = {step}").select("bounds").scalar()
+            is_reached = F.get(bounds, F.expr(f"int(_slice DIV {2 * step})")) <= F.col("_key")
+            keyed = keyed.withColumn("_slice", F.col("_slice") + F.when(is_reached, step).otherwise(0))
         return keyed.drop("_key")
