@@ -28,12 +28,17 @@ def stream_enrollment_report(
 
 
 def stream_tab_counts(
-    spark: SparkSession, data_dir: str, live: LiveFolders | None = None, config: ReportConfig = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    live: LiveFolders | None = None,
+    config: ReportConfig = SNAPSHOT,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Live row and overdue counts per tab, corrected whenever a better row displaces an earlier one."""
     feed = Feed(Tables(spark, data_dir), live)
     routes = routing_rule_set(feed.tables.routing_rules)
-    return LiveTabCounts(feed.stream("enrollments", LiveTabCounts.COLUMNS), routes, config, feed.output_dir).catch_up()
+    arriving = feed.stream("enrollments", LiveTabCounts.COLUMNS)
+    return LiveTabCounts(arriving, routes, config, feed.output_dir, buckets).catch_up()
 
 
 def stream_dated_reports(
