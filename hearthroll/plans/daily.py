@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.sql import derive, literal, literals
@@ -24,7 +24,7 @@ from hearthroll.plans.findings import log_messages
 from hearthroll.scale.parallel import run_together
 from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.scale.slices import SLICE_BYTES, Slices
-from hearthroll.schema import LAYOUTS, TAB_FIELDS, names, scope_of
+from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
 from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.tabs import TAB_FOLDER, tab_dataset
@@ -86,13 +86,16 @@ class StoredReport:
     """
 
     def __init__(self, report: SiteReport, slice_bytes: int = SLICE_BYTES):
-        scope = scope_of(report.routed)
-        narrow = report.routed.select(*scope, "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
-        # The catalog is configuration: its size follows the rule file, not the export.
-        steps = [partial(materialize, narrow, "report"), report.catalog.select("tab_name", "layout", "tab").collect]
-        stored, tabs = run_together(narrow.sparkSession, steps)
         self._report = report
-        self._tabs: list[Row] = tabs
+        # The catalog is configuration: its size follows the rule file, not the export.
+        self._tabs = report.catalog.select("tab_name", "layout", "tab").collect()
+        self._layout_of_all = next(tab.layout for tab in self._tabs if tab.tab_name == ALL_TAB)
+
+        # The few rows that other layouts show are stored together, so that reading them skips the rest.
+        scope, others = scope_of(report.routed), (tab for tab in self._tabs if tab.layout != self._layout_of_all)
+        narrow = report.routed.select(*scope, "event_key", "site_tabs", "has_legal_aid", *names(TAB_FIELDS))
+        narrow = derive(narrow, in_other_layout=f"arrays_overlap(site_tabs, {literal(tab.tab_name for tab in others)})")
+        stored = materialize(narrow.sortWithinPartitions("in_other_layout"), "report")
         self._slices = Slices(stored, scope, LINE_ORDER, slice_bytes)
         self.census = materialize(census(self._slices.rows, ["_slice", "program_name", "site_tabs"]), "census")
 
@@ -102,7 +105,8 @@ class StoredReport:
         folders = f"map({literals(part for tab in self._tabs for part in (tab.tab_name, tab.tab))})"
         groups = f"array_intersect(transform({ALL_TABS}, name -> {folders}[name]), {literal(shown)})"
         counted = derive(self.census, groups=groups, size="survivors")
-        return self._slices.numbered(counted, ["site_tabs"], shown).withColumnRenamed("group", "tab")
+        wanted = "true" if layout == self._layout_of_all else "in_other_layout"
+        return self._slices.numbered(counted, ["site_tabs"], shown, wanted).withColumnRenamed("group", "tab")
 
     def manifest(self, export_dates: Collection[date] = ()) -> DataFrame:
         """The catalog with each tab's size; for archived exports, once per date."""

@@ -14,10 +14,9 @@ TAB_FOLDER = "format_string('%02d-%s', sheet_no, left(regexp_replace(tab_name, '
 
 
 def tab_dataset(numbered: DataFrame, layout: str, absent: Collection[str] = ()) -> Dataset:
-    """The numbered lines of one layout's tabs, holding just ``row_no`` and that layout's columns."""
-    order = [*scope_of(numbered), "tab", "row_no"]
-    shown = numbered.selectExpr(*order, *names(layout_fields(layout, absent)))
-    return Dataset(shown.sortWithinPartitions(*order), partition_by=["tab"])
+    """One layout's lines, in the order that numbering left them, with just ``row_no`` and the layout's columns."""
+    shown = numbered.selectExpr(*scope_of(numbered), "tab", "row_no", *names(layout_fields(layout, absent)))
+    return Dataset(shown, partition_by=["tab"])
 
 
 def read_tabs(read: Callable[[str], DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from hearthroll.scale.scratch import materialize
 from hearthroll.scale.slices import FINEST_CUT, Slices
 from hearthroll.sinks.publication import Publication
 from hearthroll.sinks.tabs import read_tabs
-from tests.builders import CONFIG
+from tests.builders import CONFIG, enrollment, tables
 from tests.comparing import assert_same_rows, expected
 
 
@@ -90,3 +90,15 @@ def test_the_log_is_sorted_without_meeting_in_one_task(spark, set_conf, caplog):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert caplog.messages == [str(number) for first in (398, 399) for number in range(first, -1, -2)]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("messages")) >= 8
+
+
+@pytest.mark.parametrize("layouts", [("full", "full"), ("reduced", "full")])
+def test_the_all_tab_may_have_any_layout_and_layouts_may_go_unused(spark, tmp_path, layouts):
+    given = tables(
+        spark,
+        enrollments=[enrollment(2, "Ash"), enrollment(1, "Pilot")],
+        report_tabs=[("All", 1, layouts[0]), ("Ash", 2, layouts[1])],
+        routing_rules=[(1, "Ash", "prefix", "Ash")],
+    )
+    lines = read_tabs(publish_site_reports(given, str(tmp_path), CONFIG).read).select("tab_name", "row_no", "client_id")
+    assert sorted(lines.collect()) == [("All", 1, 2), ("All", 2, 1), ("Ash", 1, 2)]
