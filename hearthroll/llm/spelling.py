@@ -30,6 +30,15 @@ ALPHABET, CROWD = 4, 16
 _ASCII_LOWER = """IF(length(word) = octet_length(word), lower(word),
     translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))"""
 
+# Spark's edit distance takes quadratic time even with a threshold. For a long word, the common prefix is therefore
+# found in halving steps; the words are near if they agree again once the edit that must follow it is skipped.
+_ARE_NEAR = """IF(octet_length(word) <= 64, levenshtein(word, other, 1) = 1, word != other AND aggregate(
+    transform(sequence(30, 0), power -> shiftleft(1, power)), 0,
+    (same, step) -> same + IF(
+        step <= length(word) - same AND substring(word, same + 1, step) = substring(other, same + 1, step), step, 0),
+    same -> substring(word, same + IF(length(word) < length(other), 1, 2))
+        = substring(other, same + IF(length(other) < length(word), 1, 2))))"""
+
 
 def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
     """A row of ``doc_id`` and ``word`` for each maximal run of at least so many letters, with A-Z in lower case."""
@@ -103,8 +112,7 @@ def _verified_pairs(keyed: DataFrame, buckets: DataFrame, alphabet: int) -> Data
     offers = links.join(buckets.where("NOT is_crowded").select("key", "words").hint("shuffle_hash"), "key")
     offered = summarize(offers, ["taker"], others="flatten(collect_list(words))").withColumnRenamed("taker", "key")
     candidates = lookup_join(keyed, offered, ["key"], ["word"]).selectExpr("word", "explode(others) AS other")
-    verified = candidates.where("levenshtein(word, other, 1) = 1")
-    return verified.selectExpr("least(word, other) AS word", "greatest(word, other) AS other")
+    return candidates.where(_ARE_NEAR).selectExpr("least(word, other) AS word", "greatest(word, other) AS other")
 
 
 def _roots(words: DataFrame) -> DataFrame:

@@ -88,5 +88,23 @@ def test_odd_documents_and_very_long_words(spark):
     assert bag(group_spellings(letter_runs(documents(spark, rows))), *COLUMNS) == plain_groups(counts)
 
 
+def test_long_words_are_near_wherever_their_edit_lies(spark):
+    chance, words = random.Random(2), set()
+    for length in (15, 16, 17, 31, 32, 33, 63, 64, 65, 128, 300):
+        for letters in ("ab", "éß", "a😀"):
+            word = "".join(chance.choices(letters, k=length))
+            edits = product([0, 1, length // 2, length - 1, length], ["", *letters, letters], [0, 1, 2])
+            words |= {word[:place] + put + word[place + taken :] for place, put, taken in edits}
+    found = near_pairs(spark.createDataFrame([(word,) for word in words], "word string"), alphabet=2, crowd=200)
+    assert bag(found, "word", "other") == Counter(pair for pair in combinations(sorted(words), 2) if are_near(*pair))
+
+
+def test_words_of_half_a_million_letters_are_verified_without_quadratic_work(spark):
+    genome = "".join(random.Random(4).choices("acgt", k=500_000))
+    words = [genome, genome[:300_000] + genome[300_001:], genome[:-1] + "é"]
+    found = near_pairs(spark.createDataFrame([(word,) for word in words], "word string"))
+    assert {frozenset(map(words.index, pair)) for pair in found.collect()} == {frozenset({0, 1}), frozenset({0, 2})}
+
+
 def test_no_documents_give_no_words(spark):
     assert group_spellings(letter_runs(documents(spark, []))).collect() == []
