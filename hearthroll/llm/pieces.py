@@ -3,7 +3,8 @@
 No piece of the model reaches back across a white space marker, so a marked word has the same ids wherever it stands.
 Texts are cut into such chunks, block by block. Each block asks for its distinct chunks; the requests meet by hash, so
 that every distinct chunk of the corpus is segmented once; and the ids are joined back to the chunks' positions. A
-block asks for a chunk once however often it holds it, so the commonest word is no hot key.
+block asks for a chunk once however often it holds it, and requests are answered as they arrive, so the commonest word
+is no hot key and a shard of the table holds only its distinct chunks.
 
 The ids equal those of the ``sentencepiece`` library, without sampling. A null text is empty and has no pieces, and
 bytes that are not UTF-8 are read as the replacement character. Each input row gives one row, even if it repeats or its
@@ -38,6 +39,7 @@ MARKER = "▁"
 BLOCK_BYTES = 12 << 20
 TEXT_BYTES_PER_SHARD = 32 << 20
 CHUNKS_AT_ONCE = 1 << 17
+REQUEST_BYTES = 4 << 20
 
 # Serialized normalizer settings, which override a model's own when they are appended to it. Both map no characters and
 # keep all white space. The first puts a marker before the text, and the second does not.
@@ -199,21 +201,35 @@ def _positions(batches: Batches, model: Broadcast, shards: int) -> Iterator[pa.R
         yield pa.record_batch({"block": [block.key], "doc_ids": doc_ids, "counts": counts, "slots": [slots]})
 
 
-def _segment_once(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Build one shard of the table from its requests, and answer each with its chunks' ids in the order asked."""
-    batches, end = list(batches), model.value.end_of_ids
-    if not batches:
-        return
-    requests = pa.concat_batches(batches)
-    data, request_starts = byte_view(requests["chunks"])
-    chunk_starts = np.append(0, np.flatnonzero(data == ord(_CHUNK_END)) + 1)
-    asked = binary_array(data, chunk_starts).dictionary_encode()
-    segmented = (model.value.segmenter.encode(chunk[:-1]) + [end] for chunk in asked.dictionary.to_numpy(False))
-    ids = np.fromiter(chain.from_iterable(segmented), end.dtype)
-    table = binary_array(ids, np.append(0, np.flatnonzero(ids == end) + 1))
-    data, offsets = byte_view(table.take(asked.indices))
-    answers = binary_array(data, offsets[np.searchsorted(chunk_starts, request_starts)])
-    yield requests.drop_columns("chunks").append_column("ids", answers)
+def _segment_once(batches: Batches, model: Broadcast, limit: int = REQUEST_BYTES) -> Iterator[pa.RecordBatch]:
+    """Grow one shard of the table from its requests, and answer each with its chunks' ids in the order asked."""
+    segmenter, end = model.value.segmenter, model.value.end_of_ids
+    known = table = pa.array([], pa.binary())
+    for requests in _piles(batches, limit):
+        data, request_starts = byte_view(requests["chunks"])
+        chunk_starts = np.append(0, np.flatnonzero(data == ord(_CHUNK_END)) + 1)
+        # A dictionary is in order of first appearance, so the known chunks keep their places and new ones follow.
+        asked = pa.concat_arrays([known, binary_array(data, chunk_starts)]).dictionary_encode()
+        new, places, known = asked.dictionary[len(known) :], asked.indices[len(known) :], asked.dictionary
+        segmented = (segmenter.encode(chunk[:-1]) + [end] for chunk in new.to_numpy(False))
+        ids = np.fromiter(chain.from_iterable(segmented), end.dtype)
+        table = pa.concat_arrays([table, binary_array(ids, np.append(0, np.flatnonzero(ids == end) + 1))])
+        data, offsets = byte_view(table.take(places))
+        answers = binary_array(data, offsets[np.searchsorted(chunk_starts, request_starts)])
+        yield requests.drop_columns("chunks").append_column("ids", answers)
+
+
+def _piles(requests: Batches, limit: int) -> Iterator[pa.RecordBatch]:
+    """The requests in piles of about ``limit`` bytes. Each pile costs a pass over the table, so small batches wait."""
+    pile, size = [], 0
+    for batch in chunks(requests, "chunks", limit):
+        pile.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(pile)
+            pile, size = [], 0
+    if pile:
+        yield pa.concat_batches(pile)
 
 
 def _join_back(rows: pa.Table, end: np.integer, first: list[int], last: list[int]) -> Iterator[tuple[pa.Array, ...]]:

@@ -5,7 +5,9 @@ import struct
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hearthroll.llm import queries
-from hearthroll.llm.pieces import PieceModel, decode, encode
+from hearthroll.llm.pieces import PieceModel, _segment_once, decode, encode
 from tests.llm.corpus import bag, documents, odd_documents
 
 FILE = Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
@@ -60,6 +62,24 @@ def test_each_distinct_chunk_of_the_corpus_is_segmented_once(spark, tmp_path):
     assert sorted(calls.read_text().split()) == sorted(["the", *(f"word{number}" for number in range(50))])
 
 
+def test_a_shard_answers_a_word_that_every_block_asks_for_without_holding_the_requests():
+    asked = [[b" the", b" word%d" % (block % 70), b" own%d" % block] for block in range(500)]
+    arrived, segmented, answered = [], [], []
+
+    def requests():
+        for chunks in asked:
+            arrived.append(chunks)
+            yield pa.record_batch({"chunks": [b"".join(chunk + b"\xff" for chunk in chunks)]})
+
+    counting = SimpleNamespace(encode=lambda chunk: segmented.append(chunk) or MODEL.segmenter.encode(chunk))
+    for answers in _segment_once(requests(), SimpleNamespace(value=replace(MODEL, segmenter=counting)), limit=200):
+        assert len(arrived) - len(answered) < 12
+        answered += [np.frombuffer(ids, np.uint16).tolist() for ids in answers["ids"].to_pylist()]
+    ids_of = {chunk: [*MODEL.segmenter.encode(chunk), MODEL.end_of_ids] for chunks in asked for chunk in chunks}
+    assert answered == [[piece for chunk in chunks for piece in ids_of[chunk]] for chunks in asked]
+    assert sorted(segmented) == sorted(ids_of)
+
+
 def test_both_readings_start_together_and_nothing_is_shuffled_twice(spark):
     docs = spark.range(5000).groupBy(F.expr("id % 999 AS doc_id")).agg(F.expr("string(sum(id)) AS text"))
     encoded = encode(docs, MODEL)
