@@ -39,7 +39,7 @@ class SiteReport:
     Creating it opens and checks every input, so a missing column or a bad pattern fails before any write.
 
     Attributes:
-        lookups: The prepared referrals, roster and mask rules.
+        lookups: The prepared referrals, roster and mask rules. Large ones are stored, for the report and its audit.
         catalog: The report's tabs, each with its folder name as ``tab``.
         routed: One row per survivor, with its ``site_tabs``.
     """
@@ -51,7 +51,8 @@ class SiteReport:
             return supplied.is_empty, routes, derive(tab_catalog(tables.report_tabs, routes, absent), tab=TAB_FOLDER)
 
         self.absent = absent
-        self.lookups, routing = run_together(tables.spark, [partial(Lookups.of, tables, config), open_routes])
+        lookups, routing = run_together(tables.spark, [partial(Lookups.of, tables, config), open_routes])
+        self.lookups = lookups.for_reuse()
         self._uses_default_routes, routes, self.catalog = routing
         self.routed = with_site_tabs(build_report(enrollments, self.lookups, config), routes, export=enrollments)
 

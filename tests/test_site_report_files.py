@@ -16,7 +16,7 @@ from hearthroll.scale.scratch import materialize
 from hearthroll.scale.slices import FINEST_CUT, Slices
 from hearthroll.sinks.publication import Publication
 from hearthroll.sinks.tabs import read_tabs
-from tests.builders import CONFIG, enrollment, tables
+from tests.builders import CONFIG, enrollment, frame, tables
 from tests.comparing import assert_same_rows, expected
 
 
@@ -51,6 +51,22 @@ def test_a_large_report_is_cut_into_even_consecutive_files(spark, data_dir, tmp_
     assert len(sizes) > 8 and max(sizes) < 1.5 * min(sizes)
 
 
+def test_large_lookups_are_prepared_once_for_the_report_and_its_audit(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows_read = spark.sparkContext.accumulator(0)
+    roster = frame(spark, "staff_roster", [(1, "ann", "Lee", "Ann", "Aide")])
+    counted = roster.mapInArrow(lambda batches: (rows_read.add(len(rows)) or rows for rows in batches), roster.schema)
+    given = Tables(
+        spark,
+        enrollments=frame(spark, "enrollments", [enrollment(1, "Ash", assigned_staff="ann")]),
+        legal_referrals=frame(spark, "legal_referrals", [(1, "1", "Approved")]),
+        staff_roster=counted,
+    )
+    audit = publish_site_reports(given, str(tmp_path), CONFIG).read("audit").first()
+    assert audit.roster_entries == audit.rows_with_job_type == audit.legal_matched == 1
+    assert rows_read.value == 1
+
+
 @pytest.mark.parametrize("scope", [[], ["export_date"]])
 @pytest.mark.parametrize("wanted", [1, 3, 21])
 def test_overlapping_groups_are_numbered_exactly_with_one_shuffle(spark, scope, wanted):
