@@ -1,23 +1,17 @@
 """Clients across programs.
 
-A client has at most one survivor per program, so grouping survivors by client is safe even for a placeholder id
-that holds much of the raw export.
+A placeholder id may hold much of the export, and keeps a survivor for every spelling of every program. A client's rows
+are therefore combined before they meet, or reduced to a few per day, so that the calendar bounds what one task gets.
 """
 
 from pyspark.sql import DataFrame
 
 from hearthroll.config import ReportConfig
 from hearthroll.functions.indicators import is_overdue
-from hearthroll.functions.sql import derive, over, summarize
+from hearthroll.functions.sql import derive, over, summarize, union_all
 from hearthroll.functions.text import fold, is_word, padded
 from hearthroll.operators.dedup import enrollment_keys
-from hearthroll.operators.referrals import (
-    HAS_APPROVED_STATUS,
-    REFERRED_CLIENT,
-    approved_referrals,
-    mark_legal_assistance,
-    triage,
-)
+from hearthroll.operators.referrals import HAS_APPROVED_STATUS, REFERRED_CLIENT, approved_referrals, triage
 from hearthroll.operators.report import with_contact_gap, with_housed_status
 from hearthroll.operators.routing import with_site_tabs
 from hearthroll.operators.rules import RuleSet
@@ -40,19 +34,25 @@ def client_summary(survivors: DataFrame, approved: DataFrame, routes: RuleSet, c
         housed="bool_or(housed_status = 'Housed')",
         site_tabs="sort_array(array_distinct(flatten(collect_set(site_tabs))))",
     )
-    marked = mark_legal_assistance(clients, approved)
-    return marked.selectExpr(*clients.drop("site_tabs").columns, "has_legal_aid AS legal", "site_tabs")
+    marked = clients.join(approved, "client_id", "left")
+    return marked.selectExpr(*clients.drop("site_tabs").columns, "legal_assistance IS NOT NULL AS legal", "site_tabs")
 
 
 def program_transfers(survivors: DataFrame) -> DataFrame:
-    """How often clients go from one program into the next, after how many days, and as what share of departures."""
-    dated = survivors.dropna(subset=["client_id", "program_name", "begin_date"])
-    in_order = over(["client_id"], "begin_date, program_name")
-    moves = dated.selectExpr(
-        "program_name AS from_program",
-        f"lead(program_name) {in_order} AS to_program",
-        f"datediff(lead(begin_date) {in_order}, begin_date) AS days",
-    ).where("to_program IS NOT NULL")
+    """How often clients go from one program into the next, after how many days, and as what share of departures.
+
+    Moves within a day are found day by day. Only each day's first and last program go on to the client's timeline.
+    """
+    dated = survivors.selectExpr("client_id", "begin_date", "program_name AS from_program").dropna()
+    in_day = over(["client_id", "begin_date"], "from_program")
+    steps = derive(dated, place=f"row_number() {in_day}", to_program=f"lead(from_program) {in_day}", days="0")
+    in_order = over(["client_id"], "begin_date, place")
+    later = derive(
+        steps.where("place = 1 OR to_program IS NULL"),
+        to_program=f"lead(from_program) {in_order}",
+        days=f"datediff(lead(begin_date) {in_order}, begin_date)",
+    )
+    moves = union_all(steps.where("to_program IS NOT NULL"), later.where("days > 0"))
     routes = summarize(moves, ["from_program", "to_program"], transfers="count(*)", mean_days="avg(days)")
     return derive(routes, share=f"transfers / sum(transfers) {over(['from_program'])}")
 
@@ -60,18 +60,19 @@ def program_transfers(survivors: DataFrame) -> DataFrame:
 def referral_attribution(survivors: DataFrame, referrals: DataFrame) -> DataFrame:
     """Credit each approved referral to the enrollment that its client had begun most recently by then.
 
-    This is an as-of join. Each client's begin dates and distinct referral dates go on one timeline, which the
-    calendar bounds, and the latest enrollment is carried forward along it. Referrals then look up their date.
+    This is an as-of join. Each client's begin dates and referral dates are combined into a timeline of one row per
+    day, and the latest enrollment is carried forward along it. Referrals then look up their date.
     """
     approved = approved_referrals(referrals).selectExpr("src_row AS referral_row", "client_id", "referral_date")
     keys = ["client_id", "referral_date"]
     begins = survivors.dropna(subset=["client_id", "begin_date"]).selectExpr(
         "client_id", "begin_date AS referral_date", "struct(src_row, program_name, begin_date) AS begun"
     )
-    timeline = approved.select(*keys).dropna().distinct().unionByName(begins, allowMissingColumns=True)
-    so_far = over(["client_id"], "referral_date, begun.src_row DESC NULLS LAST", "ROWS UNBOUNDED PRECEDING")
-    credited = derive(timeline, latest=f"last(begun) IGNORE NULLS {so_far}").where("begun IS NULL").drop("begun")
-    return lookup_join(approved, credited, keys, ["referral_row"]).selectExpr(
+    events = union_all(approved.select(*keys).dropna(), begins)
+    timeline = summarize(events, keys, is_referred="bool_or(begun IS NULL)", first_begun="min(begun)")
+    so_far = over(["client_id"], "referral_date", "ROWS UNBOUNDED PRECEDING")
+    credited = derive(timeline, latest=f"last(first_begun) IGNORE NULLS {so_far}").where("is_referred")
+    return lookup_join(approved, credited.select(*keys, "latest"), keys, ["referral_row"]).selectExpr(
         *approved.columns,
         "latest.src_row AS enrollment_row",
         "latest.program_name AS program_name",

@@ -22,11 +22,16 @@ AGING_BANDS = {
 }
 
 
-def site_scorecard(survivors: DataFrame, approved: DataFrame, routes: RuleSet, config: ReportConfig) -> DataFrame:
-    """One line per tab that has rows: size, contact gaps, housing, legal aid and review completion."""
+def site_scorecard(
+    survivors: DataFrame, approved: DataFrame, routes: RuleSet, config: ReportConfig, export: DataFrame | None = None
+) -> DataFrame:
+    """One line per tab that has rows: size, contact gaps, housing, legal aid and review completion.
+
+    ``export`` is what the survivors were made from, in which popular clients are cheaper to find.
+    """
     rows = normalize_reviews(with_housed_status(with_contact_gap(survivors, config)))
     return summarize(
-        route(mark_legal_assistance(rows, approved), routes),
+        route(mark_legal_assistance(rows, approved, export), routes),
         ["tab_name"],
         survivors="count(*)",
         distinct_clients="count(DISTINCT client_id)",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hearthroll.functions.numbers import parse_id
 from hearthroll.functions.sql import derive
 from hearthroll.functions.text import or_empty
+from hearthroll.scale.joins import lookup_join
 from hearthroll.schema import scope_of
 
 REFERRED_CLIENT = parse_id("client_ref")
@@ -33,10 +34,14 @@ def approved_clients(referrals: DataFrame) -> DataFrame:
     return derive(clients, legal_assistance=RECEIVED)
 
 
-def mark_legal_assistance(survivors: DataFrame, approved: DataFrame) -> DataFrame:
+def mark_legal_assistance(survivors: DataFrame, approved: DataFrame, export: DataFrame | None = None) -> DataFrame:
     """Add ``has_legal_aid`` to every enrollment, and ``legal_assistance``, which shows it as 'Received' or ''.
 
-    After deduplication a client has one row per program, so even a placeholder id cannot unbalance this join.
+    A placeholder id keeps a survivor for every spelling of every program, hence `lookup_join`. Given the raw
+    ``export``, it looks for such ids there, which saves deduplicating twice. A drop's rows are bounded by its sheet.
     """
-    joined = survivors.join(approved, [*scope_of(approved), "client_id"], "left")
+    if scope_of(approved):
+        joined = survivors.join(approved, [*scope_of(approved), "client_id"], "left")
+    else:
+        joined = lookup_join(survivors, approved, ["client_id"], ["program_name"], export)
     return derive(joined, has_legal_aid="legal_assistance IS NOT NULL", legal_assistance=or_empty("legal_assistance"))

@@ -44,7 +44,7 @@ class Lookups:
         return cls.prepare(tables.referrals, tables.roster, tables.mask_rules, config)
 
     def for_reuse(self) -> "Lookups":
-        """The same lookups for a job with many batches: large ones are computed once and stored."""
+        """The same lookups for a job that reads them several times: large ones are computed once and stored."""
         return replace(self, approved=with_true_size(self.approved), directory=with_true_size(self.directory))
 
 
@@ -76,7 +76,7 @@ def with_housed_status(rows: DataFrame) -> DataFrame:
 
 def enrich(kept: DataFrame, lookups: Lookups, config: ReportConfig, export: DataFrame | None = None) -> DataFrame:
     """Add the looked-up and derived columns to an export's survivors, and mask them. No row is added or lost."""
-    rows = mark_legal_assistance(resolve_staff(kept, lookups.directory, export=export), lookups.approved)
+    rows = mark_legal_assistance(resolve_staff(kept, lookups.directory, export=export), lookups.approved, export)
     rows = with_housed_status(with_contact_gap(with_recert_date(rows, config), config))
     return apply_masks(rows, lookups.masks, FLAGS if config.mask_derived else EXPORT_FLAGS, export)
 

@@ -32,7 +32,7 @@ def publish_extract(
     token = keyed_token(tables.spark, "client_id", secret)
     rows = survivors(tables.enrollments.where("client_id IS NOT NULL"))
     rows = derive(with_housed_status(with_contact_gap(rows, config)), overdue=is_overdue(config), **TRAITS)
-    rows = mark_legal_assistance(rows, approved_clients(tables.referrals))
+    rows = mark_legal_assistance(rows, approved_clients(tables.referrals), tables.enrollments)
     rows = hide_rare_traits(materialize(rows.select("client_id", *TRAITS, *OUTCOMES), "traits"), min_clients)
 
     released = rows.where("hidden_traits IS NOT NULL")

@@ -28,7 +28,8 @@ def mask_default_programs(spark: SparkSession, data_dir: str, config: ReportConf
 def mask_derived_fields(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """Every enrollment's legal assistance and housed status, with the optional masking of these two applied."""
     tables = Tables(spark, data_dir)
-    rows = mark_legal_assistance(with_housed_status(survivors(tables.enrollments)), approved_clients(tables.referrals))
+    rows = with_housed_status(survivors(tables.enrollments))
+    rows = mark_legal_assistance(rows, approved_clients(tables.referrals), tables.enrollments)
     return _masked(rows, tables, config, DERIVED_FLAGS)
 
 

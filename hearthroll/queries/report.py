@@ -31,7 +31,8 @@ def run_audit(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHO
     """The counts that a run logs: rows loaded, duplicates removed, lookups that hit, and the reach of the masks."""
     tables = Tables(spark, data_dir)
     lookups = Lookups.of(tables, config)
-    kept = referrals.mark_legal_assistance(with_contact_gap(survivors(tables.enrollments), config), lookups.approved)
+    kept = with_contact_gap(survivors(tables.enrollments), config)
+    kept = referrals.mark_legal_assistance(kept, lookups.approved, tables.enrollments)
     return audit_counts(tables.enrollments, tables.referrals, tables.routing_rules, lookups, kept)
 
 
@@ -54,7 +55,7 @@ def join_legal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment, marked if its client has an approved legal referral."""
     tables = Tables(spark, data_dir)
     approved = referrals.approved_clients(tables.referrals)
-    marked = referrals.mark_legal_assistance(survivors(tables.enrollments), approved)
+    marked = referrals.mark_legal_assistance(survivors(tables.enrollments), approved, tables.enrollments)
     return marked.select("src_row", "client_id", "program_name", "legal_assistance")
 
 

@@ -84,8 +84,8 @@ def column_length_profile(spark: SparkSession, data_dir: str, config: ReportConf
 def site_scorecard(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
     """One line per tab for managers: size, contact gaps, housing, legal aid and review completion."""
     tables = Tables(spark, data_dir)
-    routes = routing_rule_set(tables.routing_rules)
-    return sites.site_scorecard(survivors(tables.enrollments), approved_clients(tables.referrals), routes, config)
+    approved, routes = approved_clients(tables.referrals), routing_rule_set(tables.routing_rules)
+    return sites.site_scorecard(survivors(tables.enrollments), approved, routes, config, tables.enrollments)
 
 
 def approx_contact_quantiles(spark: SparkSession, data_dir: str, config: ReportConfig = SNAPSHOT) -> DataFrame:
