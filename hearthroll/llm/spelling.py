@@ -32,7 +32,8 @@ _ASCII_LOWER = """IF(length(word) = octet_length(word), lower(word),
 
 # Spark's edit distance takes quadratic time even with a threshold. For a long word, the common prefix is therefore
 # found in halving steps; the words are near if they agree again once the edit that must follow it is skipped.
-_ARE_NEAR = """IF(octet_length(word) <= 64, levenshtein(word, other, 1) = 1, word != other AND aggregate(
+_IS_LONG = "octet_length(word) > 64"
+_NEAR_BY_PREFIX = """filter(others, other -> word != other AND aggregate(
     transform(sequence(30, 0), power -> shiftleft(1, power)), 0,
     (same, step) -> same + IF(
         step <= length(word) - same AND substring(word, same + 1, step) = substring(other, same + 1, step), step, 0),
@@ -111,8 +112,24 @@ def _verified_pairs(keyed: DataFrame, buckets: DataFrame, alphabet: int) -> Data
     )
     offers = links.join(buckets.where("NOT is_crowded").select("key", "words").hint("shuffle_hash"), "key")
     offered = summarize(offers, ["taker"], others="flatten(collect_list(words))").withColumnRenamed("taker", "key")
-    candidates = lookup_join(keyed, offered, ["key"], ["word"]).selectExpr("word", "explode(others) AS other")
-    return candidates.where(_ARE_NEAR).selectExpr("least(word, other) AS word", "greatest(word, other) AS other")
+    return _near_among(lookup_join(keyed, offered, ["key"], ["word"]))
+
+
+def _near_among(candidates: DataFrame) -> DataFrame:
+    """The pairs of each ``word`` with those of its ``others`` that are near.
+
+    One edit leaves one half of a word as it was, which rules out most candidates cheaply. Long words are settled before
+    the lists are spread into rows, so that the loop over all other candidates stays in generated code.
+    """
+    halved = candidates.selectExpr(
+        "word",
+        "left(word, length(word) DIV 2) AS head",
+        "substring(word, length(word) DIV 2 + 1) AS tail",
+        f"IF({_IS_LONG}, {_NEAR_BY_PREFIX}, others) AS others",
+    )
+    pairs = derive(halved, other="explode(others)").where("startswith(other, head) OR endswith(other, tail)")
+    verified = pairs.where(f"{_IS_LONG} OR levenshtein(word, other, 1) = 1")
+    return verified.selectExpr("least(word, other) AS word", "greatest(word, other) AS other")
 
 
 def _roots(words: DataFrame) -> DataFrame:
