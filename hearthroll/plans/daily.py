@@ -25,13 +25,16 @@ from hearthroll.scale.parallel import run_together
 from hearthroll.scale.scratch import materialize, scratch_scope
 from hearthroll.scale.slices import SLICE_BYTES, Slices
 from hearthroll.schema import ALL_TAB, LAYOUTS, TAB_FIELDS, names, scope_of
-from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset
+from hearthroll.sinks.csv_tabs import ROWS_PER_PAGE, csv_dataset, packed_cells
 from hearthroll.sinks.publication import Dataset, Publication
 from hearthroll.sinks.tabs import TAB_FOLDER, tab_dataset
 from hearthroll.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# CSV pages do not follow the slices, so these can be small enough for a task to sort their lines in memory.
+CSV_SLICE_BYTES = 8 << 20
+
 
 class SiteReport:
     """The report of one export, or of several archived ones, on its way to its tabs.
@@ -100,14 +103,14 @@ class StoredReport:
         self._slices = Slices(stored, scope, LINE_ORDER, slice_bytes)
         self.census = materialize(census(self._slices.rows, ["_slice", "program_name", "site_tabs"]), "census")
 
-    def numbered(self, layout: str) -> DataFrame:
-        """The lines of one layout's tabs, with their ``tab`` and ``row_no``."""
+    def numbered(self, layout: str, **derived: str) -> DataFrame:
+        """The lines of one layout's tabs, with their ``tab``, ``row_no`` and columns ``derived`` before the shuffle."""
         shown = [tab.tab for tab in self._tabs if tab.layout == layout]
         folders = f"map({literals(part for tab in self._tabs for part in (tab.tab_name, tab.tab))})"
         groups = f"array_intersect(transform({ALL_TABS}, name -> {folders}[name]), {literal(shown)})"
         counted = derive(self.census, groups=groups, size="survivors")
         wanted = "true" if layout == self._layout_of_all else "in_other_layout"
-        return self._slices.numbered(counted, ["site_tabs"], shown, wanted).withColumnRenamed("group", "tab")
+        return self._slices.numbered(counted, ["site_tabs"], shown, wanted, **derived).withColumnRenamed("group", "tab")
 
     def manifest(self, export_dates: Collection[date] = ()) -> DataFrame:
         """The catalog with each tab's size; for archived exports, once per date."""
@@ -159,11 +162,12 @@ def publish_csv_tabs(
 ) -> Publication:
     """Publish every tab as CSV under ``<output_dir>/report_date=<date>``, replacing that date whole."""
     report = SiteReport.of_today(tables, config)
-    stored = StoredReport(report)
+    stored = StoredReport(report, CSV_SLICE_BYTES)
     manifest = stored.manifest()
 
     def pages(layout: str) -> Dataset:
-        return csv_dataset(stored.numbered(layout), manifest, layout, report.absent, rows_per_page)
+        lines = stored.numbered(layout, packed=packed_cells(layout, report.absent))
+        return csv_dataset(lines, manifest, layout, report.absent, rows_per_page)
 
     datasets = _build_together(tables.spark, {f"{layout}_csv": partial(pages, layout) for layout in LAYOUTS})
     publication = Publication.of_date(tables.spark, output_dir, config.report_date)

@@ -38,13 +38,16 @@ class Slices:
         self.count = min(max(-(-size // slice_bytes), for_idle_cores, 1), MAX_SLICES)
         self.rows = self._cut(stored) if self.count > 1 else derive(stored, _slice="0")
 
-    def numbered(self, census: DataFrame, by: Sequence[str], names: Sequence[str], where: str = "true") -> DataFrame:
+    def numbered(
+        self, census: DataFrame, by: Sequence[str], names: Sequence[str], where: str = "true", **derived: str
+    ) -> DataFrame:
         """Each row once per ``group`` that it is in, with its ``row_no`` from 1 within scope and group.
 
         ``census`` has the ``size`` of every combination of scope, ``_slice`` and the columns ``by``, in one row or
         several, and which of the ``names`` are its ``groups``. A group's share of a slice comes out of one task, in
         order. While there are fewer slices than tasks, the groups are dealt into lanes that each get their own.
-        ``where`` lets the scan skip rows; it must hold for every row that is in a group.
+        ``where`` lets the scan skip rows; it must hold for every row that is in a group. The ``derived`` columns are
+        added before the shuffle, so a caller that keeps only them does not pay for moving what they are made from.
         """
         keys, lanes = [*self._scope, "_slice", *by], max(min(self._tasks // self.count, len(names)), 1)
         lane_of_group = f"array_position(CAST({literal(names)} AS array<string>), group) % {lanes}"
@@ -59,7 +62,7 @@ class Slices:
         )
         routed = lookup_join(self.rows.where(where), with_true_size(routes), keys, self._order)
         dealt = routed.selectExpr("*", "inline(_routes)").drop("_routes", "_slice")
-        lines = dealt.repartitionById(self.count * lanes, "_task")
+        lines = derive(dealt, **derived).repartitionById(self.count * lanes, "_task")
         in_order = over([*self._scope, "group", "_task"], ", ".join(f"{key} NULLS LAST" for key in self._order))
         numbered = derive(lines.selectExpr("*", "inline(_groups)"), row_no=f"_earlier + row_number() {in_order}")
         return numbered.drop("_groups", "_earlier", "_task")

@@ -2,17 +2,23 @@
 
 A tab is cut into pages, ``tab=<tab>/page=<n>``, each one ordered file that starts with the header. Pages are
 written in parallel, and any of them opens in a spreadsheet program.
+
+On their way to a page, a line's cells are packed into one text. Most cells are shorter than the room that Spark adds
+to each column of a row, so a column per cell would make every shuffle and sort far larger.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hearthroll.functions.cells import shown_text
-from hearthroll.functions.sql import derive, literal, over, union_all
+from hearthroll.functions.sql import derive, literal, union_all
 from hearthroll.functions.text import or_empty
 from hearthroll.scale.joins import lookup_join
-from hearthroll.schema import LAYOUTS, layout_fields
+from hearthroll.schema import LAYOUTS, Field, layout_fields
 from hearthroll.sinks.publication import Dataset, Publication
 
 ROWS_PER_PAGE = 250_000
@@ -28,26 +34,36 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# What stands between packed cells, and the replacements that keep it out of them. They are undone in reverse order.
+_SEPARATOR = "\x1f"
+_ESCAPES = (("\x1b", "\x1b0"), (_SEPARATOR, "\x1b1"))
+
+
+def packed_cells(layout: str, absent: Collection[str]) -> str:
+    """The cells that a report row shows in this layout, as one text."""
+    cells = (_escaped(field, shown_text(field)) for field in layout_fields(layout, absent))
+    return f"concat_ws({literal(_SEPARATOR)}, {', '.join(cells)})"
+
 
 def csv_dataset(
     numbered: DataFrame, manifest: DataFrame, layout: str, absent: Collection[str], rows_per_page: int
 ) -> Dataset:
-    """The numbered lines of one layout's tabs as text. Headers are rows too, so an empty tab still gets its file."""
+    """The pages of one layout's tabs, from lines with their ``tab``, ``row_no`` and `packed_cells` as ``packed``.
+
+    Headers are rows too, so an empty tab still gets its file.
+    """
     fields = layout_fields(layout, absent)
     headers = manifest.where(f"layout = {literal(layout)}").selectExpr(
         "tab",
         f"explode(sequence(0L, greatest(row_count - 1, 0) div {rows_per_page})) AS page",
         "0L AS row_no",
-        *(f"{literal(field.header)} AS {field.name}" for field in fields),
-    )
-    records = numbered.selectExpr(
-        "tab",
-        f"(row_no - 1) div {rows_per_page} AS page",
-        "row_no",
-        *(f"{shown_text(field)} AS {field.name}" for field in fields),
+        f"{literal(_SEPARATOR.join(field.header for field in fields))} AS packed",
     )
+    records = numbered.selectExpr("tab", f"(row_no - 1) div {rows_per_page} AS page", "row_no", "packed")
     pages = headers.unionByName(records).repartition("tab", "page").sortWithinPartitions("tab", "page", "row_no")
-    return Dataset(pages.drop("row_no"), partition_by=["tab", "page"], format="csv", options=CSV_OPTIONS)
+    cells = (f"{_unescaped(field, f'cells[{index}]')} AS {field.name}" for index, field in enumerate(fields))
+    unpacked = derive(pages, cells=f"split(packed, {literal(_SEPARATOR)})").selectExpr("tab", "page", *cells)
+    return Dataset(unpacked, partition_by=["tab", "page"], format="csv", options=CSV_OPTIONS)
 
 
 def read_csv_tabs(publication: Publication) -> DataFrame:
@@ -56,9 +72,40 @@ def read_csv_tabs(publication: Publication) -> DataFrame:
     def records(layout: str) -> DataFrame:
         stored = publication.read(f"{layout}_csv")
         cells = ", ".join(map(or_empty, stored.drop("tab", "page").columns))
-        return derive(stored, cells=f"array({cells})", read_order="monotonically_increasing_id()")
+        return stored.selectExpr("tab", "page", f"array({cells}) AS cells")
 
-    lines = union_all(*map(records, LAYOUTS))
-    lines = derive(lines, line=f"row_number() {over(['tab', 'page'], 'read_order')} - 1").where("line > 0 OR page = 0")
+    lines = _with_line_numbers(union_all(*map(records, LAYOUTS))).where("line > 0 OR page = 0")
     named = lookup_join(lines, publication.read("manifest").select("tab", "tab_name"), ["tab"], ["page"])
     return named.selectExpr("tab_name", f"page * {publication.notes['rows_per_page']} + line AS row_no", "cells")
+
+
+def _with_line_numbers(records: DataFrame) -> DataFrame:
+    """Add each record's ``line``, from 0 within its page, to records that come straight from their files.
+
+    Spark never splits a multi-line CSV file, so one task meets a page's records in a row and counts them as they pass.
+    """
+
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_page, next_line = None, 0
+        for batch in batches:
+            pages, start = pc.run_end_encode(batch["page_key"]), 0
+            for page, end in zip(pages.values.to_pylist(), pages.run_ends.to_pylist(), strict=True):
+                first_line = next_line if page == current_page else 0
+                current_page, next_line = page, first_line + end - start
+                yield batch[start:end].append_column("line", pa.array(np.arange(first_line, next_line), pa.int64()))
+                start = end
+
+    keyed = derive(records, page_key="concat(tab, '/', page)")
+    return keyed.mapInArrow(count_lines, derive(keyed, line="0L").schema).drop("page_key")
+
+
+def _escaped(field: Field, text: str) -> str:
+    for plain, coded in _ESCAPES if field.type == "string" else ():
+        text = f"replace({text}, {literal(plain)}, {literal(coded)})"
+    return text
+
+
+def _unescaped(field: Field, text: str) -> str:
+    for plain, coded in reversed(_ESCAPES) if field.type == "string" else ():
+        text = f"replace({text}, {literal(coded)}, {literal(plain)})"
+    return text
